@@ -1,72 +1,174 @@
-"""Exact quantiles and moments from counts per distinct value.
+"""Exact quantiles and moments of groups of any size.
 
-Rows are counted per value before any shuffle, and the counts are then walked in order. No group is
-ever held in memory, and a group of a billion requests shrinks to its distinct durations.
+An ordinary group becomes one row with a sorted array, in which a quantile is an index. An oversized
+group is counted per distinct value instead. Those counts are cut into sorted ranges, so that ranks
+are found without any task seeing the whole group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.operators.frames import named
+from rampline.operators.frames import computed_once, named
+from rampline.operators.ordered import in_sorted_ranges, over_earlier_rows, total
+from rampline.operators.skew import split_oversized
+from rampline.scratch import materialize
 
+MAX_VALUES_IN_ROW = 50_000
 
-def value_counts(
-    rows: DataFrame, keys: Sequence[str], value: str = "value", **extra: Column
-) -> DataFrame:
-    """Per group and distinct ``value``, its ``frequency`` and any ``extra`` aggregates."""
-    return rows.groupBy(*keys, F.col(value).alias("value")).agg(
-        F.count("*").alias("frequency"), *named(**extra)
-    )
+MOMENTS = ("n", "min_value", "max_value", "mean", "stddev")
 
 
-def summarize(counts: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One row per group of ``value_counts``, with its size ``n`` and ``aggregates``.
-
-    These are the functions below, or any other aggregates over the columns of ``counts``.
-    """
-    # Leading with a hash lets the sort tell groups apart without comparing their long names.
-    ordered = Window.partitionBy("_hash", *keys).orderBy("value")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumn("_hash", F.xxhash64(*keys)).select(
-        "*",
-        F.sum("frequency").over(so_far).alias("_rank"),
-        F.sum("frequency").over(whole).alias("_n"),
-        F.min("value").over(whole).alias("_low"),
-    )
-    sized = named(n=F.sum("frequency"), **aggregates)
-    return ranked.groupBy("_hash", *keys).agg(*sized).drop("_hash")
-
-
-def _value_at(rank: str) -> str:
-    return f"min(if(_rank >= {rank}, value, NULL))"
-
-
-def rank_percentile(percent: int) -> Column:
-    """The value at the rank nearest to ``percent`` of the group: always one that occurred."""
-    return F.expr(_value_at(f"nullif((_n * {percent:d} + 50) div 100, 0)"))
+def nearest_rank(percent: int) -> str:
+    """SQL for the rank nearest to ``percent`` of ``n``, which picks a value that did occur."""
+    return f"nullif((n * {percent:d} + 50) div 100, 0)"
 
 
-def quantile(q: float) -> Column:
-    """The quantile, interpolated between the values around the 0-based position (n - 1) * q."""
-    lower = _value_at(f"floor((_n - 1) * {float(q)!r}D) + 1")
-    upper = _value_at(f"ceil((_n - 1) * {float(q)!r}D) + 1")
-    return F.expr(f"{lower} + ({upper} - {lower}) * ((max(_n) - 1) * {float(q)!r}D % 1)")
+@dataclass(frozen=True)
+class Distributions:
+    """The values of each group: ``packed`` as sorted ``values``, or ``counted`` per ``value``.
 
-
-def mean() -> Column:
-    """The mean; exactly the constant for a constant group."""
-    plain = "sum(double(value) * frequency) / sum(frequency)"
-    return F.expr(f"least(greatest({plain}, min(value)), max(value))")
-
-
-def stddev() -> Column:
-    """The sample standard deviation; null for one value.
-
-    It is taken of the distances from the minimum, which keeps large, steady values accurate.
+    A group is wholly in one of the two; ``counted`` is None if no group is oversized. Both also
+    have the ``tallies``, which are counts that add up over a group's rows.
     """
-    distance, n = "double(value - _low)", "sum(frequency)"
-    squares = f"sum({distance} * {distance} * frequency) - pow(sum({distance} * frequency), 2) / {n}"
-    return F.expr(f"sqrt(try_divide(greatest({squares}, 0), {n} - 1))")
+
+    keys: tuple[str, ...]
+    packed: DataFrame
+    counted: DataFrame | None
+    tallies: tuple[str, ...] = ()
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str = "value",
+        *,
+        weight: str | None = None,
+        once_per: str | None = None,
+        tallies: Mapping[str, Column] | None = None,
+        max_in_row: int = MAX_VALUES_IN_ROW,
+    ) -> "Distributions":
+        """Gather the non-null ``value`` of ``rows`` per group. Use at most one of these options.
+
+        A row counts ``weight`` times. Of a group's rows that agree in ``once_per``, only the one
+        with the greatest value counts. ``tallies`` count the rows that meet their conditions.
+        """
+        counts = named(**{name: F.count_if(test) for name, test in (tallies or {}).items()})
+        ordinary, counted = split_oversized(rows, keys, max_in_row, weight)
+        values = f"sort_array(collect_list({value}))"
+        if weight:
+            values = f"sort_array(flatten(collect_list(array_repeat({value}, int({weight})))))"
+        elif once_per:
+            values = f"sort_array(collect_list(struct({once_per} AS at, {value} AS value)))"
+        # Leading with a hash lets sorts tell groups apart without comparing their long names.
+        packed = (
+            ordinary.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+            .agg(F.expr(values).alias("values"), *counts)
+            .drop("_hash")
+        )
+        if once_per:
+            greatest = "filter(values, (v, i) -> NOT v.at <=> get(values, i + 1).at)"
+            packed = packed.withColumn("values", F.expr(f"sort_array({greatest}.value)"))
+        if counted is not None:
+            if once_per:
+                counted = counted.groupBy(*keys, once_per).agg(F.max(value).alias(value))
+            frequency = F.sum(weight) if weight else F.count("*")
+            counted = counted.groupBy(*keys, F.col(value).alias("value"))
+            counted = materialize(counted.agg(frequency.alias("frequency"), *counts))
+        return cls(tuple(keys), packed, counted, tuple(tallies or ()))
+
+    def materialized(self) -> "Distributions":
+        """The same distributions, computed once for several uses."""
+        return replace(self, packed=materialize(self.packed))
+
+    def pooled(self, pools: DataFrame, key: str, member: str, size: str) -> "Distributions":
+        """Pool groups: each row of ``pools`` gives its ``key`` the values of the key ``member``.
+
+        The tally ``size`` counts the members that had values. A pool must have few members, since
+        it may be that many times as large as the limit for one row.
+        """
+        keys = list(self.keys)
+
+        def lent(rows: DataFrame) -> DataFrame:
+            return rows.withColumnRenamed(key, member).join(pools.select(key, member), member)
+
+        shares, counted = lent(self.packed), None
+        if self.counted is not None:
+            # A pool with one oversized member is counted as a whole.
+            large = lent(self.counted.select(*keys).distinct())
+            small = shares.join(large, keys, "left_semi")
+            shares = shares.join(large, keys, "left_anti")
+            members = large.select(*keys).union(small.select(*keys))
+            counted = (
+                lent(self.counted)
+                .selectExpr(*keys, "value", "frequency", f"0L AS {size}")
+                .union(small.selectExpr(*keys, "explode(values)", "1L", "0L"))
+                .union(members.selectExpr(*keys, "NULL", "0L", "1L"))
+            )
+        packed = shares.groupBy(*keys).agg(
+            F.expr("sort_array(flatten(collect_list(values))) AS values"), F.count("*").alias(size)
+        )
+        return Distributions(self.keys, packed, counted, (size,))
+
+    def at_ranks(self, **ranks: str) -> DataFrame:
+        """Per group: ``MOMENTS``, the tallies, and the value at each of ``ranks`` (SQL in ``n``)."""
+        columns = [*self.keys, *MOMENTS, *self.tallies, *ranks]
+        summaries = self._summarize_packed(ranks).select(*columns)
+        if self.counted is None:
+            return summaries
+        return summaries.union(self._summarize_counted(ranks).select(*columns))
+
+    def at_quantiles(self, **quantiles: float) -> DataFrame:
+        """Like ``at_ranks``, interpolating around the 0-based position (n - 1) * quantile."""
+        ranks, results = {}, []
+        for name, q in quantiles.items():
+            position, low, high = f"((n - 1) * {float(q)!r}D)", f"{name}_low", f"{name}_high"
+            ranks.update({low: f"floor({position}) + 1", high: f"ceil({position}) + 1"})
+            results.append(f"{low} + ({high} - {low}) * ({position} % 1) AS {name}")
+        return self.at_ranks(**ranks).selectExpr(*self.keys, *MOMENTS, *self.tallies, *results)
+
+    def _summarize_packed(self, ranks: Mapping[str, str]) -> DataFrame:
+        squares = "aggregate(values, 0D, (so_far, v) -> so_far + (v - mean) * (v - mean))"
+        sized = self.packed.selectExpr(
+            "*",
+            "bigint(size(values)) AS n",
+            "values[0] AS min_value",
+            "element_at(values, -1) AS max_value",
+        )
+        mean = _mean_of("aggregate(values, 0D, (so_far, v) -> so_far + v)")
+        return computed_once(sized, mean=mean).selectExpr(
+            "*",
+            f"sqrt(try_divide({squares}, n - 1)) AS stddev",
+            *[f"get(values, int({rank}) - 1) AS {name}" for name, rank in ranks.items()],
+        )
+
+    def _summarize_counted(self, ranks: Mapping[str, str]) -> DataFrame:
+        keys = list(self.keys)
+        counts = in_sorted_ranges(self.counted, [*keys, "value"])
+        totals = (
+            counts.groupBy(*keys)
+            .agg(
+                *named(n=F.sum("frequency"), min_value=F.min("value"), max_value=F.max("value")),
+                F.expr("sum(double(value) * frequency) AS value_sum"),
+                *[F.sum(name).alias(name) for name in self.tallies],
+            )
+            .withColumn("mean", _mean_of("value_sum"))
+        )
+        ranked = over_earlier_rows(
+            counts.drop(*self.tallies), keys, ["value"], F.col("_range"), before=total("frequency")
+        )
+        picks = [
+            F.expr(f"min(if(before + frequency >= {rank}, value, NULL)) AS {name}")
+            for name, rank in ranks.items()
+        ]
+        stddev = "sqrt(try_divide(sum(frequency * pow(value - mean, 2)), n - 1)) AS stddev"
+        totals = materialize(totals)
+        return ranked.join(totals, keys).groupBy(*totals.columns).agg(F.expr(stddev), *picks)
+
+
+def _mean_of(value_sum: str) -> Column:
+    """The mean, kept within the values so that a constant group has exactly its constant."""
+    return F.expr(f"least(greatest({value_sum} / n, min_value), max_value)")

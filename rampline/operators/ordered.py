@@ -44,13 +44,15 @@ def over_earlier_rows(
 ) -> DataFrame:
     """Add ``aggregates`` over the rows that precede each row in its group.
 
-    ``keys`` must not be null, and ``block`` (a day, say) must never fall as ``order`` rises.
+    ``block`` (a day, say) must never fall as ``order`` rises.
     """
     earlier = (Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
-    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    blocked = rows.withColumn("_block", block)
-    carried = blocked.groupBy(*keys, "_block").agg(
+    within = Window.partitionBy("_place").orderBy(*order).rowsBetween(*earlier)
+    across = Window.partitionBy("_place.group").orderBy("_place.block").rowsBetween(*earlier)
+    # A struct is never null, so the join adds no filter and both sides share the work before it.
+    place = F.struct(F.struct(*keys).alias("group"), block.alias("block"))
+    blocked = rows.withColumn("_place", place)
+    carried = blocked.groupBy("_place").agg(
         *[
             running.aggregate(running.aggregate(running.value)).over(across).alias(f"_{name}")
             for name, running in aggregates.items()
@@ -60,7 +62,7 @@ def over_earlier_rows(
         running.combine(running.aggregate(running.value).over(within), F.col(f"_{name}")).alias(name)
         for name, running in aggregates.items()
     ]
-    return blocked.join(carried, [*keys, "_block"], "left").select(*rows.columns, *results)
+    return blocked.join(carried, "_place", "left").select(*rows.columns, *results)
 
 
 def running_totals(

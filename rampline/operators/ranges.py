@@ -1,172 +1,161 @@
 """Evaluate irregularly sampled series at regular ticks: latest values, rates and deltas.
 
-The input has one row per series and ``ts`` with a finite ``value``; all its other columns identify
-the series and are passed on. Ticks are the multiples of ``step`` since the epoch, and the range of
-a tick t is (t - window, t].
-
-Series are cut into blocks of time, so a long or busy one is spread over many tasks. A sample whose
-influence crosses a boundary goes to both blocks, which makes the cut invisible in the results.
+Ticks are the multiples of ``step`` since the epoch, and the range of a tick t is (t - window, t].
+Every result has the columns of the series and ``tick_ts``.
 """
 
 from datetime import timedelta
+from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampline.functions.times import HOUR, MINUTE, TICK, micros
+from rampline.functions.times import MINUTE, SECOND, TICK, micros
+from rampline.operators.chunks import Series
+from rampline.operators.frames import computed_once
 
 LOOKBACK = 5 * MINUTE
 
-# Blocks this many windows long copy at most a twelfth of the samples.
-_WINDOWS_PER_BLOCK = 12
 
+def _ranges(
+    series: Series, window: timedelta, step: timedelta, min_samples: int, **between: str
+) -> DataFrame:
+    """One row per series and tick ``t`` whose range holds at least ``min_samples``.
+
+    The range is ``samples[lo]`` up to ``samples[hi - 1]``. Each of ``between`` is SQL for an array
+    with an amount for the step to each sample, or for null if all would be 0; a column of its name
+    has the sum over the steps inside the range.
+    """
+    if min(window, step) < SECOND or window % SECOND or step % SECOND:
+        raise ValueError("window and step must be positive whole numbers of seconds")
+    cell = gcd(window // SECOND, step // SECOND) * SECOND
+    width, stride, unit = (f"{micros(length)}L" for length in (window, step, cell))
 
-def _series_columns(samples: DataFrame) -> list[str]:
-    return [f"`{name}`" for name in samples.columns if name not in ("ts", "value")]
+    def cell_of(time: str) -> str:
+        return f"({time} - origin + {unit} - 1) div {unit}"
 
+    def seen_by(time: str) -> str:
+        count = f"coalesce(get(seen, int(({time} - origin) div {unit})), size(samples))"
+        return f"if({time} < origin, 0, {count})"
 
-def _with_neighbours(samples: DataFrame, window: timedelta) -> DataFrame:
-    """Each sample once per block that it reaches, with its neighbours there. Times are micros."""
-    series = _series_columns(samples)
-    size = micros(max(HOUR, _WINDOWS_PER_BLOCK * window))
-    blocks = f"sequence(_at - pmod(_at, {size}L), _at + {micros(window) - 1}L, {size}L)"
-    # Leading with a hash lets the sort tell series apart without comparing their long names.
-    in_block = Window.partitionBy("_hash", *series, "_block_start").orderBy("_at")
+    start = "greatest(samples[0].at, block_start)"
+    chunks = (
+        series.chunks(window, cell)
+        .selectExpr(
+            "*",
+            f"samples[0].at - pmod(samples[0].at, {unit}) AS origin",
+            f"{start} + pmod(-{start}, {stride}) AS first_tick",
+            f"least(element_at(samples, -1).at + {width}, block_end) - 1 AS last_moment",
+        )
+        .where("first_tick <= last_moment")
+    )
+    chunks = computed_once(
+        chunks,
+        ticks=F.expr(f"sequence(first_tick, last_moment, {stride})"),
+        cells=F.expr(f"transform(samples.at, at -> int({cell_of('at')}))"),
+        **{f"{name}_steps": F.expr(steps) for name, steps in between.items()},
+    )
+    # seen[c] is the number of samples up to the end of cell c, for all cells before the last.
+    seen = "flatten(transform(cells, (c, i) -> array_repeat(i, c - coalesce(get(cells, i - 1), 0))))"
+    chunks = computed_once(chunks, seen=F.expr(seen))
+
+    lo, hi = seen_by(f"t - {width}"), seen_by("t")
+    sums = {
+        f"{name}_sums": F.expr(
+            f"""if({name}_steps IS NULL, NULL, transform(ticks, t -> aggregate(
+                    slice({name}_steps, {lo} + 2, greatest({hi} - {lo} - 1, 0)), 0D,
+                    (total, amount) -> total + amount)))"""
+        )
+        for name in between
+    }
     return (
-        samples.selectExpr(*series, "value", "unix_micros(ts) AS _at")
-        .selectExpr("*", f"explode({blocks}) AS _block_start")
-        .withColumn("_hash", F.xxhash64(*series, "_block_start"))
-        .select(
+        (computed_once(chunks, **sums) if sums else chunks)
+        .selectExpr("*", "posexplode_outer(ticks) AS (tick_no, t)")
+        .selectExpr(
             "*",
-            F.expr(f"_block_start + {size}L AS _block_end"),
-            F.row_number().over(in_block).alias("_position"),
-            F.lag("_at").over(in_block).alias("_previous_at"),
-            F.lag("value").over(in_block).alias("_previous"),
-            F.lead("_at").over(in_block).alias("_next_at"),
+            "timestamp_micros(t) AS tick_ts",
+            f"{lo} AS lo",
+            f"{hi} AS hi",
+            *[f"coalesce(get({name}_sums, tick_no), 0) AS {name}" for name in between],
         )
+        .where(f"hi - lo >= {min_samples}")
     )
 
 
-def _ticks(start: str, stop: str, step: timedelta, when: str = "true") -> str:
-    """SQL for the array of the block's ticks with start <= tick < stop."""
-    start = f"greatest({start}, _block_start)"
-    first = f"{start} + pmod(-{start}, {micros(step)}L)"
-    last = f"least({stop}, _block_end) - 1"
-    return f"if({when} AND {first} <= {last}, sequence({first}, {last}, {micros(step)}L), array())"
-
-
 def align_to_grid(
-    samples: DataFrame, step: timedelta = TICK, lookback: timedelta = LOOKBACK
+    series: Series, step: timedelta = TICK, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Per series and ``tick_ts``, the latest sample within ``lookback``: ``sample_ts``, ``value``."""
-    ticks = _ticks("_at", f"least(_next_at, _at + {micros(lookback)}L)", step)
-    return (
-        _with_neighbours(samples, lookback)
-        .selectExpr("*", f"explode({ticks}) AS _tick")
-        .selectExpr(
-            *_series_columns(samples),
-            "timestamp_micros(_tick) AS tick_ts",
-            "timestamp_micros(_at) AS sample_ts",
-            "value",
-        )
+    """The latest sample within ``lookback`` of each tick: ``sample_ts`` and ``value``."""
+    return _ranges(series, lookback, step, 1).selectExpr(
+        *series.columns,
+        "tick_ts",
+        "timestamp_micros(samples[hi - 1].at) AS sample_ts",
+        "samples[hi - 1].value AS value",
     )
 
 
 def instant_rates(
-    samples: DataFrame, window: timedelta = 2 * MINUTE, step: timedelta = TICK
+    series: Series, window: timedelta = 2 * MINUTE, step: timedelta = TICK
 ) -> DataFrame:
-    """Per counter and ``tick_ts``, the per-second ``rate`` between the range's last two samples."""
-    stop = f"least(_next_at, _previous_at + {micros(window)}L)"
-    growth = "if(value < _previous, value, value - _previous)"
-    return (
-        _with_neighbours(samples, window)
-        .where("_previous_at IS NOT NULL")
-        .selectExpr("*", f"explode({_ticks('_at', stop, step)}) AS _tick")
-        .selectExpr(
-            *_series_columns(samples),
-            "timestamp_micros(_tick) AS tick_ts",
-            f"{growth} / ((_at - _previous_at) / 1e6) AS rate",
-        )
+    """A counter's per-second ``rate`` between the last two samples of each range."""
+    last, before = "samples[hi - 1]", "samples[hi - 2]"
+    growth = f"if({last}.value < {before}.value, {last}.value, {last}.value - {before}.value)"
+    return _ranges(series, window, step, 2).selectExpr(
+        *series.columns, "tick_ts", f"{growth} / (({last}.at - {before}.at) / 1e6) AS rate"
     )
 
 
-def _range_summaries(
-    samples: DataFrame, window: timedelta, step: timedelta, is_counter: bool
-) -> DataFrame:
-    """Describe every range with at least two samples by its ends and the resets between them.
+def _extents(series: Series, window: timedelta, step: timedelta, **between: str) -> DataFrame:
+    """Per range with ``n`` >= 2 samples: its end values, and how far they are extrapolated.
 
-    A sample is sent only to the ticks whose range it opens or closes, or in which it is a reset.
-    That is about two rows per tick, however long the window is.
+    ``span`` is the seconds between the end samples; ``head`` and ``tail`` are added on either side.
     """
-    series, width = _series_columns(samples), f"{micros(window)}L"
-    is_reset = "value < _previous" if is_counter else "false"
-    previous_leaves = f"_previous_at + {width}"
-    closes = _ticks(
-        "_at",
-        f"if({is_reset}, {previous_leaves}, least(_next_at, {previous_leaves}))",
-        step,
-        when="_previous_at IS NOT NULL",
-    )
-    opens = _ticks(
-        f"greatest(_next_at, {previous_leaves})", f"_at + {width}", step, "_next_at IS NOT NULL"
-    )
-    lost = f"if({is_reset} AND _tick < {previous_leaves}, _previous, 0D)"
+    count = "bigint(hi - lo)"
+    if series.dense is not None:
+        between["skipped"] = "transform(samples, s -> coalesce(s.skipped, 0))"
+        count = "bigint(hi - lo + skipped)"
 
     def margin(length: str) -> str:
         # A margin of 1.1 mean gaps or more means that the series began or ended inside the range.
-        is_cut_off = f"10 * ({length}) * (n - 1) >= 11 * (_last_at - _first_at)"
-        return f"if({is_cut_off}, (_last_at - _first_at) / 1e6 / (n - 1) / 2, ({length}) / 1e6)"
+        is_cut_off = f"10 * ({length}) * (n - 1) >= 11 * (last.at - first.at)"
+        return f"if({is_cut_off}, (last.at - first.at) / 1e6 / (n - 1) / 2, ({length}) / 1e6)"
 
     return (
-        _with_neighbours(samples, window)
-        .selectExpr("*", f"explode(concat({closes}, {opens})) AS _tick")
-        .groupBy("_hash", *series, "_block_start", "_tick")
-        .agg(
-            F.expr("CAST(max(_position) - min(_position) + 1 AS bigint) AS n"),
-            F.expr("min(_at) AS _first_at"),
-            F.expr("max(_at) AS _last_at"),
-            F.expr("min_by(value, _at) AS _first"),
-            F.expr("max_by(value, _at) AS _last"),
-            F.expr(f"sum({lost}) AS _lost"),
-        )
+        _ranges(series, window, step, 2, **between)
+        .selectExpr("*", f"{count} AS n", "samples[lo] AS first", "samples[hi - 1] AS last")
         .selectExpr(
-            *series,
-            "timestamp_micros(_tick) AS tick_ts",
-            "n",
-            "_first",
-            "_last - _first + _lost AS _change",
-            "(_last_at - _first_at) / 1e6 AS _span",
-            f"{margin(f'_first_at - _tick + {width}')} AS _head",
-            f"{margin('_tick - _last_at')} AS _tail",
+            "*",
+            "(last.at - first.at) / 1e6 AS span",
+            f"{margin(f'first.at - t + {micros(window)}L')} AS head",
+            f"{margin('t - last.at')} AS tail",
         )
     )
 
 
-def counter_rates(
-    samples: DataFrame, window: timedelta = MINUTE, step: timedelta = TICK
-) -> DataFrame:
-    """Per counter and ``tick_ts`` with ``n`` >= 2 samples in range: ``increase`` and ``rate``.
+def counter_rates(series: Series, window: timedelta = MINUTE, step: timedelta = TICK) -> DataFrame:
+    """A counter's ``increase`` and ``rate`` over each range with ``n`` >= 2 samples.
 
     A drop is a restart from zero. Growth is extrapolated to the edges of the range, but never back
     beyond the moment at which the counter would have been zero.
     """
-    head = "if(_change > 0 AND _first >= 0, least(_head, _span * _first / _change), _head)"
+    drop = "if(s.value < get(samples, i - 1).value, samples[i - 1].value, 0)"
+    if series.dense is None:
+        never_drops = "samples.value = sort_array(samples.value)"
+        lost = f"if({never_drops}, NULL, transform(samples, (s, i) -> {drop}))"
+    else:
+        lost = f"transform(samples, (s, i) -> coalesce(s.lost, {drop}))"
+    head = "if(growth > 0 AND first.value >= 0, least(head, span * first.value / growth), head)"
     return (
-        _range_summaries(samples, window, step, is_counter=True)
+        _extents(series, window, step, lost=lost)
+        .selectExpr("*", "last.value - first.value + lost AS growth")
         .selectExpr(
-            *_series_columns(samples),
-            "tick_ts",
-            "n",
-            f"_change * (_span + {head} + _tail) / _span AS increase",
+            *series.columns, "tick_ts", "n", f"growth * (span + {head} + tail) / span AS increase"
         )
         .withColumn("rate", F.col("increase") / window.total_seconds())
     )
 
 
-def gauge_deltas(
-    samples: DataFrame, window: timedelta = MINUTE, step: timedelta = TICK
-) -> DataFrame:
-    """Per gauge and ``tick_ts``, the ``delta`` from first to last sample, extrapolated."""
-    return _range_summaries(samples, window, step, is_counter=False).selectExpr(
-        *_series_columns(samples), "tick_ts", "_change * (_span + _head + _tail) / _span AS delta"
-    )
+def gauge_deltas(series: Series, window: timedelta = MINUTE, step: timedelta = TICK) -> DataFrame:
+    """A gauge's ``delta`` from the first to the last sample of each range, extrapolated."""
+    delta = "(last.value - first.value) * (span + head + tail) / span AS delta"
+    return _extents(series, window, step).selectExpr(*series.columns, "tick_ts", delta)

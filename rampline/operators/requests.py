@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rampline.functions.labels import filled, or_empty
 from rampline.functions.times import BUCKET, floor_time, utc_day
 from rampline.keys import SCOPE, SIMULATION
-from rampline.operators import distributions
+from rampline.operators.distributions import Distributions, nearest_rank
 from rampline.operators.frames import named
 from rampline.operators.ordered import running_totals
 from rampline.operators.runs import assign_to_runs
@@ -92,24 +92,30 @@ def in_buckets(requests: DataFrame, every: timedelta = BUCKET) -> DataFrame:
     return requests.withColumn("bucket_ts", floor_time("ts", every))
 
 
-def summarize_durations(counts: DataFrame, **extra: Column) -> DataFrame:
-    """Rollup rows from the ``frequency`` of each duration (``value``) per ``ROLLUP_KEY``."""
-    return distributions.summarize(
-        counts,
-        ROLLUP_KEY,
-        **{f"p{p}_ms": distributions.rank_percentile(p) for p in ROLLUP_PERCENTILES},
-        min_ms=F.min("value"),
-        max_ms=F.max("value"),
-        mean_ms=distributions.mean(),
-        stddev_ms=distributions.stddev(),
-        **extra,
+def summarize_durations(durations: Distributions) -> DataFrame:
+    """Rollup rows from the durations per ``ROLLUP_KEY``, followed by their tallies."""
+    ranks = {f"p{p}_ms": nearest_rank(p) for p in ROLLUP_PERCENTILES}
+    return durations.at_ranks(**ranks).selectExpr(
+        *ROLLUP_KEY,
+        "n",
+        *ranks,
+        "min_value AS min_ms",
+        "max_value AS max_ms",
+        "mean AS mean_ms",
+        "stddev AS stddev_ms",
+        *durations.tallies,
     )
 
 
-def response_time_rollup(requests: DataFrame, every: timedelta = BUCKET) -> DataFrame:
-    """Exact response-time percentiles and moments per request name, outcome and bucket."""
-    counts = distributions.value_counts(in_buckets(requests, every), ROLLUP_KEY, "duration_ms")
-    return summarize_durations(counts)
+def response_time_rollup(
+    requests: DataFrame, every: timedelta = BUCKET, **tallies: Column
+) -> DataFrame:
+    """Exact response-time percentiles and moments per request name, outcome and bucket.
+
+    Each of ``tallies`` adds a count of the requests that meet its condition.
+    """
+    bucketed = in_buckets(requests, every)
+    return summarize_durations(Distributions.of(bucketed, ROLLUP_KEY, "duration_ms", tallies=tallies))
 
 
 def throughput_counts(bucketed: DataFrame, *also_by: Column | str, **extra: Column) -> DataFrame:
@@ -141,21 +147,16 @@ def request_summary(
         "duration_ms",
         "ok",
     )
-    counts = distributions.value_counts(both_levels, keys, "duration_ms", passed=F.count_if("ok"))
-    duration = F.col("value")
-
-    def passed_when(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("passed")).otherwise(0))
-
-    return distributions.summarize(
-        counts,
-        keys,
-        **{f"p{p}_ms": distributions.rank_percentile(p) for p in REPORT_PERCENTILES},
-        fast=passed_when(duration < fast_below_ms),
-        medium=passed_when(duration.between(fast_below_ms, slow_above_ms)),
-        slow=passed_when(duration > slow_above_ms),
-        failed=F.expr("sum(frequency - passed)"),
-    )
+    ok, duration = F.col("ok"), F.col("duration_ms")
+    classes = {
+        "fast": ok & (duration < fast_below_ms),
+        "medium": ok & duration.between(fast_below_ms, slow_above_ms),
+        "slow": ok & (duration > slow_above_ms),
+        "failed": ~ok,
+    }
+    ranks = {f"p{p}_ms": nearest_rank(p) for p in REPORT_PERCENTILES}
+    durations = Distributions.of(both_levels, keys, "duration_ms", tallies=classes)
+    return durations.at_ranks(**ranks).select(*keys, "n", *ranks, *classes)
 
 
 def approximate_percentiles(requests: DataFrame, rank_error: float = 0.001) -> DataFrame:

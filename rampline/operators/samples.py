@@ -10,10 +10,12 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import filled, label, label_entries, label_set
-from rampline.functions.numbers import is_finite
+from rampline.functions.labels import label
 from rampline.functions.patterns import matches_whole
-from rampline.keys import METRIC_SERIES, SERVICE
+from rampline.operators.chunks import Series
+
+# Raw samples, or samples that were packed once so that several selections can share the scan.
+Samples = DataFrame | Series
 
 # By naming convention, these metrics only ever grow until their process restarts.
 COUNTER_SUFFIXES = ("_total", "_count", "_sum", "_bucket")
@@ -47,29 +49,23 @@ def selector(metrics: str | Iterable[str], *matchers: Column) -> Column:
     return reduce(and_, matchers, F.col("metric").isin(names))
 
 
-def _identified(samples: DataFrame, *extra: Column) -> DataFrame:
-    return samples.where(is_finite("value")).select(
-        *filled(*SERVICE), "metric", label_set("labels").alias("label_set"), *extra, "ts", "value"
-    )
-
+def metric_starts_with(prefixes: Iterable[str]) -> Column:
+    """Whether a sample's metric belongs to one of the families that ``prefixes`` name."""
+    return reduce(or_, [F.col("metric").startswith(prefix) for prefix in prefixes], F.lit(False))
 
-def clean_samples(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """One finite value per series and ``ts``, the greatest given; ``labels`` become columns."""
-    rows = _identified(samples, *[label(name).alias(name) for name in labels])
-    return rows.groupBy(*METRIC_SERIES, *labels, "ts").agg(F.max("value").alias("value"))
 
+def series_where(samples: Samples, condition: Column, labels: Sequence[str] = ()) -> Series:
+    """The series that meet ``condition``, with ``labels`` as columns; '' where one is missing.
 
-def storable_samples(samples: DataFrame) -> DataFrame:
-    """``clean_samples`` with the label map kept, so that stored samples can be queried like raw."""
-    return (
-        _identified(samples, label_entries("labels").alias("labels"))
-        .groupBy("ts", *METRIC_SERIES)
-        .agg(F.map_from_entries(F.min("labels")).alias("labels"), F.max("value").alias("value"))
-    )
+    On raw samples, a condition on metric, scope or service is pushed down to the scan.
+    """
+    chosen = samples.where(condition)
+    series = chosen if isinstance(chosen, Series) else Series.of(chosen)
+    return series.deriving(**{name: label(name) for name in labels})
 
 
 def select_series(
-    samples: DataFrame, metrics: str | Iterable[str], *matchers: Column, labels: Sequence[str] = ()
-) -> DataFrame:
-    """The cleaned samples of a ``selector``. The metric names are pushed down to the scan."""
-    return clean_samples(samples.where(selector(metrics, *matchers)), labels)
+    samples: Samples, metrics: str | Iterable[str], *matchers: Column, labels: Sequence[str] = ()
+) -> Series:
+    """The series of one of ``metrics`` that meet all ``matchers``; see ``series_where``."""
+    return series_where(samples, selector(metrics, *matchers), labels)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.operators.frames import computed_once, named
+from rampline.operators.skew import split_oversized
 from rampline.operators.traces import first_arrivals
 from rampline.scratch import materialize
 
@@ -22,12 +23,9 @@ def trace_trees(spans: DataFrame, max_spans_in_row: int = 2048) -> DataFrame:
     unique = materialize(
         first_arrivals(spans, "parent_span_id", F.unix_micros("start_ts").alias("start_us"))
     )
-    sizes = unique.groupBy("trace_id").count()
-    oversized = materialize(sizes.where(F.col("count") > max_spans_in_row))
-    if oversized.isEmpty():
-        return _within_rows(unique)
-    ordinary = _within_rows(unique.join(oversized, "trace_id", "left_anti"))
-    return ordinary.unionByName(_with_joins(unique.join(oversized, "trace_id", "left_semi")))
+    ordinary, oversized = split_oversized(unique, ["trace_id"], max_spans_in_row)
+    trees = _within_rows(ordinary)
+    return trees if oversized is None else trees.unionByName(_with_joins(oversized))
 
 
 def _within_rows(spans: DataFrame) -> DataFrame:

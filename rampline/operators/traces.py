@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import filled, or_empty, present_labels, sanitize_name
+from rampline.functions.labels import filled, or_empty, sanitize_name
 from rampline.functions.times import HOUR, TICK, ceil_time, shift_time, utc_day
 from rampline.keys import SCOPE
 from rampline.operators.frames import named
@@ -158,10 +158,10 @@ def latency_buckets(bounds: Sequence[str] = LATENCY_BOUNDS) -> Column:
     return F.expr(f"stack({len(bounds) + 1}, {finite}, '+Inf', calls_total) AS (le, bucket_count)")
 
 
-def span_metrics(
+def span_counters(
     spans: DataFrame, bounds: Sequence[str] = LATENCY_BOUNDS, step: timedelta = TICK
 ) -> DataFrame:
-    """A call counter and a cumulative latency histogram per series, at each tick with a span."""
+    """Per series and tick with a span, the ``latency_counts`` so far, as ``<count>_total``."""
     counts = latency_counts(bounds)
     per_tick = (
         first_arrivals(spans, *span_series_columns(), "start_ts", "duration_us")
@@ -170,13 +170,12 @@ def span_metrics(
         .agg(*named(**counts))
     )
     totals = {f"{name}_total": name for name in counts}
-    return running_totals(per_tick, SPAN_SERIES, "tick_ts", utc_day("tick_ts"), **totals).select(
-        *SPAN_SERIES, "tick_ts", latency_buckets(bounds), "calls_total"
-    )
+    counters = running_totals(per_tick, SPAN_SERIES, "tick_ts", utc_day("tick_ts"), **totals)
+    return counters.drop(*counts)
 
 
-def span_metric_samples(metrics: DataFrame) -> DataFrame:
-    """``span_metrics`` in the layout of scraped samples, so that the span panels can read them."""
+def counters_as_samples(counters: DataFrame, bounds: Sequence[str] = LATENCY_BOUNDS) -> DataFrame:
+    """Counters per series and ``ts`` in the layout of scraped samples, which the span panels read."""
     samples = f"""stack(2, '{LATENCY_METRIC}', le, bucket_count,
                            '{CALLS_METRIC}', NULL, if(le = '+Inf', calls_total, NULL))
                   AS (metric, bound, value)"""
@@ -188,15 +187,17 @@ def span_metric_samples(metrics: DataFrame) -> DataFrame:
         F.lit("le"),
         "bound",
     )
+    others = [c for c in counters.columns if c not in SPAN_SERIES and not c.endswith("_total")]
     return (
-        metrics.selectExpr("*", samples)
+        counters.select("*", latency_buckets(bounds))
+        .selectExpr("*", samples)
         .where("value IS NOT NULL")
         .select(
-            F.col("tick_ts").alias("ts"),
+            *others,
             *[F.lit(None).cast("string").alias(name) for name in SCOPE],
             "service",
             "metric",
-            present_labels(labels).alias("labels"),
+            labels.alias("labels"),
             F.col("value").cast("double"),
         )
     )

@@ -13,7 +13,7 @@ from rampline.keys import CONTAINER, SCOPE
 from rampline.operators.alerts import firing_episodes, state_changes
 from rampline.operators.frames import named, stack
 from rampline.operators.ranges import align_to_grid
-from rampline.operators.samples import select_series
+from rampline.operators.samples import Samples, select_series
 from rampline.operators.vectors import aggregate_by
 from rampline.panels import cluster
 
@@ -59,7 +59,7 @@ def metrics_of(rules: Sequence["MetricRule | ContainerRule"]) -> list[str]:
 
 
 def metric_firings(
-    samples: DataFrame, rules: Sequence[MetricRule] = METRIC_RULES, step: timedelta = TICK
+    samples: Samples, rules: Sequence[MetricRule] = METRIC_RULES, step: timedelta = TICK
 ) -> DataFrame:
     """The ticks at which a rule fires, with the tested ``value``. All rules share one scan.
 
@@ -95,7 +95,7 @@ def metric_firings(
 
 
 def metric_episodes(
-    samples: DataFrame, rules: Sequence[MetricRule] = METRIC_RULES, step: timedelta = TICK
+    samples: Samples, rules: Sequence[MetricRule] = METRIC_RULES, step: timedelta = TICK
 ) -> DataFrame:
     """The stretches of time in which a rule kept firing for one group."""
     episodes = firing_episodes(metric_firings(samples, rules, step), step)
@@ -112,22 +112,22 @@ class ContainerRule:
 
     name: str
     metrics: tuple[str, ...]
-    values: Callable[[DataFrame, timedelta], DataFrame]
+    values: Callable[[Samples, timedelta], DataFrame]
     threshold: float
     every: timedelta
     hold: timedelta
     keeps_state: bool = True
 
 
-def _cpu_percent(samples: DataFrame, step: timedelta) -> DataFrame:
+def _cpu_percent(samples: Samples, step: timedelta) -> DataFrame:
     return cluster.container_cpu_of_limit(samples, step).withColumnRenamed("pct", "value")
 
 
-def _throttled_share(samples: DataFrame, step: timedelta) -> DataFrame:
+def _throttled_share(samples: Samples, step: timedelta) -> DataFrame:
     return cluster.cpu_throttling(samples, step, value=MINUTE)
 
 
-def _recent_restarts(samples: DataFrame, step: timedelta) -> DataFrame:
+def _recent_restarts(samples: Samples, step: timedelta) -> DataFrame:
     return cluster.recent_restarts(samples, step).withColumnRenamed("delta", "value")
 
 
@@ -164,12 +164,13 @@ CHANGE_COLUMNS = (*TARGET, "tick_ts", "old_state", "new_state", "value")
 
 
 def container_tests(
-    samples: DataFrame, rules: Sequence[ContainerRule] = CONTAINER_RULES
+    samples: Samples, rules: Sequence[ContainerRule] = CONTAINER_RULES
 ) -> DataFrame:
     """One test per ``TARGET`` and tick, on the greatest of its values, for ``state_changes``."""
+    series = select_series(samples, metrics_of(rules))
 
     def values_of(rule: ContainerRule) -> DataFrame:
-        values = rule.values(samples, rule.every)
+        values = rule.values(series, rule.every)
         tests = [F.struct("tick_ts", "value")]
         if not rule.keeps_state:
             # Each value also schedules the next test, which finds nothing if the series has ended.
@@ -190,7 +191,7 @@ def container_tests(
 
 
 def container_alert_states(
-    samples: DataFrame, rules: Sequence[ContainerRule] = CONTAINER_RULES
+    samples: Samples, rules: Sequence[ContainerRule] = CONTAINER_RULES
 ) -> DataFrame:
     """Every move of a container between ok, pending and alerting."""
     return state_changes(container_tests(samples, rules), TARGET).select(*CHANGE_COLUMNS)

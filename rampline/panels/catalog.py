@@ -13,6 +13,7 @@ from rampline.functions.times import MINUTE
 from rampline.keys import PANEL_SERIES, SCOPE
 from rampline.operators.frames import stack
 from rampline.operators.runs import assign_to_runs
+from rampline.operators.samples import Samples, metric_starts_with, series_where
 from rampline.panels import agents, cluster, jvm, load, pools
 
 
@@ -23,7 +24,7 @@ class Telemetry:
     runs: DataFrame
     requests: DataFrame | None = None
     rollup: DataFrame | None = None
-    samples: DataFrame | None = None
+    samples: Samples | None = None
     points: DataFrame | None = None
 
 
@@ -38,13 +39,17 @@ class Panel(NamedTuple):
 
 @dataclass(frozen=True)
 class PanelSource:
-    """One table that feeds several panels, and its columns that name instance and series."""
+    """One table that feeds several panels, and its columns that name instance and series.
+
+    ``metrics`` are the prefixes of the metric names that it reads, if any.
+    """
 
     dashboard: str
     table: Callable[[Telemetry], DataFrame]
     instance: Sequence[str]
     series: Sequence[str]
     panels: Sequence[Panel]
+    metrics: Sequence[str] = ()
 
 
 def _memory_pool(panel_id: int, value: str, unit: str, suffix: str) -> Panel:
@@ -82,6 +87,7 @@ CATALOG = (
     PanelSource(
         "db_pool",
         lambda data: pools.db_pool_connections(data.samples, states=("active", "idle")),
+        metrics=[pools.DB_POOL + "active", pools.DB_POOL + "idle"],
         instance=["service"],
         series=["pool", "pod"],
         panels=[Panel(10, "active", "count"), Panel(18, "idle", "count")],
@@ -89,6 +95,7 @@ CATALOG = (
     PanelSource(
         "db_pool",
         lambda data: pools.db_pool_connections(data.samples, states=("pending",)),
+        metrics=[pools.DB_POOL + "pending"],
         instance=["service"],
         series=["pool", "pod"],
         panels=[Panel(19, "pending", "count")],
@@ -96,6 +103,7 @@ CATALOG = (
     PanelSource(
         "db_pool",
         lambda data: pools.db_pool_timings(data.samples),
+        metrics=[pools.DB_POOL],
         instance=["service"],
         series=["label_set"],
         panels=[
@@ -109,6 +117,7 @@ CATALOG = (
     PanelSource(
         "http_pool",
         lambda data: pools.http_pool_usage(data.samples),
+        metrics=[pools.HTTP_POOL],
         instance=["service"],
         series=["httpclient"],
         panels=[
@@ -121,6 +130,7 @@ CATALOG = (
     PanelSource(
         "jvm",
         lambda data: jvm.gauge_panels(data.samples),
+        metrics=["system_", "process_", "jvm_threads_"],
         instance=["service"],
         series=["series", "member"],
         panels=[
@@ -134,6 +144,7 @@ CATALOG = (
     PanelSource(
         "jvm",
         lambda data: jvm.counter_panels(data.samples, metrics=[jvm.LOG_EVENTS]),
+        metrics=[jvm.LOG_EVENTS],
         instance=["service"],
         series=["series", "member"],
         panels=[Panel(91, "value", "count")],
@@ -141,6 +152,7 @@ CATALOG = (
     PanelSource(
         "gc",
         lambda data: jvm.counter_panels(data.samples, metrics=list(jvm.GROWTH_COUNTERS)),
+        metrics=[*jvm.GROWTH_COUNTERS],
         instance=["service"],
         series=["series"],
         panels=[
@@ -151,6 +163,7 @@ CATALOG = (
     PanelSource(
         "gc",
         lambda data: jvm.gc_pauses(data.samples),
+        metrics=[jvm.GC_PAUSE],
         instance=["service"],
         series=["cause"],
         panels=[
@@ -163,6 +176,7 @@ CATALOG = (
     PanelSource(
         "gc",
         lambda data: jvm.longest_gc_pauses(data.samples),
+        metrics=[jvm.GC_PAUSE + "max"],
         instance=["service"],
         series=["cause"],
         panels=[
@@ -173,6 +187,7 @@ CATALOG = (
     PanelSource(
         "gc",
         lambda data: jvm.memory_usage(data.samples),
+        metrics=[jvm.MEMORY_USED, jvm.MEMORY_MAX],
         instance=["service"],
         series=["name"],
         panels=[
@@ -191,6 +206,7 @@ CATALOG = (
     PanelSource(
         "namespace_resources",
         lambda data: cluster.container_cpu_of_limit(data.samples),
+        metrics=[cluster.CPU_USAGE, cluster.LIMITS],
         instance=["namespace"],
         series=["pod", "container"],
         panels=[Panel(16, "pct", "percent")],
@@ -198,6 +214,7 @@ CATALOG = (
     PanelSource(
         "namespace_resources",
         lambda data: cluster.cpu_throttling(data.samples, ratio=MINUTE),
+        metrics=[cluster.THROTTLED_PERIODS, cluster.CPU_PERIODS],
         instance=["namespace"],
         series=["service", "label_set"],
         panels=[Panel(22, "ratio", "share")],
@@ -205,6 +222,7 @@ CATALOG = (
     PanelSource(
         "namespace_resources",
         lambda data: cluster.recent_restarts(data.samples),
+        metrics=[cluster.RESTARTS],
         instance=["namespace"],
         series=["service", "label_set"],
         panels=[Panel(24, "delta", "count")],
@@ -212,6 +230,7 @@ CATALOG = (
     PanelSource(
         "pod_metrics",
         lambda data: cluster.pod_cpu_of_limit(data.samples),
+        metrics=[cluster.CPU_USAGE, cluster.LIMITS],
         instance=["namespace"],
         series=["pod", "node"],
         panels=[
@@ -222,6 +241,7 @@ CATALOG = (
     PanelSource(
         "pod_metrics",
         lambda data: cluster.pod_memory(data.samples),
+        metrics=[cluster.WORKING_SET],
         instance=["namespace"],
         series=["pod", "node"],
         panels=[Panel(36, "working_set_bytes", "bytes")],
@@ -303,6 +323,9 @@ def as_panel_points(table: DataFrame, source: PanelSource) -> DataFrame:
 
 def run_panel_points(data: Telemetry, catalog: Sequence[PanelSource] = CATALOG) -> DataFrame:
     """The points of all panels in ``catalog`` per run, in the layout of ``runs.run_points``."""
+    if data.samples is not None:
+        wanted = metric_starts_with(sorted({name for source in catalog for name in source.metrics}))
+        data = replace(data, samples=series_where(data.samples, wanted))
     tables = [as_panel_points(source.table(data), source) for source in catalog]
     assigned = []
     for owner in (SCOPE, ("run_id",)):

@@ -11,7 +11,7 @@ from rampline.functions.times import MINUTE, TICK
 from rampline.keys import CONTAINER, SCOPE, SERVICE
 from rampline.operators.frames import group_table, join_by_field, named, stack
 from rampline.operators.ranges import align_to_grid, counter_rates, gauge_deltas
-from rampline.operators.samples import select_series
+from rampline.operators.samples import Samples, select_series
 from rampline.operators.vectors import aggregate_by, of_metric
 
 CPU_USAGE = "container_cpu_usage_seconds_total"
@@ -31,9 +31,14 @@ def _has_image() -> Column:
     return label("image") != ""
 
 
-def _cpu_limits(samples: DataFrame, labels: tuple[str, ...], step: timedelta) -> DataFrame:
-    limits = select_series(samples, LIMITS, label("resource") == "cpu", labels=labels)
-    return align_to_grid(limits, step)
+def _usage_and_limits(
+    samples: Samples, counts: Column, labels: tuple[str, ...], window: timedelta, step: timedelta
+) -> DataFrame:
+    """The CPU ``rate`` of the series that ``counts`` picks, and the ``value`` of CPU limits."""
+    cpu = select_series(samples, [CPU_USAGE, LIMITS])
+    usage = select_series(cpu, CPU_USAGE, counts, labels=labels)
+    limits = select_series(cpu, LIMITS, label("resource") == "cpu", labels=labels)
+    return stack(counter_rates(usage, window, step), align_to_grid(limits, step))
 
 
 def _percent_of_limit(usage_and_limits: DataFrame, by: list[str]) -> DataFrame:
@@ -41,22 +46,19 @@ def _percent_of_limit(usage_and_limits: DataFrame, by: list[str]) -> DataFrame:
     return aggregate_by(usage_and_limits, by, pct=pct).dropna(subset=["pct"])
 
 
-def container_cpu_of_limit(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def container_cpu_of_limit(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Each container's CPU use over the last minute, as a whole percentage of its limit."""
-    usage = select_series(samples, CPU_USAGE, _has_image(), labels=CONTAINER_LABELS)
-    sides = stack(counter_rates(usage, MINUTE, step), _cpu_limits(samples, CONTAINER_LABELS, step))
+    sides = _usage_and_limits(samples, _has_image(), CONTAINER_LABELS, MINUTE, step)
     return _percent_of_limit(sides, list(CONTAINER))
 
 
-def pod_cpu_of_limit(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def pod_cpu_of_limit(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """CPU use over two minutes against the mean container limit.
 
     Panel 'pod' has each pod on its node, and panel 'average' the mean over a namespace's pods.
     """
-    usage = select_series(
-        samples, CPU_USAGE, _has_image(), label("container") != "POD", labels=_POD_LABELS
-    )
-    sides = stack(counter_rates(usage, 2 * MINUTE, step), _cpu_limits(samples, _POD_LABELS, step))
+    is_workload = _has_image() & (label("container") != "POD")
+    sides = _usage_and_limits(samples, is_workload, _POD_LABELS, 2 * MINUTE, step)
     both_panels = sides.withColumnRenamed("node", "host").selectExpr(
         "*", "stack(2, 'pod', host, 'average', '') AS (panel, node)"
     )
@@ -66,7 +68,7 @@ def pod_cpu_of_limit(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
     return aggregate_by(pooled, keys, pct=F.avg("pct"))
 
 
-def cpu_throttling(samples: DataFrame, step: timedelta = TICK, **windows: timedelta) -> DataFrame:
+def cpu_throttling(samples: Samples, step: timedelta = TICK, **windows: timedelta) -> DataFrame:
     """The share of CPU periods in which a container was throttled, one column per named window."""
     windows = windows or {"ratio_1m": MINUTE, "ratio_2m": 2 * MINUTE}
     periods = select_series(
@@ -95,7 +97,7 @@ def cpu_throttling(samples: DataFrame, step: timedelta = TICK, **windows: timede
     )
 
 
-def pod_memory(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def pod_memory(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """The working set of each pod on its node."""
     gauges = select_series(samples, WORKING_SET, _has_image(), labels=_POD_LABELS)
     return aggregate_by(
@@ -106,7 +108,7 @@ def pod_memory(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
     )
 
 
-def node_cpu(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def node_cpu(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """How busy each node is: whatever its CPUs did not spend idle over two minutes."""
     idle = select_series(samples, NODE_CPU, label("mode") == "idle", labels=["instance"])
     return aggregate_by(
@@ -117,12 +119,12 @@ def node_cpu(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
     )
 
 
-def recent_restarts(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def recent_restarts(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """How far each container's restart counter moved over the last minute, as ``delta``."""
     return gauge_deltas(select_series(samples, RESTARTS, labels=CONTAINER_LABELS), MINUTE, step)
 
 
-def container_restarts(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def container_restarts(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Restarts over ten minutes and over one, and whether the last two minutes saw one."""
     restarts = select_series(samples, RESTARTS, labels=["pod", "container"])
     key = [*SERVICE, "label_set", "tick_ts", "pod", "container"]
@@ -141,7 +143,7 @@ def restart_annotations(restarts: DataFrame) -> DataFrame:
     )
 
 
-def resource_limits(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def resource_limits(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Each mean CPU and memory limit that a pod's containers have had, and when."""
     labels = ["namespace", "pod", "resource"]
     limits = select_series(samples, LIMITS, label("resource").isin("cpu", "memory"), labels=labels)

@@ -10,9 +10,10 @@ from rampline.functions.labels import label
 from rampline.functions.numbers import clamp_min
 from rampline.functions.times import MINUTE, TICK
 from rampline.keys import SERVICE
+from rampline.operators.chunks import Series
 from rampline.operators.frames import lookup, stack
 from rampline.operators.ranges import align_to_grid, counter_rates
-from rampline.operators.samples import select_series
+from rampline.operators.samples import Samples, select_series
 from rampline.operators.vectors import aggregate_by, of_metric
 
 # The gauges of each panel. Descriptors come under an older and a newer name.
@@ -47,7 +48,7 @@ _PANEL_SERIES = [*SERVICE, "panel", "series", "member"]
 _GC_SERIES = [*SERVICE, "generation", "cause"]
 
 
-def gauge_panels(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def gauge_panels(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """All ``GAUGE_PANELS`` from one scan: the mean per series and ``member``, mostly a pod."""
     panel_of = {metric: panel for panel, metrics in GAUGE_PANELS.items() for metric in metrics}
     gauges = select_series(
@@ -68,7 +69,7 @@ def gauge_panels(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
 
 
 def counter_panels(
-    samples: DataFrame,
+    samples: Samples,
     step: timedelta = TICK,
     metrics: Sequence[str] = (LOG_EVENTS, *GROWTH_COUNTERS),
 ) -> DataFrame:
@@ -85,7 +86,7 @@ def counter_panels(
     return aggregate_by(increases, _PANEL_SERIES, value=F.sum("increase"))
 
 
-def _gc_series(samples: DataFrame, *parts: str) -> DataFrame:
+def _gc_series(samples: Samples, *parts: str) -> Series:
     return select_series(
         samples,
         [GC_PAUSE + part for part in parts],
@@ -99,17 +100,18 @@ def _by_generation(vector: DataFrame, **aggregates: Column) -> DataFrame:
     return aggregate_by(named, _GC_SERIES, **aggregates)
 
 
-def longest_gc_pauses(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def longest_gc_pauses(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """The ``max_pause_s`` of ``gc_pauses`` alone, which needs no counters."""
     longest = align_to_grid(_gc_series(samples, "max"), step)
     return _by_generation(longest, max_pause_s=F.max("value"))
 
 
-def gc_pauses(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def gc_pauses(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Minor and major collections by cause: how often, and their mean and longest pause."""
+    pauses = _gc_series(samples, "count", "sum", "max")
     parts = stack(
-        counter_rates(_gc_series(samples, "count", "sum"), MINUTE, step),
-        align_to_grid(_gc_series(samples, "max"), step),
+        counter_rates(_gc_series(pauses, "count", "sum"), MINUTE, step),
+        align_to_grid(_gc_series(pauses, "max"), step),
     )
     collections = F.sum(of_metric(GC_PAUSE + "count", "rate"))
     return _by_generation(
@@ -120,7 +122,7 @@ def gc_pauses(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
     ).dropna(how="all", subset=["collections_per_s", "max_pause_s"])
 
 
-def memory_usage(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def memory_usage(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Memory in use per instance and as a share of the maximum: per pool, per area and in total.
 
     A maximum of zero or less means that the pool has no limit.

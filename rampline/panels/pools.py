@@ -11,7 +11,7 @@ from rampline.functions.times import MINUTE, TICK
 from rampline.keys import SERVICE
 from rampline.operators.frames import stack
 from rampline.operators.ranges import align_to_grid, counter_rates, instant_rates
-from rampline.operators.samples import select_series
+from rampline.operators.samples import Samples, select_series
 from rampline.operators.vectors import aggregate_by, of_metric
 
 DB_POOL = "hikaricp_connections_"
@@ -19,7 +19,7 @@ HTTP_POOL = "httpcomponents_httpclient_pool_"
 
 
 def db_pool_connections(
-    samples: DataFrame,
+    samples: Samples,
     step: timedelta = TICK,
     states: tuple[str, ...] = ("active", "idle", "pending"),
 ) -> DataFrame:
@@ -29,13 +29,14 @@ def db_pool_connections(
     return aggregate_by(align_to_grid(gauges, step), [*SERVICE, "pool", "pod"], **means)
 
 
-def db_pool_timings(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def db_pool_timings(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Seconds to acquire, use and create a connection, and queries and timeouts per second."""
     phases = ("acquire", "usage", "creation")
     timers = [f"{DB_POOL}{phase}_seconds_{part}" for phase in phases for part in ("sum", "count")]
+    counters = select_series(samples, [*timers, DB_POOL + "timeout_total"])
     rates = stack(
-        instant_rates(select_series(samples, timers), 2 * MINUTE, step),
-        counter_rates(select_series(samples, DB_POOL + "timeout_total"), 2 * MINUTE, step),
+        instant_rates(select_series(counters, timers), 2 * MINUTE, step),
+        counter_rates(select_series(counters, DB_POOL + "timeout_total"), 2 * MINUTE, step),
     )
 
     def rate(metric: str) -> Column:
@@ -50,7 +51,7 @@ def db_pool_timings(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
     return timings.dropna(how="all", subset=list(columns))
 
 
-def http_pool_usage(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def http_pool_usage(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """The share of each HTTP client's pool that is leased, with its limits and waiting requests."""
     leased, total_max = HTTP_POOL + "total_connections", HTTP_POOL + "total_max"
     pending, route_max = HTTP_POOL + "total_pending", HTTP_POOL + "route_max_default"
@@ -70,7 +71,7 @@ def http_pool_usage(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
     ).dropna(how="all", subset=["total_max", "pending", "route_max"])
 
 
-def http_requests(samples: DataFrame, step: timedelta = TICK) -> DataFrame:
+def http_requests(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Rate, server errors and mean duration of the requests that a service serves and sends."""
     timers = [
         f"http_{side}_requests_seconds_{part}"

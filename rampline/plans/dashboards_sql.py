@@ -238,12 +238,12 @@ def _latency_quantiles(across_series: str, quantiles: list[float]) -> str:
     """Per service, span name, tick and ``q``, the ``estimate``."""
     return rf"""
     WITH buckets AS (
-        SELECT service, {label_columns("span_name")}, tick_ts,
-               if(labels['le'] = '+Inf', 'inf', labels['le'])::double AS le,
-               {across_series}(increase) AS seen
-        FROM ({rates(_named("traces_spanmetrics_latency_bucket"))})
-        WHERE regexp_full_match(labels['le'], '\d+\.?\d*|\.\d+|\+Inf')
-        GROUP BY ALL HAVING le > 0),
+        SELECT service, span_name, tick_ts, le, {across_series}(increase) AS seen
+        FROM (SELECT service, {label_columns("span_name")}, tick_ts, increase,
+                     try_cast(labels['le'] AS double) AS le
+              FROM ({rates(_named("traces_spanmetrics_latency_bucket"))})
+              WHERE regexp_full_match(labels['le'], '\d+\.?\d*|\.\d+|\+Inf'))
+        WHERE le > 0 GROUP BY service, span_name, tick_ts, le),
     histograms AS (
         SELECT service, span_name, tick_ts, [0::double] || list(le ORDER BY le) AS bounds,
                [0::double] || list(raised ORDER BY le) AS counts

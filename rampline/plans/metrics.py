@@ -1,13 +1,15 @@
 """Jobs on metric series as such: store, select and evaluate them, and take stock of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import fill_template, label
+from rampline.functions.labels import fill_template, label, label_entries
 from rampline.keys import METRIC_SERIES, SERVICE
 from rampline.operators import inventory, ranges, vectors
 from rampline.operators import samples as ops
-from rampline.operators.frames import stack
+from rampline.operators.chunks import Series, unpack_samples
 from rampline.operators.runs import assign_to_runs
 from rampline.panels import cluster, jvm, pools
 from rampline.scratch import output_folder
@@ -30,63 +32,73 @@ def sample_store(spark: SparkSession, out_dir: str) -> DayTable:
 def store_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean metric samples, give each series one identity and store them by day."""
     store = sample_store(spark, output_folder(spark, out_dir))
-    store.replace_days(ops.storable_samples(read_samples(spark, data_dir)))
+    series = Series.of(read_samples(spark, data_dir)).deriving(labels=label_entries("labels"))
+    hours = series.by_hour().withColumns(
+        {"labels": F.map_from_entries("labels"), "ts": F.timestamp_micros("hour")}
+    )
+    store.replace_days(hours.drop("hour"), expand=unpack_samples)
     return store.read_with_day().select(*METRIC_SERIES, "ts", "value", "day")
 
 
-def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespaces: str = "acc|perf|staging",
+    job_prefixes: Sequence[str] = ("zorvane", "billing", "catalog", "ledger", "depot"),
+) -> DataFrame:
     """Select the samples worth watching: container CPU, busy HTTP clients and problem logs."""
-    samples = read_samples(spark, data_dir)
-    teams = ["zorvane", "billing", "catalog", "ledger", "depot"]
-    leased = ops.select_series(
-        samples, pools.HTTP_POOL + "total_connections", label("state") == "leased"
+    pod_cpu = ops.selector(
+        cluster.CPU_USAGE,
+        label("container") != "POD",
+        label("image") != "",
+        ops.label_matches("namespace", namespaces),
+    )
+    leased = ops.selector(pools.HTTP_POOL + "total_connections", label("state") == "leased")
+    problem_logs = ops.selector(
+        jvm.LOG_EVENTS,
+        ops.label_in("level", ["warn", "error"]),
+        ops.label_in("job", job_prefixes, by_prefix=True),
+    )
+    selector = (
+        F.when(pod_cpu, "pod_cpu").when(leased, "busy_clients").when(problem_logs, "problem_logs")
+    )
+    series = ops.series_where(read_samples(spark, data_dir), pod_cpu | leased | problem_logs)
+    return (
+        series.deriving(selector=selector)
+        .samples()
+        .where("selector != 'busy_clients' OR value > 0")
+        .select("selector", *METRIC_SERIES, "ts", "value")
     )
-    selections = {
-        "pod_cpu": ops.select_series(
-            samples,
-            cluster.CPU_USAGE,
-            label("container") != "POD",
-            label("image") != "",
-            ops.label_matches("namespace", "acc|perf|staging"),
-        ),
-        "busy_clients": vectors.filter_by_value(leased, ">", 0),
-        "problem_logs": ops.select_series(
-            samples,
-            jvm.LOG_EVENTS,
-            ops.label_in("level", ["warn", "error"]),
-            ops.label_in("job", teams, by_prefix=True),
-        ),
-    }
-    return stack(*[rows.select(F.lit(n).alias("selector"), "*") for n, rows in selections.items()])
 
 
 def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series on a 15-second grid, carrying its latest value for up to five minutes."""
-    return ranges.align_to_grid(ops.clean_samples(read_samples(spark, data_dir)))
+    return ranges.align_to_grid(Series.of(read_samples(spark, data_dir)))
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every counter's increase and rate over a sliding minute, corrected for resets."""
     counters = read_samples(spark, data_dir).where(ops.is_counter())
-    return ranges.counter_rates(ops.clean_samples(counters))
+    return ranges.counter_rates(Series.of(counters))
 
 
 def instant_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every counter's momentary rate from its last two samples."""
     counters = read_samples(spark, data_dir).where(ops.is_counter())
-    return ranges.instant_rates(ops.clean_samples(counters))
+    return ranges.instant_rates(Series.of(counters))
 
 
 def gauge_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute how far every gauge rose or fell over the last minute."""
     gauges = read_samples(spark, data_dir).where(~ops.is_counter())
-    return ranges.gauge_deltas(ops.clean_samples(gauges))
+    return ranges.gauge_deltas(Series.of(gauges))
 
 
 def legend_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each run's legend table: a display name and summary values for every gauge series."""
-    gauges = read_samples(spark, data_dir).where(~ops.is_counter())
-    values = ranges.align_to_grid(ops.clean_samples(gauges, labels=["pod", "instance"]))
+    gauges = ops.series_where(read_samples(spark, data_dir), ~ops.is_counter(), ["pod", "instance"])
+    values = ranges.align_to_grid(gauges)
     in_runs = assign_to_runs(values, read_table(spark, data_dir, "test_runs"), "tick_ts")
 
     def placeholder(name: str) -> Column:

@@ -4,7 +4,7 @@ Every change is an append or a dynamic partition overwrite, so it touches only t
 and Spark publishes new files only after all tasks have succeeded. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,16 +81,16 @@ class _PartitionedTable:
             return rows
         return rows.select(*self._schema.names).to(self._schema)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        (
-            rows.hint("rebalance", "day")
-            .sortWithinPartitions("day", *self._order)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.path)
-        )
+        return rows.hint("rebalance", "day").sortWithinPartitions("day", *self._order)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(self.path)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        self._save(self._arranged(rows), mode)
 
     def _rewrite(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Make ``rows`` the content of their days, and leave the rest of ``days`` empty."""
@@ -121,9 +121,20 @@ class DayTable(_PartitionedTable):
         rows = self.read_with_day().where(F.col("day").between(day_of(start), day_of(last)))
         return rows.where(F.col(self.time).between(start, last)).drop("day")
 
-    def replace_days(self, rows: DataFrame) -> "DayTable":
-        """Replace each day that ``rows`` touch, and no other."""
-        self._write(self._dated(rows), "overwrite")
+    def replace_days(
+        self, rows: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None
+    ) -> "DayTable":
+        """Replace each day that ``rows`` touch, and no other.
+
+        ``expand`` turns compact rows into the table's rows only after they have been shuffled and
+        sorted. It has to pass on the column ``day``, and keep each row within its day.
+        """
+        if expand is None:
+            self._write(self._dated(rows), "overwrite")
+        else:
+            expanded = expand(self._arranged(rows.withColumn("day", utc_day(self.time))))
+            self._schema = expanded.drop("day").schema.toNullable()
+            self._save(expanded, "overwrite")
         return self
 
     def replace_period(self, rows: DataFrame, start: datetime, end: datetime) -> "DayTable":

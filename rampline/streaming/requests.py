@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rampline.functions.times import BUCKET, shift_time
 from rampline.keys import SIMULATION
 from rampline.operators import requests as ops
-from rampline.operators.distributions import value_counts
+from rampline.operators.distributions import Distributions
 from rampline.parallel import concurrently
 from rampline.scratch import materialize
 from rampline.sources.storage import DayTable
@@ -48,11 +48,13 @@ class ResponseRollup(_ClosingBuckets):
         return BatchLog(self.spark, f"{self.folder}/rollup", _ROLLUP)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        key = [*ops.ROLLUP_KEY, "deadline_ts"]
-        return value_counts(self.open_requests(rows), key, "duration_ms")
+        return self.open_requests(rows).groupBy(*ops.ROLLUP_KEY, "deadline_ts", "duration_ms").count()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rollup.append(ops.summarize_durations(batch), batch_id)
+        closed = materialize(batch)
+        if not closed.isEmpty():
+            durations = Distributions.of(closed, ops.ROLLUP_KEY, "duration_ms", weight="count")
+            self.rollup.append(ops.summarize_durations(durations), batch_id)
 
     def result(self) -> DataFrame:
         return self.rollup.read()
@@ -82,8 +84,8 @@ class Throughput(_ClosingBuckets):
 class RevisedRollup(StreamJob):
     """Keeps ``rollup`` current by recomputing the last three buckets as late requests come in.
 
-    The duration counts of those buckets are carried from batch to batch, because a percentile has
-    to be taken from all of a bucket's counts and not only from those that changed.
+    The requests of those buckets are carried from batch to batch, because a percentile has to be
+    taken from all of a bucket's requests and not only from the new ones.
     """
 
     name = "revised_rollup"
@@ -97,38 +99,25 @@ class RevisedRollup(StreamJob):
         return DayTable(self.spark, f"{self.folder}/rollup", "bucket_ts", SIMULATION, schema)
 
     @cached_property
-    def _open_counts(self) -> CarryOver:
-        schema = f"{_ROLLUP_KEY}, value bigint, frequency bigint, late bigint, arrival_ts timestamp"
-        return CarryOver(self.spark, f"{self.folder}/open_counts", schema)
+    def _open_requests(self) -> CarryOver:
+        schema = f"{_ROLLUP_KEY}, ts timestamp, arrival_ts timestamp, duration_ms bigint"
+        return CarryOver(self.spark, f"{self.folder}/open_requests", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        requests = ops.in_buckets(ops.unify_load_tools(rows))
-        return requests.where(F.col("arrival_ts") <= shift_time("bucket_ts", self.revised_for)).select(
-            *ops.ROLLUP_KEY,
-            F.col("duration_ms").alias("value"),
-            F.lit(1).cast("long").alias("frequency"),
-            (F.col("arrival_ts") > shift_time("bucket_ts", BUCKET)).cast("long").alias("late"),
-            "arrival_ts",
-        )
+        requests = ops.in_buckets(ops.unify_load_tools(rows)).drop("error")
+        return requests.where(F.col("arrival_ts") <= shift_time("bucket_ts", self.revised_for))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(
-            self._open_counts.take_over(batch_id)
-            .unionByName(batch)
-            .groupBy(*ops.ROLLUP_KEY, "value")
-            .agg(
-                F.sum("frequency").alias("frequency"),
-                F.sum("late").alias("late"),
-                F.max("arrival_ts").alias("arrival_ts"),
-            )
-        )
-        now = counts.agg(F.max("arrival_ts")).scalar()
-        still_open = counts.where(shift_time("bucket_ts", self.revised_for) >= now)
-        revised = ops.summarize_durations(counts, late_requests=F.sum("late"))
+        requests = self._open_requests.take_over(batch_id).unionByName(batch)
+        now = requests.agg(F.max("arrival_ts")).scalar()
+        still_open = requests.where(shift_time("bucket_ts", self.revised_for) >= now)
+        is_late = F.col("arrival_ts") > shift_time("bucket_ts", BUCKET)
         concurrently(
             self.spark,
-            lambda: self.rollup.upsert(revised, ops.ROLLUP_KEY),
-            lambda: self._open_counts.hand_on(still_open, batch_id),
+            lambda: self._open_requests.hand_on(still_open, batch_id),
+            lambda: self.rollup.upsert(
+                ops.response_time_rollup(requests, late_requests=is_late), ops.ROLLUP_KEY
+            ),
         )
 
     def result(self) -> DataFrame:
