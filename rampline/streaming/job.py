@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rampline.operators.frames import stack
 from rampline.scratch import hadoop_path, output_folder
 from rampline.sources.inputs import read_stream
 
@@ -95,9 +96,13 @@ class ClockedJob(StreamJob):
         path = f"{self.folder}/heartbeats"
         files, folder = hadoop_path(self.spark, path)
         files.mkdirs(folder)
-        beats = self.spark.readStream.schema("heartbeat_ts timestamp").parquet(path)
-        beats = beats.withColumn(time, F.col("heartbeat_ts"))
-        return rows.unionByName(beats, allowMissingColumns=True)
+        # A batch may lack either side of the union, yet state keys must keep their schema. So the
+        # heartbeats' nulls are read rather than constant, and all columns of the rows are nullable.
+        schema = rows.schema.toNullable().add("heartbeat_ts", "timestamp")
+        beats = self.spark.readStream.schema(schema).parquet(path)
+        has_time = F.col(time).isNotNull()
+        nullable = {f.name: F.when(has_time, F.col(f.name)) for f in rows.schema if not f.nullable}
+        return stack(rows.withColumns(nullable), beats.withColumn(time, F.col("heartbeat_ts")))
 
     def on_arrival_clock(self, rows: DataFrame) -> DataFrame:
         """``rows`` under a watermark that follows arrivals and heartbeats."""
