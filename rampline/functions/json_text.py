@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 OBJECT = "map<string,string>"
 ARRAY = "array<string>"
 
-_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# Atomic and possessive forms never backtrack, and so need no stack however long the text is.
+_TEXT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
 _BETWEEN_SCALARS = rf'(?:[\s{{}}\[\],]++|null|"{_TEXT}"\s*+:)*+'
 _NEXT_SCALAR = rf'\G({_BETWEEN_SCALARS})(?:"({_TEXT})"|({_LITERAL})(?!\s*:))'
@@ -38,6 +39,11 @@ def parse_json(text: Column | str, shape: str = OBJECT) -> Column:
     return F.transform(F.array(parsed), unseal)[0]
 
 
+def is_scalar(node: Column) -> Column:
+    """Whether a node is a string, number or boolean."""
+    return node.startswith(":") | node.endswith(":")
+
+
 def string_of(node: Column) -> Column:
     """The decoded text of a string; null for any other node."""
     return F.when(node.startswith(":"), F.substr(node, F.lit(2)))

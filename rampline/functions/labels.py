@@ -34,13 +34,10 @@ def label_entries(labels: Column | str) -> Column:
     return F.sort_array(F.map_entries(present_labels(labels)))
 
 
-def label_set(labels: Column | str) -> Column:
+def label_set(labels: str) -> Column:
     """The present labels as ``name=value,...``, sorted by name: the identity of a series."""
-    pairs = F.transform(
-        F.sort_array(F.map_entries(labels)),
-        lambda pair: F.when(pair.value != "", F.concat_ws("=", pair.key, pair.value)),
-    )
-    return F.array_join(pairs, ",")
+    pair = "pair -> if(pair.value != '', pair.key || '=' || pair.value, NULL)"
+    return F.expr(f"array_join(transform(sort_array(map_entries({labels})), {pair}), ',')")
 
 
 def without_labels(labels: Column | str, names: Iterable[str]) -> Column:

@@ -27,6 +27,7 @@ BATCH_JOBS = {
         gates.resource_gate,
         checks.provision_rules,
         checks.bind_dashboards,
+        checks.run_profiles,
         checks.applicable_checks,
         checks.check_requirements,
         checks.check_comparisons,
@@ -69,8 +70,10 @@ BATCH_JOBS = {
         metrics.legend_summaries,
         metrics.label_values,
         metrics.series_cardinality,
+        dashboards.dashboard_points,
         dashboards.db_pool_connections,
         dashboards.db_pool_timings,
+        dashboards.saturated_db_pools,
         dashboards.http_pool_usage,
         dashboards.http_request_panels,
         dashboards.jvm_gauge_panels,
@@ -100,6 +103,7 @@ BATCH_JOBS = {
         traces.span_metrics,
         traces.search_traces,
         traces.trace_tree,
+        traces.slow_trace_trees,
         traces.trace_logs,
         traces.service_graph,
         logs.log_rate,

@@ -111,16 +111,10 @@ class Series:
         pieces = self._named(self.pieces, "hour", "samples")
         if self.dense is not None:
             pieces = stack(pieces, self._thinned(cell))
-        in_blocks = pieces.select(
-            *self.columns,
-            F.expr(
-                f"stack(2, {own_block}, samples, {own_block} + {size}L, {overhang})"
-                " AS (block_start, samples)"
-            ),
-        ).where("samples IS NOT NULL")
-        return self._merged(in_blocks, "block_start").selectExpr(
-            "*", f"block_start + {size}L AS block_end"
-        )
+        blocks = f"stack(2, {own_block}, samples, {own_block} + {size}L, {overhang})"
+        in_blocks = pieces.selectExpr(*self.columns, f"{blocks} AS (block_start, samples)")
+        merged = self._merged(in_blocks.where("samples IS NOT NULL"), "block_start")
+        return merged.selectExpr("*", f"block_start + {size}L AS block_end")
 
     def _named(self, rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(*_OWNER, *named(label_set=label_set("labels"), **self.derived), *others)
@@ -138,7 +132,7 @@ class Series:
         merged = pieces.groupBy(F.xxhash64(*METRIC_SERIES, block), *METRIC_SERIES, block).agg(
             F.expr("sort_array(flatten(collect_list(samples))) AS given"), *self._one_description()
         )
-        unique = F.expr("filter(given, (s, i) -> NOT s.at <=> get(given, i + 1).at)")
+        unique = "filter(given, (s, i) -> NOT s.at <=> get(given, i + 1).at)"
         return computed_once(merged, samples=unique).select(*self.columns, block, "samples")
 
     def _thinned(self, cell: timedelta) -> DataFrame:

@@ -38,12 +38,13 @@ def lookup(entries: Mapping[str, str], key: str) -> Column:
     return literal_map(entries)[F.col(key)]
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add expensive columns that later filters and projections will not evaluate again.
+def computed_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Add expensive columns or SQL expressions that later steps will not evaluate again.
 
     Catalyst copies a projected expression into every filter that uses it, but not a generated one.
     """
-    return rows.select("*", F.inline_outer(F.array(F.struct(*named(**columns)))))
+    fields = {name: F.expr(c) if isinstance(c, str) else c for name, c in columns.items()}
+    return rows.select("*", F.inline_outer(F.array(F.struct(*named(**fields)))))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

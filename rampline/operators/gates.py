@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rampline.operators.checks import RESULT_KEY, check_comparisons, check_requirements
 from rampline.operators.frames import literal_rows
 from rampline.operators.runs import finished_runs
-from rampline.scratch import materialize
+from rampline.parallel import materialize_all
 
 _CHECK_COLUMNS = """
     check_id string, check_tags array<string>, dashboard string, panel_id bigint, evaluate string,
@@ -72,7 +72,7 @@ def gate_results(
         .withColumn("is_gated", is_gated)
         .drop("workload", "tags", "check_tags")
     )
-    requirements = materialize(check_requirements(points, candidates))
+    requirements, pairs = materialize_all(check_requirements(points, candidates), pairs)
     gated = requirements.where("is_gated")
     rises = (
         check_comparisons(gated, pairs, earlier=requirements)

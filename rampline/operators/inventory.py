@@ -1,13 +1,13 @@
 """What the telemetry stores hold: label values for dashboard variables, and their cardinality."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampline.functions.labels import filled, label_entries
 from rampline.keys import SCOPE, SERVICE
-from rampline.operators.frames import computed_once, stack
+from rampline.operators.frames import computed_once, named, stack
 from rampline.operators.ordered import number_rows
 
 # What a time-series store accepts: series per name, and values per label.
@@ -17,13 +17,24 @@ STORE_LIMITS = {"series": 1_000_000, "values": 100_000}
 _SKETCH_BITS = 14
 
 
+def _distinct_series(rows: DataFrame, columns: Sequence[str], labels: str) -> DataFrame:
+    """Each combination of ``columns`` and ``labels`` once, so that labels are opened per series."""
+    as_arrays = named(names=F.map_keys(labels), texts=F.map_values(labels))
+    series = rows.select(*columns, *as_arrays).distinct()
+    return series.select(*filled(*columns), F.map_from_arrays("names", "texts").alias("labels"))
+
+
 def label_pairs(rows: DataFrame, labels: str = "labels") -> DataFrame:
     """Scope, ``label_name`` and ``label_value`` of every label; a service column counts as one."""
-    entries = f"map_entries({labels})"
+    owner, entries = SCOPE, "map_entries(labels)"
     if "service" in rows.columns:
+        owner = SERVICE
         entries = f"array_append({entries}, struct('service' AS key, service AS value))"
-    pairs = rows.select(*filled(*SCOPE), F.expr(f"inline({entries}) AS (label_name, label_value)"))
-    return pairs.where("label_value != ''")
+    return (
+        _distinct_series(rows, owner, labels)
+        .selectExpr(*SCOPE, f"inline({entries}) AS (label_name, label_value)")
+        .where("label_value != ''")
+    )
 
 
 def label_values(pairs: Mapping[str, DataFrame], descending: bool = False) -> DataFrame:
@@ -35,18 +46,19 @@ def label_values(pairs: Mapping[str, DataFrame], descending: bool = False) -> Da
     return number_rows(values, ["source", *SCOPE, "label_name"], order, "position")
 
 
-def _counted_items(rows: DataFrame, name: str, owner: list[Column], labels: str) -> DataFrame:
-    """A hash of each row's series, and one of each of its label values."""
-    rows = computed_once(rows, entries=label_entries(labels))
+def _counted_items(
+    source: str, rows: DataFrame, name: str, owner: Sequence[str], labels: str
+) -> DataFrame:
+    """A hash of each series, and one of each of its label values."""
+    series = computed_once(
+        _distinct_series(rows, [*owner, name], labels), entries=label_entries("labels")
+    )
     items = f"inline(array_append(entries, struct({name} AS key, string(NULL) AS value)))"
-    return (
-        rows.withColumn("series", F.xxhash64(F.struct(*owner), "entries"))
-        .selectExpr("series", items)
-        .selectExpr(
-            "if(value IS NULL, 'series', 'values') AS kind",
-            "key AS name",
-            "if(value IS NULL, series, xxhash64(value)) AS item",
-        )
+    return series.select(F.xxhash64(*owner, "entries").alias("series"), F.expr(items)).selectExpr(
+        f"'{source}' AS source",
+        "if(value IS NULL, 'series', 'values') AS kind",
+        "key AS name",
+        "if(value IS NULL, series, xxhash64(value)) AS item",
     )
 
 
@@ -55,12 +67,8 @@ def series_cardinality(
 ) -> DataFrame:
     """Estimated series per metric or measurement and values per label, as a share of ``limits``."""
     items = stack(
-        _counted_items(samples, "metric", filled(*SERVICE), "labels").withColumn(
-            "source", F.lit("samples")
-        ),
-        _counted_items(points, "measurement", filled(*SCOPE), "tags").withColumn(
-            "source", F.lit("points")
-        ),
+        _counted_items("samples", samples, "metric", SERVICE, "labels"),
+        _counted_items("points", points, "measurement", SCOPE, "tags"),
     )
     limit = F.when(F.col("kind") == "series", limits["series"]).otherwise(limits["values"])
     return (

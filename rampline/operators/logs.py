@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rampline.functions.json_text import object_of, parse_json, scalar_of, string_of
+from rampline.functions.json_text import is_scalar, object_of, parse_json, scalar_of, string_of
 from rampline.functions.labels import (
     fill_template,
     filled,
@@ -106,16 +106,11 @@ def extract_json_fields(logs: DataFrame, names: Sequence[str] | None = None) ->
     Nested keys are joined by '_'; arrays and nulls are skipped. The map is sorted by name, and of
     two fields that end up with one name it keeps the greater text.
     """
-    pairs = F.transform(
-        _leaves(F.col("_document"), F.col("line")),
-        lambda leaf: _pair(sanitize_name(leaf.key), scalar_of(leaf.value)),
-    )
+    scalars = F.filter(_leaves(F.col("_document"), F.col("line")), lambda leaf: is_scalar(leaf.value))
+    pairs = F.transform(scalars, lambda leaf: _pair(sanitize_name(leaf.key), leaf.value))
     if names is not None:
         pairs = F.filter(pairs, lambda pair: pair.key.isin(*names))
-    labelled = F.transform(
-        F.filter(pairs, lambda pair: pair.value.isNotNull()),
-        lambda pair: _pair(_as_new_label(pair.key), pair.value),
-    )
+    labelled = F.transform(pairs, lambda pair: _pair(_as_new_label(pair.key), scalar_of(pair.value)))
     rows = computed_once(logs, _document=parse_json("line"))
     rows = computed_once(rows, _pairs=F.coalesce(F.sort_array(labelled), F.array()))
     return rows.select(

@@ -17,67 +17,63 @@ from rampline.operators.frames import computed_once
 LOOKBACK = 5 * MINUTE
 
 
+def _samples_until(time: str, cell: int) -> str:
+    """SQL for the number of an indexed chunk's samples at or before ``time``, a cell's end."""
+    listed = f"get(counts, int(({time} - origin) div {cell}L))"
+    return f"if({time} < origin, 0, coalesce({listed}, size(samples)))"
+
+
+def _indexed(chunks: DataFrame, window: int, step: int, cell: int) -> DataFrame:
+    """Add the ``ticks`` that can see a chunk's samples, and the index for ``_samples_until``.
+
+    ``counts[c]`` is the number of samples up to ``c`` cells after ``origin``, short of the last.
+    """
+    start = "greatest(samples[0].at, block_start)"
+    first_tick = f"{start} + pmod(-{start}, {step}L)"
+    last_moment = f"least(element_at(samples, -1).at + {window}L, block_end) - 1"
+    bounded = chunks.selectExpr(
+        "*",
+        f"samples[0].at - pmod(samples[0].at, {cell}L) AS origin",
+        f"{first_tick} AS first_tick",
+        f"{last_moment} AS last_moment",
+    )
+    with_cells = computed_once(
+        bounded.where("first_tick <= last_moment"),
+        ticks=f"sequence(first_tick, last_moment, {step}L)",
+        cells=f"transform(samples.at, at -> int((at - origin + {cell - 1}L) div {cell}L))",
+    )
+    cells_before = "(cell, i) -> array_repeat(i, cell - coalesce(get(cells, i - 1), 0))"
+    return computed_once(with_cells, counts=f"flatten(transform(cells, {cells_before}))")
+
+
 def _ranges(
-    series: Series, window: timedelta, step: timedelta, min_samples: int, **between: str
+    series: Series, window: timedelta, step: timedelta, min_samples: int, **amounts: str
 ) -> DataFrame:
     """One row per series and tick ``t`` whose range holds at least ``min_samples``.
 
-    The range is ``samples[lo]`` up to ``samples[hi - 1]``. Each of ``between`` is SQL for an array
+    The range is ``samples[lo]`` up to ``samples[hi - 1]``. Each of ``amounts`` is SQL for an array
     with an amount for the step to each sample, or for null if all would be 0; a column of its name
     has the sum over the steps inside the range.
     """
     if min(window, step) < SECOND or window % SECOND or step % SECOND:
         raise ValueError("window and step must be positive whole numbers of seconds")
     cell = gcd(window // SECOND, step // SECOND) * SECOND
-    width, stride, unit = (f"{micros(length)}L" for length in (window, step, cell))
-
-    def cell_of(time: str) -> str:
-        return f"({time} - origin + {unit} - 1) div {unit}"
-
-    def seen_by(time: str) -> str:
-        count = f"coalesce(get(seen, int(({time} - origin) div {unit})), size(samples))"
-        return f"if({time} < origin, 0, {count})"
-
-    start = "greatest(samples[0].at, block_start)"
-    chunks = (
-        series.chunks(window, cell)
-        .selectExpr(
-            "*",
-            f"samples[0].at - pmod(samples[0].at, {unit}) AS origin",
-            f"{start} + pmod(-{start}, {stride}) AS first_tick",
-            f"least(element_at(samples, -1).at + {width}, block_end) - 1 AS last_moment",
-        )
-        .where("first_tick <= last_moment")
-    )
-    chunks = computed_once(
-        chunks,
-        ticks=F.expr(f"sequence(first_tick, last_moment, {stride})"),
-        cells=F.expr(f"transform(samples.at, at -> int({cell_of('at')}))"),
-        **{f"{name}_steps": F.expr(steps) for name, steps in between.items()},
-    )
-    # seen[c] is the number of samples up to the end of cell c, for all cells before the last.
-    seen = "flatten(transform(cells, (c, i) -> array_repeat(i, c - coalesce(get(cells, i - 1), 0))))"
-    chunks = computed_once(chunks, seen=F.expr(seen))
-
-    lo, hi = seen_by(f"t - {width}"), seen_by("t")
-    sums = {
-        f"{name}_sums": F.expr(
-            f"""if({name}_steps IS NULL, NULL, transform(ticks, t -> aggregate(
-                    slice({name}_steps, {lo} + 2, greatest({hi} - {lo} - 1, 0)), 0D,
-                    (total, amount) -> total + amount)))"""
+    chunks = _indexed(series.chunks(window, cell), micros(window), micros(step), micros(cell))
+    lo = _samples_until(f"t - {micros(window)}L", micros(cell))
+    hi = _samples_until("t", micros(cell))
+
+    # Lambdas are interpreted, and would copy the chunk for every tick if they came after the explode.
+    for name, per_step in amounts.items():
+        inside = f"slice({name}_steps, {lo} + 2, greatest({hi} - {lo} - 1, 0))"
+        per_tick = f"transform(ticks, t -> aggregate({inside}, 0D, (sum, amount) -> sum + amount))"
+        chunks = computed_once(chunks, **{f"{name}_steps": per_step})
+        chunks = computed_once(
+            chunks, **{f"{name}_sums": f"if({name}_steps IS NULL, NULL, {per_tick})"}
         )
-        for name in between
-    }
+    sums = [f"coalesce(get({name}_sums, tick_no), 0) AS {name}" for name in amounts]
     return (
-        (computed_once(chunks, **sums) if sums else chunks)
-        .selectExpr("*", "posexplode_outer(ticks) AS (tick_no, t)")
-        .selectExpr(
-            "*",
-            "timestamp_micros(t) AS tick_ts",
-            f"{lo} AS lo",
-            f"{hi} AS hi",
-            *[f"coalesce(get({name}_sums, tick_no), 0) AS {name}" for name in between],
-        )
+        chunks.selectExpr("*", "posexplode_outer(ticks) AS (tick_no, t)")
+        .selectExpr("*", "timestamp_micros(t) AS tick_ts", f"{lo} AS lo", f"{hi} AS hi", *sums)
         .where(f"hi - lo >= {min_samples}")
     )
 

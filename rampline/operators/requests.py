@@ -159,23 +159,24 @@ def request_summary(
     return durations.at_ranks(**ranks).select(*keys, "n", *ranks, *classes)
 
 
-def approximate_percentiles(requests: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Long-term percentiles per request name, per system and overall, from mergeable sketches."""
+def approximate_percentiles(requests: DataFrame, sketch_size: int = 4096) -> DataFrame:
+    """Long-term percentiles per request name, per system and overall, from KLL sketches.
+
+    Requests are sketched once, per name; the higher levels merge those sketches. The default size
+    keeps the rank error at about 0.07%.
+    """
     keys = [*SCOPE, "request_name"]
-    estimates = F.percentile_approx(
-        F.col("duration_ms").cast("double"),
-        [p / 100 for p in REPORT_PERCENTILES],
-        round(1 / rank_error),
+    by_name = requests.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_bigint("duration_ms", sketch_size).alias("sketch")
     )
     level = """CASE WHEN request_name IS NOT NULL THEN 'request'
                     WHEN system_under_test IS NOT NULL THEN 'system' ELSE 'all' END AS level"""
+    estimates = {
+        f"p{p}_ms": F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).cast("double")
+        for p in REPORT_PERCENTILES
+    }
     return (
-        requests.groupingSets([keys, ["system_under_test"], []], *keys)
-        .agg(F.count("*").alias("n"), estimates.alias("estimates"))
-        .select(
-            F.expr(level),
-            *filled(*keys),
-            "n",
-            *[F.col("estimates")[at].alias(f"p{p}_ms") for at, p in enumerate(REPORT_PERCENTILES)],
-        )
+        by_name.groupingSets([keys, ["system_under_test"], []], *keys)
+        .agg(*named(n=F.sum("n"), sketch=F.kll_merge_agg_bigint("sketch", sketch_size)))
+        .select(F.expr(level), *filled(*keys), "n", *named(**estimates))
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from rampline.operators.frames import stack
 from rampline.operators.runs import assign_to_runs
 from rampline.operators.samples import Samples, metric_starts_with, series_where
 from rampline.panels import agents, cluster, jvm, load, pools
+from rampline.parallel import concurrently
 
 
 @dataclass(frozen=True)
@@ -326,7 +328,11 @@ def run_panel_points(data: Telemetry, catalog: Sequence[PanelSource] = CATALOG)
     if data.samples is not None:
         wanted = metric_starts_with(sorted({name for source in catalog for name in source.metrics}))
         data = replace(data, samples=series_where(data.samples, wanted))
-    tables = [as_panel_points(source.table(data), source) for source in catalog]
+
+    def points_of(source: PanelSource) -> DataFrame:
+        return as_panel_points(source.table(data), source)
+
+    tables = concurrently(data.runs.sparkSession, *[partial(points_of, s) for s in catalog])
     assigned = []
     for owner in (SCOPE, ("run_id",)):
         owned = [table for table in tables if owner[0] in table.columns]

@@ -12,7 +12,7 @@ from rampline.keys import SERVICE
 from rampline.operators.frames import stack
 from rampline.operators.ranges import align_to_grid, counter_rates, instant_rates
 from rampline.operators.samples import Samples, select_series
-from rampline.operators.vectors import aggregate_by, of_metric
+from rampline.operators.vectors import aggregate_by, combine_series, filter_by_value, of_metric
 
 DB_POOL = "hikaricp_connections_"
 HTTP_POOL = "httpcomponents_httpclient_pool_"
@@ -51,6 +51,19 @@ def db_pool_timings(samples: Samples, step: timedelta = TICK) -> DataFrame:
     return timings.dropna(how="all", subset=list(columns))
 
 
+def saturated_db_pools(samples: Samples, step: timedelta = TICK, above: float = 0.8) -> DataFrame:
+    """The ticks at which an instance has more than the share ``above`` of its pool ``in_use``.
+
+    The pool alert tests the mean over a service's instances, in which one of them can hide.
+    """
+    gauges = select_series(samples, [DB_POOL + "active", DB_POOL + "max"])
+    active, size = (
+        align_to_grid(select_series(gauges, DB_POOL + name), step) for name in ("active", "max")
+    )
+    shares = combine_series(active, "/", size, [*SERVICE, "label_set"])
+    return filter_by_value(shares, ">", above).withColumnRenamed("value", "in_use")
+
+
 def http_pool_usage(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """The share of each HTTP client's pool that is leased, with its limits and waiting requests."""
     leased, total_max = HTTP_POOL + "total_connections", HTTP_POOL + "total_max"

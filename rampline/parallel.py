@@ -2,9 +2,12 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from rampline.scratch import materialize
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -13,3 +16,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` for frames that do not depend on each other."""
+    return concurrently(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rampline.operators import bindings, checks
 from rampline.operators.rules import FLAT_COLUMNS, Rules, current_rules, validate_documents
 from rampline.operators.runs import finished_runs, reference_pairs, run_points
-from rampline.parallel import concurrently
+from rampline.parallel import concurrently, materialize_all
 from rampline.plans.selection import Selection
 from rampline.scratch import materialize, output_folder
 from rampline.sources.inputs import read_table
@@ -65,6 +65,12 @@ def bind_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table.replace_runs(instances, runs).read()
 
 
+def run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the profiles that each run gets through its tags."""
+    runs = read_table(spark, data_dir, "test_runs").select("run_id", "tags")
+    return bindings.match_profiles(runs, read_rules(spark, data_dir).profiles).drop("tags")
+
+
 def applicable_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the checks that apply to each run through its tags and workload."""
     runs = read_table(spark, data_dir, "test_runs")
@@ -98,9 +104,12 @@ def evaluate_runs(
     chosen: Selection, pairs: DataFrame, panel_points: DataFrame, rules: Rules, out_dir: str
 ) -> DataFrame:
     """Replace the judged runs' requirement and comparison results, and then their verdicts."""
-    requirements = materialize(_requirements(chosen.needed, chosen.narrow(panel_points), rules))
+    spark = pairs.sparkSession
+    requirements, pairs = materialize_all(
+        _requirements(chosen.needed, chosen.narrow(panel_points), rules), pairs
+    )
     stored = concurrently(
-        pairs.sparkSession,
+        spark,
         lambda: chosen.store(
             requirements.select(*checks.REQUIREMENT_COLUMNS), f"{out_dir}/requirement_results"
         ),

@@ -50,6 +50,10 @@ def _rules_of_runs(kind: str) -> str:
                   WHERE p.profile = d.profile AND list_has_any(p.tags, r.tags))"""
 
 
+RUN_PROFILES = f"""
+SELECT DISTINCT run_id, profile FROM test_runs r, ({current("profile")}) p
+WHERE profile IS NOT NULL AND list_has_any(p.tags, r.tags)"""
+
 _APPLICABLE = f"""
 SELECT *, doc_id AS check_id, check_rule.label FROM ({_rules_of_runs("check")})
 WHERE {finds("workload", "(coalesce(check_rule.workload_regex, ''))")}"""

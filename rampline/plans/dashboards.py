@@ -2,11 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rampline.operators.requests import response_time_rollup
 from rampline.panels import agents, cluster, jvm, pools, spans
+from rampline.panels.catalog import Telemetry, run_panel_points
 from rampline.plans.metrics import read_samples
+from rampline.plans.requests import read_requests
 from rampline.scratch import materialize, output_folder
 from rampline.sources.inputs import read_table
-from rampline.sources.storage import DayTable
+from rampline.sources.storage import DayTable, RunTable
+
+
+def read_telemetry(spark: SparkSession, data_dir: str) -> Telemetry:
+    """Everything that the built-in panels draw on."""
+    requests = read_requests(spark, data_dir)
+    return Telemetry(
+        read_table(spark, data_dir, "test_runs"),
+        requests=requests,
+        rollup=response_time_rollup(requests),
+        samples=read_samples(spark, data_dir),
+        points=read_table(spark, data_dir, "agent_points"),
+    )
+
+
+def dashboard_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the points of every built-in panel per run, in the layout that checks work on."""
+    data = read_telemetry(spark, data_dir)
+    table = RunTable(spark, f"{output_folder(spark, out_dir)}/dashboard_points")
+    return table.replace_runs(run_panel_points(data), data.runs).read()
 
 
 def db_pool_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +41,11 @@ def db_pool_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pools.db_pool_timings(read_samples(spark, data_dir))
 
 
+def saturated_db_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the moments at which one instance used over 80% of its database connection pool."""
+    return pools.saturated_db_pools(read_samples(spark, data_dir))
+
+
 def http_pool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how full each HTTP client's connection pool is."""
     return pools.http_pool_usage(read_samples(spark, data_dir))

@@ -43,6 +43,12 @@ FROM ({instant(_named("hikaricp_connections_(acquire|usage|creation)_seconds_(su
 GROUP BY ALL
 HAVING coalesce(acquire_s, usage_s, creation_s, queries_per_s, timeouts_per_s) IS NOT NULL"""
 
+SATURATED_DB_POOLS = f"""
+SELECT {SERVICE}, label_set, tick_ts, used.value / nullif(size.value, 0) AS in_use
+FROM ({aligned(_named("hikaricp_connections_active"))}) used
+JOIN ({aligned(_named("hikaricp_connections_max"))}) size USING ({SERVICE}, label_set, tick_ts)
+WHERE in_use > 0.8"""
+
 _HTTP_POOL = "httpcomponents_httpclient_pool_(total_(connections|max|pending)|route_max_default)"
 HTTP_POOL_USAGE = f"""
 SELECT {SERVICE}, {label_columns("httpclient")}, tick_ts,

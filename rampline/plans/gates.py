@@ -34,9 +34,9 @@ def load_test_gate(
     """
     out_dir = output_folder(spark, out_dir)
     runs = read_table(spark, data_dir, "test_runs")
-    records = read_table(spark, data_dir, "load_requests")
     pairs = reference_pairs(runs)
     chosen = Selection.of(runs, pairs.select("run_id", "reference_run_id"), run_ids)
+    records = chosen.narrow(read_table(spark, data_dir, "load_requests"))
 
     rollup = rollup_table(spark, out_dir)
     concurrently(
@@ -68,7 +68,7 @@ def resource_gate(
     data = Telemetry(
         chosen.needed,
         samples=chosen.narrow(read_table(spark, data_dir, "metric_samples"), LOOKBACK),
-        points=chosen.narrow(read_table(spark, data_dir, "agent_points"), LOOKBACK),
+        points=chosen.narrow(read_table(spark, data_dir, "agent_points")),
     )
     points = _checked_points(data, RESOURCE_CHECKS)
     points = chosen.store_needed(points, f"{out_dir}/resource_points")

@@ -43,6 +43,11 @@ def trace_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_trees(_spans(spark, data_dir))
 
 
+def slow_trace_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the traces that ``search_traces`` finds: all of their spans, placed in their trees."""
+    return trace_trees(traces.get_traces(_spans(spark, data_dir), search_traces(spark, data_dir)))
+
+
 def trace_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each span to the log lines that mention its trace within an hour around it."""
     return traces.trace_logs(_spans(spark, data_dir), read_table(spark, data_dir, "log_entries"))

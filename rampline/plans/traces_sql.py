@@ -56,6 +56,9 @@ SELECT trace_id, span_id, top_span_id, depth, coalesce(orphaned, true) AS orphan
        epoch_us(start_ts) - min(epoch_us(start_ts)) OVER (PARTITION BY trace_id) AS offset_us
 FROM spans s LEFT JOIN below USING (trace_id, span_id)"""
 
+SLOW_TRACE_TREES = f"""
+SELECT * FROM ({TRACE_TREES}) WHERE trace_id IN (SELECT trace_id FROM ({LONGEST_TRACES}))"""
+
 TRACE_LOGS = f"""
 SELECT trace_id, span_id, ts AS log_ts, l.service AS log_service, line
 FROM (SELECT *, unnest(list_distinct(regexp_extract_all(line, '[0-9a-f]{{32,}}'))) AS trace_id

@@ -1,9 +1,11 @@
 """Input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rampline.session import apply_defaults
-from rampline.sources.schemas import BY_TABLE
+from rampline.sources.schemas import BY_TABLE, RAW_PAYLOADS, RULE_DOCUMENTS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,26 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; as a glob it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def read_payload_files(
+    spark: SparkSession, path: str, wire_format: str, **sender: str
+) -> DataFrame:
+    """Text files, such as a load generator's logs, as one raw payload each.
+
+    ``sender`` fills the columns system_under_test, test_environment, job and instance. A payload's
+    id follows from its path, so ingesting a folder again adds only its new files.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        F.col("_metadata.file_modification_time").alias("received_ts"),
+        F.lit(wire_format).alias("wire_format"),
+        F.col("value").alias("body"),
+        *[F.lit(value).alias(name) for name, value in sender.items()],
+    )
+    return files.to(StructType.fromDDL(RAW_PAYLOADS))
+
+
+def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rule documents from JSON files that each hold an array of them. A broken file is an error."""
+    return spark.read.json(path, schema=RULE_DOCUMENTS, multiLine=True, mode="FAILFAST")

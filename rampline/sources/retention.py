@@ -47,8 +47,8 @@ class TelemetryStore:
         }
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store the given tables, replacing the days that they cover."""
-        loads = [partial(self._tables[name].replace_days, rows) for name, rows in tables.items()]
+        """Add the rows of the given tables."""
+        loads = [partial(self._tables[name].append, rows) for name, rows in tables.items()]
         concurrently(self.spark, *loads)
 
     def read(self, name: str) -> DataFrame:

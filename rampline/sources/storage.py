@@ -14,6 +14,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from rampline.functions.times import utc_day
 from rampline.scratch import hadoop_path, materialize
 
+# More slots than a table has days, so that Spark can combine and split them into even tasks.
+_DAY_SLOTS = 256
+
 
 def day_of(instant: datetime) -> date:
     """The UTC date of an instant, which names its partition."""
@@ -83,7 +86,8 @@ class _PartitionedTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        return rows.hint("rebalance", "day").sortWithinPartitions("day", *self._order)
+        rebalanced = rows.hint("rebalance", _DAY_SLOTS, "day")
+        return rebalanced.sortWithinPartitions("day", *self._order)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -147,6 +151,11 @@ class DayTable(_PartitionedTable):
         self._rewrite(edges.where(~inside).unionByName(fresh), days)
         return self
 
+    def append(self, rows: DataFrame) -> "DayTable":
+        """Add rows without a shuffle, for input that is roughly in order of time already."""
+        self._save(self._dated(rows), "append")
+        return self
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> "DayTable":
         """Add the rows whose ``keys`` are not stored yet; this also completes a broken-off load."""
         fresh = self._dated(rows)

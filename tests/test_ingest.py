@@ -9,6 +9,8 @@ import pytest
 from rampline.plans import ingest
 from rampline.sources.formats import graphite
 from rampline.sources.ingest import WIRE_FORMATS
+from rampline.sources.ingest import ingest as ingest_payloads
+from rampline.sources.inputs import read_payload_files, read_rule_files
 from tests.support.plain_json import literal, load, member, rendered, scalar, string
 from tests.support.tables import (
     assert_same_bag,
@@ -338,3 +340,22 @@ def test_further_graphite_templates(spark):
     payloads = frame(spark, "raw_payloads", [payload("graphite", "k6.home.p95 7 1")])
     points = graphite.parse(payloads, [graphite.Template("k6", "k6.request.field")])
     assert rows(points, "measurement", "request", "field", "value") == [("k6", "home", "p95", 7.0)]
+
+
+def test_log_files_are_ingested_once_each(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "logs" / f"{name}.log").write_text(f"RUN\tx\nREQUEST\t\t{name}\t5\t9\tOK\t\n")
+        payloads = read_payload_files(spark, f"{tmp_path}/logs", "request_log", test_environment="acc")
+        table = ingest_payloads(payloads, "request_log", f"{tmp_path}/out")
+    assert rows(table.read(), *SCOPE, "request_name", "duration_ms") == [
+        ("", "acc", "first", 4),
+        ("", "acc", "second", 4),
+    ]
+
+
+def test_rule_documents_are_read_from_json_files(spark, tmp_path):
+    check = '{"evaluate": "max", "requirement": {"op": "lt", "threshold": 5}}'
+    (tmp_path / "rules.json").write_text(f'[\n{{"doc_no": 1, "check_rule": {check}}}\n]')
+    documents = read_rule_files(spark, str(tmp_path))
+    assert rows(documents, "doc_no", "check_rule.requirement.threshold") == [(1, 5.0)]
