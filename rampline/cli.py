@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rampline.jobs import BATCH_JOBS, STREAM_JOBS
 from rampline.session import build_session
 
-# Apart from the codes of a crash (1) and of wrong arguments (2), so that a build can tell them apart.
+# A build can tell this from a crash (1) and from wrong arguments (2).
 GATE_FAILED = 3
 
 # The rows of a job's result that should stop a build.

@@ -53,8 +53,9 @@ def merge_labels(base: Column | str, overrides: Column | str) -> Column:
 
 def labels_from_pairs(pairs: Column) -> Column:
     """A map from an array of (key, value) structs in which the last of a repeated key wins."""
+    backwards = F.reverse(pairs.key)
     last = F.filter(
-        pairs, lambda pair, at: F.array_position(F.reverse(pairs.key), pair.key) == F.size(pairs) - at
+        pairs, lambda pair, at: F.array_position(backwards, pair.key) == F.size(pairs) - at
     )
     unique = F.size(F.array_distinct(pairs.key)) == F.size(pairs)
     return F.map_from_entries(F.when(unique, pairs).otherwise(last))

@@ -36,7 +36,7 @@ def checked_panels(panel_points: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def reduce_panels(points: DataFrame) -> DataFrame:
-    """Per run and series, count, mean and maximum of the ``whole`` run and of its ``steady`` part."""
+    """Per run and series: count, mean and peak of the ``whole`` run and its ``steady`` part."""
 
     def reduced(value):
         return F.struct(*named(n=F.count(value), mean=bounded_mean(value), peak=F.max(value)))

@@ -107,7 +107,8 @@ class Series:
         size = micros(HOUR) * -(-_WINDOWS_PER_BLOCK * window // HOUR)
         own_block = f"hour - pmod(hour, {size}L)"
         reach = f"{own_block} + {size - micros(window)}L"
-        overhang = f"if(array_max(samples.at) > {reach}, filter(samples, s -> s.at > {reach}), NULL)"
+        late_samples = f"filter(samples, s -> s.at > {reach})"
+        overhang = f"if(array_max(samples.at) > {reach}, {late_samples}, NULL)"
         pieces = self._named(self.pieces, "hour", "samples")
         if self.dense is not None:
             pieces = stack(pieces, self._thinned(cell))

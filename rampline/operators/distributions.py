@@ -114,7 +114,7 @@ class Distributions:
         return Distributions(self.keys, packed, counted, (size,))
 
     def at_ranks(self, **ranks: str) -> DataFrame:
-        """Per group: ``MOMENTS``, the tallies, and the value at each of ``ranks`` (SQL in ``n``)."""
+        """Per group: ``MOMENTS``, the tallies, and the values at ``ranks`` (SQL in ``n``)."""
         columns = [*self.keys, *MOMENTS, *self.tallies, *ranks]
         summaries = self._summarize_packed(ranks).select(*columns)
         if self.counted is None:

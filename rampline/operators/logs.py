@@ -47,8 +47,9 @@ def at_ticks(logs: DataFrame, window: timedelta = MINUTE, step: timedelta = TICK
     """Each line once per ``tick_ts`` t with t - window < ts <= t."""
     at, width, stride = "unix_micros(ts)", f"{micros(window)}L", f"{micros(step)}L"
     first = f"{at} + pmod(-{at}, {stride})"
+    ticks = f"sequence({first}, {first} + {width} - 1, {stride})"
     return (
-        logs.selectExpr("*", f"explode(sequence({first}, {first} + {width} - 1, {stride})) AS _tick")
+        logs.selectExpr("*", f"explode({ticks}) AS _tick")
         .where(f"_tick < {at} + {width}")
         .withColumn("tick_ts", F.timestamp_micros("_tick"))
         .drop("_tick")
@@ -106,11 +107,15 @@ def extract_json_fields(logs: DataFrame, names: Sequence[str] | None = None) ->
     Nested keys are joined by '_'; arrays and nulls are skipped. The map is sorted by name, and of
     two fields that end up with one name it keeps the greater text.
     """
-    scalars = F.filter(_leaves(F.col("_document"), F.col("line")), lambda leaf: is_scalar(leaf.value))
+    scalars = F.filter(
+        _leaves(F.col("_document"), F.col("line")), lambda leaf: is_scalar(leaf.value)
+    )
     pairs = F.transform(scalars, lambda leaf: _pair(sanitize_name(leaf.key), leaf.value))
     if names is not None:
         pairs = F.filter(pairs, lambda pair: pair.key.isin(*names))
-    labelled = F.transform(pairs, lambda pair: _pair(_as_new_label(pair.key), scalar_of(pair.value)))
+    labelled = F.transform(
+        pairs, lambda pair: _pair(_as_new_label(pair.key), scalar_of(pair.value))
+    )
     rows = computed_once(logs, _document=parse_json("line"))
     rows = computed_once(rows, _pairs=F.coalesce(F.sort_array(labelled), F.array()))
     return rows.select(

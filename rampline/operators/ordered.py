@@ -54,13 +54,13 @@ def over_earlier_rows(
     blocked = rows.withColumn("_place", place)
     carried = blocked.groupBy("_place").agg(
         *[
-            running.aggregate(running.aggregate(running.value)).over(across).alias(f"_{name}")
-            for name, running in aggregates.items()
+            aggregate(aggregate(value)).over(across).alias(f"_{name}")
+            for name, (value, aggregate, _) in aggregates.items()
         ]
     )
     results = [
-        running.combine(running.aggregate(running.value).over(within), F.col(f"_{name}")).alias(name)
-        for name, running in aggregates.items()
+        combine(aggregate(value).over(within), F.col(f"_{name}")).alias(name)
+        for name, (value, aggregate, combine) in aggregates.items()
     ]
     return blocked.join(carried, "_place", "left").select(*rows.columns, *results)
 

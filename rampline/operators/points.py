@@ -92,7 +92,9 @@ def per_bucket(
     return rows.groupBy(*by, floor_time("ts", every).alias("bucket_ts")).agg(*named(**aggregates))
 
 
-def fill_empty_buckets(buckets: DataFrame, by: Sequence[str], every: timedelta = BUCKET) -> DataFrame:
+def fill_empty_buckets(
+    buckets: DataFrame, by: Sequence[str], every: timedelta = BUCKET
+) -> DataFrame:
     """Add a row of nulls for each bucket missing between a group's first and last.
 
     A group has one row per bucket, so its size follows from the period, not from the data volume.

@@ -1,4 +1,4 @@
-"""Sampled call stacks: where a run spent its time or memory, and what changed since the baseline."""
+"""Sampled call stacks: where a run spent time or memory, and what changed since its baseline."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -62,7 +62,7 @@ def _ranges(
     lo = _samples_until(f"t - {micros(window)}L", micros(cell))
     hi = _samples_until("t", micros(cell))
 
-    # Lambdas are interpreted, and would copy the chunk for every tick if they came after the explode.
+    # After the explode, a lambda would end code generation and copy the chunk for every tick.
     for name, per_step in amounts.items():
         inside = f"slice({name}_steps, {lo} + 2, greatest({hi} - {lo} - 1, 0))"
         per_tick = f"transform(ticks, t -> aggregate({inside}, 0D, (sum, amount) -> sum + amount))"

@@ -115,7 +115,8 @@ def response_time_rollup(
     Each of ``tallies`` adds a count of the requests that meet its condition.
     """
     bucketed = in_buckets(requests, every)
-    return summarize_durations(Distributions.of(bucketed, ROLLUP_KEY, "duration_ms", tallies=tallies))
+    durations = Distributions.of(bucketed, ROLLUP_KEY, "duration_ms", tallies=tallies)
+    return summarize_durations(durations)
 
 
 def throughput_counts(bucketed: DataFrame, *also_by: Column | str, **extra: Column) -> DataFrame:

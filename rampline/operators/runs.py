@@ -85,7 +85,7 @@ def reference_runs(runs: DataFrame) -> DataFrame:
 
 
 def reference_pairs(runs: DataFrame) -> DataFrame:
-    """Two rows per finished run: ``against`` 'previous' and 'baseline', and ``reference_run_id``."""
+    """Each finished run's ``reference_run_id``, once ``against`` 'previous', once 'baseline'."""
     return reference_runs(runs).selectExpr(
         "run_id",
         "stack(2, 'previous', previous_run_id, 'baseline', baseline_run_id)"
@@ -94,7 +94,7 @@ def reference_pairs(runs: DataFrame) -> DataFrame:
 
 
 def control_groups(runs: DataFrame, size: int = 3) -> DataFrame:
-    """Per run, the latest ``size`` earlier baseline runs of its history, the latest as recency 1."""
+    """Per run, the latest ``size`` earlier baselines of its history, the latest with recency 1."""
     numbered = _over_history(runs, baselines_before=total(F.col("is_baseline").cast("int")))
     baselines = numbered.where("is_baseline").selectExpr(
         *HISTORY, "baselines_before + 1 AS baseline_no", "run_id AS control_run_id"
@@ -113,7 +113,9 @@ def config_changes(run_config: DataFrame, runs: DataFrame) -> DataFrame:
     item = ["tag_set", "config_key"]
     tag_set = or_empty(F.array_join(F.sort_array(F.array_distinct("tags")), ","))
     settings = run_config.select(
-        F.col("run_id").alias("source_run_id"), tag_set.alias("tag_set"), "config_key", "config_value"
+        F.col("run_id").alias(
+            "source_run_id"
+        ), tag_set.alias("tag_set"), "config_key", "config_value"
     )
     sides = (
         reference_runs(runs)

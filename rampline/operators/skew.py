@@ -28,4 +28,5 @@ def split_oversized(
     if oversized.isEmpty():
         return rows, None
     oversized, is_listed = materialize(oversized), group == F.col("_group")
-    return rows.join(oversized, is_listed, "left_anti"), rows.join(oversized, is_listed, "left_semi")
+    ordinary = rows.join(oversized, is_listed, "left_anti")
+    return ordinary, rows.join(oversized, is_listed, "left_semi")

@@ -15,7 +15,7 @@ from rampline.scratch import materialize
 
 
 def trace_trees(spans: DataFrame, max_spans_in_row: int = 2048) -> DataFrame:
-    """Each span with the top it descends from, its depth, children and offset from the trace's start.
+    """Each span with its top, its depth, its children and its offset from the trace's start.
 
     A top is a span without a parent in its trace. A span is ``orphaned`` unless its top is a true
     root; one on or below a loop has neither top nor depth.

@@ -23,7 +23,9 @@ CALLS_METRIC = "traces_spanmetrics_calls_total"
 LATENCY_METRIC = "traces_spanmetrics_latency_bucket"
 
 # Upper bounds of the latency histogram in seconds, as written in the label "le".
-LATENCY_BOUNDS = tuple("0.002 0.004 0.008 0.016 0.032 0.064 0.128 0.256 0.512 1.02 2.05 4.1".split())
+LATENCY_BOUNDS = tuple(
+    "0.002 0.004 0.008 0.016 0.032 0.064 0.128 0.256 0.512 1.02 2.05 4.1".split()
+)
 
 _TRACE_ID = "(?<![0-9a-f])[0-9a-f]{32}(?![0-9a-f])"
 
@@ -175,7 +177,7 @@ def span_counters(
 
 
 def counters_as_samples(counters: DataFrame, bounds: Sequence[str] = LATENCY_BOUNDS) -> DataFrame:
-    """Counters per series and ``ts`` in the layout of scraped samples, which the span panels read."""
+    """Counters per series and ``ts`` in the layout of scraped samples, for the span panels."""
     samples = f"""stack(2, '{LATENCY_METRIC}', le, bucket_count,
                            '{CALLS_METRIC}', NULL, if(le = '+Inf', calls_total, NULL))
                   AS (metric, bound, value)"""

@@ -31,7 +31,7 @@ class Telemetry:
 
 
 class Panel(NamedTuple):
-    """A panel charts the column ``value`` of its source's rows that meet the condition ``where``."""
+    """A panel charts the column ``value`` of its source's rows for which ``where`` holds."""
 
     panel_id: int
     value: str
@@ -266,7 +266,9 @@ CATALOG = (
             Panel(7, "value", "bytes", "measurement = 'jfr_heap'"),
             Panel(6, "value", "count", "measurement = 'jfr_threads'"),
             Panel(32, "value", "ms", "measurement = 'jfr_container' AND series ILIKE '%throttle%'"),
-            Panel(34, "value", "bytes", "measurement = 'jfr_container' AND series ILIKE '%memory%'"),
+            Panel(
+                34, "value", "bytes", "measurement = 'jfr_container' AND series ILIKE '%memory%'"
+            ),
         ],
     ),
     PanelSource(
@@ -299,7 +301,9 @@ def only_panels(
     """The part of ``catalog`` that is needed for the ``wanted`` (dashboard, panel id) pairs."""
     pairs = set(wanted)
     narrowed = [
-        replace(source, panels=[p for p in source.panels if (source.dashboard, p.panel_id) in pairs])
+        replace(
+            source, panels=[p for p in source.panels if (source.dashboard, p.panel_id) in pairs]
+        )
         for source in catalog
     ]
     return [source for source in narrowed if source.panels]

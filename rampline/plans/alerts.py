@@ -28,7 +28,9 @@ def alerts_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.drop(*SCOPE, "peak_value", "severity")
 
 
-def alert_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def alert_notifications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group firing alerts by name, throttle repeats, and add the notices due to an outbox.
 
     Writes ``alert_episodes``, then ``outbox_members``, and last ``outbox``, so that whatever sends

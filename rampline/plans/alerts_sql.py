@@ -43,8 +43,8 @@ WITH ticks AS (
 SELECT alert_name, tick_ts, tick_ts + INTERVAL 1 SECOND AS notify_ts,
        CASE WHEN lag(tick_ts) OVER w IS DISTINCT FROM tick_ts - INTERVAL 15 SECOND THEN 'start'
             WHEN new_members > 0 THEN 'new_member'
-            WHEN (epoch(tick_ts) - epoch(max(if(new_members > 0, tick_ts, NULL)) OVER w)) % 10800 = 0
-            THEN 'repeat' END AS reason,
+            WHEN (epoch(tick_ts) - epoch(max(if(new_members > 0, tick_ts, NULL)) OVER w))
+                 % 10800 = 0 THEN 'repeat' END AS reason,
        members, new_members
 FROM ticks WINDOW w AS (PARTITION BY alert_name ORDER BY tick_ts) QUALIFY reason IS NOT NULL"""
 
@@ -61,8 +61,10 @@ tests AS (
           UNION ALL
           SELECT 'throttling', {_TARGET}, tick_ts, ratio_1m, 0.5
           FROM ({CPU_THROTTLING}) WHERE epoch(tick_ts) % 60 = 0 AND ratio_1m IS NOT NULL
-          UNION ALL SELECT 'restart', {_TARGET}, tick_ts, delta, 0 FROM restarts
-          UNION ALL SELECT 'restart', {_TARGET}, tick_ts + INTERVAL 10 SECOND, NULL, 0 FROM restarts)
+          UNION ALL
+          SELECT 'restart', {_TARGET}, tick_ts, delta, 0 FROM restarts
+          UNION ALL
+          SELECT 'restart', {_TARGET}, tick_ts + INTERVAL 10 SECOND, NULL, 0 FROM restarts)
     GROUP BY ALL),
 states AS (
     SELECT *, CASE WHEN NOT breached THEN 'ok'

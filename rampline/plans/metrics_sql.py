@@ -79,7 +79,8 @@ def instant(condition: str) -> str:
     FROM ({_ranges(condition, 120, 15)})"""
 
 
-STORED_SAMPLES = f"SELECT * EXCLUDE (labels), timezone('UTC', ts)::date AS day FROM ({cleaned('true')})"
+STORED_SAMPLES = f"""
+SELECT * EXCLUDE (labels), timezone('UTC', ts)::date AS day FROM ({cleaned("true")})"""
 GRID_VALUES = f"SELECT * EXCLUDE (labels) FROM ({aligned('true')})"
 COUNTER_RATES = f"SELECT * EXCLUDE (labels) FROM ({rates(IS_COUNTER)})"
 INSTANT_RATES = f"SELECT * EXCLUDE (labels) FROM ({instant(IS_COUNTER)})"

@@ -50,7 +50,8 @@ documents AS (
                    WHEN coalesce({_HISTORY}) IS NOT NULL THEN 4 ELSE 5 END AS rank,
            ['series', 'panel', 'dashboard', 'scope', 'default'][rank] AS level
     FROM (SELECT doc_no, dashboard, panel_id, compare.* FROM ({current("compare")})
-          UNION ALL BY NAME SELECT doc_no, dashboard, panel_id, abs_threshold, ignored FROM classes)),
+          UNION ALL BY NAME
+          SELECT doc_no, dashboard, panel_id, abs_threshold, ignored FROM classes)),
 classified AS (
     SELECT DISTINCT {_HISTORY}, {_SERIES}, metric_class, higher_is_better, min_mean_diff
     FROM ({_STEADY_POINTS}) LEFT JOIN classes USING (dashboard, panel_id))
@@ -111,7 +112,8 @@ FROM (SELECT run_id, coalesce(size, 0) AS control_runs,
              count(*) FILTER (label = 'incomparable') AS incomparable,
              count(*) FILTER (label = 'ignored') AS ignored
       FROM ({FINISHED_RUNS})
-      LEFT JOIN (SELECT run_id, count(*) AS size FROM ({CONTROL_GROUPS}) GROUP BY ALL) USING (run_id)
+      LEFT JOIN (SELECT run_id, count(*) AS size FROM ({CONTROL_GROUPS}) GROUP BY ALL)
+           USING (run_id)
       LEFT JOIN ({LABELLED_RESULTS}) USING (run_id)
       GROUP BY ALL)"""
 

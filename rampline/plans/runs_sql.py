@@ -68,7 +68,8 @@ SELECT *, CASE WHEN baseline_weight = 0 THEN 'new' WHEN self_weight = 0 THEN 'go
 FROM (SELECT run_id, service, profile_type, frame, baseline_run_id,
              coalesce(now.self_weight, 0) AS self_weight,
              coalesce(was.self_weight, 0) AS baseline_weight,
-             coalesce(now.self_share, 0) AS self_share, coalesce(was.self_share, 0) AS baseline_share
+             coalesce(now.self_share, 0) AS self_share,
+             coalesce(was.self_share, 0) AS baseline_share
       FROM (FROM pairs JOIN spots ON owner = run_id) now
       FULL JOIN (FROM pairs JOIN spots ON owner = baseline_run_id) was
       USING (run_id, baseline_run_id, service, profile_type, frame))

@@ -16,7 +16,7 @@ def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def span_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Derive call counters and latency histograms from spans, and store them as ``span_samples``."""
+    """Derive call counters and latency histograms from spans, stored as ``span_samples``."""
     counters = materialize(traces.span_counters(_spans(spark, data_dir)))
     table = DayTable(spark, f"{output_folder(spark, out_dir)}/span_samples", order=["service"])
     table.replace_days(counters.withColumnRenamed("tick_ts", "ts"), traces.counters_as_samples)

@@ -64,7 +64,8 @@ SELECT trace_id, span_id, ts AS log_ts, l.service AS log_service, line
 FROM (SELECT *, unnest(list_distinct(regexp_extract_all(line, '[0-9a-f]{{32,}}'))) AS trace_id
       FROM log_entries) l
 JOIN ({_SPANS}) USING (trace_id)
-WHERE length(trace_id) = 32 AND ts BETWEEN start_ts - INTERVAL 1 HOUR AND end_ts + INTERVAL 1 HOUR"""
+WHERE length(trace_id) = 32
+  AND ts BETWEEN start_ts - INTERVAL 1 HOUR AND end_ts + INTERVAL 1 HOUR"""
 
 SERVICE_GRAPH = f"""
 WITH spans AS ({_SPANS})

@@ -56,7 +56,9 @@ def parse(payloads: DataFrame) -> DataFrame:
         return F.when(is_unique, F.map_from_arrays(names, values))
 
     rows = computed_once(
-        rows, tags=unique_map("tag_names", "tag_values"), fields=unique_map("field_names", "numbers")
+        rows, tags=unique_map("tag_names", "tag_values"), fields=unique_map(
+            "field_names", "numbers"
+        )
     )
     point = named(
         **{name: or_empty(F.coalesce(F.col("tags")[name], name)) for name in SCOPE},

@@ -5,7 +5,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.functions.json_text import ARRAY, literal_of, object_of, scalar_of, source_of, string_of
+from rampline.functions.json_text import (
+    ARRAY,
+    literal_of,
+    object_of,
+    scalar_of,
+    source_of,
+    string_of,
+)
 from rampline.operators.frames import computed_once, named
 from rampline.sources.formats.common import BAD_BODY, if_matches, json_bodies, numbered
 

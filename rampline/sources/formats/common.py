@@ -25,7 +25,7 @@ def body_lines(payloads: DataFrame, comment: str | None = None) -> DataFrame:
 
 
 def line_parts(lines: DataFrame, pattern: str, *names: str) -> DataFrame:
-    """Match each line against ``pattern`` and add its groups as ``names``; null if it does not fit."""
+    """Add the groups of ``pattern`` as ``names``; they are null unless the whole line matches."""
     # A line has no line feed, so one can separate the groups and a single match yields them all.
     groups = "".join(f"\n${number}" for number in range(1, len(names) + 1))
     parts = F.split(F.regexp_replace("raw", rf"(?s)\A{pattern}\z", groups), "\n")
@@ -40,9 +40,8 @@ def json_bodies(payloads: DataFrame, shape: str, member: str | None = None) -> D
     """
     document = parse_json("body", shape)
     rows = computed_once(payloads, document=document[member] if member else document)
-    return rows.withColumn("bad_body", F.expr("if(document IS NULL, coalesce(body, ''), NULL)")).drop(
-        "body"
-    )
+    bad_body = F.expr("if(document IS NULL, coalesce(body, ''), NULL)")
+    return rows.withColumn("bad_body", bad_body).drop("body")
 
 
 def if_matches(text: Column, pattern: str) -> Column:

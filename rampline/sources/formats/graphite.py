@@ -15,7 +15,7 @@ PATH_COLUMNS = (*SCOPE, "simulation", "request", "status", "scenario", "field")
 
 
 class Template(NamedTuple):
-    """A part of ``path`` that is one of ``PATH_COLUMNS`` fills that column; any other must match."""
+    """A part of ``path`` that is in ``PATH_COLUMNS`` fills that column; any other must match."""
 
     measurement: str
     path: str
@@ -24,7 +24,8 @@ class Template(NamedTuple):
 # The paths that the load generator reports under, the most specific first.
 TEMPLATES = (
     Template(
-        "gatling2_users", "gatling2.system_under_test.test_environment.simulation.users.request.field"
+        "gatling2_users",
+        "gatling2.system_under_test.test_environment.simulation.users.request.field",
     ),
     Template(
         "gatling2", "gatling2.system_under_test.test_environment.simulation.request.status.field"
@@ -52,7 +53,7 @@ def _read_with(template: Template) -> Column:
 
 
 def parse(payloads: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """One point per line, read with the first template that fits, or else named by its whole path."""
+    """One point per line, read with the first template that fits, or else named by its path."""
     pattern = f"([^ ]++) ({NUMBER}) ([0-9]{{1,10}})"
     lines = line_parts(body_lines(payloads), pattern, "path", "number", "epoch_s")
     rows = computed_once(lines, parts=F.split("path", r"\."), value=F.col("number").cast("double"))

@@ -16,7 +16,8 @@ _SHAPE = f"struct<streams array<struct<stream {OBJECT}, values array<string>>>>"
 
 def parse(payloads: DataFrame) -> DataFrame:
     """One log row per entry. Scope and service move from the labels to columns of their own."""
-    streams = numbered(json_bodies(payloads, _SHAPE, "streams"), F.col("document"), "stream_no", "s")
+    bodies = json_bodies(payloads, _SHAPE, "streams")
+    streams = numbered(bodies, F.col("document"), "stream_no", "s")
     texts = F.transform_values("s.stream", lambda _, node: scalar_of(node))
     streams = computed_once(streams, labels=F.coalesce(present_labels(texts), F.create_map()))
     entries = numbered(streams, F.col("s.values"), "entry_no", "entry").where(

@@ -15,9 +15,11 @@ def parse(payloads: DataFrame) -> DataFrame:
     """The requests of each log, stamped with the sender's scope. Other records are skipped."""
     lines = body_lines(payloads).where(F.substring_index("raw", "\t", 1) == "REQUEST")
     cell = {name: F.get("cells", at) for at, name in enumerate(_CELLS)}
-    rows = computed_once(lines, cells=F.split("raw", "\t")).withColumns(
-        {f"{edge}_ms": if_matches(cell[edge], "[0-9]{1,13}").cast("long") for edge in ("start", "end")}
-    )
+    times = {
+        f"{edge}_ms": if_matches(cell[edge], "[0-9]{1,13}").cast("long")
+        for edge in ("start", "end")
+    }
+    rows = computed_once(computed_once(lines, cells=F.split("raw", "\t")), **times)
     duration = F.col("end_ms") - F.col("start_ms")
     reason = (
         F.when(F.size("cells") != len(_CELLS), "not seven cells")

@@ -31,7 +31,7 @@ def _unescape(text: Column) -> Column:
 
 
 def parse(payloads: DataFrame) -> DataFrame:
-    """The samples of each page. The target's job and instance are added unless a line has its own."""
+    """The samples of each page, with the target's job and instance unless a line has its own."""
     lines = line_parts(body_lines(payloads, "#"), _LINE, "metric", "pairs", "number", "epoch_ms")
     rows = computed_once(
         lines,
@@ -49,6 +49,8 @@ def parse(payloads: DataFrame) -> DataFrame:
         labels=without_labels(merge_labels(target, "scraped"), ["service"]),
         ts=F.coalesce(F.timestamp_millis(F.col("epoch_ms").try_cast("long")), "received_ts"),
         value=finite_or_null(F.col("number").try_cast("double")),
-        reason=F.when(F.col("metric").isNull(), "malformed line").when(~is_unique, "repeated label"),
+        reason=F.when(F.col("metric").isNull(), "malformed line").when(
+            ~is_unique, "repeated label"
+        ),
     )
     return rows.select("payload_id", "line_no", *filled(*SCOPE), *sample, "received_ts", "raw")

@@ -175,7 +175,7 @@ class DayTable(_PartitionedTable):
         return self
 
     def merge_fields(self, rows: DataFrame, keys: Sequence[str]) -> "DayTable":
-        """Upsert field by field: a column that ``rows`` lack or leave null keeps its stored value."""
+        """Upsert field by field: a column that ``rows`` lack or leave null keeps its value."""
         if self._schema is None and not self.is_new():
             self._schema = self.read().schema
         rows = rows.to(self._schema) if self._schema else rows
@@ -206,7 +206,7 @@ class RunTable(_PartitionedTable):
         return self._read_days([day_of(start_ts)]).where(F.col("run_id") == run_id).drop("day")
 
     def replace_runs(self, rows: DataFrame, runs: DataFrame) -> "RunTable":
-        """Make ``rows`` all that is stored for ``runs``; rows of other runs are neither added nor lost.
+        """Make ``rows`` all that is stored for ``runs``; other runs neither gain nor lose rows.
 
         A run that has no rows any more loses its old ones, also if its start moved to another day.
         """

@@ -90,7 +90,8 @@ class AlertStates(_LiveAlerts):
     rules = alert_rules.CONTAINER_RULES
     _TARGET = ", ".join(f"{name} string" for name in alert_rules.TARGET)
     output_name = "changes"
-    output_schema = f"{_TARGET}, tick_ts timestamp, old_state string, new_state string, value double"
+    output_schema = f"""
+        {_TARGET}, tick_ts timestamp, old_state string, new_state string, value double"""
     state_schema = f"{_TARGET}, tick_ts timestamp, hold_us bigint"
 
     def settle(

@@ -48,7 +48,8 @@ class ResponseRollup(_ClosingBuckets):
         return BatchLog(self.spark, f"{self.folder}/rollup", _ROLLUP)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.open_requests(rows).groupBy(*ops.ROLLUP_KEY, "deadline_ts", "duration_ms").count()
+        key = [*ops.ROLLUP_KEY, "deadline_ts", "duration_ms"]
+        return self.open_requests(rows).groupBy(*key).count()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         closed = materialize(batch)

@@ -59,7 +59,8 @@ class CarryOver(_BatchTable):
 
     def take_over(self, batch_id: int) -> DataFrame:
         """The rows that the batch before ``batch_id`` left; none for the first."""
-        rows = self.spark.read.schema(f"{self.schema}, batch_id bigint, slot int").parquet(self.path)
+        schema = f"{self.schema}, batch_id bigint, slot int"
+        rows = self.spark.read.schema(schema).parquet(self.path)
         previous = (F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") == batch_id - 1)
         return rows.where(previous if batch_id else F.lit(False)).select(*self.columns)
 

@@ -71,12 +71,24 @@ _FAMILIES = [
         1e9,
     ),
     (["container_cpu_usage_seconds_total", "container_memory_working_set_bytes"], _CONTAINER, 30),
-    (["container_cpu_cfs_periods_total", "container_cpu_cfs_throttled_periods_total"], _CONTAINER, 9),
+    (
+        ["container_cpu_cfs_periods_total", "container_cpu_cfs_throttled_periods_total"],
+        _CONTAINER,
+        9,
+    ),
     (["kube_pod_container_status_restarts_total"], _CONTAINER, 1),
-    (["kube_pod_container_resource_limits"], {**_CONTAINER, "resource": ["cpu", "cpu", "memory"]}, 1),
+    (
+        ["kube_pod_container_resource_limits"],
+        {**_CONTAINER, "resource": ["cpu", "cpu", "memory"]},
+        1,
+    ),
     (["node_cpu_seconds_total"], {"mode": ["idle", "idle", "user"], "cpu": ["0", "1"]}, 9),
     (["executor_queued_tasks"], {"name": ["a", "b"]}, 110),
-    (["traces_spanmetrics_calls_total"], {"span_name": ["get", None], "request_name": ["a", "b"]}, 9),
+    (
+        ["traces_spanmetrics_calls_total"],
+        {"span_name": ["get", None], "request_name": ["a", "b"]},
+        9,
+    ),
 ]
 
 _LOG_LINES = [
@@ -162,7 +174,13 @@ _JSON_FORMATS = {
         ]
     },
     "zipkin": [
-        {"traceId": _HEX, "id": _HEX, "parentId": "", "timestamp": 1743984000000000, "duration": 1.5},
+        {
+            "traceId": _HEX,
+            "id": _HEX,
+            "parentId": "",
+            "timestamp": 1743984000000000,
+            "duration": 1.5,
+        },
         {"traceId": _HEX, "id": _HEX, "timestamp": "1743984000000000"},
         7,
         {
@@ -179,11 +197,17 @@ _JSON_FORMATS = {
     "otlp": {
         "resourceSpans": [
             {
-                "resource": {"attributes": [{"key": "service.name", "value": {"stringValue": "w"}}]},
+                "resource": {
+                    "attributes": [{"key": "service.name", "value": {"stringValue": "w"}}],
+                },
                 "scopeSpans": [{"spans": [_OTLP_SPAN, {"spanId": _HEX}]}, {}],
             },
             {},
-            {"scopeSpans": [{"spans": [{**_OTLP_SPAN, "endTimeUnixNano": "5", "attributes": None}]}]},
+            {
+                "scopeSpans": [
+                    {"spans": [{**_OTLP_SPAN, "endTimeUnixNano": "5", "attributes": None}]},
+                ],
+            },
         ]
     },
     "check_feed": [
@@ -267,7 +291,9 @@ class _Maker(random.Random):
         limit = {"op": "gt", "threshold": 4.0}
         documents = [
             check("any-workload", evaluate="max", requirement=limit, no_data_value=float("nan")),
-            check("filtered", evaluate="avg", series_regex="^h", requirement=limit, no_data_value=4),
+            check(
+                "filtered", evaluate="avg", series_regex="^h", requirement=limit, no_data_value=4
+            ),
             check("rise-only", evaluate="max", comparison={"op": "pst", "allowed": 1.0}),
             check("rise-only", evaluate="max", comparison={"op": "pst", "allowed": float("inf")}),
             check("empty", evaluate="max"),
@@ -313,7 +339,9 @@ class _Maker(random.Random):
             )
         return self.with_repeats(rows)
 
-    def series(self, metric: str, owner: dict, labels: dict, size: float, times: list) -> list[dict]:
+    def series(
+        self, metric: str, owner: dict, labels: dict, size: float, times: list
+    ) -> list[dict]:
         is_counter, value, rows = metric.endswith(("_total", "_count", "_sum", "_bucket")), 0.0, []
         for time in times:
             step = self.choice([0, self.random() * size, self.random() * size])
@@ -418,7 +446,9 @@ class _Maker(random.Random):
                         "service": self.choice(["web", "web", "api", None]),
                         "span_name": self.choice(["get", None]),
                         "start_ts": at(start + self.choice([0, 0, -1, 2])),
-                        "duration_us": self.choice([None, -5, 0, 2000, 100_000, 4_100_000, 5_000_000]),
+                        "duration_us": self.choice(
+                            [None, -5, 0, 2000, 100_000, 4_100_000, 5_000_000]
+                        ),
                         "arrival_ts": at(arrival),
                         "attributes": self.choice([marks] * 8 + [None]),
                     }

@@ -17,7 +17,9 @@ def _refuse(text: str):
 def load(text: str | None, kind: type):
     """The parsed text if it is exactly one JSON value of that kind, else None."""
     try:
-        value = json.loads(text or "", parse_int=Literal, parse_float=Literal, parse_constant=_refuse)
+        value = json.loads(
+            text or "", parse_int=Literal, parse_float=Literal, parse_constant=_refuse
+        )
     except ValueError:
         return None
     return value if isinstance(value, kind) else None

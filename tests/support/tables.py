@@ -75,7 +75,9 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_bag(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows equally often, and at least one."""
-    got, wanted = (Counter(tuple(map(_hashable, row)) for row in side) for side in (actual, expected))
+    got, wanted = (
+        Counter(tuple(map(_hashable, row)) for row in side) for side in (actual, expected)
+    )
     assert wanted
     assert got == wanted, f"extra {list(got - wanted)[:3]}\nmissing {list(wanted - got)[:3]}"
 

@@ -25,7 +25,9 @@ def test_state_changes_with_holds_that_span_tests_and_days(spark):
                 following = "alerting" if tick - since >= hold else state
             expected += [(str(hold), at(tick), state, following)] if following != state else []
             state = following
-    table = frame(spark, "target string, tick_ts timestamp, breached boolean, hold_us bigint", tests)
+    table = frame(
+        spark, "target string, tick_ts timestamp, breached boolean, hold_us bigint", tests
+    )
     changes = alerts.state_changes(table, ["target"])
     assert_same_bag(rows(changes, "target", "tick_ts", "old_state", "new_state"), expected)
 

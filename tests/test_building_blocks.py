@@ -75,7 +75,9 @@ def test_histogram_quantiles(spark):
         "alone": {INF: 5},
     }
     records = [(name, at(0), *bucket) for name, h in histograms.items() for bucket in h.items()]
-    buckets = frame(spark, "name string, tick_ts timestamp, le double, observations double", records)
+    buckets = frame(
+        spark, "name string, tick_ts timestamp, le double, observations double", records
+    )
     found = dict(rows(vectors.histogram_quantiles(buckets, ["name"], p95=0.95), "name", "p95"))
     undefined = dict.fromkeys(["empty", "open", "alone"])
     assert found == {"inside": pytest.approx(0.384), "beyond": 4.1, "first": 1.9, **undefined}
@@ -86,9 +88,11 @@ def test_tables_are_joined_grouped_and_organised(spark):
     right = frame(spark, "key string, b int", [("y", 7), ("z", 7)])
     joined = frames.join_by_field([left, right], ["key"])
     assert rows(joined) == [("x", 1, None), ("y", 5, 7), ("z", None, 7)]
-    assert rows(frames.group_table(joined, [], spread=("range", "a"), mean=("mean", "a"))) == [(4, 3)]
+    summary = frames.group_table(joined, [], spread=("range", "a"), mean=("mean", "a"))
+    assert rows(summary) == [(4, 3)]
     assert rows(frames.group_table(joined, ["b"])) == [(None,), (7,)]
-    assert frames.organize_columns(joined, ["a"], {"b": "calls"}, ["calls"]).columns == ["calls", "key"]
+    organised = frames.organize_columns(joined, ["a"], {"b": "calls"}, ["calls"])
+    assert organised.columns == ["calls", "key"]
 
 
 def test_tag_patterns_are_not_anchored_and_global_tags_do_not_overwrite(spark):
@@ -106,7 +110,11 @@ def test_tag_patterns_are_not_anchored_and_global_tags_do_not_overwrite(spark):
 def test_label_values_in_descending_order(spark):
     samples = frame(spark, "metric_samples", [sample(0, 1, pod=pod) for pod in ("a", "b", "b", "")])
     values = inventory.label_values({"samples": inventory.label_pairs(samples)}, descending=True)
-    assert rows(values.drop(*SHOP, "source")) == [("pod", "a", 2), ("pod", "b", 1), ("service", "web", 1)]
+    assert rows(values.drop(*SHOP, "source")) == [
+        ("pod", "a", 2),
+        ("pod", "b", 1),
+        ("service", "web", 1),
+    ]
 
 
 def test_cardinality_estimates_are_close_to_the_true_counts(spark, data_dir):

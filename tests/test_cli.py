@@ -15,12 +15,17 @@ from tests.support.tables import HOUR, request, rows, run, write_tables
 def source(spark, tmp_path) -> str:
     return write_tables(
         tmp_path / "in",
-        test_runs=[run("good", 0, 60, tags=["gatling"]), run("bad", HOUR, 2 * HOUR, tags=["gatling"])],
+        test_runs=[
+            run("good", 0, 60, tags=["gatling"]),
+            run("bad", HOUR, 2 * HOUR, tags=["gatling"]),
+        ],
         load_requests=[request(1, 100), request(HOUR + 1, 5000)],
     )
 
 
-@pytest.mark.parametrize(("run_id", "code"), [("good", 0), ("bad", GATE_FAILED), ("?", GATE_FAILED)])
+@pytest.mark.parametrize(
+    ("run_id", "code"), [("good", 0), ("bad", GATE_FAILED), ("?", GATE_FAILED)]
+)
 def test_a_strict_gate_sets_the_exit_code(source, tmp_path, run_id, code):
     folders = ["--input", source, "--output", f"{tmp_path}/out"]
     assert main(["load_test_gate", *folders, "--run", run_id, "--strict"]) == code

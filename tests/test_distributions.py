@@ -40,7 +40,9 @@ def assert_describes(row: dict, values: list[float]) -> None:
 def test_quantiles_moments_and_tallies(spark, groups, limit):
     table = frame(spark, "g string, value double", [(g, v) for g in groups for v in groups[g]])
     tallies = {"small": F.col("value") < 5}
-    found = dicts(Distributions.of(table, ["g"], tallies=tallies, max_in_row=limit).at_quantiles(q=0.3))
+    found = dicts(
+        Distributions.of(table, ["g"], tallies=tallies, max_in_row=limit).at_quantiles(q=0.3)
+    )
     assert sorted(row["g"] for row in found) == sorted(groups)
     for row in found:
         assert_describes(row, groups[row["g"]])
@@ -60,7 +62,9 @@ def test_weighted_rows_count_that_often(spark, groups, limit):
 
 @LIMITS
 def test_pools_of_deduplicated_groups(spark, groups, limit):
-    points = [(g, n, v - less) for g in groups for n, v in enumerate(groups[g]) for less in (0, 0, 1)]
+    points = [
+        (g, n, v - less) for g in groups for n, v in enumerate(groups[g]) for less in (0, 0, 1)
+    ]
     table = frame(spark, "g string, slot int, value double", points)
     members = {"a": ["hot", "single", "absent"], "b": ["constant", "single"], "c": ["hot"]}
     pools = frame(spark, "g string, member string", [(g, m) for g in members for m in members[g]])

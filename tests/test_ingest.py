@@ -88,7 +88,9 @@ def scrape(line: str, payload: dict):
     nothing, *words = rest.split(" ")
     if not metric or nothing or len(words) not in (1, 2):
         return None
-    if not re.fullmatch(f"{NUMBER}|NaN|[+-]Inf", words[0]) or words[1:] and whole(words[1], 13) is None:
+    if not re.fullmatch(f"{NUMBER}|NaN|[+-]Inf", words[0]):
+        return None
+    if words[1:] and whole(words[1], 13) is None:
         return None
     ts = moment(int(words[1]) * 1000) if words[1:] else payload["received_ts"]
     target = {name: payload[name] for name in ("job", "instance")}
@@ -142,7 +144,9 @@ def agent_line(line: str, payload: dict):
         return []
     ts = moment(int(nanos) // 1000) if nanos else payload["received_ts"]
     scope = [tags.pop(name, payload[name]) or "" for name in SCOPE]
-    numbers = {name: float(text.rstrip("i")) for name, text in fields.items() if text[0] not in 'tf"'}
+    numbers = {
+        name: float(text.rstrip("i")) for name, text in fields.items() if text[0] not in 'tf"'
+    }
     return [
         (name, *scope, measurement, rendered(tags), ts, value)
         for name, value in numbers.items()
@@ -229,7 +233,9 @@ def otlp(payload: dict):
     ]
     for number, (span, resource) in enumerate(spans, start=1):
         ids = hex_id(span.get("traceId"), 32), hex_id(span.get("spanId"), 16)
-        start, end = (whole(scalar(span.get(f"{edge}TimeUnixNano")), 19) for edge in ("start", "end"))
+        start, end = (
+            whole(scalar(span.get(f"{edge}TimeUnixNano")), 19) for edge in ("start", "end")
+        )
         if None in (*ids, start):
             yield None
             continue
@@ -261,7 +267,9 @@ def check_feed(payload: dict):
     if items is None:
         yield None
     for number, item in enumerate(items or [], start=1):
-        counts = [whole(scalar(member(item, f"meetsRequirement{met}")), 18) for met in (True, False)]
+        counts = [
+            whole(scalar(member(item, f"meetsRequirement{met}")), 18) for met in (True, False)
+        ]
         row = (number, instant(member(item, "time")), string(member(item, "label")), *counts)
         yield row if isinstance(item, dict) else None
 
@@ -279,7 +287,12 @@ FORMATS = {
 
 
 def payload(wire_format: str, body: str, payload_id: int = 1) -> dict:
-    return {"payload_id": payload_id, "received_ts": at(0), "wire_format": wire_format, "body": body}
+    return {
+        "payload_id": payload_id,
+        "received_ts": at(0),
+        "wire_format": wire_format,
+        "body": body,
+    }
 
 
 @pytest.mark.parametrize("wire_format", FORMATS)
@@ -346,7 +359,9 @@ def test_log_files_are_ingested_once_each(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     for name in ("first", "second"):
         (tmp_path / "logs" / f"{name}.log").write_text(f"RUN\tx\nREQUEST\t\t{name}\t5\t9\tOK\t\n")
-        payloads = read_payload_files(spark, f"{tmp_path}/logs", "request_log", test_environment="acc")
+        payloads = read_payload_files(
+            spark, f"{tmp_path}/logs", "request_log", test_environment="acc"
+        )
         table = ingest_payloads(payloads, "request_log", f"{tmp_path}/out")
     assert rows(table.read(), *SCOPE, "request_name", "duration_ms") == [
         ("", "acc", "first", 4),

@@ -10,7 +10,12 @@ PROFILE = {"kind": "profile", "doc_id": "web", "profile": "web", "tags": ["web"]
 SETTINGS = {"statistic": "median", "iqr_threshold": 2, "pct_threshold": 0.15, "n_threshold": 5}
 LOWER_IS_BETTER = [
     {"kind": "compare", "doc_id": "default", "compare": SETTINGS},
-    {"kind": "classification", "doc_id": "time", **PANEL, "classification": {"higher_is_better": False}},
+    {
+        "kind": "classification",
+        "doc_id": "time",
+        **PANEL,
+        "classification": {"higher_is_better": False},
+    },
 ]
 
 
@@ -98,9 +103,13 @@ def planted_faults(spark, tmp_path_factory) -> str:
         for second in range(0, 150, 5):
             extra = 5000 if second < 30 else second % 7
             records.append(request(start + second, 200 + extra))
-            records.append(request(start + second, 300 + extra + 900 * (name == "slow"), name="pay"))
+            records.append(
+                request(start + second, 300 + extra + 900 * (name == "slow"), name="pay")
+            )
             pending = 12 if name == "starved" else 0
-            samples.append(sample(start + second, pending, "hikaricp_connections_pending", pool="p"))
+            samples.append(
+                sample(start + second, pending, "hikaricp_connections_pending", pool="p")
+            )
     return write_tables(
         tmp_path_factory.mktemp("faults"),
         test_runs=runs,

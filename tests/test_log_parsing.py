@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from rampline.functions.json_text import ARRAY, literal_of, parse_json, source_of, string_of
-from rampline.operators.logs import extract_json_fields, log_rate
 from rampline.functions.times import SECOND
+from rampline.operators.logs import extract_json_fields, log_rate
 from rampline.plans import logs
 from tests.support.plain_json import load, member, rendered, scalar, string
 from tests.support.tables import assert_same_bag, at, dicts, frame, read_records, rows, seconds
@@ -25,7 +25,9 @@ def request_messages(data_dir: str):
     for entry in read_records(data_dir, "log_entries"):
         inner = load(string(member(load(entry["line"], dict), "message")), dict)
         if entry["labels"].get("level") == "DEBUG" and string(member(inner, "request_name")):
-            yield entry, defaultdict(str, {key: scalar(value) or "" for key, value in inner.items()})
+            yield entry, defaultdict(
+                str, {key: scalar(value) or "" for key, value in inner.items()}
+            )
 
 
 def test_json_fields(spark, data_dir):
@@ -67,7 +69,9 @@ def test_newest_application_lines(spark, data_dir):
     expected = []
     for service, lines in by_service.items():
         for position, (_, line, level, ts) in enumerate(sorted(lines)[:100], start=1):
-            parts = [scalar(member(load(line, dict), key)) for key in ("class", "thread", "message")]
+            parts = [
+                scalar(member(load(line, dict), key)) for key in ("class", "thread", "message")
+            ]
             expected.append((*service, position, ts, " ".join([level, *[p or "" for p in parts]])))
     assert_same_bag(rows(logs.tail_app_logs(spark, data_dir)), expected)
 
@@ -107,7 +111,9 @@ def test_very_long_and_very_deep_lines_are_read_whole(spark):
     long_line = '{"text":"' + 'a\\"b\\\\' * 100_000 + '","last":1}'
     deep_line = '{"k":' * 60 + "1.0" + "}" * 60
     lines = [{"labels": {}, "line": line} for line in (long_line, deep_line, long_line[:-20])]
-    fields = [row["fields"] for row in dicts(extract_json_fields(frame(spark, "log_entries", lines)))]
+    fields = [
+        row["fields"] for row in dicts(extract_json_fields(frame(spark, "log_entries", lines)))
+    ]
     assert fields == [{"last": "1", "text": 'a"b\\' * 100_000}, {"_".join("k" * 60): "1.0"}, {}]
 
 

@@ -77,7 +77,9 @@ def test_running_aggregates_carry_across_blocks_also_for_a_null_key(spark):
 
 def test_numbering_follows_the_order_across_ranges(spark):
     names = [f"pod-{n:05}" for n in range(3000)]
-    table = frame(spark, "key string, name string", [("hot", name) for name in names] + [("x", "y")])
+    table = frame(
+        spark, "key string, name string", [("hot", name) for name in names] + [("x", "y")]
+    )
     numbered = number_rows(table, ["key"], F.desc("name"), "position")
     expected = [(name, 3000 - n) for n, name in enumerate(names)] + [("y", 1)]
     assert rows(numbered, "name", "position") == expected
@@ -87,5 +89,7 @@ def test_stretches_are_joined_across_blocks(spark):
     positions = sorted(random.Random(7).sample(range(-40, 60), 85))
     table = frame(spark, "key string, n bigint", [("a", n) for n in positions])
     found = consecutive_stretches(table, ["key"], F.col("n"), block_size=4, top=highest("n"))
-    stretches = [list(run) for _, run in groupby(enumerate(positions), lambda pair: pair[1] - pair[0])]
+    stretches = [
+        list(run) for _, run in groupby(enumerate(positions), lambda pair: pair[1] - pair[0])
+    ]
     assert rows(found) == [("a", run[0][1], run[-1][1], run[-1][1]) for run in stretches]

@@ -17,7 +17,9 @@ RESET_AT_35 = [(5, 10), (20, 20), (35, 5), (50, 15)]
 
 
 def series_of(spark, points, **options) -> Series:
-    return Series.of(frame(spark, "metric_samples", [sample(*point) for point in points]), **options)
+    return Series.of(
+        frame(spark, "metric_samples", [sample(*point) for point in points]), **options
+    )
 
 
 def at_tick(result, second: int) -> dict:

@@ -44,7 +44,9 @@ def assert_unchanged(spark, folder: Path, before: dict) -> None:
 
 
 @pytest.mark.parametrize("job", RUN_JOBS, ids=lambda job: job.__name__)
-def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(spark, data_dir, tmp_path, job):
+def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(
+    spark, data_dir, tmp_path, job
+):
     together = rows(job(spark, data_dir, str(tmp_path)))
     before = stored_tables(spark, tmp_path)
     assert " ".join(before) == RUN_JOBS[job]
@@ -93,8 +95,9 @@ def test_every_notice_lists_its_members(spark, data_dir, tmp_path):
 
 def test_every_restart_is_annotated(spark, data_dir, tmp_path):
     restarted = dashboards.container_restarts(spark, data_dir, str(tmp_path)).where("restarted")
-    annotations = spark.read.parquet(f"{tmp_path}/restart_annotations").where("title = 'Pod restart'")
-    assert rows(annotations, "label_set", "tick_ts") == rows(restarted, "label_set", "tick_ts") != []
+    annotations = spark.read.parquet(f"{tmp_path}/restart_annotations")
+    expected = [(*row, "Pod restart") for row in rows(restarted, "label_set", "tick_ts")]
+    assert rows(annotations, "label_set", "tick_ts", "title") == expected != []
 
 
 def test_stored_samples_can_be_queried_like_raw_ones(spark, data_dir, tmp_path):

@@ -46,7 +46,9 @@ def test_replacing_a_period_also_removes_what_is_gone(spark, tmp_path):
 def test_upsert_replaces_rows_and_merge_keeps_unwritten_fields(spark, tmp_path):
     three_days(spark, tmp_path)
     table, untouched = DayTable(spark, str(tmp_path)), files_of(tmp_path, 1)
-    failures = frame(spark, "ts timestamp, name string, failed int", [(at(0), "a", 5), (at(1), "b", 6)])
+    failures = frame(
+        spark, "ts timestamp, name string, failed int", [(at(0), "a", 5), (at(1), "b", 6)]
+    )
     for _ in range(2):
         table.merge_fields(failures, KEY)
         assert rows(table.read_period(at(0), at(2)), "name", "total", "failed") == [
@@ -65,7 +67,9 @@ def test_a_table_without_rows_reads_as_empty(spark, tmp_path):
 
 def test_a_run_is_replaced_even_if_it_moved_or_has_no_rows_left(spark, tmp_path):
     def replace(results: list[tuple], *runs: dict) -> list[tuple]:
-        table.replace_runs(frame(spark, "run_id string, n int", results), frame(spark, "test_runs", runs))
+        table.replace_runs(
+            frame(spark, "run_id string, n int", results), frame(spark, "test_runs", runs)
+        )
         return rows(table.read())
 
     table = RunTable(spark, str(tmp_path))
