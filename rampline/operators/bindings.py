@@ -51,7 +51,8 @@ def discover_values(
         return found.where("value != ''")
 
     by_time = stack(
-        values(samples, [*SCOPE, "ts"], "service", F.col("service")),
+        # All series of a scrape share its time, so this leaves one row per scrape to join.
+        values(samples, [*SCOPE, "ts"], "service", F.col("service")).distinct(),
         values(records, [*SCOPE, "ts"], "simulation", F.col("simulation")),
         values(points, [*SCOPE, "ts"], "container", F.col("tags")["container_name"]),
     )

@@ -20,7 +20,7 @@ from rampline.functions.numbers import is_finite
 from rampline.functions.times import HOUR, micros
 from rampline.keys import METRIC_SERIES, SERVICE
 from rampline.operators.frames import computed_once, named, stack
-from rampline.operators.skew import split_oversized
+from rampline.operators.skew import split_after_deduplicating, split_oversized
 
 # The most samples that a series may have in an hour and still be packed as it is.
 MAX_PACKED_SAMPLES = 50_000
@@ -49,24 +49,28 @@ class Series:
     def of(cls, samples: DataFrame, max_packed: int = MAX_PACKED_SAMPLES) -> "Series":
         """Pack raw samples. Their hours are sized up right away, mostly without reading labels."""
         rows = samples.select(
-            *filled(*SERVICE), "metric", "labels", F.expr("unix_micros(ts) AS at"), "value"
+            *filled(*SERVICE),
+            "metric",
+            *named(names=F.map_keys("labels"), texts=F.map_values("labels")),
+            F.unix_micros("ts").alias("at"),
+            "value",
         ).selectExpr("*", f"{_HOUR_START} AS hour")
         ordinary, dense = split_oversized(rows, [*_OWNER, "hour"], max_packed)
         if dense is not None:
-            series = [*_OWNER, "hour", label_set("labels")]
-            ordinary, dense = split_oversized(rows, series, max_packed, suspects=dense)
+            series = [*_OWNER, "hour", F.expr("sort_array(array_remove(texts, ''))")]
+            ordinary, dense = split_after_deduplicating(rows, series, max_packed, "value", dense)
         # Leading with a hash lets sorts tell series apart without comparing their long names.
         pieces = (
             ordinary.where(is_finite("value"))
-            .selectExpr("*", "map_keys(labels) AS names", "map_values(labels) AS texts")
             .groupBy(F.xxhash64(*_OWNER, "hour", "texts"), *_OWNER, "hour", "names", "texts")
-            .agg(F.expr("collect_list(struct(at, value)) AS samples"))
+            .agg(F.collect_list("at").alias("at"), F.collect_list("value").alias("value"))
         )
+        labels = "map_from_arrays(names, texts) AS labels"
         # Filters on generated columns are not pushed down, so all selections share one scan.
-        selectable = "inline_outer(array(struct(metric, map_from_arrays(names, texts) AS labels)))"
+        selectable = f"inline_outer(array(struct(metric, {labels})))"
         return cls(
-            pieces.selectExpr(*SERVICE, "hour", "samples", selectable),
-            None if dense is None else dense.where(is_finite("value")),
+            pieces.selectExpr(*SERVICE, "hour", "arrays_zip(at, value) AS samples", selectable),
+            None if dense is None else dense.where(is_finite("value")).selectExpr("*", labels),
         )
 
     @property

@@ -8,12 +8,13 @@ are found without any task seeing the whole group.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rampline.operators.frames import computed_once, named
-from rampline.operators.ordered import in_sorted_ranges, over_earlier_rows, total
-from rampline.operators.skew import split_oversized
+from rampline.operators.frames import computed_once, named, stack
+from rampline.operators.ordered import in_sorted_ranges
+from rampline.operators.skew import split_after_deduplicating, split_oversized
+from rampline.parallel import materialize_all
 from rampline.scratch import materialize
 
 MAX_VALUES_IN_ROW = 50_000
@@ -31,7 +32,7 @@ class Distributions:
     """The values of each group: ``packed`` as sorted ``values``, or ``counted`` per ``value``.
 
     A group is wholly in one of the two; ``counted`` is None if no group is oversized. Both also
-    have the ``tallies``, which are counts that add up over a group's rows.
+    have the ``tallies``, which are counts that add up over a group's rows. No key is null.
     """
 
     keys: tuple[str, ...]
@@ -47,42 +48,48 @@ class Distributions:
         value: str = "value",
         *,
         weight: str | None = None,
-        once_per: str | None = None,
         tallies: Mapping[str, Column] | None = None,
         max_in_row: int = MAX_VALUES_IN_ROW,
     ) -> "Distributions":
-        """Gather the non-null ``value`` of ``rows`` per group. Use at most one of these options.
+        """Gather the non-null ``value`` of ``rows`` per group, each row ``weight`` times or once.
 
-        A row counts ``weight`` times. Of a group's rows that agree in ``once_per``, only the one
-        with the greatest value counts. ``tallies`` count the rows that meet their conditions.
+        ``tallies`` count the rows that meet their conditions.
         """
-        counts = named(**{name: F.count_if(test) for name, test in (tallies or {}).items()})
-        ordinary, counted = split_oversized(rows, keys, max_in_row, weight)
-        values = f"sort_array(collect_list({value}))"
+        tallies = tallies or {}
+        times = F.col(weight) if weight else F.lit(1)
+        counts = [F.sum(F.when(test, times).otherwise(0)).alias(n) for n, test in tallies.items()]
+        ordinary, counted = split_oversized(rows, keys, max_in_row, weight=weight)
+        values = F.collect_list(value)
         if weight:
-            values = f"sort_array(flatten(collect_list(array_repeat({value}, int({weight})))))"
-        elif once_per:
-            values = f"sort_array(collect_list(struct({once_per} AS at, {value} AS value)))"
-        # Leading with a hash lets sorts tell groups apart without comparing their long names.
-        packed = (
-            ordinary.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
-            .agg(F.expr(values).alias("values"), *counts)
-            .drop("_hash")
-        )
-        if once_per:
-            greatest = "filter(values, (v, i) -> NOT v.at <=> get(values, i + 1).at)"
-            packed = packed.withColumn("values", F.expr(f"sort_array({greatest}.value)"))
+            values = F.flatten(F.collect_list(F.array_repeat(value, times.cast("int"))))
+        packed = _grouped(ordinary, keys, F.sort_array(values).alias("values"), *counts)
         if counted is not None:
-            if once_per:
-                counted = counted.groupBy(*keys, once_per).agg(F.max(value).alias(value))
-            frequency = F.sum(weight) if weight else F.count("*")
             counted = counted.groupBy(*keys, F.col(value).alias("value"))
-            counted = materialize(counted.agg(frequency.alias("frequency"), *counts))
-        return cls(tuple(keys), packed, counted, tuple(tallies or ()))
+            counted = counted.agg(F.sum(times).alias("frequency"), *counts)
+        return cls(tuple(keys), packed, counted, tuple(tallies))
+
+    @classmethod
+    def of_points(
+        cls, points: DataFrame, keys: Sequence[str], max_in_row: int = MAX_VALUES_IN_ROW
+    ) -> "Distributions":
+        """Gather one non-null ``value`` per group and ``ts``: the greatest given for that time."""
+        rows = points.select(*keys, "ts", "value")
+        ordinary, counted = split_after_deduplicating(rows, keys, max_in_row, "value")
+        lists = _grouped(ordinary, keys, *[F.collect_list(c).alias(c) for c in ("ts", "value")])
+        greatest = "filter(given, (point, i) -> NOT point.ts <=> get(given, i + 1).ts)"
+        packed = computed_once(lists, given="sort_array(arrays_zip(ts, value))").selectExpr(
+            *keys, f"sort_array({greatest}.value) AS values"
+        )
+        if counted is not None:
+            counted = counted.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
+        return cls(tuple(keys), packed, counted)
 
     def materialized(self) -> "Distributions":
         """The same distributions, computed once for several uses."""
-        return replace(self, packed=materialize(self.packed))
+        if self.counted is None:
+            return replace(self, packed=materialize(self.packed))
+        packed, counted = materialize_all(self.packed, self.counted)
+        return replace(self, packed=packed, counted=counted)
 
     def pooled(self, pools: DataFrame, key: str, member: str, size: str) -> "Distributions":
         """Pool groups: each row of ``pools`` gives its ``key`` the values of the key ``member``.
@@ -95,23 +102,26 @@ class Distributions:
         def lent(rows: DataFrame) -> DataFrame:
             return rows.withColumnRenamed(key, member).join(pools.select(key, member), member)
 
-        shares, counted = lent(self.packed), None
-        if self.counted is not None:
-            # A pool with one oversized member is counted as a whole.
-            large = lent(self.counted.select(*keys).distinct())
-            small = shares.join(large, keys, "left_semi")
-            shares = shares.join(large, keys, "left_anti")
-            members = large.select(*keys).union(small.select(*keys))
-            counted = (
-                lent(self.counted)
-                .selectExpr(*keys, "value", "frequency", f"0L AS {size}")
-                .union(small.selectExpr(*keys, "explode(values)", "1L", "0L"))
-                .union(members.selectExpr(*keys, "NULL", "0L", "1L"))
+        def gathered(members: DataFrame) -> DataFrame:
+            return _grouped(
+                lent(members),
+                keys,
+                F.expr("sort_array(flatten(collect_list(values))) AS values"),
+                F.count("*").alias(size),
+                F.expr("count(values) < count(*) AS is_oversized"),
             )
-        packed = shares.groupBy(*keys).agg(
-            F.expr("sort_array(flatten(collect_list(values))) AS values"), F.count("*").alias(size)
+
+        if self.counted is None:
+            return Distributions(self.keys, gathered(self.packed), None, (size,))
+        # A pool with an oversized member is counted as a whole. Its size gets a row of its own.
+        pooled = materialize(gathered(stack(self.packed, self.counted.select(*keys).distinct())))
+        mixed = pooled.where("is_oversized")
+        counted = stack(
+            lent(self.counted).select(*keys, "value", "frequency"),
+            mixed.selectExpr(*keys, "explode(values) AS value", "1L AS frequency"),
+            mixed.select(*keys, size),
         )
-        return Distributions(self.keys, packed, counted, (size,))
+        return Distributions(self.keys, pooled.where("NOT is_oversized"), counted, (size,))
 
     def at_ranks(self, **ranks: str) -> DataFrame:
         """Per group: ``MOMENTS``, the tallies, and the values at ``ranks`` (SQL in ``n``)."""
@@ -148,25 +158,37 @@ class Distributions:
     def _summarize_counted(self, ranks: Mapping[str, str]) -> DataFrame:
         keys = list(self.keys)
         counts = in_sorted_ranges(self.counted, [*keys, "value"])
-        totals = (
-            counts.groupBy(*keys)
-            .agg(
-                *named(n=F.sum("frequency"), min_value=F.min("value"), max_value=F.max("value")),
-                F.expr("sum(double(value) * frequency) AS value_sum"),
-                *[F.sum(name).alias(name) for name in self.tallies],
-            )
-            .withColumn("mean", _mean_of("value_sum"))
-        )
-        ranked = over_earlier_rows(
-            counts.drop(*self.tallies), keys, ["value"], F.col("_range"), before=total("frequency")
+        group = Window.partitionBy(*keys)
+        earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        totals = named(
+            n=F.sum(F.sum("frequency")).over(group),
+            min_value=F.min(F.min("value")).over(group),
+            max_value=F.max(F.max("value")).over(group),
+            value_sum=F.sum(F.expr("sum(double(value) * frequency)")).over(group),
+            **{name: F.sum(F.sum(name)).over(group) for name in self.tallies},
+            before=F.coalesce(F.sum(F.sum("frequency")).over(earlier_ranges), F.lit(0)),
         )
+        ranges = counts.groupBy(*keys, "_range").agg(*totals)
+        in_range = Window.partitionBy("_range", *keys).orderBy("value")
+        so_far = F.sum("frequency").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
         picks = [
-            F.expr(f"min(if(before + frequency >= {rank}, value, NULL)) AS {name}")
+            F.expr(f"min(if(last_rank >= {rank}, value, NULL)) AS {name}")
             for name, rank in ranks.items()
         ]
         stddev = "sqrt(try_divide(sum(frequency * pow(value - mean, 2)), n - 1)) AS stddev"
-        totals = materialize(totals)
-        return ranked.join(totals, keys).groupBy(*totals.columns).agg(F.expr(stddev), *picks)
+        return (
+            counts.drop(*self.tallies)
+            .withColumn("so_far", so_far)
+            .join(ranges.withColumn("mean", _mean_of("value_sum")), ["_range", *keys])
+            .withColumn("last_rank", F.expr("before + so_far"))
+            .groupBy(*keys, "n", "min_value", "max_value", "mean", *self.tallies)
+            .agg(F.expr(stddev), *picks)
+        )
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    # Leading with a hash lets sorts tell groups apart without comparing their long names.
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
 def _mean_of(value_sum: str) -> Column:

@@ -5,22 +5,28 @@ busy key to one task. With bins, a row meets only the intervals near it.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.functions.times import MINUTE, micros
 
+FINEST_BIN = 10 * MINUTE
 _FAN_OUT = 64
-# From 10 minutes up. An interval takes the finest width that gives it at most _FAN_OUT + 1 bins,
-# so one that ends in the year 9999 costs no more than any other.
-_BIN_WIDTHS = [micros(10 * MINUTE) * _FAN_OUT**level for level in range(6)]
+_LONGEST_BIN = 10**17
 
 
-def _bin_width(start: str, end: str) -> Column:
-    length = f"unix_micros({end}) - unix_micros({start})"
-    cases = " ".join(f"WHEN {length} <= {w * _FAN_OUT}L THEN {w}L" for w in _BIN_WIDTHS[:-1])
-    return F.expr(f"CASE {cases} ELSE {_BIN_WIDTHS[-1]}L END")
+def _with_width(intervals: DataFrame, start: str, end: str, finest: timedelta) -> DataFrame:
+    """Give each interval the finest bin width at which it has at most ``_FAN_OUT`` + 1 bins.
+
+    So one that ends in the year 9999 costs no more than any other.
+    """
+    length, width, cases = f"unix_micros({end}) - unix_micros({start})", micros(finest), []
+    while width < _LONGEST_BIN:
+        cases.append(f"WHEN {length} <= {width * _FAN_OUT}L THEN {width}L")
+        width *= _FAN_OUT
+    return intervals.withColumn("_width", F.expr(f"CASE {' '.join(cases)} ELSE {width}L END"))
 
 
 def _bin(time: str) -> Column:
@@ -44,11 +50,15 @@ def join_within(
     time: str,
     bounds: tuple[str, str] = ("start_ts", "end_ts"),
     include_end: bool = False,
+    finest_bin: timedelta = FINEST_BIN,
 ) -> DataFrame:
-    """Pair each row with every interval of the same ``on`` that has start <= time < end."""
+    """Pair each row with every interval of the same ``on`` that has start <= time < end.
+
+    An interval is copied into each of its bins, so ``finest_bin`` should be about the usual length.
+    """
     start, end = bounds
     before = "<=" if include_end else "<"
-    intervals = intervals.where(f"{start} {before} {end}").withColumn("_width", _bin_width(*bounds))
+    intervals = _with_width(intervals.where(f"{start} {before} {end}"), start, end, finest_bin)
     return (
         _at_widths_of(rows, intervals)
         .withColumn("_bin", _bin(time))
@@ -69,7 +79,7 @@ def join_overlapping(
     shared_start = f"greatest({event_bounds[0]}, {bounds[0]})"
     shared_end = f"least({event_bounds[1]}, {bounds[1]})"
     overlap = F.expr(f"(unix_micros({shared_end}) - unix_micros({shared_start})) / 1e6")
-    intervals = intervals.where(" < ".join(bounds)).withColumn("_width", _bin_width(*bounds))
+    intervals = _with_width(intervals.where(" < ".join(bounds)), *bounds, FINEST_BIN)
     return (
         _in_all_bins(_at_widths_of(events, intervals), *event_bounds)
         .join(_in_all_bins(intervals, *bounds), [*on, "_width", "_bin"])

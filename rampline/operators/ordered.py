@@ -74,12 +74,16 @@ def running_totals(
     return over_earlier_rows(rows, keys, [order], block, **earlier).withColumns(sums).drop(*earlier)
 
 
-def in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_range``: blocks of about equal size that follow ``order``, whatever its values.
+def in_sorted_ranges(
+    rows: DataFrame, order: Sequence[Column | str], size: int = 65_536
+) -> DataFrame:
+    """Add ``_range``: blocks of at most ``size`` rows that follow ``order``, whatever its values.
 
-    The boundaries come from a sample, so they are fixed by a checkpoint before anything uses them.
+    Spark draws the boundaries at random, so a checkpoint fixes them before anything uses them.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    block = F.expr(f"monotonically_increasing_id() div {size:d}")
+    return materialize(in_order.withColumn("_range", block))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Column | str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.functions.labels import filled, or_empty, sanitize_name
-from rampline.functions.times import HOUR, TICK, ceil_time, shift_time, utc_day
+from rampline.functions.times import HOUR, MINUTE, TICK, ceil_time, shift_time, utc_day
 from rampline.keys import SCOPE
 from rampline.operators.frames import named
 from rampline.operators.intervals import join_within
@@ -136,7 +136,9 @@ def trace_logs(spans: DataFrame, logs: DataFrame, margin: timedelta = HOUR) -> D
         "span_id",
         *named(start_ts=shift_time("start_ts", -margin), end_ts=shift_time(span_end(), margin)),
     )
-    linked = join_within(mentions, periods, ["trace_id"], "log_ts", include_end=True)
+    linked = join_within(
+        mentions, periods, ["trace_id"], "log_ts", include_end=True, finest_bin=4 * margin + MINUTE
+    )
     return linked.select("trace_id", "span_id", "log_ts", "log_service", "line")
 
 

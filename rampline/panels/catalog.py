@@ -15,19 +15,24 @@ from rampline.keys import PANEL_SERIES, SCOPE
 from rampline.operators.frames import stack
 from rampline.operators.runs import assign_to_runs
 from rampline.operators.samples import Samples, metric_starts_with, series_where
-from rampline.panels import agents, cluster, jvm, load, pools
+from rampline.operators.traces import CALLS_METRIC, LATENCY_METRIC
+from rampline.panels import agents, cluster, jvm, load, pools, spans
 from rampline.parallel import concurrently
 
 
 @dataclass(frozen=True)
 class Telemetry:
-    """The tables that panels draw on. Those that the wanted panels do not need can be left out."""
+    """The tables that panels draw on. Those that the wanted panels do not need can be left out.
+
+    Span metrics name only a service; ``services`` says in which scopes each service runs.
+    """
 
     runs: DataFrame
     requests: DataFrame | None = None
     rollup: DataFrame | None = None
     samples: Samples | None = None
     points: DataFrame | None = None
+    services: DataFrame | None = None
 
 
 class Panel(NamedTuple):
@@ -248,6 +253,22 @@ CATALOG = (
         series=["pod", "node"],
         panels=[Panel(36, "working_set_bytes", "bytes")],
     ),
+    PanelSource(
+        "span_latency",
+        lambda data: spans.latency_p95(data.samples).join(data.services, "service"),
+        metrics=[LATENCY_METRIC],
+        instance=["service"],
+        series=["span_name"],
+        panels=[Panel(64, "p95_s", "s")],
+    ),
+    PanelSource(
+        "span_latency",
+        lambda data: spans.throughput(data.samples).join(data.services, "service"),
+        metrics=[CALLS_METRIC],
+        instance=["service"],
+        series=["span_name"],
+        panels=[Panel(65, "spans_per_s", "per_s")],
+    ),
     PanelSource(
         "recorder",
         lambda data: agents.recorder_resources(data.points, measurements=("jfr_cpu",)),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rampline.keys import SERVICE
 from rampline.operators.requests import response_time_rollup
 from rampline.panels import agents, cluster, jvm, pools, spans
 from rampline.panels.catalog import Telemetry, run_panel_points
@@ -14,18 +15,19 @@ from rampline.sources.storage import DayTable, RunTable
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> Telemetry:
     """Everything that the built-in panels draw on."""
-    requests = read_requests(spark, data_dir)
+    requests, samples = read_requests(spark, data_dir), read_samples(spark, data_dir)
     return Telemetry(
         read_table(spark, data_dir, "test_runs"),
         requests=requests,
         rollup=response_time_rollup(requests),
-        samples=read_samples(spark, data_dir),
+        samples=samples,
         points=read_table(spark, data_dir, "agent_points"),
+        services=samples.select(*SERVICE).dropna().distinct(),
     )
 
 
 def dashboard_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the points of every built-in panel per run, in the layout that checks work on."""
+    """Store the points of the catalogued panels per run, in the layout that checks work on."""
     data = read_telemetry(spark, data_dir)
     table = RunTable(spark, f"{output_folder(spark, out_dir)}/dashboard_points")
     return table.replace_runs(run_panel_points(data), data.runs).read()

@@ -36,7 +36,7 @@ def load_test_gate(
     runs = read_table(spark, data_dir, "test_runs")
     pairs = reference_pairs(runs)
     chosen = Selection.of(runs, pairs.select("run_id", "reference_run_id"), run_ids)
-    records = chosen.narrow(read_table(spark, data_dir, "load_requests"))
+    records = chosen.narrow_to_days(read_table(spark, data_dir, "load_requests"))
 
     rollup = rollup_table(spark, out_dir)
     concurrently(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rampline.operators.frames import stack
 from rampline.scratch import hadoop_path, output_folder
 from rampline.sources.inputs import read_stream
+from rampline.streaming.tables import CarryOver
 
 END_OF_TIME = datetime(9999, 12, 30, tzinfo=timezone.utc)
 
@@ -23,6 +24,7 @@ class StreamJob(ABC):
     name: str
     source: str
     output_mode = "append"
+    uses_state_store = False
 
     def __init__(
         self,
@@ -56,7 +58,7 @@ class StreamJob(ABC):
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_staged if self.uses_state_store else self.write_batch)
             .trigger(**trigger)
             .start()
         )
@@ -70,6 +72,19 @@ class StreamJob(ABC):
         """Process all that has arrived, take it as the whole input, and return the final result."""
         return self.catch_up()
 
+    def _write_staged(self, batch: DataFrame, batch_id: int) -> None:
+        """Pass the output of a stateful operator through Parquet on its way to ``write_batch``.
+
+        Spark would otherwise run the operator again for every use, plan without adaptive execution,
+        and take rows that a watermark releases for as small as the batch's input.
+        """
+        schema = batch.schema.toNullable().toDDL()
+        staging = CarryOver(self.spark, f"{self.folder}/staging", schema)
+        staging.hand_on(batch, batch_id)
+        staged = staging.take_over(batch_id + 1)
+        if not staged.isEmpty():
+            self.write_batch(staged, batch_id)
+
 
 class ClockedJob(StreamJob):
     """A job that holds results back until time has passed them.

@@ -26,6 +26,7 @@ class LogRate(StreamJob):
     name = "log_rate"
     source = "log_entries"
     output_mode = "update"
+    uses_state_store = True
 
     @cached_property
     def rates(self) -> DayTable:

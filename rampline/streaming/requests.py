@@ -10,7 +10,6 @@ from rampline.keys import SIMULATION
 from rampline.operators import requests as ops
 from rampline.operators.distributions import Distributions
 from rampline.parallel import concurrently
-from rampline.scratch import materialize
 from rampline.sources.storage import DayTable
 from rampline.streaming.job import ClockedJob, StreamJob, with_deadline
 from rampline.streaming.tables import BatchLog, CarryOver
@@ -26,6 +25,7 @@ class _ClosingBuckets(ClockedJob):
     """Each bucket is computed once, at its end, from the requests that have arrived by then."""
 
     source = "load_requests"
+    uses_state_store = True
 
     def open_requests(self, records: DataFrame) -> DataFrame:
         """The requests that arrived in time, with their bucket's end as deadline."""
@@ -52,10 +52,8 @@ class ResponseRollup(_ClosingBuckets):
         return self.open_requests(rows).groupBy(*key).count()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        closed = materialize(batch)
-        if not closed.isEmpty():
-            durations = Distributions.of(closed, ops.ROLLUP_KEY, "duration_ms", weight="count")
-            self.rollup.append(ops.summarize_durations(durations), batch_id)
+        durations = Distributions.of(batch, ops.ROLLUP_KEY, "duration_ms", weight="count")
+        self.rollup.append(ops.summarize_durations(durations), batch_id)
 
     def result(self) -> DataFrame:
         return self.rollup.read()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rampline.operators import traces
 from rampline.operators.frames import named
 from rampline.operators.intervals import join_within
-from rampline.scratch import materialize
 from rampline.sources.inputs import read_table
 from rampline.streaming.job import ClockedJob, StreamJob
 from rampline.streaming.tables import BatchLog, CounterTable
@@ -23,6 +22,7 @@ class TraceAssembly(ClockedJob):
 
     name = "trace_assembly"
     source = "trace_spans"
+    uses_state_store = True
     idle = "10 seconds"
 
     @cached_property
@@ -47,19 +47,17 @@ class TraceAssembly(ClockedJob):
         return sessions.agg(*summary).drop("session_window")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        closed, bounds = materialize(batch), ("first_arrival_ts", "last_arrival_ts")
-        period = closed.select(F.unix_micros(F.min(bounds[0])), F.unix_micros(F.max(bounds[1])))
+        bounds = ("first_arrival_ts", "last_arrival_ts")
+        period = batch.select(F.unix_micros(F.min(bounds[0])), F.unix_micros(F.max(bounds[1])))
         first, last = period.first()
-        if first is None:
-            return
         spans = (
             read_table(self.spark, self.data_dir, self.source)
             .select("trace_id", "span_id", "arrival_ts")
             .where(f"arrival_ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
         )
         counted = (
-            join_within(spans, closed, ["trace_id"], "arrival_ts", bounds, include_end=True)
-            .groupBy(*closed.columns)
+            join_within(spans, batch, ["trace_id"], "arrival_ts", bounds, include_end=True)
+            .groupBy(*batch.columns)
             .agg(F.count_distinct("span_id").alias("span_count"))
         )
         self.pieces.append(counted, batch_id)
@@ -78,6 +76,7 @@ class SpanCounters(StreamJob):
     name = "span_counters"
     source = "trace_spans"
     output_mode = "update"
+    uses_state_store = True
 
     @cached_property
     def _increments(self) -> dict:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rampline.operators.distributions import Distributions, nearest_rank
-from tests.support.tables import dicts, frame
+from rampline.operators.skew import split_after_deduplicating, split_oversized
+from tests.support.tables import dicts, frame, rows
 
 # With these limits none, one or nearly all of the groups below are oversized.
 LIMITS = pytest.mark.parametrize("limit", [10_000, 100, 1])
@@ -65,11 +66,25 @@ def test_pools_of_deduplicated_groups(spark, groups, limit):
     points = [
         (g, n, v - less) for g in groups for n, v in enumerate(groups[g]) for less in (0, 0, 1)
     ]
-    table = frame(spark, "g string, slot int, value double", points)
+    table = frame(spark, "g string, ts int, value double", points)
     members = {"a": ["hot", "single", "absent"], "b": ["constant", "single"], "c": ["hot"]}
     pools = frame(spark, "g string, member string", [(g, m) for g in members for m in members[g]])
-    values = Distributions.of(table, ["g"], once_per="slot", max_in_row=limit)
+    values = Distributions.of_points(table, ["g"], max_in_row=limit)
     found = dicts(values.pooled(pools, "g", "member", size="size").at_quantiles(q=0.3))
     assert sorted((row["g"], row["size"]) for row in found) == [("a", 2), ("b", 2), ("c", 1)]
     for row in found:
         assert_describes(row, [v for member in members[row["g"]] for v in groups.get(member, [])])
+
+
+@pytest.mark.parametrize("max_listed", [1, 1000])
+def test_oversized_groups_are_split_off_by_filter_or_by_join(spark, max_listed):
+    table = frame(spark, "g string", [(g,) for g in [*"aaabbc", None, None, None]])
+    ordinary, oversized = split_oversized(table, ["g"], 2, max_listed=max_listed)
+    assert rows(ordinary) == [("b",), ("b",), ("c",)]
+    assert rows(oversized) == [(None,)] * 3 + [("a",)] * 3
+
+
+def test_a_group_of_copies_shrinks_back_to_an_ordinary_one(spark):
+    table = frame(spark, "g string, value int", [("copies", n % 3) for n in range(50)])
+    ordinary, oversized = split_after_deduplicating(table, ["g"], 2, "value")
+    assert rows(ordinary) == [("copies", 2)] and oversized is None
