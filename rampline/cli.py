@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from rampline.jobs import BATCH_JOBS, STREAM_JOBS
-from rampline.session import build_session
+from rampline.session import build_session, size_shuffles
 
 # A build can tell this from a crash (1) and from wrong arguments (2).
 GATE_FAILED = 3
@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
 
     def command(name: str, summary: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary)
+        added = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         added.add_argument("--input", required=True, help="folder with the input tables")
         return added
 
@@ -78,6 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit code."""
     chosen = _parser().parse_args(arguments)
     spark = build_session()
+    size_shuffles(spark, chosen.input)
     if chosen.command == "follow":
         job = STREAM_JOBS[chosen.stream](spark, chosen.input, chosen.output, chosen.files_per_batch)
         job.start(chosen.every).awaitTermination()

@@ -55,22 +55,22 @@ class Series:
             F.unix_micros("ts").alias("at"),
             "value",
         ).selectExpr("*", f"{_HOUR_START} AS hour")
-        ordinary, dense = split_oversized(rows, [*_OWNER, "hour"], max_packed)
-        if dense is not None:
-            series = [*_OWNER, "hour", F.expr("sort_array(array_remove(texts, ''))")]
-            ordinary, dense = split_after_deduplicating(rows, series, max_packed, "value", dense)
+        ordinary, dense = rows.where(is_finite("value")), None
+        _, crowded = split_oversized(rows, [*_OWNER, "hour"], max_packed)
+        if crowded is not None:
+            key = [*_OWNER, "hour", F.expr("sort_array(array_remove(texts, ''))")]
+            ordinary, dense = split_after_deduplicating(ordinary, key, max_packed, "value", crowded)
         # Leading with a hash lets sorts tell series apart without comparing their long names.
-        pieces = (
-            ordinary.where(is_finite("value"))
-            .groupBy(F.xxhash64(*_OWNER, "hour", "texts"), *_OWNER, "hour", "names", "texts")
-            .agg(F.collect_list("at").alias("at"), F.collect_list("value").alias("value"))
+        as_scraped = [F.xxhash64(*_OWNER, "hour", "texts"), *_OWNER, "hour", "names", "texts"]
+        pieces = ordinary.groupBy(*as_scraped).agg(
+            F.collect_list("at").alias("at"), F.collect_list("value").alias("value")
         )
         labels = "map_from_arrays(names, texts) AS labels"
         # Filters on generated columns are not pushed down, so all selections share one scan.
         selectable = f"inline_outer(array(struct(metric, {labels})))"
         return cls(
             pieces.selectExpr(*SERVICE, "hour", "arrays_zip(at, value) AS samples", selectable),
-            None if dense is None else dense.where(is_finite("value")).selectExpr("*", labels),
+            None if dense is None else dense.selectExpr("*", labels),
         )
 
     @property

@@ -16,6 +16,8 @@ from rampline.operators.frames import computed_once
 
 LOOKBACK = 5 * MINUTE
 
+_IS_THINNED = "array_max(samples.skipped) > 0"
+
 
 def _samples_until(time: str, cell: int) -> str:
     """SQL for the number of an indexed chunk's samples at or before ``time``, a cell's end."""
@@ -101,14 +103,15 @@ def instant_rates(
     )
 
 
-def _extents(series: Series, window: timedelta, step: timedelta, **between: str) -> DataFrame:
+def _extents(series: Series, window: timedelta, step: timedelta, **amounts: str) -> DataFrame:
     """Per range with ``n`` >= 2 samples: its end values, and how far they are extrapolated.
 
     ``span`` is the seconds between the end samples; ``head`` and ``tail`` are added on either side.
     """
     count = "bigint(hi - lo)"
     if series.dense is not None:
-        between["skipped"] = "transform(samples, s -> coalesce(s.skipped, 0))"
+        skipped = "transform(samples, s -> coalesce(s.skipped, 0))"
+        amounts["skipped"] = f"if({_IS_THINNED}, {skipped}, NULL)"
         count = "bigint(hi - lo + skipped)"
 
     def margin(length: str) -> str:
@@ -117,7 +120,7 @@ def _extents(series: Series, window: timedelta, step: timedelta, **between: str)
         return f"if({is_cut_off}, (last.at - first.at) / 1e6 / (n - 1) / 2, ({length}) / 1e6)"
 
     return (
-        _ranges(series, window, step, 2, **between)
+        _ranges(series, window, step, 2, **amounts)
         .selectExpr("*", f"{count} AS n", "samples[lo] AS first", "samples[hi - 1] AS last")
         .selectExpr(
             "*",
@@ -135,11 +138,10 @@ def counter_rates(series: Series, window: timedelta = MINUTE, step: timedelta =
     beyond the moment at which the counter would have been zero.
     """
     drop = "if(s.value < get(samples, i - 1).value, samples[i - 1].value, 0)"
-    if series.dense is None:
-        never_drops = "samples.value = sort_array(samples.value)"
-        lost = f"if({never_drops}, NULL, transform(samples, (s, i) -> {drop}))"
-    else:
-        lost = f"transform(samples, (s, i) -> coalesce(s.lost, {drop}))"
+    never_drops = "samples.value = sort_array(samples.value)"
+    lost = f"if({never_drops}, NULL, transform(samples, (s, i) -> {drop}))"
+    if series.dense is not None:
+        lost = f"if({_IS_THINNED}, transform(samples, (s, i) -> coalesce(s.lost, {drop})), {lost})"
     head = "if(growth > 0 AND first.value >= 0, least(head, span * first.value / growth), head)"
     return (
         _extents(series, window, step, lost=lost)

@@ -49,11 +49,6 @@ def selector(metrics: str | Iterable[str], *matchers: Column) -> Column:
     return reduce(and_, matchers, F.col("metric").isin(names))
 
 
-def metric_starts_with(prefixes: Iterable[str]) -> Column:
-    """Whether a sample's metric belongs to one of the families that ``prefixes`` name."""
-    return reduce(or_, [F.col("metric").startswith(prefix) for prefix in prefixes], F.lit(False))
-
-
 def series_where(samples: Samples, condition: Column, labels: Sequence[str] = ()) -> Series:
     """The series that meet ``condition``, with ``labels`` as columns; '' where one is missing.
 

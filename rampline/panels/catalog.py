@@ -14,7 +14,7 @@ from rampline.functions.times import MINUTE
 from rampline.keys import PANEL_SERIES, SCOPE
 from rampline.operators.frames import stack
 from rampline.operators.runs import assign_to_runs
-from rampline.operators.samples import Samples, metric_starts_with, series_where
+from rampline.operators.samples import Samples, select_series
 from rampline.operators.traces import CALLS_METRIC, LATENCY_METRIC
 from rampline.panels import agents, cluster, jvm, load, pools, spans
 from rampline.parallel import concurrently
@@ -48,7 +48,7 @@ class Panel(NamedTuple):
 class PanelSource:
     """One table that feeds several panels, and its columns that name instance and series.
 
-    ``metrics`` are the prefixes of the metric names that it reads, if any.
+    ``metrics`` are the metrics that it reads, if any.
     """
 
     dashboard: str
@@ -110,7 +110,7 @@ CATALOG = (
     PanelSource(
         "db_pool",
         lambda data: pools.db_pool_timings(data.samples),
-        metrics=[pools.DB_POOL],
+        metrics=[*pools.DB_POOL_TIMERS, pools.DB_POOL_TIMEOUTS],
         instance=["service"],
         series=["label_set"],
         panels=[
@@ -124,7 +124,7 @@ CATALOG = (
     PanelSource(
         "http_pool",
         lambda data: pools.http_pool_usage(data.samples),
-        metrics=[pools.HTTP_POOL],
+        metrics=pools.HTTP_POOL_GAUGES,
         instance=["service"],
         series=["httpclient"],
         panels=[
@@ -137,7 +137,7 @@ CATALOG = (
     PanelSource(
         "jvm",
         lambda data: jvm.gauge_panels(data.samples),
-        metrics=["system_", "process_", "jvm_threads_"],
+        metrics=[metric for metrics in jvm.GAUGE_PANELS.values() for metric in metrics],
         instance=["service"],
         series=["series", "member"],
         panels=[
@@ -170,7 +170,7 @@ CATALOG = (
     PanelSource(
         "gc",
         lambda data: jvm.gc_pauses(data.samples),
-        metrics=[jvm.GC_PAUSE],
+        metrics=[jvm.GC_PAUSE + "count", jvm.GC_PAUSE + "sum"],
         instance=["service"],
         series=["cause"],
         panels=[
@@ -349,10 +349,13 @@ def as_panel_points(table: DataFrame, source: PanelSource) -> DataFrame:
 
 
 def run_panel_points(data: Telemetry, catalog: Sequence[PanelSource] = CATALOG) -> DataFrame:
-    """The points of all panels in ``catalog`` per run, in the layout of ``runs.run_points``."""
+    """The points of all panels in ``catalog`` per run, in the layout of ``runs.run_points``.
+
+    Metric samples are scanned once for all of them.
+    """
     if data.samples is not None:
-        wanted = metric_starts_with(sorted({name for source in catalog for name in source.metrics}))
-        data = replace(data, samples=series_where(data.samples, wanted))
+        wanted = sorted({name for source in catalog for name in source.metrics})
+        data = replace(data, samples=select_series(data.samples, wanted))
 
     def points_of(source: PanelSource) -> DataFrame:
         return as_panel_points(source.table(data), source)

@@ -15,7 +15,17 @@ from rampline.operators.samples import Samples, select_series
 from rampline.operators.vectors import aggregate_by, combine_series, filter_by_value, of_metric
 
 DB_POOL = "hikaricp_connections_"
+DB_POOL_PHASES = ("acquire", "usage", "creation")
+DB_POOL_TIMERS = [
+    f"{DB_POOL}{phase}_seconds_{part}" for phase in DB_POOL_PHASES for part in ("sum", "count")
+]
+DB_POOL_TIMEOUTS = DB_POOL + "timeout_total"
+
 HTTP_POOL = "httpcomponents_httpclient_pool_"
+HTTP_POOL_GAUGES = [
+    HTTP_POOL + name
+    for name in ("total_connections", "total_max", "total_pending", "route_max_default")
+]
 
 
 def db_pool_connections(
@@ -31,12 +41,10 @@ def db_pool_connections(
 
 def db_pool_timings(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Seconds to acquire, use and create a connection, and queries and timeouts per second."""
-    phases = ("acquire", "usage", "creation")
-    timers = [f"{DB_POOL}{phase}_seconds_{part}" for phase in phases for part in ("sum", "count")]
-    counters = select_series(samples, [*timers, DB_POOL + "timeout_total"])
+    counters = select_series(samples, [*DB_POOL_TIMERS, DB_POOL_TIMEOUTS])
     rates = stack(
-        instant_rates(select_series(counters, timers), 2 * MINUTE, step),
-        counter_rates(select_series(counters, DB_POOL + "timeout_total"), 2 * MINUTE, step),
+        instant_rates(select_series(counters, DB_POOL_TIMERS), 2 * MINUTE, step),
+        counter_rates(select_series(counters, DB_POOL_TIMEOUTS), 2 * MINUTE, step),
     )
 
     def rate(metric: str) -> Column:
@@ -44,7 +52,7 @@ def db_pool_timings(samples: Samples, step: timedelta = TICK) -> DataFrame:
 
     columns = {
         f"{phase}_s": F.try_divide(rate(f"{phase}_seconds_sum"), rate(f"{phase}_seconds_count"))
-        for phase in phases
+        for phase in DB_POOL_PHASES
     }
     columns.update(queries_per_s=rate("usage_seconds_count"), timeouts_per_s=rate("timeout_total"))
     timings = aggregate_by(rates, [*SERVICE, "label_set"], **columns)
@@ -66,11 +74,10 @@ def saturated_db_pools(samples: Samples, step: timedelta = TICK, above: float =
 
 def http_pool_usage(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """The share of each HTTP client's pool that is leased, with its limits and waiting requests."""
-    leased, total_max = HTTP_POOL + "total_connections", HTTP_POOL + "total_max"
-    pending, route_max = HTTP_POOL + "total_pending", HTTP_POOL + "route_max_default"
+    leased, total_max, pending, route_max = HTTP_POOL_GAUGES
     gauges = select_series(
         samples,
-        [leased, total_max, pending, route_max],
+        HTTP_POOL_GAUGES,
         (F.col("metric") != leased) | (label("state") == "leased"),
         labels=["httpclient"],
     )

@@ -2,8 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from rampline.scratch import hadoop_path, is_local
+
 DEFAULT_SETTINGS = {
     # Telemetry compresses fifty-fold and more, so small files and shuffle blocks hold real work.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "64k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # One system or run can dominate a join; splitting it is worth an extra shuffle.
@@ -16,14 +19,41 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+CLUSTER_SETTINGS = {
+    # The state of a stream that runs for weeks does not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply ``DEFAULT_SETTINGS``, leaving alone whatever the session has set itself."""
-    for key, value in DEFAULT_SETTINGS.items():
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def _set_unless_set(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def apply_defaults(spark: SparkSession) -> None:
+    """Apply the settings above, leaving alone whatever the session has set itself."""
+    _set_unless_set(spark, DEFAULT_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS))
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Unless it is set, choose the number of shuffle partitions from the size of the input.
+
+    Erring high is cheap, because adaptive execution combines partitions that turn out small.
+    """
+    files, folder = hadoop_path(spark, data_dir)
+    by_size = files.getContentSummary(folder).getLength() // _INPUT_BYTES_PER_PARTITION
+    at_least = spark.sparkContext.defaultParallelism if is_local(spark) else 200
+    partitions = min(max(by_size, at_least), _MAX_SHUFFLE_PARTITIONS)
+    _set_unless_set(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:

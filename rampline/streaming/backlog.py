@@ -1,6 +1,7 @@
 """Run a streaming job over all that an input folder holds, and return its final result.
 
-To follow a folder that is still being filled, create the job and call its ``start`` instead.
+The input is taken as complete, so whatever is still open is closed for good. To follow a folder
+that is still being filled, create the job and call its ``start`` or ``catch_up`` instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession

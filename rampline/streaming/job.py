@@ -94,7 +94,7 @@ class ClockedJob(StreamJob):
     """
 
     def heartbeat(self, now: datetime) -> None:
-        """Promise that all rows from before ``now`` are already in the input."""
+        """Promise that all rows from before ``now`` are in the input, and none waits in a queue."""
         beat = self.spark.range(1, numPartitions=1).select(F.lit(now).alias("heartbeat_ts"))
         beat.write.mode("append").parquet(f"{self.folder}/heartbeats")
 
@@ -117,7 +117,7 @@ class ClockedJob(StreamJob):
         beats = self.spark.readStream.schema(schema).parquet(path)
         has_time = F.col(time).isNotNull()
         nullable = {f.name: F.when(has_time, F.col(f.name)) for f in rows.schema if not f.nullable}
-        return stack(rows.withColumns(nullable), beats.withColumn(time, F.col("heartbeat_ts")))
+        return stack(beats.withColumn(time, F.col("heartbeat_ts")), rows.withColumns(nullable))
 
     def on_arrival_clock(self, rows: DataFrame) -> DataFrame:
         """``rows`` under a watermark that follows arrivals and heartbeats."""

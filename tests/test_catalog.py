@@ -8,6 +8,7 @@ from rampline.plans import dashboards, requests_sql
 from rampline.plans import dashboards_sql as sql
 from rampline.plans.common_sql import in_runs
 from tests.support.sql import assert_same_rows, run_sql
+from tests.support.tables import rows
 
 PANELS = [(source.dashboard, panel.panel_id) for source in CATALOG for panel in source.panels]
 
@@ -42,6 +43,12 @@ def test_panel_ids_are_unique_and_cover_the_standard_rules():
     assert set(standard_rules.classified_panels()) <= set(PANELS)
 
 
+def test_every_source_yields_points(points):
+    charted = set(rows(points.select("dashboard", "panel_id").distinct()))
+    for source in CATALOG:
+        assert any((source.dashboard, panel.panel_id) in charted for panel in source.panels), source
+
+
 def test_a_series_has_one_point_per_run_and_time(points):
     assert points.drop("value", "unit", "in_ramp_up").distinct().count() == points.count()
 

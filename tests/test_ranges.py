@@ -77,6 +77,7 @@ def test_fractions_of_a_second_are_refused(spark):
 def test_hours_too_dense_to_pack_give_the_same_results(spark, evaluate):
     rng = random.Random(2)
     busy = [(HOUR - rng.randrange(400) / 2, rng.randrange(50)) for _ in range(600)]
+    busy += [(time, float(text)) for time, _ in busy[::9] for text in ("nan", "inf")]
     quiet = [(HOUR + 10 * n, 60 + n) for n in range(12)]
     split = series_of(spark, busy + quiet, max_packed=100)
     assert split.dense is not None and not split.pieces.isEmpty()
