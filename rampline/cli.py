@@ -4,11 +4,13 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from rampline.jobs import BATCH_JOBS, STREAM_JOBS
 from rampline.session import build_session, size_shuffles
+from rampline.sources.inputs import Slice
 
 # A build can tell this from a crash (1) and from wrong arguments (2).
 GATE_FAILED = 3
@@ -35,6 +37,15 @@ _OPTIONS = {
     "now": ("--now", {"required": True, "type": _instant, "help": "the time to judge ages by"}),
 }
 
+# The flags for the fields of a ``Slice``.
+_SLICE_OPTIONS = {
+    "systems": ("--system", {"action": "append", "help": "only this system; may be repeated"}),
+    "environments": ("--environment", {"action": "append", "help": "likewise for environments"}),
+    "services": ("--service", {"action": "append", "help": "likewise for services"}),
+    "since": ("--since", {"type": _instant, "help": "only telemetry from this time on"}),
+    "until": ("--until", {"type": _instant, "help": "only telemetry before this time"}),
+}
+
 
 def _summary(documented: Callable) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("``", "")
@@ -51,9 +62,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in BATCH_JOBS.items():
         options = command(name, _summary(job))
-        for parameter, (flag, settings) in _OPTIONS.items():
-            if parameter in inspect.signature(job).parameters:
-                options.add_argument(flag, dest=parameter, **settings)
+        parameters = inspect.signature(job).parameters
+        flags = {name: option for name, option in _OPTIONS.items() if name in parameters}
+        if Slice in get_args(parameters["data_dir"].annotation):
+            flags |= _SLICE_OPTIONS
+        for parameter, (flag, settings) in flags.items():
+            options.add_argument(flag, dest=parameter, **settings)
         options.add_argument("--save", help="write the result to this new folder, not the screen")
         if name in FAILURES:
             options.add_argument(
@@ -85,7 +99,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     options = {name: value for name, value in vars(chosen).items() if name in _OPTIONS}
-    result = BATCH_JOBS[chosen.command](spark, chosen.input, **options)
+    part = {name: value for name, value in vars(chosen).items() if name in _SLICE_OPTIONS and value}
+    source = Slice(chosen.input, **part) if part else chosen.input
+    result = BATCH_JOBS[chosen.command](spark, source, **options)
     if chosen.save:
         result.write.parquet(chosen.save)
     else:

@@ -121,6 +121,7 @@ BATCH_JOBS = {
         ingest.ingest_zipkin_spans,
         ingest.ingest_otlp_spans,
         ingest.ingest_check_feed,
+        ingest.build_input_tables,
         ingest.apply_retention,
         backlog.stream_response_rollup,
         backlog.stream_rollup_late,

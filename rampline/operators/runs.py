@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rampline.functions.labels import or_empty
 from rampline.functions.numbers import is_finite
-from rampline.functions.times import utc_day
+from rampline.functions.times import HOUR, floor_time
 from rampline.keys import HISTORY, PANEL_SERIES, SCOPE
 from rampline.operators.intervals import join_within
 from rampline.operators.ordered import Running, highest, lowest, over_earlier_rows, total
@@ -60,7 +60,8 @@ def run_points(
 
 def _over_history(runs: DataFrame, **aggregates: Running) -> DataFrame:
     finished = finished_runs(runs).select(*HISTORY, *_RUN_ORDER, "is_baseline")
-    return over_earlier_rows(finished, HISTORY, _RUN_ORDER, utc_day("start_ts"), **aggregates)
+    hour = floor_time("start_ts", HOUR)
+    return over_earlier_rows(finished, HISTORY, _RUN_ORDER, hour, **aggregates)
 
 
 def reference_runs(runs: DataFrame) -> DataFrame:

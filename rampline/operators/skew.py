@@ -1,5 +1,6 @@
 """Tell the groups that fit into one row from those that have to be spread over the cluster."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rampline.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def split_oversized(
     rows: DataFrame,
@@ -31,6 +34,7 @@ def split_oversized(
     listed = [row[0] for row in oversized.take(max_listed + 1)]
     if not listed:
         return rows, None
+    _log.info("at least %d groups by %s have more than %d rows", len(listed), keys, limit)
     if len(listed) <= max_listed:
         return rows.where(~group.isin(listed)), rows.where(group.isin(listed))
     oversized, is_same = materialize(oversized), group == F.col("_group")

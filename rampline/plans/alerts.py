@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rampline.keys import SCOPE
 from rampline.operators import alerts
+from rampline.operators.frames import lookup
 from rampline.panels import alert_rules
 from rampline.plans.metrics import read_samples
 from rampline.scratch import materialize, output_folder
-from rampline.sources.inputs import read_table
+from rampline.sources.inputs import Slice, read_table
 from rampline.sources.storage import DayTable
 
 
-def metric_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_alert_episodes(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Evaluate the metric alert rules every 15 seconds and join their firings into episodes."""
     return alert_rules.metric_episodes(read_samples(spark, data_dir))
 
 
-def panel_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_alert_states(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Move each container through ok, pending and alerting for CPU, throttling and restarts."""
     return alert_rules.container_alert_states(read_samples(spark, data_dir))
 
 
-def alerts_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_for_runs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Attach alert episodes to the test runs that they overlap."""
     runs = read_table(spark, data_dir, "test_runs")
     attached = alerts.alerts_for_runs(metric_alert_episodes(spark, data_dir), runs)
@@ -40,7 +41,9 @@ def alert_notifications(
     stored = DayTable(spark, f"{out_dir}/alert_episodes", "start_ts", ["alert_name"])
     episodes = stored.replace_days(metric_alert_episodes(spark, data_dir)).read()
     notices, key = materialize(alerts.notices(episodes)), ["alert_name", "tick_ts"]
+    summary = lookup({rule.name: rule.summary for rule in alert_rules.METRIC_RULES}, "alert_name")
     DayTable(spark, f"{out_dir}/outbox_members", "tick_ts").append_new(
-        alerts.notice_members(notices, episodes), [*key, *SCOPE, "service", "pool"]
+        alerts.notice_members(notices, episodes).withColumn("summary", summary),
+        [*key, *SCOPE, "service", "pool"],
     )
     return DayTable(spark, f"{out_dir}/outbox", "tick_ts").append_new(notices, key).read()

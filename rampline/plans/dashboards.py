@@ -9,11 +9,11 @@ from rampline.panels.catalog import Telemetry, run_panel_points
 from rampline.plans.metrics import read_samples
 from rampline.plans.requests import read_requests
 from rampline.scratch import materialize, output_folder
-from rampline.sources.inputs import read_table
+from rampline.sources.inputs import Slice, read_table
 from rampline.sources.storage import DayTable, RunTable
 
 
-def read_telemetry(spark: SparkSession, data_dir: str) -> Telemetry:
+def read_telemetry(spark: SparkSession, data_dir: str | Slice) -> Telemetry:
     """Everything that the built-in panels draw on."""
     requests, samples = read_requests(spark, data_dir), read_samples(spark, data_dir)
     return Telemetry(
@@ -33,72 +33,72 @@ def dashboard_points(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table.replace_runs(run_panel_points(data), data.runs).read()
 
 
-def db_pool_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def db_pool_connections(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart active, idle and pending database connections per pool and pod."""
     return pools.db_pool_connections(read_samples(spark, data_dir))
 
 
-def db_pool_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+def db_pool_timings(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart acquire, usage and creation times, queries and timeouts for each database pool."""
     return pools.db_pool_timings(read_samples(spark, data_dir))
 
 
-def saturated_db_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def saturated_db_pools(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Find the moments at which one instance used over 80% of its database connection pool."""
     return pools.saturated_db_pools(read_samples(spark, data_dir))
 
 
-def http_pool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def http_pool_usage(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart how full each HTTP client's connection pool is."""
     return pools.http_pool_usage(read_samples(spark, data_dir))
 
 
-def http_request_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def http_request_panels(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart rate, errors and mean duration of the HTTP requests that services serve and send."""
     return pools.http_requests(read_samples(spark, data_dir))
 
 
-def jvm_gauge_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def jvm_gauge_panels(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Stack the JVM's CPU, load, thread and file-descriptor panels into one table."""
     return jvm.gauge_panels(read_samples(spark, data_dir))
 
 
-def jvm_counter_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def jvm_counter_panels(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart log events per level and the growth of the young and old generation."""
     return jvm.counter_panels(read_samples(spark, data_dir))
 
 
-def gc_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+def gc_pauses(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart minor and major garbage collections by cause."""
     return jvm.gc_pauses(read_samples(spark, data_dir))
 
 
-def jvm_memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def jvm_memory_usage(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart JVM memory in use per pool, per area and in total."""
     return jvm.memory_usage(read_samples(spark, data_dir))
 
 
-def pod_cpu_of_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pod_cpu_of_limit(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart each pod's CPU use as a percentage of its limit, and the average per namespace."""
     return cluster.pod_cpu_of_limit(read_samples(spark, data_dir))
 
 
-def container_cpu_of_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_cpu_of_limit(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart each container's CPU use as a percentage of its own limit."""
     return cluster.container_cpu_of_limit(read_samples(spark, data_dir))
 
 
-def cpu_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_throttling(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the share of CPU periods in which each container was throttled."""
     return cluster.cpu_throttling(read_samples(spark, data_dir))
 
 
-def pod_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+def pod_memory(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the working-set memory of each pod on its node."""
     return cluster.pod_memory(read_samples(spark, data_dir))
 
 
-def node_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_cpu(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart how busy each cluster node is."""
     return cluster.node_cpu(read_samples(spark, data_dir))
 
@@ -111,52 +111,52 @@ def container_restarts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return restarts
 
 
-def resource_limits_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_limits_table(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """List the CPU and memory limits that each pod has had."""
     return cluster.resource_limits(read_samples(spark, data_dir))
 
 
-def pod_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def pod_workloads(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Derive the deployments behind short-lived pod names."""
     return cluster.pod_workloads(read_samples(spark, data_dir))
 
 
-def container_cpu_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_cpu_memory(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart CPU and memory use of each run's containers, with gaps shown as nulls."""
     points = read_table(spark, data_dir, "agent_points")
     return agents.container_cpu_memory(points, read_table(spark, data_dir, "test_runs"))
 
 
-def container_io_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_io_network(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart each container's block I/O and network byte counters."""
     return agents.container_io_network(read_table(spark, data_dir, "agent_points"))
 
 
-def recorder_gc(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorder_gc(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Count and time the garbage collections in flight-recorder events."""
     return agents.recorder_gc(read_table(spark, data_dir, "agent_points"))
 
 
-def recorder_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorder_resources(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the peaks of CPU, heap, threads and container use from the flight recorder."""
     return agents.recorder_resources(read_table(spark, data_dir, "agent_points"))
 
 
-def span_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_latency_p95(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the 95th percentile span duration from stored histograms."""
     return spans.latency_p95(read_samples(spark, data_dir))
 
 
-def span_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_throughput(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart spans per second from stored call counters."""
     return spans.throughput(read_samples(spark, data_dir))
 
 
-def span_percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_percentile_table(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Tabulate the time-averaged median, 95th and 99th percentile span duration."""
     return spans.percentile_table(read_samples(spark, data_dir))
 
 
-def span_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_count_table(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Tabulate span counts per service, span name and hour."""
     return spans.count_table(read_samples(spark, data_dir))

@@ -8,23 +8,23 @@ from rampline.keys import SCOPE
 from rampline.operators import logs
 from rampline.operators.statements import slow_statements
 from rampline.scratch import output_folder
-from rampline.sources.inputs import read_table
+from rampline.sources.inputs import Slice, read_table
 from rampline.sources.storage import DayTable
 
 # The label value under which a log store files lines whose sender named no service.
 LOAD_GENERATOR_SERVICE = "unknown_service"
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _entries(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return read_table(spark, data_dir, "log_entries")
 
 
-def log_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_rate(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart log lines per second by service and level over a sliding minute."""
     return logs.log_rate(logs.by_level(_entries(spark, data_dir)), logs.LEVEL_KEY)
 
 
-def log_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_json_fields(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Extract every field of JSON log lines without a schema, flagging lines that do not parse."""
     extracted = F.transform(F.map_entries("fields"), lambda f: F.concat_ws("=", f.key, f.value))
     return logs.extract_json_fields(_entries(spark, data_dir)).select(
@@ -32,25 +32,25 @@ def log_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_unpack(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Restore packed log lines: the embedded entry becomes the line, its companions labels."""
     return logs.unpack_lines(_entries(spark, data_dir)).select(
         "ts", "service", "unpacked", label_set("labels").alias("label_set"), "line"
     )
 
 
-def tail_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_app_logs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Show the newest 100 application log lines of every service in readable form."""
     return logs.tail_application_logs(_entries(spark, data_dir))
 
 
-def request_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_log_lines(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Turn the load generator's doubly encoded debug lines into readable lines per request."""
     lines = logs.request_lines(_entries(spark, data_dir))
     return lines.select("ts", "request_name", "status_code", "formatted")
 
 
-def request_log_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_log_rate(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the load generator's logged responses per second by request name."""
     own = _entries(spark, data_dir).where(label("service_name") == LOAD_GENERATOR_SERVICE)
     return logs.log_rate(logs.request_lines(own), ["request_name"])

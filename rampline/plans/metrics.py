@@ -13,13 +13,13 @@ from rampline.operators.chunks import Series, unpack_samples
 from rampline.operators.runs import assign_to_runs
 from rampline.panels import cluster, jvm, pools
 from rampline.scratch import output_folder
-from rampline.sources.inputs import read_table
+from rampline.sources.inputs import Slice, read_table
 from rampline.sources.storage import DayTable
 
 GAUGE_LEGEND = "{{__name__}} [{{ pod }}] on {{instance}}"
 
 
-def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_samples(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """The metric samples as they were scraped."""
     return read_table(spark, data_dir, "metric_samples")
 
@@ -42,7 +42,7 @@ def store_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def select_series(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Slice,
     *,
     namespaces: str = "acc|perf|staging",
     job_prefixes: Sequence[str] = ("zorvane", "billing", "catalog", "ledger", "depot"),
@@ -72,30 +72,30 @@ def select_series(
     )
 
 
-def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_to_grid(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Put every series on a 15-second grid, carrying its latest value for up to five minutes."""
     return ranges.align_to_grid(Series.of(read_samples(spark, data_dir)))
 
 
-def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_rates(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute every counter's increase and rate over a sliding minute, corrected for resets."""
     counters = read_samples(spark, data_dir).where(ops.is_counter())
     return ranges.counter_rates(Series.of(counters))
 
 
-def instant_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def instant_rates(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute every counter's momentary rate from its last two samples."""
     counters = read_samples(spark, data_dir).where(ops.is_counter())
     return ranges.instant_rates(Series.of(counters))
 
 
-def gauge_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def gauge_deltas(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute how far every gauge rose or fell over the last minute."""
     gauges = read_samples(spark, data_dir).where(~ops.is_counter())
     return ranges.gauge_deltas(Series.of(gauges))
 
 
-def legend_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def legend_summaries(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Build each run's legend table: a display name and summary values for every gauge series."""
     gauges = ops.series_where(read_samples(spark, data_dir), ~ops.is_counter(), ["pod", "instance"])
     values = ranges.align_to_grid(gauges)
@@ -108,7 +108,7 @@ def legend_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.reduce_series(titled, ["run_id", "service", "metric", "label_set", "legend"])
 
 
-def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_values(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """List the values of every label and tag per scope, to fill cascading dashboard variables."""
     return inventory.label_values(
         {
@@ -119,7 +119,7 @@ def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_cardinality(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Estimate series and label-value counts, to watch how close they are to the store limits."""
     points = read_table(spark, data_dir, "agent_points")
     return inventory.series_cardinality(read_samples(spark, data_dir), points)

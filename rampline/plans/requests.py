@@ -11,7 +11,7 @@ from rampline.operators import requests as ops
 from rampline.operators.frames import in_period
 from rampline.panels import load
 from rampline.scratch import materialize, output_folder
-from rampline.sources.inputs import read_table
+from rampline.sources.inputs import Slice, read_table
 from rampline.sources.storage import DayTable
 
 _THROUGHPUT_TABLE = """
@@ -19,7 +19,7 @@ _THROUGHPUT_TABLE = """
     bucket_ts timestamp, total bigint, failed bigint, last_load int"""
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_requests(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """The usable requests of all load tools."""
     return ops.unify_load_tools(read_table(spark, data_dir, "load_requests"))
 
@@ -91,34 +91,34 @@ def upsert_throughput_rollup(
     return table.read()
 
 
-def cumulative_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_throughput(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Count all and failed requests per 10 seconds, with their running totals."""
     counts = ops.throughput_counts(ops.in_buckets(read_requests(spark, data_dir)))
     return ops.with_running_throughput(counts)
 
 
-def load_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_response_times(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the median, 99th percentile and mean response time of passed requests per run."""
     rollup = ops.response_time_rollup(read_requests(spark, data_dir))
     return load.response_times(rollup, read_table(spark, data_dir, "test_runs"))
 
 
-def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_throughput(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart passed and failed requests per second, per request name and in total."""
     return load.throughput(read_requests(spark, data_dir))
 
 
-def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_errors(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart errors per second by message, with each message's share of all requests."""
     return load.errors(read_requests(spark, data_dir))
 
 
-def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_summary(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Report each run's exact percentiles and its fast, medium, slow and failed requests."""
     runs = read_table(spark, data_dir, "test_runs")
     return ops.request_summary(read_requests(spark, data_dir), runs)
 
 
-def approx_request_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_request_percentiles(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Estimate long-term percentiles per request name, per system and for the whole estate."""
     return ops.approximate_percentiles(read_requests(spark, data_dir))

@@ -7,11 +7,11 @@ from rampline.functions.patterns import matches_whole
 from rampline.operators import traces
 from rampline.operators.trace_trees import trace_trees
 from rampline.scratch import materialize, output_folder
-from rampline.sources.inputs import read_table
+from rampline.sources.inputs import Slice, read_table
 from rampline.sources.storage import DayTable
 
 
-def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spans(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return read_table(spark, data_dir, "trace_spans")
 
 
@@ -25,7 +25,7 @@ def span_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def search_traces(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Slice,
     *,
     longer_than_us: int = 100_000,
     shorter_than_us: int = 10_000_000,
@@ -38,21 +38,21 @@ def search_traces(
     return traces.search_traces(_spans(spark, data_dir), is_slow & is_wanted)
 
 
-def trace_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_tree(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Rebuild every trace as a tree, giving each span its top, depth and offset."""
     return trace_trees(_spans(spark, data_dir))
 
 
-def slow_trace_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_trace_trees(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Open the traces that ``search_traces`` finds: all of their spans, placed in their trees."""
     return trace_trees(traces.get_traces(_spans(spark, data_dir), search_traces(spark, data_dir)))
 
 
-def trace_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_logs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Link each span to the log lines that mention its trace within an hour around it."""
     return traces.trace_logs(_spans(spark, data_dir), read_table(spark, data_dir, "log_entries"))
 
 
-def service_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_graph(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Derive the map of which service calls which, with call counts and mean durations."""
     return traces.service_graph(_spans(spark, data_dir))

@@ -1,10 +1,11 @@
 """Load raw payloads into tables, and what cannot be parsed into quarantine."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rampline.parallel import concurrently
 from rampline.scratch import materialize
@@ -17,6 +18,7 @@ from rampline.sources.formats import (
     scrape,
     spans,
 )
+from rampline.sources.schemas import BY_TABLE
 from rampline.sources.storage import DayTable
 
 
@@ -42,15 +44,62 @@ WIRE_FORMATS = {
 }
 
 
+@dataclass(frozen=True)
+class InputLayout:
+    """The input table that a format's rows belong in, and SQL for the columns that they lack."""
+
+    table: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+    condition: str = "true"
+
+
+_ARRIVAL = {"arrival_ts": "received_ts"}
+
+INPUT_LAYOUTS = {
+    "request_log": InputLayout(
+        "load_requests",
+        {**_ARRIVAL, "tool": "'gatling'", "name": "request_name", "outcome": "if(ok, 'OK', 'KO')"},
+    ),
+    "scrape": InputLayout("metric_samples", condition="value IS NOT NULL"),
+    "agent_line": InputLayout("agent_points"),
+    "log_push": InputLayout("log_entries", _ARRIVAL),
+    "zipkin": InputLayout("trace_spans", _ARRIVAL),
+    "otlp": InputLayout("trace_spans", _ARRIVAL),
+}
+
+
 def ingest(payloads: DataFrame, wire_format: str, out_dir: str) -> DayTable:
     """Parse the payloads of one format once, and add good and bad rows to their tables by day.
 
     Rows are identified by payload and position, so loading a payload again adds nothing.
     """
+    return _load(payloads, wire_format, out_dir, WIRE_FORMATS[wire_format].table, lambda rows: rows)
+
+
+def ingest_as_input(payloads: DataFrame, wire_format: str, out_dir: str) -> DayTable:
+    """Like ``ingest``, but into the matching input table, so that jobs can run on ``out_dir``."""
+    layout = INPUT_LAYOUTS[wire_format]
+    positions = "".join(f", {name} int" for name in WIRE_FORMATS[wire_format].position)
+    schema = StructType.fromDDL(f"{BY_TABLE[layout.table]}, payload_id bigint{positions}")
+
+    def reshape(rows: DataFrame) -> DataFrame:
+        added = [f"{sql} AS {name}" for name, sql in layout.columns.items()]
+        return rows.where(layout.condition).selectExpr("*", *added).to(schema)
+
+    return _load(payloads, wire_format, out_dir, f"{layout.table}.parquet", reshape)
+
+
+def _load(
+    payloads: DataFrame,
+    wire_format: str,
+    out_dir: str,
+    folder: str,
+    reshape: Callable[[DataFrame], DataFrame],
+) -> DayTable:
     spark, spec = payloads.sparkSession, WIRE_FORMATS[wire_format]
     parsed = spec.parse(payloads.where(F.col("wire_format") == wire_format))
     parsed = materialize(parsed.withColumn("raw", F.expr("if(reason IS NULL, NULL, raw)")))
-    good = parsed.where("reason IS NULL").drop("reason", "raw")
+    good = reshape(parsed.where("reason IS NULL").drop("reason", "raw"))
     bad = parsed.where("reason IS NOT NULL").select(
         "payload_id",
         F.concat_ws(".", *spec.position).alias("position"),
@@ -59,7 +108,7 @@ def ingest(payloads: DataFrame, wire_format: str, out_dir: str) -> DayTable:
         "reason",
         "raw",
     )
-    table = DayTable(spark, f"{out_dir}/{spec.table}", spec.time)
+    table = DayTable(spark, f"{out_dir}/{folder}", spec.time)
     quarantine = DayTable(spark, f"{out_dir}/{spec.table}_quarantine", "received_ts")
     concurrently(
         spark,

@@ -1,17 +1,61 @@
 """Input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rampline.operators.frames import in_period
+from rampline.scratch import hadoop_path
 from rampline.session import apply_defaults
 from rampline.sources.schemas import BY_TABLE, RAW_PAYLOADS, RULE_DOCUMENTS
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class Slice:
+    """Part of an input folder, chosen as with a dashboard's variables and time picker.
+
+    Panels and searches take it in place of the folder. An empty choice means all. Rows that
+    lack the column or its value stay, since cluster and span metrics have no service or no scope.
+    Ranges near ``since`` see only the samples inside the slice.
+    """
+
+    data_dir: str
+    systems: Sequence[str] = ()
+    environments: Sequence[str] = ()
+    services: Sequence[str] = ()
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows of an input table that lie in the slice. Runs are not cut by time."""
+        choices = {
+            "system_under_test": self.systems,
+            "test_environment": self.environments,
+            "service": self.services,
+        }
+        for name, values in choices.items():
+            if values and name in rows.columns:
+                rows = rows.where(F.col(name).isin(list(values)) | F.col(name).isNull())
+        time = "start_ts" if "span_id" in rows.columns else "ts"
+        return in_period(rows, self.since, self.until, time) if time in rows.columns else rows
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """Leave out any columns that Spark has added for partition folders."""
+    undeclared = set(rows.columns) - set(StructType.fromDDL(BY_TABLE[name]).names)
+    return rows.drop(*undeclared) if undeclared else rows
+
+
+def read_table(spark: SparkSession, data_dir: str | Slice, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
+    if isinstance(data_dir, Slice):
+        return data_dir.of(read_table(spark, data_dir.data_dir, name))
     apply_defaults(spark)
-    return spark.read.schema(BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _declared(spark.read.schema(BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 def read_stream(
@@ -22,8 +66,12 @@ def read_stream(
     reader = spark.readStream.schema(BY_TABLE[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; as a glob it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    files, location = hadoop_path(spark, path)
+    if files.isFile(location):
+        # The file source takes a single file only when it is written as a glob.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return _declared(reader.parquet(path), name)
 
 
 def read_payload_files(

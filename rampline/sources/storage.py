@@ -157,10 +157,12 @@ class DayTable(_PartitionedTable):
         return self
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> "DayTable":
-        """Add the rows whose ``keys`` are not stored yet; this also completes a broken-off load."""
+        """Add the rows whose ``keys`` are not stored yet; this also completes a broken-off load.
+
+        ``rows`` are read twice, so materialize them first if they are expensive.
+        """
         fresh = self._dated(rows)
         if not self.is_new():
-            fresh = materialize(fresh)
             fresh = fresh.join(self._read_days(_days_in(fresh)), list(keys), "left_anti")
         self._write(fresh, "append")
         return self

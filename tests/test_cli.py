@@ -8,7 +8,7 @@ from rampline.cli import GATE_FAILED, main
 from rampline.jobs import BATCH_JOBS
 from rampline.scratch import output_folder, shared_root
 from rampline.session import DEFAULT_SETTINGS, apply_defaults
-from tests.support.tables import HOUR, request, rows, run, write_tables
+from tests.support.tables import HOUR, at, request, rows, run, write_tables
 
 
 @pytest.fixture
@@ -37,6 +37,24 @@ def test_a_result_can_be_saved(spark, source, tmp_path):
     assert rows(saved) == [("bad", 2, "good", "good"), ("good", 1, None, None)]
 
 
+def test_a_panel_for_one_system_and_period(spark, tmp_path):
+    records = [
+        request(second, 1, system_under_test=system)
+        for second in (-1, 0, HOUR)
+        for system in ("shop", "other", None)
+    ]
+    folders = [
+        "--input",
+        write_tables(tmp_path, load_requests=records),
+        "--save",
+        f"{tmp_path}/out",
+    ]
+    period = ["--since", "2025-04-07", "--until", "2025-04-07T03:00+02:00"]
+    assert main(["cumulative_throughput", *folders, "--system", "shop", *period]) == 0
+    saved = spark.read.parquet(f"{tmp_path}/out")
+    assert rows(saved, "system_under_test", "bucket_ts") == [("", at(0)), ("shop", at(0))]
+
+
 def test_following_a_stream_until_caught_up(spark, source, tmp_path):
     assert main(["follow", "throughput", "--input", source, "--output", str(tmp_path)]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/throughput/counts"), "total") == [(1,)]

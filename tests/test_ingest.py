@@ -6,11 +6,12 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from rampline.plans import ingest
+from rampline.plans import ingest, requests
 from rampline.sources.formats import graphite
 from rampline.sources.ingest import WIRE_FORMATS
 from rampline.sources.ingest import ingest as ingest_payloads
-from rampline.sources.inputs import read_payload_files, read_rule_files
+from rampline.sources.inputs import read_payload_files, read_rule_files, read_table
+from rampline.streaming import backlog
 from tests.support.plain_json import literal, load, member, rendered, scalar, string
 from tests.support.tables import (
     assert_same_bag,
@@ -313,6 +314,28 @@ def test_good_rows_are_stored_and_bad_ones_quarantined(spark, data_dir, tmp_path
     )
 
 
+def test_jobs_run_on_the_input_tables_built_from_payloads(spark, data_dir, tmp_path):
+    def parsed(*formats: str) -> list[tuple]:
+        payloads = [
+            p for p in read_records(data_dir, "raw_payloads") if p["wire_format"] in formats
+        ]
+        return [row for p in payloads for row in FORMATS[p["wire_format"]][1](p) if row]
+
+    built = str(tmp_path)
+    report = ingest.build_input_tables(spark, data_dir, built).groupBy("table_name").sum()
+    sizes = dict(rows(report))
+    assert sizes["trace_spans"] == len(parsed("zipkin", "otlp"))
+    assert sizes["metric_samples"] == sum(row[-1] is not None for row in parsed("scrape"))
+
+    unified = requests.read_requests(spark, built)
+    columns = [*SCOPE, "ts", "request_name", "ok", "duration_ms", "error"]
+    assert_same_bag(rows(unified, *columns), [row[1:] for row in parsed("request_log")])
+    fields = read_table(spark, built, "agent_points").selectExpr("explode(field_values)")
+    assert_same_bag(rows(fields), [(row[1], row[-1]) for row in parsed("agent_line")])
+    admitted = backlog.stream_reject_old_logs(spark, built).selectExpr("sum(accepted)")
+    assert rows(admitted) == [(len(parsed("log_push")),)]
+
+
 def test_loading_again_adds_only_new_payloads(spark, tmp_path):
     body = "up 1\nup 1\nbroken{"
     source, out = tmp_path / "in", str(tmp_path / "out")

@@ -107,6 +107,11 @@ def test_only_the_named_fields_are_extracted(spark):
     assert dicts(extracted)[0]["fields"] == {"a": "1", "b_extracted": "2"}
 
 
+def test_every_value_of_a_repeated_key_is_a_field(spark):
+    lines = frame(spark, "log_entries", [{"labels": {}, "line": '{"a":"z","a":{"b":1},"a":"y"}'}])
+    assert dicts(extract_json_fields(lines))[0]["fields"] == {"a": "z", "a_b": "1"}
+
+
 def test_very_long_and_very_deep_lines_are_read_whole(spark):
     long_line = '{"text":"' + 'a\\"b\\\\' * 100_000 + '","last":1}'
     deep_line = '{"k":' * 60 + "1.0" + "}" * 60

@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+from rampline.sources.inputs import read_table
 from rampline.sources.retention import Policy, TelemetryStore
 from rampline.sources.storage import DayTable, RunTable
-from tests.support.tables import DAY, HOUR, at, frame, rows, run
+from tests.support.tables import DAY, HOUR, at, dicts, frame, rows, run, sample
 
 EVENTS = "ts timestamp, name string, total int, failed int"
 KEY = ["ts", "name"]
@@ -60,6 +61,14 @@ def test_upsert_replaces_rows_and_merge_keeps_unwritten_fields(spark, tmp_path):
     assert table.read().count() == 7 and files_of(tmp_path, 1) == untouched
 
 
+def test_input_tables_may_be_partitioned_by_any_column(spark, tmp_path):
+    samples = frame(spark, "metric_samples", [sample(0, 1.0)])
+    samples.selectExpr("*", "7 AS shard").write.partitionBy("shard", "metric").parquet(
+        f"{tmp_path}/metric_samples.parquet"
+    )
+    assert dicts(read_table(spark, str(tmp_path), "metric_samples")) == dicts(samples)
+
+
 def test_a_table_without_rows_reads_as_empty(spark, tmp_path):
     table = DayTable(spark, f"{tmp_path}/none").replace_days(frame(spark, EVENTS, []))
     assert table.read().columns == ["ts", "name", "total", "failed"] and table.read().isEmpty()
