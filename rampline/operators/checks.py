@@ -30,9 +30,16 @@ _COMPARISON_STATUS = """
          ELSE 'passed' END AS status"""
 
 
-def checked_panels(panel_points: DataFrame, checks: DataFrame) -> DataFrame:
-    """The points of those panels that some check looks at."""
-    return panel_points.join(checks, ["dashboard", "panel_id"], "left_semi")
+def checked_panels(panel_points: DataFrame, checks: DataFrame, max_listed: int = 1000) -> DataFrame:
+    """Skip, in the scan, the dashboards and panel ids that no check looks at.
+
+    This only saves work, so with too many checks to list, all points are passed on.
+    """
+    panels = checks.select("dashboard", "panel_id").dropna().take(max_listed + 1)
+    if len(panels) > max_listed:
+        return panel_points
+    dashboards, ids = ({panel[at] for panel in panels} for at in (0, 1))
+    return panel_points.where(F.col("dashboard").isin(dashboards) & F.col("panel_id").isin(ids))
 
 
 def reduce_panels(points: DataFrame) -> DataFrame:

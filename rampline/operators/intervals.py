@@ -2,9 +2,13 @@
 
 Joining on the key alone would test each row against every interval of its key, and would send a
 busy key to one task. With bins, a row meets only the intervals near it.
+
+The intervals are measured right away, because Spark's estimate knows nothing of their bins. If they
+are small they are broadcast, and the rows are not shuffled at all. Otherwise both sides are.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,22 +17,12 @@ from pyspark.sql import functions as F
 from rampline.functions.times import MINUTE, micros
 
 FINEST_BIN = 10 * MINUTE
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _FAN_OUT = 64
 _LONGEST_BIN = 10**17
 
 
-def _with_width(intervals: DataFrame, start: str, end: str, finest: timedelta) -> DataFrame:
-    """Give each interval the finest bin width at which it has at most ``_FAN_OUT`` + 1 bins.
-
-    So one that ends in the year 9999 costs no more than any other.
-    """
-    length, width, cases = f"unix_micros({end}) - unix_micros({start})", micros(finest), []
-    while width < _LONGEST_BIN:
-        cases.append(f"WHEN {length} <= {width * _FAN_OUT}L THEN {width}L")
-        width *= _FAN_OUT
-    return intervals.withColumn("_width", F.expr(f"CASE {' '.join(cases)} ELSE {width}L END"))
-
-
 def _bin(time: str) -> Column:
     return F.expr(f"unix_micros({time}) div _width")
 
@@ -37,10 +31,49 @@ def _in_all_bins(intervals: DataFrame, start: str, end: str) -> DataFrame:
     return intervals.withColumn("_bin", F.explode(F.sequence(_bin(start), _bin(end))))
 
 
-def _at_widths_of(rows: DataFrame, intervals: DataFrame) -> DataFrame:
-    """One copy of each row per bin width in use, which is nearly always a single one."""
-    widths = intervals.agg(F.collect_set("_width")).scalar()
-    return rows.withColumn("_widths", widths).withColumn("_width", F.explode("_widths"))
+def _width(start: str, end: str, finest: timedelta) -> Column:
+    """The finest bin width at which an interval has at most ``_FAN_OUT`` + 1 bins.
+
+    So one that ends in the year 9999 costs no more than any other.
+    """
+    length, width, cases = f"unix_micros({end}) - unix_micros({start})", micros(finest), []
+    while width < _LONGEST_BIN:
+        cases.append(f"WHEN {length} <= {width * _FAN_OUT}L THEN {width}L")
+        width *= _FAN_OUT
+    return F.expr(f"CASE {' '.join(cases)} ELSE {width}L END")
+
+
+@dataclass(frozen=True)
+class _Bins:
+    """Intervals with one row per bin, the bin widths in use, and whether they may be broadcast."""
+
+    rows: DataFrame
+    widths: list[int]
+    is_small: bool
+
+    @classmethod
+    def of(cls, intervals: DataFrame, start: str, end: str, finest: timedelta) -> "_Bins":
+        sized = intervals.withColumn("_width", _width(start, end, finest))
+        row_bytes = F.octet_length(F.to_json(F.struct(*intervals.columns)))
+        size = F.sum((_bin(end) - _bin(start) + 1) * row_bytes)
+        widths, total_bytes = sized.agg(F.collect_set("_width"), size).first()
+        may_broadcast = sized.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+        is_small = may_broadcast and (total_bytes or 0) <= MAX_BROADCAST_BYTES
+        return cls(_in_all_bins(sized, start, end), widths or [micros(finest)], is_small)
+
+    def at_each_width(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row per bin width, of which there is nearly always just one."""
+        widths = [F.lit(width).cast("long") for width in self.widths]
+        return rows.withColumn("_width", F.explode(F.array(*widths)) if widths[1:] else widths[0])
+
+    def meet(self, rows: DataFrame, on: Sequence[str], time: str, salts: int = 1) -> DataFrame:
+        """Join rows that have ``_width`` and ``_bin`` to the intervals in that bin."""
+        keys = [*on, "_width", "_bin"]
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), keys)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(time), F.lit(salts)))
+        copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def join_within(
@@ -49,22 +82,24 @@ def join_within(
     on: Sequence[str],
     time: str,
     bounds: tuple[str, str] = ("start_ts", "end_ts"),
+    *,
     include_end: bool = False,
     finest_bin: timedelta = FINEST_BIN,
+    salts: int = 1,
 ) -> DataFrame:
     """Pair each row with every interval of the same ``on`` that has start <= time < end.
 
     An interval is copied into each of its bins, so ``finest_bin`` should be about the usual length.
+    In a shuffle, each bin is split over ``salts`` tasks at the price of as many copies of its
+    intervals; adaptive execution splits what is still too large after that.
     """
     start, end = bounds
     before = "<=" if include_end else "<"
-    intervals = _with_width(intervals.where(f"{start} {before} {end}"), start, end, finest_bin)
+    bins = _Bins.of(intervals.where(f"{start} {before} {end}"), start, end, finest_bin)
     return (
-        _at_widths_of(rows, intervals)
-        .withColumn("_bin", _bin(time))
-        .join(_in_all_bins(intervals, start, end), [*on, "_width", "_bin"])
+        bins.meet(bins.at_each_width(rows).withColumn("_bin", _bin(time)), on, time, salts)
         .where(f"{start} <= {time} AND {time} {before} {end}")
-        .drop("_widths", "_width", "_bin")
+        .drop("_width", "_bin")
     )
 
 
@@ -79,12 +114,11 @@ def join_overlapping(
     shared_start = f"greatest({event_bounds[0]}, {bounds[0]})"
     shared_end = f"least({event_bounds[1]}, {bounds[1]})"
     overlap = F.expr(f"(unix_micros({shared_end}) - unix_micros({shared_start})) / 1e6")
-    intervals = _with_width(intervals.where(" < ".join(bounds)), *bounds, FINEST_BIN)
+    bins = _Bins.of(intervals.where(" < ".join(bounds)), *bounds, FINEST_BIN)
     return (
-        _in_all_bins(_at_widths_of(events, intervals), *event_bounds)
-        .join(_in_all_bins(intervals, *bounds), [*on, "_width", "_bin"])
+        bins.meet(_in_all_bins(bins.at_each_width(events), *event_bounds), on, event_bounds[0])
         # A pair may share many bins; it is kept in the one where the overlap begins.
         .where((overlap > 0) & (F.col("_bin") == _bin(shared_start)))
         .withColumn("overlap_s", overlap)
-        .drop("_widths", "_width", "_bin")
+        .drop("_width", "_bin")
     )

@@ -14,6 +14,9 @@ from rampline.operators.ordered import Running, highest, lowest, over_earlier_ro
 
 _RUN_ORDER = ("start_ts", "run_id")
 
+# One run can hold much of all telemetry, and runs are so few beside it that copies cost little.
+_SALTS = 16
+
 
 def finished_runs(runs: DataFrame) -> DataFrame:
     """The runs that ended after they started. No other run is judged or compared with."""
@@ -40,7 +43,7 @@ def assign_to_runs(
     )
     in_ramp_up = F.expr(f"(unix_micros({time}) - unix_micros(_start)) div 1000000 < _ramp_up_s")
     return (
-        join_within(rows, periods, on, time, ("_start", "_end"))
+        join_within(rows, periods, on, time, ("_start", "_end"), salts=_SALTS)
         .withColumn("in_ramp_up", in_ramp_up)
         .drop("_start", "_end", "_ramp_up_s")
     )

@@ -13,6 +13,7 @@ from rampline.keys import SCOPE
 from rampline.operators.frames import named
 from rampline.operators.intervals import join_within
 from rampline.operators.ordered import running_totals
+from rampline.scratch import materialize
 
 # The span attributes with which load scripts mark their requests.
 RUN_ATTRIBUTE = "test-run-id"
@@ -137,7 +138,12 @@ def trace_logs(spans: DataFrame, logs: DataFrame, margin: timedelta = HOUR) -> D
         *named(start_ts=shift_time("start_ts", -margin), end_ts=shift_time(span_end(), margin)),
     )
     linked = join_within(
-        mentions, periods, ["trace_id"], "log_ts", include_end=True, finest_bin=4 * margin + MINUTE
+        mentions,
+        materialize(periods),
+        ["trace_id"],
+        "log_ts",
+        include_end=True,
+        finest_bin=4 * margin + MINUTE,
     )
     return linked.select("trace_id", "span_id", "log_ts", "log_service", "line")
 

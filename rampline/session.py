@@ -8,9 +8,12 @@ DEFAULT_SETTINGS = {
     # Telemetry compresses fifty-fold and more, so small files and shuffle blocks hold real work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # One system or run can dominate a join; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A very busy trace is merged into sessions before the shuffle instead of in one task after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Unlike INT96, this type has row-group statistics, which time-range reads skip by.

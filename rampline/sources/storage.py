@@ -7,7 +7,7 @@ and Spark publishes new files only after all tasks have succeeded. A table has o
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -63,7 +63,7 @@ class _PartitionedTable:
         """All rows, with the partition column ``day``."""
         reader = self.spark.read
         if self._schema is not None:
-            schema = StructType([*self._schema, StructField("day", DateType())])
+            schema = self._schema_with_day()
             if self.is_new():
                 nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
                 return self.spark.range(1).select(*nulls).limit(0)
@@ -78,11 +78,14 @@ class _PartitionedTable:
         return self.read_with_day().where(F.col("day").isin(list(days)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """Hold ``rows`` to the table's schema; a table without one adopts theirs."""
+        """Hold ``rows`` and their ``day`` to the table's schema; without one, adopt theirs."""
         if self._schema is None:
-            self._schema = rows.schema.toNullable()
+            self._schema = rows.drop("day").schema.toNullable()
             return rows
-        return rows.select(*self._schema.names).to(self._schema)
+        return rows.select(*self._schema.names, "day").to(self._schema_with_day())
+
+    def _schema_with_day(self) -> StructType:
+        return StructType([*self._schema, StructField("day", DateType())])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
@@ -137,8 +140,7 @@ class DayTable(_PartitionedTable):
             self._write(self._dated(rows), "overwrite")
         else:
             expanded = expand(self._arranged(rows.withColumn("day", utc_day(self.time))))
-            self._schema = expanded.drop("day").schema.toNullable()
-            self._save(expanded, "overwrite")
+            self._save(self._conform(expanded), "overwrite")
         return self
 
     def replace_period(self, rows: DataFrame, start: datetime, end: datetime) -> "DayTable":
@@ -194,7 +196,7 @@ class DayTable(_PartitionedTable):
         return self
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return self._conform(rows).withColumn("day", utc_day(self.time))
+        return self._conform(rows.withColumn("day", utc_day(self.time)))
 
 
 class RunTable(_PartitionedTable):
@@ -203,6 +205,11 @@ class RunTable(_PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         super().__init__(spark, path, "run_id", ["run_id"], schema)
 
+    @staticmethod
+    def run_day() -> Column:
+        """The ``day`` under which a run's rows are kept."""
+        return utc_day("start_ts").alias("day")
+
     def read_run(self, run_id: str, start_ts: datetime) -> DataFrame:
         """One run's rows: one partition is opened, and its row groups are skipped by run id."""
         return self._read_days([day_of(start_ts)]).where(F.col("run_id") == run_id).drop("day")
@@ -211,9 +218,10 @@ class RunTable(_PartitionedTable):
         """Make ``rows`` all that is stored for ``runs``; other runs neither gain nor lose rows.
 
         A run that has no rows any more loses its old ones, also if its start moved to another day.
+        Rows that were assigned to ``runs`` can bring their ``run_day`` along, which saves a join.
         """
-        run_days = runs.select("run_id", utc_day("start_ts").alias("day"))
-        fresh = self._conform(rows).join(run_days, "run_id")
+        run_days = runs.select("run_id", self.run_day())
+        fresh = self._conform(rows if "day" in rows.columns else rows.join(run_days, "run_id"))
         if self.is_new():
             self._write(fresh, "overwrite")
             return self

@@ -1,5 +1,6 @@
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    """A session in which no table is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
@@ -43,3 +53,27 @@ def data_dir(spark, sample_dir, tmp_path_factory) -> str:
         table = add_file(folder, name, awkward[name])
         shutil.copyfile(f"{sample_dir}/{name}.parquet", table / "sample.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def _started():
+    pool, futures = ThreadPoolExecutor(5), {}
+    yield pool, futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, _started):
+    """Call ``scenario(**parameters)`` for this case, having started all cases of the test at once.
+
+    On small tables a job mostly waits for one short stage after another, so this saves minutes.
+    """
+    pool, futures = _started
+
+    def call(scenario):
+        for case in request.session.items:
+            if case.function is request.function and case not in futures:
+                futures[case] = pool.submit(scenario, **case.callspec.params)
+        return futures[request.node].result()
+
+    return call

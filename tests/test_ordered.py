@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate, groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from rampline.operators.intervals import join_overlapping, join_within
@@ -18,6 +19,14 @@ from tests.support.tables import DAY, assert_same_bag, at, frame, rows
 YEAR = 365 * DAY
 
 
+@pytest.fixture(params=["BroadcastHashJoin", "SortMergeJoin"])
+def strategy(request, monkeypatch) -> str:
+    """The join that has to be chosen; for the second, no intervals count as small."""
+    if request.param == "SortMergeJoin":
+        monkeypatch.setattr("rampline.operators.intervals.MAX_BROADCAST_BYTES", 0)
+    return request.param
+
+
 def random_intervals(rng: random.Random, count: int, lengths: list[int]) -> list[tuple]:
     starts = [300 * rng.randint(-6, 6) + rng.choice([0, 0, -60 * YEAR]) for _ in range(count)]
     return [
@@ -26,7 +35,7 @@ def random_intervals(rng: random.Random, count: int, lengths: list[int]) -> list
     ]
 
 
-def test_rows_meet_intervals_of_any_length(spark):
+def test_rows_meet_intervals_of_any_length(spark, strategy):
     rng = random.Random(4)
     intervals = random_intervals(rng, 60, [-5, 0, 300, 600, DAY, 90 * DAY, 7000 * YEAR])
     events = [(n, key, start) for n, key, start, _ in random_intervals(rng, 200, [0])]
@@ -35,7 +44,8 @@ def test_rows_meet_intervals_of_any_length(spark):
         frame(spark, "id int, key string, start_ts timestamp, end_ts timestamp", intervals),
     )
     for include_end in (False, True):
-        joined = join_within(*tables, ["key"], "ts", include_end=include_end)
+        joined = join_within(*tables, ["key"], "ts", include_end=include_end, salts=3)
+        assert strategy in joined._jdf.queryExecution().executedPlan().toString()
         expected = [
             (event, number)
             for event, key, ts in events
@@ -45,7 +55,7 @@ def test_rows_meet_intervals_of_any_length(spark):
         assert_same_bag(rows(joined, "event", "id"), expected)
 
 
-def test_overlapping_pairs_are_found_once_and_touching_ones_not_at_all(spark):
+def test_overlapping_pairs_are_found_once_and_touching_ones_not_at_all(spark, strategy):
     rng = random.Random(5)
     intervals = random_intervals(rng, 40, [0, 300, 1800, 3 * DAY, 7000 * YEAR])
     events = random_intervals(rng, 40, [15, 300, 4000])

@@ -1,4 +1,4 @@
-"""Filters and column choices have to reach the scan, and no broadcast may be forced."""
+"""Filters and column choices have to reach the scan, and joins must work without broadcasts."""
 
 import re
 
@@ -9,15 +9,6 @@ from rampline.sources.inputs import Slice
 from tests.support.tables import at
 
 
-@pytest.fixture(scope="module")
-def cluster_like(spark):
-    """A session in which no table is small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    return session
-
-
 def plan_of(result) -> str:
     execution = result._jdf.queryExecution()
     return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")

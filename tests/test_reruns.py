@@ -1,5 +1,6 @@
 """Jobs that keep tables: what they write, and that running them again does no harm."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -43,19 +44,32 @@ def assert_unchanged(spark, folder: Path, before: dict) -> None:
         assert_same_rows(after[name], table)
 
 
-@pytest.mark.parametrize("job", RUN_JOBS, ids=lambda job: job.__name__)
-def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(
-    spark, data_dir, tmp_path, job
-):
-    together = rows(job(spark, data_dir, str(tmp_path)))
-    before = stored_tables(spark, tmp_path)
+def judge_all_then_one(spark, data_dir, folder: Path, job):
+    out = folder / job.__name__
+    together = rows(job(spark, data_dir, str(out)))
+    before = stored_tables(spark, out)
     assert " ".join(before) == RUN_JOBS[job]
 
     positions = dict(rows(runs.pick_reference_runs(spark, data_dir), "run_id", "run_no"))
     chosen = max({row[0] for row in together}, key=lambda run_id: (positions[run_id], run_id))
-    alone = job(spark, data_dir, str(tmp_path), run_ids=[chosen])
+    alone = job(spark, data_dir, str(out), run_ids=[chosen])
     assert rows(alone, "run_id") == [row[:1] for row in together if row[0] == chosen]
-    assert_unchanged(spark, tmp_path, before)
+    assert_unchanged(spark, out, before)
+
+
+@pytest.mark.parametrize("job", RUN_JOBS, ids=lambda job: job.__name__)
+def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(
+    spark, data_dir, tmp_path, side_by_side, job
+):
+    side_by_side(partial(judge_all_then_one, spark, data_dir, tmp_path))
+
+
+def run_twice(spark, data_dir, folder: Path, job):
+    out = folder / job.__name__
+    job(spark, data_dir, str(out))
+    before = stored_tables(spark, out)
+    job(spark, data_dir, str(out))
+    assert_unchanged(spark, out, before)
 
 
 @pytest.mark.parametrize(
@@ -63,11 +77,8 @@ def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(
     [alerts.alert_notifications, checks.bind_dashboards, requests.upsert_throughput_rollup],
     ids=lambda job: job.__name__,
 )
-def test_running_twice_changes_nothing(spark, data_dir, tmp_path, job):
-    job(spark, data_dir, str(tmp_path))
-    before = stored_tables(spark, tmp_path)
-    job(spark, data_dir, str(tmp_path))
-    assert_unchanged(spark, tmp_path, before)
+def test_running_twice_changes_nothing(spark, data_dir, tmp_path, side_by_side, job):
+    side_by_side(partial(run_twice, spark, data_dir, tmp_path))
 
 
 def test_provisioning_twice_changes_nothing(spark, data_dir, tmp_path):
