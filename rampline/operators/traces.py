@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import filled, or_empty, sanitize_name
+from rampline.functions.labels import filled, or_empty, sanitize_label_names
 from rampline.functions.times import HOUR, MINUTE, TICK, ceil_time, shift_time, utc_day
 from rampline.keys import SCOPE
 from rampline.operators.frames import named
@@ -189,17 +189,12 @@ def counters_as_samples(counters: DataFrame, bounds: Sequence[str] = LATENCY_BOU
     samples = f"""stack(2, '{LATENCY_METRIC}', le, bucket_count,
                            '{CALLS_METRIC}', NULL, if(le = '+Inf', calls_total, NULL))
                   AS (metric, bound, value)"""
-    labels = F.create_map(
-        F.lit("span_name"),
-        "span_name",
-        sanitize_name(F.lit(REQUEST_ATTRIBUTE)),
-        "request_name",
-        F.lit("le"),
-        "bound",
-    )
+    dimensions = F.expr(f"map('span_name', span_name, '{REQUEST_ATTRIBUTE}', request_name)")
+    labels = F.expr("if(bound IS NULL, dimensions, map_concat(dimensions, map('le', bound)))")
     others = [c for c in counters.columns if c not in SPAN_SERIES and not c.endswith("_total")]
     return (
-        counters.select("*", latency_buckets(bounds))
+        computed_once(counters, dimensions=sanitize_label_names(dimensions))
+        .select("*", latency_buckets(bounds))
         .selectExpr("*", samples)
         .where("value IS NOT NULL")
         .select(

@@ -130,8 +130,10 @@ def memory_usage(samples: Samples, step: timedelta = TICK) -> DataFrame:
     gauges = select_series(samples, [MEMORY_USED, MEMORY_MAX], labels=["id", "area", "instance"])
     levels = "stack(3, 'pool', id, 'area', area, 'total', '') AS (level, name)"
     keys = [*SERVICE, "level", "name"]
+    # One shuffle before the rows are tripled serves both aggregations. Ticks split big services.
+    values = align_to_grid(gauges, step).repartition(*SERVICE, "tick_ts")
     per_instance = aggregate_by(
-        align_to_grid(gauges, step).selectExpr("*", levels),
+        values.selectExpr("*", levels),
         [*keys, "instance"],
         used=F.sum(of_metric(MEMORY_USED)),
         available=F.sum(clamp_min(of_metric(MEMORY_MAX), 0.0)),

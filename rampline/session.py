@@ -34,15 +34,11 @@ _INPUT_BYTES_PER_PARTITION = 32 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 100_000
 
 
-def _set_unless_set(spark: SparkSession, settings: dict[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the settings above, leaving alone whatever the session has set itself."""
-    _set_unless_set(spark, DEFAULT_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS))
+    for key, value in (DEFAULT_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS)).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def size_shuffles(spark: SparkSession, data_dir: str) -> None:
@@ -50,11 +46,13 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
 
     Erring high is cheap, because adaptive execution combines partitions that turn out small.
     """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return
     files, folder = hadoop_path(spark, data_dir)
     by_size = files.getContentSummary(folder).getLength() // _INPUT_BYTES_PER_PARTITION
     at_least = spark.sparkContext.defaultParallelism if is_local(spark) else 200
     partitions = min(max(by_size, at_least), _MAX_SHUFFLE_PARTITIONS)
-    _set_unless_set(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
 
 
 def build_session(

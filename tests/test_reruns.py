@@ -21,7 +21,7 @@ from rampline.plans import (
 )
 from rampline.plans.metrics_sql import COUNTER_RATES
 from tests.support.sql import assert_same_rows, run_sql
-from tests.support.tables import HOUR, at, rows
+from tests.support.tables import HOUR, at, panel_point, rows, run, write_tables
 
 RUN_JOBS = {
     gates.load_test_gate: "latency_results latency_verdicts response_time_rollup unusable_requests",
@@ -90,6 +90,19 @@ def test_provisioning_twice_changes_nothing(spark, data_dir, tmp_path):
     assert_unchanged(spark, tmp_path / "rules", before)
 
 
+def test_a_snapshot_outlives_its_source_until_it_is_asked_for_again(spark, tmp_path):
+    def snapshot(source: str, points: list[dict], **options) -> list[tuple]:
+        known = [run("old", 0, 60), run("new", HOUR, HOUR + 60)]
+        folder = write_tables(tmp_path / source, test_runs=known, panel_points=points)
+        runs.snapshot_runs(spark, folder, str(tmp_path), **options)
+        return rows(spark.read.parquet(f"{tmp_path}/snapshots"), "run_id", "value")
+
+    assert snapshot("first", [panel_point(1, 1), panel_point(2, 2)]) == [("old", 1), ("old", 2)]
+    trimmed = [panel_point(2, 2), panel_point(HOUR, 3)]
+    assert snapshot("second", trimmed) == [("new", 3), ("old", 1), ("old", 2)]
+    assert snapshot("third", trimmed, run_ids=["old"]) == [("new", 3), ("old", 2)]
+
+
 def test_recomputing_a_period_of_the_rollup_keeps_the_rest(spark, data_dir, tmp_path):
     requests.response_time_rollup(spark, data_dir, str(tmp_path))
     before = stored_tables(spark, tmp_path)
