@@ -31,7 +31,8 @@ def split_oversized(
     size = F.sum(weight) if weight else F.count("*")
     sizes = (rows if suspects is None else suspects).groupBy(group.alias("_group"))
     oversized = sizes.agg(size.alias("_size")).where(f"_size > {limit:d}").select("_group")
-    listed = [row[0] for row in oversized.take(max_listed + 1)]
+    # With an order, all partitions are searched at once rather than a few at a time.
+    listed = [row[0] for row in oversized.orderBy("_group").take(max_listed + 1)]
     if not listed:
         return rows, None
     _log.info("at least %d groups by %s have more than %d rows", len(listed), keys, limit)
