@@ -22,37 +22,50 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
-CLUSTER_SETTINGS = {
-    # The state of a stream that runs for weeks does not fit on the heap.
+# For clusters and large backlogs, where the state of a stream need not fit on the heap.
+LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LARGE_BACKLOG_BYTES = 64 * 2**20
 _INPUT_BYTES_PER_PARTITION = 32 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 100_000
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the settings above, leaving alone whatever the session has set itself."""
-    for key, value in (DEFAULT_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS)).items():
+def _set_unless_set(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
-def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+def _bytes_in(spark: SparkSession, path: str) -> int:
+    files, location = hadoop_path(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Apply ``DEFAULT_SETTINGS``, leaving alone whatever the session has set itself."""
+    _set_unless_set(spark, DEFAULT_SETTINGS)
+
+
+def size_shuffles(spark: SparkSession, path: str) -> None:
     """Unless it is set, choose the number of shuffle partitions from the size of the input.
 
     Erring high is cheap, because adaptive execution combines partitions that turn out small.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
-        return
-    files, folder = hadoop_path(spark, data_dir)
-    by_size = files.getContentSummary(folder).getLength() // _INPUT_BYTES_PER_PARTITION
     at_least = spark.sparkContext.defaultParallelism if is_local(spark) else 200
-    partitions = min(max(by_size, at_least), _MAX_SHUFFLE_PARTITIONS)
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    by_size = min(_bytes_in(spark, path) // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    _set_unless_set(spark, {"spark.sql.shuffle.partitions": str(max(by_size, at_least))})
+
+
+def size_stream(spark: SparkSession, path: str) -> None:
+    """Unless they are set, choose the partitions and state store that a new stream will keep."""
+    size_shuffles(spark, path)
+    if not is_local(spark) or _bytes_in(spark, path) > _LARGE_BACKLOG_BYTES:
+        _set_unless_set(spark, LARGE_STATE_SETTINGS)
 
 
 def build_session(

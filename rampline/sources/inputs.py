@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rampline.operators.frames import in_period
 from rampline.scratch import hadoop_path
-from rampline.session import apply_defaults, size_shuffles
+from rampline.session import apply_defaults, size_stream
 from rampline.sources.schemas import BY_TABLE, RAW_PAYLOADS, RULE_DOCUMENTS
 
 
@@ -67,8 +67,7 @@ def read_stream(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
-    # A stream's state keeps the partitions that it starts with; they are never combined or split.
-    size_shuffles(spark, path)
+    size_stream(spark, path)
     files, location = hadoop_path(spark, path)
     if files.isFile(location):
         # The file source takes a single file only when it is written as a glob.

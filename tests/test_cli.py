@@ -7,7 +7,7 @@ import pytest
 from rampline.cli import GATE_FAILED, main
 from rampline.jobs import BATCH_JOBS
 from rampline.scratch import output_folder, shared_root
-from rampline.session import DEFAULT_SETTINGS, apply_defaults
+from rampline.session import DEFAULT_SETTINGS, LARGE_STATE_SETTINGS, apply_defaults, size_stream
 from tests.support.tables import HOUR, at, request, rows, run, write_tables
 
 
@@ -73,6 +73,16 @@ def test_defaults_leave_the_sessions_own_settings_alone(spark):
     assert (session.conf.get(own), session.conf.get(other)) == ("8m", DEFAULT_SETTINGS[other])
 
 
+@pytest.mark.parametrize(("megabytes", "is_large"), [(1, False), (65, True)])
+def test_a_large_backlog_keeps_its_state_off_the_heap(spark, tmp_path, megabytes, is_large):
+    with open(tmp_path / "backlog", "wb") as sparse:
+        sparse.truncate(megabytes * 2**20)
+    session = spark.newSession()
+    size_stream(session, str(tmp_path))
+    chosen = {key: session.conf.get(key) for key in LARGE_STATE_SETTINGS}
+    assert (chosen == LARGE_STATE_SETTINGS) == is_large
+
+
 def test_scratch_folders_are_fresh_and_in_the_shared_folder(spark):
     first, second = output_folder(spark, None), output_folder(spark, None)
     assert first != second and first.startswith(shared_root(spark))
