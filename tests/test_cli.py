@@ -79,7 +79,7 @@ def test_a_large_backlog_keeps_its_state_off_the_heap(spark, tmp_path, megabytes
         sparse.truncate(megabytes * 2**20)
     session = spark.newSession()
     size_stream(session, str(tmp_path))
-    chosen = {key: session.conf.get(key) for key in LARGE_STATE_SETTINGS}
+    chosen = {key: session.conf.get(key, None) for key in LARGE_STATE_SETTINGS}
     assert (chosen == LARGE_STATE_SETTINGS) == is_large
 
 
