@@ -1,13 +1,54 @@
 """Each operator applied to its whole table in a corpus folder, with its standard parameters."""
 
+import os
+import warnings
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import read_corpus_table
+from rampline.llm.decontamination import find_contamination
+from rampline.llm.language import fit_language_model, identify_languages
+from rampline.llm.pieces import encode_texts, load_vocabulary
+from rampline.llm.pii import replace_personal_data
 from rampline.llm.quality import judge_quality
 from rampline.llm.secret_scan import DETECTORS, scan_secrets
 from rampline.llm.simhash import near_duplicate_groups
 from rampline.llm.substrings import remove_repeated_passages
+from rampline.llm.warc import index_pages, read_warc, write_warc
+from rampline.scratch import output_folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+SURROGATE_KEY_SETTING = "spark.rampline.surrogates.secret"
+TRIAL_KEY = "for trials only"
+
+
+def standard_piece_model() -> Path:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, verbatim or refilled, and which."""
+    found = find_contamination(
+        read_corpus_table(spark, data_dir, "documents"),
+        read_corpus_table(spark, data_dir, "benchmark"),
+    )
+    return found.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Per document: its four best SentencePiece segmentations, the first checked by decoding."""
+    vocabulary = load_vocabulary(model_file or standard_piece_model())
+    return encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, storing each payload once, and list what the archives hold per page."""
+    folder = f"{output_folder(spark, out_dir)}/archives"
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    return index_pages(read_warc(spark, folder))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +98,34 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text with surrogates for personal data, and what was replaced where.
+
+    The key is the session's ``spark.rampline.surrogates.secret``. Without it, a public key is used
+    with a warning: anyone could then test guesses at the originals.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set; using a public key", stacklevel=2)
+    return replace_personal_data(read_corpus_table(spark, data_dir, "documents"), key.encode())
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality counts, and whether it is kept among its language and source."""
     judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
     return judged.withColumn("outliers", F.array_join("outliers", ","))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language by a model that never saw the third of them that is held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    model = fit_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint in hex, and the smallest doc_id among its near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))

@@ -74,15 +74,21 @@ def apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """Per row of ``docs``: the struct ``row`` with its text edited, and its sorted ``edits``.
 
     ``edits`` has one row per edit: doc, byte_start, byte_end, replacement, and any details to keep.
-    A text without edits stays as it is, null included.
+    A row without edits stays as it is, even with a null text. In the others ``n_chars``, if there
+    is such a column, is counted anew.
     """
     fields = ["byte_start", "byte_end", *edits.drop("doc", "byte_start", "byte_end").columns]
     in_order = F.sort_array(F.collect_list(F.struct(*fields)))
     per_doc = edits.groupBy("doc").agg(in_order.alias("edits"))
-    text = F.when(F.col("edits").isNull(), F.col("row.text")).otherwise(
-        splice(whole_text("row.text"), F.col("edits"))
-    )
-    return join_findings(docs, per_doc, "left").select(
-        F.col("row").withField("text", text).alias("row"),
-        F.coalesce("edits", F.array()).alias("edits"),
+    edited = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    has_edits = F.col("edits").isNotNull()
+    return (
+        join_findings(docs, per_doc, "left")
+        .withColumn("text", F.when(has_edits, splice(whole_text("row.text"), F.col("edits"))))
+        .select(
+            F.when(has_edits, edited).otherwise(F.col("row")).alias("row"),
+            F.coalesce("edits", F.array()).alias("edits"),
+        )
     )
