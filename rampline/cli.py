@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rampline.jobs import BATCH_JOBS, STREAM_JOBS
 from rampline.session import build_session, size_shuffles
-from rampline.sources.inputs import Slice
+from rampline.sources.slices import Slice
 
 # A build can tell this from a crash (1) and from wrong arguments (2).
 GATE_FAILED = 3
@@ -20,6 +20,7 @@ FAILURES = {
     "load_test_gate": "verdict != 'passed'",
     "resource_gate": "status != 'passed'",
     "run_verdicts": "verdict != 'passed'",
+    "telemetry_verdicts": "verdict != 'passed'",
     "detect_regressions": "conclusion = 'regression'",
 }
 
@@ -35,6 +36,9 @@ _OPTIONS = {
     "run_ids": ("--run", {"action": "append", "help": "only this run; may be repeated"}),
     "period": ("--period", {"nargs": 2, "type": _instant, "help": "only from START to before END"}),
     "now": ("--now", {"required": True, "type": _instant, "help": "the time to judge ages by"}),
+    "moments": ("--as-of", {"required": True, "nargs": "+", "type": _instant, "help": "likewise"}),
+    "limit": ("--limit", {"type": int, "help": "how many to show of each group"}),
+    "files_per_batch": ("--files-per-batch", {"type": int, "help": "the size of a micro-batch"}),
 }
 
 # The flags for the fields of a ``Slice``.
@@ -42,6 +46,10 @@ _SLICE_OPTIONS = {
     "systems": ("--system", {"action": "append", "help": "only this system; may be repeated"}),
     "environments": ("--environment", {"action": "append", "help": "likewise for environments"}),
     "services": ("--service", {"action": "append", "help": "likewise for services"}),
+    "runs": ("--run", {"action": "append", "help": "likewise for runs"}),
+    "requests": ("--request", {"action": "append", "help": "likewise for request names"}),
+    "levels": ("--level", {"action": "append", "type": str.upper, "help": "likewise for levels"}),
+    "pods": ("--pod", {"action": "append", "help": "likewise for the beginnings of pod names"}),
     "since": ("--since", {"type": _instant, "help": "only telemetry from this time on"}),
     "until": ("--until", {"type": _instant, "help": "only telemetry before this time"}),
 }
@@ -98,8 +106,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         job.start(chosen.every).awaitTermination()
         return 0
 
-    options = {name: value for name, value in vars(chosen).items() if name in _OPTIONS}
-    part = {name: value for name, value in vars(chosen).items() if name in _SLICE_OPTIONS and value}
+    given = {name: value for name, value in vars(chosen).items() if value is not None}
+    options = {name: value for name, value in given.items() if name in _OPTIONS}
+    part = {name: value for name, value in given.items() if name in _SLICE_OPTIONS}
     source = Slice(chosen.input, **part) if part else chosen.input
     result = BATCH_JOBS[chosen.command](spark, source, **options)
     if chosen.save:

@@ -4,6 +4,9 @@ On its own, ``from_json`` accepts text after the document, rewrites numbers (1.5
 cannot tell the string "7" from the number 7. ``parse_json`` therefore first wraps every scalar in a
 string that shows its type: "abc" becomes ":abc" and 1.50 becomes "1.50:". Each leaf of the result
 is such a *node*, or the JSON text of a nested object or array; the ``*_of`` functions read nodes.
+
+Spark's parser guards itself against hostile input. A document that is nested about 1,000 levels
+deep, or has a key of over 50,000 characters, therefore counts as broken although it is valid JSON.
 """
 
 from pyspark.sql import Column

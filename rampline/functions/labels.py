@@ -97,3 +97,8 @@ def series_name(*parts: Column | str) -> Column:
 def deployment_of(pod: Column | str) -> Column:
     """A pod's name without its two generated suffixes; '' if it has fewer than two dashes."""
     return F.regexp_extract(pod, r"(?s)\A(.*)-[^-]*-[^-]*\z", 1)
+
+
+def label_in_set(name: str, rendered: str = "label_set") -> Column:
+    """The value of one label in a ``label_set``, up to its first comma; '' if it is missing."""
+    return F.regexp_extract(rendered, f"(?:^|,){re.escape(name)}=([^,]*)", 1)

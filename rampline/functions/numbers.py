@@ -60,15 +60,13 @@ def bounded_mean(value: Column | str) -> Column:
     return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
 
 
-def repeatable_mean(value: Column) -> Column:
-    """Aggregate: a mean that has the same bits in whatever order rows are added up.
+def repeatable_mean(value: str, frequency: str) -> Column:
+    """Aggregate over a few distinct values and how often each occurs: a mean fit for comparing.
 
-    Needed where means are compared for equality. Values too large for a decimal fall back to the
-    plain mean.
+    The terms are added in sorted order, so the order of the rows plays no part. Rounding to 13
+    significant digits then gives equal means of different values the same bits, at any magnitude.
     """
-    exact = value.try_cast("decimal(28,12)")
-    return (
-        F.when(F.min(value) == F.max(value), F.min(value))
-        .when(F.count(exact) == F.count(value), F.avg(exact).cast("double"))
-        .otherwise(F.avg(value))
-    )
+    terms = F.sort_array(F.collect_list(F.col(value) * F.col(frequency)))
+    mean = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / F.sum(frequency)
+    rounded = F.format_string("%.12e", mean).cast("double")
+    return F.least(F.greatest(rounded, F.min(value)), F.max(value))

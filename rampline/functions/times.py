@@ -1,10 +1,11 @@
 """Time arithmetic on epoch microseconds, so that no result depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -20,6 +21,12 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """The instant so many microseconds after the epoch, or the nearest that Python can hold."""
+    earliest, latest = (micros(EPOCH.replace(year=year) - EPOCH) for year in (2, 9999))
+    return EPOCH + timedelta(microseconds=min(max(since_epoch, earliest), latest))
+
+
 def floor_time(ts: Column | str, step: timedelta) -> Column:
     """The last multiple of ``step`` since the epoch at or before ``ts``."""
     at = F.unix_micros(ts)

@@ -11,6 +11,7 @@ from rampline.plans import (
     regressions,
     requests,
     runs,
+    snapshots,
     traces,
 )
 from rampline.streaming import backlog
@@ -25,6 +26,7 @@ BATCH_JOBS = {
     for job in (
         gates.load_test_gate,
         gates.resource_gate,
+        gates.telemetry_verdicts,
         checks.provision_rules,
         checks.bind_dashboards,
         checks.run_profiles,
@@ -47,11 +49,14 @@ BATCH_JOBS = {
         regressions.telemetry_regressions,
         runs.pick_reference_runs,
         runs.run_config_diff,
-        runs.snapshot_runs,
+        snapshots.snapshot_runs,
+        snapshots.expire_snapshots,
+        snapshots.judge_from_snapshots,
         runs.assign_samples_to_runs,
         runs.run_overview,
         runs.profile_hotspots,
         runs.profile_diff,
+        runs.flame_graph,
         requests.unify_load_tools,
         requests.response_time_rollup,
         requests.upsert_throughput_rollup,
@@ -106,6 +111,7 @@ BATCH_JOBS = {
         traces.slow_trace_trees,
         traces.trace_logs,
         traces.service_graph,
+        traces.trace_time_breakdown,
         logs.log_rate,
         logs.log_json_fields,
         logs.log_unpack,

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.functions.times import HOUR, SECOND, TICK, micros, shift_time, utc_day
 from rampline.keys import SCOPE
+from rampline.operators.frames import named, stack
 from rampline.operators.intervals import join_overlapping, join_within
 from rampline.operators.ordered import consecutive_stretches, highest, over_earlier_rows, total
 
@@ -31,6 +32,37 @@ def firing_episodes(firings: DataFrame, step: timedelta = TICK) -> DataFrame:
     )
 
 
+def resume_episodes(
+    stored: DataFrame, fresh: DataFrame, held_from: Column, lookback: timedelta
+) -> DataFrame:
+    """The ``fresh`` episodes of samples that begin at ``held_from``, and ``stored`` ones before.
+
+    A fresh episode that overlaps or touches a stored one from within ``lookback`` of that time is
+    the rest of it, cut short by expiry. It gets its start back, so it is not announced again.
+    """
+    keys = fresh.drop("start_ts", "end_ts", "peak_value").columns
+    earlier = stored.withColumn("held_from", held_from).where(
+        F.col("held_from").isNull() | (F.col("start_ts") < shift_time("held_from", lookback))
+    )
+    both = stack(
+        earlier.withColumn("stands", F.expr("held_from IS NULL OR start_ts < held_from")),
+        fresh.withColumn("stands", F.lit(True)),
+    )
+    in_time = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
+    reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        both.withColumn("is_new", ~(F.col("start_ts") <= reached).eqNullSafe(True))
+        .withColumn("episode", F.count_if("is_new").over(in_time))
+        .groupBy(*keys, "episode")
+        .agg(
+            *named(start_ts=F.min("start_ts"), end_ts=F.max("end_ts")),
+            *named(peak_value=F.max("peak_value"), stands=F.bool_or("stands")),
+        )
+        .where("stands")
+        .select(fresh.columns)
+    )
+
+
 def alerts_for_runs(episodes: DataFrame, runs: DataFrame) -> DataFrame:
     """Each episode once per run of its scope that it overlaps, with the shared ``overlap_s``."""
     alerts = episodes.withColumnsRenamed({"start_ts": "alert_start_ts", "end_ts": "alert_end_ts"})

@@ -29,6 +29,10 @@ _COMPARISON_STATUS = """
               AND coalesce(rise > comparison_abs_threshold, true) THEN 'failed'
          ELSE 'passed' END AS status"""
 
+_CHECK_OUTCOME = """
+    CASE WHEN bool_or(status = 'failed') THEN 'failed'
+         WHEN bool_or(status = 'no_data') THEN 'no_data' ELSE 'passed' END"""
+
 
 def checked_panels(panel_points: DataFrame, checks: DataFrame, max_listed: int = 1000) -> DataFrame:
     """Skip, in the scan, the dashboards and panel ids that no check looks at.
@@ -104,8 +108,7 @@ def check_comparisons(
         .withColumn("rise", F.expr("value - reference_value"))
         .selectExpr(
             *RESULT_KEY,
-            "against",
-            "reference_run_id",
+            *pairs.drop("run_id").columns,
             "value",
             "reference_value",
             _COMPARISON_STATUS,
@@ -116,12 +119,10 @@ def check_comparisons(
 def run_verdicts(runs: DataFrame, requirements: DataFrame, comparisons: DataFrame) -> DataFrame:
     """One verdict per finished run: it passes if no check failed and none lacked data."""
     result = ["run_id", "check_id", "status"]
-    outcome = """CASE WHEN bool_or(status = 'failed') THEN 'failed'
-                      WHEN bool_or(status = 'no_data') THEN 'no_data' ELSE 'passed' END"""
     outcomes = (
         stack(requirements.select(*result), comparisons.select(*result))
         .groupBy("run_id", "check_id")
-        .agg(F.expr(outcome).alias("outcome"))
+        .agg(F.expr(_CHECK_OUTCOME).alias("outcome"))
     )
     failed_check = F.expr("if(outcome = 'failed', check_id, NULL)")
     return (
@@ -135,6 +136,23 @@ def run_verdicts(runs: DataFrame, requirements: DataFrame, comparisons: DataFram
     )
 
 
+def check_summaries(
+    requirements: DataFrame, comparisons: DataFrame, verdicts: DataFrame
+) -> DataFrame:
+    """Per run and check: its series with points, how many of them failed, and how it all ended."""
+    per_series = (
+        stack(requirements, comparisons.select(*RESULT_KEY, "status"))
+        .groupBy(*RESULT_KEY)
+        .agg(*named(n=F.max("n"), value=F.max("value"), status=F.expr(_CHECK_OUTCOME)))
+    )
+    per_check = per_series.groupBy("run_id", "check_id").agg(
+        F.expr("count_if(n > 0) AS series_count"),
+        F.expr("count_if(n > 0 AND status = 'failed') AS failed_series"),
+        *named(max_value=F.max("value"), status=F.expr(_CHECK_OUTCOME)),
+    )
+    return per_check.join(verdicts.select("run_id", "verdict"), "run_id")
+
+
 def _decided_checks(requirements: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run and check whose requirement was met or missed, with the run's details."""
     details = runs.select("run_id", utc_day("end_ts").alias("day"), "team", "system_under_test")

@@ -4,26 +4,29 @@ A sample is two numbers, but the name of its series is a few hundred bytes. Pack
 names are cleaned, compared and shuffled once per chunk instead of once per sample, and that the
 samples around a moment are found by index instead of by sorting.
 
-No chunk can grow without bound. Time splits a long series, and an hour with too many samples is not
-packed as it is: its samples are deduplicated and thinned out row by row, across the cluster.
+The samples are scanned once, and no row can grow without bound. A first, partial packing never
+looks beyond a block of input rows. Of those pieces, time splits a long series, and an hour with too
+many samples is not merged as it is: it is deduplicated and thinned out row by row, in many tasks.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import filled, label_set
+from rampline.functions.labels import filled, label_entries, label_set
 from rampline.functions.numbers import is_finite
-from rampline.functions.times import HOUR, micros
+from rampline.functions.times import HOUR, TICK, micros
 from rampline.keys import METRIC_SERIES, SERVICE
 from rampline.operators.frames import computed_once, named, stack
-from rampline.operators.skew import split_after_deduplicating, split_oversized
+from rampline.operators.skew import split_oversized
+from rampline.scratch import materialize
 
 # The most samples that a series may have in an hour and still be packed as it is.
 MAX_PACKED_SAMPLES = 50_000
+_ROWS_PER_INPUT_BLOCK = 2**20
 
 _OWNER = (*SERVICE, "metric")
 _HOUR_START = f"at - pmod(at, {micros(HOUR)}L)"
@@ -39,38 +42,41 @@ class Series:
     ``pieces`` has an unsorted array of ``samples`` per ``hour`` and labels as they were scraped.
     ``dense`` has the rows of the hours that were too full for that; it is None if there were none.
     ``derived`` are the columns, computed from labels, that results have besides the series' key.
+    ``ready`` are chunks with labels that ``shared`` has made for windows up to ``ready_window``.
     """
 
     pieces: DataFrame
     dense: DataFrame | None
     derived: Mapping[str, Column] = field(default_factory=dict)
+    ready: DataFrame | None = None
+    ready_window: timedelta = timedelta(0)
 
     @classmethod
     def of(cls, samples: DataFrame, max_packed: int = MAX_PACKED_SAMPLES) -> "Series":
-        """Pack raw samples. Their hours are sized up right away, mostly without reading labels."""
-        rows = samples.select(
+        """Pack raw samples right away, and size up their hours from the packed pieces."""
+        rows = samples.where(is_finite("value")).select(
             *filled(*SERVICE),
             "metric",
             *named(names=F.map_keys("labels"), texts=F.map_values("labels")),
             F.unix_micros("ts").alias("at"),
             "value",
-        ).selectExpr("*", f"{_HOUR_START} AS hour")
-        ordinary, dense = rows.where(is_finite("value")), None
-        _, crowded = split_oversized(rows, [*_OWNER, "hour"], max_packed)
-        if crowded is not None:
-            key = [*_OWNER, "hour", F.expr("sort_array(array_remove(texts, ''))")]
-            ordinary, dense = split_after_deduplicating(ordinary, key, max_packed, "value", crowded)
+        )
+        block = f"monotonically_increasing_id() div {_ROWS_PER_INPUT_BLOCK} AS input_block"
         # Leading with a hash lets sorts tell series apart without comparing their long names.
         as_scraped = [F.xxhash64(*_OWNER, "hour", "texts"), *_OWNER, "hour", "names", "texts"]
-        pieces = ordinary.groupBy(*as_scraped).agg(
-            F.collect_list("at").alias("at"), F.collect_list("value").alias("value")
+        pieces = materialize(
+            rows.selectExpr("*", f"{_HOUR_START} AS hour", block)
+            .groupBy(*as_scraped, "input_block")
+            .agg(F.collect_list("at").alias("at"), F.collect_list("value").alias("value"))
+            .withColumn("labels", F.map_from_arrays("names", "texts"))
+            .withColumn("label_set", label_set("labels"))
+            .select(*METRIC_SERIES, "labels", "hour", "at", "value")
         )
-        labels = "map_from_arrays(names, texts) AS labels"
-        # Filters on generated columns are not pushed down, so all selections share one scan.
-        selectable = f"inline_outer(array(struct(metric, {labels})))"
+        sized = pieces.withColumns({"n": F.size("at"), "samples": F.arrays_zip("at", "value")})
+        ordinary, dense = split_oversized(sized, [*METRIC_SERIES, "hour"], max_packed, weight="n")
         return cls(
-            pieces.selectExpr(*SERVICE, "hour", "arrays_zip(at, value) AS samples", selectable),
-            None if dense is None else dense.selectExpr("*", labels),
+            ordinary.select(*METRIC_SERIES, "labels", "hour", "samples"),
+            None if dense is None else dense.select(*METRIC_SERIES, "labels", F.inline("samples")),
         )
 
     @property
@@ -80,12 +86,19 @@ class Series:
 
     def where(self, condition: Column) -> "Series":
         """The series whose scope, service, metric and labels meet ``condition``."""
-        dense = None if self.dense is None else self.dense.where(condition)
-        return Series(self.pieces.where(condition), dense, self.derived)
+        frames = {"pieces": self.pieces, "dense": self.dense, "ready": self.ready}
+        kept = {name: rows.where(condition) for name, rows in frames.items() if rows is not None}
+        return replace(self, **kept)
 
     def deriving(self, **columns: Column) -> "Series":
         """The same series, with ``columns`` in results."""
-        return Series(self.pieces, self.dense, columns)
+        return replace(self, derived=columns)
+
+    def shared(self, window: timedelta) -> "Series":
+        """The same series, merged and sorted once for all ranges on ticks up to ``window`` long."""
+        chunks = self.deriving(labels=label_entries("labels")).chunks(window, TICK)
+        ready = materialize(chunks.withColumn("labels", F.map_from_entries("labels")))
+        return replace(self, ready=ready, ready_window=window)
 
     def by_hour(self) -> DataFrame:
         """The series' ``samples`` per ``hour``: for each time, the greatest value given for it.
@@ -108,6 +121,8 @@ class Series:
         The block runs from ``block_start`` to before ``block_end``. Ranges must be at most
         ``window`` long and begin and end on multiples of ``cell``.
         """
+        if self.ready is not None and window <= self.ready_window and not cell % TICK:
+            return self._named(self.ready, "block_start", "samples", "block_end")
         size = micros(HOUR) * -(-_WINDOWS_PER_BLOCK * window // HOUR)
         own_block = f"hour - pmod(hour, {size}L)"
         reach = f"{own_block} + {size - micros(window)}L"
@@ -122,7 +137,7 @@ class Series:
         return merged.selectExpr("*", f"block_start + {size}L AS block_end")
 
     def _named(self, rows: DataFrame, *others: str) -> DataFrame:
-        return rows.select(*_OWNER, *named(label_set=label_set("labels"), **self.derived), *others)
+        return rows.select(*METRIC_SERIES, *named(**self.derived), *others)
 
     def _one_description(self) -> list[Column]:
         """Different labels can read as the same label set, and then they are one series."""

@@ -1,8 +1,9 @@
 """Exact quantiles and moments of groups of any size.
 
-An ordinary group becomes one row with a sorted array, in which a quantile is an index. An oversized
-group is counted per distinct value instead. Those counts are cut into sorted ranges, so that ranks
-are found without any task seeing the whole group.
+Whole numbers such as milliseconds repeat so much that a count per value is all that is needed. Of
+other values, an ordinary group becomes one row with a sorted array, where a quantile is an index.
+An oversized group is counted per distinct value instead. Those counts are cut into sorted ranges,
+so that ranks are found without any task seeing the whole group.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,6 +28,48 @@ def nearest_rank(percent: int) -> str:
     return f"nullif((n * {percent:d} + 50) div 100, 0)"
 
 
+def rank_whole_numbers(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, str],
+    tallies: Mapping[str, Column],
+) -> DataFrame:
+    """Per group: ``MOMENTS``, the values at ``ranks`` (SQL in ``n``), and the rows in each tally.
+
+    One pass counts the rows per distinct value, spread over all tasks. Only those counts meet in
+    one task, and however busy a group is, it has no more of them than there are different values.
+    """
+    key = [F.xxhash64(*keys).alias("_hash"), *keys]
+    counts = rows.groupBy(*key, F.col(value).alias("value")).agg(
+        F.count("*").alias("frequency"), *[F.count_if(t).alias(name) for name, t in tallies.items()]
+    )
+    group = Window.partitionBy("_hash", *keys).orderBy("value")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.select(
+        "*",
+        F.sum("frequency").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("last_rank"),
+        F.sum("frequency").over(whole).alias("n"),
+        F.expr("sum(double(value) * frequency)").over(whole).alias("value_sum"),
+    )
+    return (
+        ranked.withColumn("mean", F.expr("value_sum / n"))
+        .groupBy("_hash", *keys, "n")
+        .agg(
+            *named(min_value=F.min("value"), max_value=F.max("value"), mean=F.min("mean")),
+            *_of_ranked_counts(ranks),
+            *[F.sum(name).alias(name) for name in tallies],
+        )
+    )
+
+
+def _of_ranked_counts(ranks: Mapping[str, str]) -> list[Column]:
+    """Aggregates for ``stddev`` and ``ranks`` over counts that know their group's n and mean."""
+    stddev = "sqrt(try_divide(sum(frequency * pow(value - mean, 2)), n - 1)) AS stddev"
+    picks = [f"min(if(last_rank >= {rank}, value, NULL)) AS {name}" for name, rank in ranks.items()]
+    return [F.expr(sql) for sql in (stddev, *picks)]
+
+
 @dataclass(frozen=True)
 class Distributions:
     """The values of each group: ``packed`` as sorted ``values``, or ``counted`` per ``value``.
@@ -42,38 +85,24 @@ class Distributions:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        value: str = "value",
-        *,
-        weight: str | None = None,
-        tallies: Mapping[str, Column] | None = None,
-        max_in_row: int = MAX_VALUES_IN_ROW,
+        cls, rows: DataFrame, keys: Sequence[str], max_in_row: int = MAX_VALUES_IN_ROW
     ) -> "Distributions":
-        """Gather the non-null ``value`` of ``rows`` per group, each row ``weight`` times or once.
-
-        ``tallies`` count the rows that meet their conditions.
-        """
-        tallies = tallies or {}
-        times = F.col(weight) if weight else F.lit(1)
-        counts = [F.sum(F.when(test, times).otherwise(0)).alias(n) for n, test in tallies.items()]
-        ordinary, counted = split_oversized(rows, keys, max_in_row, weight=weight)
-        values = F.collect_list(value)
-        if weight:
-            values = F.flatten(F.collect_list(F.array_repeat(value, times.cast("int"))))
-        packed = _grouped(ordinary, keys, F.sort_array(values).alias("values"), *counts)
+        """Gather the non-null ``value`` per group of a stored table, whose keys are read twice."""
+        ordinary, counted = split_oversized(rows, keys, max_in_row)
+        packed = _grouped(ordinary, keys, F.sort_array(F.collect_list("value")).alias("values"))
         if counted is not None:
-            counted = counted.groupBy(*keys, F.col(value).alias("value"))
-            counted = counted.agg(F.sum(times).alias("frequency"), *counts)
-        return cls(tuple(keys), packed, counted, tuple(tallies))
+            counted = counted.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
+        return cls(tuple(keys), packed, counted)
 
     @classmethod
     def of_points(
         cls, points: DataFrame, keys: Sequence[str], max_in_row: int = MAX_VALUES_IN_ROW
     ) -> "Distributions":
-        """Gather one non-null ``value`` per group and ``ts``: the greatest given for that time."""
-        rows = points.select(*keys, "ts", "value")
+        """Gather one non-null ``value`` per group and ``ts``: the greatest given for that time.
+
+        ``points`` are computed once.
+        """
+        rows = materialize(points.select(*keys, "ts", "value"))
         ordinary, counted = split_after_deduplicating(rows, keys, max_in_row, "value")
         lists = _grouped(ordinary, keys, *[F.collect_list(c).alias(c) for c in ("ts", "value")])
         greatest = "filter(given, (point, i) -> NOT point.ts <=> get(given, i + 1).ts)"
@@ -171,18 +200,13 @@ class Distributions:
         ranges = counts.groupBy(*keys, "_range").agg(*totals)
         in_range = Window.partitionBy("_range", *keys).orderBy("value")
         so_far = F.sum("frequency").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-        picks = [
-            F.expr(f"min(if(last_rank >= {rank}, value, NULL)) AS {name}")
-            for name, rank in ranks.items()
-        ]
-        stddev = "sqrt(try_divide(sum(frequency * pow(value - mean, 2)), n - 1)) AS stddev"
         return (
             counts.drop(*self.tallies)
             .withColumn("so_far", so_far)
             .join(ranges.withColumn("mean", _mean_of("value_sum")), ["_range", *keys])
             .withColumn("last_rank", F.expr("before + so_far"))
             .groupBy(*keys, "n", "min_value", "max_value", "mean", *self.tallies)
-            .agg(F.expr(stddev), *picks)
+            .agg(*_of_ranked_counts(ranks))
         )
 
 

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -76,12 +75,3 @@ def organize_columns(
     """Drop columns, rename others, and then move the columns ``first`` to the front."""
     rows = rows.drop(*exclude).withColumnsRenamed(dict(rename or {}))
     return rows.select(*first, *[name for name in rows.columns if name not in first])
-
-
-def in_period(
-    rows: DataFrame, start: datetime | None, end: datetime | None, time: str = "ts"
-) -> DataFrame:
-    """The rows with start <= time < end; either bound may be left open."""
-    if start is not None:
-        rows = rows.where(F.col(time) >= start)
-    return rows if end is None else rows.where(F.col(time) < end)

@@ -51,6 +51,19 @@ class GateCheck:
             rule.update(comparison_op="pst", comparison_allowed=self.max_rise)
         return rule
 
+    def as_document(self, doc_id: str, profile: str, dashboard: str) -> dict:
+        """The check as a rule document for the load tests of one profile."""
+        flat = self.as_rule()
+
+        def clause(name: str) -> dict | None:
+            fields = {key.partition("_")[2]: flat[key] for key in flat if key.startswith(name)}
+            return fields or None
+
+        clauses = {name: clause(name) for name in ("requirement", "comparison")}
+        place = {"profile": profile, "dashboard": dashboard, "panel_id": self.panel_id}
+        rule = {**flat, **clauses, "label": doc_id, "workload_regex": "load.*"}
+        return {"kind": "check", "doc_id": doc_id, **place, "check_rule": rule}
+
 
 def gate_results(
     points: DataFrame,

@@ -28,6 +28,9 @@ APPLICATION_LEVELS = ("INFO", "WARN", "ERROR")
 PARSE_ERROR = "JSONParserErr"
 PACKED_KEY = "_entry"
 
+# The label value under which a log store files lines whose sender named no service.
+LOAD_GENERATOR_SERVICE = "unknown_service"
+
 APPLICATION_FORMAT = "{{.class}} {{.thread}} {{.message}}"
 REQUEST_FORMAT = "{{.request_name}} status_code {{.status_code}} {{.method}} {{.url}} {{.message}}"
 
@@ -196,3 +199,9 @@ def request_lines(logs: DataFrame) -> DataFrame:
         or_empty(scalar_of(inner["status_code"])).alias("status_code"),
         format_line(REQUEST_FORMAT, inner).alias("formatted"),
     ).where("request_name != ''")
+
+
+def reply_rate(logs: DataFrame) -> DataFrame:
+    """The ``log_rate`` of the load generator's ``request_lines`` by request name."""
+    own = logs.where(label("service_name") == LOAD_GENERATOR_SERVICE)
+    return log_rate(request_lines(own), ["request_name"])

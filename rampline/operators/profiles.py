@@ -8,10 +8,11 @@ from rampline.keys import SCOPE
 from rampline.operators.runs import assign_to_runs, reference_runs
 from rampline.scratch import materialize
 
-_PROFILE = ["run_id", "service", "profile_type"]
+PROFILE = ["run_id", "service", "profile_type"]
 
 
-def _stacks(samples: DataFrame, runs: DataFrame) -> DataFrame:
+def run_stacks(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """The samples of each run that have a weight, without their null frames."""
     frames = F.array_compact("frames").alias("frames")
     weighed = samples.where("weight > 0").select(
         "ts", *SCOPE, *filled("service"), "profile_type", frames, "weight"
@@ -25,17 +26,17 @@ def profile_hotspots(samples: DataFrame, runs: DataFrame) -> DataFrame:
     A recursive frame counts once per stack, so no total exceeds the weight of the profile.
     """
     frames = materialize(
-        _stacks(samples, runs)
+        run_stacks(samples, runs)
         .withColumn("leaf", F.try_element_at("frames", F.lit(-1)))
         .withColumn("frame", F.explode(F.array_distinct("frames")))
-        .groupBy(*_PROFILE, "frame")
+        .groupBy(*PROFILE, "frame")
         .agg(
             F.expr("sum(if(frame = leaf, weight, 0)) AS self_weight"),
             F.sum("weight").alias("total_weight"),
         )
     )
-    weights = frames.groupBy(*_PROFILE).agg(F.sum("self_weight").alias("weight"))
-    shares = frames.join(weights, _PROFILE)
+    weights = frames.groupBy(*PROFILE).agg(F.sum("self_weight").alias("weight"))
+    shares = frames.join(weights, PROFILE)
     return shares.selectExpr(*frames.columns, "self_weight / weight AS self_share")
 
 
@@ -46,8 +47,8 @@ def profile_diff(samples: DataFrame, runs: DataFrame) -> DataFrame:
     A profile that only one of the two runs has is left out.
     """
     leaves = (
-        _stacks(samples, runs)
-        .groupBy(*_PROFILE, F.try_element_at("frames", F.lit(-1)).alias("frame"))
+        run_stacks(samples, runs)
+        .groupBy(*PROFILE, F.try_element_at("frames", F.lit(-1)).alias("frame"))
         .agg(F.sum("weight").alias("weight"))
         .where("frame IS NOT NULL")
         .withColumnRenamed("run_id", "source_run_id")
@@ -61,14 +62,14 @@ def profile_diff(samples: DataFrame, runs: DataFrame) -> DataFrame:
     )
     frames = materialize(
         sides.join(leaves, "source_run_id")
-        .groupBy(*_PROFILE, "frame", "baseline_run_id")
+        .groupBy(*PROFILE, "frame", "baseline_run_id")
         .agg(
             F.expr("sum(if(source_run_id = run_id, weight, 0)) AS self_weight"),
             F.expr("sum(if(source_run_id = run_id, 0, weight)) AS baseline_weight"),
         )
     )
     weights = (
-        frames.groupBy(*_PROFILE)
+        frames.groupBy(*PROFILE)
         .agg(F.sum("self_weight").alias("own"), F.sum("baseline_weight").alias("baseline"))
         .where("own > 0 AND baseline > 0")
     )
@@ -76,7 +77,7 @@ def profile_diff(samples: DataFrame, runs: DataFrame) -> DataFrame:
                      WHEN abs(self_share - baseline_share) < 1e-12 THEN 'same'
                      WHEN self_share > baseline_share THEN 'up' ELSE 'down' END AS change"""
     return (
-        frames.join(weights, _PROFILE)
+        frames.join(weights, PROFILE)
         .selectExpr(
             *frames.columns,
             "self_weight / own AS self_share",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rampline.functions.labels import filled, or_empty
 from rampline.functions.times import BUCKET, floor_time, utc_day
 from rampline.keys import SCOPE, SIMULATION
-from rampline.operators.distributions import Distributions, nearest_rank
+from rampline.operators.distributions import nearest_rank, rank_whole_numbers
 from rampline.operators.frames import named
 from rampline.operators.ordered import running_totals
 from rampline.operators.runs import assign_to_runs
@@ -92,10 +92,13 @@ def in_buckets(requests: DataFrame, every: timedelta = BUCKET) -> DataFrame:
     return requests.withColumn("bucket_ts", floor_time("ts", every))
 
 
-def summarize_durations(durations: Distributions) -> DataFrame:
-    """Rollup rows from the durations per ``ROLLUP_KEY``, followed by their tallies."""
+def roll_up_buckets(bucketed: DataFrame, **tallies: Column) -> DataFrame:
+    """Exact response-time percentiles and moments per ``ROLLUP_KEY``.
+
+    Each of ``tallies`` adds a count of the requests that meet its condition.
+    """
     ranks = {f"p{p}_ms": nearest_rank(p) for p in ROLLUP_PERCENTILES}
-    return durations.at_ranks(**ranks).selectExpr(
+    return rank_whole_numbers(bucketed, ROLLUP_KEY, "duration_ms", ranks, tallies).selectExpr(
         *ROLLUP_KEY,
         "n",
         *ranks,
@@ -103,20 +106,13 @@ def summarize_durations(durations: Distributions) -> DataFrame:
         "max_value AS max_ms",
         "mean AS mean_ms",
         "stddev AS stddev_ms",
-        *durations.tallies,
+        *tallies,
     )
 
 
-def response_time_rollup(
-    requests: DataFrame, every: timedelta = BUCKET, **tallies: Column
-) -> DataFrame:
-    """Exact response-time percentiles and moments per request name, outcome and bucket.
-
-    Each of ``tallies`` adds a count of the requests that meet its condition.
-    """
-    bucketed = in_buckets(requests, every)
-    durations = Distributions.of(bucketed, ROLLUP_KEY, "duration_ms", tallies=tallies)
-    return summarize_durations(durations)
+def response_time_rollup(requests: DataFrame, every: timedelta = BUCKET) -> DataFrame:
+    """Exact response-time percentiles and moments per request name, outcome and bucket."""
+    return roll_up_buckets(in_buckets(requests, every))
 
 
 def throughput_counts(bucketed: DataFrame, *also_by: Column | str, **extra: Column) -> DataFrame:
@@ -156,8 +152,8 @@ def request_summary(
         "failed": ~ok,
     }
     ranks = {f"p{p}_ms": nearest_rank(p) for p in REPORT_PERCENTILES}
-    durations = Distributions.of(both_levels, keys, "duration_ms", tallies=classes)
-    return durations.at_ranks(**ranks).select(*keys, "n", *ranks, *classes)
+    summaries = rank_whole_numbers(both_levels, keys, "duration_ms", ranks, classes)
+    return summaries.select(*keys, "n", *ranks, *classes)
 
 
 def approximate_percentiles(requests: DataFrame, sketch_size: int = 4096) -> DataFrame:

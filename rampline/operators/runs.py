@@ -23,6 +23,14 @@ def finished_runs(runs: DataFrame) -> DataFrame:
     return runs.where("end_ts > start_ts")
 
 
+def with_lead_in(runs: DataFrame) -> DataFrame:
+    """The runs with each negative ramp-up turned into an earlier start."""
+    # No telemetry is a thousand years old, and a longer lead-in could overflow.
+    lead_in = "greatest(least(ramp_up_s, 0), -31557600000) * 1000000"
+    start = F.expr(f"timestamp_micros(unix_micros(start_ts) + {lead_in})")
+    return runs.withColumns({"start_ts": start, "ramp_up_s": F.greatest("ramp_up_s", F.lit(0))})
+
+
 def assign_to_runs(
     rows: DataFrame,
     runs: DataFrame,
@@ -53,12 +61,9 @@ def run_points(
     panel_points: DataFrame, runs: DataFrame, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Each run's panel points: one finite value per series and time, the greatest given."""
-    points = (
-        panel_points.where(is_finite("value"))
-        .groupBy(*SCOPE, *PANEL_SERIES, "ts")
-        .agg(F.max("value").alias("value"))
-    )
-    return assign_to_runs(points, runs, keep=keep)
+    finite = panel_points.where(is_finite("value")).select(*SCOPE, *PANEL_SERIES, "ts", "value")
+    points = assign_to_runs(finite, runs, keep=keep).drop(*SCOPE)
+    return points.groupBy(*points.drop("value").columns).agg(F.max("value").alias("value"))
 
 
 def _over_history(runs: DataFrame, **aggregates: Running) -> DataFrame:
@@ -116,11 +121,8 @@ def config_changes(run_config: DataFrame, runs: DataFrame) -> DataFrame:
     """The settings that were added, removed or changed since each run's previous run."""
     item = ["tag_set", "config_key"]
     tag_set = or_empty(F.array_join(F.sort_array(F.array_distinct("tags")), ","))
-    settings = run_config.select(
-        F.col("run_id").alias(
-            "source_run_id"
-        ), tag_set.alias("tag_set"), "config_key", "config_value"
-    )
+    tagged = run_config.withColumn("tag_set", tag_set)
+    settings = tagged.withColumnRenamed("run_id", "source_run_id")
     sides = (
         reference_runs(runs)
         .where("previous_run_id IS NOT NULL")

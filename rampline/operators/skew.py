@@ -17,19 +17,18 @@ def split_oversized(
     limit: int,
     *,
     weight: str | None = None,
-    suspects: DataFrame | None = None,
     max_listed: int = 1000,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``limit`` rows (or ``weight``), and those of the others.
 
-    The second is None if there are none. Sizes are counted right away and exactly, among the
-    ``suspects`` if all other groups are known to be small. Only a hash per group is shuffled;
-    groups whose hashes collide are at worst both taken for oversized. Up to ``max_listed``
-    oversized groups are told apart by a filter, and any more by a join.
+    The second is None if there are none. Sizes are counted right away and exactly, so ``rows``
+    should be stored or materialized. Only a hash per group is shuffled; groups whose hashes collide
+    are at worst both taken for oversized. Up to ``max_listed`` oversized groups are told apart by a
+    filter, and any more by a join.
     """
     group = F.xxhash64(*keys)
     size = F.sum(weight) if weight else F.count("*")
-    sizes = (rows if suspects is None else suspects).groupBy(group.alias("_group"))
+    sizes = rows.groupBy(group.alias("_group"))
     oversized = sizes.agg(size.alias("_size")).where(f"_size > {limit:d}").select("_group")
     # With an order, all partitions are searched at once rather than a few at a time.
     listed = [row[0] for row in oversized.orderBy("_group").take(max_listed + 1)]
@@ -43,18 +42,14 @@ def split_oversized(
 
 
 def split_after_deduplicating(
-    rows: DataFrame,
-    keys: Sequence[Column | str],
-    limit: int,
-    value: str,
-    suspects: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[Column | str], limit: int, value: str
 ) -> tuple[DataFrame, DataFrame | None]:
     """``split_oversized`` where, of rows that differ only in ``value``, only the greatest counts.
 
     Oversized groups lose their other rows. Most are large only because of such copies, and then
     go back to the ordinary groups, which are left as they are.
     """
-    ordinary, crowded = split_oversized(rows, keys, limit, suspects=suspects)
+    ordinary, crowded = split_oversized(rows, keys, limit)
     if crowded is None:
         return ordinary, None
     identity = [name for name in rows.columns if name != value]

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.functions.labels import filled, or_empty, sanitize_label_names
-from rampline.functions.times import HOUR, MINUTE, TICK, ceil_time, shift_time, utc_day
+from rampline.functions.times import HOUR, MINUTE, TICK, ceil_time, floor_time, shift_time, utc_day
 from rampline.keys import SCOPE
 from rampline.operators.frames import computed_once, named
-from rampline.operators.intervals import join_within
 from rampline.operators.ordered import running_totals
 from rampline.scratch import materialize
 
@@ -29,6 +28,7 @@ LATENCY_BOUNDS = tuple(
 )
 
 _TRACE_ID = "(?<![0-9a-f])[0-9a-f]{32}(?![0-9a-f])"
+_SALTS = 16
 
 
 def run_id_of() -> Column:
@@ -123,29 +123,35 @@ def service_graph(spans: DataFrame) -> DataFrame:
 
 
 def trace_logs(spans: DataFrame, logs: DataFrame, margin: timedelta = HOUR) -> DataFrame:
-    """Each span with the log lines that mention its trace within ``margin`` around it."""
-    mentions = logs.select(
-        F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(_TRACE_ID), 0))).alias(
-            "trace_id"
-        ),
-        F.col("ts").alias("log_ts"),
-        F.col("service").alias("log_service"),
-        "line",
-    )
-    periods = first_arrivals(spans, "start_ts", "duration_us").select(
-        "trace_id",
-        "span_id",
-        *named(start_ts=shift_time("start_ts", -margin), end_ts=shift_time(span_end(), margin)),
+    """Each span with the log lines that mention its trace within ``margin`` around it.
+
+    The lines of a trace are dealt into cells by time and a salt, so a busy trace is joined in many
+    tasks. Only the spans of mentioned traces are shuffled, and only to the cells that have lines.
+    """
+
+    def period_of(time: Column | str) -> Column:
+        return floor_time(time, 4 * margin + MINUTE)
+
+    mentioned_ids = F.array_distinct(F.regexp_extract_all("line", F.lit(_TRACE_ID), 0))
+    cell = F.struct(period_of("ts").alias("period"), F.pmod(F.hash("ts", "line"), F.lit(_SALTS)))
+    mentions = materialize(
+        logs.select(
+            F.explode(mentioned_ids).alias("trace_id"),
+            *named(cell=cell, log_ts=F.col("ts"), log_service=F.col("service")),
+            "line",
+        )
     )
-    linked = join_within(
-        mentions,
-        materialize(periods),
-        ["trace_id"],
-        "log_ts",
-        include_end=True,
-        finest_bin=4 * margin + MINUTE,
+    cells = mentions.groupBy("trace_id").agg(F.collect_set("cell").alias("cells"))
+    first, last = shift_time("start_ts", -margin), shift_time(span_end(), margin)
+    near = F.filter("cells", lambda one: one.period.between(period_of(first), last))
+    mentioned = spans.join(cells, "trace_id")
+    reaches = first_arrivals(mentioned, *named(first=first, last=last, near=near))
+    return (
+        reaches.withColumn("cell", F.explode("near"))
+        .join(mentions, ["trace_id", "cell"])
+        .where("log_ts BETWEEN first AND last")
+        .select("trace_id", "span_id", "log_ts", "log_service", "line")
     )
-    return linked.select("trace_id", "span_id", "log_ts", "log_service", "line")
 
 
 def span_series_columns() -> list[Column]:

@@ -1,38 +1,37 @@
-"""The built-in panels under their dashboard and id, in the one layout that checks work on."""
+"""The built-in panels under their dashboard and id."""
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import series_name
-from rampline.functions.numbers import is_finite
+from rampline.functions.labels import deployment_of, label_in_set
 from rampline.functions.times import MINUTE
-from rampline.keys import PANEL_SERIES, SCOPE
-from rampline.operators.frames import stack
-from rampline.operators.runs import assign_to_runs
-from rampline.operators.samples import Samples, select_series
+from rampline.operators import logs
+from rampline.operators.samples import Samples
 from rampline.operators.traces import CALLS_METRIC, LATENCY_METRIC
 from rampline.panels import agents, cluster, jvm, load, pools, spans
-from rampline.parallel import concurrently
+
+# No panel looks further back than this.
+LONGEST_WINDOW = 10 * MINUTE
 
 
 @dataclass(frozen=True)
 class Telemetry:
     """The tables that panels draw on. Those that the wanted panels do not need can be left out.
 
-    Span metrics name only a service; ``services`` says in which scopes each service runs.
+    ``requests`` and their ``rollup`` are derived from the load tools' ``records``.
     """
 
     runs: DataFrame
+    records: DataFrame | None = None
     requests: DataFrame | None = None
     rollup: DataFrame | None = None
     samples: Samples | None = None
     points: DataFrame | None = None
-    services: DataFrame | None = None
+    lines: DataFrame | None = None
 
 
 class Panel(NamedTuple):
@@ -48,7 +47,9 @@ class Panel(NamedTuple):
 class PanelSource:
     """One table that feeds several panels, and its columns that name instance and series.
 
-    ``metrics`` are the metrics that it reads, if any.
+    It ``reads`` one raw table of ``Telemetry``, and of samples only ``metrics``. If its series are
+    named after pods, ``lasting_series`` gives a name that survives a redeploy. If its rows have no
+    scope, ``subject`` is the column by which they are traced to one: service, node or request_name.
     """
 
     dashboard: str
@@ -57,6 +58,18 @@ class PanelSource:
     series: Sequence[str]
     panels: Sequence[Panel]
     metrics: Sequence[str] = ()
+    reads: str = "samples"
+    lasting_series: Callable[[], Sequence[Column | str]] | None = None
+    subject: str | None = None
+
+
+def _workload(pod: Column | str = "pod") -> Column:
+    """A pod's deployment, or its own name if that has no generated part."""
+    return F.coalesce(F.nullif(deployment_of(pod), F.lit("")), pod)
+
+
+def _container_of_workload() -> list[Column | str]:
+    return [_workload(), "container"]
 
 
 def _memory_pool(panel_id: int, value: str, unit: str, suffix: str) -> Panel:
@@ -67,6 +80,7 @@ CATALOG = (
     PanelSource(
         "load",
         lambda data: data.rollup.where("ok"),
+        reads="records",
         instance=["tool", "simulation"],
         series=["request_name"],
         panels=[Panel(52, "p50_ms", "ms"), Panel(31, "p99_ms", "ms"), Panel(66, "mean_ms", "ms")],
@@ -74,6 +88,7 @@ CATALOG = (
     PanelSource(
         "load",
         lambda data: load.throughput(data.requests),
+        reads="records",
         instance=["tool", "simulation"],
         series=["request_name"],
         panels=[
@@ -87,6 +102,7 @@ CATALOG = (
     PanelSource(
         "load",
         lambda data: load.errors(data.requests),
+        reads="records",
         instance=["tool", "simulation"],
         series=["error"],
         panels=[Panel(44, "errors_per_s", "per_s")],
@@ -97,6 +113,7 @@ CATALOG = (
         metrics=[pools.DB_POOL + "active", pools.DB_POOL + "idle"],
         instance=["service"],
         series=["pool", "pod"],
+        lasting_series=lambda: ["pool", _workload()],
         panels=[Panel(10, "active", "count"), Panel(18, "idle", "count")],
     ),
     PanelSource(
@@ -105,6 +122,7 @@ CATALOG = (
         metrics=[pools.DB_POOL + "pending"],
         instance=["service"],
         series=["pool", "pod"],
+        lasting_series=lambda: ["pool", _workload()],
         panels=[Panel(19, "pending", "count")],
     ),
     PanelSource(
@@ -113,6 +131,7 @@ CATALOG = (
         metrics=[*pools.DB_POOL_TIMERS, pools.DB_POOL_TIMEOUTS],
         instance=["service"],
         series=["label_set"],
+        lasting_series=lambda: [label_in_set("pool"), _workload(label_in_set("pod"))],
         panels=[
             Panel(16, "acquire_s", "s"),
             Panel(22, "creation_s", "s"),
@@ -140,6 +159,7 @@ CATALOG = (
         metrics=[metric for metrics in jvm.GAUGE_PANELS.values() for metric in metrics],
         instance=["service"],
         series=["series", "member"],
+        lasting_series=lambda: ["series"],
         panels=[
             Panel(106, "value", "share", "panel = 'cpu'"),
             Panel(93, "value", "count", "panel = 'load'"),
@@ -154,6 +174,7 @@ CATALOG = (
         metrics=[jvm.LOG_EVENTS],
         instance=["service"],
         series=["series", "member"],
+        lasting_series=lambda: ["series"],
         panels=[Panel(91, "value", "count")],
     ),
     PanelSource(
@@ -216,6 +237,7 @@ CATALOG = (
         metrics=[cluster.CPU_USAGE, cluster.LIMITS],
         instance=["namespace"],
         series=["pod", "container"],
+        lasting_series=_container_of_workload,
         panels=[Panel(16, "pct", "percent")],
     ),
     PanelSource(
@@ -224,6 +246,7 @@ CATALOG = (
         metrics=[cluster.THROTTLED_PERIODS, cluster.CPU_PERIODS],
         instance=["namespace"],
         series=["service", "label_set"],
+        lasting_series=_container_of_workload,
         panels=[Panel(22, "ratio", "share")],
     ),
     PanelSource(
@@ -232,14 +255,25 @@ CATALOG = (
         metrics=[cluster.RESTARTS],
         instance=["namespace"],
         series=["service", "label_set"],
+        lasting_series=_container_of_workload,
         panels=[Panel(24, "delta", "count")],
     ),
+    PanelSource(
+        "namespace_resources",
+        lambda data: cluster.pod_memory(data.samples),
+        metrics=[cluster.WORKING_SET],
+        instance=["namespace"],
+        series=["pod", "node"],
+        lasting_series=lambda: [_workload()],
+        panels=[Panel(20, "working_set_bytes", "bytes")],
+    ),
     PanelSource(
         "pod_metrics",
         lambda data: cluster.pod_cpu_of_limit(data.samples),
         metrics=[cluster.CPU_USAGE, cluster.LIMITS],
         instance=["namespace"],
         series=["pod", "node"],
+        lasting_series=lambda: [_workload()],
         panels=[
             Panel(65, "pct", "percent", "panel = 'pod'"),
             Panel(99, "pct", "percent", "panel = 'average'"),
@@ -251,27 +285,75 @@ CATALOG = (
         metrics=[cluster.WORKING_SET],
         instance=["namespace"],
         series=["pod", "node"],
+        lasting_series=lambda: [_workload()],
         panels=[Panel(36, "working_set_bytes", "bytes")],
     ),
+    PanelSource(
+        "pod_metrics",
+        lambda data: cluster.cpu_throttling(data.samples, ratio=2 * MINUTE),
+        metrics=[cluster.THROTTLED_PERIODS, cluster.CPU_PERIODS],
+        instance=["namespace"],
+        series=["service", "label_set"],
+        lasting_series=_container_of_workload,
+        panels=[Panel(97, "ratio", "share")],
+    ),
+    PanelSource(
+        "pod_metrics",
+        lambda data: cluster.restart_counts(data.samples, LONGEST_WINDOW),
+        metrics=[cluster.RESTARTS],
+        instance=["namespace"],
+        series=["service", "label_set"],
+        lasting_series=_container_of_workload,
+        panels=[Panel(32, "increase", "count")],
+    ),
+    PanelSource(
+        "pod_metrics",
+        lambda data: cluster.node_cpu(data.samples).withColumn("node", cluster.node_of("instance")),
+        metrics=[cluster.NODE_CPU],
+        instance=[],
+        series=["instance"],
+        subject="node",
+        panels=[Panel(101, "busy_pct", "percent")],
+    ),
+    PanelSource(
+        "logs",
+        lambda data: logs.log_rate(logs.by_level(data.lines), logs.LEVEL_KEY),
+        reads="lines",
+        instance=["service"],
+        series=["level"],
+        panels=[Panel(1, "lines_per_s", "per_s")],
+    ),
+    PanelSource(
+        "load_logs",
+        lambda data: logs.reply_rate(data.lines),
+        reads="lines",
+        instance=[],
+        series=["request_name"],
+        subject="request_name",
+        panels=[Panel(64, "lines_per_s", "per_s")],
+    ),
     PanelSource(
         "span_latency",
-        lambda data: spans.latency_p95(data.samples).join(data.services, "service"),
+        lambda data: spans.latency_p95(data.samples),
         metrics=[LATENCY_METRIC],
         instance=["service"],
         series=["span_name"],
+        subject="service",
         panels=[Panel(64, "p95_s", "s")],
     ),
     PanelSource(
         "span_latency",
-        lambda data: spans.throughput(data.samples).join(data.services, "service"),
+        lambda data: spans.throughput(data.samples),
         metrics=[CALLS_METRIC],
         instance=["service"],
         series=["span_name"],
+        subject="service",
         panels=[Panel(65, "spans_per_s", "per_s")],
     ),
     PanelSource(
         "recorder",
         lambda data: agents.recorder_resources(data.points, measurements=("jfr_cpu",)),
+        reads="points",
         instance=["service"],
         series=["series"],
         panels=[Panel(2, "value", "percent")],
@@ -281,6 +363,7 @@ CATALOG = (
         lambda data: agents.recorder_resources(
             data.points, measurements=("jfr_heap", "jfr_threads", "jfr_container")
         ),
+        reads="points",
         instance=["service"],
         series=["series"],
         panels=[
@@ -295,6 +378,7 @@ CATALOG = (
     PanelSource(
         "recorder",
         lambda data: agents.recorder_gc(data.points),
+        reads="points",
         instance=["service"],
         series=["generation"],
         panels=[
@@ -309,6 +393,7 @@ CATALOG = (
     PanelSource(
         "containers",
         lambda data: agents.container_usage(data.points, data.runs),
+        reads="points",
         instance=["container"],
         series=["container"],
         panels=[Panel(1, "cpu_pct", "percent"), Panel(14, "memory_pct", "percent")],
@@ -328,42 +413,3 @@ def only_panels(
         for source in catalog
     ]
     return [source for source in narrowed if source.panels]
-
-
-def as_panel_points(table: DataFrame, source: PanelSource) -> DataFrame:
-    """A source's table with one row per panel, series and time, owned by a scope or by a run."""
-    owner = ["run_id"] if "run_id" in table.columns else SCOPE
-    time = "tick_ts" if "tick_ts" in table.columns else "bucket_ts"
-    cells = ", ".join(
-        f"{panel.panel_id}L, '{panel.unit}', double(if({panel.where}, {panel.value}, NULL))"
-        for panel in source.panels
-    )
-    return table.select(
-        *owner,
-        F.col(time).alias("ts"),
-        F.lit(source.dashboard).alias("dashboard"),
-        series_name(*source.instance).alias("instance"),
-        series_name(*source.series).alias("series"),
-        F.expr(f"stack({len(source.panels)}, {cells}) AS (panel_id, unit, value)"),
-    ).where(is_finite("value"))
-
-
-def run_panel_points(data: Telemetry, catalog: Sequence[PanelSource] = CATALOG) -> DataFrame:
-    """The points of all panels in ``catalog`` per run, in the layout of ``runs.run_points``.
-
-    Metric samples are scanned once for all of them.
-    """
-    if data.samples is not None:
-        wanted = sorted({name for source in catalog for name in source.metrics})
-        data = replace(data, samples=select_series(data.samples, wanted))
-
-    def points_of(source: PanelSource) -> DataFrame:
-        return as_panel_points(source.table(data), source)
-
-    tables = concurrently(data.runs.sparkSession, *[partial(points_of, s) for s in catalog])
-    assigned = []
-    for owner in (SCOPE, ("run_id",)):
-        owned = [table for table in tables if owner[0] in table.columns]
-        if owned:
-            assigned.append(assign_to_runs(stack(*owned), data.runs, on=owner))
-    return stack(*assigned).select("run_id", *PANEL_SERIES, "ts", "value", "in_ramp_up", "unit")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import deployment_of, fill_template, filled, label
+from rampline.functions.labels import deployment_of, fill_template, filled, label, label_join
 from rampline.functions.numbers import is_finite, repeatable_mean, whole_percent
 from rampline.functions.times import MINUTE, TICK
 from rampline.keys import CONTAINER, SCOPE, SERVICE
@@ -119,6 +119,16 @@ def node_cpu(samples: Samples, step: timedelta = TICK) -> DataFrame:
     )
 
 
+def node_of(instance: str) -> Column:
+    """The name of the node behind a scraped address: its host without domain and port."""
+    return F.regexp_extract(instance, r"^[\d.]+(?=:|$)|^[^.:]*", 0)
+
+
+def restart_counts(samples: Samples, window: timedelta, step: timedelta = TICK) -> DataFrame:
+    """How often each container restarted within ``window``, as ``increase``."""
+    return counter_rates(select_series(samples, RESTARTS, labels=CONTAINER_LABELS), window, step)
+
+
 def recent_restarts(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """How far each container's restart counter moved over the last minute, as ``delta``."""
     return gauge_deltas(select_series(samples, RESTARTS, labels=CONTAINER_LABELS), MINUTE, step)
@@ -148,9 +158,8 @@ def resource_limits(samples: Samples, step: timedelta = TICK) -> DataFrame:
     labels = ["namespace", "pod", "resource"]
     limits = select_series(samples, LIMITS, label("resource").isin("cpu", "memory"), labels=labels)
     keys = [*SCOPE, *labels]
-    means = aggregate_by(
-        align_to_grid(limits, step), keys, mean_limit=repeatable_mean(F.col("value"))
-    )
+    counted = aggregate_by(align_to_grid(limits, step), [*keys, "value"], containers=F.count("*"))
+    means = aggregate_by(counted, keys, mean_limit=repeatable_mean("value", "containers"))
     periods = group_table(
         means, [*keys, "mean_limit"], first_ts=("min", "tick_ts"), last_ts=("max", "tick_ts")
     )
@@ -166,12 +175,12 @@ def pod_workloads(samples: DataFrame) -> DataFrame:
         .groupBy(*SCOPE, "namespace", "pod")
         .agg(*named(first_ts=F.min("ts"), last_ts=F.max("ts")))
     )
+    joined = label_join("labels", "qualified_name", "/", ["namespace", "deployment"])
     return (
         pods.withColumn("deployment", deployment_of("pod"))
         .where("deployment != ''")
-        .groupBy(*SCOPE, "namespace", "deployment")
-        .agg(
-            F.concat_ws("/", "namespace", "deployment").alias("qualified_name"),
-            *named(pods=F.count("*"), first_ts=F.min("first_ts"), last_ts=F.max("last_ts")),
-        )
+        .withColumn("labels", F.expr("map('namespace', namespace, 'deployment', deployment)"))
+        .withColumn("qualified_name", joined["qualified_name"])
+        .groupBy(*SCOPE, "namespace", "deployment", "qualified_name")
+        .agg(*named(pods=F.count("*"), first_ts=F.min("first_ts"), last_ts=F.max("last_ts")))
     )

@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rampline.keys import SCOPE
 from rampline.operators import alerts
 from rampline.operators.frames import lookup
+from rampline.operators.ranges import LOOKBACK
 from rampline.panels import alert_rules
 from rampline.plans.metrics import read_samples
+from rampline.plans.selection import oldest_row
 from rampline.scratch import materialize, output_folder
-from rampline.sources.inputs import Slice, read_table
+from rampline.sources.inputs import read_table
+from rampline.sources.slices import Slice
 from rampline.sources.storage import DayTable
 
 
@@ -35,11 +38,17 @@ def alert_notifications(
     """Group firing alerts by name, throttle repeats, and add the notices due to an outbox.
 
     Writes ``alert_episodes``, then ``outbox_members``, and last ``outbox``, so that whatever sends
-    a notice can rely on finding its members. A notice that is already there is not added again.
+    a notice can rely on finding its members. A notice that is already there is not added again,
+    and an episode keeps its start when its first samples have expired.
     """
     out_dir = output_folder(spark, out_dir)
     stored = DayTable(spark, f"{out_dir}/alert_episodes", "start_ts", ["alert_name"])
-    episodes = stored.replace_days(metric_alert_episodes(spark, data_dir)).read()
+    samples = read_samples(spark, data_dir)
+    episodes, covered = alert_rules.metric_episodes(samples), None
+    if not stored.is_new():
+        episodes = alerts.resume_episodes(stored.read(), episodes, oldest_row(samples), LOOKBACK)
+        covered = stored.read().select("start_ts")
+    episodes = stored.replace_days(episodes, covering=covered).read()
     notices, key = materialize(alerts.notices(episodes)), ["alert_name", "tick_ts"]
     summary = lookup({rule.name: rule.summary for rule in alert_rules.METRIC_RULES}, "alert_name")
     DayTable(spark, f"{out_dir}/outbox_members", "tick_ts").append_new(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,14 @@ VERDICT_TABLE = """
     verdict string"""
 
 
+class Evaluation(NamedTuple):
+    """The judged runs' rows of the three result tables."""
+
+    requirements: DataFrame
+    comparisons: DataFrame
+    verdicts: DataFrame
+
+
 def read_rules(spark: SparkSession, data_dir: str) -> Rules:
     """The valid, current rules among the rule documents."""
     return Rules.from_documents(read_table(spark, data_dir, "rule_documents"))
@@ -56,13 +65,16 @@ def provision_rules(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def bind_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give each run its dashboards, one per service, simulation, container or request found."""
+    """Give each run its dashboards, one per service, simulation, container or request found.
+
+    Instances are upserted, so a run keeps its dashboards when its telemetry has expired.
+    """
     runs = read_table(spark, data_dir, "test_runs")
     telemetry = ("metric_samples", "load_requests", "agent_points", "trace_spans")
     found = bindings.discover_values(runs, *[read_table(spark, data_dir, t) for t in telemetry])
     instances = bindings.dashboard_instances(runs, read_rules(spark, data_dir), found)
     table = RunTable(spark, f"{output_folder(spark, out_dir)}/dashboard_instances")
-    return table.replace_runs(instances, runs).read()
+    return table.upsert(instances, runs, ["run_id", "binding_id", "instance"]).read()
 
 
 def run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +90,16 @@ def applicable_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicable.select("run_id", "check_id", "profile", "dashboard", "panel_id", "label")
 
 
-def _requirements(runs: DataFrame, panel_points: DataFrame, rules: Rules) -> DataFrame:
-    points = run_points(checks.checked_panels(panel_points, rules.checks), runs)
-    return checks.check_requirements(points, bindings.applicable_checks(runs, rules))
+def checked_points(panel_points: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
+    """Each run's points of the panels that a check may look at."""
+    return run_points(checks.checked_panels(panel_points, rules.checks), runs)
 
 
 def _all_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = finished_runs(read_table(spark, data_dir, "test_runs"))
-    points = read_table(spark, data_dir, "panel_points")
-    return _requirements(runs, points, read_rules(spark, data_dir))
+    rules = read_rules(spark, data_dir)
+    points = checked_points(read_table(spark, data_dir, "panel_points"), runs, rules)
+    return checks.check_requirements(points, bindings.applicable_checks(runs, rules))
 
 
 def check_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +114,11 @@ def check_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_runs(
-    chosen: Selection, pairs: DataFrame, panel_points: DataFrame, rules: Rules, out_dir: str
-) -> DataFrame:
+    chosen: Selection, pairs: DataFrame, points: DataFrame, rules: Rules, out_dir: str
+) -> Evaluation:
     """Replace the judged runs' requirement and comparison results, and then their verdicts."""
-    spark = pairs.sparkSession
-    requirements, pairs = materialize_all(
-        _requirements(chosen.needed, chosen.narrow(panel_points), rules), pairs
-    )
+    spark, applicable = pairs.sparkSession, bindings.applicable_checks(chosen.needed, rules)
+    requirements, pairs = materialize_all(checks.check_requirements(points, applicable), pairs)
     stored = concurrently(
         spark,
         lambda: chosen.store(
@@ -118,7 +129,7 @@ def evaluate_runs(
         ),
     )
     verdicts = checks.run_verdicts(chosen.judged, *stored)
-    return chosen.store(verdicts, f"{out_dir}/verdicts", VERDICT_TABLE)
+    return Evaluation(*stored, chosen.store(verdicts, f"{out_dir}/verdicts", VERDICT_TABLE))
 
 
 def run_verdicts(
@@ -135,8 +146,8 @@ def run_verdicts(
     runs = read_table(spark, data_dir, "test_runs")
     pairs = reference_pairs(runs)
     chosen = Selection.of(runs, pairs.select("run_id", "reference_run_id"), run_ids)
-    points = read_table(spark, data_dir, "panel_points")
-    return evaluate_runs(chosen, pairs, points, rules, output_folder(spark, out_dir))
+    points = checked_points(chosen.read(data_dir, "panel_points"), chosen.needed, rules)
+    return evaluate_runs(chosen, pairs, points, rules, output_folder(spark, out_dir)).verdicts
 
 
 def check_results_over_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the build gates return, as DuckDB SQL."""
 
 from rampline.plans import dashboards_sql as panels
-from rampline.plans.common_sql import FINISHED_RUNS, REFERENCE_RUNS, SCOPE, in_runs
+from rampline.plans.checks_sql import COMPARISON_RESULTS, REQUIREMENT_RESULTS, RUN_PROFILES
+from rampline.plans.common_sql import FINISHED_RUNS, REFERENCE_RUNS, SCOPE
 from rampline.plans.requests_sql import LOAD_RESPONSE_TIMES
 
 LATENCY_VERDICTS = f"""
@@ -38,8 +39,8 @@ FROM ({panels.POD_CPU_OF_LIMIT}) WHERE panel = 'average'
 UNION ALL SELECT 'recorder_cpu', {SCOPE}, [service, series], bucket_ts, value
 FROM ({panels.RECORDER_RESOURCES}) WHERE measurement = 'jfr_cpu' AND series <> 'max_machineTotal'"""
 
-RESOURCE_STATUSES = f"""
-WITH checks (check_name, tag, reduction, upper_limit, allowed_rise, no_data_value) AS (
+_RESOURCE_CHECKS = """
+checks (check_name, tag, reduction, upper_limit, allowed_rise, no_data_value) AS (
     VALUES ('major_gc', 'spring', 'max', 0.6, NULL, 0),
            ('minor_gc', 'spring', 'max', 0.1, NULL, 0),
            ('http_pool', 'spring', 'max', 0.9, 0.2, NULL),
@@ -47,13 +48,20 @@ WITH checks (check_name, tag, reduction, upper_limit, allowed_rise, no_data_valu
            ('throttling', 'kubernetes', 'max', 0.5, NULL, NULL),
            ('pod_cpu', 'kubernetes', 'mean', 70, 10, NULL),
            ('recorder_cpu', 'jfr', 'mean', 70, 10, NULL),
-           ('container_cpu', 'docker', 'mean', 70, 10, NULL)),
-points AS (
-    SELECT run_id, check_name, series, value FROM ({in_runs(_RESOURCE_POINTS)}) WHERE NOT in_ramp_up
-    UNION ALL
-    SELECT run_id, 'container_cpu', [container], cpu_pct
-    FROM ({panels.CONTAINER_CPU_MEMORY}) JOIN test_runs USING (run_id)
-    WHERE bucket_ts >= start_ts + to_seconds(coalesce(ramp_up_s, 0))),
+           ('container_cpu', 'docker', 'mean', 70, 10, NULL))"""
+
+_POINTS_AFTER_RAMP_UP = f"""
+SELECT run_id, check_name, series, value, ts >= start_ts AS is_in_run
+FROM (FROM ({_RESOURCE_POINTS}) JOIN test_runs USING ({SCOPE})
+      UNION ALL BY NAME
+      SELECT *, 'container_cpu' AS check_name, [container] AS series, bucket_ts AS ts,
+             cpu_pct AS value
+      FROM ({panels.CONTAINER_CPU_MEMORY}) JOIN test_runs USING (run_id))
+WHERE ts >= start_ts + to_seconds(coalesce(ramp_up_s, 0)) AND ts < end_ts"""
+
+RESOURCE_STATUSES = f"""
+WITH {_RESOURCE_CHECKS},
+points AS ({_POINTS_AFTER_RAMP_UP}),
 reduced AS (
     SELECT run_id, check_name, series,
            if(any_value(reduction) = 'max', max(value), avg(value)) AS result
@@ -70,3 +78,47 @@ SELECT run_id, check_name, coalesce(max(result), max(no_data_value)) AS worst_va
 FROM ({FINISHED_RUNS}) JOIN checks ON list_contains(tags, tag)
 LEFT JOIN judged USING (run_id, check_name)
 WHERE contains(workload, 'load') GROUP BY ALL"""
+
+# This holds as long as no rule document replaces a standard check or addresses a built-in panel.
+CHECK_SUMMARIES = f"""
+WITH {_RESOURCE_CHECKS},
+standard AS (
+    SELECT *, NULL AS allowed_pct FROM checks
+    UNION ALL VALUES ('gatling_p99', 'gatling', 'mean', 1000, NULL, NULL, NULL),
+                     ('jmeter_p99', 'jmeter', 'mean', 1000, NULL, NULL, NULL),
+                     ('gatling_p50', 'gatling', 'mean', NULL, 100, NULL, 20),
+                     ('jmeter_p50', 'jmeter', 'mean', NULL, 100, NULL, 20)),
+points AS (
+    SELECT run_id, check_name, series, value FROM ({_POINTS_AFTER_RAMP_UP})
+    WHERE is_in_run AND value IS NOT NULL
+    UNION ALL
+    SELECT run_id, tool || unnest(['_p99', '_p50']), [simulation, request_name],
+           unnest([p99_ms, p50_ms])
+    FROM ({LOAD_RESPONSE_TIMES}) WHERE NOT in_ramp_up),
+reduced AS MATERIALIZED (
+    SELECT run_id, check_name, series, upper_limit, allowed_rise, allowed_pct, count(value) AS n,
+           coalesce(if(any_value(reduction) = 'max', max(value), avg(value)), max(no_data_value))
+               AS result
+    FROM ({FINISHED_RUNS}) JOIN ({RUN_PROFILES}) USING (run_id) JOIN standard ON profile = tag
+    LEFT JOIN points USING (run_id, check_name)
+    WHERE contains(workload, 'load') GROUP BY ALL),
+results AS (
+    SELECT run_id, check_name AS check_id, n, result AS value,
+           result >= upper_limit OR EXISTS (
+               FROM reduced e
+               WHERE e.check_name = s.check_name AND e.series = s.series
+                 AND e.run_id IN (previous_run_id, baseline_run_id)
+                 AND s.result - e.result > s.allowed_rise
+                 AND 100 * (s.result - e.result) > coalesce(s.allowed_pct * abs(e.result), 0))
+               AS fails
+    FROM reduced s JOIN ({REFERENCE_RUNS}) USING (run_id)
+    UNION ALL
+    SELECT run_id, check_id, max(n), max(value), bool_or(status = 'failed')
+    FROM (FROM ({REQUIREMENT_RESULTS}) UNION ALL BY NAME FROM ({COMPARISON_RESULTS}))
+    GROUP BY run_id, check_id, instance, series)
+SELECT *, if(bool_and(status = 'passed') OVER (PARTITION BY run_id), 'passed', 'failed') AS verdict
+FROM (SELECT run_id, check_id, count(*) FILTER (n > 0) AS series_count,
+             count(*) FILTER (n > 0 AND fails) AS failed_series, max(value) AS max_value,
+             CASE WHEN bool_or(fails) THEN 'failed' WHEN max(value) IS NULL THEN 'no_data'
+                  ELSE 'passed' END AS status
+      FROM results GROUP BY ALL)"""

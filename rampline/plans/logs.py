@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import label, label_set
+from rampline.functions.labels import label_set
 from rampline.keys import SCOPE
 from rampline.operators import logs
 from rampline.operators.statements import slow_statements
 from rampline.scratch import output_folder
-from rampline.sources.inputs import Slice, read_table
+from rampline.sources.inputs import read_table
+from rampline.sources.slices import Slice, looks_back
 from rampline.sources.storage import DayTable
 
-# The label value under which a log store files lines whose sender named no service.
-LOAD_GENERATOR_SERVICE = "unknown_service"
-
 
 def _entries(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return read_table(spark, data_dir, "log_entries")
 
 
+@looks_back
 def log_rate(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart log lines per second by service and level over a sliding minute."""
     return logs.log_rate(logs.by_level(_entries(spark, data_dir)), logs.LEVEL_KEY)
@@ -39,24 +38,27 @@ def log_unpack(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     )
 
 
-def tail_app_logs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
-    """Show the newest 100 application log lines of every service in readable form."""
-    return logs.tail_application_logs(_entries(spark, data_dir))
+def tail_app_logs(spark: SparkSession, data_dir: str | Slice, *, limit: int = 100) -> DataFrame:
+    """Show the newest application log lines of every service in readable form."""
+    return logs.tail_application_logs(_entries(spark, data_dir), limit)
 
 
 def request_log_lines(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Turn the load generator's doubly encoded debug lines into readable lines per request."""
     lines = logs.request_lines(_entries(spark, data_dir))
-    return lines.select("ts", "request_name", "status_code", "formatted")
+    chosen = lines.where(Slice.of(data_dir).admits(requests="request_name"))
+    return chosen.select("ts", "request_name", "status_code", "formatted")
 
 
+@looks_back
 def request_log_rate(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the load generator's logged responses per second by request name."""
-    own = _entries(spark, data_dir).where(label("service_name") == LOAD_GENERATOR_SERVICE)
-    return logs.log_rate(logs.request_lines(own), ["request_name"])
+    rates = logs.reply_rate(_entries(spark, data_dir))
+    return rates.where(Slice.of(data_dir).admits(requests="request_name"))
 
 
 def slow_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the slow-query log: statements that take over 0.1 seconds or use no index."""
     table = DayTable(spark, f"{output_folder(spark, out_dir)}/slow_log", order=SCOPE)
-    return table.replace_days(slow_statements(read_table(spark, data_dir, "db_statements"))).read()
+    statements = read_table(spark, data_dir, "db_statements")
+    return table.replace_days(slow_statements(statements), covering=statements.select("ts")).read()

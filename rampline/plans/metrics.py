@@ -13,7 +13,8 @@ from rampline.operators.chunks import Series, unpack_samples
 from rampline.operators.runs import assign_to_runs
 from rampline.panels import cluster, jvm, pools
 from rampline.scratch import output_folder
-from rampline.sources.inputs import Slice, read_table
+from rampline.sources.inputs import read_table
+from rampline.sources.slices import Slice, looks_back
 from rampline.sources.storage import DayTable
 
 GAUGE_LEGEND = "{{__name__}} [{{ pod }}] on {{instance}}"
@@ -32,11 +33,12 @@ def sample_store(spark: SparkSession, out_dir: str) -> DayTable:
 def store_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean metric samples, give each series one identity and store them by day."""
     store = sample_store(spark, output_folder(spark, out_dir))
-    series = Series.of(read_samples(spark, data_dir)).deriving(labels=label_entries("labels"))
+    samples = read_samples(spark, data_dir)
+    series = Series.of(samples).deriving(labels=label_entries("labels"))
     hours = series.by_hour().withColumns(
         {"labels": F.map_from_entries("labels"), "ts": F.timestamp_micros("hour")}
     )
-    store.replace_days(hours.drop("hour"), expand=unpack_samples)
+    store.replace_days(hours.drop("hour"), expand=unpack_samples, covering=samples.select("ts"))
     return store.read_with_day().select(*METRIC_SERIES, "ts", "value", "day")
 
 
@@ -72,23 +74,27 @@ def select_series(
     )
 
 
+@looks_back
 def align_to_grid(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Put every series on a 15-second grid, carrying its latest value for up to five minutes."""
     return ranges.align_to_grid(Series.of(read_samples(spark, data_dir)))
 
 
+@looks_back
 def counter_rates(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute every counter's increase and rate over a sliding minute, corrected for resets."""
     counters = read_samples(spark, data_dir).where(ops.is_counter())
     return ranges.counter_rates(Series.of(counters))
 
 
+@looks_back
 def instant_rates(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute every counter's momentary rate from its last two samples."""
     counters = read_samples(spark, data_dir).where(ops.is_counter())
     return ranges.instant_rates(Series.of(counters))
 
 
+@looks_back
 def gauge_deltas(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute how far every gauge rose or fell over the last minute."""
     gauges = read_samples(spark, data_dir).where(~ops.is_counter())

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rampline.functions.times import BUCKET, shift_time
 from rampline.keys import SIMULATION
 from rampline.operators import requests as ops
-from rampline.operators.frames import in_period
 from rampline.panels import load
 from rampline.scratch import materialize, output_folder
-from rampline.sources.inputs import Slice, read_table
+from rampline.sources.inputs import read_table
+from rampline.sources.slices import Slice
 from rampline.sources.storage import DayTable
 
 _THROUGHPUT_TABLE = """
@@ -24,10 +24,15 @@ def read_requests(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return ops.unify_load_tools(read_table(spark, data_dir, "load_requests"))
 
 
+def unusable_table(spark: SparkSession, out_dir: str) -> DayTable:
+    """The stored records that cannot be used, each with its reason."""
+    return DayTable(spark, f"{out_dir}/unusable_requests")
+
+
 def set_aside_unusable(records: DataFrame, out_dir: str) -> None:
-    """Write the records that cannot be used to ``unusable_requests``, each with its reason."""
-    table = DayTable(records.sparkSession, f"{out_dir}/unusable_requests")
-    table.replace_days(ops.unusable_records(records))
+    """Replace the days of ``records`` in the ``unusable_table``."""
+    table = unusable_table(records.sparkSession, out_dir)
+    table.replace_days(ops.unusable_records(records), covering=records.select("ts"))
 
 
 def rollup_table(spark: SparkSession, out_dir: str) -> DayTable:
@@ -53,12 +58,12 @@ def response_time_rollup(
     With ``period``, only the buckets that start within it are recomputed and replaced.
     """
     table = rollup_table(spark, output_folder(spark, out_dir))
-    requests = read_requests(spark, data_dir)
+    periods = None if period is None else [(period[0], period[1] + BUCKET)]
+    records = read_table(spark, data_dir, "load_requests", periods)
+    rollup = ops.response_time_rollup(ops.unify_load_tools(records))
     if period is None:
-        return table.replace_days(ops.response_time_rollup(requests)).read()
-    start, end = period
-    rollup = ops.response_time_rollup(in_period(requests, start, end + BUCKET))
-    return table.replace_period(rollup, start, end).read()
+        return table.replace_days(rollup, covering=records.select("ts")).read()
+    return table.replace_period(rollup, *period).read()
 
 
 def upsert_throughput_rollup(

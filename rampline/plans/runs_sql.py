@@ -1,7 +1,7 @@
 """What the jobs that describe runs return, as DuckDB SQL."""
 
 from rampline.plans.alerts_sql import RUN_ALERTS
-from rampline.plans.common_sql import FINISHED_RUNS, REFERENCE_RUNS, RUN_POINTS, in_runs
+from rampline.plans.common_sql import FINISHED_RUNS, REFERENCE_RUNS, in_runs
 from rampline.plans.logs_sql import SLOW_QUERIES
 from rampline.plans.metrics_sql import STORED_SAMPLES
 from rampline.plans.requests_sql import UNIFIED_REQUESTS
@@ -21,11 +21,6 @@ FULL JOIN (FROM pairs JOIN items ON owner = previous_run_id) was
 USING (run_id, previous_run_id, tag_set, config_key)
 WHERE change IS NOT NULL"""
 
-SNAPSHOTS = f"""
-SELECT run_id, dashboard, instance, panel_id, series, ts, value, in_ramp_up,
-       run_end_ts + to_hours(90 * 24) AS expires_ts
-FROM ({RUN_POINTS})"""
-
 SAMPLE_COVERAGE = f"""
 SELECT run_id, metric, in_ramp_up, count(*) AS samples,
        count(DISTINCT (service, label_set)) AS series_count, min(ts) AS first_ts, max(ts) AS last_ts
@@ -46,11 +41,33 @@ SELECT run_id,
        (SELECT count(*) FROM ({RUN_ALERTS}) WHERE run_id = r.run_id) AS alerts
 FROM ({FINISHED_RUNS}) r"""
 
+_STACKS = f"""
+SELECT run_id, coalesce(service, '') AS service, profile_type, weight,
+       [f FOR f IN frames IF f IS NOT NULL] AS stack
+FROM ({in_runs("FROM profile_samples")}) WHERE weight > 0 AND len(stack) > 0"""
+
+FLAME_GRAPHS = f"""
+WITH RECURSIVE nodes AS (
+    SELECT run_id, service, profile_type, stack[:depth] AS path, stack[:depth - 1] AS parent,
+           sum(if(depth = len(stack), weight, 0)) AS self_weight, sum(weight) AS total_weight
+    FROM (SELECT *, unnest(range(1, len(stack) + 1)) AS depth FROM ({_STACKS})) GROUP BY ALL),
+siblings AS MATERIALIZED (
+    SELECT *, sum(total_weight) OVER (PARTITION BY run_id, service, profile_type, parent
+                                      ORDER BY path[-1]) - total_weight AS indent
+    FROM nodes),
+placed AS (
+    SELECT *, indent AS left_edge FROM siblings WHERE len(path) = 1
+    UNION ALL
+    SELECT s.*, p.left_edge + p.self_weight + s.indent
+    FROM placed p JOIN siblings s
+      ON (s.run_id, s.service, s.profile_type, s.parent)
+       = (p.run_id, p.service, p.profile_type, p.path))
+SELECT run_id, service, profile_type, len(path)::int AS depth, left_edge::bigint AS left_edge,
+       path[-1] AS frame, self_weight::bigint AS self_weight, total_weight::bigint AS total_weight
+FROM placed"""
+
 PROFILE_HOTSPOTS = f"""
-WITH stacks AS (
-    SELECT run_id, coalesce(service, '') AS service, profile_type, weight,
-           [f FOR f IN frames IF f IS NOT NULL] AS stack
-    FROM ({in_runs("FROM profile_samples")}) WHERE weight > 0 AND len(stack) > 0)
+WITH stacks AS ({_STACKS})
 SELECT *, self_weight / sum(self_weight) OVER (PARTITION BY run_id, service, profile_type)
           AS self_share
 FROM (SELECT run_id, service, profile_type, frame,

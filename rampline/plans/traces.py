@@ -1,13 +1,18 @@
 """Jobs on the spans of sampled traces."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampline.functions.patterns import matches_whole
+from rampline.functions.times import DAY
 from rampline.operators import traces
+from rampline.operators.trace_time import time_breakdown
 from rampline.operators.trace_trees import trace_trees
 from rampline.scratch import materialize, output_folder
-from rampline.sources.inputs import Slice, read_table
+from rampline.sources.inputs import read_table
+from rampline.sources.slices import Slice
 from rampline.sources.storage import DayTable
 
 
@@ -15,11 +20,24 @@ def _spans(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return read_table(spark, data_dir, "trace_spans")
 
 
+def _whole_traces(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
+    """All spans of the traces that have a span in the slice, up to a day outside its period."""
+    if not isinstance(data_dir, Slice):
+        return _spans(spark, data_dir)
+    around = _spans(spark, data_dir.period_only().widened(DAY, DAY))
+    return traces.get_traces(around, _spans(spark, data_dir).select("trace_id").distinct())
+
+
 def span_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive call counters and latency histograms from spans, stored as ``span_samples``."""
-    counters = materialize(traces.span_counters(_spans(spark, data_dir)))
+    spans = _spans(spark, data_dir)
+    counters = materialize(traces.span_counters(spans))
     table = DayTable(spark, f"{output_folder(spark, out_dir)}/span_samples", order=["service"])
-    table.replace_days(counters.withColumnRenamed("tick_ts", "ts"), traces.counters_as_samples)
+    table.replace_days(
+        counters.withColumnRenamed("tick_ts", "ts"),
+        expand=traces.counters_as_samples,
+        covering=spans.select(traces.span_end()),
+    )
     return counters.select(*traces.SPAN_SERIES, "tick_ts", traces.latency_buckets(), "calls_total")
 
 
@@ -30,29 +48,49 @@ def search_traces(
     longer_than_us: int = 100_000,
     shorter_than_us: int = 10_000_000,
     request_pattern: str = "[a-z_]+",
+    limit: int = 20,
 ) -> DataFrame:
-    """Find the 20 longest traces with a slow span per run and service, and show those spans."""
-    duration = F.col("duration_us")
-    is_slow = (duration > longer_than_us) & (duration < shorter_than_us)
-    is_wanted = matches_whole(F.col("request_name"), request_pattern)
-    return traces.search_traces(_spans(spark, data_dir), is_slow & is_wanted)
+    """Find the longest traces with a slow span per run and service, and show those spans.
+
+    A slice chooses which spans may match. The length of a trace is still that of all its spans.
+    """
+    part, duration = Slice.of(data_dir), F.col("duration_us")
+    is_wanted = (
+        (duration > longer_than_us)
+        & (duration < shorter_than_us)
+        & matches_whole(F.col("request_name"), request_pattern)
+        & part.admits(services="service", runs="run_id", requests="request_name")
+        & part.covers("start_ts")
+    )
+    return traces.search_traces(_whole_traces(spark, data_dir), is_wanted, limit)
 
 
 def trace_tree(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Rebuild every trace as a tree, giving each span its top, depth and offset."""
-    return trace_trees(_spans(spark, data_dir))
+    return trace_trees(_whole_traces(spark, data_dir))
 
 
-def slow_trace_trees(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
+def slow_trace_trees(spark: SparkSession, data_dir: str | Slice, *, limit: int = 20) -> DataFrame:
     """Open the traces that ``search_traces`` finds: all of their spans, placed in their trees."""
-    return trace_trees(traces.get_traces(_spans(spark, data_dir), search_traces(spark, data_dir)))
+    found = search_traces(spark, data_dir, limit=limit)
+    return trace_trees(traces.get_traces(_whole_traces(spark, data_dir), found))
 
 
 def trace_logs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
-    """Link each span to the log lines that mention its trace within an hour around it."""
-    return traces.trace_logs(_spans(spark, data_dir), read_table(spark, data_dir, "log_entries"))
+    """Link each span to the log lines that mention its trace within an hour around it.
+
+    A slice chooses the spans and the levels of the lines; those may come from any service.
+    """
+    around = replace(Slice.of(data_dir), services=()).widened(DAY, DAY)
+    return traces.trace_logs(_spans(spark, data_dir), read_table(spark, around, "log_entries"))
 
 
 def service_graph(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Derive the map of which service calls which, with call counts and mean durations."""
-    return traces.service_graph(_spans(spark, data_dir))
+    part, edges = Slice.of(data_dir), traces.service_graph(_whole_traces(spark, data_dir))
+    return edges.where(part.admits(services="caller") | part.admits(services="callee"))
+
+
+def trace_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each request of a run spends its time, beside the same for the baseline run."""
+    return time_breakdown(_spans(spark, data_dir), read_table(spark, data_dir, "test_runs"))

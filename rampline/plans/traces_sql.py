@@ -1,6 +1,6 @@
 """What the trace jobs return, as DuckDB SQL."""
 
-from rampline.plans.common_sql import ceil_time, label
+from rampline.plans.common_sql import REFERENCE_RUNS, ceil_time, label
 
 _SPANS = """
 SELECT *, start_ts + to_microseconds(greatest(duration_us, 0)) AS end_ts FROM trace_spans
@@ -74,3 +74,38 @@ SELECT p.service AS caller, c.service AS callee, count(*) AS calls,
        avg(c.duration_us) FILTER (c.duration_us >= 0) AS mean_duration_us
 FROM spans c JOIN spans p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id
 WHERE p.service <> c.service GROUP BY ALL"""
+
+# A span is cut at every start and end of a child, and the stretches under no child are added up.
+TIME_BREAKDOWN = f"""
+WITH spans AS MATERIALIZED ({_SPANS}),
+children AS MATERIALIZED (
+    SELECT trace_id, parent_span_id AS span_id, start_ts AS child_start, end_ts AS child_end
+    FROM spans WHERE parent_span_id <> spans.span_id),
+stretches AS (
+    SELECT trace_id, span_id, cut,
+           lead(cut) OVER (PARTITION BY trace_id, span_id ORDER BY cut) AS stop
+    FROM (SELECT *, unnest([start_ts, end_ts, child_start, child_end]) AS cut
+          FROM spans LEFT JOIN children USING (trace_id, span_id))
+    WHERE cut BETWEEN start_ts AND end_ts),
+own AS (
+    SELECT trace_id, span_id, sum(epoch_us(stop) - epoch_us(cut)) AS own_us FROM stretches s
+    WHERE NOT EXISTS (FROM children c WHERE c.trace_id = s.trace_id AND c.span_id = s.span_id
+                                        AND child_start <= cut AND stop <= child_end)
+    GROUP BY ALL),
+owners AS (
+    SELECT trace_id, attributes['test-run-id'] AS run_id,
+           {label("request-name", "attributes")} AS request_name
+    FROM spans WHERE run_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY start_ts, span_id) = 1),
+figures AS (
+    SELECT run_id, request_name, coalesce(service, '') AS service,
+           coalesce(span_name, '') AS span_name, count(*) AS spans,
+           coalesce(sum(own_us), 0)::bigint AS self_us, self_us / any_value(traces) AS us_per_trace
+    FROM spans LEFT JOIN own USING (trace_id, span_id)
+    JOIN (SELECT *, count(*) OVER (PARTITION BY run_id, request_name) AS traces FROM owners)
+    USING (trace_id)
+    GROUP BY 1, 2, 3, 4)
+SELECT f.*, (SELECT sum(if(b.service = f.service AND b.span_name = f.span_name, b.us_per_trace, 0))
+             FROM figures b WHERE b.run_id = baseline_run_id AND b.request_name = f.request_name)
+            AS baseline_us_per_trace
+FROM figures f LEFT JOIN ({REFERENCE_RUNS}) USING (run_id)"""

@@ -22,15 +22,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
-# For clusters and large backlogs, where the state of a stream need not fit on the heap.
-LARGE_STATE_SETTINGS = {
+# The state of a stream need not fit on the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_LARGE_BACKLOG_BYTES = 64 * 2**20
 _INPUT_BYTES_PER_PARTITION = 32 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 100_000
 
@@ -61,11 +60,15 @@ def size_shuffles(spark: SparkSession, path: str) -> None:
     _set_unless_set(spark, {"spark.sql.shuffle.partitions": str(max(by_size, at_least))})
 
 
-def size_stream(spark: SparkSession, path: str) -> None:
-    """Unless they are set, choose the partitions and state store that a new stream will keep."""
-    size_shuffles(spark, path)
-    if not is_local(spark) or _bytes_in(spark, path) > _LARGE_BACKLOG_BYTES:
-        _set_unless_set(spark, LARGE_STATE_SETTINGS)
+def stream_session(spark: SparkSession, path: str) -> SparkSession:
+    """A copy of the session for a stream over ``path``, whose settings thus steer no other job."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    _set_unless_set(own, DEFAULT_SETTINGS | STREAM_SETTINGS)
+    size_shuffles(own, path)
+    return own
 
 
 def build_session(

@@ -46,22 +46,34 @@ WIRE_FORMATS = {
 
 @dataclass(frozen=True)
 class InputLayout:
-    """The input table that a format's rows belong in, and SQL for the columns that they lack."""
+    """The input table that a format's rows belong in, and SQL for the columns that they lack.
+
+    ``misfit`` is SQL for the reason why a well-formed row has no place there, if any.
+    """
 
     table: str
     columns: Mapping[str, str] = field(default_factory=dict)
-    condition: str = "true"
+    misfit: str = "NULL"
 
 
 _ARRIVAL = {"arrival_ts": "received_ts"}
+_GRAPHITE_TAGS = """
+    map('simulation', simulation, 'request', request, 'status', status, 'scenario', scenario)"""
 
 INPUT_LAYOUTS = {
     "request_log": InputLayout(
         "load_requests",
         {**_ARRIVAL, "tool": "'gatling'", "name": "request_name", "outcome": "if(ok, 'OK', 'KO')"},
     ),
-    "scrape": InputLayout("metric_samples", condition="value IS NOT NULL"),
+    "scrape": InputLayout("metric_samples", misfit="if(value IS NULL, 'value not finite', NULL)"),
     "agent_line": InputLayout("agent_points"),
+    "graphite": InputLayout(
+        "agent_points",
+        {
+            "tags": f"map_filter({_GRAPHITE_TAGS}, (name, text) -> text != '')",
+            "field_values": "map(field, value)",
+        },
+    ),
     "log_push": InputLayout("log_entries", _ARRIVAL),
     "zipkin": InputLayout("trace_spans", _ARRIVAL),
     "otlp": InputLayout("trace_spans", _ARRIVAL),
@@ -73,7 +85,8 @@ def ingest(payloads: DataFrame, wire_format: str, out_dir: str) -> DayTable:
 
     Rows are identified by payload and position, so loading a payload again adds nothing.
     """
-    return _load(payloads, wire_format, out_dir, WIRE_FORMATS[wire_format].table, lambda rows: rows)
+    folder = WIRE_FORMATS[wire_format].table
+    return _load(_parse(payloads, wire_format), wire_format, out_dir, folder)
 
 
 def ingest_as_input(payloads: DataFrame, wire_format: str, out_dir: str) -> DayTable:
@@ -84,20 +97,32 @@ def ingest_as_input(payloads: DataFrame, wire_format: str, out_dir: str) -> DayT
 
     def reshape(rows: DataFrame) -> DataFrame:
         added = [f"{sql} AS {name}" for name, sql in layout.columns.items()]
-        return rows.where(layout.condition).selectExpr("*", *added).to(schema)
+        return rows.selectExpr("*", *added).to(schema)
+
+    reason = F.expr(f"coalesce(reason, {layout.misfit})")
+    parsed = _parse(payloads, wire_format).withColumn("reason", reason)
+    return _load(parsed, wire_format, out_dir, f"{layout.table}.parquet", reshape)
+
+
+def quarantine_unknown(payloads: DataFrame, out_dir: str) -> DayTable:
+    """Add the payloads of formats that nothing can parse to ``payloads_quarantine``, unchanged."""
+    unknown = payloads.where(~F.col("wire_format").isin(*WIRE_FORMATS))
+    table = DayTable(payloads.sparkSession, f"{out_dir}/payloads_quarantine", "received_ts")
+    return table.append_new(unknown.withColumn("reason", F.lit("unknown format")), ["payload_id"])
+
 
-    return _load(payloads, wire_format, out_dir, f"{layout.table}.parquet", reshape)
+def _parse(payloads: DataFrame, wire_format: str) -> DataFrame:
+    return WIRE_FORMATS[wire_format].parse(payloads.where(F.col("wire_format") == wire_format))
 
 
 def _load(
-    payloads: DataFrame,
+    parsed: DataFrame,
     wire_format: str,
     out_dir: str,
     folder: str,
-    reshape: Callable[[DataFrame], DataFrame],
+    reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DayTable:
-    spark, spec = payloads.sparkSession, WIRE_FORMATS[wire_format]
-    parsed = spec.parse(payloads.where(F.col("wire_format") == wire_format))
+    spark, spec = parsed.sparkSession, WIRE_FORMATS[wire_format]
     parsed = materialize(parsed.withColumn("raw", F.expr("if(reason IS NULL, NULL, raw)")))
     good = reshape(parsed.where("reason IS NULL").drop("reason", "raw"))
     bad = parsed.where("reason IS NOT NULL").select(

@@ -1,47 +1,28 @@
-"""Input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
+"""Input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files.
+
+A table may be partitioned by any columns. If one is called ``day``, it must be the UTC date of the
+row's time, and a read of a period then opens only the days concerned.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rampline.operators.frames import in_period
 from rampline.scratch import hadoop_path
-from rampline.session import apply_defaults, size_stream
+from rampline.session import apply_defaults, stream_session
 from rampline.sources.schemas import BY_TABLE, RAW_PAYLOADS, RULE_DOCUMENTS
+from rampline.sources.slices import Slice
+from rampline.sources.storage import day_of
 
+# From a start to before an end; either may be open.
+Period = tuple[datetime | None, datetime | None]
 
-@dataclass(frozen=True)
-class Slice:
-    """Part of an input folder, chosen as with a dashboard's variables and time picker.
-
-    Panels and searches take it in place of the folder. An empty choice means all. Rows that
-    lack the column or its value stay, since cluster and span metrics have no service or no scope.
-    Ranges near ``since`` see only the samples inside the slice.
-    """
-
-    data_dir: str
-    systems: Sequence[str] = ()
-    environments: Sequence[str] = ()
-    services: Sequence[str] = ()
-    since: datetime | None = None
-    until: datetime | None = None
-
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The rows of an input table that lie in the slice. Runs are not cut by time."""
-        choices = {
-            "system_under_test": self.systems,
-            "test_environment": self.environments,
-            "service": self.services,
-        }
-        for name, values in choices.items():
-            if values and name in rows.columns:
-                rows = rows.where(F.col(name).isin(list(values)) | F.col(name).isNull())
-        time = "start_ts" if "span_id" in rows.columns else "ts"
-        return in_period(rows, self.since, self.until, time) if time in rows.columns else rows
+LINE_FORMATS = ("request_log", "scrape", "agent_line", "graphite")
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:
@@ -50,24 +31,47 @@ def _declared(rows: DataFrame, name: str) -> DataFrame:
     return rows.drop(*undeclared) if undeclared else rows
 
 
-def read_table(spark: SparkSession, data_dir: str | Slice, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    if isinstance(data_dir, Slice):
-        return data_dir.of(read_table(spark, data_dir.data_dir, name))
+def _in_periods(rows: DataFrame, time: str, periods: Sequence[Period]) -> DataFrame:
+    def between(column: str, first: object, last: object) -> Column:
+        from_first = F.lit(True) if first is None else F.col(column) >= first
+        return from_first if last is None else from_first & (F.col(column) <= last)
+
+    def in_any(column: str, ranges: Sequence[tuple]) -> Column:
+        return reduce(or_, [between(column, first, last) for first, last in ranges], F.lit(False))
+
+    closed = [(start, end and end - timedelta(microseconds=1)) for start, end in periods]
+    if "day" in rows.columns:
+        rows = rows.where(in_any("day", [[t and day_of(t) for t in times] for times in closed]))
+    return rows.where(in_any(time, closed))
+
+
+def read_table(
+    spark: SparkSession, data_dir: str | Slice, name: str, periods: Sequence[Period] | None = None
+) -> DataFrame:
+    """Read an input table, or a slice of it, with its declared schema.
+
+    ``periods`` stand in for the period of the slice. Runs and rules are never cut by time.
+    """
     apply_defaults(spark)
-    return _declared(spark.read.schema(BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet"), name)
+    part = Slice.of(data_dir)
+    rows = spark.read.schema(BY_TABLE[name]).parquet(f"{part.data_dir}/{name}.parquet")
+    if periods is None and (part.since or part.until):
+        periods = [(part.since, part.until)]
+    time = "start_ts" if name == "trace_spans" else "ts"
+    if periods is not None and time in rows.columns:
+        rows = _in_periods(rows, time, periods)
+    return _declared(rows, name).where(part.admits_row_of(name))
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first, including those yet to come."""
+    """Read an input table as a stream of its files, oldest first, in a session of its own."""
     apply_defaults(spark)
-    reader = spark.readStream.schema(BY_TABLE[name])
+    path = f"{data_dir}/{name}.parquet"
+    reader = stream_session(spark, path).readStream.schema(BY_TABLE[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
-    size_stream(spark, path)
     files, location = hadoop_path(spark, path)
     if files.isFile(location):
         # The file source takes a single file only when it is written as a glob.
@@ -78,19 +82,24 @@ def read_stream(
 def read_payload_files(
     spark: SparkSession, path: str, wire_format: str, **sender: str
 ) -> DataFrame:
-    """Text files, such as a load generator's logs, as one raw payload each.
+    """Text files as raw payloads: one per line in the ``LINE_FORMATS``, else one per file.
 
-    ``sender`` fills the columns system_under_test, test_environment, job and instance. A payload's
-    id follows from its path, so ingesting a folder again adds only its new files.
+    So a load generator's log of any size is parsed by many tasks. ``sender`` fills the columns
+    system_under_test, test_environment, job and instance. A payload's id follows from its file and
+    text, so ingesting a folder again adds only new files and lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
-        F.col("_metadata.file_modification_time").alias("received_ts"),
+    texts = spark.read.text(path, wholetext=wire_format not in LINE_FORMATS).select(
+        "_metadata.file_path", "_metadata.file_modification_time", "value"
+    )
+    copies = texts.groupBy(*texts.columns).count()
+    payloads = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
+        F.xxhash64("file_path", "value", "copy").alias("payload_id"),
+        F.col("file_modification_time").alias("received_ts"),
         F.lit(wire_format).alias("wire_format"),
         F.col("value").alias("body"),
         *[F.lit(value).alias(name) for name, value in sender.items()],
     )
-    return files.to(StructType.fromDDL(RAW_PAYLOADS))
+    return payloads.to(StructType.fromDDL(RAW_PAYLOADS))
 
 
 def read_rule_files(spark: SparkSession, path: str) -> DataFrame:

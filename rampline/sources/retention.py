@@ -1,18 +1,29 @@
-"""Expire telemetry that has outlived its signal's lifetime."""
+"""Expire telemetry and snapshots that have outlived their lifetime.
+
+Expiring records a limit in the table, and no row from before it is served from then on. The files
+of expired days are also removed if the same store object wrote them. Files from an earlier run of
+the program are never removed; ``dead_days`` names the folders that hold nothing of use any more.
+"""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampline.functions.times import DAY
-from rampline.operators.frames import in_period, stack
+from rampline.functions.times import DAY, EPOCH, from_micros, micros, shift_time, utc_day
+from rampline.operators.frames import stack
+from rampline.operators.runs import run_points
 from rampline.parallel import concurrently
-from rampline.scratch import hadoop_path, materialize, new_folder
-from rampline.sources.storage import DayTable, day_of
+from rampline.scratch import hadoop_path, materialize
+from rampline.sources.storage import DayTable, RunTable
+
+SNAPSHOT_LIFETIME = 90 * DAY
+SNAPSHOT_TABLE = """
+    run_id string, dashboard string, instance string, panel_id bigint, series string,
+    ts timestamp, value double, in_ramp_up boolean, expires_ts timestamp"""
 
 
 class Policy(NamedTuple):
@@ -31,58 +42,133 @@ POLICIES = {
 }
 
 
-class TelemetryStore:
-    """Telemetry by day, in a folder that the store makes for itself under ``parent``.
+class ExpiringTable:
+    """A table that serves only the rows whose ``time`` is not before its recorded limit."""
+
+    def __init__(self, table: DayTable | RunTable, time: str):
+        self.table, self.time = table, time
+        self._found_days = set(table.days())
+
+    def limit(self) -> datetime | None:
+        """The latest limit that the table has been expired to."""
+        files, pattern = hadoop_path(self.table.spark, f"{self.table.path}/_expired_before/*")
+        marks = [int(status.getPath().getName()) for status in files.globStatus(pattern) or []]
+        return from_micros(max(marks)) if marks else None
+
+    def is_alive(self, time: Column | None = None) -> Column:
+        """Whether a row's time, or else ``time``, has not expired."""
+        limit, time = self.limit(), F.col(self.time) if time is None else time
+        return F.lit(True) if limit is None else time >= limit
+
+    def read(self) -> DataFrame:
+        """The rows that have not expired, with their ``day``."""
+        return self.table.read_with_day().where(self.is_alive())
+
+    def dead_days(self) -> list[date]:
+        """The days whose folders can be removed without changing what is served."""
+        alive = {row.day for row in self.read().select("day").distinct().collect()}
+        return [day for day in self.table.days() if day not in alive]
+
+    def expire(self, limit: datetime) -> None:
+        """Stop serving the rows from before ``limit``. Days without such rows are not touched."""
+        spark, path = self.table.spark, self.table.path
+        files, mark = hadoop_path(spark, f"{path}/_expired_before/{micros(limit - EPOCH)}")
+        files.mkdirs(mark)
+        written_here = ~F.col("day").isin(self._found_days)
+        days = (
+            self.table.read_with_day()
+            .where(written_here)
+            .groupBy("day")
+            .agg(F.bool_or(self.is_alive()).alias("some"), F.bool_and(self.is_alive()).alias("all"))
+            .where("NOT all")
+            .collect()
+        )
+        if trimmed := [row.day for row in days if row.some]:
+            self.table.keep_only(self.is_alive(), trimmed)
+        for day in (row.day for row in days if not row.some):
+            files.delete(hadoop_path(spark, f"{path}/day={day}")[1], True)
 
-    It cannot be pointed at existing data, so it only ever deletes days that it wrote.
-    """
+
+class TelemetryStore:
+    """Telemetry by day in ``<parent>/telemetry_store``, each table with a lifetime of its own."""
 
     def __init__(self, spark: SparkSession, parent: str, policies: Mapping[str, Policy] = POLICIES):
         self.spark = spark
         self.policies = dict(policies)
-        self.path = new_folder(spark, parent, "telemetry")
-        self._tables = {
-            name: DayTable(spark, f"{self.path}/{name}", policy.time)
+        self.path = f"{parent}/telemetry_store"
+        self.tables = {
+            name: ExpiringTable(DayTable(spark, f"{self.path}/{name}", policy.time), policy.time)
             for name, policy in policies.items()
         }
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add the rows of the given tables."""
-        loads = [partial(self._tables[name].append, rows) for name, rows in tables.items()]
-        concurrently(self.spark, *loads)
+        """Copy the days that have more unexpired rows in the given tables than in the store."""
+        concurrently(self.spark, *[partial(self._load, *table) for table in tables.items()])
 
     def read(self, name: str) -> DataFrame:
-        """What the store holds of one table."""
-        return self._tables[name].read()
+        """What the store serves of one table."""
+        return self.tables[name].read().drop("day")
 
     def expire(self, now: datetime) -> DataFrame:
-        """Remove the rows older than their lifetime, and count kept and removed rows per day.
-
-        Wholly expired days are dropped, the day of the limit is trimmed, and no other is touched.
-        """
+        """Expire the rows older than their lifetime, and count kept and removed rows per day."""
         limits = {name: now - policy.lifetime for name, policy in self.policies.items()}
         report = materialize(stack(*[self._census(*limit) for limit in limits.items()]))
-        concurrently(self.spark, *[partial(self._trim, *limit) for limit in limits.items()])
+        concurrently(self.spark, *[partial(self.tables[n].expire, at) for n, at in limits.items()])
         return report
 
+    def _load(self, name: str, rows: DataFrame) -> None:
+        stored = self.tables[name]
+        rows = rows.where(stored.is_alive())
+        if not stored.table.is_new():
+            day = utc_day(stored.time).alias("day")
+            held = dict(stored.read().groupBy("day").count().collect())
+            grown = [one for one, n in rows.groupBy(day).count().collect() if n > held.get(one, 0)]
+            rows = rows.where(day.isin(grown))
+        stored.table.replace_days(rows)
+
     def _census(self, name: str, limit: datetime) -> DataFrame:
-        table = self._tables[name]
-        is_kept = F.col(table.time) >= limit
+        is_kept = F.col(self.policies[name].time) >= limit
         return (
-            table.read_with_day()
+            self.tables[name]
+            .read()
             .groupBy(F.lit(name).alias("table_name"), "day")
             .agg(F.count_if(is_kept).alias("kept_rows"), F.count_if(~is_kept).alias("removed_rows"))
         )
 
-    def _trim(self, name: str, limit: datetime) -> None:
-        table, boundary = self._tables[name], day_of(limit)
-        expired = [day for day in table.days() if day < boundary]
-        rows = table.read_with_day().where(F.col("day") == boundary).drop("day")
-        kept = in_period(rows, limit, None, table.time)
-        if kept.isEmpty():
-            expired.append(boundary)
-        elif not in_period(rows, None, limit, table.time).isEmpty():
-            table.replace_days(kept)
-        for day in expired:
-            files, folder = hadoop_path(self.spark, f"{table.path}/day={day}")
-            files.delete(folder, True)
+
+class SnapshotStore:
+    """The frozen panel points of runs in ``<parent>/snapshots``. A snapshot expires as a whole."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.table = RunTable(spark, f"{parent}/snapshots", SNAPSHOT_TABLE)
+        self.expiry = ExpiringTable(self.table, "expires_ts")
+
+    def take(
+        self, runs: DataFrame, panel_points: DataFrame, again: bool = False
+    ) -> "SnapshotStore":
+        """Snapshot the runs that have none, or ``again`` all of them. Expired ones stay expired."""
+        expires = shift_time("end_ts", SNAPSHOT_LIFETIME)
+        runs = runs.where(self.expiry.is_alive(expires))
+        if not again and not self.table.is_new():
+            taken = self.table.read().select("run_id").distinct()
+            runs = materialize(runs.join(taken, "run_id", "left_anti"))
+        frozen = run_points(panel_points, runs, [expires.alias("expires_ts"), RunTable.run_day()])
+        self.table.replace_runs(frozen, runs)
+        return self
+
+    def read(self) -> DataFrame:
+        """The points of the snapshots that have not been expired."""
+        return self.expiry.read().drop("day")
+
+    def expire(self, now: datetime) -> DataFrame:
+        """Expire the snapshots whose time was up before ``now``, and report on every snapshot."""
+        before = materialize(self.read().groupBy("run_id", "expires_ts").count())
+        self.expiry.expire(now)
+        after = self.read().groupBy("run_id").agg(F.count("*").alias("kept_points"))
+        return before.join(after, "run_id", "left").selectExpr(
+            "run_id",
+            "expires_ts",
+            "if(kept_points IS NULL, 'removed', 'kept') AS status",
+            "coalesce(kept_points, 0) AS kept_points",
+            "count - coalesce(kept_points, 0) AS removed_points",
+        )

@@ -4,7 +4,7 @@ Every change is an append or a dynamic partition overwrite, so it touches only t
 and Spark publishes new files only after all tasks have succeeded. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,17 +63,19 @@ class _PartitionedTable:
         """All rows, with the partition column ``day``."""
         reader = self.spark.read
         if self._schema is not None:
-            schema = self._schema_with_day()
             if self.is_new():
-                nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-                return self.spark.range(1).select(*nulls).limit(0)
-            reader = reader.schema(schema)
+                return self._blanks([]).limit(0)
+            reader = reader.schema(self._schema_with_day())
         return reader.parquet(self.path).where(F.col(self._required).isNotNull())
 
     def read(self) -> DataFrame:
         """All rows, as they were written."""
         return self.read_with_day().drop("day")
 
+    def keep_only(self, condition: Column, days: Sequence[date]) -> None:
+        """Rewrite ``days`` with their rows that meet ``condition``; each must have some."""
+        self._write(self._read_days(days).where(condition), "overwrite")
+
     def _read_days(self, days: Sequence[date]) -> DataFrame:
         return self.read_with_day().where(F.col("day").isin(list(days)))
 
@@ -99,13 +101,26 @@ class _PartitionedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         self._save(self._arranged(rows), mode)
 
-    def _rewrite(self, rows: DataFrame, days: Sequence[date]) -> None:
+    def _rewrite(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the content of their days, and leave the rest of ``days`` empty."""
-        emptied = sorted(set(days) - set(_days_in(rows)))
+        self._replace(self._arranged(rows), days)
+
+    def _replace(self, arranged: DataFrame, days: Iterable[date]) -> None:
+        # A day that receives rows gets new files, which tells without another pass over the rows.
+        before = {day: self._file_names(day) for day in set(days).intersection(self.days())}
+        self._save(arranged, "overwrite")
+        emptied = [day for day, names in before.items() if names == self._file_names(day)]
         if emptied:
-            blanks = self.spark.range(1).select(F.explode(F.lit(emptied)).alias("day"))
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
-        self._write(rows, "overwrite")
+            self._write(self._blanks(emptied), "overwrite")
+
+    def _file_names(self, day: date) -> set[str]:
+        files, folder = hadoop_path(self.spark, f"{self.path}/day={day}")
+        return {status.getPath().getName() for status in files.listStatus(folder)}
+
+    def _blanks(self, days: Sequence[date]) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        day = F.explode(F.lit(list(days)).cast("array<date>")).alias("day")
+        return self.spark.range(1, numPartitions=1).select(*nulls, day)
 
 
 class DayTable(_PartitionedTable):
@@ -129,33 +144,43 @@ class DayTable(_PartitionedTable):
         return rows.where(F.col(self.time).between(start, last)).drop("day")
 
     def replace_days(
-        self, rows: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
+        covering: DataFrame | None = None,
     ) -> "DayTable":
-        """Replace each day that ``rows`` touch, and no other.
+        """Replace each day that ``rows`` or the times in ``covering`` touch, and no other.
+
+        ``covering`` has one column, the times of the input that ``rows`` were computed from. With
+        it, a day whose input no longer yields any row loses its old ones.
 
         ``expand`` turns compact rows into the table's rows only after they have been shuffled and
         sorted. It has to pass on the column ``day``, and keep each row within its day.
         """
+        covered = []
+        if covering is not None and not self.is_new():
+            covered = _days_in(covering.select(utc_day(covering.columns[0]).alias("day")))
         if expand is None:
-            self._write(self._dated(rows), "overwrite")
+            self._rewrite(self._dated(rows), covered)
         else:
             expanded = expand(self._arranged(rows.withColumn("day", utc_day(self.time))))
-            self._save(self._conform(expanded), "overwrite")
+            self._replace(self._conform(expanded), covered)
         return self
 
-    def replace_period(self, rows: DataFrame, start: datetime, end: datetime) -> "DayTable":
-        """Replace what is stored for start <= time < end by the ``rows`` of that period."""
+    def replace_period(
+        self, rows: DataFrame, start: datetime, end: datetime, **owner: str
+    ) -> "DayTable":
+        """Replace what is stored for start <= time < end by the ``rows`` of that period.
+
+        ``owner`` narrows both down to the rows that have these values in the named columns.
+        """
         last = end - timedelta(microseconds=1)
         inside = F.col(self.time).between(start, last)
-        fresh = materialize(self._dated(rows).where(inside))
+        for name, value in owner.items():
+            inside &= F.col(name).eqNullSafe(value)
         days = [day for day in self.days() if day_of(start) <= day <= day_of(last)]
-        edges = self._read_days([day_of(start), day_of(last)])
-        self._rewrite(edges.where(~inside).unionByName(fresh), days)
-        return self
-
-    def append(self, rows: DataFrame) -> "DayTable":
-        """Add rows without a shuffle, for input that is roughly in order of time already."""
-        self._save(self._dated(rows), "append")
+        fresh = self._dated(rows).where(inside)
+        self._rewrite(fresh.unionByName(self._read_days(days).where(~inside)), days)
         return self
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> "DayTable":
@@ -214,10 +239,25 @@ class RunTable(_PartitionedTable):
         """One run's rows: one partition is opened, and its row groups are skipped by run id."""
         return self._read_days([day_of(start_ts)]).where(F.col("run_id") == run_id).drop("day")
 
-    def replace_runs(self, rows: DataFrame, runs: DataFrame) -> "RunTable":
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """The rows of ``runs``. Only the days on which they started are opened."""
+        run_days = runs.select("run_id", self.run_day())
+        stored = self._read_days(_days_in(run_days))
+        return stored.join(run_days, "run_id", "left_semi").drop("day")
+
+    def days_holding(self, runs: DataFrame) -> list[date]:
+        """The days that have rows of ``runs`` now, wherever the runs have moved since."""
+        if self.is_new():
+            return []
+        return _days_in(self.read_with_day().join(runs, "run_id", "left_semi"))
+
+    def replace_runs(
+        self, rows: DataFrame, runs: DataFrame, former_days: Sequence[date] | None = None
+    ) -> "RunTable":
         """Make ``rows`` all that is stored for ``runs``; other runs neither gain nor lose rows.
 
         A run that has no rows any more loses its old ones, also if its start moved to another day.
+        The whole table is searched for those, unless the caller knows the runs' ``former_days``.
         Rows that were assigned to ``runs`` can bring their ``run_day`` along, which saves a join.
         """
         run_days = runs.select("run_id", self.run_day())
@@ -225,13 +265,19 @@ class RunTable(_PartitionedTable):
         if self.is_new():
             self._write(fresh, "overwrite")
             return self
-        fresh = materialize(fresh)
-        stale = self.read_with_day().join(run_days, "run_id", "left_semi")
-        days = _days_in(stale.select("day").union(fresh.select("day")))
+        former_days = self.days_holding(runs) if former_days is None else former_days
+        days = [*former_days, *_days_in(run_days)]
         kept = self._read_days(days).join(run_days, "run_id", "left_anti")
         self._rewrite(fresh.unionByName(kept), days)
         return self
 
+    def upsert(self, rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> "RunTable":
+        """Replace the stored rows that have the ``keys`` of one of ``rows``, and add the others."""
+        if not self.is_new():
+            rows = materialize(rows)
+            rows = rows.unionByName(self.read().join(rows, list(keys), "left_anti"))
+        return self.replace_runs(rows, runs)
+
 
 class ConfigTable:
     """Configuration rows, partitioned by one of their own columns and rewritten on every change."""

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current while telemetry arrives.
 
-Input is expected in order of arrival from one micro-batch to the next, and in any order within
-one. Whether a row is late is decided from its own timestamps, never from the batch it came in, so
-results do not depend on batch boundaries or restarts. Every sink can repeat a batch safely.
+Whether a row counts is decided from its own timestamps, never from the batch it came in, so results
+do not depend on batch boundaries or restarts. The files of a backlog may be in any order. A row
+that turns up after its results were closed is set aside and reported. Every sink can repeat a batch
+safely, and a batch reads and writes what it brings plus what is still open.
 """

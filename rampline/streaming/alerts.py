@@ -1,4 +1,4 @@
-"""Evaluate alert rules live, on metric samples that arrive in order of time.
+"""Evaluate alert rules live, on metric samples as they arrive.
 
 The rules need rates, as-of values and windows, which streams do not offer. So each micro-batch runs
 the batch operators on its samples and the last few minutes of earlier ones, and settles the ticks
@@ -6,7 +6,6 @@ that no later sample can change. Live and historical evaluation therefore always
 """
 
 from abc import abstractmethod
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,67 +15,40 @@ from rampline.operators import alerts
 from rampline.operators.frames import stack
 from rampline.operators.ranges import LOOKBACK
 from rampline.panels import alert_rules
-from rampline.parallel import concurrently
 from rampline.scratch import materialize
 from rampline.sources.schemas import METRIC_SAMPLES
 from rampline.streaming.job import ClockedJob
-from rampline.streaming.tables import BatchLog, CarryOver
-
-# The first of January of the year 1, in microseconds.
-_BEGINNING_OF_TIME = -62_135_596_800_000_000
 
 
 class _LiveAlerts(ClockedJob):
+    """The carried rows are recent samples, and rows that hold nothing but a ``state``."""
+
     source = "metric_samples"
+    time = "ts"
     # As far as any rule looks back, and one tick more to see what was firing before.
     memory = LOOKBACK + TICK
     rules: tuple
-    output_name: str
-    output_schema: str
     state_schema: str
 
     @abstractmethod
-    def settle(
+    def evaluate(
         self, samples: DataFrame, state: DataFrame, since: Column, until: Column
     ) -> tuple[DataFrame, DataFrame]:
         """The output for since <= tick_ts < until, and the state after those ticks."""
 
-    @cached_property
-    def output(self) -> BatchLog:
-        """All that has been settled."""
-        return BatchLog(self.spark, f"{self.folder}/{self.output_name}", self.output_schema)
-
-    @cached_property
-    def _recent(self) -> CarryOver:
-        return CarryOver(self.spark, f"{self.folder}/recent_samples", METRIC_SAMPLES)
-
-    @cached_property
-    def _state(self) -> CarryOver:
-        return CarryOver(self.spark, f"{self.folder}/state", self.state_schema)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        relevant = rows.where(F.col("metric").isin(alert_rules.metrics_of(self.rules)))
-        return self.with_heartbeats(relevant, "ts").drop("heartbeat_ts")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The latest sample or heartbeat is always among the recent ones, and so serves as clock.
-        recent = self._recent.take_over(batch_id).withColumn("settled_ts", F.col("ts"))
-        samples = materialize(stack(recent, batch))
-        clocks = samples.selectExpr("unix_micros(max(settled_ts))", "unix_micros(max(ts))").first()
-        since, until = [
-            F.timestamp_micros(F.lit(_BEGINNING_OF_TIME if at is None else at)) for at in clocks
-        ]
-        output, state = self.settle(samples, self._state.take_over(batch_id), since, until)
-        remembered = samples.where(F.col("ts") >= shift_time(until, -self.memory))
-        concurrently(
-            self.spark,
-            lambda: self.output.append(output, batch_id),
-            lambda: self._state.hand_on(state, batch_id),
-            lambda: self._recent.hand_on(remembered, batch_id),
-        )
+    @property
+    def row_schema(self) -> str:
+        return f"{METRIC_SAMPLES}, state struct<{self.state_schema}>"
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("metric").isin(alert_rules.metrics_of(self.rules)))
 
-    def result(self) -> DataFrame:
-        return self.output.read()
+    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        samples = rows.where("state IS NULL").drop("state")
+        before = rows.where("state IS NOT NULL").select("state.*")
+        output, after = self.evaluate(samples, before, since, until)
+        recent = samples.where(F.col("ts") >= shift_time(until, -self.memory))
+        return output, stack(recent, after.select(F.struct(*before.columns).alias("state")))
 
 
 class AlertStates(_LiveAlerts):
@@ -94,7 +66,7 @@ class AlertStates(_LiveAlerts):
         {_TARGET}, tick_ts timestamp, old_state string, new_state string, value double"""
     state_schema = f"{_TARGET}, tick_ts timestamp, hold_us bigint"
 
-    def settle(
+    def evaluate(
         self, samples: DataFrame, state: DataFrame, since: Column, until: Column
     ) -> tuple[DataFrame, DataFrame]:
         is_due = (F.col("tick_ts") >= since) & (F.col("tick_ts") < until)
@@ -130,7 +102,7 @@ class Notifications(_LiveAlerts):
         new_members bigint"""
     state_schema = "alert_name string, noticed_ts timestamp"
 
-    def settle(
+    def evaluate(
         self, samples: DataFrame, state: DataFrame, since: Column, until: Column
     ) -> tuple[DataFrame, DataFrame]:
         # An episode that was already firing counts from the last notice, as its repeats do.

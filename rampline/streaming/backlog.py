@@ -1,7 +1,8 @@
 """Run a streaming job over all that an input folder holds, and return its final result.
 
-The input is taken as complete, so whatever is still open is closed for good. To follow a folder
-that is still being filled, create the job and call its ``start`` or ``catch_up`` instead.
+The result includes what is still open, but nothing is closed for that: called again on the same
+``out_dir``, a job takes in the files that have come since. ``files_per_batch`` cuts a large backlog
+into several micro-batches without changing the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,62 +15,100 @@ from rampline.streaming.traces import SpanCounters, TraceAssembly
 
 
 def stream_response_rollup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Roll requests up continuously, computing each 10-second bucket once, when it closes."""
-    return ResponseRollup(spark, data_dir, out_dir).finish()
+    return ResponseRollup(spark, data_dir, out_dir, files_per_batch).finish()
 
 
-def stream_rollup_late(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rollup_late(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Keep the 10-second rollup current while late requests arrive."""
-    return RevisedRollup(spark, data_dir, out_dir).finish()
+    return RevisedRollup(spark, data_dir, out_dir, files_per_batch).finish()
 
 
-def stream_throughput(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_throughput(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Count all and failed requests per 10 seconds as they arrive, with running totals."""
-    return Throughput(spark, data_dir, out_dir).finish()
+    return Throughput(spark, data_dir, out_dir, files_per_batch).finish()
 
 
-def stream_log_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_log_rate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Keep the sliding one-minute log rate per service and level current."""
-    return LogRate(spark, data_dir, out_dir).finish()
+    return LogRate(spark, data_dir, out_dir, files_per_batch).finish()
 
 
 def stream_reject_old_logs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Store arriving log lines by day, and turn away those over a week old on arrival."""
-    return LogAdmission(spark, data_dir, out_dir).finish()
+    return LogAdmission(spark, data_dir, out_dir, files_per_batch).finish()
 
 
 def stream_trace_assembly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Gather arriving spans into traces, closing one after 10 seconds without a new span."""
-    return TraceAssembly(spark, data_dir, out_dir).finish()
+    return TraceAssembly(spark, data_dir, out_dir, files_per_batch).finish()
 
 
 def stream_span_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep call counters and latency histograms current as spans arrive."""
-    return SpanCounters(spark, data_dir, out_dir).finish()
+    return SpanCounters(spark, data_dir, out_dir, files_per_batch).finish()
 
 
 def stream_alert_states(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the ok, pending and alerting state machine live on container metrics."""
-    return AlertStates(spark, data_dir, out_dir).finish()
+    return AlertStates(spark, data_dir, out_dir, files_per_batch).finish()
 
 
 def stream_notifications(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Turn live metrics into grouped, throttled alert notices, sending none twice."""
-    return Notifications(spark, data_dir, out_dir).finish()
+    return Notifications(spark, data_dir, out_dir, files_per_batch).finish()
 
 
-def stream_run_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_run_checks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Evaluate checks and comparisons for each run as it finishes."""
-    return RunChecks(spark, data_dir, out_dir).finish()
+    return RunChecks(spark, data_dir, out_dir, files_per_batch).finish()

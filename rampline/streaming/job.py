@@ -1,18 +1,27 @@
 """What all streaming jobs share: their folder, their life cycle and their clock."""
 
+import logging
 from abc import ABC, abstractmethod
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rampline.operators.frames import stack
-from rampline.scratch import hadoop_path, output_folder
-from rampline.sources.inputs import read_stream
-from rampline.streaming.tables import CarryOver
+from rampline.parallel import concurrently
+from rampline.scratch import hadoop_path, materialize, output_folder
+from rampline.sources.inputs import read_stream, read_table
+from rampline.streaming.tables import BatchLog, CarryOver
 
-END_OF_TIME = datetime(9999, 12, 30, tzinfo=timezone.utc)
+_log = logging.getLogger(__name__)
+
+# The first day of the year 1 and one of the last of 9999, in microseconds.
+_BEGINNING_OF_TIME = -62_135_596_800_000_000
+_END_OF_TIME = 253_402_128_000_000_000
 
 
 class StreamJob(ABC):
@@ -23,8 +32,6 @@ class StreamJob(ABC):
 
     name: str
     source: str
-    output_mode = "append"
-    uses_state_store = False
 
     def __init__(
         self,
@@ -56,9 +63,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(rows)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._write_staged if self.uses_state_store else self.write_batch)
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self.write_batch)
             .trigger(**trigger)
             .start()
         )
@@ -69,73 +75,177 @@ class StreamJob(ABC):
         return self.result()
 
     def finish(self) -> DataFrame:
-        """Process all that has arrived, take it as the whole input, and return the final result."""
+        """Catch up, and return the result as it would be if no more rows came. More still may."""
         return self.catch_up()
 
-    def _write_staged(self, batch: DataFrame, batch_id: int) -> None:
-        """Pass the output of a stateful operator through Parquet on its way to ``write_batch``.
 
-        Spark would otherwise run the operator again for every use, plan without adaptive execution,
-        and take rows that a watermark releases for as small as the batch's input.
-        """
-        schema = batch.schema.toNullable().toDDL()
-        staging = CarryOver(self.spark, f"{self.folder}/staging", schema)
-        staging.hand_on(batch, batch_id)
-        staged = staging.take_over(batch_id + 1)
-        if not staged.isEmpty():
-            self.write_batch(staged, batch_id)
+class _Clock(NamedTuple):
+    """After a batch: the time up to which results are closed, and the latest time seen."""
+
+    batch: int = -1
+    settled: int = _BEGINNING_OF_TIME
+    seen: int = _BEGINNING_OF_TIME
+
+
+def _instant(microseconds: int) -> Column:
+    return F.timestamp_micros(F.lit(microseconds))
 
 
 class ClockedJob(StreamJob):
-    """A job that holds results back until time has passed them.
+    """A job that appends results to ``output`` once the column ``time`` has passed them.
+
+    The clock is the latest time seen. It is kept here and not as a watermark for three reasons: it
+    has to wait for older rows in files that are still queued, rows behind it go to ``late_rows``
+    instead of vanishing, and what is still open has to be readable.
 
     Load tests come in bursts. When one ends, no later row arrives to close its last buckets, so
-    time can also be moved on by a ``heartbeat``.
+    the clock can also be moved on by a ``heartbeat``.
     """
 
+    time = "arrival_ts"
+    row_schema: str
+    output_name: str
+    output_schema: str
+
+    @abstractmethod
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Filter and project input rows. Columns of ``row_schema`` that are left out are null."""
+
+    @abstractmethod
+    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        """The output as the clock goes from ``since`` to ``until``, and the rows to carry on.
+
+        ``rows`` are the new rows up to ``until`` together with those carried so far.
+        """
+
+    def is_late(self, settled: Column) -> Column:
+        """Whether a row would change results that were closed when the clock got to ``settled``."""
+        return F.col(self.time) < settled
+
+    def store(self, output: DataFrame, until: Column, batch_id: int) -> None:
+        """Keep the output of ``settle``."""
+        self.output.append(output, batch_id)
+
+    def present(self, output: DataFrame) -> DataFrame:
+        """The job's result from the output of all batches."""
+        return output
+
+    @cached_property
+    def output(self) -> BatchLog:
+        """All that has been closed."""
+        return BatchLog(self.spark, f"{self.folder}/{self.output_name}", self.output_schema)
+
+    @cached_property
+    def late_rows(self) -> BatchLog:
+        """The rows that came after their results had been closed, and are missing from those."""
+        return BatchLog(self.spark, f"{self.folder}/late_rows", self.row_schema)
+
+    @cached_property
+    def _early_rows(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/early_rows", self.row_schema)
+
+    @cached_property
+    def _carried(self) -> CarryOver:
+        return CarryOver(self.spark, f"{self.folder}/carried", self.row_schema)
+
+    @cached_property
+    def _clocks(self) -> CarryOver:
+        schema = ", ".join(f"{name} bigint" for name in _Clock._fields)
+        return CarryOver(self.spark, f"{self.folder}/clock", schema)
+
+    @cached_property
+    def _queued(self) -> dict[tuple[int, str], int]:
+        """The earliest time in each file that waits for its batch, by the file's age and path."""
+        return {}
+
     def heartbeat(self, now: datetime) -> None:
-        """Promise that all rows from before ``now`` are in the input, and none waits in a queue."""
+        """Promise that all rows from before ``now`` are in the input."""
         beat = self.spark.range(1, numPartitions=1).select(F.lit(now).alias("heartbeat_ts"))
         beat.write.mode("append").parquet(f"{self.folder}/heartbeats")
 
-    def finish(self) -> DataFrame:
-        """Close everything that is still open. Rows that arrive after this are ignored."""
-        if self.files_per_batch is not None:
-            # The last heartbeat must not overtake files that are still waiting for their batch.
-            self.catch_up()
-        self.heartbeat(END_OF_TIME)
-        return self.catch_up()
-
-    def with_heartbeats(self, rows: DataFrame, time: str) -> DataFrame:
-        """``rows`` and, per heartbeat, a row with only ``time`` and ``heartbeat_ts`` set."""
+    def transform(self, rows: DataFrame) -> DataFrame:
         path = f"{self.folder}/heartbeats"
         files, folder = hadoop_path(self.spark, path)
         files.mkdirs(folder)
-        # A batch may lack either side of the union, yet state keys must keep their schema. So the
-        # heartbeats' nulls are read rather than constant, and all columns of the rows are nullable.
-        schema = rows.schema.toNullable().add("heartbeat_ts", "timestamp")
-        beats = self.spark.readStream.schema(schema).parquet(path)
-        has_time = F.col(time).isNotNull()
-        nullable = {f.name: F.when(has_time, F.col(f.name)) for f in rows.schema if not f.nullable}
-        return stack(beats.withColumn(time, F.col("heartbeat_ts")), rows.withColumns(nullable))
+        beats = rows.sparkSession.readStream.schema("heartbeat_ts timestamp").parquet(path)
+        return stack(beats, self._prepared_with_file(rows))
 
-    def on_arrival_clock(self, rows: DataFrame) -> DataFrame:
-        """``rows`` under a watermark that follows arrivals and heartbeats."""
-        clocked = arrival_watermark(self.with_heartbeats(rows, "arrival_ts"))
-        # Naming the watermark's column keeps this filter from being pushed below the watermark.
-        return clocked.where("NOT arrival_ts <=> heartbeat_ts").drop("heartbeat_ts")
-
-
-def arrival_watermark(rows: DataFrame) -> DataFrame:
-    """A watermark just behind the latest arrival, since more rows may arrive at that very time.
-
-    Senders' clocks can be far ahead, so a watermark on their timestamps would drop good rows.
-    """
-    return rows.withWatermark("arrival_ts", "1 millisecond")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch, before = materialize(batch), self._clock_before(batch_id)
+        time, since = F.col(self.time), _instant(before.settled)
+        is_late = self.is_late(since).eqNullSafe(True)
+        latest, n_late, files = batch.agg(
+            F.unix_micros(F.max(F.coalesce(time, "heartbeat_ts"))),
+            F.count_if(is_late),
+            F.collect_set("file"),
+        ).first()
+        seen = before.seen if latest is None else max(before.seen, latest)
+        clock = _Clock(batch_id, max(before.settled, min(seen, self._first_queued(files))), seen)
+
+        until = _instant(clock.settled)
+        rows = batch.where("heartbeat_ts IS NULL").drop("heartbeat_ts", "file")
+        is_early = (time > until).eqNullSafe(True)
+        due = stack(self._held_back(before, until), rows.where(~is_late & ~is_early))
+        output, carried = self.settle(due, since, until)
+        writes = [
+            lambda: self.store(output, until, batch_id),
+            lambda: self._carried.hand_on(carried, batch_id),
+        ]
+        if clock.seen > clock.settled:
+            writes.append(lambda: self._early_rows.append(rows.where(is_early), batch_id))
+        if n_late:
+            _log.warning("%d rows came too late to count; see %s", n_late, self.late_rows.path)
+            writes.append(lambda: self.late_rows.append(rows.where(is_late), batch_id))
+        concurrently(self.spark, *writes)
+        fields = [F.lit(value).alias(name) for name, value in clock._asdict().items()]
+        self._clocks.hand_on(self.spark.range(1, numPartitions=1).select(*fields), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.present(self.output.read())
 
-def with_deadline(clocked: DataFrame, deadline: Column) -> DataFrame:
-    """Add ``deadline_ts``: a group keyed on it is closed once the arrival watermark passes it."""
-    as_event_time = clocked.schema["arrival_ts"].metadata
-    marked = deadline.alias("deadline_ts", metadata=as_event_time)
-    return clocked.select("*", marked).drop("arrival_ts")
+    def finish(self) -> DataFrame:
+        self.start().awaitTermination()
+        clock, end = self._clock_before(None), _instant(_END_OF_TIME)
+        still_open, _ = self.settle(self._held_back(clock, end), _instant(clock.settled), end)
+        return self.present(stack(self.output.read(), self.output.conform(still_open)))
+
+    def last_batch(self) -> int:
+        """The id of the last batch whose tables are all written; -1 before the first."""
+        return self._clock_before(None).batch
+
+    def _clock_before(self, batch_id: int | None) -> _Clock:
+        clocks = [] if batch_id == 0 else [_Clock(*row) for row in self._clocks.read().collect()]
+        earlier = [clock for clock in clocks if batch_id is None or clock.batch < batch_id]
+        return max(earlier, default=_Clock())
+
+    def _held_back(self, clock: _Clock, until: Column) -> DataFrame:
+        """The carried rows, and the rows ahead of ``clock`` whose time comes by ``until``."""
+        carried, time = self._carried.take_over(clock.batch + 1), F.col(self.time)
+        if clock.seen == clock.settled:
+            return carried
+        early = self._early_rows.read(through=clock.batch)
+        return stack(carried, early.where((time > _instant(clock.settled)) & (time <= until)))
+
+    def _prepared_with_file(self, rows: DataFrame) -> DataFrame:
+        age = F.unix_millis("_metadata.file_modification_time").alias("modified")
+        file = F.struct(age, F.col("_metadata.file_path").alias("path"))
+        is_cut = F.lit(self.files_per_batch is not None)
+        return self.prepare(rows).withColumn("file", F.when(is_cut, file))
+
+    def _first_queued(self, files: list[Row]) -> int:
+        """The earliest time in the files that Spark, which goes by age, delivers after these."""
+
+        def key(file: Row) -> tuple[int, str]:
+            return file.modified, urlparse(file.path).path
+
+        delivered = set(map(key, files))
+        if not delivered <= self._queued.keys():
+            rows = self._prepared_with_file(read_table(self.spark, self.data_dir, self.source))
+            younger = rows.where(F.col("file.modified") >= max(delivered)[0])
+            firsts = younger.groupBy("file").agg(F.unix_micros(F.min(self.time))).collect()
+            self._queued.clear()
+            self._queued.update((key(file), first) for file, first in firsts)
+        reached = max(delivered, default=(0, ""))[0]
+        for file in [file for file in self._queued if file in delivered or file[0] < reached]:
+            del self._queued[file]
+        return min(self._queued.values(), default=_END_OF_TIME)

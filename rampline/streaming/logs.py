@@ -6,46 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampline.functions.labels import filled
-from rampline.functions.times import shift_time, utc_day
+from rampline.functions.times import HOUR, MINUTE, utc_day
 from rampline.keys import SERVICE
 from rampline.operators import logs
 from rampline.operators.frames import stack
 from rampline.parallel import concurrently
 from rampline.sources.schemas import LOG_ENTRIES
-from rampline.sources.storage import DayTable
-from rampline.streaming.job import StreamJob, arrival_watermark, with_deadline
-from rampline.streaming.tables import BatchLog
+from rampline.streaming.job import StreamJob
+from rampline.streaming.tables import BatchLog, CounterTable
 
 
 class LogRate(StreamJob):
-    """Keeps the sliding one-minute line rate per service and level current in ``rates``.
+    """Keeps the lines in the sliding minute per service and level current in ``counts``.
 
-    A late line corrects its ticks, whose state is kept until a line for them would be too old.
+    Counts add up in any order, so a late line simply corrects its ticks. A batch rewrites only the
+    hours that its lines fall in.
     """
 
     name = "log_rate"
     source = "log_entries"
-    output_mode = "update"
-    uses_state_store = True
 
     @cached_property
-    def rates(self) -> DayTable:
+    def counts(self) -> CounterTable:
         """One current row per service, level and tick."""
-        schema = """
-            system_under_test string, test_environment string, service string, level string,
-            tick_ts timestamp, line_count bigint, lines_per_s double"""
-        return DayTable(self.spark, f"{self.folder}/rates", "tick_ts", logs.LEVEL_KEY, schema)
+        key = "".join(f"{name} string, " for name in logs.LEVEL_KEY) + "tick_ts timestamp"
+        hour = F.floor(F.unix_seconds("tick_ts") / HOUR.total_seconds())
+        return CounterTable(self.spark, f"{self.folder}/counts", key, ["line_count"], hour)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        ticked = logs.at_ticks(arrival_watermark(logs.by_level(rows.where(~logs.is_too_old()))))
-        expiring = with_deadline(ticked, shift_time("tick_ts", logs.MAX_AGE))
-        return logs.count_lines(expiring, [*logs.LEVEL_KEY, "deadline_ts"])
+        return logs.by_level(rows.where(~logs.is_too_old())).select(*logs.LEVEL_KEY, "ts")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rates.upsert(batch, [*logs.LEVEL_KEY, "tick_ts"])
+        self.counts.append(logs.log_rate(batch, logs.LEVEL_KEY), batch_id)
 
     def result(self) -> DataFrame:
-        return self.rates.read()
+        per_second = F.col("line_count") / MINUTE.total_seconds()
+        return self.counts.read().withColumn("lines_per_s", per_second)
 
 
 class LogAdmission(StreamJob):

@@ -2,17 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.functions.times import BUCKET, shift_time
-from rampline.keys import SIMULATION
 from rampline.operators import requests as ops
-from rampline.operators.distributions import Distributions
-from rampline.parallel import concurrently
-from rampline.sources.storage import DayTable
-from rampline.streaming.job import ClockedJob, StreamJob, with_deadline
-from rampline.streaming.tables import BatchLog, CarryOver
+from rampline.scratch import materialize
+from rampline.streaming.job import ClockedJob
+from rampline.streaming.tables import CarryOver
 
 _SIMULATION = "system_under_test string, test_environment string, tool string, simulation string"
 _ROLLUP_KEY = f"{_SIMULATION}, request_name string, ok boolean, bucket_ts timestamp"
@@ -22,102 +19,81 @@ _ROLLUP = f"""
 
 
 class _ClosingBuckets(ClockedJob):
-    """Each bucket is computed once, at its end, from the requests that have arrived by then."""
+    """A bucket takes the requests that arrive within ``open_for`` of its start, and then closes.
 
-    source = "load_requests"
-    uses_state_store = True
-
-    def open_requests(self, records: DataFrame) -> DataFrame:
-        """The requests that arrived in time, with their bucket's end as deadline."""
-        end = shift_time("bucket_ts", BUCKET)
-        requests = ops.in_buckets(ops.unify_load_tools(records)).where(F.col("arrival_ts") <= end)
-        return with_deadline(self.on_arrival_clock(requests), end)
+    The requests of open buckets are carried from batch to batch, because a percentile has to be
+    taken from all of a bucket's requests and not only from the new ones.
+    """
 
+    source = "load_requests"
+    row_schema = f"{_ROLLUP_KEY}, arrival_ts timestamp, duration_ms bigint"
+    open_for = BUCKET
 
-class ResponseRollup(_ClosingBuckets):
-    """Appends each bucket's response-time percentiles to ``rollup`` when the bucket closes.
+    @property
+    def deadline(self) -> Column:
+        """The last moment at which a request for a row's bucket may arrive."""
+        return shift_time("bucket_ts", self.open_for)
 
-    The state is a count per distinct duration, so even the busiest bucket is spread over all tasks.
-    """
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        requests = ops.in_buckets(ops.unify_load_tools(rows)).drop("ts", "error")
+        return requests.where(F.col("arrival_ts") <= self.deadline)
 
-    name = "response_rollup"
+    def is_late(self, settled: Column) -> Column:
+        return self.deadline < settled
 
-    @cached_property
-    def rollup(self) -> BatchLog:
-        """The closed buckets."""
-        return BatchLog(self.spark, f"{self.folder}/rollup", _ROLLUP)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        key = [*ops.ROLLUP_KEY, "deadline_ts", "duration_ms"]
-        return self.open_requests(rows).groupBy(*key).count()
+class ResponseRollup(_ClosingBuckets):
+    """Appends each bucket's response-time percentiles to ``rollup`` at the bucket's end."""
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        durations = Distributions.of(batch, ops.ROLLUP_KEY, "duration_ms", weight="count")
-        self.rollup.append(ops.summarize_durations(durations), batch_id)
+    name = "response_rollup"
+    output_name = "rollup"
+    output_schema = _ROLLUP
 
-    def result(self) -> DataFrame:
-        return self.rollup.read()
+    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        is_closed = self.deadline < until
+        return ops.roll_up_buckets(rows.where(is_closed)), rows.where(~is_closed)
 
 
 class Throughput(_ClosingBuckets):
     """Appends each closed bucket's total and failed counts; running totals are taken on reading."""
 
     name = "throughput"
+    output_name = "counts"
+    output_schema = f"{_SIMULATION}, bucket_ts timestamp, total bigint, failed bigint"
 
-    @cached_property
-    def counts(self) -> BatchLog:
-        """The closed buckets."""
-        schema = f"{_SIMULATION}, bucket_ts timestamp, total bigint, failed bigint"
-        return BatchLog(self.spark, f"{self.folder}/counts", schema)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return ops.throughput_counts(self.open_requests(rows), "deadline_ts")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch, batch_id)
+    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        is_closed = self.deadline < until
+        return ops.throughput_counts(rows.where(is_closed)), rows.where(~is_closed)
 
-    def result(self) -> DataFrame:
-        return ops.with_running_throughput(self.counts.read())
+    def present(self, output: DataFrame) -> DataFrame:
+        return ops.with_running_throughput(output)
 
 
-class RevisedRollup(StreamJob):
-    """Keeps ``rollup`` current by recomputing the last three buckets as late requests come in.
+class RevisedRollup(_ClosingBuckets):
+    """Keeps the rollup current by recomputing the last three buckets as late requests come in.
 
-    The requests of those buckets are carried from batch to batch, because a percentile has to be
-    taken from all of a bucket's requests and not only from the new ones.
+    Each batch replaces the small table ``open_buckets``. A bucket that can no longer change moves
+    from there to ``rollup``.
     """
 
     name = "revised_rollup"
-    source = "load_requests"
-    revised_for = 3 * BUCKET
+    output_name = "rollup"
+    output_schema = f"{_ROLLUP}, late_requests bigint"
+    open_for = 3 * BUCKET
 
-    @cached_property
-    def rollup(self) -> DayTable:
-        """The latest version of every bucket."""
-        schema = f"{_ROLLUP}, late_requests bigint"
-        return DayTable(self.spark, f"{self.folder}/rollup", "bucket_ts", SIMULATION, schema)
-
-    @cached_property
-    def _open_requests(self) -> CarryOver:
-        schema = f"{_ROLLUP_KEY}, ts timestamp, arrival_ts timestamp, duration_ms bigint"
-        return CarryOver(self.spark, f"{self.folder}/open_requests", schema)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        requests = ops.in_buckets(ops.unify_load_tools(rows)).drop("error")
-        return requests.where(F.col("arrival_ts") <= shift_time("bucket_ts", self.revised_for))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        requests = self._open_requests.take_over(batch_id).unionByName(batch)
-        now = requests.agg(F.max("arrival_ts")).scalar()
-        still_open = requests.where(shift_time("bucket_ts", self.revised_for) >= now)
+    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
         is_late = F.col("arrival_ts") > shift_time("bucket_ts", BUCKET)
-        concurrently(
-            self.spark,
-            lambda: self._open_requests.hand_on(still_open, batch_id),
-            lambda: self.rollup.upsert(
-                ops.response_time_rollup(requests, late_requests=is_late), ops.ROLLUP_KEY
-            ),
-        )
+        return ops.roll_up_buckets(rows, late_requests=is_late), rows.where(self.deadline >= until)
+
+    def store(self, output: DataFrame, until: Column, batch_id: int) -> None:
+        buckets, is_closed = materialize(output), self.deadline < until
+        self.output.append(buckets.where(is_closed), batch_id)
+        self._open_buckets.hand_on(buckets.where(~is_closed), batch_id)
 
     def result(self) -> DataFrame:
-        return self.rollup.read()
+        last = self.last_batch()
+        return self.output.read(through=last).union(self._open_buckets.take_over(last + 1))
+
+    @cached_property
+    def _open_buckets(self) -> CarryOver:
+        return CarryOver(self.spark, f"{self.folder}/open_buckets", self.output_schema)

@@ -1,15 +1,15 @@
 """Judge each run as it finishes."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from rampline.keys import HISTORY
 from rampline.operators.runs import finished_runs, reference_pairs
-from rampline.plans.checks import VERDICT_TABLE, evaluate_runs, read_rules
+from rampline.plans.checks import VERDICT_TABLE, checked_points, evaluate_runs, read_rules
 from rampline.plans.selection import Selection
 from rampline.scratch import materialize
-from rampline.sources.inputs import read_table
 from rampline.sources.schemas import TEST_RUNS
 from rampline.sources.storage import RunTable
 from rampline.streaming.job import StreamJob
@@ -33,20 +33,21 @@ class RunChecks(StreamJob):
         return finished_runs(rows)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._seen.replace_runs(batch, batch).read()
+        batch, known = materialize(batch), self._seen.read()
+        seen = known.join(batch, "run_id", "left_anti").unionByName(batch)
         histories = seen.join(batch.select(*HISTORY).distinct(), list(HISTORY), "left_semi")
         pairs = materialize(reference_pairs(histories))
         links = pairs.select("run_id", "reference_run_id")
         arrived = batch.select("run_id")
         dependents = links.join(arrived.toDF("reference_run_id"), "reference_run_id", "left_semi")
         affected = histories.join(arrived.union(dependents.select("run_id")), "run_id", "left_semi")
-        evaluate_runs(
-            Selection.around(materialize(affected), seen, links),
-            pairs,
-            read_table(self.spark, self.data_dir, "panel_points"),
-            read_rules(self.spark, self.data_dir),
-            self.folder,
-        )
+        # The small table of seen runs tells which days of the result tables are concerned.
+        chosen = Selection.around(materialize(affected), seen, links)
+        chosen = replace(chosen, former_days=self._seen.days_holding(batch))
+        rules = read_rules(self.spark, self.data_dir)
+        points = checked_points(chosen.read(self.data_dir, "panel_points"), chosen.needed, rules)
+        evaluate_runs(chosen, pairs, points, rules, self.folder)
+        self._seen.replace_runs(batch, batch, chosen.former_days)
 
     def result(self) -> DataFrame:
         return RunTable(self.spark, f"{self.folder}/verdicts", VERDICT_TABLE).read()

@@ -2,90 +2,117 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rampline.functions.times import utc_day
 from rampline.scratch import hadoop_path, materialize
 
+BATCHES_PER_FOLDER = 64
+
 
 class _BatchTable:
+    """Rows stamped with the ``batch_id`` that wrote them, in numbered ``part`` folders."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.schema = StructType.fromDDL(schema)
+        self._stamped_schema = f"{schema}, batch_id bigint, part int"
         files, folder = hadoop_path(spark, path)
         files.mkdirs(folder)
 
-    def _overwrite(self, rows: DataFrame, *partitions: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(self.path)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._stored().select(*self.schema.names)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's columns; those that they lack are null."""
+        lacking = {name: F.lit(None) for name in set(self.schema.names) - set(rows.columns)}
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return rows.withColumns(lacking).select(*typed)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self._stamped_schema).parquet(self.path)
+
+    def _save(self, rows: DataFrame, mode: str, *partitions: str) -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partitions, "part").parquet(self.path)
+
+    def _stamped(self, rows: DataFrame, batch_id: int, part: int) -> DataFrame:
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), "part": F.lit(part)}
+        return self.conform(rows).withColumns(stamps)
 
 
 class BatchLog(_BatchTable):
-    """An append-only table with one partition per micro-batch, which a repeated batch replaces.
+    """An append-only table. Consecutive batches share a folder, which the last of them compacts.
 
-    With ``by_day_of``, the batches are filed under the UTC day of that column.
+    With ``by_day_of``, the folders are filed under the UTC day of that column.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, by_day_of: str | None = None):
         super().__init__(spark, path, schema)
-        self.by_day_of = by_day_of
+        self._day = {"day": utc_day(by_day_of)} if by_day_of else {}
+        self._last_tried: int | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, exactly once."""
-        partitions = {"day": utc_day(self.by_day_of)} if self.by_day_of else {}
-        partitions["batch_id"] = F.lit(batch_id)
-        self._overwrite(rows.select(*self.columns).withColumns(partitions), *partitions)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        part, place = divmod(batch_id, BATCHES_PER_FOLDER)
+        rows = self._stamped(rows, batch_id, part)
+        may_repeat = self._last_tried is None or self._last_tried >= batch_id
+        self._last_tried = batch_id
+        if not may_repeat and place < BATCHES_PER_FOLDER - 1:
+            self._save(rows.withColumns(self._day), "append", *self._day)
+        elif place == 0:
+            self._save(rows.withColumns(self._day), "overwrite", *self._day)
+        else:
+            earlier = self._stored().where(f"part = {part} AND batch_id < {batch_id}")
+            whole = earlier.select(rows.columns).union(rows).withColumns(self._day)
+            self._save(whole.hint("rebalance", *self._day), "overwrite", *self._day)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those up to and including ``through``."""
+        stored = self._stored()
+        rows = stored if through is None else stored.where(F.col("batch_id") <= through)
+        return rows.select(*self.schema.names)
 
 
 class CarryOver(_BatchTable):
     """Rows that one micro-batch hands to the next, for work that needs joins or windows.
 
-    Batches write to two slots in turn, so the table does not grow, and a batch that is run again
+    Batches write to two folders in turn, so the table does not grow, and a batch that is run again
     still finds what its predecessor left.
     """
 
     def hand_on(self, rows: DataFrame, batch_id: int) -> None:
         """Leave ``rows`` for the batch after ``batch_id``."""
-        stamps = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(batch_id % 2).alias("slot")]
-        self._overwrite(rows.select(*self.columns, *stamps), "slot")
+        self._save(self._stamped(rows, batch_id, batch_id % 2), "overwrite")
 
     def take_over(self, batch_id: int) -> DataFrame:
         """The rows that the batch before ``batch_id`` left; none for the first."""
-        schema = f"{self.schema}, batch_id bigint, slot int"
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        previous = (F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") == batch_id - 1)
-        return rows.where(previous if batch_id else F.lit(False)).select(*self.columns)
+        previous = f"part = {(batch_id - 1) % 2} AND batch_id = {batch_id - 1}"
+        return self._stored().where(previous if batch_id else "false").select(*self.schema.names)
 
 
 class CounterTable(_BatchTable):
-    """Whole-number counters per text key. Only the hash shards with a changed key are rewritten."""
+    """Whole-number counters, one row per key. Only the parts with a changed key are rewritten.
+
+    ``part`` is a whole number computed from the key. Keys that change together should share it.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        counters: Sequence[str],
-        shards: int = 16,
+        self, spark: SparkSession, path: str, key_schema: str, counters: Sequence[str], part: Column
     ):
-        fields = [f"{key} string" for key in keys] + [f"{name} bigint" for name in counters]
-        super().__init__(spark, path, ", ".join(fields))
-        self.keys, self.counters, self.shards = keys, counters, shards
+        super().__init__(spark, path, key_schema + "".join(f", {name} bigint" for name in counters))
+        self.keys = [name for name in self.schema.names if name not in counters]
+        self.counters, self._part = counters, part.cast("int")
 
-    def add(self, increments: DataFrame, batch_id: int) -> None:
+    def append(self, increments: DataFrame, batch_id: int) -> None:
         """Add one batch's increments. A key remembers its last batch, and so takes none twice."""
-        shard = F.pmod(F.hash(*self.keys), F.lit(self.shards))
-        fresh = materialize(increments.withColumn("shard", shard))
-        touched = [row.shard for row in fresh.select("shard").distinct().collect()]
-        rows = self._stored().where(F.col("shard").isin(touched))
+        fresh = materialize(self.conform(increments).withColumn("part", self._part))
+        touched = [row.part for row in fresh.select("part").distinct().collect()]
+        rows = self._stored().where(F.col("part").isin(touched))
         rows = rows.unionByName(fresh, allowMissingColumns=True)
         is_repeat = f"max(batch_id) >= {batch_id}"
         sums = [
@@ -93,13 +120,5 @@ class CounterTable(_BatchTable):
             for name in self.counters
         ]
         last_batch = F.expr(f"max(coalesce(batch_id, {batch_id})) AS batch_id")
-        merged = rows.groupBy(*self.keys, "shard").agg(*sums, last_batch)
-        self._overwrite(merged.hint("rebalance", "shard"), "shard")
-
-    def read(self) -> DataFrame:
-        """The current counters."""
-        return self._stored().select(*self.columns)
-
-    def _stored(self) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint, shard int"
-        return self.spark.read.schema(schema).parquet(self.path)
+        merged = rows.groupBy(*self.keys, "part").agg(*sums, last_batch)
+        self._save(merged.hint("rebalance", "part"), "overwrite")

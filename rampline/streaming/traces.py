@@ -2,113 +2,108 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rampline.functions.times import SECOND, shift_time
 from rampline.operators import traces
-from rampline.operators.frames import named
+from rampline.operators.frames import named, stack
 from rampline.operators.intervals import join_within
-from rampline.sources.inputs import read_table
-from rampline.streaming.job import ClockedJob, StreamJob
-from rampline.streaming.tables import BatchLog, CounterTable
+from rampline.scratch import materialize
+from rampline.streaming.job import ClockedJob
+from rampline.streaming.tables import CounterTable
+
+_SPAN_ID = ["trace_id", "span_id"]
+_SPAN = "trace_id string, span_id string, arrival_ts timestamp, duration_us bigint"
+_SERIES = ", ".join(f"{name} string" for name in traces.SPAN_SERIES)
 
 
 class TraceAssembly(ClockedJob):
     """Appends a piece of a trace to ``pieces`` once none of its spans has arrived for ``idle``.
 
-    A session's state has a fixed size, however large its trace. The one figure that would not fit,
-    the number of distinct spans, is counted from the stored spans when the piece closes.
+    The spans of open pieces are carried from batch to batch, without their names and attributes.
     """
 
     name = "trace_assembly"
     source = "trace_spans"
-    uses_state_store = True
-    idle = "10 seconds"
-
-    @cached_property
-    def pieces(self) -> BatchLog:
-        """The closed pieces."""
-        schema = """
-            trace_id string, first_arrival_ts timestamp, last_arrival_ts timestamp,
-            span_count bigint, start_ts timestamp, duration_us bigint, has_root boolean"""
-        return BatchLog(self.spark, f"{self.folder}/pieces", schema)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        sessions = self.on_arrival_clock(rows.drop("attributes")).groupBy(
-            "trace_id", F.session_window("arrival_ts", self.idle)
+    idle = 10 * SECOND
+    row_schema = f"{_SPAN}, start_ts timestamp, is_root boolean"
+    output_name = "pieces"
+    output_schema = """
+        trace_id string, first_arrival_ts timestamp, last_arrival_ts timestamp,
+        span_count bigint, start_ts timestamp, duration_us bigint, has_root boolean"""
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        is_root = F.col("parent_span_id").isNull().alias("is_root")
+        return rows.select(*_SPAN_ID, "arrival_ts", "duration_us", "start_ts", is_root)
+
+    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        session = F.session_window("arrival_ts", f"{self.idle // SECOND} seconds")
+        bounds = {"first_arrival_ts": F.min("arrival_ts"), "last_arrival_ts": F.max("arrival_ts")}
+        pieces = rows.groupBy("trace_id", session).agg(*named(**bounds)).drop("session_window")
+        spans = join_within(
+            rows, materialize(pieces), ["trace_id"], "arrival_ts", (*bounds,), include_end=True
         )
         summary = named(
-            first_arrival_ts=F.min("arrival_ts"),
-            last_arrival_ts=F.max("arrival_ts"),
+            span_count=F.count_distinct("span_id"),
             start_ts=F.min("start_ts"),
             duration_us=F.unix_micros(F.max(traces.span_end())) - F.unix_micros(F.min("start_ts")),
-            has_root=F.bool_or(F.col("parent_span_id").isNull()),
-        )
-        return sessions.agg(*summary).drop("session_window")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bounds = ("first_arrival_ts", "last_arrival_ts")
-        period = batch.select(F.unix_micros(F.min(bounds[0])), F.unix_micros(F.max(bounds[1])))
-        first, last = period.first()
-        spans = (
-            read_table(self.spark, self.data_dir, self.source)
-            .select("trace_id", "span_id", "arrival_ts")
-            .where(f"arrival_ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-        )
-        counted = (
-            join_within(spans, batch, ["trace_id"], "arrival_ts", bounds, include_end=True)
-            .groupBy(*batch.columns)
-            .agg(F.count_distinct("span_id").alias("span_count"))
+            has_root=F.bool_or("is_root"),
         )
-        self.pieces.append(counted, batch_id)
+        is_closed = shift_time("last_arrival_ts", self.idle) < until
+        closed = spans.where(is_closed).groupBy("trace_id", *bounds).agg(*summary)
+        return closed, spans.where(~is_closed)
 
-    def result(self) -> DataFrame:
-        return self.pieces.read()
 
-
-class SpanCounters(StreamJob):
+class SpanCounters(ClockedJob):
     """Keeps call counters and latency histograms per service, span name and request current.
 
-    A span counts once however late it is resent, so the state remembers every span. For a stream
-    that runs for weeks, use Spark's RocksDB state store.
+    A span counts once however late it is resent, so the state store keeps the ids of all spans,
+    and nothing else of them. For each new id it lets through a row without an arrival time, which
+    marks the span as still to be counted.
     """
 
     name = "span_counters"
     source = "trace_spans"
-    output_mode = "update"
-    uses_state_store = True
+    row_schema = f"{_SPAN}, {_SERIES}"
+    shards = 16
 
     @cached_property
-    def _increments(self) -> dict:
+    def _increments(self) -> dict[str, Column]:
         counts = {f"{name}_total": count for name, count in traces.latency_counts().items()}
         return {**counts, "duration_sum_us": F.sum("duration_us")}
 
     @cached_property
-    def counters(self) -> CounterTable:
-        """One row of counters per series."""
+    def output(self) -> CounterTable:
+        """One row of counters per series. A batch rewrites the shards of its services."""
+        shard = F.pmod(F.hash("service"), F.lit(self.shards))
         path = f"{self.folder}/counters"
-        return CounterTable(self.spark, path, traces.SPAN_SERIES, list(self._increments))
+        return CounterTable(self.spark, path, _SERIES, list(self._increments), shard)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*_SPAN_ID, "arrival_ts", "duration_us", *traces.span_series_columns())
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        span = F.struct(*traces.span_series_columns(), "duration_us")
-        # dropDuplicates would keep any of a batch's copies rather than the first to arrive. In a
-        # stream the current time is fixed per batch, so it tells new spans from resent ones.
-        return (
-            rows.withColumn("batch_ts", F.current_timestamp())
-            .groupBy("trace_id", "span_id")
-            .agg(
-                F.min_by(span, "arrival_ts").alias("span"),
-                (F.min("batch_ts") == F.max("batch_ts")).alias("is_new"),
-            )
-            .where("is_new AND span.duration_us >= 0")
-            .select("span.*")
-        )
+        return stack(super().transform(rows), rows.select(*_SPAN_ID).dropDuplicates())
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        increments = batch.groupBy(*traces.SPAN_SERIES).agg(*named(**self._increments))
-        self.counters.add(increments, batch_id)
+    def is_late(self, settled: Column) -> Column:
+        return F.lit(False)
 
-    def result(self) -> DataFrame:
-        return self.counters.read().select(
-            *traces.SPAN_SERIES, traces.latency_buckets(), "calls_total", "duration_sum_us"
+    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+        first = F.min_by(F.struct(*traces.SPAN_SERIES, "duration_us"), "arrival_ts")
+        marked = materialize(
+            rows.groupBy(*_SPAN_ID)
+            .agg(*named(span=first, is_marked=F.bool_or(F.col("arrival_ts").isNull())))
+            .where("is_marked")
+        )
+        counted = marked.select("span.*").where("duration_us >= 0")
+        increments = counted.groupBy(*traces.SPAN_SERIES).agg(*named(**self._increments))
+        return increments, marked.where("span IS NULL")
+
+    def present(self, output: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self._increments]
+        return (
+            output.groupBy(*traces.SPAN_SERIES)
+            .agg(*sums)
+            .select(*traces.SPAN_SERIES, traces.latency_buckets(), "calls_total", "duration_sum_us")
         )

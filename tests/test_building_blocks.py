@@ -29,6 +29,15 @@ def test_rounding_and_clamping(spark):
     assert mapped(spark, "double", [4, 0], numbers.arithmetic(100, "/", x)) == [25, None]
 
 
+@pytest.mark.parametrize("scale", [1e-20, 1, 1e20])
+def test_equal_means_have_equal_bits_at_any_magnitude(spark, scale):
+    values = [("mixed", 0.1, 1), ("mixed", 0.2, 1), ("mixed", 0.3, 1)]
+    values += [("wide", 0.05, 2), ("wide", 0.5, 1)]
+    table = frame(spark, "g string, x double, n int", [(g, x * scale, n) for g, x, n in values])
+    (_, one), (_, other) = rows(table.groupBy("g").agg(numbers.repeatable_mean("x", "n")))
+    assert one == other == pytest.approx(0.2 * scale, rel=1e-12, abs=0)
+
+
 def test_label_functions(spark):
     kind = "map<string,string>"
     joined = labels.label_join("x", "to", "", ["a", "b"])

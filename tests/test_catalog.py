@@ -2,13 +2,15 @@
 
 import pytest
 
+from rampline.operators.traces import CALLS_METRIC
 from rampline.panels import standard_rules
-from rampline.panels.catalog import CATALOG
-from rampline.plans import dashboards, requests_sql
+from rampline.panels.catalog import CATALOG, Telemetry, only_panels
+from rampline.panels.points import evaluate_panels
+from rampline.plans import dashboards, logs_sql, requests_sql
 from rampline.plans import dashboards_sql as sql
 from rampline.plans.common_sql import in_runs
 from tests.support.sql import assert_same_rows, run_sql
-from tests.support.tables import rows
+from tests.support.tables import at, frame, rows, run, sample
 
 PANELS = [(source.dashboard, panel.panel_id) for source in CATALOG for panel in source.panels]
 
@@ -27,6 +29,10 @@ CHARTED = {
     ("gc", 175): (sql.JVM_MEMORY, "tick_ts", "if(name = 'G1 Old Gen', mean_used_bytes, NULL)"),
     ("namespace_resources", 16): (sql.CONTAINER_CPU_OF_LIMIT, "tick_ts", "pct"),
     ("pod_metrics", 36): (sql.POD_MEMORY, "tick_ts", "working_set_bytes"),
+    ("namespace_resources", 20): (sql.POD_MEMORY, "tick_ts", "working_set_bytes"),
+    ("pod_metrics", 97): (sql.CPU_THROTTLING, "tick_ts", "ratio_2m"),
+    ("pod_metrics", 32): (sql.CONTAINER_RESTARTS, "tick_ts", "increase_10m"),
+    ("logs", 1): (logs_sql.LOG_RATE, "tick_ts", "lines_per_s"),
     ("recorder", 22): (sql.RECORDER_GC, "bucket_ts", "if(generation = 'old', total_ms, NULL)"),
 }
 
@@ -65,3 +71,23 @@ def test_a_panel_has_the_values_of_its_source(points, data_dir, dashboard, panel
     panel = points.where(f"dashboard = '{dashboard}' AND panel_id = {panel_id}")
     charted = panel.selectExpr("run_id", "ts", "in_ramp_up", "value AS charted")
     assert_same_rows(charted.toArrow(), expected)
+
+
+def test_span_points_go_to_the_one_scope_that_can_claim_them_or_are_reported(spark):
+    unscoped = {"system_under_test": None, "test_environment": None}
+    calls = [
+        sample(second, second, CALLS_METRIC) | unscoped | {"service": service}
+        for second in (0, 15)
+        for service in ("web", "stranger")
+    ]
+    own = [sample(0, 1), sample(0, 1) | {"test_environment": "perf"}]
+    runs = [run("acc", 0, 60), run("perf", 30, 40, test_environment="perf")]
+    data = Telemetry(
+        frame(spark, "test_runs", runs), samples=frame(spark, "metric_samples", calls + own)
+    )
+    in_runs, unattributed = evaluate_panels(data, only_panels([("span_latency", 65)]))
+    assert rows(in_runs, "run_id", "ts") == [("acc", at(15)), ("acc", at(45))]
+    assert rows(unattributed, "instance", "ts") == [
+        *[("stranger", at(second)) for second in (15, 30, 45)],
+        ("web", at(30)),
+    ]

@@ -7,7 +7,7 @@ import pytest
 from rampline.cli import GATE_FAILED, main
 from rampline.jobs import BATCH_JOBS
 from rampline.scratch import output_folder, shared_root
-from rampline.session import DEFAULT_SETTINGS, LARGE_STATE_SETTINGS, apply_defaults, size_stream
+from rampline.session import DEFAULT_SETTINGS, STREAM_SETTINGS, apply_defaults, stream_session
 from tests.support.tables import HOUR, at, request, rows, run, write_tables
 
 
@@ -73,14 +73,14 @@ def test_defaults_leave_the_sessions_own_settings_alone(spark):
     assert (session.conf.get(own), session.conf.get(other)) == ("8m", DEFAULT_SETTINGS[other])
 
 
-@pytest.mark.parametrize(("megabytes", "is_large"), [(1, False), (65, True)])
-def test_a_large_backlog_keeps_its_state_off_the_heap(spark, tmp_path, megabytes, is_large):
+@pytest.mark.parametrize("megabytes", [1, 65])
+def test_a_stream_gets_the_sessions_settings_and_one_state_store(spark, tmp_path, megabytes):
     with open(tmp_path / "backlog", "wb") as sparse:
         sparse.truncate(megabytes * 2**20)
-    session = spark.newSession()
-    size_stream(session, str(tmp_path))
-    chosen = {key: session.conf.get(key, None) for key in LARGE_STATE_SETTINGS}
-    assert (chosen == LARGE_STATE_SETTINGS) == is_large
+    session, own_setting = spark.newSession(), {"spark.sql.files.maxPartitionBytes": "8m"}
+    session.conf.set(*own_setting, "8m")
+    copy, expected = stream_session(session, str(tmp_path)), STREAM_SETTINGS | own_setting
+    assert {key: copy.conf.get(key) for key in expected} == expected
 
 
 def test_scratch_folders_are_fresh_and_in_the_shared_folder(spark):

@@ -1,13 +1,12 @@
 """Exact quantiles, both inside one row and spread over sorted ranges."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rampline.operators.distributions import Distributions, nearest_rank
+from rampline.operators.distributions import Distributions, nearest_rank, rank_whole_numbers
 from rampline.operators.skew import split_after_deduplicating, split_oversized
 from tests.support.tables import dicts, frame, rows
 
@@ -38,27 +37,23 @@ def assert_describes(row: dict, values: list[float]) -> None:
 
 
 @LIMITS
-def test_quantiles_moments_and_tallies(spark, groups, limit):
+def test_quantiles_and_moments(spark, groups, limit):
     table = frame(spark, "g string, value double", [(g, v) for g in groups for v in groups[g]])
-    tallies = {"small": F.col("value") < 5}
-    found = dicts(
-        Distributions.of(table, ["g"], tallies=tallies, max_in_row=limit).at_quantiles(q=0.3)
-    )
+    found = dicts(Distributions.of(table, ["g"], max_in_row=limit).at_quantiles(q=0.3))
     assert sorted(row["g"] for row in found) == sorted(groups)
     for row in found:
         assert_describes(row, groups[row["g"]])
-        assert row["small"] == sum(value < 5 for value in groups[row["g"]])
 
 
-@LIMITS
-def test_weighted_rows_count_that_often(spark, groups, limit):
-    counts = [(g, value, n) for g in groups for value, n in Counter(groups[g]).items()]
-    table = frame(spark, "g string, value double, times bigint", counts)
-    weighted = Distributions.of(table, ["g"], weight="times", max_in_row=limit)
-    found = dicts(weighted.at_ranks(p90=nearest_rank(90)))
-    assert len(found) == len(groups)
+def test_ranks_moments_and_tallies_of_whole_numbers(spark, groups):
+    whole = {g: [int(8 * value) for value in values] for g, values in groups.items()}
+    table = frame(spark, "g string, ms bigint", [(g, ms) for g in whole for ms in whole[g]])
+    ranks, tallies = {"p90": nearest_rank(90)}, {"small": F.col("ms") < 40}
+    found = dicts(rank_whole_numbers(table, ["g"], "ms", ranks, tallies))
+    assert sorted(row["g"] for row in found) == sorted(groups)
     for row in found:
-        assert_describes(row, groups[row["g"]])
+        assert_describes(row, whole[row["g"]])
+        assert row["small"] == sum(ms < 40 for ms in whole[row["g"]])
 
 
 @LIMITS

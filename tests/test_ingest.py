@@ -330,12 +330,24 @@ def test_jobs_run_on_the_input_tables_built_from_payloads(spark, data_dir, tmp_p
     unified = requests.read_requests(spark, built)
     columns = [*SCOPE, "ts", "request_name", "ok", "duration_ms", "error"]
     assert_same_bag(rows(unified, *columns), [row[1:] for row in parsed("request_log")])
+    graphite_fields = [(row[-3], row[-1]) for row in parsed("graphite")]
     fields = read_table(spark, built, "agent_points").selectExpr("explode(field_values)")
-    assert_same_bag(rows(fields), [(row[1], row[-1]) for row in parsed("agent_line")])
+    agent_fields = [(row[1], row[-1]) for row in parsed("agent_line")]
+    assert_same_bag(rows(fields), agent_fields + graphite_fields)
     admitted = backlog.stream_reject_old_logs(spark, built).selectExpr("sum(accepted)")
     assert rows(admitted) == [(len(parsed("log_push")),)]
 
 
+def test_what_fits_no_input_table_is_quarantined(spark, tmp_path):
+    payloads = [payload("scrape", "up NaN", 1), payload("smoke signal", "puff", 2)]
+    ingest.build_input_tables(spark, write_tables(tmp_path, raw_payloads=payloads), str(tmp_path))
+    reasons = [
+        rows(spark.read.parquet(f"{tmp_path}/{name}_quarantine"), "payload_id", "reason")
+        for name in ("scraped_samples", "payloads")
+    ]
+    assert reasons == [[(1, "value not finite")], [(2, "unknown format")]]
+
+
 def test_loading_again_adds_only_new_payloads(spark, tmp_path):
     body = "up 1\nup 1\nbroken{"
     source, out = tmp_path / "in", str(tmp_path / "out")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rampline.panels import cluster
 from rampline.plans import checks, gates, regressions
 from tests.support.tables import HOUR, panel_point, request, rows, run, sample, write_tables
 
@@ -136,3 +137,58 @@ def test_the_built_in_panels_regress_exactly_where_the_faults_are(spark, planted
         ("slow", "load", 52, "pay", "RED_duration", "regression"),
         ("starved", "db_pool", 19, "p | ", "USE_saturation", "regression"),
     ]
+
+
+def test_faults_are_found_although_every_run_has_new_pods(spark, tmp_path):
+    runs, samples = [], []
+    for number, name in enumerate(["base-1", "base-2", "base-3", "cpu", "memory", "pool"]):
+        runs.append(run(name, number * HOUR, number * HOUR + 150, is_baseline=number < 3))
+        for second, replica in ((s, r) for s in range(-120, 150, 15) for r in "ab"):
+            pod = {"namespace": "acc", "pod": f"web-v{number}-{replica}", "node": f"n{number}"}
+            app = {**pod, "container": "app", "image": f"web:{number}"}
+            time, cores = number * HOUR + second, 0.6 if name == "cpu" else 0.2
+            samples += [
+                sample(time, 500 + cores * second, cluster.CPU_USAGE, **app),
+                sample(time, 1, cluster.LIMITS, **app, resource="cpu"),
+                sample(time, 900 if name == "memory" else 300, cluster.WORKING_SET, **app),
+                sample(time, 9 * (name == "pool"), "hikaricp_connections_pending", **pod, pool="p"),
+            ]
+    empty = dict.fromkeys(["load_requests", "agent_points", "rule_documents"], ())
+    source = write_tables(tmp_path, test_runs=runs, metric_samples=samples, **empty)
+    results = regressions.telemetry_regressions(spark, source).where("run_id != 'base-1'")
+    changed = results.where("label != 'no_difference'")
+    assert rows(changed, "run_id", "dashboard", "panel_id", "series", "label") == [
+        ("cpu", "namespace_resources", 16, "web | app", "regression"),
+        ("cpu", "pod_metrics", 99, "", "regression"),
+        ("memory", "namespace_resources", 20, "web", "regression"),
+        ("memory", "pod_metrics", 36, "web", "regression"),
+        ("pool", "db_pool", 19, "p | web", "regression"),
+    ]
+
+
+def test_a_negative_ramp_up_starts_the_checked_period_before_the_run(spark, tmp_path):
+    pending = [sample(s, n, "hikaricp_connections_pending") for s, n in [(-30, 12), (-15, 0)]]
+    ramp_ups = {"early": -30, "usual": None}
+    runs = [run(name, 0, 60, ramp_up_s=s, tags=["spring"]) for name, s in ramp_ups.items()]
+    source = write_tables(tmp_path, test_runs=runs, metric_samples=pending, agent_points=[])
+    checked = gates.resource_gate(spark, source).where("check_name = 'db_pending'")
+    assert rows(checked, "run_id", "status") == [("early", "failed"), ("usual", "passed")]
+
+
+def test_a_rule_document_replaces_the_standard_check_of_its_id(spark, tmp_path):
+    place = {"doc_id": "major_gc", "dashboard": "gc", "panel_id": 178}
+    stricter = check(evaluate="max", requirement={"op": "lt", "threshold": 0.2}) | place
+    source = write_tables(
+        tmp_path,
+        rule_documents=[{"doc_no": -50, **PROFILE}, {"doc_no": -49, **stricter}],
+        test_runs=[run("paused", 0, 60, tags=["web"]), run("smooth", HOUR, 2 * HOUR, tags=["web"])],
+        metric_samples=[
+            sample(second, pause, "jvm_gc_pause_seconds_max", action="end of major GC")
+            for second, pause in [(0, 0.3), (HOUR, 0.1)]
+        ],
+        **dict.fromkeys(["load_requests", "agent_points", "panel_points"], ()),
+    )
+    assert rows(gates.telemetry_verdicts(spark, source)) == [
+        ("paused", "major_gc", 1, 1, 0.3, "failed", "failed"),
+        ("smooth", "major_gc", 1, 0, 0.1, "passed", "passed"),
+    ]

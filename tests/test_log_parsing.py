@@ -122,6 +122,15 @@ def test_very_long_and_very_deep_lines_are_read_whole(spark):
     assert fields == [{"last": "1", "text": 'a"b\\' * 100_000}, {"_".join("k" * 60): "1.0"}, {}]
 
 
+def test_the_limits_of_the_parser_on_depth_and_key_length(spark):
+    texts = ['{"k":' * depth + "1" + "}" * depth for depth in (900, 1100)]
+    texts += [f'{{"{"k" * length}":1}}' for length in (50_000, 50_001)]
+    parsed = frame(spark, "text string", [(text,) for text in texts]).select(
+        parse_json("text").isNotNull().alias("is_read")
+    )
+    assert [row["is_read"] for row in dicts(parsed)] == [True, False, True, False]
+
+
 def test_nodes_keep_their_type_and_spelling(spark):
     text = frame(spark, "text string", [('["7", 7.50, {"a":[":x",true,null]}]',)])
     node = F.col("node")

@@ -1,12 +1,34 @@
 """Filters and column choices have to reach the scan, and joins must work without broadcasts."""
 
 import re
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from rampline.plans import checks, dashboards, logs, regressions, requests, traces
-from rampline.sources.inputs import Slice
-from tests.support.tables import at
+from rampline.operators import checks as check_ops
+from rampline.operators import requests as request_ops
+from rampline.operators import statistics
+from rampline.operators.chunks import Series
+from rampline.operators.ranges import counter_rates
+from rampline.operators.runs import assign_to_runs
+from rampline.panels import cluster
+from rampline.plans import checks, gates, logs, regressions, requests, selection, traces
+from rampline.sources.inputs import read_table
+from rampline.sources.slices import Slice
+from tests.support.tables import (
+    DAY,
+    arrow_table,
+    at,
+    frame,
+    panel_point,
+    request,
+    rows,
+    run,
+    sample,
+    write_tables,
+)
 
 
 def plan_of(result) -> str:
@@ -18,12 +40,110 @@ def scan_details(result, detail: str) -> str:
     return " ".join(re.findall(rf"^{detail}: .*$", plan_of(result), re.MULTILINE))
 
 
-def test_metric_system_and_period_are_pushed_down(cluster_like, sample_dir):
-    part = Slice(sample_dir, systems=["shop"], since=at(0))
-    pushed = scan_details(dashboards.node_cpu(cluster_like, part), "PushedFilters")
-    assert "EqualTo(metric,node_cpu_seconds_total)" in pushed
+@pytest.fixture(scope="module")
+def by_day(tmp_path_factory) -> str:
+    """Tables by day in which any read of the second day fails."""
+    folder = tmp_path_factory.mktemp("by_day")
+    other = {"system_under_test": "other"}
+    tables = {
+        "load_requests": [request(100, 5), request(100, 5, **other)],
+        "metric_samples": [sample(100, 1)],
+        "agent_points": [],
+        "panel_points": [panel_point(100, 1)],
+    }
+    for name, records in tables.items():
+        first, second = (folder / f"{name}.parquet/day={at(day).date()}" for day in (0, DAY))
+        first.mkdir(parents=True)
+        second.mkdir()
+        pq.write_table(arrow_table(name, records), first / "sound.parquet")
+        (second / "broken.parquet").write_text("deliberately not Parquet, made up for the test")
+    runs = [run("first", 0, 200, tags=["gatling", "spring"]), run("second", DAY, DAY + 200)]
+    return write_tables(folder, test_runs=runs, rule_documents=[])
+
+
+def test_metric_system_and_period_are_pushed_down(cluster_like, by_day):
+    part = Slice(by_day, systems=["shop"], since=at(0), until=at(DAY))
+    samples = read_table(cluster_like, part, "metric_samples").where("metric = 'hits_total'")
+    pushed = scan_details(samples, "PushedFilters")
+    assert "EqualTo(metric,hits_total)" in pushed
     assert "EqualTo(system_under_test,shop)" in pushed
     assert "GreaterThanOrEqual(ts," in pushed
+    assert "<= 2025-04-07" in scan_details(samples, "PartitionFilters")
+    assert samples.count() == 1
+
+
+def judge_the_first_day(spark, by_day, job):
+    assert set(rows(job(spark, by_day, run_ids=["first"]), "run_id")) == {("first",)}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        gates.load_test_gate,
+        gates.resource_gate,
+        checks.run_verdicts,
+        regressions.detect_regressions,
+    ],
+)
+def test_judging_one_run_opens_only_its_days(spark, by_day, side_by_side, job):
+    side_by_side(partial(judge_the_first_day, spark, by_day))
+
+
+@pytest.mark.parametrize(("max_listed", "expected"), [(100, ["shop"]), (0, ["other", "shop"])])
+def test_only_the_judged_systems_are_read_if_they_can_be_listed(
+    spark, by_day, monkeypatch, max_listed, expected
+):
+    monkeypatch.setattr(selection, "MAX_LISTED_SYSTEMS", max_listed)
+    runs = read_table(spark, by_day, "test_runs")
+    chosen = selection.Selection.of(runs, runs.select("run_id", "run_id"), ["first"])
+    systems = rows(chosen.read(by_day, "load_requests"), "system_under_test")
+    assert [system for (system,) in systems] == expected
+
+
+@pytest.mark.parametrize(("max_listed", "expected"), [(2, 2), (1, 3)])
+def test_unchecked_panels_are_skipped_if_the_checked_can_be_listed(spark, max_listed, expected):
+    points = frame(spark, "panel_points", [panel_point(0, 1, panel_id=n) for n in (1, 2, 3)])
+    assert check_ops.checked_panels(points, points.limit(2), max_listed).count() == expected
+
+
+# Per case: the fact table, a function that makes a row of it, and what is computed from it.
+ONE_PASS = {
+    "rates": (
+        "metric_samples",
+        lambda n: sample(n % 3, n, pod=str(n // 3)),
+        lambda facts, _: counter_rates(Series.of(facts, max_packed=100)),
+    ),
+    "two metrics": (
+        "metric_samples",
+        lambda n: sample(n, n, cluster.CPU_USAGE, image="web"),
+        lambda facts, _: cluster.pod_cpu_of_limit(facts),
+    ),
+    "rollup": (
+        "load_requests",
+        lambda n: request(n % 60, n),
+        lambda facts, _: request_ops.response_time_rollup(request_ops.unify_load_tools(facts)),
+    ),
+    "summary": (
+        "load_requests",
+        lambda n: request(n % 60, n),
+        lambda facts, runs: request_ops.request_summary(request_ops.unify_load_tools(facts), runs),
+    ),
+    "statistics": (
+        "panel_points",
+        lambda n: panel_point(n % 60, n),
+        lambda *tables: statistics.describe(statistics.steady_values(assign_to_runs(*tables))),
+    ),
+}
+
+
+@pytest.mark.parametrize("case", ONE_PASS)
+def test_a_fact_table_is_scanned_once(spark, case):
+    table, make_row, compute = ONE_PASS[case]
+    scanned = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda _: scanned.add(1) is None, "boolean").asNondeterministic()
+    facts = frame(spark, table, map(make_row, range(3000))).where(counting("system_under_test"))
+    compute(facts, frame(spark, "test_runs", [run("only", 0, 60)])).collect()
+    assert scanned.value == 3000
 
 
 @pytest.mark.parametrize(
@@ -32,7 +152,7 @@ def test_metric_system_and_period_are_pushed_down(cluster_like, sample_dir):
         (logs.log_rate, "line:"),
         (traces.service_graph, "attributes:"),
         (requests.load_response_times, "error:"),
-        (regressions.metric_statistics, "annotations:"),
+        (regressions.fit_series_trends, "annotations:"),
     ],
 )
 def test_unused_columns_are_not_read(cluster_like, sample_dir, job, unused):

@@ -7,7 +7,6 @@ import pytest
 from rampline.functions.labels import label
 from rampline.functions.times import MINUTE, SECOND
 from rampline.operators.chunks import Series
-from rampline.operators.frames import stack
 from rampline.operators.ranges import align_to_grid, counter_rates, gauge_deltas, instant_rates
 from rampline.operators.samples import label_in, label_matches, select_series
 from tests.support.sql import assert_same_rows
@@ -89,14 +88,15 @@ def test_many_small_series_of_one_metric_are_not_taken_for_dense(spark):
     assert Series.of(samples, max_packed=5).dense is None
 
 
-def test_selections_from_packed_samples_share_one_scan(spark, data_dir):
-    packed = Series.of(spark.read.parquet(f"{data_dir}/metric_samples.parquet"))
-    both = stack(
-        align_to_grid(select_series(packed, "executor_queued_tasks")),
-        counter_rates(select_series(packed, "node_cpu_seconds_total", label("mode") == "idle")),
+@pytest.mark.parametrize("evaluate", [align_to_grid, counter_rates])
+def test_shared_chunks_give_the_same_ranges_also_across_an_hour(spark, evaluate):
+    records = [sample(HOUR + s, s % 50, pod=pod) for s in range(-700, 200, 10) for pod in "ab"]
+    series = Series.of(frame(spark, "metric_samples", records))
+    alone, shared = (
+        evaluate(select_series(one, "hits_total", label("pod") == "a", labels=["pod"]))
+        for one in (series, series.shared(10 * MINUTE))
     )
-    both.toArrow()
-    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(shared.toArrow(), alone.toArrow())
 
 
 @pytest.mark.parametrize(

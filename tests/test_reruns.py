@@ -17,6 +17,7 @@ from rampline.plans import (
     regressions,
     requests,
     runs,
+    snapshots,
     traces,
 )
 from rampline.plans.metrics_sql import COUNTER_RATES
@@ -24,11 +25,14 @@ from tests.support.sql import assert_same_rows, run_sql
 from tests.support.tables import HOUR, at, panel_point, rows, run, write_tables
 
 RUN_JOBS = {
-    gates.load_test_gate: "latency_results latency_verdicts response_time_rollup unusable_requests",
+    gates.load_test_gate: (
+        "latency_points latency_results latency_verdicts response_time_rollup unusable_requests"
+    ),
+    gates.telemetry_verdicts: "checked_points comparison_results requirement_results verdicts",
     gates.resource_gate: "resource_points resource_results",
     checks.run_verdicts: "comparison_results requirement_results verdicts",
     regressions.detect_regressions: " ".join(sorted(regressions.STAGE_TABLES)),
-    runs.snapshot_runs: "snapshots",
+    snapshots.snapshot_runs: "snapshots",
 }
 
 
@@ -94,7 +98,7 @@ def test_a_snapshot_outlives_its_source_until_it_is_asked_for_again(spark, tmp_p
     def snapshot(source: str, points: list[dict], **options) -> list[tuple]:
         known = [run("old", 0, 60), run("new", HOUR, HOUR + 60)]
         folder = write_tables(tmp_path / source, test_runs=known, panel_points=points)
-        runs.snapshot_runs(spark, folder, str(tmp_path), **options)
+        snapshots.snapshot_runs(spark, folder, str(tmp_path), **options)
         return rows(spark.read.parquet(f"{tmp_path}/snapshots"), "run_id", "value")
 
     assert snapshot("first", [panel_point(1, 1), panel_point(2, 2)]) == [("old", 1), ("old", 2)]
