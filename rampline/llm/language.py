@@ -31,7 +31,7 @@ class LanguageModel:
         """lang_pred and score for UTF-8 texts. An empty one is undetermined and scores 0."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         for rows in blocks_of_bytes(texts, _BLOCK_BYTES):
-            block = {at: text for at, text in enumerate(texts[rows].to_pylist(), rows.start) if text}
+            block = {at: one for at, one in enumerate(texts[rows].to_pylist(), rows.start) if one}
             if block and self.network:
                 probabilities = self.network.label_texts(list(block.values()))
                 names[list(block)] = [self.languages[best] for best in probabilities.argmax(axis=1)]

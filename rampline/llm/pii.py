@@ -48,8 +48,8 @@ def _name_words(text: Column, styles: Sequence[NameStyle]) -> Column:
     titles, given = ("|".join(map(re.escape, words)) for words in (TITLES, listed))
     # The look-ahead spares most words the long list of names.
     person = (
-        rf"(?=\p{{L}}++\.? \p{{Lu}})(?:(?:{titles})\.? (?:{_CAPITALISED} )?|(?:(?:{given}) ){{1,2}})"
-        + _CAPITALISED
+        r"(?=\p{L}++\.? \p{Lu})"
+        rf"(?:(?:{titles})\.? (?:{_CAPITALISED} )?|(?:(?:{given}) ){{1,2}}){_CAPITALISED}"
     )
 
     def gender_of(words: Column) -> Column:

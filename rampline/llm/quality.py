@@ -2,7 +2,7 @@
 
 What is normal differs: German words are long, and source code is full of symbols. So each signal
 is sketched per language and source, and a document is rejected if it lies far outside the quartiles
-of its own group. Unlike a cut at a tail quantile, that takes nothing from a group that is all clean.
+of its own group. Unlike a cut at a tail quantile, that takes nothing from a group that is clean.
 """
 
 from collections.abc import Sequence

@@ -109,6 +109,5 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         members = members.join(table.select("node", "up"), "node").select(
             "conv_id", "branch", "score", F.inline(reached)
         )
-    return members.join(nodes.select("node", "role", "text"), "node").select(
-        "conv_id", "branch", "score", "position", F.col("node.id").alias("message_id"), "role", "text"
-    )
+    contents = nodes.select("node", F.col("node.id").alias("message_id"), "role", "text")
+    return members.join(contents, "node").drop("node")

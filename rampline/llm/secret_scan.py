@@ -44,9 +44,11 @@ DETECTORS = (
     Detector("url_password", r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)", group=1),
     Detector("private_key", r"PRIVATE KEY-----\s*+([\w+/=\s\\]{32,}+)(?=-----END)", group=1),
     # Long runs that mix digits and both cases, as the tokens of most services do.
-    Detector("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+"),
+    Detector(
+        "opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+"
+    ),
 )
-PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{5}|123456|abcdef"
+PLACEHOLDER = "(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{5}|123456|abcdef"
 MIN_DISTINCT_CHARS = 5
 
 

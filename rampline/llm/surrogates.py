@@ -191,5 +191,6 @@ def assign_surrogates(
         pending = stash(pending.join(won, ["kind", "value"], "left_anti"))
         attempts = range(attempts.stop, attempts.stop + CANDIDATES_PER_RETRY)
     tag = F.format_string("[%s:%s]", "kind", F.left(seed, F.lit(32)))
-    tagged = pending.withColumn("attempt", F.lit(-1)).select("kind", "value", tag.alias("surrogate"))
+    unplaced = pending.withColumn("attempt", F.lit(-1))
+    tagged = unplaced.select("kind", "value", tag.alias("surrogate"))
     return reduce(DataFrame.unionByName, assigned, tagged)

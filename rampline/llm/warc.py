@@ -136,7 +136,7 @@ def write_warc(
         F.col("url").cast("string").alias("url"),
         F.sha1(payload).alias("sha1"),
     )
-    keyed = pages.select(page.alias("page"), payload.alias("payload"), F.length(payload).alias("size"))
+    keyed = pages.select(page, payload, F.length(payload)).toDF("page", "payload", "size")
     records = keyed.join(_revisits(keyed, min_revisit_bytes), "page", "left").withColumn(
         "payload", F.when(F.col("original").isNull(), F.col("payload")).otherwise(F.lit(b""))
     )
@@ -159,7 +159,9 @@ def _read_archives(
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row per record of the folder's archives, with its framing and digests verified.
 
     The columns are path, offset, length, headers, payload and error, and from the headers
@@ -190,7 +192,7 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECO
 
 
 def index_pages(records: DataFrame) -> DataFrame:
-    """Per response, revisit and damaged record of ``read_warc``: the page and its full payload size.
+    """Per response, revisit and damaged record of ``read_warc``: the page and its payload's size.
 
     The columns are page_id, payload_bytes, payload_digest, record_type, refers_to and error. A
     revisit gets its size and ``refers_to`` (here a page_id) from its response; both are null if

@@ -107,7 +107,8 @@ def _matches_digest(data: bytes, declared: str | None) -> bool:
     if algorithm not in _ALGORITHMS:
         return False
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    base32 = base64.b32encode(digest).decode().lower()
+    return value in (base32, base32.rstrip("="), digest.hex())
 
 
 def _read_record(archive: io.BufferedReader, max_bytes: int) -> Record:
@@ -117,7 +118,8 @@ def _read_record(archive: io.BufferedReader, max_bytes: int) -> Record:
     if headers.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     # The payload digest of a revisit is that of the record it refers to.
-    own_digest = None if headers.get("warc-type") == "revisit" else headers.get("warc-payload-digest")
+    is_revisit = headers.get("warc-type") == "revisit"
+    own_digest = None if is_revisit else headers.get("warc-payload-digest")
     error = None
     if not _matches_digest(block, headers.get("warc-block-digest")):
         error = "the block digest does not match"

@@ -43,7 +43,7 @@ def test_branches_are_those_of_walking_every_tree(spark, branches):
         inner = {node for path in paths.values() for node in path[:-1]}
         ranked = sorted(
             (path for node, path in paths.items() if node not in inner),
-            key=lambda path: (-sum(scores[node] for node in path) / len(path), -len(path), path[-1]),
+            key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]),
         )
         expected |= {(conv_id, rank): path for rank, path in enumerate(ranked[:branches], start=1)}
     assert paths_of(best_branches(table(spark, MESSAGES, rows), branches)) == expected
@@ -102,7 +102,8 @@ def test_null_tied_and_repeated_turns_all_stay(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
     rows += [(1, 5, "assistant", "twice")] * 2 + [(None, 0, "assistant", None)]
     found = read_back(format_conversations(chain_turns(table(spark, TURNS, rows))))
-    turns = [("user", "a"), ("user", "b"), ("", ""), *[("assistant", "twice")] * 2, ("user", "last")]
+    turns = [("user", "a"), ("user", "b"), ("", "")]
+    turns += [("assistant", "twice"), ("assistant", "twice"), ("user", "last")]
     assert found == {1: (turns, ["twice"] * 2), None: ([("assistant", "")], [""])}
 
 

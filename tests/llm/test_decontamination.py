@@ -60,7 +60,7 @@ def benchmark(spark, items=ITEMS):
     return table(spark, "item_id long, text string", items)
 
 
-@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(block_bytes=2**15)], ids=["one", "many"])
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(block_bytes=2**15)])
 def test_items_are_found_if_their_slots_are_consistent_in_any_number_of_blocks(spark, rules):
     found = find_contamination(documents(spark, corpus()), benchmark(spark), rules).collect()
     assert {r.doc_id: (r.item_ids, r.reparameterised) for r in found} == {

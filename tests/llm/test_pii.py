@@ -22,7 +22,8 @@ TEXTS = {
     5: "Mary Jones met Mr. Okafor and John Jones. Later JONES told Mary about Okafor.",
     6: "Анна Петрова и Иван Петров. Ελένη Δούκα.",
     7: "Dr. Mary Jones, jo.núñez7@mail.example.com",
-    8: "Version 2.0.1, 1.2.3.4.5, 999.1.1.1 in 1999. Jones is a name. The Public License: 12:30:45.",
+    8: "Version 2.0.1, 1.2.3.4.5, 999.1.1.1 in 1999. Jones is a name. "
+    "The Public License: 12:30:45.",
 }
 
 
@@ -36,7 +37,7 @@ def rows(spark):
 def swaps(rows) -> dict[int, list[tuple[str, str, str]]]:
     """Per document: the kind, original and surrogate of each mention."""
     return {
-        row.doc_id: [(m.kind, TEXTS[row.doc_id][m.start : m.end], m.surrogate) for m in row.replaced]
+        row.doc_id: [(kind, TEXTS[row.doc_id][a:b], new) for kind, a, b, new in row.replaced]
         for row in rows
         if row.doc_id in TEXTS
     }

@@ -60,7 +60,8 @@ def test_a_batch_can_be_judged_against_the_sketches_of_earlier_ones(spark):
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     rng = random.Random(4)
     values = sorted([0.0] * 200 + [rng.lognormvariate(0, 3) for _ in range(1800)])
-    rows = table(spark, "all int, part int, x double", [(0, n % 7, x) for n, x in enumerate(values)])
+    parts = [(0, n % 7, x) for n, x in enumerate(values)]
+    rows = table(spark, "all int, part int, x double", parts)
     shares = {"low": 0.05, "median": 0.5, "high": 0.99}
     found = sketch_quantiles(build_sketches(rows, ["all", "part"], "x"), ["all"], **shares).first()
     assert found.n == len(values)

@@ -14,7 +14,8 @@ ACCESS = "AKIA" + "Q7ZK2M9XW4TB6RNP"
 OPAQUE = "svc_Zk8Qw3Lm9Xr2Vb7Nt4Hs6Dp1"
 BASE_RULES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         2,
         6,
     ),
@@ -35,7 +36,7 @@ def plain_spans(text: str | None) -> tuple:
 
 
 def verdicts(found) -> dict:
-    return {row.doc_id: [(one.kind, one.verdict) for one in row.findings] for row in found.collect()}
+    return {doc_id: [(one.kind, one.verdict) for one in some] for doc_id, some in found.collect()}
 
 
 def test_base_spans_are_those_of_plain_python(spark):
@@ -80,7 +81,8 @@ def test_redaction_replaces_findings_and_keeps_everything_else(spark):
     docs = documents(spark, rows + odd_rows()).withColumn("n_chars", F.length("text"))
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
-    expected = [(n, "😀 [EXAMPLE].") for n in range(5)] + [(7, 'é token = "[SECRET]" und [SECRET]')] * 2
+    expected = [(n, "😀 [EXAMPLE].") for n in range(5)]
+    expected += [(7, 'é token = "[SECRET]" und [SECRET]')] * 2
     assert bag(redacted, "doc_id", "text", "n_chars", "edits") == Counter(
         (doc_id, text, None if text is None else len(text), "extra")
         for doc_id, text, *_ in expected + odd_rows()

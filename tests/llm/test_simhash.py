@@ -56,7 +56,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert bag(found, *found.columns) == Counter((i, signed(w), first(w)) for i, w in prints)
 
 
-@pytest.mark.parametrize(("distance", "max_residents"), [(1, 10**6), (2, 10**6), (2, 8), (3, 10**6)])
+@pytest.mark.parametrize(("distance", "max_residents"), [(1, 1000), (2, 1000), (2, 8), (3, 1000)])
 def test_anchors_lose_no_link_and_invent_none(spark, distance, max_residents):
     rng, words = random.Random(distance), {0, 1, 2**63, 2**64 - 1}
     for _ in range(60):
@@ -66,8 +66,8 @@ def test_anchors_lose_no_link_and_invent_none(spark, distance, max_residents):
             words.add(word)
     rows = table(spark, "word long", [(signed(word),) for word in words]).select("word")
     found = connected_components(link_near_words(rows, distance, max_residents))
-    roots = {signed(w): min(map(signed, group)) for w, group in plain_groups(words, distance).items()}
-    assert bag(found, "node", "root") == Counter(pair for pair in roots.items() if len(set(pair)) > 1)
+    roots = [(signed(w), min(map(signed, g))) for w, g in plain_groups(words, distance).items()]
+    assert bag(found, "node", "root") == Counter((w, root) for w, root in roots if w != root)
 
 
 def test_a_word_visits_every_anchor_within_radius_plus_threshold():
@@ -82,7 +82,8 @@ def test_a_long_chain_scattered_over_tasks_is_one_component(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     nodes = random.Random(2).sample(range(-150, 150), 300)
-    edges = table(session, "node long, root long", [(max(e), min(e)) for e in zip(nodes, nodes[1:])])
+    chain = [(max(edge), min(edge)) for edge in zip(nodes, nodes[1:])]
+    edges = table(session, "node long, root long", chain)
     found = connected_components(edges.select("node", "root"))
     assert bag(found, "node", "root") == Counter((node, -150) for node in range(-149, 150))
 

@@ -18,7 +18,8 @@ def plain_dedup(rows, window: int) -> Counter:
             first.setdefault(one, doc_id)
     results = Counter()
     for doc_id, text, *_ in rows:
-        starts = [at for at, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = [] if doc_id is None else windows(text)
+        starts = [at for at, one in enumerate(own) if first[one] < doc_id]
         gone = {at + step for at in starts for step in range(window)}
         kept = [word for at, word in enumerate(words_of(text)) if at not in gone]
         results[doc_id, len(kept) + len(gone), len(gone), " ".join(kept)] += 1
@@ -46,7 +47,7 @@ def test_the_covers_have_every_difference(period, cover):
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
-@pytest.mark.parametrize(("window", "batch_rows"), [(50, 10_000), (50, 1), (9, 7), (100, 7), (1, 7)])
+@pytest.mark.parametrize(("window", "batch_rows"), [(50, 9999), (50, 1), (9, 7), (100, 7), (1, 7)])
 def test_the_result_is_that_of_hashing_every_window(spark, window, batch_rows):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))

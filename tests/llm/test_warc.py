@@ -110,6 +110,7 @@ def test_a_cut_off_archive_and_an_empty_one():
 
 
 def test_folded_headers_and_other_digests_are_read():
-    head = f"WARC/1.0\r\nNote: one\r\n\ttwo\r\nWARC-Block-Digest: SHA-256:{hashlib.sha256(b'x').hexdigest()}"
+    sha256 = hashlib.sha256(b"x").hexdigest()
+    head = f"WARC/1.0\r\nNote: one\r\n\ttwo\r\nWARC-Block-Digest: SHA-256:{sha256}"
     (record,) = read(gzip.compress(head.encode() + b"\r\ncontent-length: 1\r\n\r\nx\r\n\r\n"))
     assert (record.headers["note"], record.payload, record.error) == ("one two", b"x", None)
