@@ -2,15 +2,17 @@
 
 A difference cover modulo a period is a set of residues whose differences take every value. So any
 two positions reach the cover together after the same step, which is shorter than the period. An
-*anchor* is the run of ``window - period + 1`` words at a cover position. Two equal windows thus hold
-an equal anchor at the same place, wherever in their documents they start.
+*anchor* is the run of ``window - period + 1`` words at a cover position. Two equal windows thus
+hold an equal anchor at the same place, wherever in their documents they start.
 
 1. Hash the anchors only, 6 of every 31 positions, and find those that two documents share.
 2. Extend each shared anchor left and right to the windows that contain it. Equal extensions meet
    by their hash, so a passage with a million copies needs no pairs.
 3. Cut out the windows that a document with a smaller id has too.
 
-Texts are shuffled once, to meet their positions; the other shuffles hold hashes.
+Exact copies of an earlier text skip the first two steps: all their windows are repeats, and they
+have none that the first copy lacks. Texts are shuffled once, to meet their positions; the other
+shuffles hold hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +29,7 @@ from xxhash import xxh3_64_intdigest
 
 from rampline.llm.arrays import blocks_of_bytes
 from rampline.llm.corpus import whole_text
+from rampline.llm.staging import lookup, stash
 
 WINDOW_WORDS = 50
 # Perfect difference sets by period: no cover of these periods is smaller.
@@ -129,7 +132,8 @@ def _mark(
     for batch in batches:
         extending = "starts" in batch.schema.names
         for rows in blocks_of_bytes(batch["text"], _BLOCK_BYTES):
-            block, owners, starts, hashes = batch[rows].drop_null(), [], [], []
+            block = batch[rows].filter(batch["is_copy"][rows].is_null())
+            block, owners, starts, hashes = block.drop_columns("is_copy").drop_null(), [], [], []
             for row, text in enumerate(block["text"]):
                 words = text.as_py().split()
                 if len(words) >= min_words:
@@ -146,10 +150,12 @@ def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for rows in blocks_of_bytes(batch["text"], _BLOCK_BYTES):
             block, n_words, n_removed, texts, removed = batch[rows], [], [], [], []
-            for text, starts in zip(block["text"], block["starts"]):
+            for text, is_copy, starts in zip(block["text"], block["is_copy"], block["starts"]):
                 words = kept = text.as_py().split()
                 ranges = []
-                if starts.is_valid:
+                if is_copy.is_valid and len(words) >= window:
+                    kept, ranges = [], [[0, len(words)]]
+                elif starts.is_valid:
                     gone = _under_spans(len(words), _starts_in(starts), window)
                     kept = list(compress(words, (~gone).tolist()))
                     edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
@@ -181,6 +187,14 @@ def _per_document(marks: DataFrame, wanted: Column) -> DataFrame:
     )
 
 
+def _flag_copies(texts: DataFrame) -> DataFrame:
+    """Add ``is_copy``: true if a smaller doc_id has the very same text, else null."""
+    digests = stash(texts.select(*_DOC, F.unhex(F.sha2("text", 256)).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = lookup(digests, firsts, ["digest"], spread_by="doc_id").where("doc_id > first")
+    return texts.join(copies.groupBy(*_DOC).agg(F.lit(True).alias("is_copy")), _DOC, "left")
+
+
 def _weights(words: int, hashes: int) -> np.ndarray:
     return np.random.default_rng(words).integers(2**64, size=(words, hashes), dtype=np.uint64) | 1
 
@@ -203,7 +217,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         F.col("doc_id").cast("long").alias("doc_id"),
         F.hash("text").alias("text_hash"),
         whole_text().cast("binary").alias("text"),
-    )
+    ).transform(_flag_copies)
     settled = F.col("hash").isNull()
     equal_marks = Window.partitionBy(F.coalesce("hash", "doc_id"), "check")
     first_doc, last_doc = F.min("doc_id").over(equal_marks), F.max("doc_id").over(equal_marks)
