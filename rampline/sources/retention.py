@@ -5,7 +5,8 @@ of expired days are also removed if the same store object wrote them. Files from
 the program are never removed; ``dead_days`` names the folders that hold nothing of use any more.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -47,7 +48,14 @@ class ExpiringTable:
 
     def __init__(self, table: DayTable | RunTable, time: str):
         self.table, self.time = table, time
-        self._found_days = set(table.days())
+        self._own_days: set[date] = set()
+
+    @contextmanager
+    def writing(self) -> Iterator[DayTable | RunTable]:
+        """The table for a write. Only day folders that are created in here are ever removed."""
+        before = set(self.table.days())
+        yield self.table
+        self._own_days |= set(self.table.days()) - before
 
     def limit(self) -> datetime | None:
         """The latest limit that the table has been expired to."""
@@ -74,10 +82,9 @@ class ExpiringTable:
         spark, path = self.table.spark, self.table.path
         files, mark = hadoop_path(spark, f"{path}/_expired_before/{micros(limit - EPOCH)}")
         files.mkdirs(mark)
-        written_here = ~F.col("day").isin(self._found_days)
         days = (
             self.table.read_with_day()
-            .where(written_here)
+            .where(F.col("day").isin(self._own_days))
             .groupBy("day")
             .agg(F.bool_or(self.is_alive()).alias("some"), F.bool_and(self.is_alive()).alias("all"))
             .where("NOT all")
@@ -87,6 +94,7 @@ class ExpiringTable:
             self.table.keep_only(self.is_alive(), trimmed)
         for day in (row.day for row in days if not row.some):
             files.delete(hadoop_path(spark, f"{path}/day={day}")[1], True)
+            self._own_days.remove(day)
 
 
 class TelemetryStore:
@@ -124,7 +132,8 @@ class TelemetryStore:
             held = dict(stored.read().groupBy("day").count().collect())
             grown = [one for one, n in rows.groupBy(day).count().collect() if n > held.get(one, 0)]
             rows = rows.where(day.isin(grown))
-        stored.table.replace_days(rows)
+        with stored.writing() as table:
+            table.replace_days(rows)
 
     def _census(self, name: str, limit: datetime) -> DataFrame:
         is_kept = F.col(self.policies[name].time) >= limit
@@ -153,7 +162,8 @@ class SnapshotStore:
             taken = self.table.read().select("run_id").distinct()
             runs = materialize(runs.join(taken, "run_id", "left_anti"))
         frozen = run_points(panel_points, runs, [expires.alias("expires_ts"), RunTable.run_day()])
-        self.table.replace_runs(frozen, runs)
+        with self.expiry.writing() as table:
+            table.replace_runs(frozen, runs)
         return self
 
     def read(self) -> DataFrame:
