@@ -1,10 +1,13 @@
 """The best branches of trees of messages and their replies, found by iterated self-joins.
 
 Each self-join doubles how far a message looks up its thread, so a thread of depth d needs log d
-rounds. No tree is ever gathered in one place, and only the chosen branches are spelled out.
+rounds, and a message takes part only until it has reached its root. No tree is ever gathered in one
+place, and only the chosen branches are spelled out.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import whole_text
@@ -29,55 +32,57 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per message, under a key that is never null: node, parent, role, text and score."""
+def _keyed(messages: DataFrame) -> DataFrame:
+    """The rows as node (a key that is never null), score, parent, role and text."""
 
-    def key(name: str):
+    def key(name: str) -> Column:
         return F.struct("conv_id", F.col(name).alias("id"))
 
     score = F.col("score").cast("double")
-    finite = F.when(F.abs(score) < float("inf"), score).otherwise(0.0)
-    versions = Window.partitionBy("node").orderBy(F.desc("score"), "parent", "role", "text")
-    keyed = messages.select(
+    return messages.select(
         key("message_id").alias("node"),
+        F.when(F.abs(score) < float("inf"), score).otherwise(0.0).alias("score"),
         F.when(F.col("parent_id").isNotNull(), key("parent_id")).alias("parent"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
-        finite.alias("score"),
     )
-    return keyed.withColumn("n", F.row_number().over(versions)).where(F.col("n") == 1).drop("n")
 
 
-def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
-    """For k = 0, 1, ...: per node, its ancestor 2^k up, and the depth and total score below that.
+def _one_per_node(keyed: DataFrame) -> DataFrame:
+    best = F.max(F.struct(*keyed.drop("node").columns))
+    return keyed.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+
+
+def _jump_tables(links: DataFrame) -> list[DataFrame]:
+    """For k = 0, 1, ...: a node's ancestor 2^k ``up``, and the depth and total score below that.
 
-    The ancestor is null beyond the root. In a forest each round brings more nodes to their root
-    until all are there, so a round that brings none has only loops left.
+    A node's last row is the one in which ``up`` is null, beyond its root. In a forest each round
+    ends some nodes until none is left, so a round that ends none has only loops left.
     """
-    first = nodes.select(
-        "node", F.col("parent").alias("up"), F.lit(1).alias("depth"), F.col("score").alias("total")
-    )
-    tables, climbing = [stash(first.withColumn("depth", F.col("depth").cast("long")))], None
-    while (still := tables[-1].where(F.col("up").isNotNull()).count()) not in (0, climbing):
-        climbing = still
-        above = tables[-1].select(
+    tables = [stash(links.selectExpr("node", "parent AS up", "1L AS depth", "score AS total"))]
+    climbing, before = tables[0].where("up IS NOT NULL"), None
+    while (still := climbing.count()) not in (0, before):
+        above = climbing.union(_rooted(tables)).select(
             F.col("node").alias("up"), F.struct("up", "depth", "total").alias("above")
         )
-        doubled = lookup(tables[-1], above, ["up"], spread_by="node").select(
+        doubled = lookup(climbing, above, ["up"], spread_by="node").selectExpr(
             "node",
             "above.up",
-            *[
-                (F.col(name) + F.coalesce(F.col("above")[name], F.lit(0))).alias(name)
-                for name in ("depth", "total")
-            ],
+            "depth + coalesce(above.depth, 0) AS depth",
+            "total + coalesce(above.total, 0) AS total",
         )
         tables.append(stash(doubled))
+        climbing, before = tables[-1].where("up IS NOT NULL"), still
     return tables
 
 
+def _rooted(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables).where("up IS NULL")
+
+
 def _ranked_leaves(tables: list[DataFrame], branches: int | None) -> DataFrame:
     parents = tables[0].select(F.col("up").alias("node")).distinct()
-    leaves = tables[-1].where(F.col("up").isNull()).join(parents, "node", "left_anti")
+    leaves = _rooted(tables).join(parents, "node", "left_anti")
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")
     ranked = leaves.select(
         "node", "node.conv_id", "depth", (F.col("total") / F.col("depth")).alias("score")
@@ -97,17 +102,17 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     message_id is a value like any other. A null role or text is empty, a score that is null or not
     finite is 0, and no rows give no rows.
     """
-    nodes = _nodes(messages)
-    tables = _jump_tables(nodes)
+    keyed = _keyed(messages)
+    tables = _jump_tables(_one_per_node(keyed.drop("role", "text")))
     members = _ranked_leaves(tables, branches).withColumn("position", F.col("depth") - 1)
     # Every distance from a leaf is one sum of powers of two, so each ancestor is reached once.
-    for level, table in reversed(list(enumerate(tables))):
+    for level, table in reversed(list(enumerate(tables[:-1]))):
         step = 2**level
         here = F.struct("node", "position")
         above = F.struct(F.col("up").alias("node"), (F.col("position") - step).alias("position"))
         reached = F.when(F.col("position") >= step, F.array(here, above)).otherwise(F.array(here))
-        members = members.join(table.select("node", "up"), "node").select(
+        members = members.join(table.select("node", "up"), "node", "left").select(
             "conv_id", "branch", "score", F.inline(reached)
         )
-    contents = nodes.select("node", F.col("node.id").alias("message_id"), "role", "text")
+    contents = _one_per_node(keyed).selectExpr("node", "node.id AS message_id", "role", "text")
     return members.join(contents, "node").drop("node")
