@@ -1,9 +1,9 @@
 """SentencePiece encoding into the n best segmentations of each whole text, and decoding.
 
-A segmentation scores the sum of its pieces' scores in the model file. For a unigram model those are
-log-probabilities, and the result is SentencePiece's own. For a BPE model they are negated merge
-ranks: the best path prefers few, early pieces, and need not be the one that merging would reach.
-Either way every segmentation decodes to its text exactly.
+A segmentation scores the sum of its pieces' log-probabilities. A unigram model has those, and the
+result is then SentencePiece's own. A BPE model has only the order of its merges, from which they
+are estimated by Zipf's law. Its best path is about as short as the one that merging reaches, and
+for most words the same. Either way every segmentation decodes to its text exactly.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,12 @@ _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.in
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 
 
+def _zipf_scores(n_pieces: int) -> np.ndarray:
+    """Log-probabilities in proportion to 1 / rank, rounded so that their sums are exact."""
+    weights = 1 / np.arange(1, n_pieces + 1)
+    return np.round(np.log(weights / weights.sum()) * 2**20) / 2**20
+
+
 def load_vocabulary(model_file: str | Path) -> Vocabulary:
     """The pieces of a lossless model: one that only prefixes a space, and falls back on bytes."""
     model = SentencePieceProcessor(model_file=str(model_file))
@@ -51,7 +57,11 @@ def load_vocabulary(model_file: str | Path) -> Vocabulary:
         surfaces[one] = piece.replace(SPACE_MARK, " ").encode()
     for byte, one in enumerate(byte_ids):
         surfaces[one] = bytes([byte])
-    return Vocabulary(surfaces, model.get_score(ids), ordinary, byte_ids, model.unk_id())
+    scores = np.array(model.get_score(ids))
+    are_merge_ranks = (scores == scores.round()).all()
+    if are_merge_ranks:
+        scores[ordinary] = _zipf_scores(len(ordinary))
+    return Vocabulary(surfaces, scores, ordinary, byte_ids, model.unk_id())
 
 
 def _alternatives(

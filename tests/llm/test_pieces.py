@@ -26,12 +26,12 @@ def by_document(encoded) -> dict[int, list]:
     return paths
 
 
-def scores_of_all_segmentations(library, rest: str) -> list[float]:
+def all_segmentations(library, rest: str) -> list[list[int]]:
     return [
-        library.get_score(piece) + score
+        [piece, *others]
         for size in range(1, len(rest) + 1)
         if (piece := library.piece_to_id(rest[:size])) != library.unk_id()
-        for score in (scores_of_all_segmentations(library, rest[size:]) if rest[size:] else [0])
+        for others in (all_segmentations(library, rest[size:]) if rest[size:] else [[]])
     ]
 
 
@@ -42,12 +42,19 @@ def test_the_paths_are_the_best_of_all_segmentations(spark, library, vocabulary,
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 5))) for _ in range(40)] + ["aaaaaaaaa"]
     paths = by_document(encode_texts(documents(spark, enumerate(texts)), vocabulary, n_best))
     for doc_id, text in enumerate(texts):
-        scores = scores_of_all_segmentations(library, f" {text}".replace(" ", "▁"))
+        possible = all_segmentations(library, f" {text}".replace(" ", "▁"))
+        scores = [vocabulary.scores[ids].sum() for ids in possible]
         assert [path.score for path in paths[doc_id]] == sorted(scores, reverse=True)[:n_best]
         assert len({tuple(path.ids) for path in paths[doc_id]}) == len(paths[doc_id])
         for path in paths[doc_id]:
             assert library.decode(path.ids) == text
-            assert sum(library.get_score(path.ids)) == path.score
+            assert vocabulary.scores[path.ids].sum() == path.score
+
+
+def test_common_words_get_the_pieces_that_merging_gives_them(spark, library, vocabulary):
+    text = "Information about the government is available in every public library."
+    encoded = encode_texts(documents(spark, [(1, text)]), vocabulary)
+    assert encoded.first().ids == library.encode(text)
 
 
 def test_a_unigram_model_gives_the_n_best_of_sentencepiece_itself(spark, tmp_path):
