@@ -45,7 +45,7 @@ DIFFERENCE_COVERS = {
 
 _BLOCK_BYTES = 4 * 2**20
 _DOC = ["doc_id", "text_hash"]
-_MARKS = "hash long, check int, doc_id long, text_hash int, start int, shared boolean"
+_MARKS = "hash long, check int, doc_id long, text_hash int, starts array<int>, shared boolean"
 _RESULT = "doc_id long, n_words long, n_removed long, text string, removed array<array<long>>"
 
 
@@ -94,30 +94,38 @@ def _span_hashes(words: list[bytes], starts: np.ndarray, weights: np.ndarray) ->
     return np.concatenate(parts).view(np.int64)
 
 
-def _combine(docs: pa.RecordBatch, starts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """The marks of one block, compared with each other before they are shuffled.
+def _combine(
+    docs: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    """Compare the spans of one block with each other before they are shuffled.
 
-    Of equal marks only those of the smallest doc_id keep their hash. The others are known to be
-    repeats, so a passage that is everywhere sends just one document per block to the same task.
+    Of equal spans only those of the smallest doc_id keep their hash, together in one row. So a
+    passage that is everywhere sends one row per block to its task. The others are settled as
+    repeats, and make one row without a hash per document.
     """
-    doc_ids = docs["doc_id"].to_numpy()
-    order = np.argsort(hashes[:, 0])
-    ordered = hashes[order]
-    is_new = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
-    group = np.empty_like(order)
-    group[order] = np.cumsum(is_new) - 1
-    first = np.minimum.reduceat(doc_ids[order], np.flatnonzero(is_new))[group]
-    last = np.maximum.reduceat(doc_ids[order], np.flatnonzero(is_new))[group]
+    order = np.argsort(hashes[:, 0], kind="stable")
+    owners, starts, hashes = owners[order], starts[order], hashes[order]
+    doc_ids = docs["doc_id"].to_numpy()[owners]
+    is_new = np.append(True, (hashes[1:] != hashes[:-1]).any(axis=1))
+    group = np.cumsum(is_new) - 1
+    first = np.minimum.reduceat(doc_ids, np.flatnonzero(is_new))[group]
+    last = np.maximum.reduceat(doc_ids, np.flatnonzero(is_new))[group]
     settled = doc_ids > first
-    check = hashes[:, 1] >> 32 if hashes.shape[1] > 1 else np.zeros(len(hashes))
+
+    row = np.where(settled, -1, group) * len(docs) + owners
+    order = np.argsort(row, kind="stable")
+    offsets = np.flatnonzero(np.append(True, np.diff(row[order])))
+    heads = order[offsets]
+    check = hashes[heads, 1] >> 32 if hashes.shape[1] > 1 else np.zeros(len(heads))
     return pa.record_batch(
         {
-            "hash": pa.array(hashes[:, 0], mask=settled),
-            "check": pa.array(check.astype(np.int32), mask=settled),
-            "doc_id": docs["doc_id"],
-            "text_hash": docs["text_hash"],
-            "start": starts.astype(np.int32),
-            "shared": first < last,
+            "hash": pa.array(hashes[heads, 0], mask=settled[heads]),
+            "check": pa.array(check.astype(np.int32), mask=settled[heads]),
+            **{name: docs[name].take(owners[heads]) for name in _DOC},
+            "starts": pa.ListArray.from_arrays(
+                np.append(offsets, len(order)), starts[order].astype(np.int32)
+            ),
+            "shared": (first < last)[heads],
         }
     )
 
@@ -142,8 +150,7 @@ def _mark(
                     hashes.append(_span_hashes(words, starts[-1], weights))
                     owners.append(np.full(len(starts[-1]), row))
             if owners:
-                docs = block.select(_DOC).take(np.concatenate(owners))
-                yield _combine(docs, np.concatenate(starts), np.concatenate(hashes))
+                yield _combine(block, *map(np.concatenate, (owners, starts, hashes)))
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +187,7 @@ def _per_document(marks: DataFrame, wanted: Column) -> DataFrame:
     return (
         marks.withColumn("wanted", wanted)
         .where("wanted")
+        .select(*_DOC, F.explode_outer("starts").alias("start"))
         .groupBy(*_DOC, F.expr("start - start % 64").alias("first"))
         .agg(F.expr("bit_or(shiftleft(1L, start % 64))").alias("bits"))
         .groupBy(*_DOC)
