@@ -3,8 +3,8 @@
 Documents and items become templates, and windows of the templates are joined on their hashes.
 Windows that match at the same offset form an *alignment*. It counts if its slots are consistent:
 a value that the item repeats is replaced by the same value each time, and different names or units
-stay different. So "Ann gives Bob 3 pens, then Ann ..." matches "Eva gives Joe 8 pens, then Eva ...",
-but not "..., then Joe ...", which asks something else. Verbatim windows count in any case.
+stay different. So "Ann gives Bob 3 pens, then Ann" matches "Eva gives Joe 8 pens, then Eva", but
+not "..., then Joe", which asks something else. Verbatim windows count in any case.
 
 A change of case hides or invents names, so every text is also read in lower case, without
 placeholders. The benchmark is broadcast in blocks of a checked size: the windows of the corpus are
@@ -45,12 +45,13 @@ class MatchRules:
 
 def _windows(texts: DataFrame, key: str, widths: Callable[[Column], Column]) -> DataFrame:
     """Every window of both readings of the texts, for the ``widths`` of their token count."""
-    readings = texts.select(key, F.posexplode(F.array("text", F.lower("text"))).alias("reading", "text"))
+    written = texts.select(key, tokens_of(F.col("text")).alias("tokens"))
     tokens, n_tokens, width = F.col("tokens"), F.size("tokens"), F.col("width")
+    readings = F.array(tokens, F.split(F.lower(F.concat_ws(" ", tokens)), " "))
     template = F.when(F.col("reading") == 0, template_of(tokens)).otherwise(tokens)
     starts = F.when(n_tokens >= width, F.sequence(F.lit(1), n_tokens - width + 1))
     return (
-        readings.withColumn("tokens", tokens_of(F.col("text")))
+        written.select(key, F.posexplode(readings).alias("reading", "tokens"))
         .withColumn("template", template)
         .withColumn("width", F.explode(widths(n_tokens)))
         .withColumn("start", F.explode(starts))
@@ -197,6 +198,6 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all their columns."""
+    """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all columns."""
     contaminated = stash(_found_items(docs, benchmark, rules).select("doc").distinct())
     return join_findings(docs, contaminated, "left_anti").select("row.*")

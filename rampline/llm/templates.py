@@ -52,7 +52,8 @@ _TOKEN = "|".join(
 
 def tokens_of(text: Column) -> Column:
     """The words, names, numbers and unit signs of a text, as written."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    # Taking the space along spares the pattern a failed attempt before every word.
+    return F.regexp_extract_all(text, F.lit(f" ?+({_TOKEN})"), 1)
 
 
 def _canonical(token: Column) -> Column:
