@@ -139,7 +139,10 @@ def _merged(arrays: Column) -> Column:
 
 
 def _found_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """Per document and item that it has: matched_tokens, and whether slots were refilled."""
+    """Per document and item in it: the tokens ``matched`` and whether slots were ``refilled``.
+
+    The reading that matches more counts, and in a tie the one without placeholders.
+    """
     covered = F.sequence("item_start", F.col("item_start") + F.size("template") - 1)
     # An alignment has no more distinct windows than its item, however many rows repeat it.
     alignments = (
@@ -160,6 +163,9 @@ def _found_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> Da
         alignments.groupBy("doc", "item", "reading", "item_size")
         .agg(F.size(_merged(accepted)).alias("matched"), F.bool_or(refilled).alias("refilled"))
         .where(F.col("matched") >= enough)
+        .groupBy("doc", "item")
+        .agg(F.max(F.struct("matched", "reading", "refilled")).alias("best"))
+        .select("doc", "item", "best.*")
     )
 
 

@@ -49,6 +49,7 @@ CASES = {
     13: ("Continue 1, 4, 9, 16, 25, 36, 49, 64, 81, 100, 121, 145, 169", [], False),
     14: (f"Yes. why do owls hunt nightly {PASSAGE}", [2, 4], False),
     15: ("Yes.", [], False),
+    16: (f"Homework {question()}", [1], False),
 }
 
 
