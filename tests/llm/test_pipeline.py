@@ -104,9 +104,9 @@ def test_sample_fingerprints_in_hex(spark, sample_dir, sample):
     assert bag(queries.simhash_groups(spark, sample_dir), "doc_id", "fingerprint") == expected
 
 
-def test_sample_addresses_are_gone_and_other_documents_unchanged(spark, sample_dir, sample):
-    with pytest.warns(UserWarning, match="public key"):
-        found = {row.doc_id: row for row in queries.pii_surrogates(spark, sample_dir).collect()}
+def test_sample_addresses_are_gone_and_the_rest_unchanged(spark, sample_dir, sample, recwarn):
+    found = {row.doc_id: row for row in queries.pii_surrogates(spark, sample_dir).collect()}
+    assert any("public key" in str(warning.message) for warning in recwarn)
     assert any("example.com" in text for _, text, _ in sample)
     for doc_id, text, _ in sample:
         assert "example.com" not in found[doc_id].text
