@@ -53,7 +53,11 @@ class Series:
 
     @classmethod
     def of(cls, samples: DataFrame, max_packed: int = MAX_PACKED_SAMPLES) -> "Series":
-        """Pack raw samples right away, and size up their hours from the packed pieces."""
+        """Pack raw samples right away, and size up their hours from the packed pieces.
+
+        A task that is run again must get its rows in the same order, as it does from files and
+        checkpoints. So materialize samples that come out of a shuffle first.
+        """
         rows = samples.where(is_finite("value")).select(
             *filled(*SERVICE),
             "metric",

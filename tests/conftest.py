@@ -1,15 +1,20 @@
+import inspect
 import os
 import shutil
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
 
+from rampline.scratch import shared_root
 from rampline.session import build_session
 from rampline.sources.schemas import BY_TABLE
 from tests.support.awkward import awkward_tables
 from tests.support.tables import add_file
 
+# A test that uses one of these sees or changes the whole process, and so has to run alone.
+PROCESS_WIDE_FIXTURES = {"caplog", "capsys", "monkeypatch", "recwarn"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,6 +30,7 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    shared_root(session)
     yield session
     session.stop()
 
@@ -55,25 +61,33 @@ def data_dir(spark, sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def _started():
-    pool, futures = ThreadPoolExecutor(5), {}
-    yield pool, futures
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def side_by_side(request, _started):
-    """Call ``scenario(**parameters)`` for this case, having started all cases of the test at once.
+@pytest.fixture(scope="module", autouse=True)
+def started_tests(request, tmp_path_factory):
+    """Start a module's tests side by side in threads; each then only waits for its own outcome.
 
     On small tables a job mostly waits for one short stage after another, so this saves minutes.
+    The tests' fixtures, other than ``tmp_path``, must last for the module or the session.
     """
-    pool, futures = _started
 
-    def call(scenario):
-        for case in request.session.items:
-            if case.function is request.function and case not in futures:
-                futures[case] = pool.submit(scenario, **case.callspec.params)
-        return futures[request.node].result()
+    def argument(test: pytest.Function, name: str):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return tmp_path_factory.mktemp("t") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool, started = ThreadPoolExecutor(6), {}
+    for test in request.session.items:
+        if test.module is request.module and PROCESS_WIDE_FIXTURES.isdisjoint(test.fixturenames):
+            names = inspect.signature(test.function).parameters
+            started[test] = pool.submit(test.function, **{n: argument(test, n) for n in names})
+    yield started
+    pool.shutdown(cancel_futures=True)
+
 
-    return call
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    started = pyfuncitem.funcargs["started_tests"]
+    if pyfuncitem not in started:
+        wait(started.values())
+        return None
+    started[pyfuncitem].result()
+    return True

@@ -1,7 +1,6 @@
 """Jobs that keep tables, run again after their input has grown, been corrected or expired."""
 
 from datetime import timedelta
-from functools import partial
 from itertools import count
 
 import pytest
@@ -72,11 +71,6 @@ class Reruns:
         return set(self.out.rglob("*.parquet"))
 
 
-@pytest.fixture
-def rerun(spark, tmp_path) -> Reruns:
-    return Reruns(spark, tmp_path)
-
-
 def telemetry(**levels: int) -> dict[str, list[dict]]:
     """Requests, pool use, pauses and panel points of the named runs, in step with their levels."""
     tables = {"load_requests": [], "metric_samples": [], "panel_points": []}
@@ -102,8 +96,9 @@ WORSE = {
 }
 
 
-def judge_as_the_input_changes(spark, folder, job):
-    rerun = Reruns(spark, folder / job.__name__)
+@pytest.mark.parametrize("job", WORSE, ids=lambda job: job.__name__)
+def test_a_baseline_outlives_its_input_and_corrections_count(spark, tmp_path, job):
+    rerun = Reruns(spark, tmp_path / job.__name__)
 
     def worse(tables: dict, **options) -> list[tuple]:
         return rows(rerun(job, tables, **options).where(WORSE[job]), "run_id")
@@ -114,13 +109,10 @@ def judge_as_the_input_changes(spark, folder, job):
     assert worse(telemetry(new=1)) == [], "the run's telemetry was corrected"
 
 
-@pytest.mark.parametrize("job", WORSE, ids=lambda job: job.__name__)
-def test_a_baseline_outlives_its_input_and_corrections_count(spark, tmp_path, side_by_side, job):
-    side_by_side(partial(judge_as_the_input_changes, spark, tmp_path))
-
-
 @pytest.mark.parametrize("run_ids", [None, ["base"]])
-def test_a_gate_does_not_pass_on_requests_that_have_become_unusable(rerun, run_ids):
+def test_a_gate_does_not_pass_on_requests_that_have_become_unusable(spark, tmp_path, run_ids):
+    rerun = Reruns(spark, tmp_path)
+
     def verdict(duration_ms: int | None) -> list[tuple]:
         tables = {"load_requests": [request(1, duration_ms)]}
         verdicts = rerun(gates.load_test_gate, tables, run_ids=run_ids)
@@ -142,18 +134,24 @@ def statement(second: int, seconds: float) -> dict:
         (requests.response_time_rollup, "load_requests", request, 5, None),
     ],
 )
-def test_only_a_day_that_yields_no_rows_any_more_loses_them(rerun, job, table, record, good, void):
+def test_only_a_day_that_yields_no_rows_any_more_loses_them(
+    spark, tmp_path, job, table, record, good, void
+):
+    rerun = Reruns(spark, tmp_path)
     assert rerun(job, {table: [record(0, good), record(DAY, good)]}).count() == 2
     assert rerun(job, {table: [record(DAY, void)]}).count() == 1
 
 
-def test_a_run_keeps_its_dashboards_when_its_samples_expire(rerun):
+def test_a_run_keeps_its_dashboards_when_its_samples_expire(spark, tmp_path):
+    rerun = Reruns(spark, tmp_path)
     rerun(checks.bind_dashboards, telemetry(base=1))
     instances = rerun(checks.bind_dashboards, telemetry(new=1))
     assert rows(instances, "run_id", "instance") == [("base", "web"), ("new", "web")]
 
 
-def test_an_episode_across_midnight_is_announced_once_when_its_first_day_expires(rerun):
+def test_an_episode_across_midnight_is_announced_once_when_its_first_day_expires(spark, tmp_path):
+    rerun = Reruns(spark, tmp_path)
+
     def notices(start: int, end: int) -> list[tuple]:
         gauges = [f"hikaricp_connections_{name}" for name in ("active", "max")]
         full = [sample(s, 10, name, pool="p") for s in range(start, end, 15) for name in gauges]
@@ -165,7 +163,9 @@ def test_an_episode_across_midnight_is_announced_once_when_its_first_day_expires
     assert rows(episodes, "start_ts", "end_ts") == [(at(-120), at(885))]
 
 
-def test_a_second_pass_of_retention_copies_and_removes_nothing(rerun):
+def test_a_second_pass_of_retention_copies_and_removes_nothing(spark, tmp_path):
+    rerun = Reruns(spark, tmp_path)
+
     def report(seconds: list[int], now: int) -> list[tuple]:
         lifetime = POLICIES["metric_samples"].lifetime
         tables = {"metric_samples": [sample(second, 1) for second in seconds]}
@@ -181,7 +181,8 @@ def test_a_second_pass_of_retention_copies_and_removes_nothing(rerun):
     assert report(seconds, 2 * DAY) == [(2, 0)]
 
 
-def test_an_expired_snapshot_is_neither_served_nor_taken_again(rerun):
+def test_an_expired_snapshot_is_neither_served_nor_taken_again(spark, tmp_path):
+    rerun = Reruns(spark, tmp_path)
     tables, now = telemetry(base=1, new=1), at(DAY + 60) + timedelta(days=90)
     rerun(snapshots.snapshot_runs, tables)
     written, columns = rerun.files(), ("run_id", "status", "kept_points", "removed_points")
@@ -195,7 +196,8 @@ def test_an_expired_snapshot_is_neither_served_nor_taken_again(rerun):
     assert SnapshotStore(rerun.spark, str(rerun.out)).expiry.dead_days() == [at(0).date()]
 
 
-def test_runs_are_judged_from_snapshots_until_those_expire_too(rerun):
+def test_runs_are_judged_from_snapshots_until_those_expire_too(spark, tmp_path):
+    rerun = Reruns(spark, tmp_path)
     rerun(snapshots.snapshot_runs, telemetry(base=1, new=5))
     moments = [at(16 * DAY), at(30 * DAY), at(90 * DAY + HOUR)]
     judged = rerun(snapshots.judge_from_snapshots, telemetry(new=5), moments=moments)

@@ -11,10 +11,10 @@ from rampline.session import DEFAULT_SETTINGS, STREAM_SETTINGS, apply_defaults,
 from tests.support.tables import HOUR, at, request, rows, run, write_tables
 
 
-@pytest.fixture
-def source(spark, tmp_path) -> str:
+@pytest.fixture(scope="module")
+def source(spark, tmp_path_factory) -> str:
     return write_tables(
-        tmp_path / "in",
+        tmp_path_factory.mktemp("in"),
         test_runs=[
             run("good", 0, 60, tags=["gatling"]),
             run("bad", HOUR, 2 * HOUR, tags=["gatling"]),

@@ -1,7 +1,6 @@
 """Filters and column choices have to reach the scan, and joins must work without broadcasts."""
 
 import re
-from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,10 +71,6 @@ def test_metric_system_and_period_are_pushed_down(cluster_like, by_day):
     assert samples.count() == 1
 
 
-def judge_the_first_day(spark, by_day, job):
-    assert set(rows(job(spark, by_day, run_ids=["first"]), "run_id")) == {("first",)}
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -85,8 +80,8 @@ def judge_the_first_day(spark, by_day, job):
         regressions.detect_regressions,
     ],
 )
-def test_judging_one_run_opens_only_its_days(spark, by_day, side_by_side, job):
-    side_by_side(partial(judge_the_first_day, spark, by_day))
+def test_judging_one_run_opens_only_its_days(spark, by_day, job):
+    assert set(rows(job(spark, by_day, run_ids=["first"]), "run_id")) == {("first",)}
 
 
 @pytest.mark.parametrize(("max_listed", "expected"), [(100, ["shop"]), (0, ["other", "shop"])])

@@ -1,6 +1,5 @@
 """Jobs that keep tables: what they write, and that running them again does no harm."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -48,8 +47,11 @@ def assert_unchanged(spark, folder: Path, before: dict) -> None:
         assert_same_rows(after[name], table)
 
 
-def judge_all_then_one(spark, data_dir, folder: Path, job):
-    out = folder / job.__name__
+@pytest.mark.parametrize("job", RUN_JOBS, ids=lambda job: job.__name__)
+def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(
+    spark, data_dir, tmp_path, job
+):
+    out = tmp_path / job.__name__
     together = rows(job(spark, data_dir, str(out)))
     before = stored_tables(spark, out)
     assert " ".join(before) == RUN_JOBS[job]
@@ -61,28 +63,17 @@ def judge_all_then_one(spark, data_dir, folder: Path, job):
     assert_unchanged(spark, out, before)
 
 
-@pytest.mark.parametrize("job", RUN_JOBS, ids=lambda job: job.__name__)
-def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(
-    spark, data_dir, tmp_path, side_by_side, job
-):
-    side_by_side(partial(judge_all_then_one, spark, data_dir, tmp_path))
-
-
-def run_twice(spark, data_dir, folder: Path, job):
-    out = folder / job.__name__
-    job(spark, data_dir, str(out))
-    before = stored_tables(spark, out)
-    job(spark, data_dir, str(out))
-    assert_unchanged(spark, out, before)
-
-
 @pytest.mark.parametrize(
     "job",
     [alerts.alert_notifications, checks.bind_dashboards, requests.upsert_throughput_rollup],
     ids=lambda job: job.__name__,
 )
-def test_running_twice_changes_nothing(spark, data_dir, tmp_path, side_by_side, job):
-    side_by_side(partial(run_twice, spark, data_dir, tmp_path))
+def test_running_twice_changes_nothing(spark, data_dir, tmp_path, job):
+    out = tmp_path / job.__name__
+    job(spark, data_dir, str(out))
+    before = stored_tables(spark, out)
+    job(spark, data_dir, str(out))
+    assert_unchanged(spark, out, before)
 
 
 def test_provisioning_twice_changes_nothing(spark, data_dir, tmp_path):

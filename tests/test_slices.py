@@ -1,7 +1,5 @@
 """A job on a slice of the input gives the matching part of its result on the whole input."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ CASES = {
 }
 
 
-def compare_with_whole(spark, sample_dir, case):
+@pytest.mark.parametrize("case", CASES)
+def test_a_sliced_result_is_the_filtered_whole_one(spark, sample_dir, case):
     job, choice, column = CASES[case]
     whole = job(spark, sample_dir)
     values = sorted(row[column] for row in dicts(whole.select(column)))
@@ -35,11 +34,6 @@ def compare_with_whole(spark, sample_dir, case):
     assert_same_rows(job(spark, part).toArrow(), whole.where(shown).toArrow())
 
 
-@pytest.mark.parametrize("case", CASES)
-def test_a_sliced_result_is_the_filtered_whole_one(spark, sample_dir, side_by_side, case):
-    side_by_side(partial(compare_with_whole, spark, sample_dir))
-
-
 def test_a_slice_by_a_called_service_keeps_its_traces_whole(spark, sample_dir):
     spans = spark.read.parquet(f"{sample_dir}/trace_spans.parquet")
     service = traces.service_graph(spark, sample_dir).orderBy(F.desc("calls")).first().callee
