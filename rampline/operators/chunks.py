@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from rampline.functions.labels import filled, label_entries, label_set
 from rampline.functions.numbers import is_finite
 from rampline.functions.times import HOUR, TICK, micros
-from rampline.keys import METRIC_SERIES, SERVICE
+from rampline.keys import METRIC_SERIES, SCOPE, SERVICE
 from rampline.operators.frames import computed_once, named, stack
+from rampline.operators.intervals import join_overlapping
 from rampline.operators.skew import split_oversized
 from rampline.scratch import materialize
 
@@ -35,6 +36,10 @@ _HOUR_START = f"at - pmod(at, {micros(HOUR)}L)"
 _WINDOWS_PER_BLOCK = 12
 
 
+def _block_size(window: timedelta) -> int:
+    return micros(HOUR) * -(-_WINDOWS_PER_BLOCK * window // HOUR)
+
+
 @dataclass(frozen=True)
 class Series:
     """Metric series with finite values, ready for the range functions. Times are microseconds.
@@ -98,9 +103,22 @@ class Series:
         """The same series, with ``columns`` in results."""
         return replace(self, derived=columns)
 
-    def shared(self, window: timedelta) -> "Series":
-        """The same series, merged and sorted once for all ranges on ticks up to ``window`` long."""
+    def shared(self, window: timedelta, periods: DataFrame | None = None) -> "Series":
+        """The same series, merged and sorted once for all ranges on ticks up to ``window`` long.
+
+        With ``periods`` (scope, start_ts, end_ts), only the ticks in the periods of a series' scope
+        are sure to be evaluated. Series without a system keep all their ticks.
+        """
         chunks = self.deriving(labels=label_entries("labels")).chunks(window, TICK)
+        if periods is not None:
+            wanted = self._wanted_times(_block_size(window), periods)
+            chunks = (
+                chunks.join(wanted, [*SCOPE, "block_start"], "left")
+                .where("wanted_from IS NOT NULL OR system_under_test = ''")
+                .withColumn("block_start", F.greatest("block_start", "wanted_from"))
+                .withColumn("block_end", F.least("block_end", "wanted_until"))
+                .select(chunks.columns)
+            )
         ready = materialize(chunks.withColumn("labels", F.map_from_entries("labels")))
         return replace(self, ready=ready, ready_window=window)
 
@@ -127,7 +145,7 @@ class Series:
         """
         if self.ready is not None and window <= self.ready_window and not cell % TICK:
             return self._named(self.ready, "block_start", "samples", "block_end")
-        size = micros(HOUR) * -(-_WINDOWS_PER_BLOCK * window // HOUR)
+        size = _block_size(window)
         own_block = f"hour - pmod(hour, {size}L)"
         reach = f"{own_block} + {size - micros(window)}L"
         late_samples = f"filter(samples, s -> s.at > {reach})"
@@ -140,6 +158,28 @@ class Series:
         merged = self._merged(in_blocks.where("samples IS NOT NULL"), "block_start")
         return merged.selectExpr("*", f"block_start + {size}L AS block_end")
 
+    def _wanted_times(self, size: int, periods: DataFrame) -> DataFrame:
+        """Per scope and block with ticks: the first start and last end of the periods in it."""
+        times = self.pieces.selectExpr(*SCOPE, "hour AS at")
+        if self.dense is not None:
+            times = times.union(self.dense.select(*SCOPE, "at"))
+        own = f"at - pmod(at, {size}L)"
+        blocks = (
+            times.selectExpr(*SCOPE, f"explode(array({own}, {own} + {size}L)) AS block_start")
+            .distinct()
+            .withColumn("from_ts", F.timestamp_micros("block_start"))
+            .withColumn("to_ts", F.timestamp_micros(F.col("block_start") + size))
+        )
+        bounds = periods.select(*SCOPE, "start_ts", "end_ts")
+        return (
+            join_overlapping(blocks, bounds, SCOPE, ("from_ts", "to_ts"))
+            .groupBy(*SCOPE, "block_start")
+            .agg(
+                F.unix_micros(F.min("start_ts")).alias("wanted_from"),
+                F.unix_micros(F.max("end_ts")).alias("wanted_until"),
+            )
+        )
+
     def _named(self, rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(*METRIC_SERIES, *named(**self.derived), *others)
 

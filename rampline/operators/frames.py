@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +47,11 @@ def computed_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses the whole plan at every union, so halves are much cheaper than a long chain.
+    left, right = stack(*frames[: len(frames) // 2]), stack(*frames[len(frames) // 2 :])
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def join_by_field(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from rampline.operators.chunks import Series
 from rampline.operators.ranges import align_to_grid, counter_rates, gauge_deltas, instant_rates
 from rampline.operators.samples import label_in, label_matches, select_series
 from tests.support.sql import assert_same_rows
-from tests.support.tables import HOUR, at, dicts, frame, rows, sample
+from tests.support.tables import HOUR, at, dicts, frame, rows, run, sample
 
 RESET_AT_35 = [(5, 10), (20, 20), (35, 5), (50, 15)]
 
@@ -99,6 +99,13 @@ def test_shared_chunks_give_the_same_ranges_also_across_an_hour(spark, evaluate)
     assert_same_rows(shared.toArrow(), alone.toArrow())
 
 
+def test_shared_chunks_are_evaluated_only_around_the_given_periods(spark):
+    series = series_of(spark, [(second, 1) for second in range(0, 6 * HOUR, 60)])
+    periods = frame(spark, "test_runs", [run("across", 2 * HOUR - 20, 2 * HOUR + 20)])
+    ticks = rows(align_to_grid(series.shared(10 * MINUTE, periods)), "tick_ts")
+    assert ticks == [(at(2 * HOUR + second),) for second in (-15, 0, 15)]
+
+
 @pytest.mark.parametrize(
     ("matcher", "expected"),
     [
