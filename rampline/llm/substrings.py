@@ -45,7 +45,10 @@ DIFFERENCE_COVERS = {
 
 _BLOCK_BYTES = 4 * 2**20
 _DOC = ["doc_id", "text_hash"]
-_MARKS = "hash long, check int, doc_id long, text_hash int, starts array<int>, shared boolean"
+_MARKS = (
+    "hash long, start int, check int, doc_id long, text_hash int, more_starts array<int>, "
+    "shared boolean"
+)
 _RESULT = "doc_id long, n_words long, n_removed long, text string, removed array<array<long>>"
 
 
@@ -101,7 +104,7 @@ def _combine(
 
     Of equal spans only those of the smallest doc_id keep their hash, together in one row. So a
     passage that is everywhere sends one row per block to its task. The others are settled as
-    repeats, and make one row without a hash per document.
+    repeats, and make one row per document that has no ``check`` and its doc_id for a hash.
     """
     order = np.argsort(hashes[:, 0], kind="stable")
     owners, starts, hashes = owners[order], starts[order], hashes[order]
@@ -117,14 +120,20 @@ def _combine(
     offsets = np.flatnonzero(np.append(True, np.diff(row[order])))
     heads = order[offsets]
     check = hashes[heads, 1] >> 32 if hashes.shape[1] > 1 else np.zeros(len(heads))
+    # Most rows have one start, and a null takes less room in the shuffle than an empty list.
+    more_offsets = np.append(offsets, len(order)) - np.arange(len(heads) + 1)
+    more_starts = pa.ListArray.from_arrays(
+        more_offsets,
+        starts[np.delete(order, offsets)].astype(np.int32),
+        mask=pa.array(np.diff(more_offsets) == 0),
+    )
     return pa.record_batch(
         {
-            "hash": pa.array(hashes[heads, 0], mask=settled[heads]),
+            "hash": np.where(settled, doc_ids, hashes[:, 0])[heads],
+            "start": starts[heads].astype(np.int32),
             "check": pa.array(check.astype(np.int32), mask=settled[heads]),
             **{name: docs[name].take(owners[heads]) for name in _DOC},
-            "starts": pa.ListArray.from_arrays(
-                np.append(offsets, len(order)), starts[order].astype(np.int32)
-            ),
+            "more_starts": more_starts,
             "shared": (first < last)[heads],
         }
     )
@@ -184,10 +193,11 @@ def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _per_document(marks: DataFrame, wanted: Column) -> DataFrame:
     """Per document: the ``starts`` of its wanted marks, as bitmaps of 64 positions."""
+    starts = F.array_append(F.coalesce("more_starts", F.array()), F.col("start"))
     return (
         marks.withColumn("wanted", wanted)
         .where("wanted")
-        .select(*_DOC, F.explode_outer("starts").alias("start"))
+        .select(*_DOC, F.explode(starts).alias("start"))
         .groupBy(*_DOC, F.expr("start - start % 64").alias("first"))
         .agg(F.expr("bit_or(shiftleft(1L, start % 64))").alias("bits"))
         .groupBy(*_DOC)
@@ -226,8 +236,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         F.hash("text").alias("text_hash"),
         whole_text().cast("binary").alias("text"),
     ).transform(_flag_copies)
-    settled = F.col("hash").isNull()
-    equal_marks = Window.partitionBy(F.coalesce("hash", "doc_id"), "check")
+    settled, equal_marks = F.col("check").isNull(), Window.partitionBy("hash", "check")
     first_doc, last_doc = F.min("doc_id").over(equal_marks), F.max("doc_id").over(equal_marks)
 
     hash_anchors = partial(_mark, cover.anchor_starts, _weights(cover.anchor_words, 1), window)
