@@ -32,13 +32,15 @@ def _any_of(strings) -> str:
     return f"(?:{'|'.join(map(re.escape, strings))})"
 
 
-# The first character of a control string, whether that has been escaped or not.
-_CONTROL_START = "|".join(
-    rf"{re.escape(string[0])}(?=\\*+{re.escape(string[1:])})" for string in CONTROL_STRINGS
+# The first character of a control string, whether that has been escaped or not. Testing for a
+# bracket first spares all other characters the alternatives.
+_BRACKET = r"(?=[<\[])"
+_CONTROL_START = _BRACKET + "(?:{})".format(
+    "|".join(rf"{re.escape(one[0])}(?=\\*+{re.escape(one[1:])})" for one in CONTROL_STRINGS)
 )
 _TURN = (
     rf"(?s)({_any_of(_OPENINGS)}|{re.escape(OTHER_ROLE)}.*?{re.escape(OTHER_TEXT)})"
-    rf"(.*?){_any_of(_CLOSINGS)}"
+    rf"(.*?){_BRACKET}{_any_of(_CLOSINGS)}"
 )
 
 
