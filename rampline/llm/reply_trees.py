@@ -81,8 +81,9 @@ def _rooted(tables: list[DataFrame]) -> DataFrame:
 
 
 def _ranked_leaves(tables: list[DataFrame], branches: int | None) -> DataFrame:
-    parents = tables[0].select(F.col("up").alias("node")).distinct()
-    leaves = _rooted(tables).join(parents, "node", "left_anti")
+    # An anti-join would be pushed into the union, and read all parents once per table.
+    parents = tables[0].selectExpr("up AS node", "true AS has_reply").distinct()
+    leaves = _rooted(tables).join(parents, "node", "left").where("has_reply IS NULL")
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")
     ranked = leaves.select(
         "node", "node.conv_id", "depth", (F.col("total") / F.col("depth")).alias("score")
