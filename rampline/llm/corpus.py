@@ -37,8 +37,9 @@ def whole_text(name: str = "text") -> Column:
 
 def doc_key() -> Column:
     """The column ``doc``, which identifies a document and is never null."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("doc")
+    # In the type that it has once stored, so that a join needs no cast and keeps its partitioning.
+    stored_type = "struct<doc_id: bigint, text_hash: bigint>"
+    return F.struct("doc_id", F.xxhash64("text")).cast(stored_type).alias("doc")
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
