@@ -7,12 +7,13 @@ has some already. No text can thus end or forge a turn, and all other text stays
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import let
-from rampline.llm.reply_trees import best_branches
+from rampline.llm.reply_trees import branches_by_size
 
 BEGIN = "<s>"
 MARKS = {
@@ -59,13 +60,7 @@ def _translate(value: Column, table: dict[str, str], otherwise: Column) -> Colum
     return F.coalesce(F.try_element_at(known, value), otherwise)
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """One row per chosen branch: conv_id, branch, score, n_turns, formatted and loss_spans.
-
-    ``best_branches`` chooses the branches, and says what becomes of nulls, ties, repeated rows and
-    broken trees. loss_spans has the start and end (code points, end exclusive) of each assistant
-    text in ``formatted``, without the marks around it. An empty text is a turn like any other.
-    """
+def _format_branches(messages: DataFrame) -> DataFrame:
     role = F.col("role")
     named = F.concat(F.lit(OTHER_ROLE), escape(role), F.lit(OTHER_TEXT))
     opening = _translate(role, {name: marks[0] for name, marks in MARKS.items()}, named)
@@ -74,8 +69,7 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
     end = len(BEGIN) + F.sum(F.length("turn")).over(so_far) - F.length(closing)
     span = F.struct((end - F.length("text")).alias("start"), end.alias("end"))
     turns = (
-        best_branches(messages, branches)
-        .withColumn("text", escape(F.col("text")))
+        messages.withColumn("text", escape(F.col("text")))
         .withColumn("turn", F.concat(opening, "text", closing))
         .withColumn("span", F.when(role == TRAINED_ROLE, span))
     )
@@ -87,6 +81,22 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
     )
 
 
+def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """One row per chosen branch: conv_id, branch, score, n_turns, formatted and loss_spans.
+
+    ``best_branches`` chooses the branches, and says what becomes of nulls, ties, repeated rows and
+    broken trees. loss_spans has the start and end (code points, end exclusive) of each assistant
+    text in ``formatted``, without the marks around it. An empty text is a turn like any other.
+    """
+    return reduce(DataFrame.union, map(_format_branches, branches_by_size(messages, branches)))
+
+
+def format_turns(turns: DataFrame) -> DataFrame:
+    """``format_conversations`` of rows (conv_id, turn, role, text), linked by ``chain_turns``."""
+    parts = branches_by_size(turns, branches=1, linear=True)
+    return reduce(DataFrame.union, map(_format_branches, parts))
+
+
 def parse_turns(formatted: Column) -> Column:
     """The (role, text) structs that a conversation was formatted from."""
 

@@ -1,17 +1,25 @@
 """The best branches of trees of messages and their replies, found by iterated self-joins.
 
 Each self-join doubles how far a message looks up its thread, so a thread of depth d needs log d
-rounds, and a message takes part only until it has reached its root. No tree is ever gathered in one
-place, and only the chosen branches are spelled out.
+rounds, and a message takes part only until it has reached its root. The search moves ids and scores
+alone. The texts of a small conversation then travel once, together. Those of a large one stay
+spread over the cluster, and only its chosen branches are gathered.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import whole_text
 from rampline.llm.staging import lookup, stash
+from rampline.operators.skew import split_oversized
+
+MAX_SMALL_MESSAGES = 1024
+MAX_SMALL_BYTES = 8 * 2**20
+
+_Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -20,9 +28,9 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     Every row stays, repeats included. Rows go by turn, null last, and then by role and text.
     """
     order = Window.partitionBy("conv_id").orderBy(
-        F.col("turn").asc_nulls_last(), whole_text("role"), whole_text()
+        F.col("turn").asc_nulls_last(), whole_text("role"), "text"
     )
-    return turns.select(
+    return turns.withColumn("text", whole_text()).select(
         "conv_id",
         F.row_number().over(order).alias("message_id"),
         F.nullif(F.row_number().over(order) - 1, F.lit(0)).alias("parent_id"),
@@ -33,13 +41,14 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
 
 def _keyed(messages: DataFrame) -> DataFrame:
-    """The rows as node (a key that is never null), score, parent, role and text."""
+    """The rows as conv_id, node (a key that is never null), score, parent, role and text."""
 
     def key(name: str) -> Column:
         return F.struct("conv_id", F.col(name).alias("id"))
 
     score = F.col("score").cast("double")
     return messages.select(
+        "conv_id",
         key("message_id").alias("node"),
         F.when(F.abs(score) < float("inf"), score).otherwise(0.0).alias("score"),
         F.when(F.col("parent_id").isNotNull(), key("parent_id")).alias("parent"),
@@ -48,28 +57,45 @@ def _keyed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_node(keyed: DataFrame) -> DataFrame:
-    best = F.max(F.struct(*keyed.drop("node").columns))
-    return keyed.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+def _first_steps(keyed: DataFrame) -> DataFrame:
+    """One row per node: is_leaf, its parent ``up``, and its own depth and total score.
+
+    A parent that is missing gets a row of depth 0, so every step up finds a row.
+    """
+    own = keyed.select("node", F.struct("score", "parent").alias("link"))
+    answered = keyed.where("parent IS NOT NULL").select(F.col("parent").alias("node"))
+    return (
+        own.unionByName(answered, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("link").alias("link"), F.every(F.col("link").isNotNull()).alias("is_leaf"))
+        .selectExpr(
+            "node",
+            "is_leaf",
+            "link.parent AS up",
+            "IF(link IS NULL, 0L, 1L) AS depth",
+            "coalesce(link.score, 0) AS total",
+        )
+    )
 
 
-def _jump_tables(links: DataFrame) -> list[DataFrame]:
+def _jump_tables(keyed: DataFrame, join: _Join) -> list[DataFrame]:
     """For k = 0, 1, ...: a node's ancestor 2^k ``up``, and the depth and total score below that.
 
     A node's last row is the one in which ``up`` is null, beyond its root. In a forest each round
     ends some nodes until none is left, so a round that ends none has only loops left.
     """
-    tables = [stash(links.selectExpr("node", "parent AS up", "1L AS depth", "score AS total"))]
+    tables = [stash(_first_steps(keyed))]
     climbing, before = tables[0].where("up IS NOT NULL"), None
     while (still := climbing.count()) not in (0, before):
-        above = climbing.union(_rooted(tables)).select(
-            F.col("node").alias("up"), F.struct("up", "depth", "total").alias("above")
+        above = climbing.union(_rooted(tables)).selectExpr(
+            "node AS up", "up AS beyond", "depth AS depth_above", "total AS total_above"
         )
-        doubled = lookup(climbing, above, ["up"], spread_by="node").selectExpr(
+        doubled = join(climbing, above, ["up"]).selectExpr(
             "node",
-            "above.up",
-            "depth + coalesce(above.depth, 0) AS depth",
-            "total + coalesce(above.total, 0) AS total",
+            "is_leaf",
+            "beyond AS up",
+            "depth + depth_above AS depth",
+            "total + total_above AS total",
         )
         tables.append(stash(doubled))
         climbing, before = tables[-1].where("up IS NOT NULL"), still
@@ -81,16 +107,90 @@ def _rooted(tables: list[DataFrame]) -> DataFrame:
 
 
 def _ranked_leaves(tables: list[DataFrame], branches: int | None) -> DataFrame:
-    # An anti-join would be pushed into the union, and read all parents once per table.
-    parents = tables[0].selectExpr("up AS node", "true AS has_reply").distinct()
-    leaves = _rooted(tables).join(parents, "node", "left").where("has_reply IS NULL")
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")
-    ranked = leaves.select(
-        "node", "node.conv_id", "depth", (F.col("total") / F.col("depth")).alias("score")
+    leaves = _rooted(tables).where("is_leaf")
+    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("position"), "node")
+    ranked = leaves.selectExpr(
+        "node.conv_id", "total / depth AS score", "node", "depth - 1 AS position"
     ).withColumn("branch", F.row_number().over(best_first))
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
+def _path_members(keyed: DataFrame, branches: int | None, join: _Join) -> DataFrame:
+    """One row per node of each chosen path: conv_id, branch, score, node and position."""
+    tables = _jump_tables(keyed, join)
+    members = _ranked_leaves(tables, branches)
+    # Every distance from a leaf is one sum of powers of two, so each ancestor is reached once.
+    for level, table in reversed(list(enumerate(tables[:-1]))):
+        step, jumps = 2**level, table.where("up IS NOT NULL").select("node", "up")
+        here = F.struct("node", "position")
+        above = F.struct(F.col("up").alias("node"), (F.col("position") - step).alias("position"))
+        reached = F.when(F.col("position") >= step, F.array(here, above)).otherwise(F.array(here))
+        members = members.join(jumps, "node", "left").select(
+            "conv_id", "branch", "score", F.inline(reached)
+        )
+    return members
+
+
+def _contents(keyed: DataFrame, *keys: str) -> DataFrame:
+    """One row per node, with ``keys`` and the ``content`` of its best scored row."""
+    best = F.max(F.struct("score", "parent", "role", "text"))
+    return keyed.groupBy(*keys, "node").agg(best.alias("content"))
+
+
+def _join_per_conversation(members: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``members`` with their content. The texts are shuffled once, by conv_id."""
+    by_node = F.map_from_entries(F.collect_list(F.struct("node", "content")))
+    contents = _contents(keyed.repartition("conv_id"), "conv_id")
+    packed = contents.groupBy("conv_id").agg(by_node.alias("said"))
+    paths = (
+        members.repartition("conv_id")
+        .groupBy("conv_id", "branch", "score")
+        .agg(F.collect_list(F.struct("node", "position")).alias("path"))
+    )
+    filled = F.transform("path", lambda one: one.withField("content", F.col("said")[one["node"]]))
+    return packed.join(paths, "conv_id").select("conv_id", "branch", "score", F.inline(filled))
+
+
+def _join_per_message(members: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``members`` with their content. No task gets more than its share of a conversation."""
+    return lookup(stash(members), _contents(keyed), ["node"], spread_by="branch")
+
+
+def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The conversations that fit into one row, and the others. A null id is no key to pack by."""
+    n_bytes = F.octet_length(F.concat_ws("", "role", "text"))
+    share = F.greatest(n_bytes, F.lit(MAX_SMALL_BYTES // MAX_SMALL_MESSAGES))
+    size = F.when(F.col("conv_id").isNull(), MAX_SMALL_BYTES + 1).otherwise(share)
+    sized = rows.withColumn("size", size)
+    return split_oversized(sized, ["conv_id"], MAX_SMALL_BYTES, weight="size")
+
+
+def branches_by_size(
+    rows: DataFrame, branches: int | None, linear: bool = False
+) -> list[DataFrame]:
+    """The ``best_branches`` of the small conversations, and of the large ones if there are any.
+
+    The first can be grouped by conv_id without another shuffle. With ``linear``, the rows are turns
+    that ``chain_turns`` has yet to link.
+    """
+
+    def keyed(part: DataFrame) -> DataFrame:
+        return _keyed(chain_turns(part) if linear else part)
+
+    def members(part: DataFrame, join: _Join) -> DataFrame:
+        # A chain sorts by text, but has the same links without. So the texts stay behind.
+        return _path_members(keyed(part.withColumn("text", F.lit(""))), branches, join)
+
+    links = ["turn"] if linear else ["message_id", "parent_id", "score"]
+    small, large = _split_by_size(rows.select("conv_id", *links, "role", "text"))
+    parts = [_join_per_conversation(members(small, DataFrame.join), keyed(small))]
+    if large is not None:
+        salted_join = partial(lookup, spread_by="node")
+        parts.append(_join_per_message(members(large, salted_join), keyed(large)))
+    said = ("node.id AS message_id", "content.role", "content.text")
+    return [part.selectExpr("conv_id", "branch", "score", "position", *said) for part in parts]
+
+
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on the best root-to-leaf paths of each conversation; with None, on all paths.
 
@@ -103,17 +203,4 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     message_id is a value like any other. A null role or text is empty, a score that is null or not
     finite is 0, and no rows give no rows.
     """
-    keyed = _keyed(messages)
-    tables = _jump_tables(_one_per_node(keyed.drop("role", "text")))
-    members = _ranked_leaves(tables, branches).withColumn("position", F.col("depth") - 1)
-    # Every distance from a leaf is one sum of powers of two, so each ancestor is reached once.
-    for level, table in reversed(list(enumerate(tables[:-1]))):
-        step = 2**level
-        here = F.struct("node", "position")
-        above = F.struct(F.col("up").alias("node"), (F.col("position") - step).alias("position"))
-        reached = F.when(F.col("position") >= step, F.array(here, above)).otherwise(F.array(here))
-        members = members.join(table.select("node", "up"), "node", "left").select(
-            "conv_id", "branch", "score", F.inline(reached)
-        )
-    contents = _one_per_node(keyed).selectExpr("node", "node.id AS message_id", "role", "text")
-    return members.join(contents, "node").drop("node")
+    return reduce(DataFrame.union, branches_by_size(messages, branches))

@@ -1,12 +1,21 @@
 """The chat turns here are made up for the test."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from rampline.llm.chat import CONTROL_STRINGS, escape, format_conversations, loss_texts, parse_turns
-from rampline.llm.reply_trees import best_branches, chain_turns
+from rampline.llm.chat import (
+    CONTROL_STRINGS,
+    escape,
+    format_conversations,
+    format_turns,
+    loss_texts,
+    parse_turns,
+)
+from rampline.llm.reply_trees import MAX_SMALL_MESSAGES, best_branches, chain_turns
+from rampline.llm.staging import stash
 from tests.llm.support import prose, table
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
@@ -49,6 +58,31 @@ def test_branches_are_those_of_walking_every_tree(spark, branches):
     assert paths_of(best_branches(table(spark, MESSAGES, rows), branches)) == expected
 
 
+def test_a_conversation_too_large_for_one_row_is_searched_alike(spark):
+    shape = [(0, 9999), (1, 0), (2, 1, 3.0), (2, 0, 1.0), (3, 2, 2.0), (4, 1, 3.0), (5, 5, 9.0)]
+    crowd = [(10 + n, 0, -1.0) for n in range(MAX_SMALL_MESSAGES)]
+    rows = [(1, *row) for row in shape] + [(2, *row) for row in shape + crowd]
+    assert paths_of(best_branches(table(spark, MESSAGES, rows), 3)) == {
+        (1, 1): [0, 1, 2, 3],
+        (1, 2): [0, 1, 4],
+        (2, 1): [0, 1, 2, 3],
+        (2, 2): [0, 1, 4],
+        (2, 3): [0, 10],
+    }
+
+
+@pytest.mark.parametrize(
+    "operator, schema", [(format_conversations, MESSAGES), (format_turns, TURNS)]
+)
+def test_texts_are_shuffled_once(cluster_like, operator, schema):
+    formatted = operator(stash(table(cluster_like, schema, [(1, 1), (1, 2)])))
+    plan = cluster_like._jvm.PythonSQLUtils.explainString(
+        formatted._jdf.queryExecution(), "formatted"
+    )
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert sum(bool(re.search(r"\b(text|max|content|said)#", one)) for one in shuffled) == 1
+
+
 def test_broken_trees(spark):
     rows = [(1, 2, 99), (1, 3, 2), (1, 4, 3)]
     rows += [(2, 1, None), (2, 2, 3), (2, 3, 2), (2, 4, 3), (2, 5, 5)]
@@ -96,6 +130,7 @@ def test_conversations_are_read_back_exactly(spark):
         turns.append((role, text))
         answers += [text] * (role == "assistant")
     assert read_back(format_conversations(chain_turns(table(spark, TURNS, rows)))) == expected
+    assert read_back(format_turns(table(spark, TURNS, rows))) == expected
 
 
 def test_null_tied_and_repeated_turns_all_stay(spark):
@@ -105,7 +140,9 @@ def test_null_tied_and_repeated_turns_all_stay(spark):
     turns = [("user", "a"), ("user", "b"), ("", "")]
     turns += [("assistant", "twice"), ("assistant", "twice"), ("user", "last")]
     assert found == {1: (turns, ["twice"] * 2), None: ([("assistant", "")], [""])}
+    assert read_back(format_turns(table(spark, TURNS, rows))) == found
 
 
 def test_no_messages(spark):
     assert format_conversations(chain_turns(table(spark, TURNS, []))).count() == 0
+    assert format_turns(table(spark, TURNS, [])).count() == 0
