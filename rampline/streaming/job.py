@@ -87,6 +87,9 @@ class _Clock(NamedTuple):
     seen: int = _BEGINNING_OF_TIME
 
 
+_CLOCK_SCHEMA = ", ".join(f"{name} bigint" for name in _Clock._fields)
+
+
 def _instant(microseconds: int) -> Column:
     return F.timestamp_micros(F.lit(microseconds))
 
@@ -150,8 +153,11 @@ class ClockedJob(StreamJob):
 
     @cached_property
     def _clocks(self) -> CarryOver:
-        schema = ", ".join(f"{name} bigint" for name in _Clock._fields)
-        return CarryOver(self.spark, f"{self.folder}/clock", schema)
+        return CarryOver(self.spark, f"{self.folder}/clock", _CLOCK_SCHEMA)
+
+    @cached_property
+    def _attempted_clocks(self) -> CarryOver:
+        return CarryOver(self.spark, f"{self.folder}/attempted_clock", _CLOCK_SCHEMA)
 
     @cached_property
     def _queued(self) -> dict[tuple[int, str], int]:
@@ -181,6 +187,7 @@ class ClockedJob(StreamJob):
         ).first()
         seen = before.seen if latest is None else max(before.seen, latest)
         clock = _Clock(batch_id, max(before.settled, min(seen, self._first_queued(files))), seen)
+        clock = self._as_first_attempted(clock)
 
         until = _instant(clock.settled)
         rows = batch.where("heartbeat_ts IS NULL").drop("heartbeat_ts", "file")
@@ -197,8 +204,7 @@ class ClockedJob(StreamJob):
             _log.warning("%d rows came too late to count; see %s", n_late, self.late_rows.path)
             writes.append(lambda: self.late_rows.append(rows.where(is_late), batch_id))
         concurrently(self.spark, *writes)
-        fields = [F.lit(value).alias(name) for name, value in clock._asdict().items()]
-        self._clocks.hand_on(self.spark.range(1, numPartitions=1).select(*fields), batch_id)
+        self._record(clock, self._clocks)
 
     def result(self) -> DataFrame:
         return self.present(self.output.read())
@@ -218,6 +224,22 @@ class ClockedJob(StreamJob):
         earlier = [clock for clock in clocks if batch_id is None or clock.batch < batch_id]
         return max(earlier, default=_Clock())
 
+    def _record(self, clock: _Clock, table: CarryOver) -> None:
+        fields = [F.lit(value).alias(name) for name, value in clock._asdict().items()]
+        table.hand_on(self.spark.range(1, numPartitions=1).select(*fields), clock.batch)
+
+    def _as_first_attempted(self, clock: _Clock) -> _Clock:
+        """``clock``, or that of a failed attempt at its batch, which may have written results.
+
+        They can differ only in a cut stream, whose clock depends on the files queued at the time.
+        """
+        if self.files_per_batch is None:
+            return clock
+        if attempted := self._attempted_clocks.take_over(clock.batch + 1).collect():
+            return _Clock(*attempted[0])
+        self._record(clock, self._attempted_clocks)
+        return clock
+
     def _held_back(self, clock: _Clock, until: Column) -> DataFrame:
         """The carried rows, and the rows ahead of ``clock`` whose time comes by ``until``."""
         carried, time = self._carried.take_over(clock.batch + 1), F.col(self.time)
