@@ -9,10 +9,12 @@ not "..., then Joe", which asks something else. Verbatim windows count in any ca
 A change of case hides or invents names, so every text is also read in lower case, without
 placeholders. The benchmark is broadcast in blocks of a checked size: the windows of the corpus are
 never shuffled, and a frequent one makes no hot key. No Python runs on executors.
+
+Equal windows also share all their *seeds*, the runs of four tokens in them. Looking up one seed for
+several windows therefore rules out most of a document's windows, and never one that matches.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +26,7 @@ from rampline.llm.staging import stash
 from rampline.llm.templates import NUMBER, PLACEHOLDERS, slot_value, template_of, tokens_of
 
 _ROW_BYTES = 512
+_SEED_TOKENS = 4
 
 
 @dataclass(frozen=True)
@@ -43,43 +46,58 @@ class MatchRules:
     block_bytes: int = 128 * 2**20
 
 
-def _windows(texts: DataFrame, key: str, widths: Callable[[Column], Column]) -> DataFrame:
-    """Every window of both readings of the texts, for the ``widths`` of their token count."""
-    written = texts.select(key, tokens_of(F.col("text")).alias("tokens"))
-    tokens, n_tokens, width = F.col("tokens"), F.size("tokens"), F.col("width")
+def _readings(texts: DataFrame, key: str) -> DataFrame:
+    """Two rows per text, as written and in lower case: key, reading, tokens and template."""
+    tokens = F.col("tokens")
     readings = F.array(tokens, F.split(F.lower(F.concat_ws(" ", tokens)), " "))
     template = F.when(F.col("reading") == 0, template_of(tokens)).otherwise(tokens)
-    starts = F.when(n_tokens >= width, F.sequence(F.lit(1), n_tokens - width + 1))
     return (
-        written.select(key, F.posexplode(readings).alias("reading", "tokens"))
+        texts.select(key, tokens_of(F.col("text")).alias("tokens"))
+        .select(key, F.posexplode(readings).alias("reading", "tokens"))
         .withColumn("template", template)
-        .withColumn("width", F.explode(widths(n_tokens)))
-        .withColumn("start", F.explode(starts))
-        .select(
-            key,
-            "reading",
-            "start",
-            n_tokens.alias("n_tokens"),
-            F.slice("tokens", "start", "width").alias("tokens"),
-            F.slice("template", "start", "width").alias("template"),
-            F.xxhash64("reading", F.slice("template", "start", "width")).alias("hash"),
-        )
+    )
+
+
+def _stride() -> Column:
+    """How many seeds a window of ``width`` has, and so how far apart a document's may lie."""
+    return F.greatest(F.col("width") - _SEED_TOKENS + 1, F.lit(1))
+
+
+def _seed_at(start: Column) -> Column:
+    seed = F.slice("template", start, F.least("width", F.lit(_SEED_TOKENS)))
+    return F.xxhash64("reading", "width", seed)
+
+
+def _windows(placed: DataFrame, key: str) -> DataFrame:
+    """The window at each row's ``start`` and ``width``, with the hash of its template."""
+    return placed.select(
+        key,
+        "reading",
+        "start",
+        "width",
+        F.size("tokens").alias("n_tokens"),
+        F.slice("tokens", "start", "width").alias("tokens"),
+        F.slice("template", "start", "width").alias("template"),
+        F.xxhash64("reading", F.slice("template", "start", "width")).alias("hash"),
     )
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = benchmark.select(item, whole_text().alias("text")).distinct()
-
-    def widths(n_tokens: Column) -> Column:
-        width = F.least(n_tokens, F.lit(rules.window))
-        return F.when(n_tokens >= rules.min_fixed_tokens, F.array(width))
-
+    n_tokens = F.size("tokens")
+    placed = (
+        _readings(items, "item")
+        .where(n_tokens >= rules.min_fixed_tokens)
+        .withColumn("width", F.least(n_tokens, F.lit(rules.window)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), n_tokens - F.col("width") + 1)))
+    )
     fixed = F.filter("template", lambda token: ~token.isin(*PLACEHOLDERS))
-    return _windows(items, "item", widths).select(
+    return _windows(placed, "item").select(
         "hash",
         "item",
         "template",
+        F.transform(F.sequence(F.lit(1), _stride()), _seed_at).alias("seeds"),
         F.col("n_tokens").alias("item_size"),
         F.col("start").alias("item_start"),
         F.col("tokens").alias("item_tokens"),
@@ -87,6 +105,25 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     )
 
 
+def _seeded_windows(docs: DataFrame, seeds: DataFrame, widths: list[int]) -> DataFrame:
+    """Those windows of the documents that can equal a window with ``seeds``, each once.
+
+    A document is probed at every ``_stride``-th token, so each window holds exactly one probe.
+    """
+    n_tokens, probe, stride = F.size("tokens"), F.col("probe"), _stride()
+    last_start = n_tokens - F.col("width") + 1
+    probes = F.when(last_start >= 1, F.sequence(stride, last_start + stride - 1, stride))
+    placed = (
+        _readings(docs.select(doc_key(), whole_text().alias("text")), "doc")
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("probe", F.explode(probes))
+        .withColumn("seed", _seed_at(probe))
+        .join(F.broadcast(seeds), "seed", "left_semi")
+        .withColumn("start", F.explode(F.sequence(probe - stride + 1, F.least(probe, last_start))))
+    )
+    return _windows(placed, "doc").select("hash", "doc", "reading", "start", "tokens")
+
+
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The pairs of equal windows, from one pass over the documents per block of the benchmark."""
     index = stash(_item_windows(benchmark, rules))
@@ -95,13 +132,13 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules)
         F.collect_set(F.size("template")),
     ).first()
     n_blocks = math.ceil((size or 1) / rules.block_bytes)
-    texts = docs.select(doc_key(), whole_text().alias("text"))
-    windows = _windows(texts, "doc", lambda _: F.lit(sorted(widths) or [rules.window]))
     verbatim = F.lower(F.concat_ws(" ", "tokens")) == F.lower(F.concat_ws(" ", "item_tokens"))
 
-    def match(block: int) -> DataFrame:
-        probed = F.broadcast(index.where(F.pmod("hash", F.lit(n_blocks)) == block))
-        pairs = windows.drop("template", "n_tokens").join(probed, "hash")
+    def match(number: int) -> DataFrame:
+        block = index.where(F.pmod("hash", F.lit(n_blocks)) == number)
+        seeds = block.select(F.explode("seeds").alias("seed")).distinct()
+        windows = _seeded_windows(docs, seeds, sorted(widths) or [rules.window])
+        pairs = windows.join(F.broadcast(block.drop("seeds")), "hash")
         return stash(pairs.withColumn("verbatim", verbatim).where("distinctive OR verbatim"))
 
     return reduce(DataFrame.unionByName, map(match, range(n_blocks)))

@@ -1,6 +1,7 @@
 """The benchmark questions here are made up for the test."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -70,6 +71,21 @@ def test_items_are_found_if_their_slots_are_consistent_in_any_number_of_blocks(s
     assert all(row.contaminated == bool(row.item_ids) == bool(row.matched_tokens) for row in found)
 
 
+@pytest.mark.parametrize("window", [3, 8])
+def test_an_item_of_any_length_is_found_whole_wherever_it_starts_and_ends(spark, window):
+    items = [(n_words, prose(("item", n_words), n_words)) for n_words in range(3, 11)]
+    places = list(product(items, range(7), range(3)))
+    docs = [
+        (n, f"{prose('before', before)} {item} {prose('after', after)}")
+        for n, ((_, item), before, after) in enumerate(places)
+    ]
+    rules = MatchRules(window=window, min_fixed_tokens=3)
+    found = find_contamination(documents(spark, docs), benchmark(spark, items), rules).collect()
+    assert {row.doc_id: (row.item_ids, row.matched_tokens) for row in found} == {
+        n: ([n_words], n_words) for n, ((n_words, _), *_) in enumerate(places)
+    }
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     dirty = [(None, PASSAGE), (9009, PASSAGE), (20, prose("nameless item", 20))]
     dirty += [(21, f"{prose('filler', 50_000)} {PASSAGE}")] * 2
