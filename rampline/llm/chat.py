@@ -41,18 +41,20 @@ _CONTROL_START = _BRACKET + "(?:{})".format(
 )
 _TURN = (
     rf"(?s)({_any_of(_OPENINGS)}|{re.escape(OTHER_ROLE)}.*?{re.escape(OTHER_TEXT)})"
-    rf"(.*?){_BRACKET}{_any_of(_CLOSINGS)}"
+    rf"([^<\[]*+.*?){_BRACKET}{_any_of(_CLOSINGS)}"
 )
 
 
 def escape(text: Column) -> Column:
     """``text`` without any control string."""
-    return F.regexp_replace(text, f"({_CONTROL_START})", r"$1\\")
+    escaped = F.regexp_replace(text, f"({_CONTROL_START})", r"$1\\")
+    return F.when(text.contains("<") | text.contains("["), escaped).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     """The exact inverse of ``escape``."""
-    return F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
+    restored = F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
+    return F.when(text.contains("\\"), restored).otherwise(text)
 
 
 def _translate(value: Column, table: dict[str, str], otherwise: Column) -> Column:
