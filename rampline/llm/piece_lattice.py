@@ -14,6 +14,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rampline.llm.piece_merges import MIN_CHUNKS_IN_STEP, Merger
+
 # How much worse than the worst piece a character without a piece scores, as in SentencePiece.
 FALLBACK_PENALTY = 10.0
 
@@ -27,6 +29,9 @@ class Vocabulary:
 
     ``surfaces`` and ``scores`` go by id. ``ordinary`` are the ids that may match text, and
     ``byte_ids`` those of the 256 bytes, which spell the characters that have no piece.
+
+    With ``merge_ranks``, also by id, a piece loses ``detour_penalty`` wherever merging would not
+    put it. That is more than any piece can gain over those that it replaces.
     """
 
     def __init__(
@@ -36,6 +41,7 @@ class Vocabulary:
         ordinary: Sequence[int],
         byte_ids: Sequence[int],
         unknown_id: int,
+        merge_ranks: np.ndarray | None = None,
     ):
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.lengths = np.array([len(surface) for surface in surfaces])
@@ -43,6 +49,8 @@ class Vocabulary:
         self.scores = np.array(scores, np.float64)
         fallback = self.scores[ordinary].min() - FALLBACK_PENALTY
         self.scores[self.byte_ids] = np.where(_continues_character(np.arange(256)), 0, fallback)
+        self.merge_ranks = merge_ranks
+        self.detour_penalty = np.ceil(-fallback * self.lengths.max())
 
         self.is_character = np.zeros(len(surfaces), bool)
         self.joined = _continues_character(np.arange(256 * 256))
@@ -97,13 +105,14 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, texts: Sequence[bytes]):
         distinct = self._cut(vocabulary, texts)
-        self._connect(vocabulary, distinct)
-        best, second, last_edge = self._viterbi(vocabulary.scores[self._pieces])
+        data = self._connect(vocabulary, distinct)
+        edge_scores = self._score_edges(vocabulary, data)
+        best, second, last_edge = self._viterbi(edge_scores)
         self.scores, self.gaps = best[self._ends], best[self._ends] - second[self._ends]
         self.ids = self._trace_back(last_edge)
         # The search reads single entries, which is much faster through memory views.
         searched = (self._starts, self._ends, self._first_edge, self._origins, self._pieces)
-        self._views = [memoryview(array) for array in (*searched, vocabulary.scores, best)]
+        self._views = [memoryview(array) for array in (*searched, edge_scores, best)]
 
     def _cut(self, vocabulary: Vocabulary, texts: Sequence[bytes]) -> pa.Array:
         data = np.frombuffer(b"".join(texts), np.uint8)
@@ -117,8 +126,8 @@ class Lattice:
         self.chunks, self.bounds = coded.indices.to_numpy(), cuts.searchsorted(text_starts)
         return coded.dictionary
 
-    def _connect(self, vocabulary: Vocabulary, distinct: pa.Array) -> None:
-        """Number the nodes, and index the edges by the node at which they end."""
+    def _connect(self, vocabulary: Vocabulary, distinct: pa.Array) -> np.ndarray:
+        """Number the nodes, index the edges by the node at which they end, and return the bytes."""
         sizes = pc.binary_length(distinct).to_numpy()
         data = np.frombuffer(distinct.buffers()[2] or b"", np.uint8, sizes.sum())
         chunk_of = np.repeat(np.arange(len(sizes)), sizes)
@@ -131,6 +140,22 @@ class Lattice:
         self._origins, self._pieces = origins[order], pieces[order]
         degrees = np.bincount(targets, minlength=len(data) + len(sizes))
         self._first_edge = np.append(0, np.cumsum(degrees))
+        return data
+
+    def _score_edges(self, vocabulary: Vocabulary, data: np.ndarray) -> np.ndarray:
+        scores = vocabulary.scores[self._pieces]
+        if vocabulary.merge_ranks is None or not len(data):
+            return scores
+        next_bytes = np.insert(data, self._ends - np.arange(len(self._ends)), 0)
+        merger = Merger(
+            cuts=np.flatnonzero(~_continues_character(next_bytes)),
+            origins=self._origins,
+            targets=self._origins + vocabulary.lengths[self._pieces],
+            ranks=vocabulary.merge_ranks[self._pieces],
+        )
+        merged = merger.merged_edges(self._starts, self._ends)
+        is_detour = ~merged & ~np.isin(self._pieces, vocabulary.byte_ids)
+        return scores - vocabulary.detour_penalty * is_detour
 
     def _viterbi(self, edge_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per node: the two best scores from its chunk's start, and the best path's last edge."""
@@ -138,7 +163,7 @@ class Lattice:
         last_edge = np.zeros(len(best), np.int64)
         best[self._starts] = 0
         nodes, ends = self._starts + 1, self._ends
-        while len(nodes):
+        while len(nodes) >= MIN_CHUNKS_IN_STEP:
             node, edge = nodes, self._first_edge[nodes]
             while (remains := edge < self._first_edge[node + 1]).any():
                 node, edge = node[remains], edge[remains]
@@ -150,8 +175,23 @@ class Lattice:
                 last_edge[node] = np.where(offered >= held, edge, last_edge[node])
                 edge += 1
             nodes, ends = nodes[nodes < ends] + 1, ends[nodes < ends]
+        views = [memoryview(array) for array in (edge_scores, best, second, last_edge)]
+        for node, end in zip(nodes, ends):
+            self._finish_chunk(range(node, end + 1), *views)
         return best, second, last_edge
 
+    def _finish_chunk(self, nodes: range, *views: memoryview) -> None:
+        """The forward pass over the rest of one long chunk, node by node."""
+        edge_scores, best, second, last_edge = views
+        first_edge, origins = memoryview(self._first_edge), memoryview(self._origins)
+        for node in nodes:
+            for edge in range(first_edge[node], first_edge[node + 1]):
+                origin, score, held = origins[edge], edge_scores[edge], best[node]
+                offered = best[origin] + score
+                second[node] = max(second[node], min(held, offered), second[origin] + score)
+                if offered >= held:
+                    best[node], last_edge[node] = offered, edge
+
     def _trace_back(self, last_edge: np.ndarray) -> pa.ListArray:
         on_path = np.zeros(len(last_edge), bool)
         nodes, starts = self._ends, self._starts
@@ -185,5 +225,5 @@ class Lattice:
                 place, node = place - 1, ends[chunks[place - 1]]
             for edge in range(first_edge[node], first_edge[node + 1]):
                 origin, piece = origins[edge], pieces[edge]
-                lost = loss + (forward[node] - (forward[origin] + scores[piece]))
+                lost = loss + (forward[node] - (forward[origin] + scores[edge]))
                 heapq.heappush(heap, (lost, place, origin, next(order), (place, piece, path)))

@@ -2,8 +2,9 @@
 
 A segmentation scores the sum of its pieces' log-probabilities. A unigram model has those, and the
 result is then SentencePiece's own. A BPE model has only the order of its merges, from which they
-are estimated by Zipf's law. Its best path is about as short as the one that merging reaches, and
-for most words the same. Either way every segmentation decodes to its text exactly.
+are estimated by Zipf's law, and a piece is penalised wherever merging would not put it. So its
+best path is SentencePiece's own as well, and the next are those that change the fewest pieces,
+the likeliest first. Either way every segmentation decodes to its text exactly.
 """
 
 from collections.abc import Iterator
@@ -39,8 +40,11 @@ def _zipf_scores(n_pieces: int) -> np.ndarray:
     return np.round(np.log(weights / weights.sum()) * 2**20) / 2**20
 
 
-def load_vocabulary(model_file: str | Path) -> Vocabulary:
-    """The pieces of a lossless model: one that only prefixes a space, and falls back on bytes."""
+def load_vocabulary(model_file: str | Path, follow_merges: bool = True) -> Vocabulary:
+    """The pieces of a lossless model: one that only prefixes a space, and falls back on bytes.
+
+    Without ``follow_merges``, the paths of a BPE model go by their estimated probability alone.
+    """
     model = SentencePieceProcessor(model_file=str(model_file))
     probe = " ﬁ\tA  é "
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -59,9 +63,10 @@ def load_vocabulary(model_file: str | Path) -> Vocabulary:
         surfaces[one] = bytes([byte])
     scores = np.array(model.get_score(ids))
     are_merge_ranks = (scores == scores.round()).all()
+    ranks = np.unique_inverse(-scores)[1] if are_merge_ranks and follow_merges else None
     if are_merge_ranks:
         scores[ordinary] = _zipf_scores(len(ordinary))
-    return Vocabulary(surfaces, scores, ordinary, byte_ids, model.unk_id())
+    return Vocabulary(surfaces, scores, ordinary, byte_ids, model.unk_id(), ranks)
 
 
 def _alternatives(
@@ -130,7 +135,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST)
     ``alternatives`` are the next ``n_best - 1``, or as many as exist, best first. Each is stored as
     the few [start, end) ranges of ``ids`` that it replaces; see ``list_segmentations``. Of equally
     good best paths, the one with the longer last piece wins. Strings such as ``<s>`` are ordinary
-    text. A null or empty text has no ids. Repeated rows stay, and no rows give no rows.
+    text, and a literal ``▁`` is spelled in bytes so that it does not decode as a space. A null or
+    empty text has no ids. Repeated rows stay, and no rows give no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")

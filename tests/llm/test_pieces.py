@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -35,20 +36,34 @@ def all_segmentations(library, rest: str) -> list[list[int]]:
     ]
 
 
+def placed(library, ids: list[int]) -> set[tuple[int, int]]:
+    """Each piece with the position at which it ends."""
+    return set(zip(ids, accumulate(map(len, library.id_to_piece(ids)))))
+
+
+@pytest.mark.parametrize("follow_merges", [False, True])
 @pytest.mark.parametrize("n_best", [1, 3, 40])
-def test_the_paths_are_the_best_of_all_segmentations(spark, library, vocabulary, n_best):
+def test_the_paths_are_the_best_of_all_segmentations(spark, library, n_best, follow_merges):
+    vocabulary = load_vocabulary(standard_piece_model(), follow_merges)
+
+    def score(ids: list[int], text: str) -> float:
+        detours = placed(library, ids) - placed(library, library.encode(text))
+        penalty = vocabulary.detour_penalty * len(detours) if follow_merges else 0
+        return vocabulary.scores[ids].sum() - penalty
+
     rng = random.Random(2)
     words = ["a", "to", "in", "the", "on,", "é", "7", " ", "ing"]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 5))) for _ in range(40)] + ["aaaaaaaaa"]
+    texts += [prose(n, 1) for n in range(120)]
     paths = by_document(encode_texts(documents(spark, enumerate(texts)), vocabulary, n_best))
     for doc_id, text in enumerate(texts):
         possible = all_segmentations(library, f" {text}".replace(" ", "▁"))
-        scores = [vocabulary.scores[ids].sum() for ids in possible]
+        scores = [score(ids, text) for ids in possible]
         assert [path.score for path in paths[doc_id]] == sorted(scores, reverse=True)[:n_best]
         assert len({tuple(path.ids) for path in paths[doc_id]}) == len(paths[doc_id])
         for path in paths[doc_id]:
             assert library.decode(path.ids) == text
-            assert vocabulary.scores[path.ids].sum() == path.score
+            assert score(path.ids, text) == path.score
 
 
 def test_common_words_get_the_pieces_that_merging_gives_them(spark, library, vocabulary):
@@ -57,6 +72,15 @@ def test_common_words_get_the_pieces_that_merging_gives_them(spark, library, voc
     assert encoded.first().ids == library.encode(text)
 
 
+def test_the_best_path_is_that_of_sentencepiece_itself_for_any_text(spark, library, vocabulary):
+    rng = random.Random(4)
+    alphabets = ["ab", " -=*\n\t", "etaoin shr", "01xX_ ", "жура дове", "中文的 😀🦉é\u0301\x00"]
+    texts = ["".join(rng.choices(one, k=rng.randint(1, 300))) for one in alphabets * 40]
+    texts += [prose("long", 20_000), "a" * 100_001, " " * 999, "".join(rng.choices("ACGT", k=9999))]
+    encoded = encode_texts(documents(spark, enumerate(texts)), vocabulary)
+    assert dict(encoded.select("doc_id", "ids").collect()) == dict(enumerate(library.encode(texts)))
+
+
 def test_a_unigram_model_gives_the_n_best_of_sentencepiece_itself(spark, tmp_path):
     schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     model = schema.ModelProto.FromString(standard_piece_model().read_bytes())
