@@ -1,4 +1,4 @@
-"""Tell the groups that fit into one row from those that have to be spread over the cluster."""
+"""Find the groups that do not fit into one row, and spread their joins over the cluster."""
 
 import logging
 from collections.abc import Sequence
@@ -8,9 +8,22 @@ from pyspark.sql import functions as F
 
 from rampline.scratch import materialize
 
+SALTS = 4096
+
 _log = logging.getLogger(__name__)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join ``table``, which has one row per key, to ``rows``, in which a key may be hot.
+
+    The rows of a key are salted by their ``spread_by`` column. A row of ``table`` is copied only
+    for the salts that its key really has, so rare keys are not multiplied. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def split_oversized(
     rows: DataFrame,
     keys: Sequence[Column | str],

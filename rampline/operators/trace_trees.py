@@ -2,14 +2,15 @@
 
 Depths are found by pointer jumping: every span points at an ancestor, and each pass moves the
 pointer to that ancestor's ancestor, so a trace of depth d takes about log2(d) passes. Ordinary
-traces do this inside one row. Oversized ones do it with joins, spread over the whole cluster.
+traces do this inside one row. Oversized ones do it with joins, spread over the whole cluster and
+salted, since most spans of a wide trace point at the same ancestor.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.operators.frames import computed_once, named
-from rampline.operators.skew import split_oversized
+from rampline.operators.skew import lookup, split_oversized
 from rampline.operators.traces import first_arrivals
 from rampline.scratch import materialize
 
@@ -69,10 +70,9 @@ def _with_joins(spans: DataFrame) -> DataFrame:
     key = ["trace_id", "span_id"]
     with_parent = spans.where("parent_span_id != span_id")
     known = spans.selectExpr("trace_id", "span_id AS up", "true AS is_known")
+    pointing = spans.withColumn("up", F.coalesce("parent_span_id", "span_id"))
     pointers = materialize(
-        # Looking up a root's own id keeps the roots of a trace from sharing one null join key.
-        spans.withColumn("up", F.coalesce("parent_span_id", "span_id"))
-        .join(known, ["trace_id", "up"], "left")
+        lookup(pointing, known, ["trace_id", "up"], spread_by="span_id")
         .withColumn("at_top", F.expr("is_known IS NULL OR up = span_id"))
         .selectExpr(
             *key,
@@ -86,16 +86,13 @@ def _with_joins(spans: DataFrame) -> DataFrame:
     # Once a pass brings no span to a top, those that are left never reach one.
     while climbing and climbing != before:
         ancestors = pointers.selectExpr("trace_id", "span_id AS up", "struct(*) AS ancestor")
-        jumped = (
-            pointers.where("NOT at_top")
-            .join(ancestors, ["trace_id", "up"])
-            .selectExpr(
-                *key,
-                "ancestor.up",
-                "steps + ancestor.steps AS steps",
-                "ancestor.at_top",
-                "ancestor.orphaned",
-            )
+        below = pointers.where("NOT at_top")
+        jumped = lookup(below, ancestors, ["trace_id", "up"], spread_by="span_id").selectExpr(
+            *key,
+            "ancestor.up",
+            "steps + ancestor.steps AS steps",
+            "ancestor.at_top",
+            "ancestor.orphaned",
         )
         pointers = materialize(pointers.where("at_top").unionByName(jumped))
         climbing, before = pointers.where("NOT at_top").count(), climbing
@@ -103,7 +100,7 @@ def _with_joins(spans: DataFrame) -> DataFrame:
     children = with_parent.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).count()
     starts = spans.groupBy("trace_id").agg(F.min("start_us").alias("first_us"))
     return (
-        spans.join(starts, "trace_id")
+        lookup(spans, starts, ["trace_id"], spread_by="span_id")
         .join(pointers, key)
         .join(children, key, "left")
         .selectExpr(

@@ -1,5 +1,7 @@
 """Trace trees, whichever way they are built."""
 
+import re
+
 from rampline.operators.trace_trees import trace_trees
 from rampline.operators.traces import get_traces
 from rampline.plans.traces_sql import TRACE_TREES
@@ -24,6 +26,20 @@ def test_chains_of_any_depth_are_followed_to_the_top(spark):
     assert trees.where("top_span_id = '0' AND depth = int(span_id)").count() == len(chains)
 
 
+def test_the_spans_of_a_wide_trace_are_never_shuffled_by_its_id_alone(cluster_like):
+    fan = [span("root"), span("hub", "root"), *[span(str(n), "hub") for n in range(300)]]
+    trees = trace_trees(frame(cluster_like, "trace_spans", fan), max_spans_in_row=10)
+    plan = cluster_like._jvm.PythonSQLUtils.explainString(trees._jdf.queryExecution(), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput.*\bspan_id#.*\nArguments: (.*)", plan)
+    assert shuffles and all("span_id" in keys or "_salt" in keys for keys in shuffles)
+    levels = trees.groupBy("top_span_id", "depth", "children").count()
+    assert sorted(map(tuple, levels.collect())) == [
+        ("root", 0, 1, 1),
+        ("root", 1, 300, 1),
+        ("root", 2, 0, 300),
+    ]
+
+
 def test_traces_are_fetched_by_a_list_or_a_table_of_ids(spark):
     spans = frame(spark, "trace_spans", [span("1", trace_id="a"), span("2", trace_id="b")])
     wanted = frame(spark, "trace_id string", [("b",), ("b",)])
