@@ -9,6 +9,8 @@ TITLES = {
     **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Señora Sra госпожа κυρία".split(), FEMALE),
     **dict.fromkeys("Mr Sir Herrn Monsieur Señor Sr господин κύριος".split(), MALE),
     **dict.fromkeys("Dr Prof".split()),
+    **dict.fromkeys("السيدة الآنسة גברת श्रीमती सुश्री".split(), FEMALE),
+    **dict.fromkeys("السيد אדון श्री".split(), MALE),
 }
 
 
@@ -38,6 +40,24 @@ _LATIN = {
 }
 _CYRILLIC = {"consonants": "бвгдзклмнпрст", "vowels": "аеиоу"}
 _GREEK = {"consonants": "βγδκλμνπρτφχ", "vowels": "αειο"}
+_ARABIC = {
+    "family": "الحداد الخطيب الزهراني الشامي العتيبي القحطاني المصري النجار",
+    "family_endings": "ني لاوي ري",
+    "consonants": "بجحدرسفكلمن",
+    "vowels": "اوي",
+}
+_HEBREW = {
+    "family": "אזולאי ביטון דהן כהן לוי מזרחי פרידמן שפירא",
+    "family_endings": "מן ברג ני",
+    "consonants": "בגדזלמנסרש",
+    "vowels": "וי",
+}
+_DEVANAGARI = {
+    "family": "अग्रवाल गुप्ता जोशी पटेल मिश्रा यादव वर्मा शर्मा",
+    "family_endings": "कर वाल निया",
+    "consonants": "कगजतदनपमरलवस",
+    "vowels": "ािीुेो",
+}
 
 STYLES = (
     NameStyle(
@@ -94,4 +114,46 @@ STYLES = (
         family_endings="πουλος δάκης λίδης",
         **_GREEK,
     ),
+    NameStyle(
+        "Arabic",
+        FEMALE,
+        given="خديجة زينب سارة سلمى عائشة فاطمة ليلى مريم",
+        given_endings="رة لة مة",
+        **_ARABIC,
+    ),
+    NameStyle(
+        "Arabic",
+        MALE,
+        given="إبراهيم أحمد خالد طارق محمد محمود مصطفى يوسف",
+        given_endings="ر د ل",
+        **_ARABIC,
+    ),
+    NameStyle(
+        "Hebrew",
+        FEMALE,
+        given="אסתר יעל לאה מרים נועה רבקה רחל שרה",
+        given_endings="לה נית רה",
+        **_HEBREW,
+    ),
+    NameStyle(
+        "Hebrew",
+        MALE,
+        given="אברהם איתן דוד דניאל יוסף יעקב יצחק משה",
+        given_endings="אל רון דב",
+        **_HEBREW,
+    ),
+    NameStyle(
+        "Devanagari",
+        FEMALE,
+        given="अनीता कविता गीता नेहा प्रिया मीरा राधा सुनीता",
+        given_endings="ता लिका नी",
+        **_DEVANAGARI,
+    ),
+    NameStyle(
+        "Devanagari",
+        MALE,
+        given="अमित अर्जुन मोहन रमेश राजेश राहुल विकास सुरेश",
+        given_endings="नेश राज दीप",
+        **_DEVANAGARI,
+    ),
 )

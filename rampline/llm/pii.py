@@ -1,12 +1,13 @@
 """Replacement of personal data by realistic surrogates. No Python runs on executors.
 
 Addresses and numbers are found by their form. A person is a listed given name or a title, followed
-by a capitalised word. Each word of that name is then replaced wherever the document has it, so
+by a capitalised word. In scripts without capitals, any word may follow a title, but only a listed
+family name a given one. Each word of a name is then replaced wherever the document has it, so
 "Mary Jones" and a later "Jones" still agree.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from rampline.llm.corpus import doc_key, whole_text
 from rampline.llm.names import FEMALE, MALE, STYLES, TITLES, NameStyle
 from rampline.llm.spans import apply_edits, find_matches, locate
-from rampline.llm.staging import lookup, stash
-from rampline.llm.surrogates import assign_surrogates
+from rampline.llm.staging import stash
+from rampline.llm.surrogates import STREET_TYPES, assign_surrogates
+from rampline.operators.skew import lookup
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
+_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
+_CASELESS = r"\p{Lo}[\p{Lo}\p{M}]++"
 # The first pattern that fits decides the kind. Check digits are not tested, since a mistyped
 # number still gives its owner away.
 PATTERNS = {
@@ -30,27 +34,44 @@ PATTERNS = {
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12}(?!\.\d)",
+    "street": rf"\d{{1,5}} (?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
 }
 
-_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _NOT_SIGNIFICANT = r"[^\dA-Z]"
 _COUNTRY_CODE = r"^(?:\+[17]|1(?=(?:\D*\d){10}$)|\+\d{2,3}(?=\D)|\+\d{2})"
 _NUMBERS = ("iban", "card", "ssn", "phone")
 
 
 def _standing_alone(pattern: Column) -> Column:
-    return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), pattern, F.lit(r")(?![\p{L}\p{N}])"))
+    # The vowel signs of Indic scripts are marks, and belong to the word as its letters do.
+    before = r"(?<![\p{L}\p{N}])(?!(?=\p{Lo})(?<=\p{M}))"
+    after = r"(?![\p{L}\p{N}]|[\p{M}&&\P{IsInherited}])"
+    return F.concat(F.lit(f"{before}(?:"), pattern, F.lit(f"){after}"))
+
+
+def _person_pattern(styles: Sequence[NameStyle]) -> str:
+    def any_of(words: Iterable[str], cased: bool) -> str:
+        fitting = {word for word in words if (word.lower() != word.upper()) == cased}
+        return f"(?:{'|'.join(map(re.escape, sorted(fitting))) or '(?!)'})"
+
+    given = [name for style in styles for name in style.given.split()]
+    family = [name for style in styles for name in style.family.split()]
+    # The look-aheads spare most words the long lists of names.
+    with_capitals = (
+        rf"(?=\p{{L}}++\.? \p{{Lu}})(?:{any_of(TITLES, True)}\.? (?:{_CAPITALISED} )?"
+        rf"|(?:{any_of(given, True)} ){{1,2}}){_CAPITALISED}"
+    )
+    without = (
+        rf"(?=\p{{Lo}})(?:{any_of(TITLES, False)} (?:{any_of(given, False)} )?{_CASELESS}"
+        rf"|(?:{any_of(given, False)} ){{1,2}}{any_of(family, False)})"
+    )
+    return f"{with_capitals}|{without}"
 
 
 def _name_words(text: Column, styles: Sequence[NameStyle]) -> Column:
     """(word, role, gender) for each word in the name of each person that the text introduces."""
     listed = {name: style.gender for style in styles for name in style.given.split()}
-    titles, given = ("|".join(map(re.escape, words)) for words in (TITLES, listed))
-    # The look-ahead spares most words the long list of names.
-    person = (
-        r"(?=\p{L}++\.? \p{Lu})"
-        rf"(?:(?:{titles})\.? (?:{_CAPITALISED} )?|(?:(?:{given}) ){{1,2}}){_CAPITALISED}"
-    )
+    person = _person_pattern(styles)
 
     def gender_of(words: Column) -> Column:
         def implies(gender: str) -> Column:

@@ -18,6 +18,8 @@ from rampline.llm.staging import stash
 
 MAX_ROUNDS = 12
 CANDIDATES_PER_RETRY = 4
+# The words that end a street address.
+STREET_TYPES = ("Avenue", "Boulevard", "Drive", "Lane", "Road", "Street", "Terrace")
 
 # A character is replaced by one from the first class that it belongs to.
 _ALPHABETS = {
@@ -27,6 +29,10 @@ _ALPHABETS = {
     r"\p{IsGreek}": "αβγδεηικλμνοπρτφχω",
     r"\p{IsArabic}": "ابتجحدرسعفقكلمنهوي",
     r"\p{IsHebrew}": "אבגדהוזחטילמנסערשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कगचजटडतदनपबमयरलवसह",
+    r"\p{IsHangul}": "가나다라마바사아자하민서준지현우",
+    r"\p{IsHiragana}": "あいかきさしたちなのはまみやゆり",
+    r"\p{IsKatakana}": "アイカキサシタチナノハマミヤユリ",
     r"\p{IsHan}": "安白成东方高和金林明平山文新雨中",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
@@ -73,6 +79,13 @@ def _email(value: Column, seed: Column) -> Column:
     return F.concat(_scramble(rest, seed), F.substring_index(value, ".", -1))
 
 
+def _street(value: Column, seed: Column) -> Column:
+    """The type of street stays, and the house number does not start with 0."""
+    middle = F.regexp_replace(value, r"^\d|\S+$", "")
+    first_digit = _pick(seed, -1, "123456789")
+    return F.concat(first_digit, _scramble(middle, seed), F.substring_index(value, " ", -1))
+
+
 def _ipv4(value: Column, seed: Column) -> Column:
     """Each octet keeps its number of digits."""
 
@@ -148,7 +161,14 @@ def _name(styles: Sequence[NameStyle]) -> Callable[[Column, Column], Column]:
 
 
 def _candidate(styles: Sequence[NameStyle]) -> Column:
-    makers = {"name": _name(styles), "email": _email, "ipv4": _ipv4, "card": _card, "iban": _iban}
+    makers = {
+        "name": _name(styles),
+        "email": _email,
+        "street": _street,
+        "ipv4": _ipv4,
+        "card": _card,
+        "iban": _iban,
+    }
     value, seed = F.col("value"), F.col("seed")
     cases = [(F.col("kind") == kind, make(value, seed)) for kind, make in makers.items()]
     return _first_of(cases).otherwise(_digits(value, seed))

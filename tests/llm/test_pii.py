@@ -24,6 +24,10 @@ TEXTS = {
     7: "Dr. Mary Jones, jo.núñez7@mail.example.com",
     8: "Version 2.0.1, 1.2.3.4.5, 999.1.1.1 in 1999. Jones is a name. "
     "The Public License: 12:30:45.",
+    10: "السيدة فاطمة الكيلاني و محمد النجار . قال النجار",
+    11: "श्रीमती सुनीता चौहान और मोहन शर्मा। मोहनी ने राधामोहन और मोहन को देखा। רחל כהן",
+    12: "ذهب محمد إلى السوق",
+    13: "She left 4217 Old Mill Road for 9 Elm Street, and 4217 Old Mill Road is empty.",
 }
 
 
@@ -71,6 +75,10 @@ def test_mentions_are_found_and_nothing_else_changes(rows, swaps):
         6: ["name"] * 6,
         7: ["name", "name", "email"],
         8: [],
+        10: ["name"] * 5,
+        11: ["name"] * 7,
+        12: [],
+        13: ["street"] * 3,
     }
     for row in (row for row in rows if row.doc_id in TEXTS):
         text = TEXTS[row.doc_id]
@@ -89,10 +97,12 @@ def test_odd_rows_keep_their_texts_and_repeats_agree(rows):
 
 
 def test_surrogates_keep_form_script_and_check_digits(swaps):
-    for kind, original, surrogate in (swap for n in (1, 2, 3, 4) for swap in swaps[n]):
+    for kind, original, surrogate in (swap for n in (1, 2, 3, 4, 13) for swap in swaps[n]):
         assert surrogate != original and shape(surrogate) == shape(original)
         if kind == "card":
             assert passes_luhn(surrogate) == passes_luhn(original) and surrogate[0] == original[0]
+        if kind == "street":
+            assert surrogate.split()[-1] == original.split()[-1] and surrogate[0] != "0"
         if kind == "ipv4":
             assert max(map(int, surrogate.split("."))) <= 255
     assert swaps[2][0][2].startswith("+1 (") and swaps[2][3][2].startswith("+49 ")
@@ -101,13 +111,17 @@ def test_surrogates_keep_form_script_and_check_digits(swaps):
 
 
 def test_names_keep_gender_and_script(swaps):
-    names = {original: surrogate for n in (5, 6) for _, original, surrogate in swaps[n]}
+    names = {original: surrogate for n in (5, 6, 10, 11) for _, original, surrogate in swaps[n]}
     assert is_name_of(names["Mary"], "Latin", FEMALE, "given")
     assert is_name_of(names["John"], "Latin", MALE, "given")
     assert is_name_of(names["Okafor"], "Latin", MALE, "family")
     assert is_name_of(names["Петрова"], "Cyrillic", FEMALE, "family")
     assert is_name_of(names["Петров"], "Cyrillic", MALE, "family")
     assert is_name_of(names["Ελένη"], "Greek", FEMALE, "given")
+    assert is_name_of(names["فاطمة"], "Arabic", FEMALE, "given")
+    assert is_name_of(names["الكيلاني"], "Arabic", FEMALE, "family")
+    assert is_name_of(names["मोहन"], "Devanagari", MALE, "given")
+    assert is_name_of(names["רחל"], "Hebrew", FEMALE, "given")
     assert names["JONES"] == names["Jones"].upper()
 
 
