@@ -1,14 +1,9 @@
-"""Intermediate tables and joins that stand up to lost executors and hot keys."""
-
-from collections.abc import Sequence
+"""Intermediate tables that stand up to lost executors."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rampline.scratch import output_folder
 
-SALTS = 4096
-
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, kept until the application ends."""
@@ -16,14 +11,3 @@ def stash(rows: DataFrame) -> DataFrame:
     path = f"{output_folder(spark, None)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``table``, which has one row per key, to ``rows``, in which a key may be hot.
-
-    The rows of a key are salted by their ``spread_by`` column. A row of ``table`` is copied only
-    for the salts that its key really has, so rare keys are not multiplied. ``rows`` is read twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
