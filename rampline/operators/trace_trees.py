@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rampline.operators.frames import computed_once, named
 from rampline.operators.skew import lookup, split_oversized
 from rampline.operators.traces import first_arrivals
-from rampline.scratch import materialize
+from rampline.scratch import materialize, stash
 
 
 def trace_trees(spans: DataFrame, max_spans_in_row: int = 2048) -> DataFrame:
@@ -71,7 +71,7 @@ def _with_joins(spans: DataFrame) -> DataFrame:
     with_parent = spans.where("parent_span_id != span_id")
     known = spans.selectExpr("trace_id", "span_id AS up", "true AS is_known")
     pointing = spans.withColumn("up", F.coalesce("parent_span_id", "span_id"))
-    pointers = materialize(
+    pointers = stash(
         lookup(pointing, known, ["trace_id", "up"], spread_by="span_id")
         .withColumn("at_top", F.expr("is_known IS NULL OR up = span_id"))
         .selectExpr(
@@ -94,7 +94,7 @@ def _with_joins(spans: DataFrame) -> DataFrame:
             "ancestor.at_top",
             "ancestor.orphaned",
         )
-        pointers = materialize(pointers.where("at_top").unionByName(jumped))
+        pointers = stash(pointers.where("at_top").unionByName(jumped))
         climbing, before = pointers.where("NOT at_top").count(), climbing
 
     children = with_parent.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).count()

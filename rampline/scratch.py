@@ -54,3 +54,15 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     files, location = hadoop_path(spark, path)
     files.deleteOnExit(location)
     return path
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, kept until the application ends.
+
+    A checkpoint keeps the estimated size of its plan, which repeated joins raise to ever higher
+    powers. A table has its true size, so loops of joins use this.
+    """
+    spark = rows.sparkSession
+    path = f"{output_folder(spark, None)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
