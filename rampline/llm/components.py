@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampline.llm.staging import stash
 from rampline.operators.skew import lookup
+from rampline.scratch import stash
 
 EDGES = "node long, root long"
 

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import doc_key, join_findings, whole_text
-from rampline.llm.staging import stash
 from rampline.llm.templates import NUMBER, PLACEHOLDERS, slot_value, template_of, tokens_of
+from rampline.scratch import stash
 
 _ROW_BYTES = 512
 _SEED_TOKENS = 4

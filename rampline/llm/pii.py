@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rampline.llm.corpus import doc_key, whole_text
 from rampline.llm.names import FEMALE, MALE, STYLES, TITLES, NameStyle
 from rampline.llm.spans import apply_edits, find_matches, locate
-from rampline.llm.staging import stash
 from rampline.llm.surrogates import STREET_TYPES, assign_surrogates
 from rampline.operators.skew import lookup
+from rampline.scratch import stash
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"

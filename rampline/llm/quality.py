@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rampline.llm.corpus import WORD, doc_key, let, ratio, whole_text
 from rampline.llm.sketches import build_sketches, sketch_quantiles
-from rampline.llm.staging import stash
 from rampline.operators.skew import lookup
+from rampline.scratch import stash
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8

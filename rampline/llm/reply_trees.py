@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import whole_text
-from rampline.llm.staging import stash
 from rampline.operators.skew import lookup
 from rampline.operators.skew import split_oversized
+from rampline.scratch import stash
 
 MAX_SMALL_MESSAGES = 1024
 MAX_SMALL_BYTES = 8 * 2**20

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rampline.llm.corpus import doc_key, whole_text
 from rampline.llm.spans import apply_edits, find_matches, locate
-from rampline.llm.staging import stash
 from rampline.operators.skew import lookup
+from rampline.scratch import stash
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from xxhash import xxh64_intdigest
 from rampline.llm.components import connected_components
 from rampline.llm.corpus import doc_key, join_findings, whole_text
 from rampline.llm.covering import link_near_words
-from rampline.llm.staging import stash
 from rampline.operators.skew import lookup
+from rampline.scratch import stash
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2

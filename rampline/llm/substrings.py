@@ -29,8 +29,8 @@ from xxhash import xxh3_64_intdigest
 
 from rampline.llm.arrays import blocks_of_bytes
 from rampline.llm.corpus import whole_text
-from rampline.llm.staging import stash
 from rampline.operators.skew import lookup
+from rampline.scratch import stash
 
 WINDOW_WORDS = 50
 # Perfect difference sets by period: no cover of these periods is smaller.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rampline.llm.corpus import let
 from rampline.llm.names import FEMALE, MALE, NameStyle
-from rampline.llm.staging import stash
+from rampline.scratch import stash
 
 MAX_ROUNDS = 12
 CANDIDATES_PER_RETRY = 4

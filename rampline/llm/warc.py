@@ -22,10 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rampline.llm.arrays import blocks_of_bytes
-from rampline.llm.staging import stash
 from rampline.llm.warc_records import MAX_RECORD_BYTES, labelled_digest, pack_record, read_records
 from rampline.operators.skew import lookup
-from rampline.scratch import hadoop_path
+from rampline.scratch import hadoop_path, stash
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 

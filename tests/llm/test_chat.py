@@ -15,7 +15,7 @@ from rampline.llm.chat import (
     parse_turns,
 )
 from rampline.llm.reply_trees import MAX_SMALL_MESSAGES, best_branches, chain_turns
-from rampline.llm.staging import stash
+from rampline.scratch import stash
 from tests.llm.support import prose, table
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
