@@ -25,7 +25,8 @@ from rampline.llm.piece_lattice import Lattice, Vocabulary
 N_BEST = 4
 SPACE_MARK = "▁"
 
-_BLOCK_BYTES = 3 * 2**20
+# A lattice takes some fifty times the memory of its text, in every Python worker.
+_BLOCK_BYTES = 2**20
 _ENCODED = (
     "doc_id long, n_tokens long, ids array<int>, score double, round_trip boolean, alternatives "
     "array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>"
