@@ -6,8 +6,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from rampline.sources.schemas import BY_TABLE
-
 
 def _connect() -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -18,11 +16,9 @@ def _connect() -> duckdb.DuckDBPyConnection:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of ``statement`` with the tables of ``data_dir`` as views."""
     with _connect() as connection:
-        for name in BY_TABLE:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
