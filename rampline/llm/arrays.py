@@ -27,3 +27,21 @@ def blocks_of_bytes(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Stretches of whole, non-null texts that exceed ``block_bytes`` by less than one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     return equal_runs((np.cumsum(sizes) - sizes) // block_bytes)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row of each of the ``equal_runs``."""
+    is_first = np.ones(len(columns[0]), np.bool_)
+    is_first[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(is_first)
+
+
+def as_lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """``values`` cut into one list from each of ``starts`` to the next."""
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
+def from_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For every element of the lists of numbers: the number of its list, and the element."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    return np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(lists).to_numpy()
