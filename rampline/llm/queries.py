@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from rampline.llm.corpus import read_corpus_table
 from rampline.llm.decontamination import find_contamination
+from rampline.llm.divergence import audit_sources
 from rampline.llm.language import fit_language_model, identify_languages
+from rampline.llm.ngram_model import fit_ngram_model, score_texts
 from rampline.llm.pieces import encode_texts, load_vocabulary
 from rampline.llm.pii import replace_personal_data
 from rampline.llm.quality import judge_quality
+from rampline.llm.search import build_index, search
 from rampline.llm.secret_scan import DETECTORS, scan_secrets
 from rampline.llm.simhash import near_duplicate_groups
 from rampline.llm.substrings import remove_repeated_passages
@@ -29,6 +32,10 @@ def standard_piece_model() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def _is_held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(1)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, verbatim or refilled, and which."""
     found = find_contamination(
@@ -119,7 +126,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its language by a model that never saw the third of them that is held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    held_out = _is_held_out(folds=3)
     model = fit_language_model(docs.where(~held_out))
     return identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
@@ -130,3 +137,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint in hex, and the smallest doc_id among its near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the 20 documents that match it best by BM25."""
+    index = build_index(read_corpus_table(spark, data_dir, "documents"))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability by a model that never saw the fifth that is held out."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _is_held_out(folds=5)
+    model = fit_ngram_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance from each other source, and its most telling terms."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))

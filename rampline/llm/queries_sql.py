@@ -43,3 +43,59 @@ SELECT page_id, payload_bytes,
        NULL::VARCHAR AS error
 FROM payloads
 """
+
+_LOWERED = """
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+_NUMBERED_DOCUMENTS = "SELECT row_number() OVER (ORDER BY doc_id, text) AS row_no, * FROM documents"
+_SEARCH_TERM = rf"""
+    unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BEST_MATCHES = f"""
+WITH postings AS (
+    SELECT row_no, doc_id, term, count(*) AS tf
+    FROM (SELECT row_no, doc_id, {_SEARCH_TERM} FROM ({_NUMBERED_DOCUMENTS})) GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT row_no) AS n_docs, sum(tf) AS n_terms FROM postings),
+weighted AS (
+    SELECT row_no, doc_id, term, tf,
+           75 + 25 * sum(tf) OVER (PARTITION BY row_no) * n_docs // n_terms AS m,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w
+    FROM postings, corpus),
+scores AS (
+    SELECT item_id, text, doc_id,
+           sum(w::bigint * (1000000000 * tf // (1000 * tf + 12 * m)))::bigint AS score
+    FROM (SELECT *, {_SEARCH_TERM} FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN weighted USING (term)
+    GROUP BY item_id, text, row_no, doc_id)
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id)::int AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+SOURCE_DIVERGENCES = rf"""
+WITH texts AS (
+    SELECT row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM ({_NUMBERED_DOCUMENTS})),
+uses AS (SELECT row_no, lang, source, unnest(terms) AS term FROM texts),
+kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 3),
+shares AS (
+    SELECT lang, source, term, own,
+           1 + 1000000000 * (own + 1) // sum(own + 1) OVER (PARTITION BY lang, source) AS p,
+           1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS q
+    FROM (SELECT lang, source, term, n, count(row_no) AS own
+          FROM (SELECT DISTINCT lang, source FROM texts) JOIN kept USING (lang)
+          LEFT JOIN uses USING (lang, source, term) GROUP BY ALL)),
+padded AS (
+    SELECT lang, source, term, p FROM shares UNION ALL SELECT DISTINCT lang, source, '', 1 FROM texts),
+valued AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // b.p)::bigint AS value
+    FROM padded a JOIN padded b USING (lang, term) WHERE a.source != b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::bigint
+    FROM shares WHERE own > 0 AND p > q)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::int AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -1,11 +1,12 @@
 """The sample corpus, together with odd rows that are made up for the test."""
 
-import duckdb
+import shutil
+
 import pytest
 
 from rampline.llm import queries, queries_sql
 from tests.llm.support import DOCUMENTS, odd_rows, table
-from tests.support.sql import assert_same_rows
+from tests.support.sql import assert_same_rows, run_sql
 
 ODD_PAGES = [(-3, None, None), (-2, "", ""), *[(-1, "a b", "é")] * 2, (None, "c", "é")]
 ODD_TABLES = {
@@ -19,14 +20,14 @@ ODD_TABLES = {
     [
         (queries.substring_dedup, "documents", queries_sql.WORDS_LEFT_AFTER_REPEATS),
         (queries.warc_round_trip, "pages", queries_sql.ARCHIVED_PAGES),
+        (queries.lexical_search, "documents", queries_sql.BEST_MATCHES),
+        (queries.source_divergence, "documents", queries_sql.SOURCE_DIVERGENCES),
     ],
-    ids=["substring_dedup", "warc_round_trip"],
+    ids=["substring_dedup", "warc_round_trip", "lexical_search", "source_divergence"],
 )
 def test_the_job_returns_what_its_sql_states(spark, sample_dir, tmp_path, job, name, sql):
     odd, path = table(spark, *ODD_TABLES[name]), f"{tmp_path}/{name}.parquet"
     sample = spark.read.parquet(f"{sample_dir}/{name}.parquet")
     sample.unionByName(odd, allowMissingColumns=True).write.parquet(path)
-    with duckdb.connect() as database:
-        database.read_parquet(f"{path}/*.parquet").create_view(name)
-        expected = database.sql(sql).to_arrow_table()
-    assert_same_rows(job(spark, str(tmp_path)).toArrow(), expected)
+    shutil.copyfile(f"{sample_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
+    assert_same_rows(job(spark, str(tmp_path)).toArrow(), run_sql(sql, tmp_path))
