@@ -89,9 +89,18 @@ def fill_template(template: str, lookup: Callable[[str], Column] = label) -> Col
     )
 
 
+def _escaped(part: Column | str) -> Column:
+    return F.replace(F.replace(part, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
+
+
 def series_name(*parts: Column | str) -> Column:
     """``parts`` joined by ' | ', escaped so that different parts never give the same name."""
-    return F.concat_ws(" | ", *[F.regexp_replace(part, r"[\\|]", r"\\$0") for part in parts])
+    return F.concat_ws(" | ", *map(_escaped, parts))
+
+
+def series_name_of(parts: Column) -> Column:
+    """``series_name`` of an array of parts; null for null."""
+    return F.array_join(F.transform(parts, _escaped), " | ")
 
 
 def deployment_of(pod: Column | str) -> Column:

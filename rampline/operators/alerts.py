@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.functions.times import HOUR, SECOND, TICK, micros, shift_time, utc_day
@@ -32,35 +32,36 @@ def firing_episodes(firings: DataFrame, step: timedelta = TICK) -> DataFrame:
     )
 
 
-def resume_episodes(
-    stored: DataFrame, fresh: DataFrame, held_from: Column, lookback: timedelta
-) -> DataFrame:
-    """The ``fresh`` episodes of samples that begin at ``held_from``, and ``stored`` ones before.
-
-    A fresh episode that overlaps or touches a stored one from within ``lookback`` of that time is
-    the rest of it, cut short by expiry. It gets its start back, so it is not announced again.
-    """
-    keys = fresh.drop("start_ts", "end_ts", "peak_value").columns
-    earlier = stored.withColumn("held_from", held_from).where(
-        F.col("held_from").isNull() | (F.col("start_ts") < shift_time("held_from", lookback))
-    )
-    both = stack(
-        earlier.withColumn("stands", F.expr("held_from IS NULL OR start_ts < held_from")),
-        fresh.withColumn("stands", F.lit(True)),
-    )
+def merge_episodes(pieces: DataFrame) -> DataFrame:
+    """Join the episodes of one alert and group that overlap or touch."""
+    keys = pieces.drop("start_ts", "end_ts", "peak_value").columns
     in_time = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    bounds = named(start_ts=F.min("start_ts"), end_ts=F.max("end_ts"))
     return (
-        both.withColumn("is_new", ~(F.col("start_ts") <= reached).eqNullSafe(True))
+        pieces.withColumn("is_new", ~(F.col("start_ts") <= reached).eqNullSafe(True))
         .withColumn("episode", F.count_if("is_new").over(in_time))
         .groupBy(*keys, "episode")
-        .agg(
-            *named(start_ts=F.min("start_ts"), end_ts=F.max("end_ts")),
-            *named(peak_value=F.max("peak_value"), stands=F.bool_or("stands")),
-        )
-        .where("stands")
-        .select(fresh.columns)
+        .agg(*bounds, F.max("peak_value").alias("peak_value"))
+        .select(pieces.columns)
+    )
+
+
+def resume_episodes(
+    stored: DataFrame, fresh: DataFrame, gaps: DataFrame, lookback: timedelta
+) -> DataFrame:
+    """The ``fresh`` episodes, and the ``stored`` ones that drew on samples which are gone.
+
+    ``gaps`` are the periods (scope, start_ts, end_ts) that have lost samples. What is left of such
+    an episode is merged into it, and so is not announced again.
+    """
+    drawn_on = stored.select(
+        *SCOPE,
+        *named(from_ts=shift_time("start_ts", -lookback), to_ts=F.col("end_ts")),
+        F.struct(*fresh.columns).alias("episode"),
     )
+    standing = join_overlapping(drawn_on, gaps, SCOPE, ("from_ts", "to_ts")).select("episode.*")
+    return merge_episodes(stack(standing.distinct(), fresh))
 
 
 def alerts_for_runs(episodes: DataFrame, runs: DataFrame) -> DataFrame:

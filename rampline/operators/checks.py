@@ -1,6 +1,6 @@
 """Pass/fail checks on the panels of a run. Checks are rows, so one plan judges every run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.functions.labels import filled
@@ -34,16 +34,16 @@ _CHECK_OUTCOME = """
          WHEN bool_or(status = 'no_data') THEN 'no_data' ELSE 'passed' END"""
 
 
-def checked_panels(panel_points: DataFrame, checks: DataFrame, max_listed: int = 1000) -> DataFrame:
-    """Skip, in the scan, the dashboards and panel ids that no check looks at.
+def is_checked_panel(checks: DataFrame, max_listed: int = 1000) -> Column:
+    """A condition by which a scan skips the dashboards and panel ids that no check looks at.
 
-    This only saves work, so with too many checks to list, all points are passed on.
+    This only saves work, so with too many checks to list, it lets all points pass.
     """
     panels = checks.select("dashboard", "panel_id").dropna().take(max_listed + 1)
     if len(panels) > max_listed:
-        return panel_points
+        return F.lit(True)
     dashboards, ids = ({panel[at] for panel in panels} for at in (0, 1))
-    return panel_points.where(F.col("dashboard").isin(dashboards) & F.col("panel_id").isin(ids))
+    return F.col("dashboard").isin(dashboards) & F.col("panel_id").isin(ids)
 
 
 def reduce_panels(points: DataFrame) -> DataFrame:

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from rampline.functions.labels import filled, label_entries, label_set
 from rampline.functions.numbers import is_finite
-from rampline.functions.times import HOUR, TICK, micros
-from rampline.keys import METRIC_SERIES, SCOPE, SERVICE
+from rampline.functions.times import HOUR, micros
+from rampline.keys import METRIC_SERIES, SERVICE
 from rampline.operators.frames import computed_once, named, stack
-from rampline.operators.intervals import join_overlapping
 from rampline.operators.skew import split_oversized
 from rampline.scratch import materialize
 
@@ -47,14 +46,11 @@ class Series:
     ``pieces`` has an unsorted array of ``samples`` per ``hour`` and labels as they were scraped.
     ``dense`` has the rows of the hours that were too full for that; it is None if there were none.
     ``derived`` are the columns, computed from labels, that results have besides the series' key.
-    ``ready`` are chunks with labels that ``shared`` has made for windows up to ``ready_window``.
     """
 
     pieces: DataFrame
     dense: DataFrame | None
     derived: Mapping[str, Column] = field(default_factory=dict)
-    ready: DataFrame | None = None
-    ready_window: timedelta = timedelta(0)
 
     @classmethod
     def of(cls, samples: DataFrame, max_packed: int = MAX_PACKED_SAMPLES) -> "Series":
@@ -93,9 +89,14 @@ class Series:
         """The columns that identify and describe a series in results."""
         return (*METRIC_SERIES, *self.derived)
 
+    @property
+    def is_thinned(self) -> bool:
+        """Whether the samples of chunks have the fields ``skipped`` and ``lost``."""
+        return self.dense is not None
+
     def where(self, condition: Column) -> "Series":
         """The series whose scope, service, metric and labels meet ``condition``."""
-        frames = {"pieces": self.pieces, "dense": self.dense, "ready": self.ready}
+        frames = {"pieces": self.pieces, "dense": self.dense}
         kept = {name: rows.where(condition) for name, rows in frames.items() if rows is not None}
         return replace(self, **kept)
 
@@ -103,25 +104,6 @@ class Series:
         """The same series, with ``columns`` in results."""
         return replace(self, derived=columns)
 
-    def shared(self, window: timedelta, periods: DataFrame | None = None) -> "Series":
-        """The same series, merged and sorted once for all ranges on ticks up to ``window`` long.
-
-        With ``periods`` (scope, start_ts, end_ts), only the ticks in the periods of a series' scope
-        are sure to be evaluated. Series without a system keep all their ticks.
-        """
-        chunks = self.deriving(labels=label_entries("labels")).chunks(window, TICK)
-        if periods is not None:
-            wanted = self._wanted_times(_block_size(window), periods)
-            chunks = (
-                chunks.join(wanted, [*SCOPE, "block_start"], "left")
-                .where("wanted_from IS NOT NULL OR system_under_test = ''")
-                .withColumn("block_start", F.greatest("block_start", "wanted_from"))
-                .withColumn("block_end", F.least("block_end", "wanted_until"))
-                .select(chunks.columns)
-            )
-        ready = materialize(chunks.withColumn("labels", F.map_from_entries("labels")))
-        return replace(self, ready=ready, ready_window=window)
-
     def by_hour(self) -> DataFrame:
         """The series' ``samples`` per ``hour``: for each time, the greatest value given for it.
 
@@ -143,8 +125,6 @@ class Series:
         The block runs from ``block_start`` to before ``block_end``. Ranges must be at most
         ``window`` long and begin and end on multiples of ``cell``.
         """
-        if self.ready is not None and window <= self.ready_window and not cell % TICK:
-            return self._named(self.ready, "block_start", "samples", "block_end")
         size = _block_size(window)
         own_block = f"hour - pmod(hour, {size}L)"
         reach = f"{own_block} + {size - micros(window)}L"
@@ -158,28 +138,6 @@ class Series:
         merged = self._merged(in_blocks.where("samples IS NOT NULL"), "block_start")
         return merged.selectExpr("*", f"block_start + {size}L AS block_end")
 
-    def _wanted_times(self, size: int, periods: DataFrame) -> DataFrame:
-        """Per scope and block with ticks: the first start and last end of the periods in it."""
-        times = self.pieces.selectExpr(*SCOPE, "hour AS at")
-        if self.dense is not None:
-            times = times.union(self.dense.select(*SCOPE, "at"))
-        own = f"at - pmod(at, {size}L)"
-        blocks = (
-            times.selectExpr(*SCOPE, f"explode(array({own}, {own} + {size}L)) AS block_start")
-            .distinct()
-            .withColumn("from_ts", F.timestamp_micros("block_start"))
-            .withColumn("to_ts", F.timestamp_micros(F.col("block_start") + size))
-        )
-        bounds = periods.select(*SCOPE, "start_ts", "end_ts")
-        return (
-            join_overlapping(blocks, bounds, SCOPE, ("from_ts", "to_ts"))
-            .groupBy(*SCOPE, "block_start")
-            .agg(
-                F.unix_micros(F.min("start_ts")).alias("wanted_from"),
-                F.unix_micros(F.max("end_ts")).alias("wanted_until"),
-            )
-        )
-
     def _named(self, rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(*METRIC_SERIES, *named(**self.derived), *others)
 

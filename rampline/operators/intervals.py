@@ -21,6 +21,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _FAN_OUT = 64
 _LONGEST_BIN = 10**17
+_HASH_BYTES = 16
 
 
 def _bin(time: str) -> Column:
@@ -52,9 +53,11 @@ class _Bins:
     is_small: bool
 
     @classmethod
-    def of(cls, intervals: DataFrame, start: str, end: str, finest: timedelta) -> "_Bins":
+    def of(
+        cls, intervals: DataFrame, start: str, end: str, finest: timedelta, bin_bytes: int = 0
+    ) -> "_Bins":
         sized = intervals.withColumn("_width", _width(start, end, finest))
-        row_bytes = F.octet_length(F.to_json(F.struct(*intervals.columns)))
+        row_bytes = bin_bytes or F.octet_length(F.to_json(F.struct(*intervals.columns)))
         size = F.sum((_bin(end) - _bin(start) + 1) * row_bytes)
         widths, total_bytes = sized.agg(F.collect_set("_width"), size).first()
         may_broadcast = sized.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
@@ -122,3 +125,25 @@ def join_overlapping(
         .withColumn("overlap_s", overlap)
         .drop("_width", "_bin")
     )
+
+
+def near_intervals(
+    rows: DataFrame, intervals: DataFrame, key: Column, time: str, exempt: Column
+) -> DataFrame:
+    """Drop, without a shuffle, the rows that share no bin with an interval of their ``key``.
+
+    Only a hash of each bin is broadcast. This merely saves work, so if even those are too many, all
+    rows are passed on. So are the ``exempt`` ones.
+    """
+    bounds = intervals.where("start_ts < end_ts").select(key.alias("_key"), "start_ts", "end_ts")
+    bins = _Bins.of(bounds, "start_ts", "end_ts", FINEST_BIN, _HASH_BYTES)
+    if not bins.is_small:
+        return rows
+    marked, is_near = rows, exempt
+    for width in bins.widths:
+        cell = F.xxhash64("_key", "_bin").alias(f"_cell_{width}")
+        cells = bins.rows.where(F.col("_width") == width).select(cell).distinct()
+        own = F.xxhash64(key, F.expr(f"unix_micros({time}) div {width}L"))
+        marked = marked.join(F.broadcast(cells), own == F.col(f"_cell_{width}"), "left")
+        is_near |= F.col(f"_cell_{width}").isNotNull()
+    return marked.where(is_near).select(rows.columns)

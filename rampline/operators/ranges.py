@@ -6,6 +6,7 @@ Every result has the columns of the series and ``tick_ts``.
 
 from datetime import timedelta
 from math import gcd
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,44 @@ from rampline.operators.frames import computed_once
 
 LOOKBACK = 5 * MINUTE
 
+# No panel looks further back than this.
+LONGEST_WINDOW = 10 * MINUTE
+
 _IS_THINNED = "array_max(samples.skipped) > 0"
 
+_LAST, _BEFORE = "samples[hi - 1]", "samples[hi - 2]"
+_LAST_STEP = f"if({_LAST}.value < {_BEFORE}.value, {_LAST}.value, {_LAST}.value - {_BEFORE}.value)"
+_INSTANT_RATE = f"{_LAST_STEP} / (({_LAST}.at - {_BEFORE}.at) / 1e6)"
+_HEAD = "if(growth > 0 AND first.value >= 0, least(head, span * first.value / growth), head)"
+_INCREASE = f"try_divide(growth * (span + {_HEAD} + tail), span)"
+_DELTA = "try_divide((last.value - first.value) * (span + head + tail), span)"
+
+RANGE_FUNCTIONS = {
+    "latest": f"{_LAST}.value",
+    "irate": f"if(hi - lo < 2, NULL, {_INSTANT_RATE})",
+    "increase": _INCREASE,
+    "rate": f"{_INCREASE} / window_s",
+    "delta": _DELTA,
+}
+
+
+class _Grid(NamedTuple):
+    """Chunks with SQL for their ``window``, and the ``step`` and ``cell``, all in microseconds."""
+
+    chunks: DataFrame
+    window: str
+    step: int
+    cell: int
+    is_thinned: bool
+
+    @classmethod
+    def of(cls, series: Series, window: timedelta, step: timedelta) -> "_Grid":
+        if min(window, step) < SECOND or window % SECOND or step % SECOND:
+            raise ValueError("window and step must be positive whole numbers of seconds")
+        cell = gcd(window // SECOND, step // SECOND) * SECOND
+        chunks = series.chunks(window, cell)
+        return cls(chunks, f"{micros(window)}L", micros(step), micros(cell), series.is_thinned)
+
 
 def _samples_until(time: str, cell: int) -> str:
     """SQL for the number of an indexed chunk's samples at or before ``time``, a cell's end."""
@@ -25,14 +62,14 @@ def _samples_until(time: str, cell: int) -> str:
     return f"if({time} < origin, 0, coalesce({listed}, size(samples)))"
 
 
-def _indexed(chunks: DataFrame, window: int, step: int, cell: int) -> DataFrame:
+def _indexed(chunks: DataFrame, window: str, step: int, cell: int) -> DataFrame:
     """Add the ``ticks`` that can see a chunk's samples, and the index for ``_samples_until``.
 
     ``counts[c]`` is the number of samples up to ``c`` cells after ``origin``, short of the last.
     """
     start = "greatest(samples[0].at, block_start)"
     first_tick = f"{start} + pmod(-{start}, {step}L)"
-    last_moment = f"least(element_at(samples, -1).at + {window}L, block_end) - 1"
+    last_moment = f"least(element_at(samples, -1).at + {window}, block_end) - 1"
     bounded = chunks.selectExpr(
         "*",
         f"samples[0].at - pmod(samples[0].at, {cell}L) AS origin",
@@ -48,21 +85,16 @@ def _indexed(chunks: DataFrame, window: int, step: int, cell: int) -> DataFrame:
     return computed_once(with_cells, counts=f"flatten(transform(cells, {cells_before}))")
 
 
-def _ranges(
-    series: Series, window: timedelta, step: timedelta, min_samples: int, **amounts: str
-) -> DataFrame:
+def _ranges(grid: _Grid, min_samples: int, **amounts: str) -> DataFrame:
     """One row per series and tick ``t`` whose range holds at least ``min_samples``.
 
     The range is ``samples[lo]`` up to ``samples[hi - 1]``. Each of ``amounts`` is SQL for an array
     with an amount for the step to each sample, or for null if all would be 0; a column of its name
     has the sum over the steps inside the range.
     """
-    if min(window, step) < SECOND or window % SECOND or step % SECOND:
-        raise ValueError("window and step must be positive whole numbers of seconds")
-    cell = gcd(window // SECOND, step // SECOND) * SECOND
-    chunks = _indexed(series.chunks(window, cell), micros(window), micros(step), micros(cell))
-    lo = _samples_until(f"t - {micros(window)}L", micros(cell))
-    hi = _samples_until("t", micros(cell))
+    chunks = _indexed(grid.chunks, grid.window, grid.step, grid.cell)
+    lo = _samples_until(f"t - {grid.window}", grid.cell)
+    hi = _samples_until("t", grid.cell)
 
     # After the explode, a lambda would end code generation and copy the chunk for every tick.
     for name, per_step in amounts.items():
@@ -84,7 +116,7 @@ def align_to_grid(
     series: Series, step: timedelta = TICK, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """The latest sample within ``lookback`` of each tick: ``sample_ts`` and ``value``."""
-    return _ranges(series, lookback, step, 1).selectExpr(
+    return _ranges(_Grid.of(series, lookback, step), 1).selectExpr(
         *series.columns,
         "tick_ts",
         "timestamp_micros(samples[hi - 1].at) AS sample_ts",
@@ -96,20 +128,17 @@ def instant_rates(
     series: Series, window: timedelta = 2 * MINUTE, step: timedelta = TICK
 ) -> DataFrame:
     """A counter's per-second ``rate`` between the last two samples of each range."""
-    last, before = "samples[hi - 1]", "samples[hi - 2]"
-    growth = f"if({last}.value < {before}.value, {last}.value, {last}.value - {before}.value)"
-    return _ranges(series, window, step, 2).selectExpr(
-        *series.columns, "tick_ts", f"{growth} / (({last}.at - {before}.at) / 1e6) AS rate"
-    )
+    ranges = _ranges(_Grid.of(series, window, step), 2)
+    return ranges.selectExpr(*series.columns, "tick_ts", f"{_INSTANT_RATE} AS rate")
 
 
-def _extents(series: Series, window: timedelta, step: timedelta, **amounts: str) -> DataFrame:
-    """Per range with ``n`` >= 2 samples: its end values, and how far they are extrapolated.
+def _extents(grid: _Grid, min_samples: int, **amounts: str) -> DataFrame:
+    """Per range with ``n`` samples: its end values, and how far they are extrapolated.
 
     ``span`` is the seconds between the end samples; ``head`` and ``tail`` are added on either side.
     """
     count = "bigint(hi - lo)"
-    if series.dense is not None:
+    if grid.is_thinned:
         skipped = "transform(samples, s -> coalesce(s.skipped, 0))"
         amounts["skipped"] = f"if({_IS_THINNED}, {skipped}, NULL)"
         count = "bigint(hi - lo + skipped)"
@@ -117,43 +146,58 @@ def _extents(series: Series, window: timedelta, step: timedelta, **amounts: str)
     def margin(length: str) -> str:
         # A margin of 1.1 mean gaps or more means that the series began or ended inside the range.
         is_cut_off = f"10 * ({length}) * (n - 1) >= 11 * (last.at - first.at)"
-        return f"if({is_cut_off}, (last.at - first.at) / 1e6 / (n - 1) / 2, ({length}) / 1e6)"
+        half_gap = "try_divide((last.at - first.at) / 1e6, n - 1) / 2"
+        return f"if({is_cut_off}, {half_gap}, ({length}) / 1e6)"
 
     return (
-        _ranges(series, window, step, 2, **amounts)
+        _ranges(grid, min_samples, **amounts)
         .selectExpr("*", f"{count} AS n", "samples[lo] AS first", "samples[hi - 1] AS last")
         .selectExpr(
             "*",
             "(last.at - first.at) / 1e6 AS span",
-            f"{margin(f'first.at - t + {micros(window)}L')} AS head",
+            f"{margin(f'first.at - t + {grid.window}')} AS head",
             f"{margin('t - last.at')} AS tail",
         )
     )
 
 
+def _counter_extents(grid: _Grid, min_samples: int, is_counter: str = "true") -> DataFrame:
+    """``_extents`` with the ``growth`` of counters, to which each drop adds what it lost."""
+    drop = "if(s.value < get(samples, i - 1).value, samples[i - 1].value, 0)"
+    never_drops = "samples.value = sort_array(samples.value)"
+    lost = f"if({never_drops}, NULL, transform(samples, (s, i) -> {drop}))"
+    if grid.is_thinned:
+        lost = f"if({_IS_THINNED}, transform(samples, (s, i) -> coalesce(s.lost, {drop})), {lost})"
+    extents = _extents(grid, min_samples, lost=f"if({is_counter}, {lost}, NULL)")
+    return extents.selectExpr("*", "last.value - first.value + lost AS growth")
+
+
 def counter_rates(series: Series, window: timedelta = MINUTE, step: timedelta = TICK) -> DataFrame:
     """A counter's ``increase`` and ``rate`` over each range with ``n`` >= 2 samples.
 
     A drop is a restart from zero. Growth is extrapolated to the edges of the range, but never back
     beyond the moment at which the counter would have been zero.
     """
-    drop = "if(s.value < get(samples, i - 1).value, samples[i - 1].value, 0)"
-    never_drops = "samples.value = sort_array(samples.value)"
-    lost = f"if({never_drops}, NULL, transform(samples, (s, i) -> {drop}))"
-    if series.dense is not None:
-        lost = f"if({_IS_THINNED}, transform(samples, (s, i) -> coalesce(s.lost, {drop})), {lost})"
-    head = "if(growth > 0 AND first.value >= 0, least(head, span * first.value / growth), head)"
     return (
-        _extents(series, window, step, lost=lost)
-        .selectExpr("*", "last.value - first.value + lost AS growth")
-        .selectExpr(
-            *series.columns, "tick_ts", "n", f"growth * (span + {head} + tail) / span AS increase"
-        )
+        _counter_extents(_Grid.of(series, window, step), 2)
+        .selectExpr(*series.columns, "tick_ts", "n", f"{_INCREASE} AS increase")
         .withColumn("rate", F.col("increase") / window.total_seconds())
     )
 
 
 def gauge_deltas(series: Series, window: timedelta = MINUTE, step: timedelta = TICK) -> DataFrame:
     """A gauge's ``delta`` from the first to the last sample of each range, extrapolated."""
-    delta = "(last.value - first.value) * (span + head + tail) / span AS delta"
-    return _extents(series, window, step).selectExpr(*series.columns, "tick_ts", delta)
+    extents = _extents(_Grid.of(series, window, step), 2)
+    return extents.selectExpr(*series.columns, "tick_ts", f"{_DELTA} AS delta")
+
+
+def evaluate_ranges(chunks: DataFrame, is_thinned: bool) -> DataFrame:
+    """Add ``tick_ts`` and ``value`` to chunks that each name their ``function`` and ``window_s``.
+
+    The functions are ``RANGE_FUNCTIONS``, and a window is a multiple of the tick. The value is null
+    where a function needs two samples and finds one.
+    """
+    grid = _Grid(chunks, "window_s * 1000000", micros(TICK), micros(TICK), is_thinned)
+    cases = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in RANGE_FUNCTIONS.items())
+    extents = _counter_extents(grid, 1, is_counter="`function` IN ('increase', 'rate')")
+    return extents.selectExpr("*", f"CASE `function` {cases} END AS value")

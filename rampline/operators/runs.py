@@ -31,6 +31,12 @@ def with_lead_in(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"start_ts": start, "ramp_up_s": F.greatest("ramp_up_s", F.lit(0))})
 
 
+def in_ramp_up(time: str, start: str = "start_ts", seconds: str = "ramp_up_s") -> Column:
+    """Whether a time within a run lies in its ramp-up."""
+    elapsed = f"(unix_micros({time}) - unix_micros({start})) div 1000000"
+    return F.expr(f"{elapsed} < coalesce({seconds}, 0)")
+
+
 def assign_to_runs(
     rows: DataFrame,
     runs: DataFrame,
@@ -46,13 +52,12 @@ def assign_to_runs(
         *dict.fromkeys(["run_id", *on]),
         F.col("start_ts").alias("_start"),
         F.col("end_ts").alias("_end"),
-        F.expr("coalesce(ramp_up_s, 0) AS _ramp_up_s"),
+        F.col("ramp_up_s").alias("_ramp_up_s"),
         *keep,
     )
-    in_ramp_up = F.expr(f"(unix_micros({time}) - unix_micros(_start)) div 1000000 < _ramp_up_s")
     return (
         join_within(rows, periods, on, time, ("_start", "_end"), salts=_SALTS)
-        .withColumn("in_ramp_up", in_ramp_up)
+        .withColumn("in_ramp_up", in_ramp_up(time, "_start", "_ramp_up_s"))
         .drop("_start", "_end", "_ramp_up_s")
     )
 

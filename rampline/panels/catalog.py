@@ -7,15 +7,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.functions.labels import deployment_of, label_in_set
-from rampline.functions.times import MINUTE
 from rampline.operators import logs
 from rampline.operators.samples import Samples
+from rampline.operators.targets import MetricTarget
 from rampline.operators.traces import CALLS_METRIC, LATENCY_METRIC
-from rampline.panels import agents, cluster, jvm, load, pools, spans
+from rampline.panels import agents, cluster, load, spans
+from rampline.panels.metric_targets import METRIC_TARGETS
 
-# No panel looks further back than this.
-LONGEST_WINDOW = 10 * MINUTE
+# The input table behind each raw table of ``Telemetry``.
+RAW_TABLES = {
+    "records": "load_requests",
+    "samples": "metric_samples",
+    "points": "agent_points",
+    "lines": "log_entries",
+}
 
 
 @dataclass(frozen=True)
@@ -47,9 +52,8 @@ class Panel(NamedTuple):
 class PanelSource:
     """One table that feeds several panels, and its columns that name instance and series.
 
-    It ``reads`` one raw table of ``Telemetry``, and of samples only ``metrics``. If its series are
-    named after pods, ``lasting_series`` gives a name that survives a redeploy. If its rows have no
-    scope, ``subject`` is the column by which they are traced to one: service, node or request_name.
+    It ``reads`` one raw table of ``Telemetry``, and of samples only ``metrics``. If its rows have
+    no scope, ``subject`` is the column that traces them to one: service, node or request_name.
     """
 
     dashboard: str
@@ -59,24 +63,45 @@ class PanelSource:
     panels: Sequence[Panel]
     metrics: Sequence[str] = ()
     reads: str = "samples"
-    lasting_series: Callable[[], Sequence[Column | str]] | None = None
     subject: str | None = None
 
 
-def _workload(pod: Column | str = "pod") -> Column:
-    """A pod's deployment, or its own name if that has no generated part."""
-    return F.coalesce(F.nullif(deployment_of(pod), F.lit("")), pod)
+@dataclass(frozen=True)
+class Catalog:
+    """Panels on a system's metrics are ``targets``; all others come from ``sources``."""
+
+    targets: Sequence[MetricTarget] = ()
+    sources: Sequence[PanelSource] = ()
+
+    @property
+    def panels(self) -> list[tuple[str, int]]:
+        """The dashboard and id of each panel."""
+        targeted = dict.fromkeys((one.dashboard, one.panel_id) for one in self.targets)
+        fed = [(one.dashboard, panel.panel_id) for one in self.sources for panel in one.panels]
+        return [*targeted, *fed]
 
+    @property
+    def reads(self) -> set[str]:
+        """The raw tables that the panels chart, by their names in ``Telemetry``."""
+        return {source.reads for source in self.sources} | {"samples" for _ in self.targets}
 
-def _container_of_workload() -> list[Column | str]:
-    return [_workload(), "container"]
+    def only(self, wanted: Iterable[tuple[str, int]]) -> "Catalog":
+        """The part that is needed for the ``wanted`` (dashboard, panel id) pairs."""
+        pairs = set(wanted)
+        narrowed = [
+            replace(one, panels=[p for p in one.panels if (one.dashboard, p.panel_id) in pairs])
+            for one in self.sources
+        ]
+        targets = [one for one in self.targets if (one.dashboard, one.panel_id) in pairs]
+        return Catalog(targets, [source for source in narrowed if source.panels])
 
 
-def _memory_pool(panel_id: int, value: str, unit: str, suffix: str) -> Panel:
-    return Panel(panel_id, value, unit, f"""level = 'pool' AND endswith(name, "{suffix}")""")
+def is_panel_in(panels: Iterable[tuple[str, int]]) -> Column:
+    """Whether a row's dashboard and panel id are one of ``panels``."""
+    return F.concat_ws("/", "dashboard", "panel_id").isin([f"{name}/{n}" for name, n in panels])
 
 
-CATALOG = (
+_SOURCES = (
     PanelSource(
         "load",
         lambda data: data.rollup.where("ok"),
@@ -107,205 +132,6 @@ CATALOG = (
         series=["error"],
         panels=[Panel(44, "errors_per_s", "per_s")],
     ),
-    PanelSource(
-        "db_pool",
-        lambda data: pools.db_pool_connections(data.samples, states=("active", "idle")),
-        metrics=[pools.DB_POOL + "active", pools.DB_POOL + "idle"],
-        instance=["service"],
-        series=["pool", "pod"],
-        lasting_series=lambda: ["pool", _workload()],
-        panels=[Panel(10, "active", "count"), Panel(18, "idle", "count")],
-    ),
-    PanelSource(
-        "db_pool",
-        lambda data: pools.db_pool_connections(data.samples, states=("pending",)),
-        metrics=[pools.DB_POOL + "pending"],
-        instance=["service"],
-        series=["pool", "pod"],
-        lasting_series=lambda: ["pool", _workload()],
-        panels=[Panel(19, "pending", "count")],
-    ),
-    PanelSource(
-        "db_pool",
-        lambda data: pools.db_pool_timings(data.samples),
-        metrics=[*pools.DB_POOL_TIMERS, pools.DB_POOL_TIMEOUTS],
-        instance=["service"],
-        series=["label_set"],
-        lasting_series=lambda: [label_in_set("pool"), _workload(label_in_set("pod"))],
-        panels=[
-            Panel(16, "acquire_s", "s"),
-            Panel(22, "creation_s", "s"),
-            Panel(23, "usage_s", "s"),
-            Panel(24, "timeouts_per_s", "per_s"),
-            Panel(25, "queries_per_s", "per_s"),
-        ],
-    ),
-    PanelSource(
-        "http_pool",
-        lambda data: pools.http_pool_usage(data.samples),
-        metrics=pools.HTTP_POOL_GAUGES,
-        instance=["service"],
-        series=["httpclient"],
-        panels=[
-            Panel(106, "in_use", "share"),
-            Panel(108, "route_max", "count"),
-            Panel(109, "total_max", "count"),
-            Panel(110, "pending", "count"),
-        ],
-    ),
-    PanelSource(
-        "jvm",
-        lambda data: jvm.gauge_panels(data.samples),
-        metrics=[metric for metrics in jvm.GAUGE_PANELS.values() for metric in metrics],
-        instance=["service"],
-        series=["series", "member"],
-        lasting_series=lambda: ["series"],
-        panels=[
-            Panel(106, "value", "share", "panel = 'cpu'"),
-            Panel(93, "value", "count", "panel = 'load'"),
-            Panel(32, "value", "count", "panel = 'threads'"),
-            Panel(166, "value", "count", "panel = 'thread_states'"),
-            Panel(61, "value", "count", "panel = 'descriptors'"),
-        ],
-    ),
-    PanelSource(
-        "jvm",
-        lambda data: jvm.counter_panels(data.samples, metrics=[jvm.LOG_EVENTS]),
-        metrics=[jvm.LOG_EVENTS],
-        instance=["service"],
-        series=["series", "member"],
-        lasting_series=lambda: ["series"],
-        panels=[Panel(91, "value", "count")],
-    ),
-    PanelSource(
-        "gc",
-        lambda data: jvm.counter_panels(data.samples, metrics=list(jvm.GROWTH_COUNTERS)),
-        metrics=[*jvm.GROWTH_COUNTERS],
-        instance=["service"],
-        series=["series"],
-        panels=[
-            Panel(99, "value", "bytes", "series = 'young'"),
-            Panel(179, "value", "bytes", "series = 'old'"),
-        ],
-    ),
-    PanelSource(
-        "gc",
-        lambda data: jvm.gc_pauses(data.samples),
-        metrics=[jvm.GC_PAUSE + "count", jvm.GC_PAUSE + "sum"],
-        instance=["service"],
-        series=["cause"],
-        panels=[
-            Panel(98, "collections_per_s", "per_s", "generation = 'minor'"),
-            Panel(101, "mean_pause_s", "s", "generation = 'minor'"),
-            Panel(176, "collections_per_s", "per_s", "generation = 'major'"),
-            Panel(177, "mean_pause_s", "s", "generation = 'major'"),
-        ],
-    ),
-    PanelSource(
-        "gc",
-        lambda data: jvm.longest_gc_pauses(data.samples),
-        metrics=[jvm.GC_PAUSE + "max"],
-        instance=["service"],
-        series=["cause"],
-        panels=[
-            Panel(151, "max_pause_s", "s", "generation = 'minor'"),
-            Panel(178, "max_pause_s", "s", "generation = 'major'"),
-        ],
-    ),
-    PanelSource(
-        "gc",
-        lambda data: jvm.memory_usage(data.samples),
-        metrics=[jvm.MEMORY_USED, jvm.MEMORY_MAX],
-        instance=["service"],
-        series=["name"],
-        panels=[
-            Panel(24, "used_share", "share", "level = 'area' AND name = 'heap'"),
-            Panel(25, "used_share", "share", "level = 'area' AND name = 'nonheap'"),
-            Panel(26, "used_share", "share", "level = 'total'"),
-            _memory_pool(163, "mean_used_bytes", "bytes", "Eden Space"),
-            _memory_pool(172, "mean_used_bytes", "bytes", "Survivor Space"),
-            _memory_pool(175, "mean_used_bytes", "bytes", "Old Gen"),
-            _memory_pool(78, "used_share", "share", "'non-nmethods'"),
-            _memory_pool(154, "used_share", "share", "'non-profiled nmethods'"),
-            _memory_pool(157, "used_share", "share", "'profiled nmethods'"),
-            _memory_pool(160, "used_share", "share", "Compressed Class Space"),
-        ],
-    ),
-    PanelSource(
-        "namespace_resources",
-        lambda data: cluster.container_cpu_of_limit(data.samples),
-        metrics=[cluster.CPU_USAGE, cluster.LIMITS],
-        instance=["namespace"],
-        series=["pod", "container"],
-        lasting_series=_container_of_workload,
-        panels=[Panel(16, "pct", "percent")],
-    ),
-    PanelSource(
-        "namespace_resources",
-        lambda data: cluster.cpu_throttling(data.samples, ratio=MINUTE),
-        metrics=[cluster.THROTTLED_PERIODS, cluster.CPU_PERIODS],
-        instance=["namespace"],
-        series=["service", "label_set"],
-        lasting_series=_container_of_workload,
-        panels=[Panel(22, "ratio", "share")],
-    ),
-    PanelSource(
-        "namespace_resources",
-        lambda data: cluster.recent_restarts(data.samples),
-        metrics=[cluster.RESTARTS],
-        instance=["namespace"],
-        series=["service", "label_set"],
-        lasting_series=_container_of_workload,
-        panels=[Panel(24, "delta", "count")],
-    ),
-    PanelSource(
-        "namespace_resources",
-        lambda data: cluster.pod_memory(data.samples),
-        metrics=[cluster.WORKING_SET],
-        instance=["namespace"],
-        series=["pod", "node"],
-        lasting_series=lambda: [_workload()],
-        panels=[Panel(20, "working_set_bytes", "bytes")],
-    ),
-    PanelSource(
-        "pod_metrics",
-        lambda data: cluster.pod_cpu_of_limit(data.samples),
-        metrics=[cluster.CPU_USAGE, cluster.LIMITS],
-        instance=["namespace"],
-        series=["pod", "node"],
-        lasting_series=lambda: [_workload()],
-        panels=[
-            Panel(65, "pct", "percent", "panel = 'pod'"),
-            Panel(99, "pct", "percent", "panel = 'average'"),
-        ],
-    ),
-    PanelSource(
-        "pod_metrics",
-        lambda data: cluster.pod_memory(data.samples),
-        metrics=[cluster.WORKING_SET],
-        instance=["namespace"],
-        series=["pod", "node"],
-        lasting_series=lambda: [_workload()],
-        panels=[Panel(36, "working_set_bytes", "bytes")],
-    ),
-    PanelSource(
-        "pod_metrics",
-        lambda data: cluster.cpu_throttling(data.samples, ratio=2 * MINUTE),
-        metrics=[cluster.THROTTLED_PERIODS, cluster.CPU_PERIODS],
-        instance=["namespace"],
-        series=["service", "label_set"],
-        lasting_series=_container_of_workload,
-        panels=[Panel(97, "ratio", "share")],
-    ),
-    PanelSource(
-        "pod_metrics",
-        lambda data: cluster.restart_counts(data.samples, LONGEST_WINDOW),
-        metrics=[cluster.RESTARTS],
-        instance=["namespace"],
-        series=["service", "label_set"],
-        lasting_series=_container_of_workload,
-        panels=[Panel(32, "increase", "count")],
-    ),
     PanelSource(
         "pod_metrics",
         lambda data: cluster.node_cpu(data.samples).withColumn("node", cluster.node_of("instance")),
@@ -400,16 +226,4 @@ CATALOG = (
     ),
 )
 
-
-def only_panels(
-    wanted: Iterable[tuple[str, int]], catalog: Sequence[PanelSource] = CATALOG
-) -> list[PanelSource]:
-    """The part of ``catalog`` that is needed for the ``wanted`` (dashboard, panel id) pairs."""
-    pairs = set(wanted)
-    narrowed = [
-        replace(
-            source, panels=[p for p in source.panels if (source.dashboard, p.panel_id) in pairs]
-        )
-        for source in catalog
-    ]
-    return [source for source in narrowed if source.panels]
+CATALOG = Catalog(METRIC_TARGETS, _SOURCES)

@@ -35,6 +35,9 @@ GAUGE_PANELS = {
     ],
 }
 
+# These are charted series by series.
+UNAVERAGED_GAUGES = ("system_cpu_count", "process_threads")
+
 LOG_EVENTS = "logback_events_total"
 GROWTH_COUNTERS = {
     "jvm_gc_memory_allocated_bytes_total": "young",
@@ -60,7 +63,7 @@ def gauge_panels(samples: Samples, step: timedelta = TICK) -> DataFrame:
         .selectExpr(
             "*",
             "if(panel = 'thread_states', state, metric) AS series",
-            """CASE WHEN metric IN ('system_cpu_count', 'process_threads') THEN label_set
+            f"""CASE WHEN metric IN {UNAVERAGED_GAUGES} THEN label_set
                     WHEN panel = 'descriptors' THEN kubernetes_name
                     ELSE kubernetes_pod_name END AS member""",
         )

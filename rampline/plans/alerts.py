@@ -1,19 +1,26 @@
 """Jobs that evaluate the built-in alert rules on stored metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rampline.functions.labels import filled
+from rampline.functions.times import HOUR, floor_time, shift_time
 from rampline.keys import SCOPE
 from rampline.operators import alerts
-from rampline.operators.frames import lookup
+from rampline.operators.frames import join_by_field, lookup
 from rampline.operators.ranges import LOOKBACK
+from rampline.operators.samples import selector
 from rampline.panels import alert_rules
+from rampline.parallel import concurrently
 from rampline.plans.metrics import read_samples
-from rampline.plans.selection import oldest_row
 from rampline.scratch import materialize, output_folder
 from rampline.sources.inputs import read_table
 from rampline.sources.slices import Slice
 from rampline.sources.storage import DayTable
 
+_COVERAGE_TABLE = """
+    system_under_test string, test_environment string, start_ts timestamp, n_samples bigint"""
+
 
 def metric_alert_episodes(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Evaluate the metric alert rules every 15 seconds and join their firings into episodes."""
@@ -32,6 +39,37 @@ def alerts_for_runs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return attached.drop(*SCOPE, "peak_value", "severity")
 
 
+def _stored_episodes(samples: DataFrame, out_dir: str) -> DataFrame:
+    """Bring ``alert_episodes`` up to date and read it.
+
+    ``alert_coverage`` has the most samples that each scope and hour ever had, which tells an
+    episode whose samples have expired from one that a correction has undone.
+    """
+    spark, hour = samples.sparkSession, [*SCOPE, "start_ts"]
+    stored = DayTable(spark, f"{out_dir}/alert_episodes", "start_ts", ["alert_name"])
+    coverage = DayTable(spark, f"{out_dir}/alert_coverage", "start_ts", schema=_COVERAGE_TABLE)
+    census = (
+        samples.where(selector(alert_rules.metrics_of(alert_rules.METRIC_RULES)))
+        .groupBy(*filled(*SCOPE), floor_time("ts", HOUR).alias("start_ts"))
+        .count()
+    )
+    hours = join_by_field([census, coverage.read()], hour)
+    most = hours.withColumn("n_samples", F.greatest("count", "n_samples"))
+    if stored.is_new():
+        concurrently(
+            spark,
+            lambda: stored.replace_days(alert_rules.metric_episodes(samples)),
+            lambda: coverage.replace_days(most),
+        )
+        return stored.read()
+    gaps = hours.where("coalesce(count, 0) < n_samples")
+    gaps = materialize(gaps.select(*hour, shift_time("start_ts", HOUR).alias("end_ts")))
+    fresh = alert_rules.metric_episodes(samples)
+    episodes = alerts.resume_episodes(stored.read(), fresh, gaps, LOOKBACK)
+    coverage.replace_days(most)
+    return stored.replace_days(episodes, covering=stored.read().select("start_ts")).read()
+
+
 def alert_notifications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -42,13 +80,7 @@ def alert_notifications(
     and an episode keeps its start when its first samples have expired.
     """
     out_dir = output_folder(spark, out_dir)
-    stored = DayTable(spark, f"{out_dir}/alert_episodes", "start_ts", ["alert_name"])
-    samples = read_samples(spark, data_dir)
-    episodes, covered = alert_rules.metric_episodes(samples), None
-    if not stored.is_new():
-        episodes = alerts.resume_episodes(stored.read(), episodes, oldest_row(samples), LOOKBACK)
-        covered = stored.read().select("start_ts")
-    episodes = stored.replace_days(episodes, covering=covered).read()
+    episodes = _stored_episodes(read_samples(spark, data_dir), out_dir)
     notices, key = materialize(alerts.notices(episodes)), ["alert_name", "tick_ts"]
     summary = lookup({rule.name: rule.summary for rule in alert_rules.METRIC_RULES}, "alert_name")
     DayTable(spark, f"{out_dir}/outbox_members", "tick_ts").append_new(

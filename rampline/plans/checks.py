@@ -90,15 +90,17 @@ def applicable_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicable.select("run_id", "check_id", "profile", "dashboard", "panel_id", "label")
 
 
-def checked_points(panel_points: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
-    """Each run's points of the panels that a check may look at."""
-    return run_points(checks.checked_panels(panel_points, rules.checks), runs)
+def checked_points(chosen: Selection, data_dir: str, rules: Rules, out_dir: str) -> DataFrame:
+    """The needed runs' points of the panels that a check may look at, by way of their snapshots."""
+    capture = chosen.capture_panel_points(data_dir, checks.is_checked_panel(rules.checks))
+    return chosen.points(capture, out_dir)
 
 
 def _all_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = finished_runs(read_table(spark, data_dir, "test_runs"))
     rules = read_rules(spark, data_dir)
-    points = checked_points(read_table(spark, data_dir, "panel_points"), runs, rules)
+    raw = read_table(spark, data_dir, "panel_points")
+    points = run_points(raw.where(checks.is_checked_panel(rules.checks)), runs)
     return checks.check_requirements(points, bindings.applicable_checks(runs, rules))
 
 
@@ -140,14 +142,14 @@ def run_verdicts(
 ) -> DataFrame:
     """Evaluate every provisioned check on every finished run, and give each run one verdict.
 
-    Writes ``requirement_results``, ``comparison_results`` and, last, ``verdicts``.
+    Writes ``snapshots``, ``requirement_results``, ``comparison_results`` and, last, ``verdicts``.
     """
-    rules = read_rules(spark, data_dir)
+    out_dir, rules = output_folder(spark, out_dir), read_rules(spark, data_dir)
     runs = read_table(spark, data_dir, "test_runs")
     pairs = reference_pairs(runs)
     chosen = Selection.of(runs, pairs.select("run_id", "reference_run_id"), run_ids)
-    points = checked_points(chosen.read(data_dir, "panel_points"), chosen.needed, rules)
-    return evaluate_runs(chosen, pairs, points, rules, output_folder(spark, out_dir)).verdicts
+    points = checked_points(chosen, data_dir, rules, out_dir)
+    return evaluate_runs(chosen, pairs, points, rules, out_dir).verdicts
 
 
 def check_results_over_time(spark: SparkSession, data_dir: str) -> DataFrame:

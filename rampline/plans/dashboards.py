@@ -1,58 +1,47 @@
 """One job per built-in dashboard panel, or group of panels that share their series."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampline.operators.frames import stack
+from rampline.operators.ranges import LONGEST_WINDOW
 from rampline.operators.requests import response_time_rollup, unify_load_tools
 from rampline.operators.runs import finished_runs
 from rampline.panels import agents, cluster, jvm, pools, spans
-from rampline.panels.catalog import CATALOG, LONGEST_WINDOW, PanelSource, Telemetry
-from rampline.panels.points import evaluate_panels
-from rampline.panels.standard_rules import TOOL_PANELS
+from rampline.panels.catalog import CATALOG, RAW_TABLES, Catalog, Telemetry, is_panel_in
+from rampline.panels.points import POINT_COLUMNS, evaluate_panels
 from rampline.parallel import concurrently
-from rampline.plans.metrics import read_samples
-from rampline.plans.selection import Selection, oldest_row
+from rampline.plans.metrics import read_samples, read_series
+from rampline.plans.selection import Selection
 from rampline.scratch import materialize, output_folder
 from rampline.sources.inputs import read_table
 from rampline.sources.slices import Slice, looks_back
+from rampline.sources.snapshots import STAMPS, Capture, stamped
 from rampline.sources.storage import DayTable
 
-_RAW_TABLES = {
-    "records": "load_requests",
-    "samples": "metric_samples",
-    "points": "agent_points",
-    "lines": "log_entries",
-}
-
 
-def read_telemetry(chosen: Selection, data_dir: str, catalog: Sequence[PanelSource]) -> Telemetry:
+def read_telemetry(chosen: Selection, data_dir: str, catalog: Catalog) -> Telemetry:
     """What the panels of ``catalog`` draw on for the needed runs."""
-    needed = {source.reads for source in catalog}
-    needed |= {"records" for source in catalog if source.subject == "request_name"}
-    tables = {name: chosen.read(data_dir, _RAW_TABLES[name], LONGEST_WINDOW) for name in needed}
+    needed = catalog.reads | {"records" for one in catalog.sources if one.subject == "request_name"}
+    tables = {name: chosen.read(data_dir, RAW_TABLES[name], LONGEST_WINDOW) for name in needed}
     if "records" in tables:
         requests = unify_load_tools(tables["records"])
         tables |= {"requests": requests, "rollup": response_time_rollup(requests)}
-    return Telemetry(chosen.needed, **tables)
+    return Telemetry(stamped(chosen.needed), **tables)
 
 
-def held_from(
-    data: Telemetry, catalog: Sequence[PanelSource], otherwise: Column | None = None
-) -> Column:
-    """For a row's ``dashboard``: the time at which the raw table behind it begins."""
-    begins = F.lit(None) if otherwise is None else otherwise
-    for table in sorted({source.reads for source in catalog}):
-        dashboards = {source.dashboard for source in catalog if source.reads == table}
-        dashboards |= {own for (own, _), (whole, _) in TOOL_PANELS.items() if whole in dashboards}
-        is_behind = F.col("dashboard").isin(dashboards)
-        begins = F.when(is_behind, oldest_row(getattr(data, table))).otherwise(begins)
-    return begins
+def capture_panels(data: Telemetry, catalog: Catalog) -> tuple[Capture, DataFrame | None]:
+    """The panels of ``catalog`` ready to be snapshotted, and the points that no run could claim."""
+    in_runs, unattributed = evaluate_panels(data, catalog, keep=STAMPS)
+    raw_tables = {RAW_TABLES[name]: getattr(data, name) for name in sorted(catalog.reads)}
+    covers = F.col("raw_table").isin(*raw_tables) & is_panel_in(catalog.panels)
+    return Capture(in_runs, raw_tables, covers), unattributed
 
 
-def dashboard_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the points of the catalogued panels per run, in the layout that checks work on.
+def dashboard_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog: Catalog = CATALOG
+) -> DataFrame:
+    """Snapshot the points of the catalogued panels per run, in the layout that checks work on.
 
     Span metrics, node metrics and the load generator's logs have no scope. Their points that cannot
     be traced to a run are written to ``unattributed_points``.
@@ -60,100 +49,101 @@ def dashboard_points(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_folder(spark, out_dir)
     runs = finished_runs(read_table(spark, data_dir, "test_runs"))
     chosen = Selection(runs, runs, is_partial=False)
-    data = read_telemetry(chosen, data_dir, CATALOG)
-    in_runs, unattributed = evaluate_panels(data, CATALOG)
-    others = DayTable(spark, f"{out_dir}/unattributed_points", order=["dashboard"])
-    begins = held_from(data, CATALOG)
-    stored, _ = concurrently(
-        spark,
-        lambda: chosen.keep_points(in_runs, f"{out_dir}/dashboard_points", begins),
-        lambda: others.replace_days(unattributed, covering=data.samples.select("ts")),
-    )
-    return stored
+    data = read_telemetry(chosen, data_dir, catalog)
+    capture, unattributed = capture_panels(data, catalog)
+
+    def set_aside() -> None:
+        if unattributed is not None:
+            table = DayTable(spark, f"{out_dir}/unattributed_points", order=["dashboard"])
+            times = stack(*[rows.select("ts") for rows in capture.raw_tables.values()])
+            table.replace_days(unattributed, covering=times)
+
+    points, _ = concurrently(spark, lambda: chosen.points(capture, out_dir), set_aside)
+    return points.where("NOT before_start").select(*POINT_COLUMNS)
 
 
 @looks_back
 def db_pool_connections(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart active, idle and pending database connections per pool and pod."""
-    return pools.db_pool_connections(read_samples(spark, data_dir))
+    return pools.db_pool_connections(read_series(spark, data_dir))
 
 
 @looks_back
 def db_pool_timings(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart acquire, usage and creation times, queries and timeouts for each database pool."""
-    return pools.db_pool_timings(read_samples(spark, data_dir))
+    return pools.db_pool_timings(read_series(spark, data_dir))
 
 
 @looks_back
 def saturated_db_pools(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Find the moments at which one instance used over 80% of its database connection pool."""
-    return pools.saturated_db_pools(read_samples(spark, data_dir))
+    return pools.saturated_db_pools(read_series(spark, data_dir))
 
 
 @looks_back
 def http_pool_usage(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart how full each HTTP client's connection pool is."""
-    return pools.http_pool_usage(read_samples(spark, data_dir))
+    return pools.http_pool_usage(read_series(spark, data_dir))
 
 
 @looks_back
 def http_request_panels(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart rate, errors and mean duration of the HTTP requests that services serve and send."""
-    return pools.http_requests(read_samples(spark, data_dir))
+    return pools.http_requests(read_series(spark, data_dir))
 
 
 @looks_back
 def jvm_gauge_panels(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Stack the JVM's CPU, load, thread and file-descriptor panels into one table."""
-    return jvm.gauge_panels(read_samples(spark, data_dir))
+    return jvm.gauge_panels(read_series(spark, data_dir))
 
 
 @looks_back
 def jvm_counter_panels(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart log events per level and the growth of the young and old generation."""
-    return jvm.counter_panels(read_samples(spark, data_dir))
+    return jvm.counter_panels(read_series(spark, data_dir))
 
 
 @looks_back
 def gc_pauses(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart minor and major garbage collections by cause."""
-    return jvm.gc_pauses(read_samples(spark, data_dir))
+    return jvm.gc_pauses(read_series(spark, data_dir))
 
 
 @looks_back
 def jvm_memory_usage(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart JVM memory in use per pool, per area and in total."""
-    return jvm.memory_usage(read_samples(spark, data_dir))
+    return jvm.memory_usage(read_series(spark, data_dir))
 
 
 @looks_back
 def pod_cpu_of_limit(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart each pod's CPU use as a percentage of its limit, and the average per namespace."""
-    return cluster.pod_cpu_of_limit(read_samples(spark, data_dir))
+    return cluster.pod_cpu_of_limit(read_series(spark, data_dir))
 
 
 @looks_back
 def container_cpu_of_limit(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart each container's CPU use as a percentage of its own limit."""
-    return cluster.container_cpu_of_limit(read_samples(spark, data_dir))
+    return cluster.container_cpu_of_limit(read_series(spark, data_dir))
 
 
 @looks_back
 def cpu_throttling(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the share of CPU periods in which each container was throttled."""
-    return cluster.cpu_throttling(read_samples(spark, data_dir))
+    return cluster.cpu_throttling(read_series(spark, data_dir))
 
 
 @looks_back
 def pod_memory(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the working-set memory of each pod on its node."""
-    return cluster.pod_memory(read_samples(spark, data_dir))
+    return cluster.pod_memory(read_series(spark, data_dir))
 
 
 @looks_back
 def node_cpu(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart how busy each cluster node is."""
-    return cluster.node_cpu(read_samples(spark, data_dir))
+    return cluster.node_cpu(read_series(spark, data_dir))
 
 
 def container_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,7 +157,7 @@ def container_restarts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def resource_limits_table(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """List the CPU and memory limits that each pod has had."""
-    return cluster.resource_limits(read_samples(spark, data_dir))
+    return cluster.resource_limits(read_series(spark, data_dir))
 
 
 def pod_workloads(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
@@ -199,20 +189,20 @@ def recorder_resources(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
 @looks_back
 def span_latency_p95(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart the 95th percentile span duration from stored histograms."""
-    return spans.latency_p95(read_samples(spark, data_dir))
+    return spans.latency_p95(read_series(spark, data_dir))
 
 
 @looks_back
 def span_throughput(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Chart spans per second from stored call counters."""
-    return spans.throughput(read_samples(spark, data_dir))
+    return spans.throughput(read_series(spark, data_dir))
 
 
 def span_percentile_table(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Tabulate the time-averaged median, 95th and 99th percentile span duration."""
-    return spans.percentile_table(read_samples(spark, data_dir))
+    return spans.percentile_table(read_series(spark, data_dir))
 
 
 def span_count_table(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Tabulate span counts per service, span name and hour."""
-    return spans.count_table(read_samples(spark, data_dir))
+    return spans.count_table(read_series(spark, data_dir))

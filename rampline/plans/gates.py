@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from rampline.functions.times import from_micros
 from rampline.keys import SCOPE
 from rampline.operators import checks, gates
-from rampline.operators.frames import stack
 from rampline.operators.requests import unusable_records
 from rampline.operators.rules import Rules
-from rampline.operators.runs import reference_pairs, run_points, with_lead_in
+from rampline.operators.runs import reference_pairs
 from rampline.panels import standard_rules
-from rampline.panels.catalog import CATALOG, PanelSource, only_panels
-from rampline.panels.points import evaluate_panels
+from rampline.panels.catalog import CATALOG, Catalog, is_panel_in
 from rampline.panels.standard_rules import LOAD_CHECKS, RESOURCE_CHECKS, TOOL_PANELS
 from rampline.parallel import concurrently
 from rampline.plans.checks import evaluate_runs
-from rampline.plans.dashboards import held_from, read_telemetry
+from rampline.plans.dashboards import capture_panels, read_telemetry
 from rampline.plans.requests import rollup_table, set_aside_unusable, unusable_table
-from rampline.plans.selection import Selection, oldest_row
+from rampline.plans.selection import Selection
 from rampline.scratch import materialize, output_folder
+from rampline.sources.coverage import CoverageLedger, take_census
 from rampline.sources.inputs import read_table
 
 
@@ -35,29 +34,29 @@ def _select(
     return Selection.of(runs, pairs.select("run_id", "reference_run_id"), run_ids), pairs
 
 
-def _panels_of(gate_checks: Sequence[gates.GateCheck]) -> list[PanelSource]:
-    return only_panels((check.dashboard, check.panel_id) for check in gate_checks)
+def _panels_of(gate_checks: Sequence[gates.GateCheck]) -> Catalog:
+    return CATALOG.only((check.dashboard, check.panel_id) for check in gate_checks)
 
 
 def _stored_rollup(
     chosen: Selection, records: DataFrame, rollup: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Write the rollup and the unusable requests: all of them, or those of the few judged runs."""
+    """Write the rollup and the unusable requests: all, or those of the few judged, intact runs."""
     spark = records.sparkSession
     table = rollup_table(spark, out_dir)
     if not chosen.is_partial:
-        run_times = chosen.judged.selectExpr("explode(array(start_ts, end_ts)) AS ts")
-        times = records.select("ts").union(run_times.where(F.col("ts") >= oldest_row(records)))
         concurrently(
             spark,
-            lambda: table.replace_days(rollup, covering=times),
+            lambda: table.replace_days(rollup, covering=records.select("ts")),
             lambda: set_aside_unusable(records, out_dir),
         )
         return table.read()
     rollup, unusable = materialize(rollup), unusable_records(records)
-    for *scope, start, end in chosen.judged.select(
-        *SCOPE, F.unix_micros("start_ts"), F.unix_micros("end_ts")
-    ).collect():
+    census = take_census(chosen.judged, {"load_requests": records})
+    complete = CoverageLedger(spark, out_dir).review(census).where("status = 'complete'")
+    intact = chosen.judged.join(complete, "run_id", "left_semi")
+    periods = intact.select(*SCOPE, F.unix_micros("start_ts"), F.unix_micros("end_ts"))
+    for *scope, start, end in periods.collect():
         period, owner = (from_micros(start), from_micros(end)), dict(zip(SCOPE, scope))
         table.replace_period(rollup, *period, **owner)
         unusable_table(spark, out_dir).replace_period(unusable, *period, **owner)
@@ -72,17 +71,15 @@ def load_test_gate(
 ) -> DataFrame:
     """Pass or fail each load test by its tail latency and the rise of its median latency.
 
-    Writes ``unusable_requests``, ``response_time_rollup``, ``latency_points`` (the checked panels),
+    Writes ``unusable_requests``, ``response_time_rollup``, ``snapshots`` (the checked panels),
     ``latency_results`` (per request series) and, last, ``latency_verdicts`` for the calling build.
     """
     out_dir, panels = output_folder(spark, out_dir), _panels_of(LOAD_CHECKS)
     chosen, pairs = _select(spark, data_dir, run_ids)
     data = read_telemetry(chosen, data_dir, panels)
     data = replace(data, rollup=_stored_rollup(chosen, data.records, data.rollup, out_dir))
-    points = chosen.keep_points(
-        evaluate_panels(data, panels).in_runs, f"{out_dir}/latency_points", held_from(data, panels)
-    )
-    results = gates.gate_results(points, data.runs, pairs, LOAD_CHECKS)
+    points = chosen.points(capture_panels(data, panels)[0], out_dir)
+    results = gates.gate_results(points.where("NOT before_start"), data.runs, pairs, LOAD_CHECKS)
     results = chosen.store(results, f"{out_dir}/latency_results")
     verdicts = gates.latency_verdicts(results, tail_check="tail_latency")
     return chosen.store(verdicts, f"{out_dir}/latency_verdicts")
@@ -97,37 +94,28 @@ def resource_gate(
     """Check garbage collection, connection pools and CPU of each load test.
 
     The checked period begins when the ramp-up is over, so before the run if that is negative.
-    Writes ``resource_points`` (the checked panels) and ``resource_results`` (per series).
+    Writes ``snapshots`` (the checked panels) and ``resource_results`` (per series).
     """
     out_dir, panels = output_folder(spark, out_dir), _panels_of(RESOURCE_CHECKS)
     chosen, pairs = _select(spark, data_dir, run_ids)
     data = read_telemetry(chosen, data_dir, panels)
-    points = evaluate_panels(data, panels, periods=with_lead_in(data.runs)).in_runs
-    points = chosen.keep_points(points, f"{out_dir}/resource_points", held_from(data, panels))
+    points = chosen.points(capture_panels(data, panels)[0], out_dir)
     results = gates.gate_results(points, data.runs, pairs, RESOURCE_CHECKS)
     return gates.check_statuses(chosen.store(results, f"{out_dir}/resource_results"))
 
 
-def _panel_is_in(panels: Sequence[tuple[str, int]]):
-    return F.concat_ws("/", "dashboard", "panel_id").isin([f"{d}/{n}" for d, n in panels])
-
-
-def _checked_points(chosen: Selection, data_dir: str, rules: Rules, out_dir: str) -> DataFrame:
+def _checked_points(
+    chosen: Selection, data_dir: str, rules: Rules, catalog: Catalog, out_dir: str
+) -> DataFrame:
     """The points of the checked panels: built-in ones from telemetry, the rest as stored."""
-    built_in = [(source.dashboard, panel.panel_id) for source in CATALOG for panel in source.panels]
-    is_built_in = _panel_is_in([*built_in, *TOOL_PANELS])
+    is_built_in = is_panel_in([*catalog.panels, *TOOL_PANELS])
     checked = rules.checks.where(is_built_in).select("dashboard", "panel_id").distinct()
-    wanted = [tuple(panel) for panel in checked.collect()]
-    panels = only_panels(TOOL_PANELS.get(panel, panel) for panel in wanted)
-
-    stored, data = chosen.read(data_dir, "panel_points"), read_telemetry(chosen, data_dir, panels)
-    others = checks.checked_panels(stored, rules.checks).where(~is_built_in)
-    points = run_points(others, chosen.needed)
-    if panels:
-        computed = standard_rules.as_checked(evaluate_panels(data, panels).in_runs)
-        points = stack(points, computed.where(_panel_is_in(wanted)))
-    begins = held_from(data, panels, otherwise=oldest_row(stored))
-    return chosen.keep_points(points.drop(*SCOPE, "unit"), f"{out_dir}/checked_points", begins)
+    panels = catalog.only(TOOL_PANELS.get(tuple(one), tuple(one)) for one in checked.collect())
+    is_other = checks.is_checked_panel(rules.checks) & ~is_built_in
+    capture = chosen.capture_panel_points(data_dir, is_other)
+    if panels.panels:
+        capture += capture_panels(read_telemetry(chosen, data_dir, panels), panels)[0]
+    return standard_rules.as_checked(chosen.points(capture, out_dir).where("NOT before_start"))
 
 
 def telemetry_verdicts(
@@ -135,16 +123,17 @@ def telemetry_verdicts(
     data_dir: str,
     out_dir: str | None = None,
     run_ids: Sequence[str] | None = None,
+    catalog: Catalog = CATALOG,
+    standard_checks: Sequence[dict] = standard_rules.CHECKS,
 ) -> DataFrame:
     """Evaluate the standard and the provisioned checks on built-in and stored panels alike.
 
     Returns one row per run and check. A rule document with the id of a standard check replaces it.
-    Writes ``checked_points``, which stands in for a run's telemetry once that has expired, and then
-    the tables of ``run_verdicts``.
+    Writes the tables of ``run_verdicts``.
     """
     out_dir = output_folder(spark, out_dir)
     chosen, pairs = _select(spark, data_dir, run_ids)
     documents = read_table(spark, data_dir, "rule_documents")
-    rules = Rules.from_documents(standard_rules.loaded_before(documents, standard_rules.CHECKS))
-    points = _checked_points(chosen, data_dir, rules, out_dir)
+    rules = Rules.from_documents(standard_rules.loaded_before(documents, standard_checks))
+    points = _checked_points(chosen, data_dir, rules, catalog, out_dir)
     return checks.check_summaries(*evaluate_runs(chosen, pairs, points, rules, out_dir))

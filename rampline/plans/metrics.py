@@ -12,8 +12,9 @@ from rampline.operators import samples as ops
 from rampline.operators.chunks import Series, unpack_samples
 from rampline.operators.runs import assign_to_runs
 from rampline.panels import cluster, jvm, pools
-from rampline.scratch import output_folder
+from rampline.scratch import hadoop_path, output_folder
 from rampline.sources.inputs import read_table
+from rampline.sources.series_store import SeriesStore
 from rampline.sources.slices import Slice, looks_back
 from rampline.sources.storage import DayTable
 
@@ -25,6 +26,31 @@ def read_samples(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
 
 
+def read_series(spark: SparkSession, data_dir: str | Slice) -> ops.Samples:
+    """What ranges are computed from: the folder's samples or, without those, its packed series."""
+    part = Slice.of(data_dir)
+    files, raw = hadoop_path(spark, f"{part.data_dir}/metric_samples.parquet")
+    store = SeriesStore(spark, part.data_dir)
+    if files.exists(raw) or store.n_buckets() is None:
+        return read_samples(spark, part)
+    return store.read(part)
+
+
+def _series(spark: SparkSession, data_dir: str | Slice, condition: Column) -> Series:
+    return ops.series_where(read_series(spark, data_dir), condition)
+
+
+def pack_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack metric samples once, so that rates and panels can read them without a shuffle.
+
+    Give those jobs ``out_dir`` as their input. Loading a day again replaces that day and no other.
+    Returns the number of stored series per day and metric.
+    """
+    store = SeriesStore(spark, output_folder(spark, out_dir)).load(read_samples(spark, data_dir))
+    own = store.read().pieces.where("element_at(samples, -1).at >= block_start")
+    return own.groupBy("day", "metric").agg(F.count_distinct(*METRIC_SERIES).alias("series_count"))
+
+
 def sample_store(spark: SparkSession, out_dir: str) -> DayTable:
     """The cleaned samples by day. Sorting by metric lets a selector skip most row groups."""
     return DayTable(spark, f"{out_dir}/samples", order=["metric", *SERVICE, "label_set"])
@@ -77,28 +103,25 @@ def select_series(
 @looks_back
 def align_to_grid(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Put every series on a 15-second grid, carrying its latest value for up to five minutes."""
-    return ranges.align_to_grid(Series.of(read_samples(spark, data_dir)))
+    return ranges.align_to_grid(_series(spark, data_dir, F.lit(True)))
 
 
 @looks_back
 def counter_rates(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute every counter's increase and rate over a sliding minute, corrected for resets."""
-    counters = read_samples(spark, data_dir).where(ops.is_counter())
-    return ranges.counter_rates(Series.of(counters))
+    return ranges.counter_rates(_series(spark, data_dir, ops.is_counter()))
 
 
 @looks_back
 def instant_rates(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute every counter's momentary rate from its last two samples."""
-    counters = read_samples(spark, data_dir).where(ops.is_counter())
-    return ranges.instant_rates(Series.of(counters))
+    return ranges.instant_rates(_series(spark, data_dir, ops.is_counter()))
 
 
 @looks_back
 def gauge_deltas(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     """Compute how far every gauge rose or fell over the last minute."""
-    gauges = read_samples(spark, data_dir).where(~ops.is_counter())
-    return ranges.gauge_deltas(Series.of(gauges))
+    return ranges.gauge_deltas(_series(spark, data_dir, ~ops.is_counter()))
 
 
 def legend_summaries(spark: SparkSession, data_dir: str | Slice) -> DataFrame:

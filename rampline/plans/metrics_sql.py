@@ -123,3 +123,7 @@ FROM ({_label_rows("samples", "metric_samples", "labels")}
       UNION SELECT 'samples', {FILLED_SCOPE}, 'service', service FROM metric_samples
       UNION SELECT 'logs', {FILLED_SCOPE}, 'service', service FROM log_entries)
 WHERE label_value <> ''"""
+
+PACKED_SERIES = f"""
+SELECT day, metric, count(DISTINCT ({SERIES})) AS series_count
+FROM ({STORED_SAMPLES}) GROUP BY ALL"""

@@ -15,8 +15,10 @@ from rampline.parallel import concurrently, materialize_all
 from rampline.plans.checks import VERDICT_TABLE, read_rules
 from rampline.plans.selection import Selection
 from rampline.scratch import output_folder
+from rampline.sources.coverage import REACH, CoverageLedger, take_census
 from rampline.sources.inputs import read_table
-from rampline.sources.retention import POLICIES, SNAPSHOT_LIFETIME, SnapshotStore
+from rampline.sources.retention import POLICIES
+from rampline.sources.snapshots import SNAPSHOT_LIFETIME, Capture, SnapshotStore
 
 # Panels chart metrics, so their raw points live as long as samples do.
 RAW_LIFETIME = POLICIES["metric_samples"].lifetime
@@ -34,23 +36,37 @@ def snapshot_runs(
 ) -> DataFrame:
     """Freeze each run's panel data for 90 days, so that it outlives the raw telemetry.
 
-    A snapshot is taken again only if ``run_ids`` asks for it, since the source may have expired.
+    A snapshot is taken again only if ``run_ids`` asks for it. That takes the run's raw points as
+    they are now, however few; only a run without any keeps its snapshot.
     """
-    is_chosen = F.lit(True) if run_ids is None else F.col("run_id").isin(list(run_ids))
-    store = SnapshotStore(spark, output_folder(spark, out_dir)).take(
-        read_table(spark, data_dir, "test_runs").where(is_chosen),
-        read_table(spark, data_dir, "panel_points"),
-        again=run_ids is not None,
-    )
-    return store.read().where(is_chosen)
+    runs = finished_runs(read_table(spark, data_dir, "test_runs"))
+    store = SnapshotStore(spark, output_folder(spark, out_dir))
+    if run_ids is None:
+        return _completed(store, runs, data_dir).read_panel_points()
+    runs = runs.where(F.col("run_id").isin(list(run_ids)))
+    capture = Selection(runs, runs, is_partial=True).capture_panel_points(data_dir)
+    store.keep(capture, runs, retaken=runs, trust_input=True)
+    return store.read_panel_points(runs)
+
+
+def _completed(store: SnapshotStore, runs: DataFrame, data_dir: str) -> SnapshotStore:
+    """``store`` after taking the snapshots that are missing. No stored point changes."""
+    raw = read_table(runs.sparkSession, data_dir, "panel_points")
+    store.keep(Capture.of_panel_points(raw, runs), runs)
+    return store
 
 
-def _filled_store(spark: SparkSession, data_dir: str, out_dir: str) -> SnapshotStore:
-    """The snapshots in ``out_dir``. They are taken now only if there have never been any."""
-    store = SnapshotStore(spark, out_dir)
-    if store.table.is_new() and store.expiry.limit() is None:
-        store.take(*[read_table(spark, data_dir, name) for name in ("test_runs", "panel_points")])
-    return store
+def snapshot_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show per run and raw table whether its telemetry is complete, expired or was never there.
+
+    ``n_rows`` is what the input holds now, and ``snapshot_rows`` what it held when the run was
+    snapshotted in ``out_dir``. Nothing is written.
+    """
+    runs = finished_runs(read_table(spark, data_dir, "test_runs"))
+    census = take_census(runs, {name: read_table(spark, data_dir, name) for name in REACH})
+    reviewed = CoverageLedger(spark, output_folder(spark, out_dir)).review(census)
+    figures = ["now.n_rows", "now.first_ts", "now.last_ts", "was.n_rows AS snapshot_rows"]
+    return reviewed.selectExpr("run_id", "raw_table", "status", *figures)
 
 
 def expire_snapshots(
@@ -59,8 +75,14 @@ def expire_snapshots(
     out_dir: str | None = None,
     now: datetime = DEFAULT_EXPIRY_TIME,
 ) -> DataFrame:
-    """Expire the snapshots whose 90 days are over at ``now``, and report what stays and goes."""
-    return _filled_store(spark, data_dir, output_folder(spark, out_dir)).expire(now)
+    """Expire the snapshots whose 90 days are over at ``now``, and report what stays and goes.
+
+    The input is read only to fill a store that has never had a snapshot.
+    """
+    store = SnapshotStore(spark, output_folder(spark, out_dir))
+    if store.table.is_new() and store.expiry.limit() is None:
+        _completed(store, finished_runs(read_table(spark, data_dir, "test_runs")), data_dir)
+    return store.expire(now)
 
 
 def _judge_at(
@@ -75,16 +97,14 @@ def _judge_at(
     runs = finished_runs(read_table(spark, data_dir, "test_runs")).withColumn("source", source)
     living, rules = runs.where("source != 'expired'"), read_rules(spark, data_dir)
     raw = read_table(spark, data_dir, "panel_points", [(raw_from, None)])
-    frozen = store.read().where(F.col("expires_ts") >= as_of)
+    frozen = store.read_panel_points().where(F.col("expires_ts") >= as_of)
     points = stack(
         run_points(raw, runs.where("source = 'raw'")),
         frozen.join(runs.where("source = 'snapshot'"), "run_id", "left_semi"),
-    )
+    ).where(checks.is_checked_panel(rules.checks))
     references = runs.selectExpr("run_id AS reference_run_id", "source AS reference_source")
     requirements, pairs = materialize_all(
-        checks.check_requirements(
-            checks.checked_panels(points, rules.checks), bindings.applicable_checks(living, rules)
-        ),
+        checks.check_requirements(points, bindings.applicable_checks(living, rules)),
         reference_pairs(runs).join(references, "reference_run_id", "left"),
     )
 
@@ -125,10 +145,12 @@ def judge_from_snapshots(
 ) -> DataFrame:
     """Judge runs at each of ``moments``, reading those whose raw points are gone from snapshots.
 
-    The snapshots are those that ``snapshot_runs`` keeps in ``out_dir``; judging never changes them.
+    Runs that have no snapshot in ``out_dir`` get one first; stored snapshots are never changed.
     A comparison with a run whose snapshot has expired too is ``lost``, and fails nothing. Writes
     ``comparison_results`` and ``verdicts`` under ``judged_at_<moment>``.
     """
     out_dir = output_folder(spark, out_dir)
-    judge = partial(_judge_at, spark, data_dir, _filled_store(spark, data_dir, out_dir), out_dir)
+    runs = finished_runs(read_table(spark, data_dir, "test_runs"))
+    store = _completed(SnapshotStore(spark, out_dir), runs, data_dir)
+    judge = partial(_judge_at, spark, data_dir, store, out_dir)
     return stack(*concurrently(spark, *[partial(judge, as_of) for as_of in set(moments)]))

@@ -1,13 +1,37 @@
 """What the jobs on snapshots return, as DuckDB SQL."""
 
 from rampline.plans.checks_sql import COMPARISON_RESULTS, REQUIREMENT_RESULTS
-from rampline.plans.common_sql import FINISHED_RUNS, REFERENCE_RUNS, RUN_POINTS
+from rampline.plans.common_sql import FILLED_SCOPE, FINISHED_RUNS, REFERENCE_RUNS, RUN_POINTS
 
 SNAPSHOTS = f"""
 SELECT run_id, dashboard, instance, panel_id, series, ts, value, in_ramp_up,
        run_end_ts + to_hours(90 * 24) AS expires_ts
 FROM ({RUN_POINTS})"""
 
+
+def _census(table: str, before_s: int, after_s: int) -> str:
+    return f"""
+    SELECT run_id, '{table}' AS raw_table, if(count(ts) > 0, 'complete', 'empty') AS status,
+           count(ts) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
+           NULL::bigint AS snapshot_rows
+    FROM ({FINISHED_RUNS}) r LEFT JOIN (SELECT {FILLED_SCOPE}, ts FROM {table}) t
+      ON t.system_under_test = r.system_under_test AND t.test_environment = r.test_environment
+     AND (epoch_us(ts) - epoch_us(start_ts)) / 1e6 + {before_s} >= least(ramp_up_s, 0)
+     AND epoch_us(ts) < epoch_us(end_ts) + {after_s} * 1000000
+    GROUP BY run_id"""
+
+
+# Before any snapshot has been taken.
+COVERAGE = " UNION ALL ".join(
+    [
+        _census("panel_points", 0, 0),
+        _census("load_requests", 0, 10),
+        _census("agent_points", 0, 10),
+        _census("metric_samples", 600, 0),
+        _census("log_entries", 600, 0),
+    ]
+)
+
 EXPIRY_REPORT = f"""
 SELECT run_id, expires_ts, if(is_over, 'removed', 'kept') AS status,
        count(*) FILTER (NOT is_over) AS kept_points, count(*) FILTER (is_over) AS removed_points

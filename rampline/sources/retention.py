@@ -2,10 +2,11 @@
 
 Expiring records a limit in the table, and no row from before it is served from then on. The files
 of expired days are also removed if the same store object wrote them. Files from an earlier run of
-the program are never removed; ``dead_days`` names the folders that hold nothing of use any more.
+the program are never removed; the folders that hold nothing of use any more are reported.
 """
 
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -14,17 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampline.functions.times import DAY, EPOCH, from_micros, micros, shift_time, utc_day
-from rampline.operators.frames import stack
-from rampline.operators.runs import run_points
+from rampline.functions.times import DAY, EPOCH, from_micros, micros, utc_day
+from rampline.operators.frames import literal_rows, stack
 from rampline.parallel import concurrently
 from rampline.scratch import hadoop_path, materialize
-from rampline.sources.storage import DayTable, RunTable
+from rampline.sources.digests import day_digests
+from rampline.sources.storage import DayTable, RunTable, day_of
 
-SNAPSHOT_LIFETIME = 90 * DAY
-SNAPSHOT_TABLE = """
-    run_id string, dashboard string, instance string, panel_id bigint, series string,
-    ts timestamp, value double, in_ramp_up boolean, expires_ts timestamp"""
+_log = logging.getLogger(__name__)
 
 
 class Policy(NamedTuple):
@@ -77,6 +75,31 @@ class ExpiringTable:
         alive = {row.day for row in self.read().select("day").distinct().collect()}
         return [day for day in self.table.days() if day not in alive]
 
+    def dead_bytes(self) -> dict[date, int]:
+        """The size of each of the ``dead_days``."""
+        folders = {day: self._folder(day) for day in self.dead_days()}
+        return {day: fs.getContentSummary(path).getLength() for day, (fs, path) in folders.items()}
+
+    def digests(self, days: Sequence[date]) -> dict[date, str]:
+        """The digest of what is served of each of ``days``. A day is read only the first time."""
+        known = {}
+        for day in set(days).intersection(self.table.days()):
+            files, pattern = self._folder(day, f"{self._digest_mark(day)}/*")
+            known[day] = [mark.getPath().getName() for mark in files.globStatus(pattern) or []]
+        noted = {day: marks[0] for day, marks in known.items() if marks}
+        if unknown := list(known.keys() - noted.keys()):
+            rows = self.read().where(F.col("day").isin(unknown))
+            found = day_digests(rows.drop("day"), self.time)
+            self.note_digests(found)
+            return noted | found
+        return noted
+
+    def note_digests(self, digests: Mapping[date, str]) -> None:
+        """Keep each digest inside its day's folder, so that any rewrite of the day voids it."""
+        for day, digest in digests.items():
+            files, mark = self._folder(day, f"{self._digest_mark(day)}/{digest}")
+            files.mkdirs(mark)
+
     def expire(self, limit: datetime) -> None:
         """Stop serving the rows from before ``limit``. Days without such rows are not touched."""
         spark, path = self.table.spark, self.table.path
@@ -93,8 +116,18 @@ class ExpiringTable:
         if trimmed := [row.day for row in days if row.some]:
             self.table.keep_only(self.is_alive(), trimmed)
         for day in (row.day for row in days if not row.some):
-            files.delete(hadoop_path(spark, f"{path}/day={day}")[1], True)
+            files.delete(self._folder(day)[1], True)
             self._own_days.remove(day)
+        if set(self.table.days()) - self._own_days and (dead := self.dead_bytes()):
+            _log.warning("%s: %d dead days take %d bytes", path, len(dead), sum(dead.values()))
+
+    def _folder(self, day: date, inside: str = ""):
+        return hadoop_path(self.table.spark, f"{self.table.path}/day={day}/{inside}")
+
+    def _digest_mark(self, day: date) -> str:
+        """What is served of the limit's own day depends on the limit."""
+        limit = self.limit()
+        return f"_digest_{micros(limit - EPOCH)}" if limit and day_of(limit) == day else "_digest"
 
 
 class TelemetryStore:
@@ -110,7 +143,10 @@ class TelemetryStore:
         }
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
-        """Copy the days that have more unexpired rows in the given tables than in the store."""
+        """Make each day of the given tables that day of the store. Other days stay as they are.
+
+        A day whose unexpired rows have the digest of the stored ones is not written again.
+        """
         concurrently(self.spark, *[partial(self._load, *table) for table in tables.items()])
 
     def read(self, name: str) -> DataFrame:
@@ -124,16 +160,30 @@ class TelemetryStore:
         concurrently(self.spark, *[partial(self.tables[n].expire, at) for n, at in limits.items()])
         return report
 
+    def dead_space(self) -> DataFrame:
+        """The ``path`` and ``bytes`` of each folder that holds only expired rows."""
+        folders = [
+            {"table_name": name, "path": f"{one.table.path}/day={day}", "bytes": size}
+            for name, one in self.tables.items()
+            if not one.table.is_new()
+            for day, size in one.dead_bytes().items()
+        ]
+        listed = literal_rows(folders, "table_name string, path string, bytes bigint")
+        return self.spark.range(1, numPartitions=1).select(listed)
+
     def _load(self, name: str, rows: DataFrame) -> None:
         stored = self.tables[name]
-        rows = rows.where(stored.is_alive())
+        rows, changed = rows.where(stored.is_alive()), {}
         if not stored.table.is_new():
-            day = utc_day(stored.time).alias("day")
-            held = dict(stored.read().groupBy("day").count().collect())
-            grown = [one for one, n in rows.groupBy(day).count().collect() if n > held.get(one, 0)]
-            rows = rows.where(day.isin(grown))
+            given = day_digests(rows, stored.time)
+            held = stored.digests(list(given))
+            changed = {day: digest for day, digest in given.items() if digest != held.get(day)}
+            if not changed:
+                return
+            rows = rows.where(utc_day(stored.time).isin(list(changed)))
         with stored.writing() as table:
             table.replace_days(rows)
+        stored.note_digests(changed)
 
     def _census(self, name: str, limit: datetime) -> DataFrame:
         is_kept = F.col(self.policies[name].time) >= limit
@@ -143,42 +193,3 @@ class TelemetryStore:
             .groupBy(F.lit(name).alias("table_name"), "day")
             .agg(F.count_if(is_kept).alias("kept_rows"), F.count_if(~is_kept).alias("removed_rows"))
         )
-
-
-class SnapshotStore:
-    """The frozen panel points of runs in ``<parent>/snapshots``. A snapshot expires as a whole."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        self.table = RunTable(spark, f"{parent}/snapshots", SNAPSHOT_TABLE)
-        self.expiry = ExpiringTable(self.table, "expires_ts")
-
-    def take(
-        self, runs: DataFrame, panel_points: DataFrame, again: bool = False
-    ) -> "SnapshotStore":
-        """Snapshot the runs that have none, or ``again`` all of them. Expired ones stay expired."""
-        expires = shift_time("end_ts", SNAPSHOT_LIFETIME)
-        runs = runs.where(self.expiry.is_alive(expires))
-        if not again and not self.table.is_new():
-            taken = self.table.read().select("run_id").distinct()
-            runs = materialize(runs.join(taken, "run_id", "left_anti"))
-        frozen = run_points(panel_points, runs, [expires.alias("expires_ts"), RunTable.run_day()])
-        with self.expiry.writing() as table:
-            table.replace_runs(frozen, runs)
-        return self
-
-    def read(self) -> DataFrame:
-        """The points of the snapshots that have not been expired."""
-        return self.expiry.read().drop("day")
-
-    def expire(self, now: datetime) -> DataFrame:
-        """Expire the snapshots whose time was up before ``now``, and report on every snapshot."""
-        before = materialize(self.read().groupBy("run_id", "expires_ts").count())
-        self.expiry.expire(now)
-        after = self.read().groupBy("run_id").agg(F.count("*").alias("kept_points"))
-        return before.join(after, "run_id", "left").selectExpr(
-            "run_id",
-            "expires_ts",
-            "if(kept_points IS NULL, 'removed', 'kept') AS status",
-            "coalesce(kept_points, 0) AS kept_points",
-            "count - coalesce(kept_points, 0) AS removed_points",
-        )

@@ -13,17 +13,18 @@ from rampline.operators.ranges import LOOKBACK
 
 _SCOPE = {"systems": "system_under_test", "environments": "test_environment"}
 _SERVICE = {**_SCOPE, "services": "service"}
+_LABELS = {
+    "pods": "labels['pod']",
+    "levels": "upper(labels['level'])",
+    "requests": "labels['request_name']",
+}
 
 # Per table, SQL for the value that each choice of a slice is compared with.
 _VARIABLES = {
     "test_runs": {**_SCOPE, "runs": "run_id"},
     "load_requests": {**_SCOPE, "requests": "coalesce(name, label, '')"},
-    "metric_samples": {
-        **_SERVICE,
-        "pods": "labels['pod']",
-        "levels": "upper(labels['level'])",
-        "requests": "labels['request_name']",
-    },
+    "metric_samples": {**_SERVICE, **_LABELS},
+    "packed_series": {name: f"nullif({sql}, '')" for name, sql in _SERVICE.items()} | _LABELS,
     "agent_points": {**_SCOPE, "services": "tags['service']"},
     "panel_points": _SCOPE,
     "trace_spans": {

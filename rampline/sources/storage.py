@@ -79,7 +79,7 @@ class _PartitionedTable:
     def _read_days(self, days: Sequence[date]) -> DataFrame:
         return self.read_with_day().where(F.col("day").isin(list(days)))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame) -> DataFrame:
         """Hold ``rows`` and their ``day`` to the table's schema; without one, adopt theirs."""
         if self._schema is None:
             self._schema = rows.drop("day").schema.toNullable()
@@ -164,7 +164,7 @@ class DayTable(_PartitionedTable):
             self._rewrite(self._dated(rows), covered)
         else:
             expanded = expand(self._arranged(rows.withColumn("day", utc_day(self.time))))
-            self._replace(self._conform(expanded), covered)
+            self._replace(self.conform(expanded), covered)
         return self
 
     def replace_period(
@@ -221,7 +221,7 @@ class DayTable(_PartitionedTable):
         return self
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return self._conform(rows.withColumn("day", utc_day(self.time)))
+        return self.conform(rows.withColumn("day", utc_day(self.time)))
 
 
 class RunTable(_PartitionedTable):
@@ -245,6 +245,11 @@ class RunTable(_PartitionedTable):
         stored = self._read_days(_days_in(run_days))
         return stored.join(run_days, "run_id", "left_semi").drop("day")
 
+    def find_runs(self, runs: DataFrame) -> DataFrame:
+        """The rows of ``runs``, also of those whose start has moved to another day since."""
+        stored = self._read_days(self.days_holding(runs))
+        return stored.join(runs, "run_id", "left_semi").drop("day")
+
     def days_holding(self, runs: DataFrame) -> list[date]:
         """The days that have rows of ``runs`` now, wherever the runs have moved since."""
         if self.is_new():
@@ -261,7 +266,7 @@ class RunTable(_PartitionedTable):
         Rows that were assigned to ``runs`` can bring their ``run_day`` along, which saves a join.
         """
         run_days = runs.select("run_id", self.run_day())
-        fresh = self._conform(rows if "day" in rows.columns else rows.join(run_days, "run_id"))
+        fresh = self.conform(rows if "day" in rows.columns else rows.join(run_days, "run_id"))
         if self.is_new():
             self._write(fresh, "overwrite")
             return self

@@ -42,7 +42,8 @@ class StreamJob(ABC):
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = f"{output_folder(spark, out_dir)}/{self.name}"
+        self.out_dir = output_folder(spark, out_dir)
+        self.folder = f"{self.out_dir}/{self.name}"
         self.files_per_batch = files_per_batch
 
     @abstractmethod

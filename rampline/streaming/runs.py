@@ -45,7 +45,7 @@ class RunChecks(StreamJob):
         chosen = Selection.around(materialize(affected), seen, links)
         chosen = replace(chosen, former_days=self._seen.days_holding(batch))
         rules = read_rules(self.spark, self.data_dir)
-        points = checked_points(chosen.read(self.data_dir, "panel_points"), chosen.needed, rules)
+        points = checked_points(chosen, self.data_dir, rules, self.out_dir)
         evaluate_runs(chosen, pairs, points, rules, self.folder)
         self._seen.replace_runs(batch, batch, chosen.former_days)
 
