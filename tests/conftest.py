@@ -2,6 +2,7 @@ import inspect
 import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -14,12 +15,14 @@ from tests.support.tables import add_file
 
 # A test that uses one of these sees or changes the whole process, and so has to run alone.
 PROCESS_WIDE_FIXTURES = {"caplog", "capsys", "monkeypatch", "recwarn"}
+COMMON_FIXTURES = {"spark", "cluster_like", "sample_dir", "data_dir", "tmp_path"}
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # An unusual zone shows up any result that depends on it.
@@ -61,28 +64,59 @@ def data_dir(spark, sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module", autouse=True)
-def started_tests(request, tmp_path_factory):
-    """Start a module's tests side by side in threads; each then only waits for its own outcome.
+def runs_alone(test: pytest.Function) -> bool:
+    return not PROCESS_WIDE_FIXTURES.isdisjoint(test.fixturenames)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=runs_alone)
+
+
+def given(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def fixtures_of(test: pytest.Function) -> set[str]:
+    return inspect.signature(test.function).parameters.keys() - given(test).keys()
+
+
+@contextmanager
+def side_by_side(request, tests: list[pytest.Function], threads: int):
+    """Start tests in threads; each then only waits for its own outcome.
 
     On small tables a job mostly waits for one short stage after another, so this saves minutes.
     The tests' fixtures, other than ``tmp_path``, must last for the module or the session.
     """
 
-    def argument(test: pytest.Function, name: str):
-        if hasattr(test, "callspec") and name in test.callspec.params:
-            return test.callspec.params[name]
-        return tmp_path_factory.mktemp("t") if name == "tmp_path" else request.getfixturevalue(name)
-
-    pool, started = ThreadPoolExecutor(6), {}
-    for test in request.session.items:
-        if test.module is request.module and PROCESS_WIDE_FIXTURES.isdisjoint(test.fixturenames):
-            names = inspect.signature(test.function).parameters
-            started[test] = pool.submit(test.function, **{n: argument(test, n) for n in names})
-    yield started
+    def fixture(name: str):
+        if name == "tmp_path":
+            return request.getfixturevalue("tmp_path_factory").mktemp("t")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(threads)
+    yield {
+        test: pool.submit(test.function, **given(test), **{n: fixture(n) for n in fixtures_of(test)})
+        for test in tests
+        if "started_tests" in test.fixturenames and not runs_alone(test)
+    }
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session")
+def common_tests(request):
+    """The tests that need nothing of their module start with the session."""
+    tests = [test for test in request.session.items if fixtures_of(test) <= COMMON_FIXTURES]
+    with side_by_side(request, tests, threads=6) as started:
+        yield started
+
+
+@pytest.fixture(scope="module", autouse=True)
+def started_tests(request, common_tests):
+    own = [test for test in request.session.items if test.module is request.module]
+    with side_by_side(request, [t for t in own if t not in common_tests], threads=4) as started:
+        yield common_tests | started
+
+
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     started = pyfuncitem.funcargs["started_tests"]
