@@ -1,18 +1,20 @@
 """The built-in panels in the common layout, and the standard rules that point at them."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rampline.operators.targets import MetricTarget, Term
 from rampline.operators.traces import CALLS_METRIC
 from rampline.panels import standard_rules
-from rampline.panels.catalog import CATALOG, Telemetry, only_panels
+from rampline.panels.catalog import CATALOG, Catalog, Telemetry
 from rampline.panels.points import evaluate_panels
 from rampline.plans import dashboards, logs_sql, requests_sql
 from rampline.plans import dashboards_sql as sql
 from rampline.plans.common_sql import in_runs
 from tests.support.sql import assert_same_rows, run_sql
-from tests.support.tables import at, frame, rows, run, sample
+from tests.support.tables import DAY, at, frame, rows, run, sample
 
-PANELS = [(source.dashboard, panel.panel_id) for source in CATALOG for panel in source.panels]
+PANELS = CATALOG.panels
 
 # Per panel: the statement that it draws on, that statement's time column, and the charted value.
 CHARTED = {
@@ -20,6 +22,10 @@ CHARTED = {
     ("load", 38): (requests_sql.LOAD_THROUGHPUT, "bucket_ts", "if(is_total, passed_per_s, NULL)"),
     ("load", 44): (requests_sql.LOAD_ERRORS, "bucket_ts", "errors_per_s"),
     ("db_pool", 18): (sql.DB_POOL_CONNECTIONS, "tick_ts", "idle"),
+    ("db_pool", 16): (sql.DB_POOL_TIMINGS, "tick_ts", "acquire_s"),
+    ("http_pool", 106): (sql.HTTP_POOL_USAGE, "tick_ts", "in_use"),
+    ("pod_metrics", 99): (sql.POD_CPU_OF_LIMIT, "tick_ts", "if(panel = 'average', pct, NULL)"),
+    ("namespace_resources", 24): (sql.CONTAINER_RESTARTS, "tick_ts", "delta_1m"),
     ("db_pool", 24): (sql.DB_POOL_TIMINGS, "tick_ts", "timeouts_per_s"),
     ("http_pool", 110): (sql.HTTP_POOL_USAGE, "tick_ts", "pending"),
     ("jvm", 61): (sql.JVM_GAUGES, "tick_ts", "if(panel = 'descriptors', value, NULL)"),
@@ -51,7 +57,8 @@ def test_panel_ids_are_unique_and_cover_the_standard_rules():
 
 def test_every_source_yields_points(points):
     charted = set(rows(points.select("dashboard", "panel_id").distinct()))
-    for source in CATALOG:
+    assert {target.dashboard for target in CATALOG.targets} <= {name for name, _ in charted}
+    for source in CATALOG.sources:
         assert any((source.dashboard, panel.panel_id) in charted for panel in source.panels), source
 
 
@@ -85,9 +92,29 @@ def test_span_points_go_to_the_one_scope_that_can_claim_them_or_are_reported(spa
     data = Telemetry(
         frame(spark, "test_runs", runs), samples=frame(spark, "metric_samples", calls + own)
     )
-    in_runs, unattributed = evaluate_panels(data, only_panels([("span_latency", 65)]))
+    in_runs, unattributed = evaluate_panels(data, CATALOG.only([("span_latency", 65)]))
     assert rows(in_runs, "run_id", "ts") == [("acc", at(15)), ("acc", at(45))]
     assert rows(unattributed, "instance", "ts") == [
         *[("stranger", at(second)) for second in (15, 30, 45)],
         ("web", at(30)),
     ]
+
+
+def test_a_new_panel_is_one_more_row_and_samples_outside_runs_are_never_packed(spark):
+    errors = Term("hits_total", "rate", 30, "sum", [("status", "=~", "5..")])
+    terms = [errors, Term("hits_total", "rate", 30, "sum")]
+    catalog = Catalog([MetricTarget("own", 1, "share", terms, series=["errors of", "{uri}"])])
+    counters = [
+        sample(start + second, 1000 + slope * second, uri="/", status=status)
+        for start in (0, DAY)
+        for second in (-15, 0)
+        for status, slope in {"200": 6, "500": 1, "503": 1}.items()
+    ]
+    # Packing is the first step that looks at labels.
+    labels = F.when(F.col("ts") <= at(0), F.col("labels")).otherwise(F.raise_error("packed"))
+    samples = frame(spark, "metric_samples", counters).checkpoint().withColumn("labels", labels)
+    data = Telemetry(frame(spark, "test_runs", [run("only", 0, 10)]), samples=samples)
+    charted = evaluate_panels(data, catalog).in_runs
+    assert rows(charted, "instance", "series", "ts", "value") == [
+        ("web", "errors of | /", at(0), 0.25)
+    ]

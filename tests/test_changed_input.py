@@ -17,12 +17,14 @@ from rampline.plans import (
     requests,
     snapshots,
 )
-from rampline.sources.retention import POLICIES, SnapshotStore
+from rampline.sources.retention import POLICIES, TelemetryStore
 from rampline.sources.schemas import BY_TABLE
+from rampline.sources.snapshots import SnapshotStore
 from tests.support.tables import (
     DAY,
     HOUR,
     at,
+    frame,
     panel_point,
     request,
     rows,
@@ -34,10 +36,12 @@ from tests.test_judging import LOWER_IS_BETTER, around
 
 TAGS = ["gatling", "spring"]
 RUNS = [run("base", 0, 60, tags=TAGS, is_baseline=True), run("new", DAY, DAY + 60, tags=TAGS)]
+FEW_POINTS = {"kind": "compare", "doc_id": "short", "dashboard": "gc", "compare": {"n_threshold": 4}}
 RISE = {"evaluate": "avg", "comparison": {"op": "pst", "allowed": 0.1}}
 DOCUMENTS = [
     *[{"kind": "profile", "doc_id": tag, "profile": tag, "tags": [tag]} for tag in TAGS],
     *LOWER_IS_BETTER,
+    FEW_POINTS,
     {
         "kind": "binding",
         "doc_id": "jvm",
@@ -87,12 +91,20 @@ def telemetry(**levels: int) -> dict[str, list[dict]]:
     return tables
 
 
+def with_strays(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Each table with one more row: of another system, and older than any run."""
+    stray = {"ts": at(-5 * DAY), "system_under_test": "other"}
+    return {name: [*records, records[0] | stray] for name, records in tables.items()}
+
+
 # Per job: the rows that say that the run has become worse than its baseline.
 WORSE = {
     gates.load_test_gate: "degraded_series = 1",
     gates.resource_gate: "check_name = 'http_pool' AND status = 'failed'",
     gates.telemetry_verdicts: "check_id = 'pause' AND status = 'failed'",
+    checks.run_verdicts: "failed = 1",
     regressions.detect_regressions: "conclusion = 'regression'",
+    regressions.telemetry_regressions: "label = 'regression'",
 }
 
 
@@ -104,11 +116,40 @@ def test_a_baseline_outlives_its_input_and_corrections_count(spark, tmp_path, jo
         return rows(rerun(job, tables, **options).where(WORSE[job]), "run_id")
 
     assert worse(telemetry(base=1), run_ids=["base"]) == []
+    assert worse(telemetry(new=5), run_ids=["base"]) == [], "judged again without its telemetry"
     assert worse(telemetry(new=5), run_ids=["new"]) == [("new",)], "the baseline has expired"
     assert worse(telemetry(new=5)) == [("new",)], "judging all runs must not erase it either"
     assert worse(telemetry(new=1)) == [], "the run's telemetry was corrected"
 
 
+@pytest.mark.parametrize(
+    ("first", "job"),
+    [(snapshots.snapshot_runs, checks.run_verdicts), (gates.telemetry_verdicts, gates.load_test_gate)],
+)
+def test_one_jobs_snapshots_serve_another_despite_stray_old_rows(spark, tmp_path, first, job):
+    rerun = Reruns(spark, tmp_path)
+    rerun(first, telemetry(base=1))
+    assert rows(rerun(job, with_strays(telemetry(new=5))).where(WORSE[job]), "run_id") == [("new",)]
+
+
+def test_the_ledger_tells_lost_rows_from_corrected_ones(spark, tmp_path):
+    rerun, points = Reruns(spark, tmp_path), telemetry(base=1, new=1)["panel_points"]
+    rerun(snapshots.snapshot_runs, {"panel_points": points})
+    # The baseline loses its first two points, and the other run one in the middle.
+    coverage = rerun(snapshots.snapshot_coverage, {"panel_points": points[2:7] + points[8:]})
+    assert rows(coverage.where("status != 'empty'"), "run_id", "status", "n_rows") == [
+        ("base", "expired", 3),
+        ("new", "complete", 4),
+    ]
+
+
+def test_a_run_that_comes_after_the_first_call_is_snapshotted_too(spark, tmp_path):
+    rerun, moments = Reruns(spark, tmp_path), [at(30 * DAY)]
+    rerun(snapshots.snapshot_runs, {**telemetry(base=1), "test_runs": RUNS[:1]})
+    judged = rerun(snapshots.judge_from_snapshots, telemetry(new=5), moments=moments)
+    assert rows(judged.where("run_id = 'new'"), "source", "failed") == [("snapshot", 2)]
+
+
 @pytest.mark.parametrize("run_ids", [None, ["base"]])
 def test_a_gate_does_not_pass_on_requests_that_have_become_unusable(spark, tmp_path, run_ids):
     rerun = Reruns(spark, tmp_path)
@@ -149,13 +190,14 @@ def test_a_run_keeps_its_dashboards_when_its_samples_expire(spark, tmp_path):
     assert rows(instances, "run_id", "instance") == [("base", "web"), ("new", "web")]
 
 
-def test_an_episode_across_midnight_is_announced_once_when_its_first_day_expires(spark, tmp_path):
+@pytest.mark.parametrize("add", [dict, with_strays], ids=["alone", "with a stray old sample"])
+def test_an_episode_is_announced_once_although_its_first_day_expires(spark, tmp_path, add):
     rerun = Reruns(spark, tmp_path)
 
     def notices(start: int, end: int) -> list[tuple]:
         gauges = [f"hikaricp_connections_{name}" for name in ("active", "max")]
         full = [sample(s, 10, name, pool="p") for s in range(start, end, 15) for name in gauges]
-        sent = rerun(alerts.alert_notifications, {"metric_samples": full})
+        sent = rerun(alerts.alert_notifications, add({"metric_samples": full}))
         return rows(sent, "tick_ts", "reason", "members")
 
     assert notices(-120, 120) == notices(0, 600) == [(at(-120), "start", 1)]
@@ -178,7 +220,27 @@ def test_a_second_pass_of_retention_copies_and_removes_nothing(spark, tmp_path):
     assert report(seconds, DAY + HOUR) == [(1, 0), (1, 0)]
     assert rerun.files() == written and len(written) == 2
     assert report([*seconds, 2 * DAY + 1], 2 * DAY) == [(0, 1), (2, 0)]
-    assert report(seconds, 2 * DAY) == [(2, 0)]
+    assert report(seconds, 2 * DAY) == [(1, 0)], "a smaller delivery replaces its day too"
+
+
+def test_a_corrected_day_reaches_the_store_and_an_unchanged_one_is_left_alone(spark, tmp_path):
+    def written_days(samples: list[dict]) -> int:
+        before, store = set(tmp_path.rglob("*.parquet")), TelemetryStore(spark, str(tmp_path))
+        store.load({"metric_samples": frame(spark, "metric_samples", samples)})
+        expected = sorted((one["ts"], one["value"]) for one in samples)
+        assert rows(store.read("metric_samples"), "ts", "value") == expected
+        return len({file.parent for file in set(tmp_path.rglob("*.parquet")) - before})
+
+    assert written_days([sample(0, 1, a="x", b="y"), sample(DAY, 2), sample(DAY + 1, 3)]) == 2
+    same = sample(0, 1, b="y", a="x")
+    assert written_days([sample(DAY + 1, 3), sample(DAY, 2), same]) == 0, "in another order"
+    assert written_days([same, sample(DAY, 3), sample(DAY + 1, 2)]) == 1, "as many rows"
+    assert written_days([same, sample(DAY + 5, 9)]) == 1, "fewer rows"
+
+    store = TelemetryStore(spark, str(tmp_path))
+    store.tables["metric_samples"].expire(at(DAY))
+    ((_, path, size),) = rows(store.dead_space())
+    assert path.endswith(f"day={at(0).date()}") and size > 0
 
 
 def test_an_expired_snapshot_is_neither_served_nor_taken_again(spark, tmp_path):

@@ -9,6 +9,7 @@ from rampline.functions.times import MINUTE, SECOND
 from rampline.operators.chunks import Series
 from rampline.operators.ranges import align_to_grid, counter_rates, gauge_deltas, instant_rates
 from rampline.operators.samples import label_in, label_matches, select_series
+from rampline.operators.targets import MetricTarget, Term, evaluate_targets, target_table
 from tests.support.sql import assert_same_rows
 from tests.support.tables import HOUR, at, dicts, frame, rows, run, sample
 
@@ -88,21 +89,31 @@ def test_many_small_series_of_one_metric_are_not_taken_for_dense(spark):
     assert Series.of(samples, max_packed=5).dense is None
 
 
-@pytest.mark.parametrize("evaluate", [align_to_grid, counter_rates])
-def test_shared_chunks_give_the_same_ranges_also_across_an_hour(spark, evaluate):
+def charted(spark, series: Series, term: Term, start: int, end: int):
+    targets = target_table(spark, [MetricTarget("own", 1, "count", [term])])
+    return evaluate_targets(series, targets, frame(spark, "test_runs", [run("only", start, end)]))
+
+
+@pytest.mark.parametrize(
+    ("function", "window_s", "evaluate", "column"),
+    [("latest", 300, align_to_grid, "value"), ("increase", 60, counter_rates, "increase")],
+)
+def test_targets_give_the_same_ranges_also_across_an_hour(
+    spark, function, window_s, evaluate, column
+):
     records = [sample(HOUR + s, s % 50, pod=pod) for s in range(-700, 200, 10) for pod in "ab"]
     series = Series.of(frame(spark, "metric_samples", records))
-    alone, shared = (
-        evaluate(select_series(one, "hits_total", label("pod") == "a", labels=["pod"]))
-        for one in (series, series.shared(10 * MINUTE))
+    alone = evaluate(select_series(series, "hits_total", label("pod") == "a"))
+    term = Term("hits_total", function, window_s, matchers=[("pod", "=", "a")])
+    assert_same_rows(
+        charted(spark, series, term, 0, 2 * HOUR).select("ts", "value").toArrow(),
+        alone.selectExpr("tick_ts AS ts", f"{column} AS value").toArrow(),
     )
-    assert_same_rows(shared.toArrow(), alone.toArrow())
 
 
-def test_shared_chunks_are_evaluated_only_around_the_given_periods(spark):
+def test_targets_are_evaluated_only_within_the_runs(spark):
     series = series_of(spark, [(second, 1) for second in range(0, 6 * HOUR, 60)])
-    periods = frame(spark, "test_runs", [run("across", 2 * HOUR - 20, 2 * HOUR + 20)])
-    ticks = rows(align_to_grid(series.shared(10 * MINUTE, periods)), "tick_ts")
+    ticks = rows(charted(spark, series, Term("hits_total"), 2 * HOUR - 20, 2 * HOUR + 20), "ts")
     assert ticks == [(at(2 * HOUR + second),) for second in (-15, 0, 15)]
 
 

@@ -23,15 +23,21 @@ from rampline.plans.metrics_sql import COUNTER_RATES
 from tests.support.sql import assert_same_rows, run_sql
 from tests.support.tables import HOUR, at, panel_point, rows, run, write_tables
 
+CHECK_TABLES = ["comparison_results", "requirement_results", "verdicts"]
+
+# Per job: the tables that it writes besides the snapshots and their coverage.
 RUN_JOBS = {
-    gates.load_test_gate: (
-        "latency_points latency_results latency_verdicts response_time_rollup unusable_requests"
-    ),
-    gates.telemetry_verdicts: "checked_points comparison_results requirement_results verdicts",
-    gates.resource_gate: "resource_points resource_results",
-    checks.run_verdicts: "comparison_results requirement_results verdicts",
-    regressions.detect_regressions: " ".join(sorted(regressions.STAGE_TABLES)),
-    snapshots.snapshot_runs: "snapshots",
+    gates.load_test_gate: [
+        "latency_results",
+        "latency_verdicts",
+        "response_time_rollup",
+        "unusable_requests",
+    ],
+    gates.telemetry_verdicts: CHECK_TABLES,
+    gates.resource_gate: ["resource_results"],
+    checks.run_verdicts: CHECK_TABLES,
+    regressions.detect_regressions: regressions.STAGE_TABLES,
+    snapshots.snapshot_runs: [],
 }
 
 
@@ -54,7 +60,7 @@ def test_a_run_judged_alone_gets_the_same_rows_and_replaces_no_others(
     out = tmp_path / job.__name__
     together = rows(job(spark, data_dir, str(out)))
     before = stored_tables(spark, out)
-    assert " ".join(before) == RUN_JOBS[job]
+    assert set(before) == {"snapshots", "coverage", *RUN_JOBS[job]}
 
     positions = dict(rows(runs.pick_reference_runs(spark, data_dir), "run_id", "run_no"))
     chosen = max({row[0] for row in together}, key=lambda run_id: (positions[run_id], run_id))
