@@ -8,6 +8,7 @@ from rampline.functions.times import SECOND, micros
 from rampline.operators.frames import named, stack
 from rampline.operators.ordered import highest, over_earlier_rows
 from rampline.operators.runs import reference_runs
+from rampline.operators.skew import lookup
 from rampline.operators.traces import first_arrivals, request_name_of, run_id_of, span_end
 from rampline.parallel import materialize_all
 from rampline.scratch import materialize
@@ -25,7 +26,8 @@ def _self_times(spans: DataFrame) -> DataFrame:
         "start AS child_start",
         "end AS child_end",
     )
-    inside = spans.join(children, ["trace_id", "span_id"]).selectExpr(
+    with_parent = lookup(children, spans, ["trace_id", "span_id"], spread_by="child_id")
+    inside = with_parent.dropna(subset="start").selectExpr(
         "trace_id",
         "span_id",
         "child_id",

@@ -9,7 +9,7 @@ salted, since most spans of a wide trace point at the same ancestor.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.operators.frames import computed_once, named
+from rampline.operators.frames import computed_once, named, stack
 from rampline.operators.skew import lookup, split_oversized
 from rampline.operators.traces import first_arrivals
 from rampline.scratch import materialize, stash
@@ -112,3 +112,20 @@ def _with_joins(spans: DataFrame) -> DataFrame:
             "start_us - first_us AS offset_us",
         )
     )
+
+
+def opened_traces(spans: DataFrame, requested: DataFrame) -> DataFrame:
+    """The ``spans`` of the ``requested`` traces with depth and offset, and the traces not ``found``.
+
+    ``requested`` has one row per trace_id, whose other columns are passed on. A trace without spans
+    has one row with the span_id ''.
+    """
+    ids = ["trace_id", "span_id"]
+    own = ["parent_span_id", "service", "span_name", "start_ts", "duration_us"]
+    unique = materialize(first_arrivals(spans, *own, "arrival_ts"))
+    found = lookup(unique, requested, ["trace_id"], spread_by="span_id")
+    missing = requested.join(unique.select("trace_id").distinct(), "trace_id", "left_anti")
+    return stack(
+        found.join(trace_trees(unique), ids).withColumn("found", F.lit(True)),
+        missing.selectExpr("*", "'' AS span_id", "false AS found"),
+    ).select(*ids, "found", *requested.drop("trace_id").columns, *own, "depth", "offset_us")

@@ -12,6 +12,7 @@ from rampline.functions.times import HOUR, MINUTE, TICK, ceil_time, floor_time,
 from rampline.keys import SCOPE
 from rampline.operators.frames import computed_once, named
 from rampline.operators.ordered import running_totals
+from rampline.operators.skew import lookup
 from rampline.scratch import materialize
 
 # The span attributes with which load scripts mark their requests.
@@ -122,21 +123,32 @@ def service_graph(spans: DataFrame) -> DataFrame:
     )
 
 
+def _mentioned_ids() -> Column:
+    """A generator of the distinct trace ids in a log line."""
+    ids = F.array_distinct(F.regexp_extract_all("line", F.lit(_TRACE_ID), 0))
+    return F.explode(ids).alias("trace_id")
+
+
+def traces_with_errors(logs: DataFrame) -> DataFrame:
+    """Each trace that lines of the level ERROR mention, with the number of its ``error_lines``."""
+    mentions = logs.where(F.col("labels")["level"] == "ERROR").select(_mentioned_ids())
+    return mentions.groupBy("trace_id").agg(F.count("*").alias("error_lines"))
+
+
 def trace_logs(spans: DataFrame, logs: DataFrame, margin: timedelta = HOUR) -> DataFrame:
     """Each span with the log lines that mention its trace within ``margin`` around it.
 
     The lines of a trace are dealt into cells by time and a salt, so a busy trace is joined in many
-    tasks. Only the spans of mentioned traces are shuffled, and only to the cells that have lines.
+    tasks. Its spans learn of those cells by a salted join, and go only to the ones near them.
     """
 
     def period_of(time: Column | str) -> Column:
         return floor_time(time, 4 * margin + MINUTE)
 
-    mentioned_ids = F.array_distinct(F.regexp_extract_all("line", F.lit(_TRACE_ID), 0))
     cell = F.struct(period_of("ts").alias("period"), F.pmod(F.hash("ts", "line"), F.lit(_SALTS)))
     mentions = materialize(
         logs.select(
-            F.explode(mentioned_ids).alias("trace_id"),
+            _mentioned_ids(),
             *named(cell=cell, log_ts=F.col("ts"), log_service=F.col("service")),
             "line",
         )
@@ -144,7 +156,7 @@ def trace_logs(spans: DataFrame, logs: DataFrame, margin: timedelta = HOUR) -> D
     cells = mentions.groupBy("trace_id").agg(F.collect_set("cell").alias("cells"))
     first, last = shift_time("start_ts", -margin), shift_time(span_end(), margin)
     near = F.filter("cells", lambda one: one.period.between(period_of(first), last))
-    mentioned = spans.join(cells, "trace_id")
+    mentioned = lookup(spans, cells, ["trace_id"], spread_by="span_id").dropna(subset="cells")
     reaches = first_arrivals(mentioned, *named(first=first, last=last, near=near))
     return (
         reaches.withColumn("cell", F.explode("near"))

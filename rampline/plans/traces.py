@@ -1,18 +1,21 @@
 """Jobs on the spans of sampled traces."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampline.functions.patterns import matches_whole
-from rampline.functions.times import DAY
+from rampline.functions.times import HOUR, SECOND, from_micros
 from rampline.operators import traces
 from rampline.operators.trace_time import time_breakdown
-from rampline.operators.trace_trees import trace_trees
+from rampline.operators.trace_trees import opened_traces, trace_trees
+from rampline.parallel import concurrently
 from rampline.scratch import materialize, output_folder
 from rampline.sources.inputs import read_table
 from rampline.sources.slices import Slice
+from rampline.sources.span_store import SpanStore, id_table
 from rampline.sources.storage import DayTable
 
 
@@ -20,12 +23,44 @@ def _spans(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     return read_table(spark, data_dir, "trace_spans")
 
 
+def _spans_of(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """All spans of the ``wanted`` traces, on any day. A span store knows which days to open."""
+    store = SpanStore(spark, folder)
+    if store.index.is_new():
+        return traces.get_traces(_spans(spark, folder), wanted)
+    return store.fetch(materialize(wanted))
+
+
 def _whole_traces(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
-    """All spans of the traces that have a span in the slice, up to a day outside its period."""
+    """All spans of the traces that have a span in the slice."""
+    spans = _spans(spark, data_dir)
     if not isinstance(data_dir, Slice):
-        return _spans(spark, data_dir)
-    around = _spans(spark, data_dir.period_only().widened(DAY, DAY))
-    return traces.get_traces(around, _spans(spark, data_dir).select("trace_id").distinct())
+        return spans
+    return _spans_of(spark, data_dir.data_dir, spans.select("trace_id").distinct())
+
+
+def _filled_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> SpanStore:
+    store = SpanStore(spark, f"{output_folder(spark, out_dir)}/span_store")
+    return store.load(_spans(spark, data_dir))
+
+
+def fetch_traces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the spans to ``span_store``, and open from there the traces that error logs mention."""
+    store, wanted = concurrently(
+        spark,
+        lambda: _filled_store(spark, data_dir, out_dir),
+        lambda: materialize(traces.traces_with_errors(read_table(spark, data_dir, "log_entries"))),
+    )
+    return opened_traces(store.fetch(wanted), wanted)
+
+
+def open_traces(spark: SparkSession, data_dir: str, trace_ids: Sequence[str]) -> DataFrame:
+    """Open whole traces by their ids, and report the ids that are not there.
+
+    Give it the folder of a span store, and it reads only those traces. Any other input is scanned.
+    """
+    wanted = id_table(spark, trace_ids)
+    return opened_traces(_spans_of(spark, data_dir, wanted), wanted)
 
 
 def span_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,8 +116,11 @@ def trace_logs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
 
     A slice chooses the spans and the levels of the lines; those may come from any service.
     """
-    around = replace(Slice.of(data_dir), services=()).widened(DAY, DAY)
-    return traces.trace_logs(_spans(spark, data_dir), read_table(spark, around, "log_entries"))
+    spans, lines = _spans(spark, data_dir), replace(Slice.of(data_dir), services=())
+    if lines.until:
+        last_end = spans.agg(F.unix_micros(F.max(traces.span_end()))).first()[0]
+        lines = replace(lines, until=from_micros(last_end or 0) + SECOND)
+    return traces.trace_logs(spans, read_table(spark, lines.widened(HOUR, HOUR), "log_entries"), HOUR)
 
 
 def service_graph(spark: SparkSession, data_dir: str | Slice) -> DataFrame:

@@ -59,6 +59,15 @@ FROM spans s LEFT JOIN below USING (trace_id, span_id)"""
 SLOW_TRACE_TREES = f"""
 SELECT * FROM ({TRACE_TREES}) WHERE trace_id IN (SELECT trace_id FROM ({LONGEST_TRACES}))"""
 
+TRACES_WITH_ERRORS = f"""
+SELECT trace_id, coalesce(span_id, '') AS span_id, s.span_id IS NOT NULL AS found, error_lines,
+       parent_span_id, service, span_name, start_ts, duration_us, depth, offset_us
+FROM (SELECT trace_id, count(*) AS error_lines
+      FROM (SELECT unnest(list_distinct(regexp_extract_all(line, '[0-9a-f]{{32,}}'))) AS trace_id
+            FROM log_entries WHERE labels['level'] = 'ERROR')
+      WHERE length(trace_id) = 32 GROUP BY ALL)
+LEFT JOIN (FROM ({_SPANS}) JOIN ({TRACE_TREES}) USING (trace_id, span_id)) s USING (trace_id)"""
+
 TRACE_LOGS = f"""
 SELECT trace_id, span_id, ts AS log_ts, l.service AS log_service, line
 FROM (SELECT *, unnest(list_distinct(regexp_extract_all(line, '[0-9a-f]{{32,}}'))) AS trace_id

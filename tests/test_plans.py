@@ -98,7 +98,7 @@ def test_only_the_judged_systems_are_read_if_they_can_be_listed(
 @pytest.mark.parametrize(("max_listed", "expected"), [(2, 2), (1, 3)])
 def test_unchecked_panels_are_skipped_if_the_checked_can_be_listed(spark, max_listed, expected):
     points = frame(spark, "panel_points", [panel_point(0, 1, panel_id=n) for n in (1, 2, 3)])
-    assert check_ops.checked_panels(points, points.limit(2), max_listed).count() == expected
+    assert points.where(check_ops.is_checked_panel(points.limit(2), max_listed)).count() == expected
 
 
 # Per case: the fact table, a function that makes a row of it, and what is computed from it.
@@ -168,3 +168,9 @@ def test_joins_stay_equi_joins_when_nothing_can_be_broadcast(cluster_like, sampl
 @pytest.mark.parametrize("job", [logs.tail_app_logs, traces.search_traces])
 def test_top_rows_are_picked_before_the_shuffle(cluster_like, sample_dir, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(cluster_like, sample_dir)))
+
+
+def test_spans_never_meet_their_log_lines_by_trace_id_alone(cluster_like, sample_dir):
+    plan = plan_of(traces.trace_logs(cluster_like, sample_dir))
+    shuffles = re.findall(r"\) Exchange\nInput.*\b(?:span_id|line)#.*\nArguments: (.*)", plan)
+    assert shuffles and all(re.search("span_id|_salt|cell", keys) for keys in shuffles)
