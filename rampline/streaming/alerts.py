@@ -1,54 +1,125 @@
 """Evaluate alert rules live, on metric samples as they arrive.
 
-The rules need rates, as-of values and windows, which streams do not offer. So each micro-batch runs
-the batch operators on its samples and the last few minutes of earlier ones, and settles the ticks
-that no later sample can change. Live and historical evaluation therefore always agree.
+The rules need rates, as-of values and windows, which streams do not offer. So each step runs the
+batch operators on its samples and the last few minutes of earlier ones, and closes the ticks that
+each target's own clock has passed. Live and historical evaluation therefore always agree.
 """
 
 from abc import abstractmethod
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rampline.functions.labels import label, or_empty
 from rampline.functions.times import TICK, ceil_time, shift_time
+from rampline.keys import CONTAINER, SCOPE, SERVICE
 from rampline.operators import alerts
 from rampline.operators.frames import stack
-from rampline.operators.ranges import LOOKBACK
+from rampline.operators.intervals import join_within
+from rampline.operators.samples import selector
 from rampline.panels import alert_rules
+from rampline.parallel import concurrently
 from rampline.scratch import materialize
 from rampline.sources.schemas import METRIC_SAMPLES
-from rampline.streaming.job import ClockedJob
+from rampline.streaming.job import Clock, ClosingJob, instant
+from rampline.streaming.tables import CarryOver
+from rampline.streaming.target_clocks import CLOCK_SCHEMA, MEMORY, move_clocks
 
 
-class _LiveAlerts(ClockedJob):
-    """The carried rows are recent samples, and rows that hold nothing but a ``state``."""
+class _Step(NamedTuple):
+    """What a step has at hand. ``clocks`` and ``passed`` are those of ``move_clocks``."""
+
+    number: int
+    samples: DataFrame
+    state: DataFrame
+    clocks: DataFrame
+    passed: Column
+
+
+class _LiveAlerts(ClosingJob):
+    """Carries on recent samples, the targets' clocks, a state, and the output of open ticks."""
 
     source = "metric_samples"
     time = "ts"
-    # As far as any rule looks back, and one tick more to see what was firing before.
-    memory = LOOKBACK + TICK
+    row_schema = f"{METRIC_SAMPLES}, target bigint"
     rules: tuple
+    target: tuple[str, ...]
     state_schema: str
 
     @abstractmethod
-    def evaluate(
-        self, samples: DataFrame, state: DataFrame, since: Column, until: Column
-    ) -> tuple[DataFrame, DataFrame]:
-        """The output for since <= tick_ts < until, and the state after those ticks."""
+    def groups_by(self, rule) -> tuple[str, ...]:
+        """The columns of ``target`` that tell one of the rule's targets from another."""
+
+    @abstractmethod
+    def evaluate(self, step: _Step) -> tuple[DataFrame, DataFrame]:
+        """The output from each target's ``since_ts`` on, and the state at its ``until_ts``.
+
+        ``is_closed`` marks the output from before ``until_ts``.
+        """
 
-    @property
-    def row_schema(self) -> str:
-        return f"{METRIC_SAMPLES}, state struct<{self.state_schema}>"
+    @cached_property
+    def carried(self) -> CarryOver:
+        kinds = {"clock": CLOCK_SCHEMA, "state": self.state_schema, "tail": self.output_schema}
+        schema = "".join(f", {name} struct<{fields}>" for name, fields in kinds.items())
+        return CarryOver(self.spark, f"{self.folder}/carried", self.row_schema + schema)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("metric").isin(alert_rules.metrics_of(self.rules)))
+        def target_under(rule) -> Column:
+            given = {n: or_empty(n) if n in SERVICE else label(n) for n in self.groups_by(rule)}
+            given["alert_name"] = F.lit(rule.name)
+            names = [given.get(name, F.lit("")) for name in self.target]
+            return F.when(selector(rule.metrics), F.xxhash64(*names))
+
+        targets = F.array_compact(F.array(*map(target_under, self.rules)))
+        read = rows.where(selector(alert_rules.metrics_of(self.rules)))
+        return read.withColumn("target", F.explode(targets))
+
+    def with_clocks(self, rows: DataFrame, clocks: DataFrame) -> DataFrame:
+        """Add ``since_ts`` and ``until_ts`` to rows that have the columns of ``target``."""
+        keyed = rows.withColumn("target", F.xxhash64(*self.target))
+        return keyed.join(clocks, "target").select(*rows.columns, "since_ts", "until_ts")
+
+    def advance(self, rows: DataFrame, before: Clock, clock: Clock) -> None:
+        step, carried = clock.step, self.carried.take_over(clock.step)
+        known = carried.where("clock IS NOT NULL").select("target", "clock.*")
+        arrived = rows.join(known, "target", "left").selectExpr(
+            *rows.columns, "true AS is_new", "ts < settled_ts AS is_late"
+        )
+        at_hand = materialize(stack(carried.dropna(subset="ts").select(rows.columns), arrived))
+        samples = at_hand.where("is_late IS NOT TRUE")
+        clocks, passed = move_clocks(samples, known, clock)
+        state = carried.where("state IS NOT NULL").select("state.*")
+        output, after = self.evaluate(_Step(step, samples, state, clocks, instant(passed)))
+
+        left = stack(
+            samples.join(clocks, "target").where(F.col("ts") > shift_time("until_ts", -MEMORY)),
+            clocks.selectExpr("target", "struct(until_ts AS settled_ts, heard) AS clock"),
+            after.select(F.struct(*state.columns).alias("state")),
+            output.where("NOT is_closed").select(F.struct(*self.output.schema.names).alias("tail")),
+        )
+        concurrently(
+            self.spark,
+            lambda: self.output.append(output.where("is_closed"), step),
+            lambda: self.carried.hand_on(left, step),
+            lambda: self.set_aside(at_hand.where("is_late"), step),
+        )
+
+    def result(self) -> DataFrame:
+        return self.output.read()
 
-    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
-        samples = rows.where("state IS NULL").drop("state")
-        before = rows.where("state IS NOT NULL").select("state.*")
-        output, after = self.evaluate(samples, before, since, until)
-        recent = samples.where(F.col("ts") >= shift_time(until, -self.memory))
-        return output, stack(recent, after.select(F.struct(*before.columns).alias("state")))
+    def finish(self) -> DataFrame:
+        """Catch up, add the ticks after the last samples to the output table, and return that.
+
+        No clock moves for this. Those rows are written ahead as the next step, so if more samples
+        do come, they are not late: their step confirms or withdraws each row, and doubles none.
+        """
+        self.start().awaitTermination()
+        step = self.clock().step + 1
+        tail = self.carried.take_over(step).where("tail IS NOT NULL").select("tail.*")
+        self.output.append(tail, step)
+        return self.result()
 
 
 class AlertStates(_LiveAlerts):
@@ -60,61 +131,83 @@ class AlertStates(_LiveAlerts):
 
     name = "alert_states"
     rules = alert_rules.CONTAINER_RULES
-    _TARGET = ", ".join(f"{name} string" for name in alert_rules.TARGET)
+    target = alert_rules.TARGET
+    _TARGET = ", ".join(f"{name} string" for name in target)
     output_name = "changes"
     output_schema = f"""
         {_TARGET}, tick_ts timestamp, old_state string, new_state string, value double"""
     state_schema = f"{_TARGET}, tick_ts timestamp, hold_us bigint"
 
-    def evaluate(
-        self, samples: DataFrame, state: DataFrame, since: Column, until: Column
-    ) -> tuple[DataFrame, DataFrame]:
-        is_due = (F.col("tick_ts") >= since) & (F.col("tick_ts") < until)
-        tests = stack(
-            alert_rules.container_tests(samples, self.rules).where(is_due),
-            state.withColumn("breached", F.lit(True)),
-        )
-        changes = materialize(alerts.state_changes(tests, alert_rules.TARGET))
+    def groups_by(self, rule: alert_rules.ContainerRule) -> tuple[str, ...]:
+        return CONTAINER
+
+    def evaluate(self, step: _Step) -> tuple[DataFrame, DataFrame]:
+        tests = self.with_clocks(alert_rules.container_tests(step.samples, self.rules), step.clocks)
+        due = tests.where("tick_ts >= since_ts").selectExpr("*", "tick_ts < until_ts AS is_closed")
+        replayed = step.state.withColumn("breached", F.lit(True))
+        changes = materialize(alerts.state_changes(stack(due, replayed), self.target))
         latest = [
             F.expr(f"max(if(new_state = '{name}', tick_ts, NULL)) AS {name}")
             for name in ("ok", "pending", "alerting")
         ]
         unresolved = (
-            changes.groupBy(*alert_rules.TARGET, "hold_us")
+            changes.where("is_closed IS NOT FALSE")
+            .groupBy(*self.target, "hold_us")
             .agg(*latest)
             .selectExpr("*", "explode(array_compact(array(pending, alerting))) AS tick_ts")
             .where("ok IS NULL OR tick_ts > ok")
         )
-        return changes.where(is_due), unresolved
+        return changes.dropna(subset="is_closed"), unresolved
 
 
 class Notifications(_LiveAlerts):
     """Appends grouped, throttled notices to ``outbox``, each exactly once.
 
-    The state is the last notice of each alert. Who was firing follows from the recent samples.
+    The state is the recent episodes, as far as they are closed. A notice is sent as soon as one of
+    its members has closed its tick, so no target ever waits for the clock of another.
     """
 
     name = "notifications"
     rules = alert_rules.METRIC_RULES
+    target = ("alert_name", *SERVICE, "pool")
     output_name = "outbox"
     output_schema = """
         alert_name string, tick_ts timestamp, notify_ts timestamp, reason string, members bigint,
         new_members bigint"""
-    state_schema = "alert_name string, noticed_ts timestamp"
-
-    def evaluate(
-        self, samples: DataFrame, state: DataFrame, since: Column, until: Column
-    ) -> tuple[DataFrame, DataFrame]:
-        # An episode that was already firing counts from the last notice, as its repeats do.
-        start = F.col("start_ts")
-        resumed = F.when(start < since, F.coalesce("noticed_ts", start)).otherwise(start)
-        episodes = materialize(
-            alert_rules.metric_episodes(samples, self.rules)
-            .where(F.col("end_ts") >= ceil_time(since, TICK))
-            .join(state, "alert_name", "left")
-            .withColumn("start_ts", resumed)
+    state_schema = f"""
+        {", ".join(f"{name} string" for name in target)},
+        start_ts timestamp, end_ts timestamp, peak_value double"""
+
+    def groups_by(self, rule: alert_rules.MetricRule) -> tuple[str, ...]:
+        return (*SCOPE, *rule.by)
+
+    def evaluate(self, step: _Step) -> tuple[DataFrame, DataFrame]:
+        bounds = {
+            "start_ts": F.greatest("start_ts", ceil_time("since_ts", TICK)),
+            "closed_ts": F.least("end_ts", ceil_time("until_ts", TICK)),
+        }
+        fresh = self.with_clocks(alert_rules.metric_episodes(step.samples, self.rules), step.clocks)
+        fresh = materialize(fresh.withColumns(bounds).where("start_ts < end_ts"))
+
+        def merged(pieces: DataFrame) -> DataFrame:
+            return alerts.merge_episodes(stack(step.state, pieces.select(step.state.columns)))
+
+        notices = alerts.notices(merged(fresh))
+        first_tick = fresh.agg(F.min("start_ts")).scalar()
+        sent = self.output.read(through=step.number - 1).where(F.col("tick_ts") >= first_tick)
+        unsent = (
+            join_within(notices, fresh, ["alert_name"], "tick_ts")
+            .groupBy(*notices.columns)
+            .agg(F.expr("bool_or(tick_ts < closed_ts) AS is_closed"))
+            .join(sent, ["alert_name", "tick_ts"], "left_anti")
         )
-        is_due = (F.col("tick_ts") >= since) & (F.col("tick_ts") < until)
-        notices = materialize(alerts.notices(episodes).where(is_due))
-        noticed = stack(state, notices.selectExpr("alert_name", "tick_ts AS noticed_ts"))
-        return notices, noticed.groupBy("alert_name").agg(F.max("noticed_ts").alias("noticed_ts"))
+        closed = fresh.withColumn("end_ts", F.col("closed_ts")).where("start_ts < end_ts")
+        return materialize(unsent), _still_of_use(merged(closed), step.passed)
+
+
+def _still_of_use(episodes: DataFrame, passed: Column) -> DataFrame:
+    """Of the episodes that were over by ``passed``, repeats count from the last that started."""
+    is_over = F.col("end_ts") < passed
+    last_started = F.max(F.struct("start_ts", *episodes.drop("start_ts").columns)).alias("episode")
+    past = episodes.where(is_over).groupBy("alert_name").agg(last_started).select("episode.*")
+    return episodes.where(~is_over).unionByName(past)

@@ -5,22 +5,23 @@ from abc import ABC, abstractmethod
 from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rampline.operators.frames import stack
+from rampline.functions.times import MINUTE, micros
+from rampline.operators.frames import named, stack
 from rampline.parallel import concurrently
 from rampline.scratch import hadoop_path, materialize, output_folder
-from rampline.sources.inputs import read_stream, read_table
+from rampline.sources.inputs import read_stream
+from rampline.streaming.staging import Staging, TimeRange
 from rampline.streaming.tables import BatchLog, CarryOver
 
 _log = logging.getLogger(__name__)
 
 # The first day of the year 1 and one of the last of 9999, in microseconds.
-_BEGINNING_OF_TIME = -62_135_596_800_000_000
+BEGINNING_OF_TIME = -62_135_596_800_000_000
 _END_OF_TIME = 253_402_128_000_000_000
 
 
@@ -45,6 +46,7 @@ class StreamJob(ABC):
         self.out_dir = output_folder(spark, out_dir)
         self.folder = f"{self.out_dir}/{self.name}"
         self.files_per_batch = files_per_batch
+        self.is_live = False
 
     @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -58,12 +60,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables hold now."""
 
+    def read(self) -> DataFrame:
+        """The input table as a stream."""
+        return read_stream(self.spark, self.data_dir, self.source, self.files_per_batch)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval`` (such as "10 seconds"), or else until caught up."""
-        rows = read_stream(self.spark, self.data_dir, self.source, self.files_per_batch)
+        self.is_live = bool(interval)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(rows)
+            self.transform(self.read())
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
@@ -80,59 +86,148 @@ class StreamJob(ABC):
         return self.catch_up()
 
 
-class _Clock(NamedTuple):
-    """After a batch: the time up to which results are closed, and the latest time seen."""
-
-    batch: int = -1
-    settled: int = _BEGINNING_OF_TIME
-    seen: int = _BEGINNING_OF_TIME
+class Clock(NamedTuple):
+    """Where a job stands after a ``step``, with ``steps_left`` in the micro-batch ``batch``.
 
+    In microseconds of event time: the latest row ``seen``, the latest heartbeat ``promised``, and
+    how far the input counts as ``settled``. On the wall clock: when rows were last ``heard``, and
+    how long the job has ``waited`` for more.
+    """
 
-_CLOCK_SCHEMA = ", ".join(f"{name} bigint" for name in _Clock._fields)
+    step: int = -1
+    batch: int = -1
+    steps_left: int = 0
+    seen: int = BEGINNING_OF_TIME
+    promised: int = BEGINNING_OF_TIME
+    settled: int = BEGINNING_OF_TIME
+    heard: int = 0
+    waited: int = 0
 
 
-def _instant(microseconds: int) -> Column:
+def instant(microseconds: int) -> Column:
+    """A time of a ``Clock`` as a timestamp."""
     return F.timestamp_micros(F.lit(microseconds))
 
 
-class ClockedJob(StreamJob):
-    """A job that appends results to ``output`` once the column ``time`` has passed them.
+class OrderedJob(StreamJob):
+    """A job that takes its rows in steps, in the order of the column ``time``.
 
-    The clock is the latest time seen. It is kept here and not as a watermark for three reasons: it
-    has to wait for older rows in files that are still queued, rows behind it go to ``late_rows``
-    instead of vanishing, and what is still open has to be readable.
+    A micro-batch is all the files that are waiting. It is one step, unless it has more than
+    ``files_per_batch``. Then it is staged by time first, and each range is a step of its own.
 
-    Load tests come in bursts. When one ends, no later row arrives to close its last buckets, so
-    the clock can also be moved on by a ``heartbeat``.
+    Load tests come in bursts. When one ends, no later row arrives to move the clock. So in a live
+    job it runs on with the wall clock, ``patience`` behind. It can also be moved by a ``heartbeat``.
     """
 
     time = "arrival_ts"
-    row_schema: str
-    output_name: str
-    output_schema: str
+    patience = MINUTE
 
     @abstractmethod
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Filter and project input rows. Columns of ``row_schema`` that are left out are null."""
+        """Filter and project input rows."""
 
     @abstractmethod
-    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
-        """The output as the clock goes from ``since`` to ``until``, and the rows to carry on.
+    def advance(self, rows: DataFrame, before: Clock, clock: Clock) -> None:
+        """Take in the prepared rows of one step. Must be safe to repeat."""
 
-        ``rows`` are the new rows up to ``until`` together with those carried so far.
-        """
+    def is_waiting(self, clock: Clock) -> bool:
+        """Whether anything is open that the mere passing of time would close."""
+        return False
 
-    def is_late(self, settled: Column) -> Column:
-        """Whether a row would change results that were closed when the clock got to ``settled``."""
-        return F.col(self.time) < settled
+    @cached_property
+    def staging(self) -> Staging:
+        """Where a backlog is put in order."""
+        return Staging(self.spark, f"{self.folder}/staging", self.time)
 
-    def store(self, output: DataFrame, until: Column, batch_id: int) -> None:
-        """Keep the output of ``settle``."""
-        self.output.append(output, batch_id)
+    @cached_property
+    def _clocks(self) -> CarryOver:
+        schema = ", ".join(f"{name} bigint" for name in Clock._fields)
+        return CarryOver(self.spark, f"{self.folder}/clock", schema)
 
-    def present(self, output: DataFrame) -> DataFrame:
-        """The job's result from the output of all batches."""
-        return output
+    def clock(self) -> Clock:
+        """The clock after the last step whose tables are all written."""
+        stored = [] if self._clocks.is_new() else self._clocks.read().collect()
+        return max((Clock(*row) for row in stored), default=Clock())
+
+    def heartbeat(self, now: datetime) -> None:
+        """Promise that all rows from before ``now`` are in the input."""
+        beat = self.spark.range(1, numPartitions=1).select(F.lit(now).alias("heartbeat_ts"))
+        beat.write.mode("append").parquet(f"{self.folder}/heartbeats")
+
+    def read(self) -> DataFrame:
+        return read_stream(self.spark, self.data_dir, self.source)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        session, path = rows.sparkSession, f"{self.folder}/heartbeats"
+        files, folder = hadoop_path(self.spark, path)
+        files.mkdirs(folder)
+        beats = session.readStream.schema("heartbeat_ts timestamp").parquet(path)
+        # This makes a batch of every trigger. A batch that is run again keeps its timestamp.
+        pulses = session.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        file = F.xxhash64("_metadata.file_path") if self.files_per_batch else F.lit(0)
+        return stack(
+            self.prepare(rows).withColumn("file", file),
+            beats,
+            pulses.select(F.current_timestamp().alias("pulse_ts")),
+        )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        clock = self.clock()
+        if clock.batch == batch_id and not clock.steps_left:
+            return
+        batch = materialize(batch)
+        figures = named(
+            n_rows=F.count("file"),
+            latest=F.unix_micros(F.max(self.time)),
+            promised=F.unix_micros(F.max("heartbeat_ts")),
+            now=F.unix_micros(F.max("pulse_ts")),
+        )
+        news = batch.agg(*figures).fillna(BEGINNING_OF_TIME).first()
+        has_news = news.n_rows or news.promised > clock.promised
+        if not has_news and not (self.is_live and self.is_waiting(clock)):
+            return
+
+        ranges = self._ranges(batch.dropna(subset="file"), batch_id, news)
+        if clock.batch != batch_id:
+            clock = clock._replace(batch=batch_id, steps_left=len(ranges))
+        for part in ranges[-clock.steps_left :]:
+            before, clock = clock, self._moved_on(clock, part.latest, news)
+            self.advance(part.rows, before, clock)
+            fields = [F.lit(value).alias(name) for name, value in clock._asdict().items()]
+            self._clocks.hand_on(self.spark.range(1, numPartitions=1).select(*fields), clock.step)
+        self.staging.clear()
+
+    def _ranges(self, arrived: DataFrame, batch_id: int, news: Row) -> list[TimeRange]:
+        rows = arrived.drop("file", "heartbeat_ts", "pulse_ts")
+        if staged := self.staging.find(batch_id, rows.schema):
+            return staged
+        if self.files_per_batch:
+            n_ranges = -(-arrived.select("file").distinct().count() // self.files_per_batch)
+            if n_ranges > 1:
+                return self.staging.stage(rows, batch_id, n_ranges, news.n_rows)
+        return [TimeRange(rows, news.latest)]
+
+    def _moved_on(self, clock: Clock, latest: int, news: Row) -> Clock:
+        """Heartbeats and silence count only once all rows of their batch have been taken in."""
+        seen, heard = max(clock.seen, latest), news.now if news.n_rows else clock.heard
+        is_last = clock.steps_left == 1
+        promised = max(clock.promised, news.promised) if is_last else clock.promised
+        waited = news.now - micros(self.patience) if is_last and self.is_live else 0
+        settled = max(clock.settled, promised, seen + max(waited - heard, 0))
+        position = clock.step + 1, clock.batch, clock.steps_left - 1
+        return Clock(*position, seen, promised, settled, heard, waited)
+
+
+class ClosingJob(OrderedJob):
+    """A job that appends results to ``output`` once they are closed, and carries on what is open.
+
+    A watermark would not do: rows that come too late go to ``late_rows`` instead of vanishing, and
+    what is still open has to be readable.
+    """
+
+    row_schema: str
+    output_name: str
+    output_schema: str
 
     @cached_property
     def output(self) -> BatchLog:
@@ -145,130 +240,59 @@ class ClockedJob(StreamJob):
         return BatchLog(self.spark, f"{self.folder}/late_rows", self.row_schema)
 
     @cached_property
-    def _early_rows(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/early_rows", self.row_schema)
-
-    @cached_property
-    def _carried(self) -> CarryOver:
+    def carried(self) -> CarryOver:
+        """What one step leaves for the next."""
         return CarryOver(self.spark, f"{self.folder}/carried", self.row_schema)
 
-    @cached_property
-    def _clocks(self) -> CarryOver:
-        return CarryOver(self.spark, f"{self.folder}/clock", _CLOCK_SCHEMA)
+    def is_waiting(self, clock: Clock) -> bool:
+        return not self.carried.take_over(clock.step + 1).dropna(subset=self.time).isEmpty()
 
-    @cached_property
-    def _attempted_clocks(self) -> CarryOver:
-        return CarryOver(self.spark, f"{self.folder}/attempted_clock", _CLOCK_SCHEMA)
+    def set_aside(self, late: DataFrame, step: int) -> None:
+        """Keep and report the ``late`` rows. The first step has none."""
+        if step and (n_late := late.count()):
+            _log.warning("%d rows came too late to count; see %s", n_late, self.late_rows.path)
+            self.late_rows.append(late, step)
 
-    @cached_property
-    def _queued(self) -> dict[tuple[int, str], int]:
-        """The earliest time in each file that waits for its batch, by the file's age and path."""
-        return {}
 
-    def heartbeat(self, now: datetime) -> None:
-        """Promise that all rows from before ``now`` are in the input."""
-        beat = self.spark.range(1, numPartitions=1).select(F.lit(now).alias("heartbeat_ts"))
-        beat.write.mode("append").parquet(f"{self.folder}/heartbeats")
+class ClockedJob(ClosingJob):
+    """Closes all results by one clock, which suits times that the receiver has stamped."""
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        path = f"{self.folder}/heartbeats"
-        files, folder = hadoop_path(self.spark, path)
-        files.mkdirs(folder)
-        beats = rows.sparkSession.readStream.schema("heartbeat_ts timestamp").parquet(path)
-        return stack(beats, self._prepared_with_file(rows))
+    @abstractmethod
+    def settle(self, rows: DataFrame, until: Column) -> tuple[DataFrame, DataFrame]:
+        """The output as the clock gets to ``until``, and the rows to carry on.
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch, before = materialize(batch), self._clock_before(batch_id)
-        time, since = F.col(self.time), _instant(before.settled)
-        is_late = self.is_late(since).eqNullSafe(True)
-        latest, n_late, files = batch.agg(
-            F.unix_micros(F.max(F.coalesce(time, "heartbeat_ts"))),
-            F.count_if(is_late),
-            F.collect_set("file"),
-        ).first()
-        seen = before.seen if latest is None else max(before.seen, latest)
-        clock = _Clock(batch_id, max(before.settled, min(seen, self._first_queued(files))), seen)
-        clock = self._as_first_attempted(clock)
-
-        until = _instant(clock.settled)
-        rows = batch.where("heartbeat_ts IS NULL").drop("heartbeat_ts", "file")
-        is_early = (time > until).eqNullSafe(True)
-        due = stack(self._held_back(before, until), rows.where(~is_late & ~is_early))
-        output, carried = self.settle(due, since, until)
-        writes = [
-            lambda: self.store(output, until, batch_id),
-            lambda: self._carried.hand_on(carried, batch_id),
-        ]
-        if clock.seen > clock.settled:
-            writes.append(lambda: self._early_rows.append(rows.where(is_early), batch_id))
-        if n_late:
-            _log.warning("%d rows came too late to count; see %s", n_late, self.late_rows.path)
-            writes.append(lambda: self.late_rows.append(rows.where(is_late), batch_id))
-        concurrently(self.spark, *writes)
-        self._record(clock, self._clocks)
+        ``rows`` are the new rows together with those carried so far.
+        """
+
+    def is_late(self, settled: Column) -> Column:
+        """Whether a row would change results that were closed when the clock got to ``settled``."""
+        return F.col(self.time) < settled
+
+    def store(self, output: DataFrame, until: Column, step: int) -> None:
+        """Keep the output of ``settle``."""
+        self.output.append(output, step)
+
+    def present(self, output: DataFrame) -> DataFrame:
+        """The job's result from the output of all steps."""
+        return output
+
+    def advance(self, rows: DataFrame, before: Clock, clock: Clock) -> None:
+        step, until = clock.step, instant(clock.settled)
+        is_late = self.is_late(instant(before.settled)).eqNullSafe(True)
+        due = stack(self.carried.take_over(step), rows.where(~is_late))
+        output, still_open = self.settle(due, until)
+        concurrently(
+            self.spark,
+            lambda: self.store(output, until, step),
+            lambda: self.carried.hand_on(still_open, step),
+            lambda: self.set_aside(rows.where(is_late), step),
+        )
 
     def result(self) -> DataFrame:
         return self.present(self.output.read())
 
     def finish(self) -> DataFrame:
         self.start().awaitTermination()
-        clock, end = self._clock_before(None), _instant(_END_OF_TIME)
-        still_open, _ = self.settle(self._held_back(clock, end), _instant(clock.settled), end)
+        carried = self.carried.take_over(self.clock().step + 1)
+        still_open, _ = self.settle(carried, instant(_END_OF_TIME))
         return self.present(stack(self.output.read(), self.output.conform(still_open)))
-
-    def last_batch(self) -> int:
-        """The id of the last batch whose tables are all written; -1 before the first."""
-        return self._clock_before(None).batch
-
-    def _clock_before(self, batch_id: int | None) -> _Clock:
-        clocks = [] if batch_id == 0 else [_Clock(*row) for row in self._clocks.read().collect()]
-        earlier = [clock for clock in clocks if batch_id is None or clock.batch < batch_id]
-        return max(earlier, default=_Clock())
-
-    def _record(self, clock: _Clock, table: CarryOver) -> None:
-        fields = [F.lit(value).alias(name) for name, value in clock._asdict().items()]
-        table.hand_on(self.spark.range(1, numPartitions=1).select(*fields), clock.batch)
-
-    def _as_first_attempted(self, clock: _Clock) -> _Clock:
-        """``clock``, or that of a failed attempt at its batch, which may have written results.
-
-        They can differ only in a cut stream, whose clock depends on the files queued at the time.
-        """
-        if self.files_per_batch is None:
-            return clock
-        if attempted := self._attempted_clocks.take_over(clock.batch + 1).collect():
-            return _Clock(*attempted[0])
-        self._record(clock, self._attempted_clocks)
-        return clock
-
-    def _held_back(self, clock: _Clock, until: Column) -> DataFrame:
-        """The carried rows, and the rows ahead of ``clock`` whose time comes by ``until``."""
-        carried, time = self._carried.take_over(clock.batch + 1), F.col(self.time)
-        if clock.seen == clock.settled:
-            return carried
-        early = self._early_rows.read(through=clock.batch)
-        return stack(carried, early.where((time > _instant(clock.settled)) & (time <= until)))
-
-    def _prepared_with_file(self, rows: DataFrame) -> DataFrame:
-        age = F.unix_millis("_metadata.file_modification_time").alias("modified")
-        file = F.struct(age, F.col("_metadata.file_path").alias("path"))
-        is_cut = F.lit(self.files_per_batch is not None)
-        return self.prepare(rows).withColumn("file", F.when(is_cut, file))
-
-    def _first_queued(self, files: list[Row]) -> int:
-        """The earliest time in the files that Spark, which goes by age, delivers after these."""
-
-        def key(file: Row) -> tuple[int, str]:
-            return file.modified, urlparse(file.path).path
-
-        delivered = set(map(key, files))
-        if not delivered <= self._queued.keys():
-            rows = self._prepared_with_file(read_table(self.spark, self.data_dir, self.source))
-            younger = rows.where(F.col("file.modified") >= max(delivered)[0])
-            firsts = younger.groupBy("file").agg(F.unix_micros(F.min(self.time))).collect()
-            self._queued.clear()
-            self._queued.update((key(file), first) for file, first in firsts)
-        reached = max(delivered, default=(0, ""))[0]
-        for file in [file for file in self._queued if file in delivered or file[0] < reached]:
-            del self._queued[file]
-        return min(self._queued.values(), default=_END_OF_TIME)

@@ -49,7 +49,7 @@ class ResponseRollup(_ClosingBuckets):
     output_name = "rollup"
     output_schema = _ROLLUP
 
-    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+    def settle(self, rows: DataFrame, until: Column) -> tuple[DataFrame, DataFrame]:
         is_closed = self.deadline < until
         return ops.roll_up_buckets(rows.where(is_closed)), rows.where(~is_closed)
 
@@ -61,7 +61,7 @@ class Throughput(_ClosingBuckets):
     output_name = "counts"
     output_schema = f"{_SIMULATION}, bucket_ts timestamp, total bigint, failed bigint"
 
-    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+    def settle(self, rows: DataFrame, until: Column) -> tuple[DataFrame, DataFrame]:
         is_closed = self.deadline < until
         return ops.throughput_counts(rows.where(is_closed)), rows.where(~is_closed)
 
@@ -81,17 +81,17 @@ class RevisedRollup(_ClosingBuckets):
     output_schema = f"{_ROLLUP}, late_requests bigint"
     open_for = 3 * BUCKET
 
-    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+    def settle(self, rows: DataFrame, until: Column) -> tuple[DataFrame, DataFrame]:
         is_late = F.col("arrival_ts") > shift_time("bucket_ts", BUCKET)
         return ops.roll_up_buckets(rows, late_requests=is_late), rows.where(self.deadline >= until)
 
-    def store(self, output: DataFrame, until: Column, batch_id: int) -> None:
+    def store(self, output: DataFrame, until: Column, step: int) -> None:
         buckets, is_closed = materialize(output), self.deadline < until
-        self.output.append(buckets.where(is_closed), batch_id)
-        self._open_buckets.hand_on(buckets.where(~is_closed), batch_id)
+        self.output.append(buckets.where(is_closed), step)
+        self._open_buckets.hand_on(buckets.where(~is_closed), step)
 
     def result(self) -> DataFrame:
-        last = self.last_batch()
+        last = self.clock().step
         return self.output.read(through=last).union(self._open_buckets.take_over(last + 1))
 
     @cached_property

@@ -34,13 +34,25 @@ class _BatchTable:
         return rows.withColumns(lacking).select(*typed)
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self._stamped_schema).parquet(self.path)
+        stored = self.spark.read.schema(self._stamped_schema).parquet(self.path)
+        return stored.where("batch_id IS NOT NULL")
+
+    def _file_names(self, part: int | str) -> set[str]:
+        files, pattern = hadoop_path(self.spark, f"{self.path}/part={part}/*.parquet")
+        return {status.getPath().getName() for status in files.globStatus(pattern) or []}
 
     def _save(self, rows: DataFrame, mode: str, *partitions: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions, "part").parquet(self.path)
 
-    def _stamped(self, rows: DataFrame, batch_id: int, part: int) -> DataFrame:
+    def _replace(self, rows: DataFrame, part: int, *partitions: str) -> None:
+        """Spark overwrites only folders that receive a row, so an emptied one gets a blank row."""
+        before = self._file_names(part)
+        self._save(rows, "overwrite", *partitions)
+        if before and before == self._file_names(part):
+            self._save(self._stamped(self.spark.range(1, numPartitions=1), None, part), "overwrite")
+
+    def _stamped(self, rows: DataFrame, batch_id: int | None, part: int) -> DataFrame:
         stamps = {"batch_id": F.lit(batch_id).cast("long"), "part": F.lit(part)}
         return self.conform(rows).withColumns(stamps)
 
@@ -57,7 +69,7 @@ class BatchLog(_BatchTable):
         self._last_tried: int | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one batch, exactly once."""
+        """Add the rows of one batch, in place of any that it has added before."""
         part, place = divmod(batch_id, BATCHES_PER_FOLDER)
         rows = self._stamped(rows, batch_id, part)
         may_repeat = self._last_tried is None or self._last_tried >= batch_id
@@ -65,11 +77,11 @@ class BatchLog(_BatchTable):
         if not may_repeat and place < BATCHES_PER_FOLDER - 1:
             self._save(rows.withColumns(self._day), "append", *self._day)
         elif place == 0:
-            self._save(rows.withColumns(self._day), "overwrite", *self._day)
+            self._replace(rows.withColumns(self._day), part, *self._day)
         else:
             earlier = self._stored().where(f"part = {part} AND batch_id < {batch_id}")
             whole = earlier.select(rows.columns).union(rows).withColumns(self._day)
-            self._save(whole.hint("rebalance", *self._day), "overwrite", *self._day)
+            self._replace(whole.hint("rebalance", *self._day), part, *self._day)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to and including ``through``."""
@@ -85,9 +97,13 @@ class CarryOver(_BatchTable):
     still finds what its predecessor left.
     """
 
+    def is_new(self) -> bool:
+        """Whether no row has been written yet."""
+        return not self._file_names("*")
+
     def hand_on(self, rows: DataFrame, batch_id: int) -> None:
         """Leave ``rows`` for the batch after ``batch_id``."""
-        self._save(self._stamped(rows, batch_id, batch_id % 2), "overwrite")
+        self._replace(self._stamped(rows, batch_id, batch_id % 2), batch_id % 2)
 
     def take_over(self, batch_id: int) -> DataFrame:
         """The rows that the batch before ``batch_id`` left; none for the first."""

@@ -9,12 +9,14 @@ from rampline.functions.times import SECOND, shift_time
 from rampline.operators import traces
 from rampline.operators.frames import named, stack
 from rampline.operators.intervals import join_within
+from rampline.parallel import concurrently
 from rampline.scratch import materialize
-from rampline.streaming.job import ClockedJob
+from rampline.streaming.job import Clock, ClockedJob, OrderedJob, instant
+from rampline.streaming.seen import SeenKeys
 from rampline.streaming.tables import CounterTable
 
 _SPAN_ID = ["trace_id", "span_id"]
-_SPAN = "trace_id string, span_id string, arrival_ts timestamp, duration_us bigint"
+_SPAN_KEY = "trace_id string, span_id string"
 _SERIES = ", ".join(f"{name} string" for name in traces.SPAN_SERIES)
 
 
@@ -27,7 +29,8 @@ class TraceAssembly(ClockedJob):
     name = "trace_assembly"
     source = "trace_spans"
     idle = 10 * SECOND
-    row_schema = f"{_SPAN}, start_ts timestamp, is_root boolean"
+    row_schema = f"""
+        {_SPAN_KEY}, arrival_ts timestamp, duration_us bigint, start_ts timestamp, is_root boolean"""
     output_name = "pieces"
     output_schema = """
         trace_id string, first_arrival_ts timestamp, last_arrival_ts timestamp,
@@ -37,7 +40,7 @@ class TraceAssembly(ClockedJob):
         is_root = F.col("parent_span_id").isNull().alias("is_root")
         return rows.select(*_SPAN_ID, "arrival_ts", "duration_us", "start_ts", is_root)
 
-    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+    def settle(self, rows: DataFrame, until: Column) -> tuple[DataFrame, DataFrame]:
         session = F.session_window("arrival_ts", f"{self.idle // SECOND} seconds")
         bounds = {"first_arrival_ts": F.min("arrival_ts"), "last_arrival_ts": F.max("arrival_ts")}
         pieces = rows.groupBy("trace_id", session).agg(*named(**bounds)).drop("session_window")
@@ -55,17 +58,14 @@ class TraceAssembly(ClockedJob):
         return closed, spans.where(~is_closed)
 
 
-class SpanCounters(ClockedJob):
+class SpanCounters(OrderedJob):
     """Keeps call counters and latency histograms per service, span name and request current.
 
-    A span counts once however late it is resent, so the state store keeps the ids of all spans,
-    and nothing else of them. For each new id it lets through a row without an arrival time, which
-    marks the span as still to be counted.
+    A span counts once however late it is resent. Its ids, and nothing else of it, go to ``seen``.
     """
 
     name = "span_counters"
     source = "trace_spans"
-    row_schema = f"{_SPAN}, {_SERIES}"
     shards = 16
 
     @cached_property
@@ -74,36 +74,30 @@ class SpanCounters(ClockedJob):
         return {**counts, "duration_sum_us": F.sum("duration_us")}
 
     @cached_property
-    def output(self) -> CounterTable:
-        """One row of counters per series. A batch rewrites the shards of its services."""
+    def counters(self) -> CounterTable:
+        """One row of counters per series. A step rewrites the shards of its services."""
         shard = F.pmod(F.hash("service"), F.lit(self.shards))
         path = f"{self.folder}/counters"
         return CounterTable(self.spark, path, _SERIES, list(self._increments), shard)
 
+    @cached_property
+    def seen(self) -> SeenKeys:
+        """The ids of all spans so far."""
+        return SeenKeys(self.spark, f"{self.folder}/seen", _SPAN_KEY, self.time)
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*_SPAN_ID, "arrival_ts", "duration_us", *traces.span_series_columns())
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return stack(super().transform(rows), rows.select(*_SPAN_ID).dropDuplicates())
-
-    def is_late(self, settled: Column) -> Column:
-        return F.lit(False)
-
-    def settle(self, rows: DataFrame, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
-        first = F.min_by(F.struct(*traces.SPAN_SERIES, "duration_us"), "arrival_ts")
-        marked = materialize(
-            rows.groupBy(*_SPAN_ID)
-            .agg(*named(span=first, is_marked=F.bool_or(F.col("arrival_ts").isNull())))
-            .where("is_marked")
-        )
-        counted = marked.select("span.*").where("duration_us >= 0")
-        increments = counted.groupBy(*traces.SPAN_SERIES).agg(*named(**self._increments))
-        return increments, marked.where("span IS NULL")
-
-    def present(self, output: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self._increments]
-        return (
-            output.groupBy(*traces.SPAN_SERIES)
-            .agg(*sums)
-            .select(*traces.SPAN_SERIES, traces.latency_buckets(), "calls_total", "duration_sum_us")
+    def advance(self, rows: DataFrame, before: Clock, clock: Clock) -> None:
+        spans = traces.first_arrivals(rows, *traces.SPAN_SERIES, "duration_us", "arrival_ts")
+        spans = self.seen.unseen(spans, clock.step)
+        counted = spans.where("duration_us >= 0").groupBy(*traces.SPAN_SERIES)
+        concurrently(
+            self.spark,
+            lambda: self.counters.append(counted.agg(*named(**self._increments)), clock.step),
+            lambda: self.seen.remember(spans, clock.step, instant(clock.seen)),
         )
+
+    def result(self) -> DataFrame:
+        totals = ("calls_total", "duration_sum_us")
+        return self.counters.read().select(*traces.SPAN_SERIES, traces.latency_buckets(), *totals)
