@@ -144,6 +144,19 @@ QUALIFY count(*) FILTER (label NOT IN (first_label, 'incomparable')) OVER (
     PARTITION BY first_run_id, {_SERIES} ORDER BY run_no
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0"""
 
+DIFFERENCE_LEDGER = f"""
+SELECT first_run_id, {_SERIES}, label, runs, control_value, opening_value,
+       coalesce(last_value, opening_value) AS latest_value, coalesce(tested, 0) AS retests,
+       if(resolved_run_id IS NULL, 'open', 'resolved') AS status, resolved_run_id
+FROM ({TRACKED_DIFFERENCES})
+JOIN (SELECT run_id AS first_run_id, {_SERIES}, control_value, test_value AS opening_value
+      FROM ({LABELLED_RESULTS})) USING (first_run_id, {_SERIES})
+LEFT JOIN (SELECT first_run_id, {_SERIES}, count(*) AS tested,
+                  arg_max(test_value, run_no) FILTER (test_value IS NOT NULL) AS last_value,
+                  max(run_id) FILTER (status = 'resolved') AS resolved_run_id
+           FROM ({TRACKED_RESULTS}) JOIN ({REFERENCE_RUNS}) USING (run_id) GROUP BY ALL)
+     USING (first_run_id, {_SERIES})"""
+
 REQUEST_REGRESSIONS = f"""
 WITH points AS (SELECT * FROM ({LOAD_RESPONSE_TIMES}) WHERE NOT in_ramp_up)
 SELECT *, CASE WHEN least(test_n, control_n) < 5 THEN 'incomparable'

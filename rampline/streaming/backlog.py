@@ -2,12 +2,13 @@
 
 The result includes what is still open, but nothing is closed for that: called again on the same
 ``out_dir``, a job takes in the files that have come since. ``files_per_batch`` cuts a large backlog
-into several micro-batches without changing the result.
+into several steps without changing the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rampline.streaming.alerts import AlertStates, Notifications
+from rampline.streaming.differences import DifferenceLedger
 from rampline.streaming.logs import LogAdmission, LogRate
 from rampline.streaming.requests import ResponseRollup, RevisedRollup, Throughput
 from rampline.streaming.runs import RunChecks
@@ -112,3 +113,13 @@ def stream_run_checks(
 ) -> DataFrame:
     """Evaluate checks and comparisons for each run as it finishes."""
     return RunChecks(spark, data_dir, out_dir, files_per_batch).finish()
+
+
+def stream_difference_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep a ledger of open and resolved differences, which outlive their raw points."""
+    return DifferenceLedger(spark, data_dir, out_dir, files_per_batch).finish()

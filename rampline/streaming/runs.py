@@ -1,5 +1,6 @@
 """Judge each run as it finishes."""
 
+from abc import abstractmethod
 from dataclasses import replace
 from functools import cached_property
 
@@ -15,39 +16,51 @@ from rampline.sources.storage import RunTable
 from rampline.streaming.job import StreamJob
 
 
-class RunChecks(StreamJob):
-    """Evaluates the provisioned checks on arriving runs and keeps ``verdicts`` current.
-
-    A long run can finish after a later one, and then turn out to be that one's previous or baseline
-    run. Such a later run is judged again.
-    """
+class FinishedRuns(StreamJob):
+    """A job on runs as they finish, in any order. Those that it has taken in are in ``runs``."""
 
-    name = "run_checks"
     source = "test_runs"
 
+    @abstractmethod
+    def take_in(self, arrived: DataFrame, runs: DataFrame, replaced: DataFrame) -> None:
+        """``runs`` are all so far. ``replaced`` is how those that came before were described."""
+
     @cached_property
-    def _seen(self) -> RunTable:
+    def seen(self) -> RunTable:
+        """The runs of all completed batches."""
         return RunTable(self.spark, f"{self.folder}/runs", TEST_RUNS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return finished_runs(rows)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch, known = materialize(batch), self._seen.read()
-        seen = known.join(batch, "run_id", "left_anti").unionByName(batch)
-        histories = seen.join(batch.select(*HISTORY).distinct(), list(HISTORY), "left_semi")
+        batch, known = materialize(batch), self.seen.read()
+        runs = known.join(batch, "run_id", "left_anti").unionByName(batch)
+        self.take_in(batch, materialize(runs), known.join(batch, "run_id", "left_semi"))
+        self.seen.replace_runs(batch, batch)
+
+
+class RunChecks(FinishedRuns):
+    """Evaluates the provisioned checks on arriving runs and keeps ``verdicts`` current.
+
+    A long run can finish after a later one, and then turn out to be that one's previous or baseline
+    run. Such a later run is judged again.
+    """
+
+    name = "run_checks"
+
+    def take_in(self, arrived: DataFrame, runs: DataFrame, replaced: DataFrame) -> None:
+        histories = runs.join(arrived.select(*HISTORY).distinct(), list(HISTORY), "left_semi")
         pairs = materialize(reference_pairs(histories))
-        links = pairs.select("run_id", "reference_run_id")
-        arrived = batch.select("run_id")
-        dependents = links.join(arrived.toDF("reference_run_id"), "reference_run_id", "left_semi")
-        affected = histories.join(arrived.union(dependents.select("run_id")), "run_id", "left_semi")
+        links, ids = pairs.select("run_id", "reference_run_id"), arrived.select("run_id")
+        dependents = links.join(ids.toDF("reference_run_id"), "reference_run_id", "left_semi")
+        affected = histories.join(ids.union(dependents.select("run_id")), "run_id", "left_semi")
         # The small table of seen runs tells which days of the result tables are concerned.
-        chosen = Selection.around(materialize(affected), seen, links)
-        chosen = replace(chosen, former_days=self._seen.days_holding(batch))
+        chosen = Selection.around(materialize(affected), runs, links)
+        chosen = replace(chosen, former_days=self.seen.days_holding(arrived))
         rules = read_rules(self.spark, self.data_dir)
         points = checked_points(chosen, self.data_dir, rules, self.out_dir)
         evaluate_runs(chosen, pairs, points, rules, self.folder)
-        self._seen.replace_runs(batch, batch, chosen.former_days)
 
     def result(self) -> DataFrame:
         return RunTable(self.spark, f"{self.folder}/verdicts", VERDICT_TABLE).read()
