@@ -122,32 +122,32 @@ def control_groups(runs: DataFrame, size: int = 3) -> DataFrame:
     )
 
 
-def config_changes(run_config: DataFrame, runs: DataFrame) -> DataFrame:
-    """The settings that were added, removed or changed since each run's previous run."""
-    item = ["tag_set", "config_key"]
+def config_changes(run_config: DataFrame, runs: DataFrame, against: str = "previous") -> DataFrame:
+    """The settings added, removed or changed since each run's 'previous' or 'baseline' run."""
+    item, reference = ["tag_set", "config_key"], f"{against}_run_id"
     tag_set = or_empty(F.array_join(F.sort_array(F.array_distinct("tags")), ","))
     tagged = run_config.withColumn("tag_set", tag_set)
     settings = tagged.withColumnRenamed("run_id", "source_run_id")
     sides = (
         reference_runs(runs)
-        .where("previous_run_id IS NOT NULL")
+        .dropna(subset=reference)
         .selectExpr(
             "run_id",
-            "previous_run_id",
-            "stack(2, true, run_id, false, previous_run_id) AS (is_new, source_run_id)",
+            reference,
+            f"stack(2, true, run_id, false, {reference}) AS (is_new, source_run_id)",
         )
     )
     change = """CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
                      WHEN NOT old_value <=> new_value THEN 'changed' END AS change"""
     return (
         sides.join(settings, "source_run_id")
-        .groupBy("run_id", *item, "previous_run_id")
+        .groupBy("run_id", *item, reference)
         .agg(
             F.expr("bool_or(NOT is_new) AS in_old"),
             F.expr("bool_or(is_new) AS in_new"),
             F.expr("max(config_value) FILTER (WHERE NOT is_new) AS old_value"),
             F.expr("max(config_value) FILTER (WHERE is_new) AS new_value"),
         )
-        .selectExpr("run_id", *item, "previous_run_id", change, "old_value", "new_value")
+        .selectExpr("run_id", *item, reference, change, "old_value", "new_value")
         .where("change IS NOT NULL")
     )

@@ -1,9 +1,19 @@
 """Statements logged by the database of a system under test."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rampline.functions.numbers import compare
+from rampline.functions.numbers import compare, is_finite
+from rampline.operators.frames import named
+from rampline.operators.runs import assign_to_runs, reference_runs
+from rampline.scratch import materialize
+
+# Possessive repeats are loops, so a list of any length cannot exhaust the stack.
+_STRINGS = "(?:'[^']*+')++"
+_NUMBER = r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?"
+_LIST = r"\?(?: ?, ?\?)++"
 
 
 def slow_statements(statements: DataFrame, threshold_s: float = 0.1) -> DataFrame:
@@ -11,3 +21,33 @@ def slow_statements(statements: DataFrame, threshold_s: float = 0.1) -> DataFram
     slow, unindexed = compare(F.col("query_time_s"), ">", threshold_s), ~F.col("used_index")
     reason = F.when(slow & unindexed, "both").when(slow, "slow").otherwise("no_index")
     return statements.where(slow | unindexed).withColumn("reason", reason).drop("used_index")
+
+
+def statement_shape(text: Column | str) -> Column:
+    """A statement in lower case with single spaces, and ? for each literal or list of literals."""
+    bare = F.regexp_replace(F.regexp_replace(text, _STRINGS, "?"), _NUMBER, "?")
+    spaced = F.trim(F.regexp_replace(bare, r"\s+", " "))
+    return F.translate(F.regexp_replace(spaced, _LIST, "?"), ascii_uppercase, ascii_lowercase)
+
+
+def statement_digest(statements: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and shape: the number and time of its statements, and the same in the baseline run.
+
+    The baseline's figures are 0 if it lacks the shape, and null if the run has no baseline.
+    """
+    seconds = F.col("query_time_s")
+    shapes = materialize(
+        assign_to_runs(statements.where(is_finite("query_time_s")), runs)
+        .groupBy("run_id", statement_shape("sql_text").alias("shape"))
+        .agg(*named(statements=F.count("*"), total_s=F.sum(seconds), max_s=F.max(seconds)))
+    )
+    before = shapes.selectExpr("run_id AS baseline_run_id", "shape", "struct(*) AS baseline")
+    beside = [
+        f"if(baseline_run_id IS NULL, NULL, coalesce(baseline.{name}, 0)) AS baseline_{name}"
+        for name in ("statements", "total_s")
+    ]
+    return (
+        shapes.join(reference_runs(runs), "run_id")
+        .join(before, ["baseline_run_id", "shape"], "left")
+        .selectExpr(*shapes.columns, *beside)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rampline.functions.labels import label_set
 from rampline.keys import SCOPE
 from rampline.operators import logs
-from rampline.operators.statements import slow_statements
+from rampline.operators.statements import slow_statements, statement_digest
 from rampline.scratch import output_folder
 from rampline.sources.inputs import read_table
 from rampline.sources.slices import Slice, looks_back
@@ -62,3 +62,9 @@ def slow_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     table = DayTable(spark, f"{output_folder(spark, out_dir)}/slow_log", order=SCOPE)
     statements = read_table(spark, data_dir, "db_statements")
     return table.replace_days(slow_statements(statements), covering=statements.select("ts")).read()
+
+
+def slow_query_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each run's slow statements by shape, and show their cost beside the baseline run's."""
+    slow = slow_statements(read_table(spark, data_dir, "db_statements"))
+    return statement_digest(slow, read_table(spark, data_dir, "test_runs"))

@@ -1,6 +1,13 @@
 """What the log jobs that do not parse lines return, as DuckDB SQL."""
 
-from rampline.plans.common_sql import FILLED_SERVICE, SCOPE, label_columns, ticks_seeing
+from rampline.plans.common_sql import (
+    FILLED_SERVICE,
+    REFERENCE_RUNS,
+    SCOPE,
+    in_runs,
+    label_columns,
+    ticks_seeing,
+)
 
 
 def rate_of(condition: str) -> str:
@@ -21,3 +28,19 @@ FROM (SELECT *, query_time_s > 0.1 AND NOT isnan(query_time_s) AS slow,
              used_index IS FALSE AS unindexed
       FROM db_statements)
 WHERE slow OR unindexed"""
+
+SLOW_QUERY_DIGEST = rf"""
+WITH shapes AS (
+    SELECT run_id, shape, count(*) AS statements, sum(query_time_s) AS total_s,
+           max(query_time_s) AS max_s
+    FROM (SELECT *, regexp_replace(sql_text, '(\x27[^\x27]*\x27)+', '?', 'g') AS unquoted,
+                 regexp_replace(unquoted, '\b[0-9]+(\.[0-9]+)?', '?', 'g') AS bare,
+                 translate(bare, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS low,
+                 trim(regexp_replace(low, '[\x20\x09-\x0D]+', ' ', 'g'), ' ') AS spaced,
+                 regexp_replace(spaced, '\?( *, *\?)+', '?', 'g') AS shape
+          FROM ({in_runs(SLOW_QUERIES)}) WHERE isfinite(query_time_s))
+    GROUP BY ALL)
+SELECT s.*, if(baseline_run_id IS NULL, NULL, coalesce(b.statements, 0)) AS baseline_statements,
+       if(baseline_run_id IS NULL, NULL, coalesce(b.total_s, 0)) AS baseline_total_s
+FROM shapes s JOIN ({REFERENCE_RUNS}) r ON r.run_id = s.run_id
+LEFT JOIN shapes b ON b.run_id = baseline_run_id AND b.shape = s.shape"""

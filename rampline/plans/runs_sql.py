@@ -6,20 +6,26 @@ from rampline.plans.logs_sql import SLOW_QUERIES
 from rampline.plans.metrics_sql import STORED_SAMPLES
 from rampline.plans.requests_sql import UNIFIED_REQUESTS
 
-CONFIG_CHANGES = f"""
-WITH items AS (
-    SELECT run_id AS owner, coalesce(array_to_string(list_sort(list_distinct(tags)), ','), '')
-           AS tag_set, config_key, max(config_value) AS value
-    FROM run_config GROUP BY ALL),
-pairs AS (SELECT run_id, previous_run_id FROM ({REFERENCE_RUNS}) WHERE previous_run_id IS NOT NULL)
-SELECT run_id, tag_set, config_key, previous_run_id,
-       CASE WHEN was.owner IS NULL THEN 'added' WHEN now.owner IS NULL THEN 'removed'
-            WHEN was.value IS DISTINCT FROM now.value THEN 'changed' END AS change,
-       was.value AS old_value, now.value AS new_value
-FROM (FROM pairs JOIN items ON owner = run_id) now
-FULL JOIN (FROM pairs JOIN items ON owner = previous_run_id) was
-USING (run_id, previous_run_id, tag_set, config_key)
-WHERE change IS NOT NULL"""
+
+def changes_since(reference: str) -> str:
+    """The settings that differ from those of the run in the column ``reference``."""
+    return f"""
+    WITH items AS (
+        SELECT run_id AS owner, coalesce(array_to_string(list_sort(list_distinct(tags)), ','), '')
+               AS tag_set, config_key, max(config_value) AS value
+        FROM run_config GROUP BY ALL),
+    pairs AS (SELECT run_id, {reference} FROM ({REFERENCE_RUNS}) WHERE {reference} IS NOT NULL)
+    SELECT run_id, tag_set, config_key, {reference},
+           CASE WHEN was.owner IS NULL THEN 'added' WHEN now.owner IS NULL THEN 'removed'
+                WHEN was.value IS DISTINCT FROM now.value THEN 'changed' END AS change,
+           was.value AS old_value, now.value AS new_value
+    FROM (FROM pairs JOIN items ON owner = run_id) now
+    FULL JOIN (FROM pairs JOIN items ON owner = {reference}) was
+    USING (run_id, {reference}, tag_set, config_key)
+    WHERE change IS NOT NULL"""
+
+
+CONFIG_CHANGES = changes_since("previous_run_id")
 
 SAMPLE_COVERAGE = f"""
 SELECT run_id, metric, in_ramp_up, count(*) AS samples,
