@@ -8,7 +8,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from rampline.jobs import BATCH_JOBS, STREAM_JOBS
+from rampline.jobs import BATCH_JOBS, LOOKUPS, STREAM_JOBS
 from rampline.session import build_session, size_shuffles
 from rampline.sources.slices import Slice
 
@@ -34,6 +34,7 @@ def _instant(text: str) -> datetime:
 _OPTIONS = {
     "out_dir": ("--output", {"required": True, "help": "folder for the job's tables"}),
     "run_ids": ("--run", {"action": "append", "help": "only this run; may be repeated"}),
+    "trace_ids": ("--trace", {"required": True, "nargs": "+", "help": "the ids of the traces"}),
     "period": ("--period", {"nargs": 2, "type": _instant, "help": "only from START to before END"}),
     "now": ("--now", {"required": True, "type": _instant, "help": "the time to judge ages by"}),
     "moments": ("--as-of", {"required": True, "nargs": "+", "type": _instant, "help": "likewise"}),
@@ -68,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--input", required=True, help="folder with the input tables")
         return added
 
-    for name, job in BATCH_JOBS.items():
+    for name, job in (BATCH_JOBS | LOOKUPS).items():
         options = command(name, _summary(job))
         parameters = inspect.signature(job).parameters
         flags = {name: option for name, option in _OPTIONS.items() if name in parameters}
@@ -110,7 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = {name: value for name, value in given.items() if name in _OPTIONS}
     part = {name: value for name, value in given.items() if name in _SLICE_OPTIONS}
     source = Slice(chosen.input, **part) if part else chosen.input
-    result = BATCH_JOBS[chosen.command](spark, source, **options)
+    result = (BATCH_JOBS | LOOKUPS)[chosen.command](spark, source, **options)
     if chosen.save:
         result.write.parquet(chosen.save)
     else:

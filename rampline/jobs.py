@@ -4,6 +4,7 @@ from rampline.plans import (
     alerts,
     checks,
     dashboards,
+    diagnosis,
     gates,
     ingest,
     logs,
@@ -16,6 +17,7 @@ from rampline.plans import (
 )
 from rampline.streaming import backlog
 from rampline.streaming.alerts import AlertStates, Notifications
+from rampline.streaming.differences import DifferenceLedger
 from rampline.streaming.logs import LogAdmission, LogRate
 from rampline.streaming.requests import ResponseRollup, RevisedRollup, Throughput
 from rampline.streaming.runs import RunChecks
@@ -47,9 +49,11 @@ BATCH_JOBS = {
         regressions.request_regressions,
         regressions.fit_series_trends,
         regressions.telemetry_regressions,
+        diagnosis.diagnose_regressions,
         runs.pick_reference_runs,
         runs.run_config_diff,
         snapshots.snapshot_runs,
+        snapshots.snapshot_coverage,
         snapshots.expire_snapshots,
         snapshots.judge_from_snapshots,
         runs.assign_samples_to_runs,
@@ -67,6 +71,7 @@ BATCH_JOBS = {
         requests.request_summary,
         requests.approx_request_percentiles,
         metrics.store_samples,
+        metrics.pack_series,
         metrics.select_series,
         metrics.align_to_grid,
         metrics.counter_rates,
@@ -109,6 +114,7 @@ BATCH_JOBS = {
         traces.search_traces,
         traces.trace_tree,
         traces.slow_trace_trees,
+        traces.fetch_traces,
         traces.trace_logs,
         traces.service_graph,
         traces.trace_time_breakdown,
@@ -119,6 +125,7 @@ BATCH_JOBS = {
         logs.request_log_lines,
         logs.request_log_rate,
         logs.slow_queries,
+        logs.slow_query_digest,
         ingest.ingest_request_logs,
         ingest.ingest_metric_scrapes,
         ingest.ingest_agent_lines,
@@ -139,9 +146,13 @@ BATCH_JOBS = {
         backlog.stream_alert_states,
         backlog.stream_notifications,
         backlog.stream_run_checks,
+        backlog.stream_difference_ledger,
     )
 }
 
+# These have to be told what to look for.
+LOOKUPS = {"open_traces": traces.open_traces}
+
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -155,5 +166,6 @@ STREAM_JOBS = {
         AlertStates,
         Notifications,
         RunChecks,
+        DifferenceLedger,
     )
 }
