@@ -9,8 +9,8 @@ from rampline.plans.traces_sql import TIME_BREAKDOWN
 
 def _greatest_rise(rows: str, rise: str, key: str, name: str) -> str:
     return f"""
-    SELECT * FROM (SELECT {key}, service, {name}, {rise} AS rise FROM ({rows}) WHERE rise > 1e-6
-                   QUALIFY max(rise) OVER (PARTITION BY {key}) - rise <= 1e-6)
+    SELECT * FROM (FROM (SELECT {key}, service, {name}, {rise} AS rise FROM ({rows}))
+                   WHERE rise > 1e-6 QUALIFY max(rise) OVER (PARTITION BY {key}) - rise <= 1e-6)
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY service, {name}) = 1"""
 
 
