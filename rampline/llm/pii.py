@@ -1,19 +1,17 @@
 """Replacement of personal data by realistic surrogates. No Python runs on executors.
 
-Addresses and numbers are found by their form. A person is a listed given name or a title, followed
-by a capitalised word. In scripts without capitals, any word may follow a title, but only a listed
-family name a given one. Each word of a name is then replaced wherever the document has it, so
-"Mary Jones" and a later "Jones" still agree.
+Addresses and numbers are found by their form, and names by ``people``. Each word of a name is then
+replaced wherever the document has it, so "Mary Jones" and a later "Jones" still agree.
 """
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import doc_key, whole_text
-from rampline.llm.names import FEMALE, MALE, STYLES, TITLES, NameStyle
+from rampline.llm.names import STYLES, NameStyle
+from rampline.llm.people import CAPITALISED, NAME_WORD, candidate_runs, name_words, standing_alone
 from rampline.llm.spans import apply_edits, find_matches, locate
 from rampline.llm.surrogates import STREET_TYPES, assign_surrogates
 from rampline.operators.skew import lookup
@@ -21,8 +19,6 @@ from rampline.scratch import stash
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
-_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_CASELESS = r"\p{Lo}[\p{Lo}\p{M}]++"
 # The first pattern that fits decides the kind. Check digits are not tested, since a mistyped
 # number still gives its owner away.
 PATTERNS = {
@@ -33,77 +29,27 @@ PATTERNS = {
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|0[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{4}"
     r"|\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12}(?!\.\d)",
-    "street": rf"\d{{1,5}} (?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
+    "street": rf"\d{{1,5}} (?:{CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
 }
 
 _NOT_SIGNIFICANT = r"[^\dA-Z]"
-_COUNTRY_CODE = r"^(?:\+[17]|1(?=(?:\D*\d){10}$)|\+\d{2,3}(?=\D)|\+\d{2})"
+_COUNTRY_CODE = r"^(?:0|\+[17]|1(?=(?:\D*\d){10}$)|\+\d{2,3}(?=\D)|\+\d{2})"
 _NUMBERS = ("iban", "card", "ssn", "phone")
 
 
-def _standing_alone(pattern: Column) -> Column:
-    # The vowel signs of Indic scripts are marks, and belong to the word as its letters do.
-    before = r"(?<![\p{L}\p{N}])(?!(?=\p{Lo})(?<=\p{M}))"
-    after = r"(?![\p{L}\p{N}]|[\p{M}&&\P{IsInherited}])"
-    return F.concat(F.lit(f"{before}(?:"), pattern, F.lit(f"){after}"))
-
-
-def _person_pattern(styles: Sequence[NameStyle]) -> str:
-    def any_of(words: Iterable[str], cased: bool) -> str:
-        fitting = {word for word in words if (word.lower() != word.upper()) == cased}
-        return f"(?:{'|'.join(map(re.escape, sorted(fitting))) or '(?!)'})"
-
-    given = [name for style in styles for name in style.given.split()]
-    family = [name for style in styles for name in style.family.split()]
-    # The look-aheads spare most words the long lists of names.
-    with_capitals = (
-        rf"(?=\p{{L}}++\.? \p{{Lu}})(?:{any_of(TITLES, True)}\.? (?:{_CAPITALISED} )?"
-        rf"|(?:{any_of(given, True)} ){{1,2}}){_CAPITALISED}"
-    )
-    without = (
-        rf"(?=\p{{Lo}})(?:{any_of(TITLES, False)} (?:{any_of(given, False)} )?{_CASELESS}"
-        rf"|(?:{any_of(given, False)} ){{1,2}}{any_of(family, False)})"
-    )
-    return f"{with_capitals}|{without}"
-
-
-def _name_words(text: Column, styles: Sequence[NameStyle]) -> Column:
-    """(word, role, gender) for each word in the name of each person that the text introduces."""
-    listed = {name: style.gender for style in styles for name in style.given.split()}
-    person = _person_pattern(styles)
-
-    def gender_of(words: Column) -> Column:
-        def implies(gender: str) -> Column:
-            signs = [word for word, implied in (TITLES | listed).items() if implied == gender]
-            return F.arrays_overlap(words, F.split(F.lit(" ".join(signs)), " "))
-
-        return F.when(implies(FEMALE), FEMALE).when(implies(MALE), MALE)
-
-    def describe(words: Column) -> Column:
-        gender = gender_of(F.slice(words, 1, F.size(words) - 1)).alias("gender")
-
-        def part(word: Column, i: Column) -> Column:
-            role = F.when(i < F.size(words) - 1, "given").otherwise("family")
-            return F.struct(word.alias("word"), role.alias("role"), gender)
-
-        return F.filter(F.transform(words, part), lambda one: ~one["word"].isin(*TITLES))
-
-    people = F.array_distinct(F.regexp_extract_all(text, _standing_alone(F.lit(person)), 0))
-    names = F.transform(people, lambda name: F.split(name, r"\.? "))
-    return F.flatten(F.transform(names, describe))
-
-
 def _find_mentions(docs: DataFrame, styles: Sequence[NameStyle]) -> tuple[DataFrame, DataFrame]:
     """The located mentions with their kind and canonical value, and what is known about names."""
-    words = F.col("names.word")
-    spellings = F.array_distinct(F.concat(words, F.transform(words, lambda word: F.upper(word))))
-    pattern = _standing_alone(F.concat_ws("|", F.lit("|".join(PATTERNS.values())), spellings))
-    scanned = stash(
-        docs.select(doc_key(), whole_text().alias("text"))
-        .withColumn("names", _name_words(F.col("text"), styles))
-        .select("doc", "names", find_matches(F.col("text"), pattern).alias("mentions"))
+    texts, forms = docs.select(doc_key(), whole_text().alias("text")), "|".join(PATTERNS.values())
+    without_names, with_names = (
+        find_matches(F.col("text"), F.lit(standing_alone(pattern)))
+        for pattern in (forms, f"{forms}|{NAME_WORD}")
     )
+    found = F.when(F.size("runs") > 0, with_names).otherwise(without_names)
+    with_runs = texts.withColumn("runs", candidate_runs(F.col("text"), styles))
+    scanned = stash(with_runs.select("doc", "runs", found.alias("mentions")))
+    names = stash(name_words(scanned.select("doc", F.explode("runs").alias("run")), texts, styles))
     mention = F.col("mention")
     kinds = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in PATTERNS.items()]
     number = F.when(F.col("kind") == "phone", F.regexp_replace(mention, _COUNTRY_CODE, ""))
@@ -115,11 +61,10 @@ def _find_mentions(docs: DataFrame, styles: Sequence[NameStyle]) -> tuple[DataFr
         .withColumn(
             "value", F.when(F.col("kind").isin(*_NUMBERS), bare_number).otherwise(F.lower(mention))
         )
+        .join(names.selectExpr("doc", "value", "true AS is_name").distinct(), ["doc", "value"], "left")
+        .where("kind != 'name' OR is_name")
     )
-    names = scanned.select(F.inline("names")).select(
-        F.lit("name").alias("kind"), F.lower("word").alias("value"), "role", "gender"
-    )
-    return stash(mentions), names
+    return stash(mentions), names.selectExpr("'name' AS kind", "value", "role", "gender")
 
 
 def _in_layout_of(mention: Column, surrogate: Column) -> Column:
@@ -155,15 +100,17 @@ def _replacement() -> Column:
 def replace_personal_data(
     docs: DataFrame, key: bytes, styles: Sequence[NameStyle] = STYLES
 ) -> DataFrame:
-    """Per row of ``docs``: doc_id, its text with surrogates, n_replaced and ``replaced``.
+    """Per row of ``docs``: doc_id, its text with surrogates, n_replaced, n_tagged and replaced.
 
     ``replaced`` gives the kind, start and end (code points of the original text, end exclusive) and
     surrogate of each mention. Over the whole corpus, mentions of one value get one surrogate, each
     in its own case and layout, and different values get different ones. No surrogate is a value
-    found in the corpus. Names keep their script, and the gender and role they most often have.
+    found in the corpus. Names keep their script, and the gender and role they most often have;
+    in a tie, the first in the alphabet. ``n_tagged`` counts the mentions whose format had no free
+    value left, and which got a keyed tag in brackets instead.
 
-    A text without mentions stays as it is, null and empty ones included. Repeated rows get equal
-    results, and no rows give no rows.
+    A text without mentions stays as it is, null and empty ones included. A long text takes time in
+    proportion to its length. Repeated rows get equal results, and no rows give no rows.
     """
     mentions, names = _find_mentions(docs, styles)
     entities = (
@@ -183,6 +130,10 @@ def replace_personal_data(
             edit["replacement"].alias("surrogate"),
         ),
     )
+    tagged = F.filter("edits", lambda edit: edit["replacement"].startswith("["))
     return apply_edits(docs.select("doc_id", "text"), edits).select(
-        "row.*", F.size("edits").cast("long").alias("n_replaced"), replaced.alias("replaced")
+        "row.*",
+        F.size("edits").cast("long").alias("n_replaced"),
+        F.size(tagged).cast("long").alias("n_tagged"),
+        replaced.alias("replaced"),
     )

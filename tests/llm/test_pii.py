@@ -1,6 +1,7 @@
 """Every person, address and number here is made up for the test."""
 
 import hmac
+import random
 import re
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from rampline.llm.names import FEMALE, MALE, STYLES
 from rampline.llm.pii import replace_personal_data
 from rampline.llm.surrogates import assign_surrogates, keyed_hash
-from tests.llm.support import documents, odd_rows, table
+from tests.llm.support import documents, odd_rows, prose, table
 
 KEY = b"made up for the test"
 TEXTS = {
@@ -135,6 +136,45 @@ def test_one_value_has_one_surrogate_in_any_spelling_and_document(swaps):
     assert not originals & surrogates
 
 
+def replaced_words(spark, texts: list[str]) -> list[list[str]]:
+    found = sorted(replace_personal_data(documents(spark, list(enumerate(texts))), KEY).collect())
+    assert not any(row.n_tagged for row in found)
+    return [[texts[row.doc_id][one.start : one.end] for one in row.replaced] for row in found]
+
+
+def test_names_that_are_in_no_list_are_found_and_ordinary_words_stay(spark):
+    cases = {
+        "Kevin Smith, Aisha Okafor and Wei Zhang": "Kevin Smith Aisha Okafor Wei Zhang",
+        "Yesterday Nancy Brown met John F. Kessler.": "Nancy Brown John Kessler",
+        "Mary O'Brien's friend Emma Smith-Watson": "Mary O'Brien Emma Smith Watson",
+        "Mary Ann Jones, said J. R. Tolk to Piet van Dyk": "Mary Ann Jones Tolk Piet Dyk",
+        "Thanks Peter The meeting is over. The end.": "Peter",
+        "Quarterly Sales Report for Stanford University, under the Apache Way": "",
+        "the brown quarterly sales report came yesterday, from kevin_smith": "",
+    }
+    *found, phone = replaced_words(spark, [*cases, "on 020 7946 0958"])
+    assert dict(zip(cases, map(" ".join, found))) == cases
+    assert phone == ["020 7946 0958"]
+
+
+def test_exactly_the_planted_names_are_replaced_even_thousands_in_one_text(spark):
+    rng, vocabulary = random.Random(3), prose("vocabulary", 40).split()
+
+    def story(n_people: int) -> tuple[str, list[str]]:
+        sentences, planted = [], []
+        for _ in range(n_people):
+            given, family = prose(rng.random(), 2, "bra dor fen gil hak jun wes yor").title().split()
+            first, *others = rng.choices(vocabulary, k=9)
+            mentions = rng.choice([[given, family], [given, family, rng.choice(others), family]])
+            at = rng.randrange(8)
+            sentences.append(" ".join([first.title(), *others[:at], *mentions, *others[at:]]))
+            planted += [word for word in mentions if word.istitle()]
+        return ". ".join(sentences), planted
+
+    texts, planted = zip(*map(story, [*[3] * 100, 4000]))
+    assert replaced_words(spark, texts) == list(planted)
+
+
 def test_crowded_formats_stay_one_to_one_and_depend_on_the_key(spark):
     values = [("ipv4", ".".join(f"{n:04d}")) for n in range(3000)]
     values += [("name", f"name{'x' * n}", "family") for n in range(200)]
