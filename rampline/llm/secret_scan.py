@@ -22,6 +22,7 @@ class Detector:
     """A pattern whose ``group`` ends the match and is a candidate if it has ``min_chars``.
 
     The candidates of a ``base`` detector are always reported, the others only if they are live.
+    If it ``needs_context``, a value is live only if some text of the corpus has it in ``CONTEXT``.
     """
 
     kind: str
@@ -29,6 +30,7 @@ class Detector:
     group: int = 0
     min_chars: int = 1
     base: bool = False
+    needs_context: bool = False
 
 
 DETECTORS = (
@@ -39,9 +41,10 @@ DETECTORS = (
         group=2,
         min_chars=6,
         base=True,
+        needs_context=True,
     ),
     Detector("access", "AKIA[A-Z0-9]+", min_chars=20, base=True),
-    Detector("hex", "[0-9a-f]{24,}", base=True),
+    Detector("hex", "[0-9a-f]{24,}", base=True, needs_context=True),
     Detector("url_password", r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)", group=1),
     Detector("private_key", r"PRIVATE KEY-----\s*+([\w+/=\s\\]{32,}+)(?=-----END)", group=1),
     # Long runs that mix digits and both cases, as the tokens of most services do.
@@ -52,6 +55,15 @@ DETECTORS = (
 PLACEHOLDER = "(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{5}|123456|abcdef"
 MIN_DISTINCT_CHARS = 5
 
+# A value that is given as a credential. Unless it is quoted, it must have a digit, keep changing its
+# case or be long, and must not read as code: an attribute, a call or an element.
+CONTEXT = (
+    r"""(?i:password|passwd|secret|token|key|credential|bearer)["']?\x20*+(?:[:=]|is\b)?\x20*+"""
+    r"""(?:["']|(?![a-z_]++\.[A-Za-z_])"""
+    r"(?=[A-Za-z+/_.=-]*+\d|(?:[a-z]*+[A-Z]++){4}|[A-Za-z+/]{20}))"
+    r"([A-Za-z0-9+/_.=-]{6,}+)(?![(\[])"
+)
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -74,6 +86,7 @@ def _candidates_of(detector: Detector) -> Column:
         return (
             match.withField("kind", F.lit(detector.kind))
             .withField("base", F.lit(detector.base))
+            .withField("needs_context", F.lit(detector.needs_context))
             .withField("long_enough", match["chars"] >= detector.min_chars)
             .withField("plausible", varied & ~value.rlike(PLACEHOLDER))
             .withField("value_sha256", F.sha2(value, 256))
@@ -85,7 +98,10 @@ def _candidates_of(detector: Detector) -> Column:
 
 
 def _scan(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detector]) -> DataFrame:
-    """Per row: doc, owner, repository and its candidates. This is the one pass over the texts."""
+    """Per row: doc, owner, repository, its candidates and the hashes of its values in ``CONTEXT``.
+
+    This is the one pass over the texts.
+    """
     texts = docs.select(
         doc_key(),
         F.col(ownership.owner).cast("string").alias("owner"),
@@ -93,12 +109,17 @@ def _scan(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detector])
         whole_text().alias("text"),
     )
     candidates = F.concat(*[_candidates_of(detector) for detector in detectors])
-    return stash(texts.withColumn("candidates", candidates).drop("text"))
+    given = F.when(F.size("candidates") > 0, F.regexp_extract_all("text", F.lit(CONTEXT), 1))
+    spellings = F.flatten(F.transform(given, lambda one: F.array(one, F.rtrim(one, F.lit(".")))))
+    in_context = F.transform(F.array_distinct(spellings), lambda one: F.sha2(one, 256))
+    found = texts.withColumn("candidates", candidates).withColumn("in_context", in_context)
+    return stash(found.drop("text"))
 
 
 def _judge(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     """One row per candidate, with its position, its spread over the corpus and its verdict."""
     matches = scanned.select("doc", "owner", "repository", F.inline("candidates"))
+    in_context = scanned.selectExpr("explode(in_context) AS value_sha256", "true AS has_context")
     spread = (
         matches.where("long_enough")
         .select("value_sha256", "owner", "repository")
@@ -107,12 +128,18 @@ def _judge(scanned: DataFrame, ownership: Ownership) -> DataFrame:
         .count()
         .groupBy("value_sha256")
         .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+        .join(in_context.distinct(), "value_sha256", "left")
     )
     located = locate(matches.drop("owner", "repository").distinct(), "doc", "kind")
     copied = (F.col("n_owners") >= ownership.example_owners) & (
         F.col("n_repositories") >= ownership.example_repositories
     )
-    verdict = F.when(copied, "example").when(F.col("plausible"), "live").otherwise("placeholder")
+    verdict = (
+        F.when(~F.col("plausible") & ~copied, "placeholder")
+        .when(F.col("needs_context") & F.col("has_context").isNull(), "unconfirmed")
+        .when(copied, "example")
+        .otherwise("live")
+    )
     judged = lookup(stash(located.where("long_enough")), spread, ["value_sha256"], spread_by="doc")
     return judged.withColumn("verdict", verdict)
 
@@ -127,9 +154,10 @@ def scan_secrets(
     """Per row of ``docs``: doc_id and ``findings``, in order of position.
 
     A finding has start and end (code points, end exclusive), kind, base, verdict, n_repositories,
-    n_owners and value_sha256. The verdict is ``example`` for a widely copied value, else
-    ``placeholder`` for one that is evidently made up, else ``live``. Null and empty texts have no
-    findings. Repeated rows stay repeated and add nothing to a value's spread. No rows give no rows.
+    n_owners and value_sha256. The verdict is ``placeholder`` for a rare value that is evidently made
+    up, ``unconfirmed`` for one that lacks the context it needs (code, a commit hash, a long number),
+    ``example`` for a widely copied one, and else ``live``. Null and empty texts have no findings.
+    Repeated rows stay repeated and add nothing to a value's spread. No rows give no rows.
     """
     scanned = _scan(docs, ownership, detectors)
     finding = F.struct(
@@ -153,13 +181,13 @@ def redact_secrets(
 ) -> DataFrame:
     """``docs`` with each finding of ``scan_secrets`` replaced by a marker of its verdict.
 
-    Live credentials become ``[SECRET]``. Other findings become ``[EXAMPLE]``, or stay with
-    ``only_live``. Overlapping findings give one marker. All rows and other columns stay, and so
-    does a null text.
+    Live credentials become ``[SECRET]``. Examples and placeholders become ``[EXAMPLE]``, or stay
+    with ``only_live``. Unconfirmed findings always stay. Overlapping findings give one marker. All
+    rows and other columns stay, and so does a null text.
     """
     live = F.col("verdict") == "live"
     judged = _judge(_scan(docs, ownership, detectors), ownership)
-    findings = judged.where(live) if only_live else _reported(judged)
+    findings = _reported(judged).where(live if only_live else "verdict != 'unconfirmed'")
     in_order = Window.partitionBy("doc").orderBy("byte_start", F.desc("byte_end"), "kind")
     reached = F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = F.col("byte_start") < F.col("reached")

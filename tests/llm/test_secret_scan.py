@@ -54,7 +54,7 @@ def test_base_spans_are_those_of_plain_python(spark):
 
 def test_values_are_judged_by_their_owners_and_not_by_their_frequency(spark):
     rows = [(n, f"use {ACCESS} or {OPAQUE}", None, f"owner {n % 3}") for n in range(5)]
-    rows += [(100 + n, f"{HEX} {HEX}", None, "one owner") for n in range(30)]
+    rows += [(100 + n, f"key {HEX} {HEX}", None, "one owner") for n in range(30)]
     rows += [(200 + n, "secret: Tr0ub4dor", None, None) for n in range(30)]
     rows += [(300, "password = changeme"), (301, f"{OPAQUE}x at db://me:s3cr3t-pw@host")]
     found = scan_secrets(documents(spark, rows))
@@ -70,7 +70,7 @@ def test_values_are_judged_by_their_owners_and_not_by_their_frequency(spark):
 
 def test_files_of_one_repository_count_once(spark):
     schema = "doc_id long, text string, account string, project string"
-    rows = [(n, HEX, f"owner {n % 3}", "tools") for n in range(30)]
+    rows = [(n, f"key {HEX}", f"owner {n % 3}", "tools") for n in range(30)]
     found = scan_secrets(table(spark, schema, rows), Ownership("account", "project"))
     assert verdicts(found)[0] == [("hex", "live")]
 
@@ -90,5 +90,38 @@ def test_redaction_replaces_findings_and_keeps_everything_else(spark):
     assert redact_secrets(docs, only_live=True).where("doc_id = 0").first().text == rows[0][1]
 
 
+def test_code_hashes_and_numbers_stay_while_credentials_go(spark):
+    clean = [
+        "token = lexer.next_token() or self.token2; secret = config['a'], password: getPass2()",
+        "def login(password: Optional, token=default_token): the secret: always knock",
+        f"commit {HEX[::-1]}12ab90cd, pi is 3.14159265358979323846264338327950288",
+    ]
+    leaks = ["password=hunter22", "passwd: 'correcthorse'", "token=qXtRvbLkWz", f"Bearer {HEX}"]
+    leaks += [f"the key is 0{HEX}.", f"known from above: {HEX}"]
+    docs = documents(spark, list(enumerate(clean + leaks)))
+    texts = [text for _, text in sorted(bag(redact_secrets(docs), "doc_id", "text"))]
+    assert texts == clean + [
+        "password=[SECRET]",
+        "passwd: '[SECRET]'",
+        "token=[SECRET]",
+        "Bearer [SECRET]",
+        "the key is [SECRET].",
+        "known from above: [SECRET]",
+    ]
+
+
+def test_verdicts_are_those_of_counting_owners_in_plain_python(spark):
+    rng, keys = random.Random(6), [f"{ACCESS}{letter}" for letter in "BCDFGHJKLMNPQRST"]
+    rows = [(rng.randrange(40), rng.choice(keys), None, rng.choice("aaabc")) for _ in range(90)]
+
+    def verdict(key: str) -> str:
+        places = {(owner, doc_id) for doc_id, text, _, owner in rows if text == key}
+        return "example" if len(places) >= 5 and len(dict(places)) >= 3 else "live"
+
+    found = scan_secrets(documents(spark, rows)).selectExpr("doc_id", "findings[0].verdict")
+    assert bag(found, "*") == Counter((doc_id, verdict(key)) for doc_id, key, *_ in rows)
+    assert set(map(verdict, keys)) == {"example", "live"}
+
+
 def test_no_documents(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
