@@ -13,7 +13,7 @@ from rampline.llm.corpus import whole_text
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1000
-EXCERPT_BYTES = 512
+SEGMENTS_PER_LANGUAGE = 4000
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.5
 
@@ -44,47 +44,60 @@ def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _sample_excerpts(docs: DataFrame, per_language: int) -> dict[str, list[bytes]]:
-    """An excerpt each from up to ``per_language`` texts of every language, chosen by their hash."""
+def _sample_segments(
+    docs: DataFrame, per_language: int, n_segments: int, max_languages: int
+) -> dict[str, list[bytes]]:
+    """Per language, about ``n_segments`` from all over up to ``per_language`` of its texts."""
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string").alias("lang"),
         whole_text().cast("binary").alias("text"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)).alias("draw"),
     )
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} different values")
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has over {max_languages} different values; raise max_languages")
     if not sizes:
         return {}
-    # Thinning to twice the sample first keeps a big language from filling one task.
-    bounds = [2**53 * 2.0 * per_language / size for size in sizes.values()]
-    bound = F.map_from_arrays(F.lit(list(sizes)), F.lit(bounds))[F.col("lang")]
-    start = F.col("draw") % F.greatest(F.length("text") - EXCERPT_BYTES + 1, F.lit(1)) + 1
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    n_starts = F.greatest(F.length("text") - gru.SEGMENT_BYTES + 1, F.lit(1))
+
+    def segment(number: Column) -> Column:
+        start = F.pmod(F.xxhash64("draw", number), n_starts).cast("int") + 1
+        return F.substring("text", start, gru.SEGMENT_BYTES)
+
+    numbers = F.sequence(F.lit(1), F.ceil(n_segments / F.least(size, F.lit(per_language))))
     sample = (
-        labelled.where(F.col("draw") < bound)
-        .withColumn("text", F.substring("text", start.cast("int"), EXCERPT_BYTES))
+        # Thinning to twice the sample first keeps a big language from filling one task.
+        labelled.where(F.col("draw") < 2**53 * 2.0 * per_language / size)
+        .withColumn("segments", F.transform(numbers, segment))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= per_language)
+        .select("lang", F.explode("segments"))
     )
-    excerpts: dict[str, list[bytes]] = {}
-    for lang, text in sorted({(row.lang, bytes(row.text)) for row in sample.collect()}):
-        excerpts.setdefault(lang, []).append(text)
-    return excerpts
+    segments: dict[str, list[bytes]] = {}
+    for lang, text in sorted({(lang, bytes(text)) for lang, text in sample.collect()}):
+        segments.setdefault(lang, []).append(text)
+    return segments
 
 
 def fit_language_model(
-    docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, **training
+    docs: DataFrame,
+    sample_per_language: int = SAMPLE_PER_LANGUAGE,
+    segments_per_language: int = SEGMENTS_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
+    **training,
 ) -> LanguageModel:
     """Train on the text and lang of ``docs``; ``training`` goes to ``gru.train``.
 
-    The sample is bounded: 512 bytes each of at most ``sample_per_language`` documents for at most
-    256 languages. Rows with a null lang or without a letter are left out, and equal excerpts count
-    once. If no row is left, the model knows no language. The default size suits a handful of
-    languages; for more, raise ``units`` and ``steps``.
+    The sample is bounded: at most ``sample_per_language`` documents, from whose whole texts about
+    ``segments_per_language`` training segments are drawn. More than ``max_languages`` is an error.
+    Rows with a null lang or without a letter are left out, and equal segments count once. If no row
+    is left, the model knows no language. The default size suits a handful of languages; for more,
+    raise ``units`` and ``steps``.
     """
-    excerpts = _sample_excerpts(docs, sample_per_language)
-    network = gru.train(list(excerpts.values()), **training) if excerpts else None
-    return LanguageModel(tuple(excerpts), network)
+    segments = _sample_segments(docs, sample_per_language, segments_per_language, max_languages)
+    network = gru.train(list(segments.values()), **training) if segments else None
+    return LanguageModel(tuple(segments), network)
 
 
 def _prediction(model: LanguageModel) -> Column:

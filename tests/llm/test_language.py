@@ -5,7 +5,7 @@ import pytest
 
 from rampline.llm import gru
 from rampline.llm.language import (
-    _sample_excerpts,
+    _sample_segments,
     fit_language_model,
     identify_languages,
     keep_identified,
@@ -88,9 +88,17 @@ def test_the_filter_rejects_letterless_and_mixed_texts_and_fills_in_languages(sp
 
 def test_the_training_sample_is_bounded_and_keeps_rare_languages(spark):
     rows = [(n, prose(n, 300), "common") for n in range(300)] + [(900, "rare", "rare")]
-    excerpts = _sample_excerpts(documents(spark, rows), per_language=20)
-    assert {lang: len(texts) for lang, texts in excerpts.items()} == {"common": 20, "rare": 1}
-    assert {len(text) for text in excerpts["common"]} == {512}
+    segments = _sample_segments(documents(spark, rows), 20, n_segments=20, max_languages=2)
+    assert {lang: len(texts) for lang, texts in segments.items()} == {"common": 20, "rare": 1}
+    assert {len(text) for text in segments["common"]} == {gru.SEGMENT_BYTES}
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(documents(spark, rows), max_languages=1)
+
+
+def test_training_segments_come_from_all_over_a_sampled_text(spark):
+    docs = documents(spark, [(1, "".join(letter * 5000 for letter in "abcdefghij"), "aa")])
+    (segments,) = _sample_segments(docs, 20, n_segments=200, max_languages=1).values()
+    assert set(b"".join(segments)) == set(b"abcdefghij")
 
 
 def test_without_labels_nothing_is_identified_and_no_prose_is_rejected(spark):
