@@ -121,7 +121,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, those with the smallest page_id
     are responses, and the others revisits that hold no payload. A null html is an empty payload,
     and a null url becomes ``urn:page:<page_id>``. A page with a null id may revisit but is never
-    revisited. Repeated rows give repeated records, and no rows give no archives.
+    revisited. Repeated rows give repeated records, and no rows give no archives. Other columns are
+    ignored. A payload of over 1 GiB or a url of over 16 MiB fails the job, naming the page's url.
     """
     files, location = hadoop_path(pages.sparkSession, folder)
     if files.exists(location) and len(files.listStatus(location)):

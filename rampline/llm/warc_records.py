@@ -38,15 +38,20 @@ def labelled_digest(sha1: bytes) -> str:
 
 
 def pack_record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """One record as a gzip member. Null headers are left out; length and block digest are added."""
+    """One record as a gzip member. Null headers are left out; length and block digest are added.
+
+    A record that would be too large to read back is refused.
+    """
     framing = {
         "WARC-Block-Digest": labelled_digest(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
     }
     fields = {**headers, **framing}.items()
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields if value is not None)]
-    record = b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
-    return zlib.compress(record, wbits=_GZIP)
+    head = "\r\n".join(lines).encode()
+    if len(head) > _MAX_HEADER_BYTES or len(block) > MAX_RECORD_BYTES:
+        raise WarcError(f"the record of {headers.get('WARC-Target-URI')!s:.200} is too large")
+    return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), wbits=_GZIP)
 
 
 class _Member(io.RawIOBase):

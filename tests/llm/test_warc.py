@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from rampline.llm.warc import index_pages, read_warc, write_warc
-from rampline.llm.warc_records import labelled_digest, pack_record, read_records
+from rampline.llm.warc_records import WarcError, labelled_digest, pack_record, read_records
 from tests.llm.support import bag, prose, table
 
 PAGES = "page_id long, url string, html string"
@@ -114,3 +114,8 @@ def test_folded_headers_and_other_digests_are_read():
     head = f"WARC/1.0\r\nNote: one\r\n\ttwo\r\nWARC-Block-Digest: SHA-256:{sha256}"
     (record,) = read(gzip.compress(head.encode() + b"\r\ncontent-length: 1\r\n\r\nx\r\n\r\n"))
     assert (record.headers["note"], record.payload, record.error) == ("one two", b"x", None)
+
+
+def test_a_record_that_could_not_be_read_back_is_not_written():
+    with pytest.raises(WarcError, match="http://a.example/x+ is too large"):
+        pack_record({"WARC-Target-URI": "http://a.example/" + "x" * 2**24}, b"")
