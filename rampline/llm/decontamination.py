@@ -1,7 +1,8 @@
 """Benchmark items in documents, verbatim or with other numbers, names and units.
 
 Documents and items become templates, and windows of the templates are joined on their hashes.
-Windows that match at the same offset form an *alignment*. It counts if its slots are consistent:
+Windows that match at the same offset form an *alignment*, and alignments that carry the item on
+after words were added or left out form a *chain*. It counts if its slots are consistent:
 a value that the item repeats is replaced by the same value each time, and different names or units
 stay different. So "Ann gives Bob 3 pens, then Ann" matches "Eva gives Joe 8 pens, then Eva", but
 not "..., then Joe", which asks something else. Verbatim windows count in any case.
@@ -17,8 +18,9 @@ several windows therefore rules out most of a document's windows, and never one
 import math
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import doc_key, join_findings, whole_text
@@ -175,6 +177,20 @@ def _merged(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _chains(alignments: DataFrame) -> DataFrame:
+    """Merge each alignment into the one before if it goes further in both document and item."""
+    key, lists = ["doc", "item", "reading", "item_size"], ("slots", "covered", "verbatim")
+    first, last, offset = F.array_min("covered"), F.array_max("covered"), F.col("offset")
+    in_document = Window.partitionBy(*key).orderBy(first + offset, offset)
+    is_further = [place > F.lag(place).over(in_document) for place in (first, last, last + offset)]
+    return (
+        alignments.withColumn("begins", ~reduce(and_, is_further).eqNullSafe(True))
+        .withColumn("chain", F.count_if("begins").over(in_document))
+        .groupBy(*key, "chain")
+        .agg(*[_merged(F.col(name)).alias(name) for name in lists])
+    )
+
+
 def _found_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Per document and item in it: the tokens ``matched`` and whether slots were ``refilled``.
 
@@ -197,7 +213,8 @@ def _found_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> Da
     accepted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
     enough = F.least(F.lit(rules.enough_tokens), rules.enough_share * F.col("item_size"))
     return (
-        alignments.groupBy("doc", "item", "reading", "item_size")
+        _chains(alignments)
+        .groupBy("doc", "item", "reading", "item_size")
         .agg(F.size(_merged(accepted)).alias("matched"), F.bool_or(refilled).alias("refilled"))
         .where(F.col("matched") >= enough)
         .groupBy("doc", "item")
@@ -238,6 +255,11 @@ def find_contamination(
     )
 
 
+def unchecked_items(benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """The rows of ``benchmark`` that are too short to tell, and are therefore never found."""
+    return benchmark.where(F.size(tokens_of(whole_text())) < rules.min_fixed_tokens)
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import read_corpus_table
-from rampline.llm.decontamination import find_contamination
+from rampline.llm.decontamination import find_contamination, unchecked_items
 from rampline.llm.divergence import audit_sources
 from rampline.llm.language import fit_language_model, identify_languages
 from rampline.llm.ngram_model import fit_ngram_model, score_texts
@@ -29,6 +29,8 @@ TRIAL_KEY = "for trials only"
 
 def standard_piece_model() -> Path:
     """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}")
     return Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
@@ -37,12 +39,17 @@ def _is_held_out(folds: int) -> Column:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, verbatim or refilled, and which."""
-    found = find_contamination(
-        read_corpus_table(spark, data_dir, "documents"),
-        read_corpus_table(spark, data_dir, "benchmark"),
+    """Per document: whether it holds benchmark items, verbatim or refilled, and which.
+
+    ``unchecked_items`` is the number of items that are too short to be looked for.
+    """
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus_table(spark, data_dir, "documents"), benchmark).withColumns(
+        {
+            "item_ids": F.array_join(F.col("item_ids").cast("array<string>"), ","),
+            "unchecked_items": F.lit(unchecked_items(benchmark).count()).cast("long"),
+        }
     )
-    return found.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

@@ -5,7 +5,12 @@ from itertools import product
 
 import pytest
 
-from rampline.llm.decontamination import MatchRules, drop_contaminated, find_contamination
+from rampline.llm.decontamination import (
+    MatchRules,
+    drop_contaminated,
+    find_contamination,
+    unchecked_items,
+)
 from tests.llm.support import bag, documents, odd_rows, prose, table
 
 QUESTION = (
@@ -51,6 +56,9 @@ CASES = {
     14: (f"Yes. why do owls hunt nightly {PASSAGE}", [2, 4], False),
     15: ("Yes.", [], False),
     16: (f"Homework {question()}", [1], False),
+    17: (question(a="Eva", a2="Joe", b="Tim", x="5").replace("Then", "And then"), [], False),
+    18: (question(a="Eva", b="Tim", x="5").replace("Then", "And then"), [1], True),
+    19: (f"{question(a='Eva', x='5')} {question(a='Joe', x='6')}", [1], True),
 }
 
 
@@ -98,6 +106,10 @@ def test_odd_rows_are_judged_one_by_one(spark):
     assert bag(kept, "doc_id", "text", "lang", "source") == Counter(odd_rows())
 
 
+def test_items_that_are_too_short_are_reported(spark):
+    assert bag(unchecked_items(benchmark(spark)), "item_id") == {(5,): 1, (6,): 1, (7,): 1}
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).count() == 0
     assert drop_contaminated(documents(spark, corpus()), benchmark(spark, [])).count() == len(CASES)
