@@ -23,28 +23,41 @@ from rampline.llm.stages import run_stages
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
 
-    The languages are learned from the ``lang`` column, and a null ``lang`` is filled in.
+    The languages are learned from the ``lang`` column, and a null ``lang`` is filled in. Repeated
+    rows all stay or all go.
     """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest doc_id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest doc_id, of each group of copies and near copies.
+
+    Null and blank texts are one group, and so are repeated rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and blank texts stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by markers. Every row stays, and ``n_chars`` follows its text."""
-    return redact_secrets(docs)
+    """Replace live credentials by a marker; code, hashes and widely copied examples stay.
+
+    Every row stays, null and blank texts as they are, and ``n_chars`` follows its text.
+    """
+    return redact_secrets(docs, only_live=True)
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: its token ids and next best segmentations. A null or empty text has no ids."""
+    """Per row, repeated or not: its token ids and next best segmentations.
+
+    A null or empty text has no ids. A long one takes some fifty times its size in memory.
+    """
     return encode_texts(docs, load_vocabulary(standard_piece_model()))
 
 
@@ -58,7 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents, writing each stage's table under ``out_dir``."""
+    """Apply ``STAGES`` to the folder's documents, writing each stage's table under ``out_dir``.
+
+    Called again with the same folders, it goes on after the last stage that finished.
+    """
+    # Only the last stage needs the model, which would be late to find it missing.
+    standard_piece_model().stat()
     return run_stages(spark, STAGES, sf_dir, out_dir)
 
 
