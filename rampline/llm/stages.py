@@ -1,14 +1,32 @@
 """Run the stages of a corpus pipeline with a table between each two."""
 
+import hashlib
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rampline.llm.corpus import read_corpus_table
-from rampline.scratch import output_folder
+from rampline.scratch import hadoop_path, output_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_INPUTS = ("documents", "benchmark")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, location = hadoop_path(spark, path)
+    return files.exists(location)
+
+
+def _version_of(spark: SparkSession, path: str) -> tuple:
+    """What changes when a file of the table at ``path`` comes, goes or is rewritten."""
+    if not _exists(spark, path):
+        return ()
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    each = "xxhash64(path, length, modificationTime)"
+    return tuple(listed.selectExpr("count(*)", f"bit_xor({each})").first())
+
 
 def run_stages(
     spark: SparkSession,
@@ -19,12 +37,21 @@ def run_stages(
     """Pass the folder's documents through ``stages`` and return what the last one wrote.
 
     Each result is written to ``<out_dir>/<number>_<name>.parquet`` and read back for the next
-    stage, so a lost executor costs work of one stage only. An existing table is never overwritten.
+    stage, so a lost executor costs work of one stage only. A run that was stopped resumes: the
+    stages that finished on the same input files are skipped. No table is ever overwritten; beside
+    one that is unfinished or from other input, a stage writes ``<number>_<name>.2.parquet``.
     """
+    tables = [f"{data_dir}/{name}.parquet" for name in _INPUTS] if out_dir else []
+    origin = [_version_of(spark, path) for path in tables]
     out_dir = output_folder(spark, out_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
     for number, (name, stage) in enumerate(stages, start=1):
-        path = f"{out_dir}/{number}_{name}.parquet"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        mark = f"_finished_{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+        paths = (f"{out_dir}/{number}_{name}{f'.{n}' * (n > 1)}.parquet" for n in count(1))
+        path = next(p for p in paths if _exists(spark, f"{p}/{mark}") or not _exists(spark, p))
+        if not _exists(spark, path):
+            stage(spark, docs, data_dir).write.parquet(path)
+            files, finished = hadoop_path(spark, f"{path}/{mark}")
+            files.createNewFile(finished)
+        docs, origin = spark.read.parquet(path), [*origin, path]
     return docs

@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from rampline.llm import queries
 from rampline.llm.pieces import decode_ids, load_vocabulary
+from rampline.llm.stages import run_stages
 from tests.llm.support import bag, documents, odd_rows, prose, table
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_secret_scan import BASE_RULES, HEX, plain_spans
@@ -37,7 +38,8 @@ def sample(sample_dir) -> list[tuple]:
 
 
 def test_every_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
-    clean, long = prose("clean", 90), prose("copied", 3000)
+    clean = f"{prose('clean', 90)} token = lexer.next_token() at {HEX[::-1]}"
+    long = prose("copied", 3000)
     rows = [
         (1, clean),
         (2, "12345 --- 678"),
@@ -57,6 +59,26 @@ def test_every_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
         assert spark.read.parquet(str(path)).dtypes == documents(spark, []).dtypes
 
 
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path):
+    folder, calls = corpus_folder(spark, tmp_path / "in", [(1, "a")]), []
+
+    def stage(name: str):
+        def apply(spark, docs, data_dir):
+            calls.append(name)
+            return docs.where("raise_error(doc_id) IS NULL" if len(calls) == 2 else "true")
+
+        return name, apply
+
+    def run() -> int:
+        return run_stages(spark, [stage("a"), stage("b")], folder, str(tmp_path / "out")).count()
+
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run()
+    assert (run(), run(), calls) == (1, 1, ["a", "b", "b"])
+    documents(spark, [(2, "b")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert (run(), calls[3:]) == (2, ["a", "b"])
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [])).count() == 0
 
