@@ -190,14 +190,14 @@ def audit_sources(
     """Per group of ``docs``: lang, source, part, item, value and rank.
 
     In part ``pair``, item is each other source of the language, and value the cost of all kept
-    terms against it. In part ``term``, the items are the ``top_terms`` costliest terms that the group
-    has and uses more than its whole language does. Ranks go by falling value, then by item.
+    terms against it. In part ``term``, the items are the ``top_terms`` costliest terms that the
+    group has and uses more than its whole language does. Ranks go by falling value, then by item.
 
     Terms are the stretches of ASCII letters and non-ASCII characters, with A-Z in lower case. A
-    language keeps those in at least ``min_docs`` of its rows; repeated rows each count. A null text,
-    lang or source is ''. A group without terms still has its pairs, all 0 if its language keeps no
-    term. A very long text is counted whole in one task. Other columns are ignored, and no rows give
-    no rows.
+    language keeps those in at least ``min_docs`` of its rows; repeated rows each count. A null
+    text, lang or source is ''. A group without terms still has its pairs, all 0 if its language
+    keeps no term. A very long text is counted whole in one task. Other columns are ignored, and no
+    rows give no rows.
     """
     texts = docs.select(*[whole_text(name).alias(name) for name in (*_GROUP, "text")])
     counts = stash(_kept_counts(texts, min_docs).withColumn("file", F.spark_partition_id()))

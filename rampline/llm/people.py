@@ -75,7 +75,8 @@ def candidate_runs(text: Column, styles: Sequence[NameStyle]) -> Column:
     within_sentence = rf"(?<=\p{{Ll}} ){initials}"
     # The look-aheads spare most words the long lists.
     with_capitals = (
-        rf"(?=\p{{Lu}}|\p{{Ll}}{{1,4}} \p{{Lu}})(?:(?:{cue}|{within_sentence}){word}{further}{{0,7}}"
+        rf"(?=\p{{Lu}}|\p{{Ll}}{{1,4}} \p{{Lu}})"
+        rf"(?:(?:{cue}|{within_sentence}){word}{further}{{0,7}}"
         rf"|(?:{_any_of(articles)} )?{word}{further}{{1,7}})"
     )
     given, family = (_any_of(_listed(styles, role), cased=False) for role in ("given", "family"))

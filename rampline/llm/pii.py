@@ -54,6 +54,7 @@ def _find_mentions(docs: DataFrame, styles: Sequence[NameStyle]) -> tuple[DataFr
     kinds = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in PATTERNS.items()]
     number = F.when(F.col("kind") == "phone", F.regexp_replace(mention, _COUNTRY_CODE, ""))
     bare_number = F.regexp_replace(number.otherwise(mention), _NOT_SIGNIFICANT, "")
+    of_document = names.selectExpr("doc", "value", "true AS is_name").distinct()
     mentions = (
         locate(scanned.select("doc", F.inline("mentions")).distinct(), "doc")
         .withColumnRenamed("value", "mention")
@@ -61,7 +62,7 @@ def _find_mentions(docs: DataFrame, styles: Sequence[NameStyle]) -> tuple[DataFr
         .withColumn(
             "value", F.when(F.col("kind").isin(*_NUMBERS), bare_number).otherwise(F.lower(mention))
         )
-        .join(names.selectExpr("doc", "value", "true AS is_name").distinct(), ["doc", "value"], "left")
+        .join(of_document, ["doc", "value"], "left")
         .where("kind != 'name' OR is_name")
     )
     return stash(mentions), names.selectExpr("'name' AS kind", "value", "role", "gender")

@@ -44,7 +44,8 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     ``unchecked_items`` is the number of items that are too short to be looked for.
     """
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(read_corpus_table(spark, data_dir, "documents"), benchmark).withColumns(
+    found = find_contamination(read_corpus_table(spark, data_dir, "documents"), benchmark)
+    return found.withColumns(
         {
             "item_ids": F.array_join(F.col("item_ids").cast("array<string>"), ","),
             "unchecked_items": F.lit(unchecked_items(benchmark).count()).cast("long"),

@@ -88,7 +88,8 @@ shares AS (
           FROM (SELECT DISTINCT lang, source FROM texts) JOIN kept USING (lang)
           LEFT JOIN uses USING (lang, source, term) GROUP BY ALL)),
 padded AS (
-    SELECT lang, source, term, p FROM shares UNION ALL SELECT DISTINCT lang, source, '', 1 FROM texts),
+    SELECT lang, source, term, p FROM shares
+    UNION ALL SELECT DISTINCT lang, source, '', 1 FROM texts),
 valued AS (
     SELECT lang, a.source, 'pair' AS part, b.source AS item,
            sum((a.p - b.p) * (a.p - b.p) // b.p)::bigint AS value

@@ -55,8 +55,8 @@ DETECTORS = (
 PLACEHOLDER = "(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{5}|123456|abcdef"
 MIN_DISTINCT_CHARS = 5
 
-# A value that is given as a credential. Unless it is quoted, it must have a digit, keep changing its
-# case or be long, and must not read as code: an attribute, a call or an element.
+# A value that is given as a credential. Unless it is quoted, it must have a digit, keep changing
+# its case or be long, and must not read as code: an attribute, a call or an element.
 CONTEXT = (
     r"""(?i:password|passwd|secret|token|key|credential|bearer)["']?\x20*+(?:[:=]|is\b)?\x20*+"""
     r"""(?:["']|(?![a-z_]++\.[A-Za-z_])"""
@@ -154,10 +154,10 @@ def scan_secrets(
     """Per row of ``docs``: doc_id and ``findings``, in order of position.
 
     A finding has start and end (code points, end exclusive), kind, base, verdict, n_repositories,
-    n_owners and value_sha256. The verdict is ``placeholder`` for a rare value that is evidently made
-    up, ``unconfirmed`` for one that lacks the context it needs (code, a commit hash, a long number),
-    ``example`` for a widely copied one, and else ``live``. Null and empty texts have no findings.
-    Repeated rows stay repeated and add nothing to a value's spread. No rows give no rows.
+    n_owners and value_sha256. The verdict is ``placeholder`` for a rare value that is evidently
+    made up, ``unconfirmed`` for one that lacks the context it needs (code, a commit hash, a long
+    number), ``example`` for a widely copied one, and else ``live``. Null and empty texts have no
+    findings. Repeated rows stay repeated and add nothing to a value's spread. No rows give no rows.
     """
     scanned = _scan(docs, ownership, detectors)
     finding = F.struct(

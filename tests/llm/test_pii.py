@@ -163,7 +163,8 @@ def test_exactly_the_planted_names_are_replaced_even_thousands_in_one_text(spark
     def story(n_people: int) -> tuple[str, list[str]]:
         sentences, planted = [], []
         for _ in range(n_people):
-            given, family = prose(rng.random(), 2, "bra dor fen gil hak jun wes yor").title().split()
+            name = prose(rng.random(), 2, "bra dor fen gil hak jun wes yor")
+            given, family = name.title().split()
             first, *others = rng.choices(vocabulary, k=9)
             mentions = rng.choice([[given, family], [given, family, rng.choice(others), family]])
             at = rng.randrange(8)
