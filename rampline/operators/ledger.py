@@ -64,7 +64,7 @@ def _wound_back(ledger: DataFrame, last_retests: DataFrame, numbered: DataFrame)
 
 
 def _with_new_streaks(earlier: DataFrame, changes: DataFrame) -> DataFrame:
-    """An unbroken entry takes part as one change in the last run before, so its streak can go on."""
+    """An unbroken entry takes part as a change in the last run before, so its streak can go on."""
     opened = changes.selectExpr(
         "*", "test_value AS opening_value", "test_value AS latest_value", "0L AS retests"
     )
@@ -72,7 +72,8 @@ def _with_new_streaks(earlier: DataFrame, changes: DataFrame) -> DataFrame:
         earlier.where("is_unbroken").withColumn("position", F.col("from_no") - 1),
         opened.withColumn("position", F.col("run_no")),
     )
-    streaks = consecutive_stretches(steps, _PLACE, F.col("position"), entry=lowest(F.struct(_ENTRY)))
+    oldest = lowest(F.struct(*_ENTRY))
+    streaks = consecutive_stretches(steps, _PLACE, F.col("position"), entry=oldest)
     return stack(
         streaks.selectExpr(*_PLACE, "entry.*", "last_position - entry.run_no + 1 AS runs"),
         earlier.where("NOT is_unbroken").select(*_PLACE, *_ENTRY, "runs"),

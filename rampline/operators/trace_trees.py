@@ -115,7 +115,7 @@ def _with_joins(spans: DataFrame) -> DataFrame:
 
 
 def opened_traces(spans: DataFrame, requested: DataFrame) -> DataFrame:
-    """The ``spans`` of the ``requested`` traces with depth and offset, and the traces not ``found``.
+    """The ``spans`` of the ``requested`` traces with depth and offset, and those not ``found``.
 
     ``requested`` has one row per trace_id, whose other columns are passed on. A trace without spans
     has one row with the span_id ''.

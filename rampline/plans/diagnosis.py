@@ -36,7 +36,8 @@ def _heated_frames(chosen: Selection, data_dir: str) -> DataFrame:
 def _alerts(chosen: Selection, data_dir: str) -> DataFrame:
     reach = LOOKBACK + TICK
     seen = chosen.judged.withColumn("start_ts", shift_time("start_ts", -reach))
-    samples, scope = chosen.read(data_dir, "metric_samples", reach), F.xxhash64(*map(or_empty, SCOPE))
+    samples = chosen.read(data_dir, "metric_samples", reach)
+    scope = F.xxhash64(*map(or_empty, SCOPE))
     near = near_intervals(samples, seen, scope, "ts", exempt=F.lit(False))
     return materialize(alerts_for_runs(metric_episodes(near), chosen.judged))
 
@@ -46,7 +47,7 @@ def diagnose_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All are set against the run's baseline. Only the telemetry of those two runs is shuffled.
     """
-    runs = read_table(spark, data_dir, "test_runs")
+    runs, settings = (read_table(spark, data_dir, name) for name in ("test_runs", "run_config"))
     slower = materialize(
         request_regressions(spark, data_dir)
         .where("label = 'regression'")
@@ -59,7 +60,7 @@ def diagnose_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: _slowed_spans(chosen, data_dir),
         lambda: _heated_frames(chosen, data_dir),
-        lambda: config_changes(read_table(spark, data_dir, "run_config"), chosen.needed, "baseline"),
+        lambda: config_changes(settings, chosen.needed, "baseline"),
         lambda: _alerts(chosen, data_dir),
     )
     return diagnosis.diagnoses(slower, *clues)

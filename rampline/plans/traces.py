@@ -120,7 +120,8 @@ def trace_logs(spark: SparkSession, data_dir: str | Slice) -> DataFrame:
     if lines.until:
         last_end = spans.agg(F.unix_micros(F.max(traces.span_end()))).first()[0]
         lines = replace(lines, until=from_micros(last_end or 0) + SECOND)
-    return traces.trace_logs(spans, read_table(spark, lines.widened(HOUR, HOUR), "log_entries"), HOUR)
+    logs = read_table(spark, lines.widened(HOUR, HOUR), "log_entries")
+    return traces.trace_logs(spans, logs, margin=HOUR)
 
 
 def service_graph(spark: SparkSession, data_dir: str | Slice) -> DataFrame:

@@ -125,7 +125,8 @@ class SeriesStore:
                 F.expr("sort_array(flatten(collect_list(samples))) AS samples"),
             )
         )
-        blanks = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(rewritten)).alias("day"))
+        day = F.explode(F.lit(rewritten)).alias("day")
+        blanks = self.spark.range(1, numPartitions=1).select(day)
         return stack(chunks.where(f"NOT {at_midnight}"), joined, blanks)
 
     def _stored(self) -> DataFrame:

@@ -78,7 +78,8 @@ class DifferenceLedger(FinishedRuns):
 
     def _describe_controls(self, histories: DataFrame, redone: DataFrame) -> DataFrame:
         groups = materialize(control_groups(histories).join(redone, "run_id", "left_semi"))
-        members = histories.join(groups.selectExpr("control_run_id AS run_id"), "run_id", "left_semi")
+        member_ids = groups.selectExpr("control_run_id AS run_id")
+        members = histories.join(member_ids, "run_id", "left_semi")
         points = SnapshotStore(self.spark, self.out_dir).read_panel_points(members)
         values = statistics.stored_steady_values(points)
         return materialize(statistics.describe_controls(values, groups))

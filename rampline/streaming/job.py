@@ -116,7 +116,8 @@ class OrderedJob(StreamJob):
     ``files_per_batch``. Then it is staged by time first, and each range is a step of its own.
 
     Load tests come in bursts. When one ends, no later row arrives to move the clock. So in a live
-    job it runs on with the wall clock, ``patience`` behind. It can also be moved by a ``heartbeat``.
+    job it runs on with the wall clock, ``patience`` behind. It can also be moved by a
+    ``heartbeat``.
     """
 
     time = "arrival_ts"

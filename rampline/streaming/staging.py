@@ -50,7 +50,8 @@ class Staging:
         staged.write.partitionBy("range_no").parquet(path)
 
         figures = named(first_ts=F.min(self.time), last_ts=F.max(self.time), n_rows=F.count("*"))
-        entries = self.spark.read.schema(staged.schema).parquet(path).groupBy("range_no").agg(*figures)
+        stored = self.spark.read.schema(staged.schema).parquet(path)
+        entries = stored.groupBy("range_no").agg(*figures)
         entries = entries.withColumn("path", F.concat(F.lit(f"{path}/range_no="), "range_no"))
         # As one file, the manifest appears whole or not at all.
         self.manifest.hand_on(entries.coalesce(1), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rampline.functions.times import SECOND, shift_time
 from rampline.operators import traces
-from rampline.operators.frames import named, stack
+from rampline.operators.frames import named
 from rampline.operators.intervals import join_within
 from rampline.parallel import concurrently
 from rampline.scratch import materialize
@@ -30,7 +30,8 @@ class TraceAssembly(ClockedJob):
     source = "trace_spans"
     idle = 10 * SECOND
     row_schema = f"""
-        {_SPAN_KEY}, arrival_ts timestamp, duration_us bigint, start_ts timestamp, is_root boolean"""
+        {_SPAN_KEY}, arrival_ts timestamp, duration_us bigint, start_ts timestamp,
+        is_root boolean"""
     output_name = "pieces"
     output_schema = """
         trace_id string, first_arrival_ts timestamp, last_arrival_ts timestamp,

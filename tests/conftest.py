@@ -93,12 +93,12 @@ def side_by_side(request, tests: list[pytest.Function], threads: int):
             return request.getfixturevalue("tmp_path_factory").mktemp("t")
         return request.getfixturevalue(name)
 
-    pool = ThreadPoolExecutor(threads)
-    yield {
-        test: pool.submit(test.function, **given(test), **{n: fixture(n) for n in fixtures_of(test)})
-        for test in tests
-        if "started_tests" in test.fixturenames and not runs_alone(test)
-    }
+    pool, started = ThreadPoolExecutor(threads), {}
+    for test in tests:
+        if "started_tests" in test.fixturenames and not runs_alone(test):
+            fixtures = {name: fixture(name) for name in fixtures_of(test)}
+            started[test] = pool.submit(test.function, **given(test), **fixtures)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 

@@ -36,7 +36,7 @@ from tests.test_judging import LOWER_IS_BETTER, around
 
 TAGS = ["gatling", "spring"]
 RUNS = [run("base", 0, 60, tags=TAGS, is_baseline=True), run("new", DAY, DAY + 60, tags=TAGS)]
-FEW_POINTS = {"kind": "compare", "doc_id": "short", "dashboard": "gc", "compare": {"n_threshold": 4}}
+FEW_POINTS = {"kind": "compare", "doc_id": "gc", "dashboard": "gc", "compare": {"n_threshold": 4}}
 RISE = {"evaluate": "avg", "comparison": {"op": "pst", "allowed": 0.1}}
 DOCUMENTS = [
     *[{"kind": "profile", "doc_id": tag, "profile": tag, "tags": [tag]} for tag in TAGS],
@@ -124,7 +124,10 @@ def test_a_baseline_outlives_its_input_and_corrections_count(spark, tmp_path, jo
 
 @pytest.mark.parametrize(
     ("first", "job"),
-    [(snapshots.snapshot_runs, checks.run_verdicts), (gates.telemetry_verdicts, gates.load_test_gate)],
+    [
+        (snapshots.snapshot_runs, checks.run_verdicts),
+        (gates.telemetry_verdicts, gates.load_test_gate),
+    ],
 )
 def test_one_jobs_snapshots_serve_another_despite_stray_old_rows(spark, tmp_path, first, job):
     rerun = Reruns(spark, tmp_path)

@@ -61,7 +61,8 @@ def test_error_lines_count_once_per_row_and_only_whole_ids(spark, tmp_path, span
     texts = [f"{TRACE} {TRACE}", f"{TRACE},{UNKNOWN}", f"{TRACE}0", TRACE.upper()]
     lines = [{"ts": at(0), "labels": {"level": "ERROR"}, "line": text} for text in texts]
     lines.append({"ts": at(0), "labels": {"level": "error"}, "line": TRACE})
-    fetched = traces.fetch_traces(spark, write_tables(tmp_path, trace_spans=spans, log_entries=lines))
+    source = write_tables(tmp_path, trace_spans=spans, log_entries=lines)
+    fetched = traces.fetch_traces(spark, source)
     expected = [(TRACE, bool(spans), 2), (UNKNOWN, False, 1)]
     assert rows(fetched, "trace_id", "found", "error_lines") == expected
 
