@@ -1,5 +1,8 @@
 """Session settings that suit telemetry."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rampline.scratch import hadoop_path, is_local
@@ -65,7 +68,9 @@ def stream_session(spark: SparkSession, path: str) -> SparkSession:
     own = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if own.conf.get(key, None) != value:
-            own.conf.set(key, value)
+            # A builder can leave settings of the whole application here, which no session can set.
+            with suppress(AnalysisException):
+                own.conf.set(key, value)
     _set_unless_set(own, DEFAULT_SETTINGS | STREAM_SETTINGS)
     size_shuffles(own, path)
     return own
