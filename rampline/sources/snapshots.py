@@ -104,18 +104,21 @@ class SnapshotStore:
         what is left of it. A snapshot that has expired itself is not taken again.
         """
         spark, fresh = runs.sparkSession, self._as_stored(capture.points)
-        reviewed = self.ledger.review(take_census(runs, capture.raw_tables), trust_input)
+
+        def review() -> DataFrame:
+            return self.ledger.review(take_census(runs, capture.raw_tables), trust_input)
+
         if self.table.is_new() and self.ledger.table.is_new() and self.expiry.limit() is None:
             concurrently(
                 spark,
                 lambda: self._write(fresh, runs),
-                lambda: self.ledger.record(reviewed, runs, F.lit(True)),
+                lambda: self.ledger.record(review(), runs, F.lit(True)),
             )
             return self.read()
 
         retaken = runs.where("false") if retaken is None else retaken
         asked = retaken.selectExpr("run_id", "true AS asked")
-        fresh, reviewed = materialize_all(fresh, reviewed.join(asked, "run_id", "left"))
+        fresh, reviewed = materialize_all(fresh, review().join(asked, "run_id", "left"))
         is_retaken = F.expr("asked IS TRUE AND status = 'complete'")
         sound = fresh.join(reviewed.where("status = 'expired'"), ENTRY, "left_anti")
         sound = sound.where(self.expiry.is_alive())
