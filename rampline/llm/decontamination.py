@@ -232,6 +232,7 @@ def find_contamination(
     reparameterised says whether an item was found with other values in its slots. Null and empty
     texts match nothing on either side. An item with a null id contaminates but is not listed.
     Repeated items count once, repeated documents stay repeated, and no documents give no rows.
+    A very long text is tokenised whole in one task. Other columns are ignored.
     """
     per_doc = (
         _found_items(docs, benchmark, rules)

@@ -116,6 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winning language's probability averaged over all bytes; ties go to the first
     language in code-point order. A text that is null or has no letter is ``und`` with score 0, as
     is every text if the model knows no language. Repeated rows stay, and no rows give no rows.
+    A very long text is read whole in one task, segment by segment. Other columns are ignored.
     """
     return docs.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 

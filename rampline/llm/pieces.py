@@ -138,6 +138,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST)
     good best paths, the one with the longer last piece wins. Strings such as ``<s>`` are ordinary
     text, and a literal ``▁`` is spelled in bytes so that it does not decode as a space. A null or
     empty text has no ids. Repeated rows stay, and no rows give no rows.
+    A text's lattice is built whole, in some fifty times its size of memory.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")

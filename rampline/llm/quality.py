@@ -171,6 +171,7 @@ def judge_quality(
 
     ``earlier_sketches`` are the stored ``signal_sketches`` of other batches. They are merged in, so
     that a new batch is judged as a part of the whole corpus.
+    A very long text is counted whole in one task, which holds all of its words at once.
     """
     measured = stash(measure_texts(docs))
     sketches = signal_sketches(measured, signals)

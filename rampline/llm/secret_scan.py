@@ -158,6 +158,7 @@ def scan_secrets(
     made up, ``unconfirmed`` for one that lacks the context it needs (code, a commit hash, a long
     number), ``example`` for a widely copied one, and else ``live``. Null and empty texts have no
     findings. Repeated rows stay repeated and add nothing to a value's spread. No rows give no rows.
+    A very long text is scanned whole in one task. Other columns are ignored.
     """
     scanned = _scan(docs, ownership, detectors)
     finding = F.struct(

@@ -67,6 +67,7 @@ def near_duplicate_groups(
     covering code. component_id is the smallest doc_id that links lead to, or null if the group has
     only null ids. Null and blank texts have the fingerprint 0, which links like any other.
     Repeated rows stay repeated, and no rows give no rows.
+    A very long text is hashed whole in one task. Other columns are ignored.
     """
     return _with_group_leaders(docs, shingle_words, max_distance).select(
         "doc.doc_id",

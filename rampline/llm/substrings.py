@@ -228,6 +228,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     A null text has no words. Rows that share a doc_id take nothing from each other, so repeated
     rows get equal results. A row with a null doc_id neither loses words nor causes others to.
     No rows give no rows.
+    A very long text is handled whole in one task, which holds all of its words at once.
     """
     if window < 1:
         raise ValueError("window must be positive")
