@@ -75,8 +75,8 @@ def test_the_outbox_holds_what_is_returned_and_later_samples_still_count(spark,
 
 
 def test_a_live_job_closes_the_last_tick_when_the_input_has_gone_quiet(spark, tmp_path):
-    job = after(Notifications, spark, tmp_path, pool("main", 9, 13, 14))
-    job.patience = timedelta(seconds=1)
+    job = after(Notifications, spark, tmp_path, pool("main", 9, 14, 14.99))
+    job.patience = timedelta(milliseconds=10)
     query, deadline = job.start("1 second"), time.monotonic() + 600
     try:
         while len(query.recentProgress) < 2 and time.monotonic() < deadline:
