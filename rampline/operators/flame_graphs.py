@@ -3,39 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampline.operators.ordered import in_sorted_ranges, over_earlier_rows, total
+from rampline.operators.ordered import highest, in_sorted_ranges, over_earlier_rows, total
 from rampline.operators.profiles import PROFILE, run_stacks
 
 
-def flame_graphs(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per run, service, profile type and call path, with its weights and its left edge.
+def _sorted_stacks(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """A profile's distinct stacks, each with the one ``before`` it and their weight as ``edge``.
 
-    No tree is walked. In sorted order the stacks below a path are neighbours, with the path itself
-    first, so a node begins at the weight of all stacks that sort before its first.
+    An empty stack comes last, at which every path ends.
     """
+    order = ["is_end", "frames"]
+    and_the_end = "stack(2, frames, weight, slice(frames, 1, 0), 0L) AS (frames, weight)"
     stacks = (
         run_stacks(samples, runs)
         .where("size(frames) > 0")
+        .selectExpr(*PROFILE, and_the_end)
         .groupBy(*PROFILE, "frames")
         .agg(F.sum("weight").alias("weight"))
+        .withColumn("is_end", F.size("frames") == 0)
     )
-    ranged = in_sorted_ranges(stacks, [*PROFILE, "frames"])
-    placed = over_earlier_rows(ranged, PROFILE, ["frames"], F.col("_range"), edge=total("weight"))
-    steps = placed.selectExpr("*", "posexplode(frames) AS (position, frame)").selectExpr(
-        *PROFILE,
-        "position + 1 AS depth",
-        "frame",
-        "xxhash64(slice(frames, 1, position)) AS callers",
-        "edge",
-        "weight",
-        "if(position + 1 = size(frames), weight, 0) AS own_weight",
-    )
-    return (
-        steps.groupBy(*PROFILE, "depth", "frame", "callers")
-        .agg(
-            F.min("edge").alias("left_edge"),
-            F.sum("own_weight").alias("self_weight"),
-            F.sum("weight").alias("total_weight"),
+    ranged = in_sorted_ranges(stacks, [*PROFILE, *order])
+    earlier = {"edge": total("weight"), "before": highest("frames")}
+    return over_earlier_rows(ranged, PROFILE, order, F.col("_range"), **earlier)
+
+
+def flame_graphs(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per run, service, profile type and call path, with its weights and its left edge.
+
+    No tree is walked. In sorted order the stacks below a path are neighbours, with the path itself
+    first. So wherever a stack parts from the one before, that one's nodes end and its own begin,
+    and the work is linear in the frames however deep the stacks are.
+    """
+    alike = "zip_with(frames, before, (own, other) -> own <=> other)"
+    shared = f"least(array_position(array_append({alike}, false), false) - 1, size(frames), ended)"
+    partings = (
+        _sorted_stacks(samples, runs)
+        .withColumn("ended", F.size(F.coalesce("before", F.array())))
+        .withColumn("shared", F.expr(shared).cast("int"))
+        .selectExpr(
+            *PROFILE,
+            *["_range", "edge", "weight", "ended", "shared", "size(frames) AS height"],
+            "posexplode(arrays_zip(slice(frames, shared + 1, size(frames)),"
+            " array_repeat(true, ended - shared))) AS (position, step)",
         )
-        .select(*PROFILE, "depth", "left_edge", "frame", "self_weight", "total_weight")
+        .selectExpr("*", "shared + position + 1 AS depth", "step.`0` AS frame")
+    )
+    begun = F.expr("if(depth <= height, struct(edge, frame, height, weight), NULL)")
+    level = [*PROFILE, "depth"]
+    nodes = over_earlier_rows(partings, level, ["edge"], F.col("_range"), node=highest(begun))
+    return nodes.where("depth <= ended").selectExpr(
+        *level,
+        "node.edge AS left_edge",
+        "node.frame",
+        "if(depth = node.height, node.weight, 0) AS self_weight",
+        "edge - node.edge AS total_weight",
     )
