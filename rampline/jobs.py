@@ -13,6 +13,7 @@ from rampline.plans import (
     requests,
     runs,
     snapshots,
+    targets,
     traces,
 )
 from rampline.streaming import backlog
@@ -81,6 +82,9 @@ BATCH_JOBS = {
         metrics.label_values,
         metrics.series_cardinality,
         dashboards.dashboard_points,
+        targets.chart_panel_targets,
+        targets.panel_target_coverage,
+        targets.panel_target_regressions,
         dashboards.db_pool_connections,
         dashboards.db_pool_timings,
         dashboards.saturated_db_pools,

@@ -26,6 +26,11 @@ HTTP_POOL_GAUGES = [
     HTTP_POOL + name
     for name in ("total_connections", "total_max", "total_pending", "route_max_default")
 ]
+HTTP_TIMERS = [
+    f"http_{side}_requests_seconds_{part}"
+    for side in ("server", "client")
+    for part in ("count", "sum")
+]
 
 
 def db_pool_connections(
@@ -93,12 +98,8 @@ def http_pool_usage(samples: Samples, step: timedelta = TICK) -> DataFrame:
 
 def http_requests(samples: Samples, step: timedelta = TICK) -> DataFrame:
     """Rate, server errors and mean duration of the requests that a service serves and sends."""
-    timers = [
-        f"http_{side}_requests_seconds_{part}"
-        for side in ("server", "client")
-        for part in ("count", "sum")
-    ]
-    rates = counter_rates(select_series(samples, timers, labels=["uri", "status"]), MINUTE, step)
+    timers = select_series(samples, HTTP_TIMERS, labels=["uri", "status"])
+    rates = counter_rates(timers, MINUTE, step)
     parts = rates.selectExpr(
         "*",
         "if(startswith(metric, 'http_server'), 'server', 'client') AS side",

@@ -1,5 +1,7 @@
 """One job per built-in dashboard panel, or group of panels that share their series."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ from rampline.sources.storage import DayTable
 def read_telemetry(chosen: Selection, data_dir: str, catalog: Catalog) -> Telemetry:
     """What the panels of ``catalog`` draw on for the needed runs."""
     needed = catalog.reads | {"records" for one in catalog.sources if one.subject == "request_name"}
+    return read_raw_tables(chosen, data_dir, needed)
+
+
+def read_raw_tables(chosen: Selection, data_dir: str, needed: Iterable[str]) -> Telemetry:
+    """The ``needed`` raw tables, by their names in ``Telemetry``, for the needed runs."""
     tables = {name: chosen.read(data_dir, RAW_TABLES[name], LONGEST_WINDOW) for name in needed}
     if "records" in tables:
         requests = unify_load_tools(tables["records"])

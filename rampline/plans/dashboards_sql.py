@@ -239,25 +239,28 @@ SELECT {SERVICE}, measurement, 'max_' || field AS series, bucket_ts, max(value)
 FROM ({_READINGS})
 WHERE measurement IN ('jfr_cpu', 'jfr_heap', 'jfr_threads', 'jfr_container') GROUP BY ALL"""
 
+_SPAN = ("span_name",)
 
-def _latency_quantiles(across_series: str, quantiles: list[float]) -> str:
-    """Per service, span name, tick and ``q``, the ``estimate``."""
+
+def _latency_quantiles(across_series: str, quantiles: list[float], labels: tuple = _SPAN) -> str:
+    """Per service, ``labels``, tick and ``q``, the ``estimate``."""
+    key = ", ".join(["service", *labels, "tick_ts"])
     return rf"""
     WITH buckets AS (
-        SELECT service, span_name, tick_ts, le, {across_series}(increase) AS seen
-        FROM (SELECT service, {label_columns("span_name")}, tick_ts, increase,
+        SELECT {key}, le, {across_series}(increase) AS seen
+        FROM (SELECT service, {label_columns(*labels)}, tick_ts, increase,
                      try_cast(labels['le'] AS double) AS le
               FROM ({rates(_named("traces_spanmetrics_latency_bucket"))})
               WHERE regexp_full_match(labels['le'], '\d+\.?\d*|\.\d+|\+Inf'))
-        WHERE le > 0 GROUP BY service, span_name, tick_ts, le),
+        WHERE le > 0 GROUP BY {key}, le),
     histograms AS (
-        SELECT service, span_name, tick_ts, [0::double] || list(le ORDER BY le) AS bounds,
+        SELECT {key}, [0::double] || list(le ORDER BY le) AS bounds,
                [0::double] || list(raised ORDER BY le) AS counts
-        FROM (SELECT *, max(seen) OVER (PARTITION BY service, span_name, tick_ts ORDER BY le)
+        FROM (SELECT *, max(seen) OVER (PARTITION BY {key} ORDER BY le)
                         AS raised
               FROM buckets)
         GROUP BY ALL)
-    SELECT service, span_name, tick_ts, q,
+    SELECT {key}, q,
            CASE WHEN isfinite(bounds[-1]) OR len(bounds) < 3 OR counts[-1] <= 0 THEN NULL
                 WHEN i = len(bounds) THEN bounds[-2]
                 ELSE bounds[i - 1] + (bounds[i] - bounds[i - 1]) * (q * counts[-1] - counts[i - 1])
@@ -266,8 +269,13 @@ def _latency_quantiles(across_series: str, quantiles: list[float]) -> str:
           FROM (SELECT *, unnest({quantiles}::double[]) AS q FROM histograms))"""
 
 
-SPAN_LATENCY_P95 = f"""
-SELECT service, span_name, tick_ts, estimate AS p95_s FROM ({_latency_quantiles("avg", [0.95])})"""
+def span_latency_p95(labels: tuple) -> str:
+    """The 95th percentile span duration by service and ``labels``."""
+    quantiles = _latency_quantiles("avg", [0.95], labels)
+    return f"SELECT * EXCLUDE (q, estimate), estimate AS p95_s FROM ({quantiles})"
+
+
+SPAN_LATENCY_P95 = span_latency_p95(_SPAN)
 
 SPAN_PERCENTILES = f"""
 SELECT service, span_name, count(estimate) FILTER (q = 0.5) AS ticks,
@@ -276,16 +284,21 @@ SELECT service, span_name, count(estimate) FILTER (q = 0.5) AS ticks,
 FROM ({_latency_quantiles("max", [0.5, 0.95, 0.99])}) GROUP BY ALL"""
 
 
-def _calls(window_s: int) -> str:
+def _calls(window_s: int, labels: tuple = _SPAN) -> str:
     return f"""
-    SELECT service, {label_columns("span_name")}, tick_ts, sum(increase) AS increase
+    SELECT service, {label_columns(*labels)}, tick_ts, sum(increase) AS increase
     FROM ({rates(_named("traces_spanmetrics_calls_total"), window_s)}) GROUP BY ALL"""
 
 
-SPAN_THROUGHPUT = f"""
-SELECT service, span_name, tick_ts, service || ' | ' || span_name AS legend,
-       increase / 60 AS spans_per_s
-FROM ({_calls(60)})"""
+def span_throughput(labels: tuple) -> str:
+    """Spans per second by service and ``labels``."""
+    return f"""
+    SELECT * EXCLUDE (increase), service || ' | ' || span_name AS legend,
+           increase / 60 AS spans_per_s
+    FROM ({_calls(60, labels)})"""
+
+
+SPAN_THROUGHPUT = span_throughput(_SPAN)
 
 SPAN_COUNTS = f"""
 SELECT service, span_name, hour_end - INTERVAL 1 HOUR AS hour_ts,

@@ -62,6 +62,14 @@ RAW_PAYLOADS = f"""
     payload_id bigint, received_ts timestamp, wire_format string, {_SCOPE}, job string,
     instance string, body string"""
 
+PANEL_TARGETS = """
+    target_no bigint, dashboard string, panel_id bigint, source string, value_column string,
+    filters map<string,string>, instance_column string, series_parts array<string>,
+    pooled_parts array<string>,
+    classification struct<
+        metric_class string, higher_is_better boolean, abs_threshold double, ignored boolean,
+        min_mean_diff double>"""
+
 BY_TABLE = {
     "test_runs": TEST_RUNS,
     "run_config": RUN_CONFIG,
@@ -75,4 +83,5 @@ BY_TABLE = {
     "profile_samples": PROFILE_SAMPLES,
     "db_statements": DB_STATEMENTS,
     "raw_payloads": RAW_PAYLOADS,
+    "panel_targets": PANEL_TARGETS,
 }

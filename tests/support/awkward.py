@@ -7,7 +7,7 @@ reset, repeat and change their label order. Texts are deliberately corrupted.
 import json
 import random
 
-from tests.support.tables import DAY, HOUR, at
+from tests.support.tables import DAY, HOUR, at, target
 
 _SCOPES = [("shop", "acc"), ("shop", "perf"), ("Shop ", "acc")]
 # Activity happens in the minutes around these moments, most of which are hour or day boundaries.
@@ -548,4 +548,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "profile_samples": make.profile_samples(),
         "db_statements": make.db_statements(),
         "raw_payloads": make.raw_payloads(),
+        "panel_targets": [
+            target(1001, series_parts=["{{node}}|", None], instance_column="workload"),
+            target(1002, series_parts=[], pooled_parts=[], filters={"test_environment": "acc"}),
+            target(1003, source="nothing"),
+            target(1004, series_parts=["{nothing}"]),
+            target(1005, filters={"nothing": None}),
+        ],
     }

@@ -111,6 +111,14 @@ def panel_point(second: float, value: float | None, **columns) -> dict:
     return {"ts": at(second), **SHOP, **series, "value": value, **columns}
 
 
+def target(number: int, **columns) -> dict:
+    """A panel of its own that charts the memory of each pod."""
+    panel = {"target_no": number, "dashboard": "own", "panel_id": number}
+    drawn = {"source": "pod_memory", "value_column": "working_set_bytes", "filters": {}}
+    names = {"series_parts": ["{pod} on {node}"], "pooled_parts": ["{pod}"]}
+    return {**panel, **drawn, **names, **columns}
+
+
 def span(span_id: str, parent: str | None = None, arrival: float = 0, **columns) -> dict:
     """A span of one trace."""
     ids = {"trace_id": "ab" * 16, "span_id": span_id, "parent_span_id": parent}
