@@ -30,8 +30,7 @@ class Vocabulary:
     ``surfaces`` and ``scores`` go by id. ``ordinary`` are the ids that may match text, and
     ``byte_ids`` those of the 256 bytes, which spell the characters that have no piece.
 
-    With ``merge_ranks``, also by id, a piece loses ``detour_penalty`` wherever merging would not
-    put it. That is more than any piece can gain over those that it replaces.
+    A BPE model has ``merge_ranks``, also by id. They play no part in the search.
     """
 
     def __init__(
@@ -50,7 +49,6 @@ class Vocabulary:
         fallback = self.scores[ordinary].min() - FALLBACK_PENALTY
         self.scores[self.byte_ids] = np.where(_continues_character(np.arange(256)), 0, fallback)
         self.merge_ranks = merge_ranks
-        self.detour_penalty = np.ceil(-fallback * self.lengths.max())
 
         self.is_character = np.zeros(len(surfaces), bool)
         self.joined = _continues_character(np.arange(256 * 256))
@@ -100,16 +98,17 @@ class Lattice:
 
     ``chunks`` numbers the chunks of all texts in turn, and text i has those from ``bounds[i]``.
     Per distinct chunk, ``ids`` is its best segmentation, ``scores`` the score of that, and ``gaps``
-    how much the second best loses.
+    how much the second best loses. ``model_ids`` is the segmentation that the model itself gives.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: Sequence[bytes]):
         distinct = self._cut(vocabulary, texts)
         data = self._connect(vocabulary, distinct)
-        edge_scores = self._score_edges(vocabulary, data)
+        edge_scores = vocabulary.scores[self._pieces]
         best, second, last_edge = self._viterbi(edge_scores)
         self.scores, self.gaps = best[self._ends], best[self._ends] - second[self._ends]
         self.ids = self._trace_back(last_edge)
+        self.model_ids = self._model_path(vocabulary, data)
         # The search reads single entries, which is much faster through memory views.
         searched = (self._starts, self._ends, self._first_edge, self._origins, self._pieces)
         self._views = [memoryview(array) for array in (*searched, edge_scores, best)]
@@ -142,20 +141,25 @@ class Lattice:
         self._first_edge = np.append(0, np.cumsum(degrees))
         return data
 
-    def _score_edges(self, vocabulary: Vocabulary, data: np.ndarray) -> np.ndarray:
-        scores = vocabulary.scores[self._pieces]
+    def _model_path(self, vocabulary: Vocabulary, data: np.ndarray) -> pa.ListArray:
+        """The best path of a unigram model. Of a BPE model: the merged edges, and bytes between."""
         if vocabulary.merge_ranks is None or not len(data):
-            return scores
+            return self.ids
         next_bytes = np.insert(data, self._ends - np.arange(len(self._ends)), 0)
+        targets = self._origins + vocabulary.lengths[self._pieces]
         merger = Merger(
             cuts=np.flatnonzero(~_continues_character(next_bytes)),
             origins=self._origins,
-            targets=self._origins + vocabulary.lengths[self._pieces],
+            targets=targets,
             ranks=vocabulary.merge_ranks[self._pieces],
         )
         merged = merger.merged_edges(self._starts, self._ends)
-        is_detour = ~merged & ~np.isin(self._pieces, vocabulary.byte_ids)
-        return scores - vocabulary.detour_penalty * is_detour
+        reached = np.zeros(len(next_bytes), np.int64)
+        reached[self._origins[merged]] = targets[merged]
+        is_open = np.maximum.accumulate(reached) <= np.arange(len(reached))
+        on_path = merged | (is_open[self._origins] & (targets - self._origins == 1))
+        offsets = np.append(0, targets[on_path].searchsorted(self._ends, side="right"))
+        return pa.ListArray.from_arrays(offsets, self._pieces[on_path])
 
     def _viterbi(self, edge_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per node: the two best scores from its chunk's start, and the best path's last edge."""

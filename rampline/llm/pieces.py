@@ -2,9 +2,8 @@
 
 A segmentation scores the sum of its pieces' log-probabilities. A unigram model has those, and the
 result is then SentencePiece's own. A BPE model has only the order of its merges, from which they
-are estimated by Zipf's law, and a piece is penalised wherever merging would not put it. So its
-best path is SentencePiece's own as well, and the next are those that change the fewest pieces,
-the likeliest first. Either way every segmentation decodes to its text exactly.
+are estimated by Zipf's law. Its likeliest segmentation is often not the one that merging gives, on
+which language models were trained, so that is returned too. Each decodes to its text exactly.
 """
 
 from collections.abc import Iterator
@@ -29,7 +28,8 @@ SPACE_MARK = "▁"
 _BLOCK_BYTES = 2**20
 _ENCODED = (
     "doc_id long, n_tokens long, ids array<int>, score double, round_trip boolean, alternatives "
-    "array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>"
+    "array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>, "
+    "model_ids array<int>"
 )
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
@@ -41,11 +41,8 @@ def _zipf_scores(n_pieces: int) -> np.ndarray:
     return np.round(np.log(weights / weights.sum()) * 2**20) / 2**20
 
 
-def load_vocabulary(model_file: str | Path, follow_merges: bool = True) -> Vocabulary:
-    """The pieces of a lossless model: one that only prefixes a space, and falls back on bytes.
-
-    Without ``follow_merges``, the paths of a BPE model go by their estimated probability alone.
-    """
+def load_vocabulary(model_file: str | Path) -> Vocabulary:
+    """The pieces of a lossless model: one that only prefixes a space, and falls back on bytes."""
     model = SentencePieceProcessor(model_file=str(model_file))
     probe = " ﬁ\tA  é "
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -64,7 +61,7 @@ def load_vocabulary(model_file: str | Path, follow_merges: bool = True) -> Vocab
         surfaces[one] = bytes([byte])
     scores = np.array(model.get_score(ids))
     are_merge_ranks = (scores == scores.round()).all()
-    ranks = np.unique_inverse(-scores)[1] if are_merge_ranks and follow_merges else None
+    ranks = np.unique_inverse(-scores)[1] if are_merge_ranks else None
     if are_merge_ranks:
         scores[ordinary] = _zipf_scores(len(ordinary))
     return Vocabulary(surfaces, scores, ordinary, byte_ids, model.unk_id(), ranks)
@@ -103,6 +100,8 @@ def _encode_block(vocabulary: Vocabulary, n_best: int, block: pa.RecordBatch) ->
     per_chunk = lattice.ids.take(lattice.chunks)
     token_starts = per_chunk.offsets.to_numpy()
     ids = pa.ListArray.from_arrays(token_starts[lattice.bounds], per_chunk.values)
+    by_model = lattice.model_ids.take(lattice.chunks)
+    model_ids = pa.ListArray.from_arrays(by_model.offsets.take(lattice.bounds), by_model.values)
     scores, alternatives = [], []
     for first, stop in pairwise(lattice.bounds.tolist()):
         chunks = lattice.chunks[first:stop]
@@ -117,6 +116,7 @@ def _encode_block(vocabulary: Vocabulary, n_best: int, block: pa.RecordBatch) ->
             "score": scores,
             "round_trip": [spelled == text for spelled, text in zip(vocabulary.spell(ids), texts)],
             "alternatives": pa.array(alternatives, _ALTERNATIVES),
+            "model_ids": model_ids,
         }
     )
 
@@ -130,9 +130,10 @@ def _encode_batches(
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_tokens, ids, score, round_trip and alternatives.
+    """Per row of ``docs``: doc_id, n_tokens, ids, score, round_trip, alternatives and model_ids.
 
-    ``ids`` is the best segmentation, and ``round_trip`` whether it decoded to the text.
+    ``ids`` is the best segmentation, ``n_tokens`` its length, and ``round_trip`` whether it decoded
+    to the text. ``model_ids`` is what SentencePiece gives, which for a unigram model is the same.
     ``alternatives`` are the next ``n_best - 1``, or as many as exist, best first. Each is stored as
     the few [start, end) ranges of ``ids`` that it replaces; see ``list_segmentations``. Of equally
     good best paths, the one with the longer last piece wins. Strings such as ``<s>`` are ordinary

@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from itertools import accumulate
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -36,20 +35,10 @@ def all_segmentations(library, rest: str) -> list[list[int]]:
     ]
 
 
-def placed(library, ids: list[int]) -> set[tuple[int, int]]:
-    """Each piece with the position at which it ends."""
-    return set(zip(ids, accumulate(map(len, library.id_to_piece(ids)))))
-
-
-@pytest.mark.parametrize("follow_merges", [False, True])
 @pytest.mark.parametrize("n_best", [1, 3, 40])
-def test_the_paths_are_the_best_of_all_segmentations(spark, library, n_best, follow_merges):
-    vocabulary = load_vocabulary(standard_piece_model(), follow_merges)
-
-    def score(ids: list[int], text: str) -> float:
-        detours = placed(library, ids) - placed(library, library.encode(text))
-        penalty = vocabulary.detour_penalty * len(detours) if follow_merges else 0
-        return vocabulary.scores[ids].sum() - penalty
+def test_the_paths_are_the_best_of_all_segmentations(spark, library, vocabulary, n_best):
+    def score(ids: list[int]) -> float:
+        return vocabulary.scores[ids].sum()
 
     rng = random.Random(2)
     words = ["a", "to", "in", "the", "on,", "é", "7", " ", "ing"]
@@ -58,27 +47,31 @@ def test_the_paths_are_the_best_of_all_segmentations(spark, library, n_best, fol
     paths = by_document(encode_texts(documents(spark, enumerate(texts)), vocabulary, n_best))
     for doc_id, text in enumerate(texts):
         possible = all_segmentations(library, f" {text}".replace(" ", "▁"))
-        scores = [score(ids, text) for ids in possible]
+        scores = [score(ids) for ids in possible]
         assert [path.score for path in paths[doc_id]] == sorted(scores, reverse=True)[:n_best]
         assert len({tuple(path.ids) for path in paths[doc_id]}) == len(paths[doc_id])
         for path in paths[doc_id]:
             assert library.decode(path.ids) == text
-            assert score(path.ids, text) == path.score
+            assert score(path.ids) == path.score
 
 
 def test_common_words_get_the_pieces_that_merging_gives_them(spark, library, vocabulary):
     text = "Information about the government is available in every public library."
     encoded = encode_texts(documents(spark, [(1, text)]), vocabulary)
-    assert encoded.first().ids == library.encode(text)
+    assert encoded.first().model_ids == library.encode(text)
 
 
-def test_the_best_path_is_that_of_sentencepiece_itself_for_any_text(spark, library, vocabulary):
+def test_the_model_ids_are_those_of_sentencepiece_itself_for_any_text(spark, library, vocabulary):
     rng = random.Random(4)
     alphabets = ["ab", " -=*\n\t", "etaoin shr", "01xX_ ", "жура дове", "中文的 😀🦉é\u0301\x00"]
     texts = ["".join(rng.choices(one, k=rng.randint(1, 300))) for one in alphabets * 40]
     texts += [prose("long", 20_000), "a" * 100_001, " " * 999, "".join(rng.choices("ACGT", k=9999))]
     encoded = encode_texts(documents(spark, enumerate(texts)), vocabulary)
-    assert dict(encoded.select("doc_id", "ids").collect()) == dict(enumerate(library.encode(texts)))
+    found = encoded.orderBy("doc_id").collect()
+    assert [row.model_ids for row in found] == library.encode(texts)
+    assert all(row.round_trip for row in found)
+    gains = [row.score - vocabulary.scores[row.model_ids].sum() for row in found]
+    assert min(gains) >= 0 and max(gains) > 0
 
 
 def test_a_unigram_model_gives_the_n_best_of_sentencepiece_itself(spark, tmp_path):
@@ -92,7 +85,9 @@ def test_a_unigram_model_gives_the_n_best_of_sentencepiece_itself(spark, tmp_pat
     path.write_bytes(model.SerializeToString())
 
     texts = [prose(n, 6) for n in range(20)] + ["Tabs\tand 🦉 fall back\non bytes."]
-    paths = by_document(encode_texts(documents(spark, enumerate(texts)), load_vocabulary(path), 5))
+    encoded = encode_texts(documents(spark, enumerate(texts)), load_vocabulary(path), 5)
+    assert encoded.where("ids != model_ids").count() == 0
+    paths = by_document(encoded)
     library = SentencePieceProcessor(model_file=str(path))
 
     def score(ids) -> float:
@@ -124,4 +119,4 @@ def test_decoding_odd_ids(spark, library, vocabulary):
 def test_no_documents_and_only_empty_ones(spark, vocabulary):
     assert encode_texts(documents(spark, []), vocabulary).count() == 0
     only = encode_texts(documents(spark, [(1, None)]), vocabulary).first()
-    assert (only.ids, only.score, only.alternatives) == ([], 0, [])
+    assert (only.ids, only.score, only.alternatives, only.model_ids) == ([], 0, [], [])
