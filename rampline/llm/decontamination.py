@@ -8,14 +8,18 @@ stay different. So "Ann gives Bob 3 pens, then Ann" matches "Eva gives Joe 8 pen
 not "..., then Joe", which asks something else. Verbatim windows count in any case.
 
 A change of case hides or invents names, so every text is also read in lower case, without
-placeholders. The benchmark is broadcast in blocks of a checked size: the windows of the corpus are
-never shuffled, and a frequent one makes no hot key. No Python runs on executors.
+placeholders. No Python runs on executors.
 
-Equal windows also share all their *seeds*, the runs of four tokens in them. Looking up one seed for
-several windows therefore rules out most of a document's windows, and never one that matches.
+The documents are tokenised once, whatever the size of the benchmark. Equal windows also share all
+their *seeds*, the runs of four tokens in them. Looking up one seed for several windows in a bitmap
+of bounded size therefore rules out most of a document's windows, and never one that matches. The
+rest meet the benchmark in a broadcast if its measured size allows, and else in a salted join.
+
+A preamble that many items share would pair each document that has it with all of them. So an item's
+most widely shared windows, as many as cannot be enough by themselves, are its *followers*: they are
+looked for only in the documents that have one of its other windows.
 """
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -25,10 +29,13 @@ from pyspark.sql import functions as F
 
 from rampline.llm.corpus import doc_key, join_findings, whole_text
 from rampline.llm.templates import NUMBER, PLACEHOLDERS, slot_value, template_of, tokens_of
+from rampline.operators.skew import lookup
 from rampline.scratch import stash
 
 _ROW_BYTES = 512
 _SEED_TOKENS = 4
+# The bitmap of seeds has at most 2^20 words of 64 bits.
+_WORD_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -38,14 +45,15 @@ class MatchRules:
     Its windows of ``window`` tokens must cover ``enough_tokens`` of the item's tokens, or the share
     ``enough_share`` of them. A shorter item is one window, and one of under ``min_fixed_tokens``
     is too short to tell. A window with fewer fixed tokens than that, such as a row of numbers, fits
-    too much to be a template and has to match verbatim. ``block_bytes`` bounds each broadcast.
+    too much to be a template and has to match verbatim. The benchmark's windows are broadcast only
+    up to ``broadcast_bytes``.
     """
 
     window: int = 8
     enough_tokens: int = 13
     enough_share: float = 0.7
     min_fixed_tokens: int = 4
-    block_bytes: int = 128 * 2**20
+    broadcast_bytes: int = 128 * 2**20
 
 
 def _readings(texts: DataFrame, key: str) -> DataFrame:
@@ -100,6 +108,7 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         "item",
         "template",
         F.transform(F.sequence(F.lit(1), _stride()), _seed_at).alias("seeds"),
+        F.col("reading").alias("item_reading"),
         F.col("n_tokens").alias("item_size"),
         F.col("start").alias("item_start"),
         F.col("tokens").alias("item_tokens"),
@@ -107,11 +116,48 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     )
 
 
-def _seeded_windows(docs: DataFrame, seeds: DataFrame, widths: list[int]) -> DataFrame:
-    """Those windows of the documents that can equal a window with ``seeds``, each once.
+def _covered() -> Column:
+    """The positions of the item's tokens in one of its windows."""
+    return F.sequence("item_start", F.col("item_start") + F.size("template") - 1)
+
+
+def _enough(rules: MatchRules) -> Column:
+    return F.least(F.lit(rules.enough_tokens), rules.enough_share * F.col("item_size"))
+
+
+def _mark_followers(index: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add ``follows``: whether a window is shared, and too little with all that are more so."""
+    shared = index.groupBy("hash").agg(F.count("*").alias("sharers")).where("sharers > 1")
+    # More windows than enough tokens always cover enough, so the frame need not reach further.
+    more_shared = (
+        Window.partitionBy("item", "item_reading")
+        .orderBy(F.desc_nulls_last("sharers"), "item_start")
+        .rowsBetween(-rules.enough_tokens, 0)
+    )
+    reach = F.size(F.array_distinct(F.flatten(F.collect_list(_covered()).over(more_shared))))
+    follows = F.col("sharers").isNotNull() & (reach < _enough(rules))
+    return lookup(index, shared, ["hash"], "item").withColumn("follows", follows).drop("sharers")
+
+
+def _word_of_seed() -> Column:
+    return F.shiftrightunsigned("seed", 64 - _WORD_BITS)
+
+
+def _bit_of_seed() -> Column:
+    return F.expr("shiftleft(1L, int(seed & 63))")
+
+
+def _seeded_windows(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
+    """Those windows of the documents that can equal a window of ``index``, each once.
 
     A document is probed at every ``_stride``-th token, so each window holds exactly one probe.
     """
+    bitmap = (
+        index.select(F.explode("seeds").alias("seed"))
+        .groupBy(_word_of_seed().alias("word"))
+        .agg(F.bit_or(_bit_of_seed()).alias("bits"))
+    )
+    is_set = (_word_of_seed() == F.col("word")) & (F.col("bits").bitwiseAND(_bit_of_seed()) != 0)
     n_tokens, probe, stride = F.size("tokens"), F.col("probe"), _stride()
     last_start = n_tokens - F.col("width") + 1
     probes = F.when(last_start >= 1, F.sequence(stride, last_start + stride - 1, stride))
@@ -120,30 +166,37 @@ def _seeded_windows(docs: DataFrame, seeds: DataFrame, widths: list[int]) -> Dat
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("probe", F.explode(probes))
         .withColumn("seed", _seed_at(probe))
-        .join(F.broadcast(seeds), "seed", "left_semi")
+        .join(F.broadcast(bitmap), is_set, "left_semi")
         .withColumn("start", F.explode(F.sequence(probe - stride + 1, F.least(probe, last_start))))
     )
     return _windows(placed, "doc").select("hash", "doc", "reading", "start", "tokens")
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The pairs of equal windows, from one pass over the documents per block of the benchmark."""
-    index = stash(_item_windows(benchmark, rules))
-    size, widths = index.agg(
+    """The pairs of equal windows, except those of followers that have no other window to follow."""
+    index = stash(_mark_followers(stash(_item_windows(benchmark, rules)), rules))
+    size, widths, has_followers = index.agg(
         F.sum(_ROW_BYTES + 2 * F.octet_length(F.concat_ws("", "item_tokens"))),
         F.collect_set(F.size("template")),
+        F.bool_or("follows"),
     ).first()
-    n_blocks = math.ceil((size or 1) / rules.block_bytes)
+    windows = stash(_seeded_windows(docs, index, sorted(widths) or [rules.window]))
     verbatim = F.lower(F.concat_ws(" ", "tokens")) == F.lower(F.concat_ws(" ", "item_tokens"))
 
-    def match(number: int) -> DataFrame:
-        block = index.where(F.pmod("hash", F.lit(n_blocks)) == number)
-        seeds = block.select(F.explode("seeds").alias("seed")).distinct()
-        windows = _seeded_windows(docs, seeds, sorted(widths) or [rules.window])
-        pairs = windows.join(F.broadcast(block.drop("seeds")), "hash")
-        return stash(pairs.withColumn("verbatim", verbatim).where("distinctive OR verbatim"))
+    def with_index(rows: DataFrame, key: str, follows: bool) -> DataFrame:
+        part = index.where(F.col("follows") == follows).drop("seeds", "follows", "item_reading")
+        if (size or 0) <= rules.broadcast_bytes:
+            return rows.join(F.broadcast(part), key)
+        return lookup(rows, part, [key], spread_by="doc").where("item_start IS NOT NULL")
+
+    def telling(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("verbatim", verbatim).where("distinctive OR verbatim")
 
-    return reduce(DataFrame.unionByName, map(match, range(n_blocks)))
+    leading = telling(with_index(windows, "hash", follows=False))
+    if not has_followers:
+        return leading
+    wanted = with_index(stash(leading.select("doc", "item").distinct()), "item", follows=True)
+    return leading.unionByName(telling(wanted.join(windows.distinct(), ["doc", "hash"])))
 
 
 def _slots() -> Column:
@@ -196,7 +249,7 @@ def _found_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> Da
 
     The reading that matches more counts, and in a tie the one without placeholders.
     """
-    covered = F.sequence("item_start", F.col("item_start") + F.size("template") - 1)
+    covered = _covered()
     # An alignment has no more distinct windows than its item, however many rows repeat it.
     alignments = (
         _matching_windows(docs, benchmark, rules)
@@ -211,12 +264,11 @@ def _found_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> Da
     consistent = _are_consistent(F.col("slots"))
     refilled = consistent & F.exists("slots", lambda slot: slot["old"] != slot["new"])
     accepted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
-    enough = F.least(F.lit(rules.enough_tokens), rules.enough_share * F.col("item_size"))
     return (
         _chains(alignments)
         .groupBy("doc", "item", "reading", "item_size")
         .agg(F.size(_merged(accepted)).alias("matched"), F.bool_or(refilled).alias("refilled"))
-        .where(F.col("matched") >= enough)
+        .where(F.col("matched") >= _enough(rules))
         .groupBy("doc", "item")
         .agg(F.max(F.struct("matched", "reading", "refilled")).alias("best"))
         .select("doc", "item", "best.*")

@@ -1,5 +1,6 @@
 """The benchmark questions here are made up for the test."""
 
+import random
 from collections import Counter
 from itertools import product
 
@@ -7,6 +8,7 @@ import pytest
 
 from rampline.llm.decontamination import (
     MatchRules,
+    _matching_windows,
     drop_contaminated,
     find_contamination,
     unchecked_items,
@@ -70,8 +72,8 @@ def benchmark(spark, items=ITEMS):
     return table(spark, "item_id long, text string", items)
 
 
-@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(block_bytes=2**15)])
-def test_items_are_found_if_their_slots_are_consistent_in_any_number_of_blocks(spark, rules):
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(broadcast_bytes=2**15)])
+def test_items_are_found_if_their_slots_are_consistent_broadcast_or_not(spark, rules):
     found = find_contamination(documents(spark, corpus()), benchmark(spark), rules).collect()
     assert {r.doc_id: (r.item_ids, r.reparameterised) for r in found} == {
         n: case[1:] for n, case in CASES.items()
@@ -94,6 +96,82 @@ def test_an_item_of_any_length_is_found_whole_wherever_it_starts_and_ends(spark,
     }
 
 
+FILLERS = {"name": ["Ann", "Bob", "Eva"], "number": ["3", "12", "40"], "unit": ["km", "kg"]}
+KIND_OF = {value: kind for kind, values in FILLERS.items() for value in values}
+
+
+def plainly_matched(doc: list[str], item: list[str], kind_of: dict[str, str]) -> int:
+    """The item's tokens that count, from trying each of its windows at each place of ``doc``."""
+    alignments: dict[int, tuple[set, set]] = {}
+    for start, item_start in product(range(len(doc) - 7), range(len(item) - 7)):
+        pairs = list(zip(item[item_start : item_start + 8], doc[start:]))
+        if all(kind_of.get(old, old) == kind_of.get(new, new) for old, new in pairs):
+            is_verbatim = all(old == new for old, new in pairs)
+            if is_verbatim or sum(old not in kind_of for old, _ in pairs) >= 4:
+                covered, verbatim = alignments.setdefault(start - item_start, (set(), set()))
+                covered.update(range(item_start, item_start + 8))
+                verbatim.update(range(item_start, item_start + 8 * is_verbatim))
+    chains, before = [], None
+    for offset in sorted(alignments, key=lambda one: (min(alignments[one][0]) + one, one)):
+        covered = alignments[offset][0]
+        place = (min(covered), max(covered), max(covered) + offset)
+        if not before or any(now <= then for now, then in zip(place, before)):
+            chains.append([])
+        chains[-1].append(offset)
+        before = place
+    counted = set()
+    for chain in chains:
+        placed = [(item[at], doc[at + offset]) for offset in chain for at in alignments[offset][0]]
+        slots = {(old, new) for old, new in placed if old in kind_of}
+        clashes = any(
+            one != other and (one[0] == other[0] or one[1] == other[1] and not one[1].isdigit())
+            for one, other in product(slots, slots)
+        )
+        counted.update(*[alignments[offset][clashes] for offset in chain])
+    return len(counted) if len(counted) >= min(13, 0.7 * len(item)) else 0
+
+
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(broadcast_bytes=0)])
+def test_fuzzed_refills_are_judged_as_by_trying_every_place(cluster_like, rules):
+    rng = random.Random(11)
+
+    def made_up(n_words: int) -> list[str]:
+        slots = [rng.sample([*KIND_OF], rng.random() < 0.4) for _ in range(n_words)]
+        words = prose(rng.random(), n_words).split()
+        return [one for word, slot in zip(words, slots) for one in [word, *slot]]
+
+    def refilled(item: list[str]) -> list[str]:
+        swap = {old: new for same in FILLERS.values() for old, new in zip(same, same[1:] + same)}
+        words = [swap.get(word, word) for word in item] if rng.random() < 0.7 else [*item]
+        for at in rng.sample(range(len(words)), rng.randrange(4)):
+            kind = KIND_OF.get(words[at])
+            words[at] = rng.choice(FILLERS[kind] if kind else ["", f"{words[at]} added"])
+        return " ".join(words[: rng.randint(8, 2 * len(words))]).split()
+
+    preambles = [[], made_up(7), made_up(8), made_up(12)]
+    items = [rng.choice(preambles) + made_up(rng.randint(8, 16)) for _ in range(14)]
+    docs = [made_up(n % 5) + refilled(items[n % 14]) + refilled(items[n % 3]) for n in range(120)]
+    expected = {}
+    for n, doc in enumerate(docs):
+        best = [max(plainly_matched(doc, item, kinds) for kinds in (KIND_OF, {})) for item in items]
+        expected[n] = ([at for at, tokens in enumerate(best) if tokens], max(best))
+    texts, questions = (enumerate(map(" ".join, side)) for side in (docs, items))
+    found = find_contamination(
+        documents(cluster_like, texts), benchmark(cluster_like, questions), rules
+    )
+    assert {row.doc_id: (row.item_ids, row.matched_tokens) for row in found.collect()} == expected
+    assert len({len(item_ids) for item_ids, _ in expected.values()}) > 2
+
+
+def test_a_shared_preamble_pairs_no_document_with_all_items(spark):
+    preamble = prose("preamble", 11)
+    items = [(n, f"{preamble} {'x' * (n + 1)} {prose(('item', n), 20)}") for n in range(100)]
+    docs = [(n, f"{preamble} {prose(('doc', n), 20)}") for n in range(100)]
+    tables = documents(spark, [*docs, (100, items[7][1])]), benchmark(spark, items)
+    pairs = _matching_windows(*tables, MatchRules())
+    assert bag(pairs, "doc.doc_id", "item.item_id") == {(100, 7): 2 * (32 - 7)}
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     dirty = [(None, PASSAGE), (9009, PASSAGE), (20, prose("nameless item", 20))]
     dirty += [(21, f"{prose('filler', 50_000)} {PASSAGE}")] * 2
