@@ -89,6 +89,7 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
     ``best_branches`` chooses the branches, and says what becomes of nulls, ties, repeated rows and
     broken trees. loss_spans has the start and end (code points, end exclusive) of each assistant
     text in ``formatted``, without the marks around it. An empty text is a turn like any other.
+    A branch is one row, so one task holds all its texts, however long. Other columns are ignored.
     """
     return reduce(DataFrame.union, map(_format_branches, branches_by_size(messages, branches)))
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rampline.llm.corpus import whole_text
-from rampline.operators.skew import lookup
-from rampline.operators.skew import split_oversized
+from rampline.operators.ordered import number_rows
+from rampline.operators.skew import lookup, split_oversized
 from rampline.scratch import stash
 
 MAX_SMALL_MESSAGES = 1024
@@ -23,18 +23,26 @@ MAX_SMALL_BYTES = 8 * 2**20
 _Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
+def _numbered(rows: DataFrame, order: list[Column], name: str, spread: bool) -> DataFrame:
+    """Number each conversation's rows from 1: in one task, or ``spread`` over sorted ranges."""
+    if spread:
+        numbered = number_rows(rows, ["conv_id"], F.struct(*order), name)
+        return numbered.withColumn(name, F.col(name).cast("int"))
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+
+
+def chain_turns(turns: DataFrame, spread: bool = False) -> DataFrame:
     """Linear conversations (conv_id, turn, role, text) as trees in which each row answers the last.
 
-    Every row stays, repeats included. Rows go by turn, null last, and then by role and text.
+    Every row stays, repeats included. Rows go by turn, null last, and then by role and text. With
+    ``spread``, no task sorts a whole conversation, at the price of a checkpoint.
     """
-    order = Window.partitionBy("conv_id").orderBy(
-        F.col("turn").asc_nulls_last(), whole_text("role"), "text"
-    )
-    return turns.withColumn("text", whole_text()).select(
+    order = [F.col("turn").isNull(), F.col("turn"), whole_text("role"), F.col("text")]
+    rows = turns.select("conv_id", "turn", "role", whole_text().alias("text"))
+    return _numbered(rows, order, "message_id", spread).select(
         "conv_id",
-        F.row_number().over(order).alias("message_id"),
-        F.nullif(F.row_number().over(order) - 1, F.lit(0)).alias("parent_id"),
+        "message_id",
+        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
         "role",
         "text",
         F.lit(0.0).alias("score"),
@@ -107,19 +115,20 @@ def _rooted(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tables).where("up IS NULL")
 
 
-def _ranked_leaves(tables: list[DataFrame], branches: int | None) -> DataFrame:
+def _ranked_leaves(tables: list[DataFrame], branches: int | None, spread: bool) -> DataFrame:
     leaves = _rooted(tables).where("is_leaf")
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("position"), "node")
-    ranked = leaves.selectExpr(
+    scored = leaves.selectExpr(
         "node.conv_id", "total / depth AS score", "node", "depth - 1 AS position"
-    ).withColumn("branch", F.row_number().over(best_first))
+    )
+    best_first = [0.0 - F.col("score"), -F.col("position"), F.col("node")]
+    ranked = _numbered(scored, best_first, "branch", spread)
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
-def _path_members(keyed: DataFrame, branches: int | None, join: _Join) -> DataFrame:
+def _path_members(keyed: DataFrame, branches: int | None, spread: bool) -> DataFrame:
     """One row per node of each chosen path: conv_id, branch, score, node and position."""
-    tables = _jump_tables(keyed, join)
-    members = _ranked_leaves(tables, branches)
+    tables = _jump_tables(keyed, partial(lookup, spread_by="node") if spread else DataFrame.join)
+    members = _ranked_leaves(tables, branches, spread)
     # Every distance from a leaf is one sum of powers of two, so each ancestor is reached once.
     for level, table in reversed(list(enumerate(tables[:-1]))):
         step, jumps = 2**level, table.where("up IS NOT NULL").select("node", "up")
@@ -175,19 +184,18 @@ def branches_by_size(
     that ``chain_turns`` has yet to link.
     """
 
-    def keyed(part: DataFrame) -> DataFrame:
-        return _keyed(chain_turns(part) if linear else part)
+    def keyed(part: DataFrame, spread: bool) -> DataFrame:
+        return _keyed(chain_turns(part, spread) if linear else part)
 
-    def members(part: DataFrame, join: _Join) -> DataFrame:
+    def members(part: DataFrame, spread: bool) -> DataFrame:
         # A chain sorts by text, but has the same links without. So the texts stay behind.
-        return _path_members(keyed(part.withColumn("text", F.lit(""))), branches, join)
+        return _path_members(keyed(part.withColumn("text", F.lit("")), spread), branches, spread)
 
     links = ["turn"] if linear else ["message_id", "parent_id", "score"]
     small, large = _split_by_size(rows.select("conv_id", *links, "role", "text"))
-    parts = [_join_per_conversation(members(small, DataFrame.join), keyed(small))]
+    parts = [_join_per_conversation(members(small, spread=False), keyed(small, spread=False))]
     if large is not None:
-        salted_join = partial(lookup, spread_by="node")
-        parts.append(_join_per_message(members(large, salted_join), keyed(large)))
+        parts.append(_join_per_message(members(large, spread=True), keyed(large, spread=True)))
     said = ("node.id AS message_id", "content.role", "content.text")
     return [part.selectExpr("conv_id", "branch", "score", "position", *said) for part in parts]
 

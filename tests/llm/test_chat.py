@@ -16,7 +16,7 @@ from rampline.llm.chat import (
 )
 from rampline.llm.reply_trees import MAX_SMALL_MESSAGES, best_branches, chain_turns
 from rampline.scratch import stash
-from tests.llm.support import prose, table
+from tests.llm.support import bag, prose, table
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -71,6 +71,15 @@ def test_a_conversation_too_large_for_one_row_is_searched_alike(spark):
     }
 
 
+def test_a_large_conversation_is_chained_in_ranges_as_in_one_task(spark):
+    session, rng = spark.newSession(), random.Random(9)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    choices = ([1, 1, 1, None], [None, *range(40)], [None, "", "user"], [None, "a", "b"])
+    turns = table(session, TURNS, [tuple(map(rng.choice, choices)) for _ in range(2000)])
+    columns = ("conv_id", "message_id", "parent_id", F.coalesce("role", F.lit("")), "text")
+    assert bag(chain_turns(turns, spread=True), *columns) == bag(chain_turns(turns), *columns)
+
+
 @pytest.mark.parametrize(
     "operator, schema", [(format_conversations, MESSAGES), (format_turns, TURNS)]
 )
