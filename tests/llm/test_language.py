@@ -49,6 +49,30 @@ def test_gradients_equal_finite_differences():
         assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def test_texts_are_labelled_as_by_stepping_through_their_bytes_one_by_one():
+    rng = np.random.default_rng(2)
+    network = gru.ByteGru.random(3, 4, rng)
+
+    def logits(segment: bytes, way: int) -> np.ndarray:
+        state, found = np.zeros(4), []
+        for byte in segment.lower():
+            given = network.inputs[:, way * (gru.PAD + 1) + byte]
+            carried = [state @ network.recurrent[gate, way] for gate in range(3)]
+            update, reset = (np.clip(given[gate] + carried[gate], 0, 1) for gate in range(2))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            found.append(network.outputs[way] @ state)
+        return np.array(found)
+
+    def pooled(text: bytes) -> np.ndarray:
+        parts = [text[at : at + gru.SEGMENT_BYTES] for at in range(0, len(text), gru.SEGMENT_BYTES)]
+        both_ways = [logits(part, 0) + logits(part[::-1], 1)[::-1] for part in parts]
+        odds = np.exp(np.concatenate(both_ways) + network.bias.T)
+        return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+    texts = [rng.bytes(size) for size in (1, 2, 127, 128, 129, 700)]
+    assert network.label_texts(texts) == pytest.approx(np.array([*map(pooled, texts)]), abs=1e-5)
+
+
 def test_held_out_documents_are_identified(spark, model):
     rows = labelled(1000, 50)
     unlabelled = documents(spark, [row[:2] for row in rows])

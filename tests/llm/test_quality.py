@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from rampline.llm.quality import COUNTS, judge_quality, measure_texts, signal_sketches
+from rampline.llm.quality import COUNTS, SIGNALS, judge_quality, measure_texts, signal_sketches
 from rampline.llm.sketches import RELATIVE_ERROR, build_sketches, sketch_quantiles
 from tests.llm.support import bag, documents, odd_rows, prose, table, words_of
 
@@ -49,6 +49,29 @@ def test_each_source_is_judged_by_its_own_quartiles(spark):
     assert {row.doc_id: row.outliers for row in rejected} == dict.fromkeys(strays, ["symbols"])
 
 
+def test_verdicts_are_those_of_exact_quartiles_beyond_the_error_of_the_sketches(spark):
+    rng, signal = random.Random(5), SIGNALS[1]
+    sizes = {("en", "a"): 300, ("en", "b"): 150, ("en", "tiny"): 40, ("de", "a"): 40}
+    rows = [
+        (1000 * at + n, prose(n, 50) + "#" * int(rng.lognormvariate(at % 3, 1.2)), *group)
+        for at, (group, size) in enumerate(sizes.items())
+        for n in range(size)
+    ]
+    judged = judge_quality(documents(spark, rows), [signal])
+    kept, verdicts = dict(judged.select("doc_id", "kept").collect()), Counter()
+    for group in sizes:
+        pools = [[row for row in rows if row[2 : 2 + n] == group[:n]] for n in (2, 1, 0)]
+        pool = next(one for one in pools if len(one) >= 100)
+        values = sorted(row[1].count("#") / 50 for row in pool)
+        q1, q3 = (values[math.ceil(share * len(values)) - 1] for share in (0.25, 0.75))
+        limit, error = q3 + 3 * max(q3 - q1, signal.min_spread), 7 * q3 * RELATIVE_ERROR
+        for doc_id, text, *_ in pools[0]:
+            if abs(text.count("#") / 50 - limit) > error:
+                verdicts[kept[doc_id], text.count("#") / 50 < limit] += 1
+    assert set(verdicts) == {(True, True), (False, False)}
+    assert verdicts.total() > 0.98 * len(rows)
+
+
 def test_a_batch_can_be_judged_against_the_sketches_of_earlier_ones(spark):
     earlier = documents(spark, [(n, prose(n, 80), "en", "news") for n in range(120)])
     batch = documents(spark, [(500, with_symbols(1), "en", "news")])
