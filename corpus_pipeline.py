@@ -54,7 +54,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, repeated or not: its token ids and next best segmentations.
+    """Per row, repeated or not: its best segmentations, and the model's own token ids.
 
     A null or empty text has no ids. A long one takes some fifty times its size in memory.
     """
