@@ -27,3 +27,17 @@ def test_drawn_rows_are_averaged_without_shuffling_single_points(spark):
     assert rows(points, "ts", "value", "lasting_series") == [
         (at(t), 2, f"pool-{t + 1}") for t in (0, 4, HOUR)
     ]
+
+
+def spy_on_checkpoints(monkeypatch, module) -> list:
+    seen, materialize = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda one: seen.append(one) or materialize(one))
+    return seen
+
+
+def test_points_wait_for_their_statistics_in_packs(spark, monkeypatch):
+    checkpoints = spy_on_checkpoints(monkeypatch, distributions)
+    points = frame(spark, POINTS, [point(n % 3, n, "web") for n in range(90)]).coalesce(1)
+    values = distributions.Distributions.of_points(points, ["series"])
+    assert [one.count() for one in checkpoints] == [1]
+    assert rows(values.packed) == [("web", [87, 88, 89])]
