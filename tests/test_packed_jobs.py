@@ -41,3 +41,13 @@ def test_points_wait_for_their_statistics_in_packs(spark, monkeypatch):
     values = distributions.Distributions.of_points(points, ["series"])
     assert [one.count() for one in checkpoints] == [1]
     assert rows(values.packed) == [("web", [87, 88, 89])]
+
+
+def test_the_ticks_of_targets_are_not_shuffled(spark):
+    counters = [sample(t, 5000 + 2 * t, pod=pod) for t in range(0, 1500, 15) for pod in "ab"]
+    series = chunks.Series.of(frame(spark, "metric_samples", counters))
+    target = MetricTarget("own", 1, "per_s", [Term("hits_total", "rate", 60, "sum")])
+    runs = frame(spark, "test_runs", [run("only", 100, 1300)])
+    points = evaluate_targets(series, target_table(spark, [target]), runs)
+    assert not any(re.search(r"\bts#", columns) for columns, _ in shuffled(points))
+    assert rows(points, "ts", "value") == [(at(t), 4) for t in range(105, 1300, 15)]
