@@ -43,6 +43,15 @@ def test_points_wait_for_their_statistics_in_packs(spark, monkeypatch):
     assert rows(values.packed) == [("web", [87, 88, 89])]
 
 
+def test_the_rows_of_a_source_meet_their_runs_in_packs(cluster_like):
+    samples = frame(cluster_like, "metric_samples", [sample(590, 7, WORKING_SET, image="web")])
+    runs = frame(cluster_like, "test_runs", [run("only", 0, 630)])
+    sources = {"pod_memory": definitions.SOURCES["pod_memory"]}
+    found = definitions.source_rows(Telemetry(runs, samples=samples), sources)
+    assert "arrays_zip(ts" in plan_of(found)
+    assert rows(found, "run_id", "ts", "values") == [("only", at(t), [7]) for t in (600, 615)]
+
+
 def test_the_ticks_of_targets_are_not_shuffled(spark):
     counters = [sample(t, 5000 + 2 * t, pod=pod) for t in range(0, 1500, 15) for pod in "ab"]
     series = chunks.Series.of(frame(spark, "metric_samples", counters))
