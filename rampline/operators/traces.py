@@ -27,6 +27,8 @@ LATENCY_METRIC = "traces_spanmetrics_latency_bucket"
 LATENCY_BOUNDS = tuple(
     "0.002 0.004 0.008 0.016 0.032 0.064 0.128 0.256 0.512 1.02 2.05 4.1".split()
 )
+# One sample for each bound, one for the infinite bucket and one for the calls.
+SAMPLES_PER_COUNTER = len(LATENCY_BOUNDS) + 2
 
 _TRACE_ID = "(?<![0-9a-f])[0-9a-f]{32}(?![0-9a-f])"
 _SALTS = 16

@@ -72,6 +72,7 @@ def span_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         counters.withColumnRenamed("tick_ts", "ts"),
         expand=traces.counters_as_samples,
         covering=spans.select(traces.span_end()),
+        n_rows=counters.count() * traces.SAMPLES_PER_COUNTER,
     )
     return counters.select(*traces.SPAN_SERIES, "tick_ts", traces.latency_buckets(), "calls_total")
 

@@ -60,3 +60,19 @@ def test_the_ticks_of_targets_are_not_shuffled(spark):
     points = evaluate_targets(series, target_table(spark, [target]), runs)
     assert not any(re.search(r"\bts#", columns) for columns, _ in shuffled(points))
     assert rows(points, "ts", "value") == [(at(t), 4) for t in range(105, 1300, 15)]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(packing, "ROWS_PER_TASK", 100)
+
+
+def assert_even_files(folder: Path, n_rows: int) -> None:
+    sizes = [pq.read_metadata(file).num_rows for file in folder.glob("day=*/*.parquet")]
+    assert sum(sizes) == n_rows and max(sizes) <= 2 * packing.ROWS_PER_TASK
+
+
+def test_span_samples_of_a_busy_day_are_written_by_many_tasks(spark, tmp_path, small_tasks):
+    spans = [span(f"{n:x}", start_ts=at(15 * n)) for n in range(60)]
+    traces.span_metrics(spark, write_tables(tmp_path, trace_spans=spans), tmp_path)
+    assert_even_files(tmp_path / "span_samples", 60 * 14)
