@@ -21,14 +21,13 @@ from rampline.functions.numbers import is_finite
 from rampline.functions.times import HOUR, micros
 from rampline.keys import METRIC_SERIES, SERVICE
 from rampline.operators.frames import computed_once, named, stack
+from rampline.operators.packing import count_packed, pack_blocks
 from rampline.operators.skew import split_oversized
 from rampline.scratch import materialize
 
 # The most samples that a series may have in an hour and still be packed as it is.
 MAX_PACKED_SAMPLES = 50_000
-_ROWS_PER_INPUT_BLOCK = 2**20
 
-_OWNER = (*SERVICE, "metric")
 _HOUR_START = f"at - pmod(at, {micros(HOUR)}L)"
 
 # Blocks this many windows long copy at most a twelfth of their samples from the block before.
@@ -54,11 +53,7 @@ class Series:
 
     @classmethod
     def of(cls, samples: DataFrame, max_packed: int = MAX_PACKED_SAMPLES) -> "Series":
-        """Pack raw samples right away, and size up their hours from the packed pieces.
-
-        A task that is run again must get its rows in the same order, as it does from files and
-        checkpoints. So materialize samples that come out of a shuffle first.
-        """
+        """Pack raw samples right away, and size up their hours from the packed pieces."""
         rows = samples.where(is_finite("value")).select(
             *filled(*SERVICE),
             "metric",
@@ -66,13 +61,8 @@ class Series:
             F.unix_micros("ts").alias("at"),
             "value",
         )
-        block = f"monotonically_increasing_id() div {_ROWS_PER_INPUT_BLOCK} AS input_block"
-        # Leading with a hash lets sorts tell series apart without comparing their long names.
-        as_scraped = [F.xxhash64(*_OWNER, "hour", "texts"), *_OWNER, "hour", "names", "texts"]
         pieces = materialize(
-            rows.selectExpr("*", f"{_HOUR_START} AS hour", block)
-            .groupBy(*as_scraped, "input_block")
-            .agg(F.collect_list("at").alias("at"), F.collect_list("value").alias("value"))
+            pack_blocks(rows.selectExpr("*", f"{_HOUR_START} AS hour"), "at", "value")
             .withColumn("labels", F.map_from_arrays("names", "texts"))
             .withColumn("label_set", label_set("labels"))
             .select(*METRIC_SERIES, "labels", "hour", "at", "value")
@@ -94,6 +84,11 @@ class Series:
         """Whether the samples of chunks have the fields ``skipped`` and ``lost``."""
         return self.dense is not None
 
+    def count_samples(self) -> int:
+        """The number of samples as they were given, repeated ones included."""
+        n_dense = 0 if self.dense is None else self.dense.count()
+        return count_packed(self.pieces, "samples") + n_dense
+
     def where(self, condition: Column) -> "Series":
         """The series whose scope, service, metric and labels meet ``condition``."""
         frames = {"pieces": self.pieces, "dense": self.dense}

@@ -64,7 +64,12 @@ def store_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None
     hours = series.by_hour().withColumns(
         {"labels": F.map_from_entries("labels"), "ts": F.timestamp_micros("hour")}
     )
-    store.replace_days(hours.drop("hour"), expand=unpack_samples, covering=samples.select("ts"))
+    store.replace_days(
+        hours.drop("hour"),
+        expand=unpack_samples,
+        covering=samples.select("ts"),
+        n_rows=series.count_samples(),
+    )
     return store.read_with_day().select(*METRIC_SERIES, "ts", "value", "day")
 
 

@@ -76,3 +76,12 @@ def test_span_samples_of_a_busy_day_are_written_by_many_tasks(spark, tmp_path, s
     spans = [span(f"{n:x}", start_ts=at(15 * n)) for n in range(60)]
     traces.span_metrics(spark, write_tables(tmp_path, trace_spans=spans), tmp_path)
     assert_even_files(tmp_path / "span_samples", 60 * 14)
+
+
+def busy_day() -> list[dict]:
+    return [sample(15 * n, n, pod=str(pod)) for n in range(20) for pod in range(40)]
+
+
+def test_samples_of_a_busy_day_are_written_by_many_tasks(spark, tmp_path, small_tasks):
+    metrics.store_samples(spark, write_tables(tmp_path, metric_samples=busy_day()), tmp_path)
+    assert_even_files(tmp_path / "samples", 800)
