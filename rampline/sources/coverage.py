@@ -18,8 +18,9 @@ from rampline.functions.labels import filled
 from rampline.functions.times import BUCKET, micros
 from rampline.keys import SCOPE
 from rampline.operators.frames import literal_rows, named, stack
+from rampline.operators.packing import pack_stretches
 from rampline.operators.ranges import LONGEST_WINDOW
-from rampline.operators.runs import assign_to_runs, with_lead_in
+from rampline.operators.runs import assign_packs_to_runs, with_lead_in
 from rampline.sources.storage import RunTable
 
 ENTRY = ["run_id", "raw_table"]
@@ -50,7 +51,7 @@ _STATUS = """
 def take_census(runs: DataFrame, raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per run and raw table: its ``n_rows`` now, and their first and last time.
 
-    Only scope and time are read, and rows are counted where they lie.
+    Only scope and time are read, and the times of a scope meet its runs in packs.
     """
     reaches = [
         {"raw_table": name, "before": micros(REACH[name][0]), "after": micros(REACH[name][1])}
@@ -67,7 +68,7 @@ def take_census(runs: DataFrame, raw_tables: Mapping[str, DataFrame]) -> DataFra
         rows.select(F.lit(name).alias("raw_table"), *filled(*SCOPE), "ts")
         for name, rows in raw_tables.items()
     ]
-    found = assign_to_runs(stack(*times), widened, on=["raw_table", *SCOPE])
+    found = assign_packs_to_runs(pack_stretches(stack(*times)), widened, on=["raw_table", *SCOPE])
     figures = named(n_rows=F.count("ts"), first_ts=F.min("ts"), last_ts=F.max("ts"))
     return (
         stack(found.select(*ENTRY, "ts"), entries.select(*ENTRY, "start_ts", "end_ts"))

@@ -85,3 +85,14 @@ def busy_day() -> list[dict]:
 def test_samples_of_a_busy_day_are_written_by_many_tasks(spark, tmp_path, small_tasks):
     metrics.store_samples(spark, write_tables(tmp_path, metric_samples=busy_day()), tmp_path)
     assert_even_files(tmp_path / "samples", 800)
+
+
+def test_the_census_joins_packs_of_times(cluster_like):
+    samples = [sample(t, 1) for t in (-601, -600, 0, 0, 649, 650)]
+    runs = frame(cluster_like, "test_runs", [run("busy", 0, 650), run("idle", HOUR, 2 * HOUR)])
+    census = take_census(runs, {"metric_samples": frame(cluster_like, "metric_samples", samples)})
+    assert "arrays_zip(ts" in plan_of(census)
+    assert rows(census, "run_id", "n_rows", "first_ts", "last_ts") == [
+        ("busy", 4, at(-600), at(649)),
+        ("idle", 0, None, None),
+    ]
