@@ -96,3 +96,9 @@ def test_the_census_joins_packs_of_times(cluster_like):
         ("busy", 4, at(-600), at(649)),
         ("idle", 0, None, None),
     ]
+
+
+def test_samples_of_one_large_run_are_written_by_many_tasks(spark, tmp_path, small_tasks):
+    folder = write_tables(tmp_path, metric_samples=busy_day(), test_runs=[run("only", 15, 285)])
+    run_jobs.assign_samples_to_runs(spark, folder, tmp_path)
+    assert_even_files(tmp_path / "run_samples", 18 * 40)
