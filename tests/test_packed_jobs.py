@@ -102,3 +102,10 @@ def test_samples_of_one_large_run_are_written_by_many_tasks(spark, tmp_path, sma
     folder = write_tables(tmp_path, metric_samples=busy_day(), test_runs=[run("only", 15, 285)])
     run_jobs.assign_samples_to_runs(spark, folder, tmp_path)
     assert_even_files(tmp_path / "run_samples", 18 * 40)
+
+
+def test_raw_samples_are_packed_without_a_sort_or_a_shuffle(spark, monkeypatch):
+    checkpoints = spy_on_checkpoints(monkeypatch, chunks)
+    series = chunks.Series.of(frame(spark, "metric_samples", busy_day()))
+    assert not re.search("Exchange|Sort|ObjectHashAggregate", plan_of(checkpoints[0]))
+    assert series.count_samples() == 800
