@@ -109,3 +109,13 @@ def test_raw_samples_are_packed_without_a_sort_or_a_shuffle(spark, monkeypatch):
     series = chunks.Series.of(frame(spark, "metric_samples", busy_day()))
     assert not re.search("Exchange|Sort|ObjectHashAggregate", plan_of(checkpoints[0]))
     assert series.count_samples() == 800
+
+
+def test_telemetry_of_a_busy_day_is_stored_by_many_tasks(spark, tmp_path, small_tasks):
+    given = {"metric_samples": busy_day(), "load_requests": [request(0, n) for n in range(800)]}
+    tables = {name: frame(spark, name, records) for name, records in given.items()}
+    store = TelemetryStore(spark, str(tmp_path))
+    store.load(tables)
+    for name, table in tables.items():
+        assert_even_files(Path(store.path, name), 800)
+        assert sorted(store.read(name).toJSON().collect()) == sorted(table.toJSON().collect())
