@@ -1,11 +1,13 @@
 """Every credential here is made up for the test."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rampline.llm import queries
 from rampline.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 from tests.llm.support import bag, documents, odd_rows, table
 
@@ -52,6 +54,24 @@ def test_base_spans_are_those_of_plain_python(spark):
     assert found == Counter((row[0], plain_spans(row[1])) for row in rows)
 
 
+def test_counts_and_digests_are_those_of_plain_python(spark, tmp_path):
+    rng, kinds = random.Random(8), list(BASE_RULES)
+    parts = ["API_KEY=", "token: '", "ſecret=", " ", "\0", "\r\n", "😀", "İ", "abc", HEX, ACCESS]
+    rows = [(n, "".join(rng.choices(parts, k=20)), None, rng.choice("abc")) for n in range(100)]
+    rows += odd_rows()
+
+    def expected(doc_id: int | None, text: str | None, *_) -> tuple:
+        spans = sorted(plain_spans(text), key=lambda span: (span[0], kinds.index(span[2])))
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        counts = [sum(span[2] == kind for span in spans) for kind in kinds]
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
+
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path))
+    columns = ["doc_id", *[f"n_{kind}" for kind in kinds], "base_sha256"]
+    assert bag(found, *columns) == Counter(expected(*row) for row in rows)
+
+
 def test_values_are_judged_by_their_owners_and_not_by_their_frequency(spark):
     rows = [(n, f"use {ACCESS} or {OPAQUE}", None, f"owner {n % 3}") for n in range(5)]
     rows += [(100 + n, f"key {HEX} {HEX}", None, "one owner") for n in range(30)]
