@@ -30,7 +30,12 @@ def find_matches(text: Column, pattern: Column, group: int = 0) -> Column:
         strides = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         values = F.regexp_extract_all(text, pattern, group) if group else matches
         found = F.zip_with(values, strides, describe)
-        numbered = F.transform(found, lambda match, i: match.withField("number", i))
+        numbered = F.transform(
+            found,
+            lambda match, i: match.withField("number", i).withField(
+                "match_chars", F.length(matches[i])
+            ),
+        )
         return F.when(F.size(matches) > 0, numbered).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), describe_all)
@@ -39,15 +44,17 @@ def find_matches(text: Column, pattern: Column, group: int = 0) -> Column:
 def locate(matches: DataFrame, *search: str) -> DataFrame:
     """Give exploded ``find_matches`` a start and end in code points, and byte_start and byte_end.
 
-    The columns ``search`` tell one search of one text from another. Ends are exclusive.
+    These bound the value; the whole match begins at ``match_start``. The columns ``search`` tell
+    one search of one text from another. Ends are exclusive.
     """
     so_far = Window.partitionBy(*search).orderBy("number")
     return (
         matches.withColumn("end", F.sum("stride_chars").over(so_far))
         .withColumn("byte_end", F.sum("stride_bytes").over(so_far))
         .withColumn("start", F.col("end") - F.col("chars"))
+        .withColumn("match_start", F.col("end") - F.col("match_chars"))
         .withColumn("byte_start", F.col("byte_end") - F.col("bytes"))
-        .drop("number", "bytes", "stride_chars", "stride_bytes")
+        .drop("number", "bytes", "match_chars", "stride_chars", "stride_bytes")
     )
 
 

@@ -26,10 +26,10 @@ BASE_RULES = {
 }
 
 
-def plain_spans(text: str | None) -> tuple:
+def plain_spans(text: str | None, whole_match: bool = False) -> tuple:
     return tuple(
         sorted(
-            (*match.span(group), kind)
+            (*match.span(0 if whole_match else group), kind)
             for kind, (pattern, group, shortest) in BASE_RULES.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -61,7 +61,8 @@ def test_counts_and_digests_are_those_of_plain_python(spark, tmp_path):
     rows += odd_rows()
 
     def expected(doc_id: int | None, text: str | None, *_) -> tuple:
-        spans = sorted(plain_spans(text), key=lambda span: (span[0], kinds.index(span[2])))
+        matches = plain_spans(text, whole_match=True)
+        spans = sorted(matches, key=lambda span: (span[0], kinds.index(span[2])))
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = [sum(span[2] == kind for span in spans) for kind in kinds]
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -72,6 +73,14 @@ def test_counts_and_digests_are_those_of_plain_python(spark, tmp_path):
     assert bag(found, *columns) == Counter(expected(*row) for row in rows)
 
 
+def test_an_assignment_spans_its_name_and_a_live_credential_only_its_value(spark, tmp_path):
+    rows = [(1, f"😀 token = '{HEX}'", None, "a")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path)).first()
+    assert found.spans == "assign:2:43,hex:11:43,live:11:43"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+
+
 def test_values_are_judged_by_their_owners_and_not_by_their_frequency(spark):
     rows = [(n, f"use {ACCESS} or {OPAQUE}", None, f"owner {n % 3}") for n in range(5)]
     rows += [(100 + n, f"key {HEX} {HEX}", None, "one owner") for n in range(30)]
