@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from rampline.functions.labels import filled, label_set
 from rampline.functions.numbers import is_finite
 from rampline.functions.times import HOUR, micros
-from rampline.keys import METRIC_SERIES, SERVICE
+from rampline.keys import METRIC_SERIES, SCOPE, SERVICE
+from rampline.operators import packing
 from rampline.operators.frames import computed_once, named, stack
-from rampline.operators.packing import count_packed, pack_blocks
 from rampline.operators.skew import split_oversized
 from rampline.scratch import materialize
 
@@ -45,11 +45,13 @@ class Series:
     ``pieces`` has an unsorted array of ``samples`` per ``hour`` and labels as they were scraped.
     ``dense`` has the rows of the hours that were too full for that; it is None if there were none.
     ``derived`` are the columns, computed from labels, that results have besides the series' key.
+    ``is_large`` says that the samples that were packed together are too many for one task.
     """
 
     pieces: DataFrame
     dense: DataFrame | None
     derived: Mapping[str, Column] = field(default_factory=dict)
+    is_large: bool = False
 
     @classmethod
     def of(cls, samples: DataFrame, max_packed: int = MAX_PACKED_SAMPLES) -> "Series":
@@ -62,7 +64,7 @@ class Series:
             "value",
         )
         pieces = materialize(
-            pack_blocks(rows.selectExpr("*", f"{_HOUR_START} AS hour"), "at", "value")
+            packing.pack_blocks(rows.selectExpr("*", f"{_HOUR_START} AS hour"), "at", "value")
             .withColumn("labels", F.map_from_arrays("names", "texts"))
             .withColumn("label_set", label_set("labels"))
             .select(*METRIC_SERIES, "labels", "hour", "at", "value")
@@ -72,6 +74,7 @@ class Series:
         return cls(
             ordinary.select(*METRIC_SERIES, "labels", "hour", "samples"),
             None if dense is None else dense.select(*METRIC_SERIES, "labels", F.inline("samples")),
+            is_large=packing.count_packed(pieces, "at") > packing.ROWS_PER_TASK,
         )
 
     @property
@@ -87,7 +90,7 @@ class Series:
     def count_samples(self) -> int:
         """The number of samples as they were given, repeated ones included."""
         n_dense = 0 if self.dense is None else self.dense.count()
-        return count_packed(self.pieces, "samples") + n_dense
+        return packing.count_packed(self.pieces, "samples") + n_dense
 
     def where(self, condition: Column) -> "Series":
         """The series whose scope, service, metric and labels meet ``condition``."""
@@ -146,12 +149,35 @@ class Series:
 
     def _merged(self, pieces: DataFrame, block: str) -> DataFrame:
         """Join the pieces of a series, which differ in the order or emptiness of their labels."""
-        merged = pieces.groupBy(F.xxhash64(*METRIC_SERIES, block), *METRIC_SERIES, block).agg(
+        key = [*METRIC_SERIES, block]
+        if self.is_large:
+            groups = self._dealt(pieces, block).groupBy(*key)
+        else:
+            groups = pieces.groupBy(F.xxhash64(*key), *key)
+        merged = groups.agg(
             F.expr("sort_array(flatten(collect_list(samples))) AS given"), *self._one_description()
         )
         unique = "filter(given, (s, i) -> NOT s.at <=> get(given, i + 1).at)"
         return computed_once(merged, samples=unique).select(*self.columns, block, "samples")
 
+    def _dealt(self, pieces: DataFrame, block: str) -> DataFrame:
+        """Shuffle ``pieces`` into tasks that merge them in memory, keeping similar names together.
+
+        Scattered names hardly compress, neither here nor in what is written afterwards. If every
+        scope fits into a task, scopes stay whole, and sums across their series need no shuffle.
+        """
+        n_samples, largest = self._scope_sizes().agg(F.sum("n"), F.max("n")).first()
+        if (largest or 0) <= packing.ROWS_PER_TASK:
+            return packing.in_even_tasks(pieces, n_samples or 0, *SCOPE)
+        n_tasks = packing.tasks_for(pieces, n_samples)
+        return pieces.repartitionByRange(n_tasks, *SCOPE, block, "service", "label_set", "metric")
+
+    def _scope_sizes(self) -> DataFrame:
+        sizes = self.pieces.select(*SCOPE, F.size("samples").alias("n"))
+        if self.dense is not None:
+            sizes = stack(sizes, self.dense.select(*SCOPE, F.lit(1).alias("n")))
+        return sizes.groupBy(*SCOPE).agg(F.sum("n").alias("n"))
+
     def _thinned(self, cell: timedelta) -> DataFrame:
         """Of each cell of the dense series, only the first and the last two samples, as pieces.
 
