@@ -19,6 +19,7 @@ from rampline.functions.times import DAY, EPOCH, SECOND, micros, utc_day
 from rampline.keys import METRIC_SERIES
 from rampline.operators.chunks import MAX_PACKED_SAMPLES, Series
 from rampline.operators.frames import stack
+from rampline.operators.packing import in_even_tasks
 from rampline.operators.ranges import LONGEST_WINDOW
 from rampline.scratch import hadoop_path, materialize
 from rampline.sources.slices import Slice
@@ -99,7 +100,9 @@ class SeriesStore:
             chunks = self._with_neighbours(chunks, list(sizes))
         bucket = F.pmod(F.hash(*_BUCKETED_BY), F.lit(self.n_buckets()))
         rows = chunks.withColumn("labels", F.map_from_entries("labels"))
-        rows = rows.to(StructType.fromDDL(_CHUNKS)).repartition("day", bucket)
+        rows = rows.to(StructType.fromDDL(_CHUNKS))
+        # A task sorts what it writes, and chunks compress too well to be sized by shuffled bytes.
+        rows = in_even_tasks(rows, sum(sizes.values()), "day", bucket)
         rows.write.insertInto(self._table(), overwrite=True)
         return self
 

@@ -1,10 +1,14 @@
 """Inputs too large for one task give the same rows, in fewer shuffles and in tasks of even size."""
 
+import re
+
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rampline.keys import SERVICE
 from rampline.operators import packing, ranges, vectors
 from rampline.operators.chunks import Series
+from rampline.sources.series_store import SeriesStore
 from tests.support.tables import HOUR, frame, rows, sample
 from tests.test_packing import shuffled
 
@@ -31,3 +35,30 @@ def test_series_are_merged_next_to_their_like(spark, monkeypatch):
     assert len(shuffled(vectors.aggregate_by(whole_scopes, SERVICE, total=F.sum("value")))) == 1
     assert ["rangepartitioning" in keys for _, keys in shuffled(in_ranges)] == [True]
     assert [rows(whole_scopes), rows(in_ranges)] == expected
+
+
+def test_packed_series_are_written_by_as_many_tasks_as_their_samples_need(
+    spark, tmp_path, monkeypatch
+):
+    given = frame(spark, "metric_samples", of_system("a", 100))
+    expected = rows(ranges.align_to_grid(Series.of(given)))
+    with_small_tasks(monkeypatch)
+    written, insert = [], DataFrameWriter.insertInto
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "insertInto",
+        lambda writer, *to, **how: written.append(writer._df) or insert(writer, *to, **how),
+    )
+    store = SeriesStore(spark, str(tmp_path)).load(given)
+    assert task_counts(written[0]) == [tasks_needed(spark, 2000)] * 2
+    assert rows(ranges.align_to_grid(store.read())) == expected
+
+
+def task_counts(result) -> list[int]:
+    """The number of tasks of each shuffle for which one was given."""
+    counts = [re.search(r"(\d+)\), REPARTITION_BY_NUM", keys) for _, keys in shuffled(result)]
+    return [int(count[1]) for count in counts if count]
+
+
+def tasks_needed(spark, n_rows: int) -> int:
+    return max(n_rows // packing.ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
