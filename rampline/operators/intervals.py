@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampline.functions.times import MINUTE, micros
+from rampline.operators.packing import tasks_for
 
 FINEST_BIN = 10 * MINUTE
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -23,6 +24,9 @@ _FAN_OUT = 64
 _LONGEST_BIN = 10**17
 _HASH_BYTES = 16
 
+# Adaptive execution does not split tasks whose number was given, so their bins are split up front.
+_SIZED_SALTS = 4
+
 
 def _bin(time: str) -> Column:
     return F.expr(f"unix_micros({time}) div _width")
@@ -69,13 +73,22 @@ class _Bins:
         widths = [F.lit(width).cast("long") for width in self.widths]
         return rows.withColumn("_width", F.explode(F.array(*widths)) if widths[1:] else widths[0])
 
-    def meet(self, rows: DataFrame, on: Sequence[str], time: str, salts: int = 1) -> DataFrame:
+    def meet(
+        self, rows: DataFrame, on: Sequence[str], time: str, salts: int = 1, n_rows: int = 0
+    ) -> DataFrame:
         """Join rows that have ``_width`` and ``_bin`` to the intervals in that bin."""
         keys = [*on, "_width", "_bin"]
         if self.is_small:
             return rows.join(F.broadcast(self.rows), keys)
+        n_tasks = tasks_for(rows, n_rows)
+        salts = max(salts, _SIZED_SALTS) if n_tasks else salts
         salted = rows.withColumn("_salt", F.pmod(F.hash(time), F.lit(salts)))
         copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+        if n_tasks:
+            if not self.widths[1:]:
+                # A constant is optimised out of the join's keys, which would cost a second shuffle.
+                keys, copies = [*on, "_bin"], copies.drop("_width")
+            salted, copies = (one.repartition(n_tasks, *keys, "_salt") for one in (salted, copies))
         return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
@@ -112,14 +125,19 @@ def join_overlapping(
     on: Sequence[str],
     event_bounds: tuple[str, str],
     bounds: tuple[str, str] = ("start_ts", "end_ts"),
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Pair events and intervals of the same ``on`` that share time; ``overlap_s`` says how much."""
+    """Pair events and intervals of the same ``on`` that share time; ``overlap_s`` says how much.
+
+    If the events are packs of ``n_rows`` in all, a shuffle gets as many tasks as those rows need.
+    """
     shared_start = f"greatest({event_bounds[0]}, {bounds[0]})"
     shared_end = f"least({event_bounds[1]}, {bounds[1]})"
     overlap = F.expr(f"(unix_micros({shared_end}) - unix_micros({shared_start})) / 1e6")
     bins = _Bins.of(intervals.where(" < ".join(bounds)), *bounds, FINEST_BIN)
+    binned = _in_all_bins(bins.at_each_width(events), *event_bounds)
     return (
-        bins.meet(_in_all_bins(bins.at_each_width(events), *event_bounds), on, event_bounds[0])
+        bins.meet(binned, on, event_bounds[0], n_rows=n_rows)
         # A pair may share many bins; it is kept in the one where the overlap begins.
         .where((overlap > 0) & (F.col("_bin") == _bin(shared_start)))
         .withColumn("overlap_s", overlap)

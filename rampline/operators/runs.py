@@ -60,14 +60,16 @@ def assign_packs_to_runs(
     values: Sequence[str] = (),
     keep: Sequence[Column | str] = (),
     on: Sequence[str] = SCOPE,
+    n_rows: int = 0,
 ) -> DataFrame:
     """``assign_to_runs`` of rows whose ``ts`` and ``values`` are packed, an hour or less per pack.
 
-    The packs are joined as they are, and unpacked only when they have found their runs.
+    The packs are joined as they are, and unpacked only when they have found their runs. Given
+    ``n_rows``, about how many rows they hold, a task's share does not grow with the input.
     """
     after_last = "timestamp_micros(unix_micros(array_max(ts)) + 1)"
     timed = packs.selectExpr("*", "array_min(ts) AS _from", f"{after_last} AS _to")
-    met = join_overlapping(timed, _periods(runs, keep, on), on, ("_from", "_to"), _BOUNDS)
+    met = join_overlapping(timed, _periods(runs, keep, on), on, ("_from", "_to"), _BOUNDS, n_rows)
     rows = unpack(met.drop("_from", "_to", "overlap_s"), "ts", *values)
     return _with_ramp_up(rows.where("_start <= ts AND ts < _end"), "ts")
 

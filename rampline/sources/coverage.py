@@ -68,7 +68,8 @@ def take_census(runs: DataFrame, raw_tables: Mapping[str, DataFrame]) -> DataFra
         rows.select(F.lit(name).alias("raw_table"), *filled(*SCOPE), "ts")
         for name, rows in raw_tables.items()
     ]
-    found = assign_packs_to_runs(pack_stretches(stack(*times)), widened, on=["raw_table", *SCOPE])
+    packs, n_rows = pack_stretches(stack(*times)), stack(*times).count()
+    found = assign_packs_to_runs(packs, widened, on=["raw_table", *SCOPE], n_rows=n_rows)
     figures = named(n_rows=F.count("ts"), first_ts=F.min("ts"), last_ts=F.max("ts"))
     return (
         stack(found.select(*ENTRY, "ts"), entries.select(*ENTRY, "start_ts", "end_ts"))

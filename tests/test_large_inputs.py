@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rampline.keys import SERVICE
 from rampline.operators import packing, ranges, vectors
 from rampline.operators.chunks import Series
+from rampline.sources.coverage import take_census
 from rampline.sources.series_store import SeriesStore
-from tests.support.tables import HOUR, frame, rows, sample
+from tests.support.tables import HOUR, frame, rows, run, sample
 from tests.test_packing import shuffled
 
 
@@ -62,3 +63,17 @@ def task_counts(result) -> list[int]:
 
 def tasks_needed(spark, n_rows: int) -> int:
     return max(n_rows // packing.ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+
+
+def test_the_census_joins_in_as_many_tasks_as_its_rows_need(cluster_like, monkeypatch):
+    tables = {"metric_samples": frame(cluster_like, "metric_samples", of_system("a", 100))}
+    short = [run("late", HOUR, 2 * HOUR), run("early", 0, HOUR), run("idle", 0, 60)]
+    given = [short, [*short, run("long", 0, 100 * HOUR)]]
+    given = [[one | {"system_under_test": "a"} for one in runs] for runs in given]
+    given = [frame(cluster_like, "test_runs", runs) for runs in given]
+    expected = [rows(take_census(runs, tables)) for runs in given]
+    with_small_tasks(monkeypatch)
+    for runs, entries in zip(given, expected):
+        census = take_census(runs, tables)
+        assert task_counts(census) == [tasks_needed(cluster_like, 2000)] * 2
+        assert len(shuffled(census)) == 3 and rows(census) == entries
