@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rampline.operators.frames import computed_once, named, stack
 from rampline.operators.ordered import in_sorted_ranges
-from rampline.operators.packing import pack_blocks, unpack
+from rampline.operators.packing import in_even_tasks, pack_blocks, stretch, tasks_for, unpack
 from rampline.operators.skew import split_after_deduplicating, split_oversized
 from rampline.parallel import materialize_all
 from rampline.scratch import materialize
@@ -35,16 +35,25 @@ def rank_whole_numbers(
     value: str,
     ranks: Mapping[str, str],
     tallies: Mapping[str, Column],
+    time: str | None = None,
 ) -> DataFrame:
     """Per group: ``MOMENTS``, the values at ``ranks`` (SQL in ``n``), and the rows in each tally.
 
     One pass counts the rows per distinct value, spread over all tasks. Only those counts meet in
     one task, and however busy a group is, it has no more of them than there are different values.
+
+    If one of the keys is a ``time``, groups are many and small. Rows too many for one task are then
+    counted per block of input, and those counts are shuffled once, in packs.
     """
-    key = [F.xxhash64(*keys).alias("_hash"), *keys]
-    counts = rows.groupBy(*key, F.col(value).alias("value")).agg(
-        F.count("*").alias("frequency"), *[F.count_if(t).alias(name) for name, t in tallies.items()]
-    )
+    n_rows = rows.count() if time else 0
+    if tasks_for(rows, n_rows):
+        counts = _counted_in_packs(rows, keys, value, tallies, time, n_rows)
+    else:
+        key = [F.xxhash64(*keys).alias("_hash"), *keys]
+        tallied = [F.count_if(tally).alias(name) for name, tally in tallies.items()]
+        counts = rows.groupBy(*key, F.col(value).alias("value")).agg(
+            F.count("*").alias("frequency"), *tallied
+        )
     group = Window.partitionBy("_hash", *keys).orderBy("value")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = counts.select(
@@ -64,6 +73,24 @@ def rank_whole_numbers(
     )
 
 
+def _counted_in_packs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tallies: Mapping[str, Column],
+    time: str,
+    n_rows: int,
+) -> DataFrame:
+    """Each value's ``frequency`` and tallies, partitioned by a ``_hash`` of series and stretch."""
+    series, packed = [name for name in keys if name != time], [time, "value", *tallies]
+    piece = F.xxhash64(*series, stretch(time))
+    narrow = rows.select(*keys, *named(_hash=piece, value=F.col(value), **tallies))
+    packs = in_even_tasks(pack_blocks(narrow, *packed, copies="frequency"), n_rows, "_hash")
+    tallied = [F.expr(f"sum(if({name}, frequency, 0)) AS {name}") for name in tallies]
+    per_value = unpack(packs, *packed, "frequency").groupBy("_hash", *keys, "value")
+    return per_value.agg(F.sum("frequency").alias("frequency"), *tallied)
+
+
 def _of_ranked_counts(ranks: Mapping[str, str]) -> list[Column]:
     """Aggregates for ``stddev`` and ``ranks`` over counts that know their group's n and mean."""
     stddev = "sqrt(try_divide(sum(frequency * pow(value - mean, 2)), n - 1)) AS stddev"

@@ -20,18 +20,22 @@ BYTES_PER_BLOCK = 32 * 2**20
 STRETCH = 10 * MINUTE
 
 
-def stretch() -> Column:
-    """The number of the ``STRETCH`` that ``ts`` lies in, by which a long series is split."""
-    return F.expr(f"unix_micros(ts) div {micros(STRETCH)}L")
+def stretch(time: str = "ts") -> Column:
+    """The number of the ``STRETCH`` that ``time`` lies in, by which a long series is split."""
+    return F.expr(f"unix_micros({time}) div {micros(STRETCH)}L")
 
 
-def pack_blocks(rows: DataFrame, *values: str, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
+def pack_blocks(
+    rows: DataFrame, *values: str, block_bytes: int = BYTES_PER_BLOCK, copies: str | None = None
+) -> DataFrame:
     """Collect the columns ``values`` of rows that agree in all others into parallel arrays.
 
     Each task packs one block of its rows at a time, so nothing is sorted, spilled or shuffled and
-    no pack outgrows a block. Rows that agree may thus end up in several packs.
+    no pack outgrows a block. Rows that agree may thus end up in several packs. With ``copies``,
+    a block's equal rows are packed once, and one more array of that name says how many they were.
     """
     keys = [name for name in rows.columns if name not in values]
+    arrays = [*values, copies] if copies else list(values)
 
     # These functions are local so that they travel with their tasks.
     def comparable(column: pa.Array) -> pa.Array:
@@ -47,13 +51,20 @@ def pack_blocks(rows: DataFrame, *values: str, block_bytes: int = BYTES_PER_BLOC
         as_bytes = pa.Array.from_buffers(pa.binary(), len(column), [None, *buffers])
         return pc.if_else(column.is_valid(), as_bytes, None)
 
+    def agreeing(block: pa.RecordBatch, by: list[str]) -> pa.ListArray:
+        names = {name: comparable(block[name]) for name in by}
+        groups = pa.table(names | {"_row": np.arange(len(block))}).group_by(by, use_threads=False)
+        return groups.aggregate([("_row", "list")])["_row_list"].combine_chunks()
+
     def packed(block: pa.RecordBatch) -> pa.RecordBatch:
-        names = {name: comparable(block[name]) for name in keys}
-        groups = pa.table(names | {"_row": np.arange(len(block))}).group_by(keys, use_threads=False)
-        members = groups.aggregate([("_row", "list")])["_row_list"].combine_chunks()
+        if copies:
+            equal = agreeing(block, [*keys, *values])
+            counts = pc.list_value_length(equal)
+            block = block.take(pc.list_element(equal, 0)).append_column(copies, counts)
+        members = agreeing(block, keys)
         firsts, order = pc.list_element(members, 0), members.values
-        lists = [pa.ListArray.from_arrays(members.offsets, block[v].take(order)) for v in values]
-        return pa.record_batch([block[k].take(firsts) for k in keys] + lists, [*keys, *values])
+        lists = [pa.ListArray.from_arrays(members.offsets, block[v].take(order)) for v in arrays]
+        return pa.record_batch([block[k].take(firsts) for k in keys] + lists, [*keys, *arrays])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -66,7 +77,8 @@ def pack_blocks(rows: DataFrame, *values: str, block_bytes: int = BYTES_PER_BLOC
         if held:
             yield packed(pa.concat_batches(held))
 
-    layout = rows.select(*keys, *[F.array(name).alias(name) for name in values])
+    counted = rows.withColumn(copies, F.lit(1)) if copies else rows
+    layout = counted.select(*keys, *[F.array(name).alias(name) for name in arrays])
     return rows.mapInArrow(pack, layout.schema.toNullable())
 
 

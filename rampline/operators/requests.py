@@ -98,7 +98,8 @@ def roll_up_buckets(bucketed: DataFrame, **tallies: Column) -> DataFrame:
     Each of ``tallies`` adds a count of the requests that meet its condition.
     """
     ranks = {f"p{p}_ms": nearest_rank(p) for p in ROLLUP_PERCENTILES}
-    return rank_whole_numbers(bucketed, ROLLUP_KEY, "duration_ms", ranks, tallies).selectExpr(
+    ranked = rank_whole_numbers(bucketed, ROLLUP_KEY, "duration_ms", ranks, tallies, "bucket_ts")
+    return ranked.selectExpr(
         *ROLLUP_KEY,
         "n",
         *ranks,

@@ -11,7 +11,7 @@ from rampline.functions.times import HOUR, floor_time
 from rampline.keys import HISTORY, PANEL_SERIES, SCOPE
 from rampline.operators.intervals import join_overlapping, join_within
 from rampline.operators.ordered import Running, highest, lowest, over_earlier_rows, total
-from rampline.operators.packing import unpack
+from rampline.operators.packing import in_even_tasks, pack_stretches, stretch, tasks_for, unpack
 
 _RUN_ORDER = ("start_ts", "run_id")
 _BOUNDS = ("_start", "_end")
@@ -94,8 +94,17 @@ def run_points(
 ) -> DataFrame:
     """Each run's panel points: one finite value per series and time, the greatest given."""
     finite = panel_points.where(is_finite("value")).select(*SCOPE, *PANEL_SERIES, "ts", "value")
-    points = assign_to_runs(finite, runs, keep=keep).drop(*SCOPE)
-    return points.groupBy(*points.drop("value").columns).agg(F.max("value").alias("value"))
+    n_rows = finite.count()
+    if tasks_for(finite, n_rows):
+        # The points of a series stay side by side, so that they compress and can be packed again.
+        packs = pack_stretches(finite, "value")
+        points = assign_packs_to_runs(packs, runs, ["value"], keep, n_rows=n_rows).drop(*SCOPE)
+        piece = ["run_id", *PANEL_SERIES, "_stretch"]
+        points = in_even_tasks(points.withColumn("_stretch", stretch()), n_rows, *piece)
+    else:
+        points = assign_to_runs(finite, runs, keep=keep).drop(*SCOPE)
+    greatest = points.groupBy(*points.drop("value").columns).agg(F.max("value").alias("value"))
+    return greatest.drop("_stretch")
 
 
 def _over_history(runs: DataFrame, **aggregates: Running) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rampline.keys import SERVICE
 from rampline.operators import packing, ranges, vectors
+from rampline.operators import requests as request_ops
 from rampline.operators.chunks import Series
+from rampline.operators.runs import run_points
 from rampline.sources.coverage import take_census
 from rampline.sources.series_store import SeriesStore
-from tests.support.tables import HOUR, frame, rows, run, sample
+from tests.support.tables import HOUR, frame, panel_point, request, rows, run, sample
 from tests.test_packing import shuffled
 
 
@@ -77,3 +79,29 @@ def test_the_census_joins_in_as_many_tasks_as_its_rows_need(cluster_like, monkey
         census = take_census(runs, tables)
         assert task_counts(census) == [tasks_needed(cluster_like, 2000)] * 2
         assert len(shuffled(census)) == 3 and rows(census) == entries
+
+
+def test_requests_are_rolled_up_with_one_shuffle_of_packs(spark, monkeypatch):
+    def rolled_up():
+        bucketed = request_ops.in_buckets(request_ops.unify_load_tools(records))
+        slow = F.when(F.col("duration_ms") > 0, F.col("duration_ms") > 3)
+        rollup = request_ops.roll_up_buckets(bucketed, slow=slow)
+        return rollup.withColumn("stddev_ms", F.round("stddev_ms", 9))
+
+    records = frame(spark, "load_requests", [request(n % 9 * 100, n % 7) for n in range(900)])
+    expected = rows(rolled_up())
+    with_small_tasks(monkeypatch)
+    assert ["bucket_ts#" in keys for _, keys in shuffled(rolled_up())] == [False]
+    assert rows(rolled_up()) == expected
+
+
+def test_the_points_of_a_series_reach_their_runs_together(cluster_like, monkeypatch):
+    given = [panel_point(n % 90 * 15, n) for n in range(300)]
+    points = frame(cluster_like, "panel_points", given)
+    runs = [run("first", 30, 700, ramp_up_s=60), run("second", 600, HOUR)]
+    runs = frame(cluster_like, "test_runs", runs * 2)
+    expected = run_points(points, runs, ["end_ts"])
+    with_small_tasks(monkeypatch)
+    found = run_points(points, runs, ["end_ts"])
+    assert not any(re.search(r"\bts#", keys) for _, keys in shuffled(found))
+    assert rows(expected) and rows(found, *expected.columns) == rows(expected)
