@@ -10,6 +10,9 @@ from rampline.operators import packing, ranges, vectors
 from rampline.operators import requests as request_ops
 from rampline.operators.chunks import Series
 from rampline.operators.runs import run_points
+from rampline.panels import definitions
+from rampline.panels.catalog import Telemetry
+from rampline.panels.cluster import WORKING_SET
 from rampline.sources.coverage import take_census
 from rampline.sources.series_store import SeriesStore
 from tests.support.tables import HOUR, frame, panel_point, request, rows, run, sample
@@ -105,3 +108,19 @@ def test_the_points_of_a_series_reach_their_runs_together(cluster_like, monkeypa
     found = run_points(points, runs, ["end_ts"])
     assert not any(re.search(r"\bts#", keys) for _, keys in shuffled(found))
     assert rows(expected) and rows(found, *expected.columns) == rows(expected)
+
+
+def test_the_rows_of_sources_are_not_shuffled_to_be_packed(spark, monkeypatch):
+    def found():
+        sources = {"pod_memory": definitions.SOURCES["pod_memory"]}
+        return definitions.source_rows(Telemetry(runs, samples=samples), sources)
+
+    given = of_system("quiet", 2, WORKING_SET) + of_system("busy", 20, WORKING_SET)
+    samples = frame(spark, "metric_samples", given)
+    runs = [run(name, 0, 2 * HOUR) | {"system_under_test": name} for name in ("quiet", "busy")]
+    runs = frame(spark, "test_runs", runs)
+    expected = rows(found())
+    with_small_tasks(monkeypatch)
+    assert [part.count_samples() for part in Series.of(samples).split_by_scope_size()] == [40, 400]
+    in_runs = found()
+    assert not shuffled(in_runs) and expected and rows(in_runs) == expected
