@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from rampline.operators.frames import computed_once, named, stack
 from rampline.operators.ordered import in_sorted_ranges
-from rampline.operators.packing import in_even_tasks, pack_blocks, stretch, tasks_for, unpack
+from rampline.operators.packing import count_packed, in_even_tasks, pack_blocks, stretch, unpack
 from rampline.operators.skew import split_after_deduplicating, split_oversized
 from rampline.parallel import materialize_all
-from rampline.scratch import materialize
+from rampline.scratch import materialize, stash
 
 MAX_VALUES_IN_ROW = 50_000
 
@@ -42,12 +42,11 @@ def rank_whole_numbers(
     One pass counts the rows per distinct value, spread over all tasks. Only those counts meet in
     one task, and however busy a group is, it has no more of them than there are different values.
 
-    If one of the keys is a ``time``, groups are many and small. Rows too many for one task are then
-    counted per block of input, and those counts are shuffled once, in packs.
+    If one of the keys is a ``time``, groups are many and small. The rows are then counted right
+    away, per block of input, and those counts are shuffled once, in packs.
     """
-    n_rows = rows.count() if time else 0
-    if tasks_for(rows, n_rows):
-        counts = _counted_in_packs(rows, keys, value, tallies, time, n_rows)
+    if time:
+        counts = _counted_in_packs(rows, keys, value, tallies, time)
     else:
         key = [F.xxhash64(*keys).alias("_hash"), *keys]
         tallied = [F.count_if(tally).alias(name) for name, tally in tallies.items()]
@@ -74,18 +73,14 @@ def rank_whole_numbers(
 
 
 def _counted_in_packs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    tallies: Mapping[str, Column],
-    time: str,
-    n_rows: int,
+    rows: DataFrame, keys: Sequence[str], value: str, tallies: Mapping[str, Column], time: str
 ) -> DataFrame:
     """Each value's ``frequency`` and tallies, partitioned by a ``_hash`` of series and stretch."""
     series, packed = [name for name in keys if name != time], [time, "value", *tallies]
     piece = F.xxhash64(*series, stretch(time))
     narrow = rows.select(*keys, *named(_hash=piece, value=F.col(value), **tallies))
-    packs = in_even_tasks(pack_blocks(narrow, *packed, copies="frequency"), n_rows, "_hash")
+    stored = stash(pack_blocks(narrow, *packed, copies="frequency"))
+    packs = in_even_tasks(stored, count_packed(stored, "value"), "_hash")
     tallied = [F.expr(f"sum(if({name}, frequency, 0)) AS {name}") for name in tallies]
     per_value = unpack(packs, *packed, "frequency").groupBy("_hash", *keys, "value")
     return per_value.agg(F.sum("frequency").alias("frequency"), *tallied)

@@ -9,6 +9,7 @@ from rampline.keys import SERVICE
 from rampline.operators import packing, ranges, vectors
 from rampline.operators import requests as request_ops
 from rampline.operators.chunks import Series
+from rampline.operators.distributions import rank_whole_numbers
 from rampline.operators.runs import run_points
 from rampline.panels import definitions
 from rampline.panels.catalog import Telemetry
@@ -92,7 +93,9 @@ def test_requests_are_rolled_up_with_one_shuffle_of_packs(spark, monkeypatch):
         return rollup.withColumn("stddev_ms", F.round("stddev_ms", 9))
 
     records = frame(spark, "load_requests", [request(n % 9 * 100, n % 7) for n in range(900)])
-    expected = rows(rolled_up())
+    with monkeypatch.context() as unpacked:
+        unpacked.setattr(request_ops, "rank_whole_numbers", lambda *by: rank_whole_numbers(*by[:5]))
+        expected = rows(rolled_up())
     with_small_tasks(monkeypatch)
     assert ["bucket_ts#" in keys for _, keys in shuffled(rolled_up())] == [False]
     assert rows(rolled_up()) == expected
